@@ -1,0 +1,42 @@
+"""Leave-one-group-out resamples for one batch of pairs."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def jackknife_errors(
+    shares: pa.ListArray, buyers_a: pa.ListArray, buyers_b: pa.ListArray, customers: np.ndarray
+) -> list[np.ndarray]:
+    """The relative standard errors of the square roots of similarity and role; NaN if undefined.
+
+    Per pair, `shares` holds six numbers for each group that contributes: the group, then its
+    common customers, their baskets in all, with the first, with the second and with both products.
+    The other arguments hold one number per group.
+    """
+    groups = len(customers)
+    entries = shares.flatten().to_numpy().reshape(-1, 6)
+    pair = np.repeat(np.arange(len(shares)), shares.value_lengths().to_numpy() // 6)
+    counts = np.zeros((5, len(shares), groups))
+    counts[:, pair, entries[:, 0]] = entries[:, 1:].T
+    common, baskets, baskets_a, baskets_b, together = counts
+    buyers = [side.flatten().to_numpy().reshape(-1, groups) for side in (buyers_a, buyers_b)]
+    return [
+        _relative_error(common, customers[np.newaxis], *buyers),
+        _relative_error(together, baskets, baskets_a, baskets_b),
+    ]
+
+
+def _relative_error(
+    both: np.ndarray, total: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
+    """For an index proportional to both * total / (first * second), each summed over groups."""
+
+    def remaining(counts: np.ndarray) -> np.ndarray:
+        return 1 - counts / counts.sum(axis=1, keepdims=True)
+
+    groups = both.shape[1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        change = remaining(both) * remaining(total) / (remaining(first) * remaining(second))
+    return np.sqrt(((np.sqrt(change) - 1) ** 2).sum(axis=1) * (groups - 1) / groups)
