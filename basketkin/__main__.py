@@ -19,7 +19,7 @@ def _defaults(job: Callable) -> dict[str, Any]:
 
 
 def _options(name: str, default: Any) -> dict[str, Any]:
-    """A parameter's command-line options: itself if it is plain, or its fields if it is settings."""
+    """A parameter's options: itself if it is a plain value, or its fields if it is settings."""
     if dataclasses.is_dataclass(default):
         return dataclasses.asdict(default)
     return {name: default} if isinstance(default, int | float | str | None) else {}

@@ -8,58 +8,51 @@ in 38-digit decimals, which are much slower, for the rest.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Below this bound a double holds every whole number exactly.
-_EXACT_IN_DOUBLE = 2.0**53
+_EXACT_IN_DOUBLE = 2**53
 
 
-def _product(factors: Iterable[Column], data_type: str) -> Column:
-    return reduce(operator.mul, (factor.cast(data_type) for factor in factors))
+def _product(factors: Sequence[str], data_type: str) -> str:
+    return "(" + " * ".join(f"CAST({factor} AS {data_type})" for factor in factors) + ")"
 
 
-def _combine_products(
-    left: Sequence[Column], right: Sequence[Column], combine: Callable[[Column, Column], Column]
-) -> Column:
-    quick = [_product(factors, "double") for factors in (left, right)]
-    wide = [_product(factors, "decimal(38,0)") for factors in (left, right)]
-    return F.when(
-        F.greatest(*quick) < _EXACT_IN_DOUBLE, combine(*[value.cast("bigint") for value in quick])
-    ).otherwise(combine(*wide))
+def _exactly(left: Sequence[str], operator: str, right: Sequence[str]) -> Column:
+    """Apply an SQL operator to two products of factors."""
+    quick_left, quick_right = _product(left, "DOUBLE"), _product(right, "DOUBLE")
+    return F.expr(
+        f"IF(greatest({quick_left}, {quick_right}) < {_EXACT_IN_DOUBLE},"
+        f" BIGINT({quick_left}) {operator} BIGINT({quick_right}),"
+        f" {_product(left, 'DECIMAL(38,0)')} {operator} {_product(right, 'DECIMAL(38,0)')})"
+    )
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division, truncated toward zero."""
-    return F.call_function("div", dividend, divisor)
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Ratio:
-    """A product of non-negative whole columns over a product of positive ones."""
+    """A product of non-negative whole numbers over a product of positive ones, each in SQL."""
 
-    numerator: tuple[Column, ...]
-    denominator: tuple[Column, ...]
+    numerator: tuple[str, ...]
+    denominator: tuple[str, ...]
 
     def __mul__(self, other: Ratio) -> Ratio:
         return Ratio(self.numerator + other.numerator, self.denominator + other.denominator)
 
     def as_double(self) -> Column:
         """The value for display. Decisions use the exact methods below."""
-        return _product(self.numerator, "double") / _product(self.denominator, "double")
+        top, bottom = _product(self.numerator, "DOUBLE"), _product(self.denominator, "DOUBLE")
+        return F.expr(f"{top} / {bottom}")
 
     def is_zero(self) -> Column:
-        return reduce(operator.or_, (factor == 0 for factor in self.numerator))
+        return F.expr(" OR ".join(f"{factor} = 0" for factor in self.numerator))
 
     def at_most(self, limit: int) -> Column:
-        return _combine_products(self.numerator, (F.lit(limit), *self.denominator), operator.le)
+        return _exactly(self.numerator, "<=", (f"{limit:d}", *self.denominator))
 
-    def index_of(self, observed: Column) -> Column:
+    def index_of(self, observed: str) -> Column:
         """`observed` as a whole percentage of this ratio, which must not be zero."""
-        scaled = (F.lit(100), observed, *self.denominator)
-        return _combine_products(scaled, self.numerator, whole_quotient)
+        return _exactly(("100", observed, *self.denominator), "DIV", self.numerator)

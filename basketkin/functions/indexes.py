@@ -23,23 +23,22 @@ TOO_FEW_CUSTOMERS = -4
 
 def store_factor() -> Ratio:
     """The share of the less widely sold product's stores that also sold the other product."""
-    return Ratio((F.col("stores_both"),), (F.least("store_count_a", "store_count_b"),))
+    return Ratio(("stores_both",), ("least(store_count_a, store_count_b)",))
 
 
 def week_factor(week_offset: int = 1) -> Ratio:
     """The share of the shorter-lived product's weeks in which the other product also sold."""
-    return Ratio((F.col("weeks_both"),), (F.least("week_count_a", "week_count_b") + week_offset,))
+    return Ratio(("weeks_both",), (f"least(week_count_a, week_count_b) + {week_offset:d}",))
 
 
 def expected_customers() -> Ratio:
     """Customers who would buy both products if they chose them independently."""
-    buyers = (F.col("customer_count_a"), F.col("customer_count_b"))
-    return Ratio(buyers, (F.col("total_customers"),))
+    return Ratio(("customer_count_a", "customer_count_b"), ("total_customers",))
 
 
 def expected_baskets() -> Ratio:
     """Baskets of the pair's common customers that would hold both products by chance."""
-    return Ratio((F.col("baskets_a"), F.col("baskets_b")), (F.col("baskets_any"),))
+    return Ratio(("baskets_a", "baskets_b"), ("baskets_any",))
 
 
 def corrected_customers() -> Ratio:
@@ -54,10 +53,10 @@ def corrected_baskets(week_offset: int = 1) -> Ratio:
 
 def similarity_index(limits: Limits = Limits()) -> Column:
     """Observed common customers as a percentage of those expected, or a reason code."""
-    observed, expected = F.col("customers_both"), corrected_customers()
+    observed, expected = "customers_both", corrected_customers()
     limit = limits.similarity_customers
     return (
-        F.when((observed <= limit) & expected.at_most(limit), TOO_THIN)
+        F.when((F.col(observed) <= limit) & expected.at_most(limit), TOO_THIN)
         .when(expected.is_zero(), NO_COMMON_STORE)
         .otherwise(expected.index_of(observed))
     )
@@ -65,10 +64,10 @@ def similarity_index(limits: Limits = Limits()) -> Column:
 
 def role_index(limits: Limits = Limits()) -> Column:
     """Observed common baskets as a percentage of those expected, or a reason code."""
-    observed, expected = F.col("baskets_both"), corrected_baskets(limits.week_offset)
+    observed, expected = "baskets_both", corrected_baskets(limits.week_offset)
     limit = limits.role_baskets
     return (
-        F.when((observed <= limit) & expected.at_most(limit), TOO_THIN)
+        F.when((F.col(observed) <= limit) & expected.at_most(limit), TOO_THIN)
         .when(corrected_customers().is_zero(), NO_COMMON_STORE)
         .when(expected.is_zero(), NO_COMMON_WEEK)
         .when(F.col("customers_both") <= limits.role_customers, TOO_FEW_CUSTOMERS)

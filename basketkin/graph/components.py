@@ -1,6 +1,6 @@
 """Connected components, in a number of passes that grows with the log of the longest chain.
 
-Every link points from a node to a lower one. A pass first contracts each bounded batch of links
+Every link points from a node to a lower one. A pass first collapses each bounded batch of links
 into stars around their lowest node, then lets every link jump to the lowest parent of its parent
 (the "large star" step of Kiveris et al., 2014). No task ever needs a whole component.
 """
@@ -30,7 +30,7 @@ def connected_components(
     links = links.where(F.col("node") != F.col("parent"))
     lowest, highest = F.col("lowest_parent"), F.col("highest_parent")
     while True:
-        links = materialize(_contract(links, by, batch_bytes))
+        links = materialize(_collapse(links, by, batch_bytes))
         nodes, state = materialize_measured(
             _nodes(links, by),
             unsettled=F.count_if((lowest < highest) | (lowest.isNotNull() & F.col("is_parent"))),
@@ -45,7 +45,7 @@ def connected_components(
         links = jumped.union(nodes.where(lowest < highest).select(*by, highest, lowest))
 
 
-def _contract(links: DataFrame, by: Sequence[str], batch_bytes: int) -> DataFrame:
+def _collapse(links: DataFrame, by: Sequence[str], batch_bytes: int) -> DataFrame:
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, by, batch_bytes):
             ends = [slab[name].to_numpy(zero_copy_only=False) for name in ("node", "parent")]

@@ -44,7 +44,9 @@ def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatc
         yield batch.take(rows.values)
 
 
-def cut(holders: pa.RecordBatch, blocks: int) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+def cut(
+    holders: pa.RecordBatch, blocks: int, diagonal_only: bool = False
+) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     """For each two blocks, the pieces of the holders that have products in both."""
     lists = holders["products"]
     facts = {"weight": holders["weight"]} if "weight" in holders.schema.names else {}
@@ -55,7 +57,8 @@ def cut(holders: pa.RecordBatch, blocks: int) -> Iterator[tuple[int, int, pa.Rec
         items["_weights"] = holders["weights"].flatten()
 
     segments = dict(_segments(lists.value_parent_indices().to_numpy(), items, blocks))
-    for low, high in itertools.combinations_with_replacement(segments, 2):
+    tiles = itertools.combinations_with_replacement(segments, 2)
+    for low, high in zip(segments, segments) if diagonal_only else tiles:
         (low_holders, left), (high_holders, right) = segments[low], segments[high]
         if low == high:
             left_rows = right_rows = left[""].value_lengths().to_numpy() > 1

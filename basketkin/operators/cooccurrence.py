@@ -26,66 +26,79 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from basketkin.kernels.pieces import cut, pack, slabs, unpack
 from basketkin.kernels.tiles import Tally, Tile
 
-# Seven grids of 1,536 x 1,536 counters take about 130 MB.
+# Seven grids of 1,536 x 1,536 counters take about 130 MB, and so does one of 4,096 x 4,096.
 MAX_BLOCK_PRODUCTS = 1536
+MAX_SAMPLED_BLOCK_PRODUCTS = 4096
 MIN_BLOCK_PRODUCTS = 128
 MAX_TASK_ITEMS = 64_000_000
 MIN_TASK_ITEMS = 50_000
 
 
+def _tasks_for(items: int, cores: int) -> int:
+    return max(math.ceil(items / MAX_TASK_ITEMS), min(cores, items // MIN_TASK_ITEMS), 1)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How the work is cut into tasks.
 
     Each axis has `blocks` of products. A tile's groups (independent models) are dealt into
-    `lanes`, and the holders of each group into `shards`.
+    `lanes`, and the holders of each group into `shards`. With `diagonal_only` just the pairs
+    within a block are counted, which is a random sample of one pair in `blocks`.
     """
 
     blocks: int = 1
     shards: int = 1
     lanes: int = 1
+    diagonal_only: bool = False
 
     @classmethod
-    def fit(cls, products: int, items: int, all_items: int, cores: int) -> Tiling:
+    def fit(cls, cores: int, products: int, items: int, largest_share: float = 1.0) -> Tiling:
         """The coarsest tiling that keeps tasks bounded and the cores busy.
 
-        `products` and `items` are those of the largest group. A few blocks are the cheaper way
-        to share out a small job, because shards need a second shuffle. Beyond that, blocks only
-        serve to bound memory, as each one adds to the first shuffle.
+        The largest group has so many `products` and that share of the `items` in all holders. A
+        few blocks are the cheaper way to share out a small job, because shards need a second
+        shuffle. Beyond that, blocks only serve to bound memory, as each adds to the first shuffle.
         """
         blocks = max(
             math.ceil(products / MAX_BLOCK_PRODUCTS), min(4, products // MIN_BLOCK_PRODUCTS), 1
         )
         tiles = cls(blocks).tasks
-        tile_items = all_items * blocks // tiles
-        tasks_per_tile = max(
-            math.ceil(tile_items / MAX_TASK_ITEMS),
-            min(cores // tiles, tile_items // MIN_TASK_ITEMS),
-            1,
-        )
-        shards = max(1, math.ceil(tasks_per_tile * items / max(all_items, 1)))
+        tasks_per_tile = _tasks_for(items * blocks // tiles, cores // tiles)
+        shards = max(1, math.ceil(tasks_per_tile * largest_share))
         return cls(blocks, shards, math.ceil(tasks_per_tile / shards))
 
+    @classmethod
+    def sampling(cls, cores: int, products: int, items: int, one_in: int) -> Tiling:
+        """A tiling that counts one pair in so many, or all if its blocks would be too large."""
+        if products > one_in * MAX_SAMPLED_BLOCK_PRODUCTS:
+            return cls.fit(cores, products, items)
+        return cls(one_in, _tasks_for(items // one_in, cores // one_in), diagonal_only=True)
+
     @classmethod
     def measure(cls, products: DataFrame, items: Column, by: Sequence[str]) -> Tiling:
         """Fit a table with one row per group and product, which is in `items` holders."""
         groups = products.groupBy(*by).agg(F.count("*").alias("size"), F.sum(items).alias("items"))
-        sizes = groups.agg(F.max("size"), F.max("items"), F.sum("items")).first()
+        sizes = groups.agg(F.max("size"), F.sum("items"), F.max("items") / F.sum("items")).first()
         cores = products.sparkSession.sparkContext.defaultParallelism
-        return cls.fit(*[size or 0 for size in sizes], cores)
+        return cls.fit(cores, *[size or 0 for size in sizes])
 
     @property
     def tasks(self) -> int:
-        return math.comb(self.blocks + 1, 2) * self.shards * self.lanes
+        return (self._off_diagonal + self.blocks) * self.shards * self.lanes
+
+    @property
+    def _off_diagonal(self) -> int:
+        return 0 if self.diagonal_only else math.comb(self.blocks, 2)
 
     @property
     def first_diagonal_task(self) -> int:
         """Tiles on the diagonal are half the size, so they are scheduled last."""
-        return math.comb(self.blocks, 2) * self.shards * self.lanes
+        return self._off_diagonal * self.shards * self.lanes
 
     def task_of(self, low_block: Column, high_block: Column, by: Sequence[str]) -> Column:
         """The shard follows the input partition, so a retried task routes its holders alike."""
-        tile = F.when(low_block == high_block, math.comb(self.blocks, 2) + low_block).otherwise(
+        tile = F.when(low_block == high_block, self._off_diagonal + low_block).otherwise(
             F.shiftright(high_block * (high_block - 1), 1) + low_block
         )
         shard = F.spark_partition_id() % self.shards
@@ -140,7 +153,7 @@ def _cut_holders(
     holders: DataFrame, tallies: Sequence[Tally], by: Sequence[str], tiling: Tiling
 ) -> DataFrame:
     """Rows of packed pieces, each addressed to the task that counts them."""
-    keys, blocks = [*by, "kind"], tiling.blocks
+    keys, blocks, diagonal_only = [*by, "kind"], tiling.blocks, tiling.diagonal_only
     needs = {tally.kind: {"products"} for tally in tallies}
     for tally in tallies:
         needs[tally.kind] |= {tally.adds} & {"weight", "weights"}
@@ -149,7 +162,7 @@ def _cut_holders(
         for slab in slabs(batches, keys):
             labels = {name: slab[name][:1] for name in keys}
             needed = slab.select(sorted(needs[slab["kind"][0].as_py()]))
-            for low, high, pieces in cut(needed, blocks):
+            for low, high, pieces in cut(needed, blocks, diagonal_only):
                 address = {"low_block": [low], "high_block": [high]}
                 yield pa.record_batch(labels | address | {"pieces": [pack(pieces)]})
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from basketkin.kernels.tiles import Tally
 from basketkin.operators.cooccurrence import Tiling, cooccurrence
 from basketkin.operators.relational import union_all
 from basketkin.settings import ModelTag
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import materialize, materialize_measured
 
 PAIR = ("product_a", "product_b")
 BY_MODEL = ("model_id",)
@@ -141,14 +141,15 @@ def purchase_holders(
     return union_all(map(holders, kinds))
 
 
-def _count_kinds(names: Sequence[str]) -> list[Column]:
-    return [F.count_if(F.col("kind") == kind).alias(name) for kind, name in zip(HOLDER_KEYS, names)]
+def _count_kinds(names: Sequence[str]) -> dict[str, Column]:
+    kinds = zip(names, HOLDER_KEYS)
+    return {name: F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds}
 
 
 def count_products(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many holders of each kind hold each product."""
     items = holders.select(*by, "kind", F.explode_outer("products").alias("product_id"))
-    return items.groupBy(*by, "product_id").agg(*_count_kinds(PRODUCT_COUNTS))
+    return items.groupBy(*by, "product_id").agg(*_count_kinds(PRODUCT_COUNTS).values())
 
 
 def count_holders(
@@ -158,11 +159,15 @@ def count_holders(
     tiling: Tiling | None = None,
 ) -> CountModel:
     """The three count tables of a stored table of `purchase_holders`."""
-    products = materialize(count_products(holders, by))
     items = reduce(operator.add, map(F.col, PRODUCT_COUNTS))
-    tiling = tiling or Tiling.measure(products, items, by)
+    products, size = materialize_measured(
+        count_products(holders, by), products=F.count("*"), items=F.zeroifnull(F.sum(items))
+    )
+    if tiling is None:
+        cores = holders.sparkSession.sparkContext.defaultParallelism
+        tiling = Tiling.measure(products, items, by) if by else Tiling.fit(cores, **size)
     return CountModel(
-        totals=holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS)),
+        totals=holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values()),
         products=products,
         pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, tiling),
         by=tuple(by),
@@ -173,7 +178,13 @@ def count_model(
     lines: DataFrame, by: Sequence[str] = (), min_customers: int = 1, tiling: Tiling | None = None
 ) -> CountModel:
     """All of stage 2, with a pair row wherever two products share `min_customers` customers."""
-    return count_holders(materialize(purchase_holders(lines, by)), by, min_customers, tiling)
+    holders, sums = materialize_measured(purchase_holders(lines, by), **_count_kinds(TOTAL_COUNTS))
+    model = count_holders(holders, by, min_customers, tiling)
+    if by:
+        return model
+    # A single model's totals were seen while its holders were written.
+    row = ", ".join(f"{sums[name]:d}L" for name in TOTAL_COUNTS)
+    return replace(model, totals=lines.sparkSession.sql(f"VALUES ({row})").toDF(*TOTAL_COUNTS))
 
 
 def total_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

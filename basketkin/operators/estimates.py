@@ -8,20 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketkin.functions.indexes import corrected_customers
-from basketkin.functions.sampling import bucket, uniform
-from basketkin.operators.cooccurrence import cooccurrence
+from basketkin.functions.sampling import uniform
+from basketkin.operators.cooccurrence import Tiling, cooccurrence
 from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, product_sets
 from basketkin.operators.evidence import shelf_neighbours
-from basketkin.operators.prepare import at_grains
 from basketkin.operators.reach import Reach, product_reach
-from basketkin.operators.relational import join_both_sides, labels_table, union_all
-from basketkin.sources.scratch import materialize
+from basketkin.operators.relational import join_both_sides, union_all
+from basketkin.sources.scratch import materialize, materialize_measured
 
 # 2^13 registers give a standard error of about 1.2%.
 SKETCH_SIZE_LOG2 = 13
 # Keeps the standard error of a sampled pair count below 0.7%.
-PAIRS_PER_COLOUR = 20_000
-MAX_COLOURS = 64
+MIN_SAMPLED_PAIRS = 20_000
+MAX_SAMPLING_BLOCKS = 32
 
 
 def rolling_reach(dated: DataFrame, weeks: int = 13) -> DataFrame:
@@ -104,53 +103,53 @@ def pair_workload(
     lines: DataFrame,
     catalog: DataFrame,
     levels: Mapping[str, str],
-    pairs_per_colour: int = PAIRS_PER_COLOUR,
-    seed: int = 0,
+    sampled_pairs: int = MIN_SAMPLED_PAIRS,
 ) -> DataFrame:
     """For products and each of `levels`: entities, pair increments, and about how many pairs.
 
-    Entities get one of m random colours and only pairs of one colour are counted. That samples
-    each pair with probability 1/m at 1/m of the work (Pagh and Tsourakakis, 2012). A lower bound
-    on the number of pairs sets m, so that small tables are counted exactly.
+    Entities are hashed into m blocks and only pairs within a block are counted. That samples each
+    pair with probability 1/m, at 1/m of the work (Pagh and Tsourakakis, 2012). The widest history
+    gives a lower bound on the pairs, which sets m; so small tables are counted exactly.
     """
-    purchases = materialize(lines.select("customer_id", "product_id").distinct())
-    products = purchases.withColumns(
-        {"grain": F.lit("product"), "product_id": F.col("product_id").cast("string")}
+    grains = {"product": "product_id", **levels}
+    products, entities = materialize_measured(
+        _entity_numbers(lines, catalog, grains),
+        **{grain: F.count_if(F.col(grain) == F.col("product_id")) for grain in grains},
     )
-    items = materialize(union_all([products, at_grains(purchases, catalog, levels).distinct()]))
-    own_pairs = F.shiftright(F.col("count") * (F.col("count") - 1), 1)
+    purchases = lines.select("customer_id", "product_id").distinct().join(products, "product_id")
+    widths = {grain: F.size(grain).cast("bigint") for grain in grains}
+    pairs = {grain: F.shiftright(width * (width - 1), 1) for grain, width in widths.items()}
+    histories, sizes = materialize_measured(
+        purchases.groupBy("customer_id").agg(*[F.collect_set(g).alias(g) for g in grains]),
+        **{g: F.struct(F.sum(widths[g]), F.sum(pairs[g]), F.max(pairs[g])) for g in grains},
+    )
+    cores = lines.sparkSession.sparkContext.defaultParallelism
 
-    def per_grain(key: str, **measures: Column) -> DataFrame:
-        groups = items.groupBy("grain", key).count().groupBy("grain")
-        return groups.agg(*[measure.alias(name) for name, measure in measures.items()])
+    def workload(grain: str) -> DataFrame:
+        items, increments, at_least = (size or 0 for size in sizes[grain])
+        one_in = max(1, min(at_least // sampled_pairs, MAX_SAMPLING_BLOCKS))
+        tiling = Tiling.sampling(cores, entities[grain], items, one_in)
+        holders = histories.select(F.lit("customer").alias("kind"), F.col(grain).alias("products"))
+        scale = tiling.blocks if tiling.diagonal_only else 1
+        return cooccurrence(holders, [CUSTOMERS_BOTH], tiling=tiling).agg(
+            F.lit(grain).alias("grain"),
+            F.lit(entities[grain]).cast("bigint").alias("n_entities"),
+            F.lit(increments).cast("bigint").alias("customer_pair_rows"),
+            (F.count("*") * scale).alias("distinct_pairs_estimate"),
+        )
 
-    entities = per_grain("product_id", n_entities=F.count("*"), most_buyers=F.max("count"))
-    work = per_grain(
-        "customer_id", customer_pair_rows=F.sum(own_pairs), most_pairs=F.max(own_pairs)
-    )
-    at_least = F.greatest("most_pairs", F.col("customer_pair_rows") / F.col("most_buyers"))
-    colours = F.least(F.floor(at_least / pairs_per_colour), F.lit(MAX_COLOURS))
-    grains = materialize(
-        entities.join(work, "grain").withColumn("colours", F.greatest(colours, F.lit(1)))
-    )
-    by = ["grain", "colour"]
-    holders = (
-        items.join(grains, "grain")
-        .withColumn("colour", bucket(F.col("product_id"), F.col("colours"), seed))
-        .groupBy(*by, "customer_id")
-        .agg(F.collect_list("product_id").alias("products"))
-        .where(F.size("products") > 1)
-        .select(*by, F.lit("customer").alias("kind"), "products")
-    )
-    found = cooccurrence(materialize(holders), [CUSTOMERS_BOTH], by).groupBy("grain").count()
-    estimate = (F.col("count") * F.col("colours")).alias("distinct_pairs_estimate")
-    return (
-        labels_table(lines.sparkSession, "grain", ["product", *levels])
-        .join(grains, "grain", "left")
-        .join(found, "grain", "left")
-        .select("grain", "n_entities", "customer_pair_rows", estimate)
-        .fillna(0)
-    )
+    return union_all(map(workload, grains))
+
+
+def _entity_numbers(lines: DataFrame, catalog: DataFrame, grains: Mapping[str, str]) -> DataFrame:
+    """Per product sold and grain, its entity, named by the entity's lowest product."""
+
+    def number(level: str) -> Column:
+        lowest = F.min("product_id").over(Window.partitionBy(level))
+        return F.when(F.col(level).isNotNull(), lowest)
+
+    sold = lines.select("product_id").distinct().join(catalog, "product_id", "left")
+    return sold.select("product_id", *[number(level).alias(g) for g, level in grains.items()])
 
 
 def index_quantiles(

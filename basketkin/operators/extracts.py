@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.functions.exact import whole_quotient
 from basketkin.operators.prepare import LINE_COLUMNS, LINE_ORDER
 from basketkin.operators.relational import MAX_WINDOW_ROWS, max_so_far
 from basketkin.sources.scratch import materialize
@@ -74,7 +73,7 @@ def audit_extracts(raw: DataFrame) -> DataFrame:
         order=["line_no"],
         value=F.when(good, F.struct("line_no", "sort_key")),
         name="previous",
-        chunk=whole_quotient(F.col("line_no"), F.lit(MAX_WINDOW_ROWS)),
+        chunk=F.floor(F.col("line_no") / MAX_WINDOW_ROWS),
     )
     out_of_order = good & (F.col("sort_key") < F.col("previous.sort_key"))
     return sequenced.groupBy("file_name").agg(

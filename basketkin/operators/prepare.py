@@ -62,7 +62,7 @@ def attach_week(
 def attach_load_delay(
     sales: DataFrame, calendar: DataFrame, columns: SalesColumns = SalesColumns()
 ) -> DataFrame:
-    """Add `load_date` and `delay_days` since the sale to raw sales; the delay is null if undated."""
+    """Add to raw sales their `load_date` and `delay_days` since the sale, null if undated."""
     days = calendar.select(
         F.col(columns.calendar_key).alias(columns.date), F.col(columns.calendar_day).alias("_day")
     )

@@ -33,12 +33,12 @@ def _varies(key: str) -> Column:
 def _count_violations(
     rows: DataFrame, row_checks: Mapping[str, Column], basket_checks: Mapping[str, Column]
 ) -> DataFrame:
-    """Sum row checks (violations per row) and basket checks (aggregates) in one pass."""
+    """Count the rows and the baskets that fail each check in one pass."""
     conflicts = {f"basket_many_{kind}s": _varies(f"{kind}_id") for kind in _ONE_PER_BASKET}
-    checks = {name: F.sum(check) for name, check in row_checks.items()}
+    checks = {name: F.count_if(check) for name, check in row_checks.items()}
     checks |= {name: check.cast("bigint") for name, check in (basket_checks | conflicts).items()}
     baskets = rows.groupBy("basket_id").agg(*[check.alias(name) for name, check in checks.items()])
-    totals = baskets.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in checks])
+    totals = baskets.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in checks])
     return totals.unpivot([], list(checks), "check_name", "violations")
 
 
@@ -50,16 +50,14 @@ def check_sales(
     columns: SalesColumns = SalesColumns(),
 ) -> DataFrame:
     """Count missing and unknown keys, repeated rows and inconsistent baskets in raw sales."""
-    distinct = sales.groupBy(*sales.columns).agg(F.count("*").alias("copies"))
-    rows = scan_sales(distinct, columns, keep=["copies"])
-    rows = attach_week(rows, calendar, columns, keep_undated=True)
+    rows = attach_week(scan_sales(sales, columns), calendar, columns, keep_undated=True)
     for dimension, key in ((catalog, "product_id"), (stores, "store_id")):
         rows = rows.join(dimension.select(key, F.col(key).alias(f"listed_{key}")), key, "left")
 
     def unknown(key: str, match: str) -> Column:
         return F.col(key).isNotNull() & F.col(match).isNull()
 
-    faults = {
+    row_checks = {
         "null_customer": F.col("customer_id").isNull(),
         "null_store": F.col("store_id").isNull(),
         "null_date": F.col("date_key").isNull(),
@@ -67,20 +65,18 @@ def check_sales(
         "unknown_product": unknown("product_id", "listed_product_id"),
         "unknown_store": unknown("store_id", "listed_store_id"),
     }
-    row_checks = {name: F.when(fault, F.col("copies")) for name, fault in faults.items()}
     basket_checks = {
         "basket_without_customer": F.count("customer_id") == 0,
         "basket_without_store": F.count("store_id") == 0,
     }
-    row_checks["repeated_row"] = F.col("copies") - 1
-    return _count_violations(rows, row_checks, basket_checks)
+    copies = sales.groupBy(*sales.columns).agg((F.count("*") - 1).alias("_copies"))
+    repeats = copies.agg(F.lit("repeated_row"), F.zeroifnull(F.sum("_copies")))
+    return _count_violations(rows, row_checks, basket_checks).union(repeats)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Count what purchase lines must not have: null keys, and baskets that disagree on a key."""
-    nulls = {
-        f"null_{key.removesuffix('_id')}": F.col(key).isNull().cast("int") for key in LINE_COLUMNS
-    }
+    nulls = {f"null_{key.removesuffix('_id')}": F.col(key).isNull() for key in LINE_COLUMNS}
     return _count_violations(lines, nulls, {})
 
 

@@ -51,7 +51,7 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """Each group's first `k` rows with their `rank`. Every task prunes to `k` before the shuffle."""
+    """Each group's first `k` rows with their `rank`. Tasks prune to `k` before the shuffle."""
     if not keys:
         rows = rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -40,9 +40,9 @@ def enrich_pairs(model: CountModel, week_offset: int = 1) -> DataFrame:
     if by:
         pairs = pairs.join(totals.select(*by, "total_customers"), by)
     else:
-        (customers,) = totals.agg(F.max("total_customers")).first()
+        (customers,) = totals.select("total_customers").first() or (None,)
         pairs = pairs.withColumn("total_customers", F.lit(customers).cast("bigint"))
-        pairs = pairs.where(F.col("total_customers").isNotNull())
+        pairs = pairs.where(F.lit(customers is not None))
     return join_both_sides(pairs, products, PRODUCT_COUNTS, by)
 
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.functions import indexes
-from basketkin.functions.exact import whole_quotient
 from basketkin.functions.relations import is_complement, is_substitute, relation
 from basketkin.operators.counts import BY_MODEL, PAIR, CountModel
 from basketkin.operators.relational import MAX_WINDOW_ROWS, max_so_far
@@ -58,26 +56,22 @@ def limit_changes(
     """The pairs whose indexes differ under each named `limit_set`, in one pass over the counts."""
     if any(other.week_offset != limits.week_offset for other in alternatives.values()):
         raise ValueError("Limit sets must share one week offset; see correction_effects.")
-    limit_sets = [
-        F.struct(
-            F.lit(name).alias("limit_set"),
-            *[F.lit(value).alias(field) for field, value in asdict(other).items()],
-        )
-        for name, other in alternatives.items()
-    ]
-    trials = score_pairs(model, limits).select("*", F.inline(F.array(*limit_sets)))
-    row_limits = Limits(**{field: F.col(field) for field in asdict(limits)})
-    new = [f"new_{index}" for index in INDEXES]
+    pairs, trials = score_pairs(model, limits), []
+    for number, (name, other) in enumerate(alternatives.items()):
+        pairs = with_indexes(pairs, other, prefix=f"set{number}_")
+        results = [F.col(f"set{number}_{index}").alias(f"new_{index}") for index in INDEXES]
+        trials.append(F.struct(F.lit(name).alias("limit_set"), *results))
+    usual, new = [*model.by, *PAIR, *INDEXES], [f"new_{index}" for index in INDEXES]
     return (
-        with_indexes(trials, row_limits, prefix="new_")
+        pairs.select(*usual, F.inline(F.array(*trials)))
         .where(F.array(*INDEXES) != F.array(*new))
-        .select("limit_set", *model.by, *PAIR, *INDEXES, *new)
+        .select("limit_set", *usual, *new)
     )
 
 
 def correction_effects(model: CountModel, limits: Limits = Limits()) -> DataFrame:
     """Fully scored pairs beside what they would score without a correction or the week offset."""
-    customers, baskets = F.col("customers_both"), F.col("baskets_both")
+    customers, baskets = "customers_both", "baskets_both"
     has_weeks = F.least("week_count_a", "week_count_b") > 0
     no_offset = F.when(has_weeks, indexes.corrected_baskets(week_offset=0).index_of(baskets))
     return (
@@ -145,7 +139,7 @@ def model_predecessors(totals: DataFrame) -> DataFrame:
         order=["model_id"],
         value=F.col("model_id"),
         name="previous_model_id",
-        chunk=whole_quotient(F.col("model_id"), F.lit(MAX_WINDOW_ROWS)),
+        chunk=F.floor(F.col("model_id") / MAX_WINDOW_ROWS),
     )
     return runs.select("model_id", "previous_model_id").dropna()
 

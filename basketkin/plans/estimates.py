@@ -33,7 +33,7 @@ def approx_pair_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a run before paying for it: the pair work and the pair table at each grain."""
     retailer = Retailer(spark, data_dir)
     levels = {grain: GRAINS[grain] for grain in ("brand", "section", "category")}
-    return estimates.pair_workload(retailer.purchase_lines, retailer.catalog(), levels)
+    return estimates.pair_workload(retailer.lines, retailer.catalog(), levels)
 
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,8 @@ class OutputFolder:
         latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age"))
         if len(table.merges) > 1:
             changes = changes.join(latest, [*table.key, "_age"], "left_semi")
-        kept = rows.join(latest, table.key, "left_anti")
-        return union_all(part.select(rows.columns) for part in (kept, changes.where("NOT _removed")))
+        untouched = rows.join(latest, table.key, "left_anti")
+        return union_all([untouched, changes.where("NOT _removed")]).select(rows.columns)
 
     def _scan(
         self, table: Table, folders: Sequence[str], only: int | None, merged: bool = False

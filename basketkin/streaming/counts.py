@@ -7,31 +7,28 @@ batch changes each count by what the holders it touches add now, less what they
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketkin.operators.counts import (
-    HOLDER_KEYS,
     PAIR,
     CountModel,
-    basket_items,
     count_holders,
     customer_holders,
     gather_profiles,
-    product_sets,
+    purchase_holders,
 )
 from basketkin.operators.relational import union_all
 from basketkin.sources.outputs import Commit, OutputFolder
 from basketkin.sources.scratch import materialize
+from basketkin.streaming.increments import add_counts, grow_sets, stored_rows
 from basketkin.streaming.sinks import committing
 
 _COUNT_KEYS = {"totals": (), "products": ("product_id",), "pairs": PAIR}
+_BEFORE, _NOW = -1, 1
 
 
 def keep_counts(lines: DataFrame, output: str) -> DataStreamWriter:
@@ -49,76 +46,37 @@ def live_counts(spark: SparkSession, output: str) -> CountModel:
 
 def add_lines(lines: DataFrame, commit: Commit) -> None:
     """Bring the stored holders and counts up to date with more lines, new or repeated."""
-    lines = materialize(lines)
-    grown = {"basket": _grow(commit, "basket", basket_items(lines))}
-    for kind in ("week", "store"):
-        grown[kind] = _grow(commit, kind, product_sets(lines, HOLDER_KEYS[kind], kind))
-    profiles_before, profiles_after = _grow_profiles(commit, grown["basket"])
-
-    def holders(sign: int, products: str, profiles: DataFrame) -> DataFrame:
-        sets = [
-            rows.select(F.lit(kind).alias("kind"), F.col(products).alias("products")).dropna()
-            for kind, rows in grown.items()
-        ]
-        return union_all([customer_holders(profiles), *sets]).withColumn("sign", F.lit(sign))
-
-    changed = union_all(
-        [holders(-1, "before", profiles_before), holders(1, "products", profiles_after)]
-    )
-    changes = count_holders(changed, by=["sign"], min_customers=0)
-    for name, change in changes.tables().items():
-        _add_counts(commit, name, change, _COUNT_KEYS[name])
-
-
-def _stored(commit: Commit, name: str, like: DataFrame) -> DataFrame:
-    return commit.read(name) if name in commit.tables else like.limit(0)
-
-
-def _grow(commit: Commit, kind: str, arrivals: DataFrame) -> DataFrame:
-    """Store and return the holders that gained `products`; `before` is null for a new one."""
-    table, key = f"{kind}_sets", list(HOLDER_KEYS[kind])
-    arrivals = arrivals.select(*key, "products")
-    stored = _stored(commit, table, arrivals).withColumnRenamed("products", "before")
-    before = F.coalesce("before", F.array())
-    grown = materialize(
-        arrivals.join(stored, key, "left")
-        .withColumn("products", F.array_union(before, "products"))
-        .where(F.size("products") > F.size(before))
-    )
-    commit.merge(table, grown.drop("before"), key)
-    return grown
+    holder = F.struct("kind", "customer_id", "basket_id", "week_id", "store_id").alias("holder")
+    arrivals = purchase_holders(materialize(lines), kinds=["basket", "week", "store"])
+    grown = grow_sets(commit, "sets", arrivals.select(holder, "products"))
+    grown = grown.select("holder.*", "before", "products")
+    sets = [
+        grown.select(F.lit(sign).alias("sign"), "kind", F.col(state).alias("products")).dropna()
+        for sign, state in ((_BEFORE, "before"), (_NOW, "products"))
+    ]
+    profiles = _grow_profiles(commit, grown.where(F.col("kind") == "basket"))
+    signed = count_holders(union_all([customer_holders(profiles), *sets]), ["sign"], 0)
+    for name, table in signed.tables().items():
+        key = _COUNT_KEYS[name]
+        counts = [column for column in table.columns if column not in ("sign", *key)]
+        net = [F.sum(F.col("sign") * F.col(count)).alias(count) for count in counts]
+        add_counts(commit, name, table.groupBy(*key).agg(*net), key)
 
 
-def _grow_profiles(commit: Commit, baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The profiles of the grown baskets' customers, before and after; stores the latter."""
+def _grow_profiles(commit: Commit, baskets: DataFrame) -> DataFrame:
+    """The signed old and new profiles of the grown baskets' customers; stores the new ones."""
     # As in `customer_profile`, a null product stands for the basket itself.
     whole_basket = F.concat("products", F.array(F.lit(None)))
     entries = F.coalesce(F.array_except("products", "before"), whole_basket)
     gains = baskets.select(
         "customer_id", F.explode(entries).alias("product_id"), F.lit(1).alias("n_baskets")
     )
-    stored = _stored(commit, "profiles", gather_profiles(gains))
-    before = materialize(stored.join(baskets.select("customer_id").distinct(), "customer_id"))
-    history = [
-        before.select("customer_id", "n_baskets"),
-        before.select("customer_id", F.inline("products")),
-    ]
-    after = materialize(gather_profiles(union_all([gains, *history])))
-    commit.merge("profiles", after, ["customer_id"])
-    return before, after
-
-
-def _add_counts(commit: Commit, name: str, change: DataFrame, key: Sequence[str]) -> None:
-    counts = [column for column in change.columns if column not in ("sign", *key)]
-    net = change.groupBy(*key).agg(
-        *[F.zeroifnull(F.sum(F.col("sign") * F.col(count))).alias(count) for count in counts]
+    earlier = stored_rows(commit, "profiles", gather_profiles(gains)).join(
+        baskets.select("customer_id").distinct(), "customer_id"
     )
-    stored = _stored(commit, name, net)
-    if not key:
-        sums = stored.union(net).agg(*[F.sum(count).alias(count) for count in counts])
-        commit.replace(name, sums)
-        return
-    moved = net.where(reduce(operator.or_, (F.col(count) != 0 for count in counts)))
-    earlier = stored.withColumnsRenamed({count: f"stored_{count}" for count in counts})
-    sums = [(F.col(count) + F.zeroifnull(f"stored_{count}")).alias(count) for count in counts]
-    commit.merge(name, moved.join(earlier, list(key), "left").select(*key, *sums), key)
+    total = F.struct(F.lit(None).alias("product_id"), "n_baskets")
+    history = earlier.select("customer_id", F.inline(F.concat("products", F.array(total))))
+    states = ((_BEFORE, earlier), (_NOW, gather_profiles(union_all([gains, history]))))
+    profiles = materialize(union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in states))
+    commit.merge("profiles", profiles.where(F.col("sign") == _NOW).drop("sign"), ["customer_id"])
+    return profiles
