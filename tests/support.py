@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 LINE_SCHEMA = "store_id long, product_id long, customer_id long, basket_id long, week_id long"
 SCORE_SCHEMA = (
     "model_id long, product_a long, product_b long, similarity_index long, role_index long"
 )
+SALES_SCHEMA = (
+    "ss_store_sk long, ss_item_sk long, ss_customer_sk long, ss_ticket_number long, "
+    "ss_sold_date_sk long"
+)
 
 
 def data_dir(scale: str) -> str:
@@ -24,10 +31,9 @@ def data_dir(scale: str) -> str:
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small table. Going through Arrow keeps Python workers out of every later scan."""
-    empty = spark.createDataFrame([], schema)
-    arrow_schema = empty.limit(0).toArrow().schema
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), empty.schema)
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -41,6 +47,13 @@ def both_directions(pairs: Iterable[tuple]) -> list[tuple]:
     return [row for m, a, b, *rest in pairs for row in ((m, a, b, *rest), (m, b, a, *rest))]
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan; once `frame` has been collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
