@@ -87,9 +87,9 @@ def _multiply(closeness: DataFrame, vectors: DataFrame, width: int) -> DataFrame
     """The closeness matrix, whose diagonal is 1, times one row vector per product."""
     own = vectors.withColumns({"product_a": F.col("product_id"), "weight": F.lit(1.0)})
     terms = union_all([closeness.join(vectors, "product_id"), own])
-    sums = [F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(width)]
+    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(width))
     by_product = terms.groupBy(F.col("product_a").alias("product_id"))
-    return materialize(by_product.agg(F.array(*sums).alias("vector")))
+    return materialize(by_product.agg(F.expr(f"array({sums})").alias("vector")))
 
 
 def _orthonormal(vectors: DataFrame, width: int, centre: bool) -> DataFrame:

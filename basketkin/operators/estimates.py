@@ -12,6 +12,7 @@ from basketkin.functions.sampling import uniform
 from basketkin.operators.cooccurrence import Tiling, cooccurrence
 from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, product_sets
 from basketkin.operators.evidence import shelf_neighbours
+from basketkin.operators.grains import entity_numbers
 from basketkin.operators.reach import Reach, product_reach
 from basketkin.operators.relational import join_both_sides, union_all
 from basketkin.sources.scratch import materialize, materialize_measured
@@ -80,7 +81,7 @@ def estimate_similarity(
 
 
 def overlapping_products(
-    lines: DataFrame, min_overlap: float = 0.15, buyers: int = 2048, seed: int = 0
+    lines: DataFrame, min_overlap: float = 0.15, buyers: int = 1024, seed: int = 0
 ) -> DataFrame:
     """The pairs whose common customers are about `min_overlap` or more of all their customers.
 
@@ -112,8 +113,9 @@ def pair_workload(
     gives a lower bound on the pairs, which sets m; so small tables are counted exactly.
     """
     grains = {"product": "product_id", **levels}
+    sold = lines.select("product_id").distinct().join(catalog, "product_id", "left")
     products, entities = materialize_measured(
-        _entity_numbers(lines, catalog, grains),
+        entity_numbers(sold, grains),
         **{grain: F.count_if(F.col(grain) == F.col("product_id")) for grain in grains},
     )
     purchases = lines.select("customer_id", "product_id").distinct().join(products, "product_id")
@@ -141,17 +143,6 @@ def pair_workload(
     return union_all(map(workload, grains))
 
 
-def _entity_numbers(lines: DataFrame, catalog: DataFrame, grains: Mapping[str, str]) -> DataFrame:
-    """Per product sold and grain, its entity, named by the entity's lowest product."""
-
-    def number(level: str) -> Column:
-        lowest = F.min("product_id").over(Window.partitionBy(level))
-        return F.when(F.col(level).isNotNull(), lowest)
-
-    sold = lines.select("product_id").distinct().join(catalog, "product_id", "left")
-    return sold.select("product_id", *[number(level).alias(g) for g, level in grains.items()])
-
-
 def index_quantiles(
     pairs: DataFrame,
     by: Sequence[str] = (),

@@ -7,7 +7,7 @@ of its dated lines, and only then are the lines cut to the model's window of wee
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -146,20 +146,9 @@ def at_grain(
     This has to precede counting, because distinct counts of products do not add up to those of
     their brand.
     """
-    return at_grains(lines, catalog, {level: level}, key).drop("grain")
-
-
-def at_grains(
-    lines: DataFrame, catalog: DataFrame, levels: Mapping[str, str], key: str = "product_id"
-) -> DataFrame:
-    """`at_grain` for several catalogue columns at once, each labelled with its `grain`."""
-    entries = [
-        F.struct(F.lit(grain).alias("grain"), F.col(level).alias("entity"))
-        for grain, level in levels.items()
-    ]
-    entities = catalog.select(F.col(key).alias("product_id"), F.inline(F.array(*entries)))
+    entities = catalog.select(F.col(key).alias("product_id"), F.col(level).alias("entity"))
     renamed = lines.join(entities.dropna(), "product_id").withColumn("product_id", F.col("entity"))
-    return renamed.select("grain", *lines.columns)
+    return renamed.select(*lines.columns)
 
 
 def with_scope(lines: DataFrame, dimension: DataFrame, key: str, scope: str) -> DataFrame:

@@ -4,20 +4,19 @@ Customers are dealt into random groups and every index is recomputed with each g
 turn (the delete-a-group jackknife; Kott, 2001). Customers are resampled whole, because one
 person's baskets are not independent. Counts add up over customers, so each customer's pairs are
 counted once for all resamples. Store and week availability is taken as given.
+
+The intervals are symmetric on the square-root scale, where a small count is close to normal.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.functions import indexes
 from basketkin.functions.sampling import bucket
-from basketkin.kernels.jackknife import jackknife_errors
 from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import (
     BASKETS_ANY,
@@ -35,6 +34,7 @@ from basketkin.settings import Cutoffs, Limits
 from basketkin.sources.scratch import materialize
 
 _RESAMPLED = (CUSTOMERS_BOTH, BASKETS_ANY, BASKETS_EACH, BASKETS_BOTH)
+_COUNTS = [column for tally in _RESAMPLED for column in tally.columns]
 
 
 def index_intervals(
@@ -55,69 +55,85 @@ def index_intervals(
     holders = materialize(purchase_holders(lines))
     pairs = score_pairs(count_holders(holders), limits).select(
         *PAIR,
-        "customers_both",
-        "baskets_both",
+        *_COUNTS,
         *INDEXES,
         indexes.corrected_customers().as_double().alias("customers_expected"),
         indexes.corrected_baskets(limits.week_offset).as_double().alias("baskets_expected"),
     )
-    reach = _student_quantile((1 + confidence) / 2, groups - 1)
-
-    def interval(index: str, unit: str, cutoff: int) -> list[Column]:
-        observed = F.col(f"{unit}_both")
-        per_count = F.try_divide(F.lit(100), f"{unit}_expected")
-        # Resampling is blind to a count of zero, and to one that comes from a single group. The
-        # first gets the noise of any count, 1/2 on this scale; the second could be all noise.
-        spread = F.sqrt(observed) * F.nanvl(F.col(f"errors.{index}"), F.lit(None))
-        margin = reach * F.coalesce(spread, F.greatest(F.sqrt(observed), F.lit(0.5)))
-        low = per_count * F.pow(F.greatest(F.sqrt(observed) - margin, F.lit(0)), 2)
-        high = per_count * F.pow(F.sqrt(observed) + margin, 2)
-        estimate = per_count * observed
-        verdict = F.when(low > cutoff, "above").when(high < cutoff, "below").otherwise("uncertain")
-        return [
-            F.col(f"{index}_index"),
-            estimate.alias(f"{index}_estimate"),
-            F.least(low, estimate).alias(f"{index}_low"),
-            F.greatest(high, estimate).alias(f"{index}_high"),
-            verdict.alias(f"{index}_verdict"),
-        ]
-
-    return pairs.join(_relative_errors(holders, groups, seed), list(PAIR)).select(
+    grouped = holders.where(F.col("customer_id").isNotNull()).withColumn(
+        "group", bucket(F.col("customer_id"), groups, seed).cast("int")
+    )
+    quantile = _student_quantile((1 + confidence) / 2, groups - 1)
+    return _with_variances(pairs, grouped, groups).select(
         *PAIR,
         "customers_both",
-        *interval("similarity", "customers", cutoffs.similarity),
-        *interval("role", "baskets", cutoffs.role),
+        *_interval("similarity", "customers", quantile, cutoffs.similarity),
+        *_interval("role", "baskets", quantile, cutoffs.role),
     )
 
 
-def _relative_errors(holders: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Per pair, the relative standard errors of the square roots of both indexes."""
-    by = ["group"]
-    grouped = holders.where(F.col("customer_id").isNotNull()).withColumn(
-        "group", bucket(F.col("customer_id"), groups, seed)
+def _interval(index: str, unit: str, quantile: float, cutoff: int) -> list[Column]:
+    root, per_count = F.sqrt(f"{unit}_both"), F.try_divide(F.lit(100), f"{unit}_expected")
+    # Resampling is blind to a count of zero, and to one that comes from a single group. The first
+    # gets the noise of any count, which is 1/2 on this scale; the second could be all noise.
+    relative_error = F.coalesce(F.sqrt(F.abs(f"{index}_variance")), F.lit(1))
+    margin = quantile * F.when(root == 0, 0.5).otherwise(root * relative_error)
+    estimate = per_count * F.col(f"{unit}_both")
+    low = F.least(per_count * F.pow(F.greatest(root - margin, F.lit(0)), 2), estimate)
+    high = F.greatest(per_count * F.pow(root + margin, 2), estimate)
+    verdict = F.when(low > cutoff, "above").when(high < cutoff, "below").otherwise("uncertain")
+    parts = {"estimate": estimate, "low": low, "high": high, "verdict": verdict}
+    return [F.col(f"{index}_index"), *[v.alias(f"{index}_{part}") for part, v in parts.items()]]
+
+
+def _with_variances(pairs: DataFrame, grouped: DataFrame, groups: int) -> DataFrame:
+    """Add the relative variance of each index's square root.
+
+    A group without a common customer of the pair leaves its role alone and changes its similarity
+    only by the products' `lifts`. So only the other groups need a row, as a correction to that.
+    """
+
+    def left(count: str) -> Column:
+        return 1 - F.try_divide(f"own_{count}", count)
+
+    def lift(group: Column | int) -> Column:
+        return F.get("lifts_a", group) * F.get("lifts_b", group)
+
+    def deviation(factor: Column) -> Column:
+        return (factor - 1) * (factor - 1) * ((groups - 1) / groups)
+
+    lifts = _product_lifts(grouped.where(F.col("kind") == "customer"), groups)
+    shares = cooccurrence(grouped, _RESAMPLED, ["group"])
+    shares = shares.withColumnsRenamed({count: f"own_{count}" for count in _COUNTS})
+    own_lift = lift(F.col("group"))
+    similarity = deviation(own_lift * F.sqrt(left("customers_both"))) - deviation(own_lift)
+    role = F.try_divide(
+        left("baskets_both") * left("baskets_any"), left("baskets_a") * left("baskets_b")
     )
-    customers = grouped.where(F.col("kind") == "customer")
-    group_sizes = np.zeros(groups)
-    for group, size in customers.groupBy(*by).count().collect():
-        group_sizes[group] = size
-    buyers_by_group = [
-        F.sum(F.when(F.col("group") == group, F.col("customer_count")).otherwise(0))
-        for group in range(groups)
-    ]
-    buyers = count_products(customers, by).groupBy("product_id")
-    buyers = materialize(buyers.agg(F.array(*buyers_by_group).alias("buyers")))
-    share = F.array("group", *[column for tally in _RESAMPLED for column in tally.columns])
-    shares = cooccurrence(grouped, _RESAMPLED, by).groupBy(*PAIR)
-    shares = shares.agg(F.flatten(F.collect_list(share)).alias("shares"))
-
-    @F.arrow_udf("similarity double, role double")
-    def errors(counts: pa.Array, buyers_a: pa.Array, buyers_b: pa.Array) -> pa.Array:
-        found = jackknife_errors(counts, buyers_a, buyers_b, group_sizes)
-        return pa.StructArray.from_arrays(found, ["similarity", "role"])
-
-    return join_both_sides(shares, buyers, ["buyers"]).select(
-        *PAIR, errors("shares", "buyers_a", "buyers_b").alias("errors")
+    resampled = (
+        join_both_sides(pairs.join(shares, list(PAIR)), lifts, ["lifts"])
+        .groupBy(*pairs.columns)
+        .agg(
+            F.sum(similarity).alias("correction"),
+            F.sum(deviation(F.sqrt(role))).alias("role_variance"),
+        )
     )
+    variance = F.col("correction") + sum(deviation(lift(group)) for group in range(groups))
+    return join_both_sides(resampled, lifts, ["lifts"]).withColumn("similarity_variance", variance)
+
+
+def _product_lifts(customers: DataFrame, groups: int) -> DataFrame:
+    """Per product and group left out, the product's part in how a similarity's root changes."""
+    sizes = dict(customers.groupBy("group").count().collect())
+    everyone = max(sum(sizes.values()), 1)
+
+    def lift(group: int) -> Column:
+        others = F.sum(F.when(F.col("group") != group, F.col("customer_count")))
+        customers_left = 1 - sizes.get(group, 0) / everyone
+        return F.sqrt(customers_left**0.5 * F.sum("customer_count") / others)
+
+    by_product = count_products(customers, ["group"]).groupBy("product_id")
+    return materialize(by_product.agg(F.array(*map(lift, range(groups))).alias("lifts")))
 
 
 def _student_quantile(probability: float, degrees: int) -> float:

@@ -31,7 +31,7 @@ PRODUCT_PRESENCE = f"""
     FROM ({LINES}) GROUP BY product_id"""
 
 BASKET_PAIR_COUNTS = f"""
-    WITH lines AS ({LINES})
+    WITH lines AS (SELECT DISTINCT customer_id, basket_id, product_id FROM ({LINES}))
     SELECT a.product_id AS product_a, b.product_id AS product_b,
            count(DISTINCT basket_id) AS baskets_both,
            count(DISTINCT a.customer_id) AS customers_together

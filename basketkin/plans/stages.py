@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import count_model, tag_model
 from basketkin.operators.extracts import screen_extracts
 from basketkin.operators.prepare import at_grain, prepare_lines
@@ -54,7 +55,7 @@ def read_purchase_files(spark: SparkSession, data_dir: str, output: str | None =
     retailer = Retailer(spark, data_dir)
     screened = screen_extracts(retailer.table("purchase_files"))
     with commit_to(spark, retailer.output(output)) as commit:
-        rows = {name: commit.replace(name, table) for name, table in vars(screened).items()}
+        rows = for_each_table(vars(screened), commit.replace)
     if rows["refused_files"]:
         logger.warning("Refused %d files; see %s", rows["refused_files"], commit.path)
     return commit.read("lines")

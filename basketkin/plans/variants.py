@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from basketkin.operators import sensitivity
 from basketkin.operators.counts import BY_MODEL, PAIR, CountModel, count_model
 from basketkin.operators.customers import card_customers, households, outsized_customers
-from basketkin.operators.prepare import at_grains, scan_sales, settle_sales, with_scope
+from basketkin.operators.grains import score_grains
+from basketkin.operators.prepare import LINE_COLUMNS, scan_sales, settle_sales, with_scope
 from basketkin.operators.relational import rank_rows
 from basketkin.operators.scoring import MEASURES, score_model, score_pairs
 from basketkin.plans.inputs import GRAINS, Retailer
@@ -28,9 +29,7 @@ def _count(lines: DataFrame, *by: str) -> CountModel:
 def score_product_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score brands, sections, categories and departments instead of single products."""
     retailer = Retailer(spark, data_dir)
-    lines = at_grains(retailer.purchase_lines, retailer.catalog(), GRAINS)
-    scores = score_model(_count(lines, "grain"))
-    return scores.withColumnsRenamed({"product_a": "name_a", "product_b": "name_b"})
+    return score_grains(retailer.lines, retailer.catalog(), GRAINS)
 
 
 def score_within_departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +73,14 @@ def link_households(spark: SparkSession, data_dir: str, max_cards: int = 20) ->
     return households(sales, retailer.table("basket_payments"), max_cards)
 
 
+def score_household_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model with households as customers, so that a family's baskets are seen together."""
+    members = materialize(link_households(spark, data_dir).where(F.col("household_size") > 1))
+    lines = Retailer(spark, data_dir).purchase_lines.join(members, "customer_id", "left")
+    household = F.coalesce("household_id", "customer_id")
+    return score_model(_count(lines.withColumn("customer_id", household).select(*LINE_COLUMNS)))
+
+
 def score_without_outsized_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which scores house cards and trade accounts distort, by scoring again without them."""
     retailer = Retailer(spark, data_dir)

@@ -61,6 +61,12 @@ LINK_HOUSEHOLDS = """
     SELECT customer_id, min(other) AS household_id, count(*) AS household_size
     FROM reached GROUP BY customer_id"""
 
+_HOUSEHOLD_LINES = f"""
+    SELECT l.* REPLACE (coalesce(household_id, l.customer_id) AS customer_id)
+    FROM ({LINES}) l LEFT JOIN ({LINK_HOUSEHOLDS}) USING (customer_id)"""
+SCORE_HOUSEHOLD_CUSTOMERS = f"""
+    SELECT * EXCLUDE (model_id) FROM ({mirrored(pairs_of(_HOUSEHOLD_LINES))})"""
+
 _ORDINARY_LINES = f"SELECT * FROM ({LINES}) ANTI JOIN ({OUTSIZED_CUSTOMERS}) USING (customer_id)"
 SCORE_WITHOUT_OUTSIZED_CUSTOMERS = f"""
     SELECT product_a, product_b, a.similarity_index, a.role_index,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import BY_MODEL, CountModel, tag_model
 from basketkin.operators.relational import union_all
 from basketkin.settings import ModelTag
@@ -28,9 +30,7 @@ def save_counts(model: CountModel, path: str, shared: bool = True, **notes: Any)
     """
     cluster_by = "model_id" if shared else None
     with commit_to(model.pairs.sparkSession, path, **notes) as commit:
-        return {
-            name: commit.replace(name, table, cluster_by) for name, table in model.tables().items()
-        }
+        return for_each_table(model.tables(), partial(commit.replace, cluster_by=cluster_by))
 
 
 def load_counts(spark: SparkSession, path: str, model_id: int | None = None) -> CountModel:
@@ -51,10 +51,13 @@ def replace_model(model: CountModel, tag: ModelTag, path: str) -> None:
     spark = model.pairs.sparkSession
     # This row clears the model's old rows even from a table in which it has no new ones.
     clearing = spark.range(tag.model_id, tag.model_id + 1, numPartitions=1).toDF("model_id")
+
+    def merge(name: str, table: DataFrame) -> None:
+        is_clearing = F.col(table.columns[-1]).isNull()
+        commit.merge(name, union_all([table, clearing]), BY_MODEL, removed=is_clearing)
+
     with commit_to(spark, path) as commit:
-        for name, table in tag_model(model, tag).tables().items():
-            is_clearing = F.col(table.columns[-1]).isNull()
-            commit.merge(name, union_all([table, clearing]), BY_MODEL, removed=is_clearing)
+        for_each_table(tag_model(model, tag).tables(), merge)
 
 
 def save_scores(scores: DataFrame, path: str, shared: bool = True, **notes: Any) -> int:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from basketkin.operators.prepare import LINE_COLUMNS, sort_lines
 from basketkin.sources.outputs import OutputFolder, commit_to
-from basketkin.sources.scratch import materialize
 
 
 def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t", **notes: Any) -> int:
@@ -19,7 +18,7 @@ def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t", **notes:
 
     The files, taken in name order, ascend by customer, basket and product.
     """
-    ordered = sort_lines(materialize(lines.select(*LINE_COLUMNS)))
+    ordered = sort_lines(lines.select(*LINE_COLUMNS))
     with commit_to(lines.sparkSession, path, **notes) as commit:
         return commit.replace("lines", ordered, format="csv", sep=separator, header=True)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import (
     PAIR,
     CountModel,
@@ -47,7 +48,7 @@ def live_counts(spark: SparkSession, output: str) -> CountModel:
 def add_lines(lines: DataFrame, commit: Commit) -> None:
     """Bring the stored holders and counts up to date with more lines, new or repeated."""
     holder = F.struct("kind", "customer_id", "basket_id", "week_id", "store_id").alias("holder")
-    arrivals = purchase_holders(materialize(lines), kinds=["basket", "week", "store"])
+    arrivals = purchase_holders(materialize(lines, commit.spark), kinds=["basket", "week", "store"])
     grown = grow_sets(commit, "sets", arrivals.select(holder, "products"))
     grown = grown.select("holder.*", "before", "products")
     sets = [
@@ -56,12 +57,15 @@ def add_lines(lines: DataFrame, commit: Commit) -> None:
     ]
     profiles = _grow_profiles(commit, grown.where(F.col("kind") == "basket"))
     signed = count_holders(union_all([customer_holders(profiles), *sets]), ["sign"], 0)
-    for name, table in signed.tables().items():
+
+    def add_net_change(name: str, table: DataFrame) -> None:
         key = _COUNT_KEYS[name]
         counts = [column for column in table.columns if column not in ("sign", *key)]
         net = [F.sum(F.col("sign") * F.col(count)).alias(count) for count in counts]
         add_counts(commit, name, table.groupBy(*key).agg(*net), key)
 
+    for_each_table(signed.tables(), add_net_change)
+
 
 def _grow_profiles(commit: Commit, baskets: DataFrame) -> DataFrame:
     """The signed old and new profiles of the grown baskets' customers; stores the new ones."""

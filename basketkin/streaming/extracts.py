@@ -22,7 +22,7 @@ def load_extracts(raw: DataFrame, output: str) -> DataStreamWriter:
     """Append each data line once, however often it comes: to `lines`, or to `quarantine`."""
 
     def load(fresh: DataFrame, commit: Commit) -> None:
-        parsed = materialize(parse_extract_lines(fresh))
+        parsed = materialize(parse_extract_lines(fresh), commit.spark)
         commit.append("lines", parsed.where("good").select(*LINE_KEY, *LINE_COLUMNS))
         commit.append("quarantine", parsed.where(~F.col("good")).select(*LINE_KEY, "line_text"))
 
