@@ -10,6 +10,7 @@ time. Subfolders that the latest record no longer names can be expired by the ow
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ from basketkin.sources import files
 # One folder per model would mean millions of tiny files, so models share a few sorted folders.
 CLUSTER_FOLDERS = 16
 MAX_PENDING_MERGES = 16
+_SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
 
 
 @dataclass
@@ -76,6 +78,17 @@ class OutputFolder:
         untouched = rows.join(latest, table.key, "left_anti")
         return union_all([untouched, changes.where("NOT _removed")]).select(rows.columns)
 
+    def superseded(self) -> list[str]:
+        """The subfolders that earlier commits, or writes that failed before them, left behind."""
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name, table in self.tables.items()
+            for folder in files.list_names(self.spark, f"{self.path}/{name}")
+            if (written := _SUBFOLDER.fullmatch(folder))
+            and int(written["version"]) <= self.version
+            and f"{name}/{folder}" not in table.parts + table.merges
+        ]
+
     def _scan(
         self, table: Table, folders: Sequence[str], only: int | None, merged: bool = False
     ) -> DataFrame:

@@ -41,6 +41,9 @@ def test_replacing_deletes_nothing_and_disturbs_no_reader(spark, rows, tmp_path)
         assert commit.replace("t", rows()) == 0
     assert rows_of(OutputFolder(spark, tmp_path).read("t")) == []
     assert rows_of(reader.read("t")) == [(1, "old")] and (tmp_path / "keep.txt").exists()
+    Commit(spark, tmp_path).replace("t", rows((1, "still being written")))
+    old_part = f"{tmp_path}/{reader.tables['t'].parts[0]}"
+    assert OutputFolder(spark, tmp_path).superseded() == [old_part]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
