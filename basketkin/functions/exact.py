@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Below this bound a double holds every whole number exactly.
 _EXACT_IN_DOUBLE = 2**53
+# Only damaged counts give an index near the end of 64 bits, where Spark's division would wrap.
+MAX_INDEX = 9 * 10**18
 
 
 def _product(factors: Sequence[str], data_type: str) -> str:
@@ -55,4 +57,6 @@ class Ratio:
 
     def index_of(self, observed: str) -> Column:
         """`observed` as a whole percentage of this ratio, which must not be zero."""
-        return _exactly(("100", observed, *self.denominator), "DIV", self.numerator)
+        index = Ratio(("100", observed, *self.denominator), self.numerator)
+        whole = _exactly(index.numerator, "DIV", index.denominator)
+        return F.when(index.as_double() < MAX_INDEX, whole).otherwise(MAX_INDEX)

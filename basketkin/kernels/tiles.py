@@ -1,8 +1,13 @@
-"""The counters of one tile of the product-by-product matrix."""
+"""The counters of one tile of the product-by-product matrix.
+
+A tile sums the outer products of pieces, `left` x `right`. A *meeting* is one left item with one
+right item of the same piece; it adds to the counters of one cell.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -10,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _GROWTH = 64
-_INCREMENTS_PER_CHUNK = 1 << 16
+_MEETINGS_PER_CHUNK = 1 << 16
 _PIECES_PER_MATRIX = 1024
 _CELLS_PER_BATCH = 1 << 16
-# A matrix product does about this many multiplications in the time of one scattered increment.
+# In the time of one scattered meeting, a matrix product does about this many multiplications...
 _MATRIX_SPEEDUP = 200
+# ... and bit masks compare about this many pieces.
+_MASK_SPEEDUP = 1000
 
 
 class Tally(NamedTuple):
@@ -45,18 +52,27 @@ class _Side(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def matrix(self, first: int, last: int, width: int, values: np.ndarray | None) -> np.ndarray:
-        items = slice(self.offsets[first], self.offsets[last])
-        matrix = np.zeros((last - first, width))
+    def items(self, first: int, count: int) -> slice:
+        return slice(self.offsets[first], self.offsets[min(first + count, len(self.offsets) - 1)])
+
+    def matrix(self, first: int, count: int, width: int, values: np.ndarray | None) -> np.ndarray:
+        """One row for each of `count` pieces."""
+        items, matrix = self.items(first, count), np.zeros((count, width))
         entries = 1 if values is None else values[items]
         matrix[self.pieces[items] - first, self.positions[items]] = entries
         return matrix
 
+    def masks(self, first: int, width: int) -> np.ndarray:
+        """Per product, one bit for each of 64 pieces."""
+        items, masks = self.items(first, 64), np.zeros(width, np.int64)
+        np.add.at(masks, self.positions[items], 1 << (self.pieces[items] - first))
+        return masks.view(np.uint64)
+
 
 class _Addend(NamedTuple):
-    """A grid, and what each left or each right item adds to it if not 1."""
+    """Some counters, and what each left or each right item adds to them if not 1."""
 
-    grid: np.ndarray
+    counters: np.ndarray
     left: np.ndarray | None = None
     right: np.ndarray | None = None
 
@@ -67,6 +83,9 @@ class _Axis:
     def __init__(self) -> None:
         self.products: pa.Array | None = None
 
+    def __len__(self) -> int:
+        return 0 if self.products is None else len(self.products)
+
     def place(self, lists: pa.ListArray) -> _Side:
         items = lists.flatten()
         known = [] if self.products is None else [self.products]
@@ -79,105 +98,95 @@ class _Axis:
         )
 
 
-class Tile:
-    """Sums the outer products of pieces (`left` x `right`), one batch at a time.
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
 
-    Memory depends on the number of products in the tile, not on how many pieces pass through.
-    """
 
-    def __init__(self, tallies: Sequence[Tally], diagonal: bool) -> None:
-        self._tallies = tallies
+class Tile(ABC):
+    """Counters in numbered slots. A cell's number is its row times `stride`, plus its column."""
+
+    def __init__(self, tallies: Sequence[Tally], diagonal: bool, stride: int) -> None:
+        self._tallies, self._stride = tallies, stride
         self._rows = _Axis()
         self._columns = self._rows if diagonal else _Axis()
-        self._shape = (0, 0)
-        self._grids = {
-            column: np.zeros(self._shape, np.int64) for tally in tallies for column in tally.columns
-        }
+        self._counters = {name: np.zeros(0, np.int64) for t in tallies for name in t.columns}
+
+    @abstractmethod
+    def _slots_of(self, cells: np.ndarray) -> np.ndarray: ...
+
+    @abstractmethod
+    def _cells_of(self, wanted_slots: np.ndarray) -> np.ndarray: ...
+
+    @abstractmethod
+    def _add_in_bulk(self, left: _Side, right: _Side, addends: list[_Addend]) -> bool:
+        """Add pieces without visiting their meetings if that is cheaper, as for stores' ranges."""
+
+    def _place(self, pieces: pa.RecordBatch) -> tuple[_Side, _Side]:
+        return self._rows.place(pieces["left"]), self._columns.place(pieces["right"])
 
     def add(self, kind: str, pieces: pa.RecordBatch) -> None:
-        left, right = self._rows.place(pieces["left"]), self._columns.place(pieces["right"])
-        self._make_room()
+        left, right = self._place(pieces)
         addends = []
         for tally in (tally for tally in self._tallies if tally.kind == kind):
-            grid, *second = (self._grids[column] for column in tally.columns)
+            first, *second = (self._counters[column] for column in tally.columns)
             if tally.adds == "once":
-                self._count_owners(left, right, pieces["owner"].to_numpy(), grid)
+                self._count_owners(left, right, pieces["owner"].to_numpy()[left.pieces], first)
             elif tally.adds == "weights":
-                addends.append(_Addend(grid, left=pieces["left_weights"].flatten().to_numpy()))
+                addends.append(_Addend(first, left=pieces["left_weights"].flatten().to_numpy()))
                 addends.append(_Addend(*second, right=pieces["right_weights"].flatten().to_numpy()))
             elif tally.adds == "weight":
-                addends.append(_Addend(grid, left=pieces["weight"].to_numpy()[left.pieces]))
+                addends.append(_Addend(first, left=pieces["weight"].to_numpy()[left.pieces]))
             else:
-                addends.append(_Addend(grid))
-        matrix_cost = self._shape[0] * self._shape[1] * (1 + len(pieces) / _MATRIX_SPEEDUP)
-        add_up = self._multiply if matrix_cost < left.sizes @ right.sizes else self._scatter
-        add_up(left, right, addends)
-
-    def cells(self, required: str | None, minimum: int) -> Iterator[dict[str, pa.Array]]:
-        """The cells where `required` reaches `minimum`; without it, all that are not empty."""
-        if required:
-            wanted = self._grids[required] >= minimum
-        else:
-            wanted = np.logical_or.reduce([grid != 0 for grid in self._grids.values()])
-        if self._rows is self._columns:
-            wanted = np.triu(wanted, 1)
-        found = np.flatnonzero(wanted)
+                addends.append(_Addend(first))
+        if not self._add_in_bulk(left, right, addends):
+            self._scatter(left, right, addends)
+
+    def cells(self, minimum: int) -> Iterator[dict[str, pa.Array]]:
+        """The cells whose first counter reaches `minimum`; for 0, all that are not empty."""
+        counters = list(self._counters.values())
+        wanted = counters[0] >= minimum if minimum else np.any([c != 0 for c in counters], axis=0)
+        found = self._without_mirror_images(self._cells_of(wanted))
         for start in range(0, len(found), _CELLS_PER_BATCH):
             cells = found[start : start + _CELLS_PER_BATCH]
-            rows, columns = np.divmod(cells, self._shape[1])
+            (rows, columns), slots = np.divmod(cells, self._stride), self._slots_of(cells)
             yield {
                 "product_a": self._rows.products.take(rows),
                 "product_b": self._columns.products.take(columns),
-                **{name: pa.array(grid.ravel()[cells]) for name, grid in self._grids.items()},
+                **{name: pa.array(values[slots]) for name, values in self._counters.items()},
             }
 
-    def _make_room(self) -> None:
-        needed = (len(self._rows.products), len(self._columns.products))
-        shape = tuple(-(-size // _GROWTH) * _GROWTH for size in needed)
-        if shape == self._shape:
-            return
-        for name, grid in self._grids.items():
-            self._grids[name] = np.zeros(shape, np.int64)
-            self._grids[name][: self._shape[0], : self._shape[1]] = grid
-        self._shape = shape
-
-    def _multiply(self, left: _Side, right: _Side, addends: list[_Addend]) -> None:
-        """For pieces that fill much of the tile, such as a store's whole range."""
-        count = len(left.sizes)
-        for first in range(0, count, _PIECES_PER_MATRIX):
-            last = min(first + _PIECES_PER_MATRIX, count)
-            for grid, left_values, right_values in addends:
-                rows = left.matrix(first, last, self._shape[0], left_values)
-                columns = right.matrix(first, last, self._shape[1], right_values)
-                grid += (rows.T @ columns).astype(np.int64)
+    def _without_mirror_images(self, cells: np.ndarray) -> np.ndarray:
+        if self._rows is not self._columns:
+            return cells
+        return cells[np.less(*np.divmod(cells, self._stride))]
 
     def _scatter(self, left: _Side, right: _Side, addends: list[_Addend]) -> None:
-        """For pieces that touch few cells each, such as baskets."""
         for left_items, right_items, cells in self._meetings(left, right, left.pieces):
-            for grid, left_values, right_values in addends:
+            slots = self._slots_of(cells)
+            for counters, left_values, right_values in addends:
                 if left_values is not None:
-                    np.add.at(grid.ravel(), cells, left_values[left_items])
+                    np.add.at(counters, slots, left_values[left_items])
                 elif right_values is not None:
-                    np.add.at(grid.ravel(), cells, right_values[right_items])
+                    np.add.at(counters, slots, right_values[right_items])
                 else:
-                    np.add.at(grid.ravel(), cells, 1)
+                    np.add.at(counters, slots, 1)
 
     def _count_owners(
-        self, left: _Side, right: _Side, owners: np.ndarray, grid: np.ndarray
+        self, left: _Side, right: _Side, owners: np.ndarray, counters: np.ndarray
     ) -> None:
-        owner_of_item = owners[left.pieces]
-        for left_items, _, cells in self._meetings(left, right, owner_of_item):
-            visits = np.sort(owner_of_item[left_items] * grid.size + cells)
-            np.add.at(grid.ravel(), visits[np.diff(visits, prepend=-1) > 0] % grid.size, 1)
+        for left_items, _, cells in self._meetings(left, right, owners):
+            visits = _distinct(owners[left_items] * len(counters) + self._slots_of(cells))
+            np.add.at(counters, visits % len(counters), 1)
 
     def _meetings(self, left: _Side, right: _Side, runs: np.ndarray) -> Iterator[tuple]:
-        """Match each left item with the right items of its piece, and find their cells.
+        """The left item, right item and cell of every meeting.
 
-        This goes in chunks, to bound memory; items with the same value in `runs` stay together.
+        They come in chunks, to bound memory; left items with one value in `runs` stay together.
         """
         partners = right.sizes[left.pieces]
         run_starts = np.flatnonzero(np.diff(runs, prepend=-1))
-        chunk_of_run = (np.cumsum(partners) - partners)[run_starts] // _INCREMENTS_PER_CHUNK
+        chunk_of_run = (np.cumsum(partners) - partners)[run_starts] // _MEETINGS_PER_CHUNK
         chunk_starts = run_starts[1:][np.diff(chunk_of_run) > 0]
         for items in np.split(np.arange(len(partners)), chunk_starts):
             repeats = partners[items]
@@ -185,5 +194,82 @@ class Tile:
             shifts = right.offsets[left.pieces[items]] - (ends - repeats)
             left_items = np.repeat(items, repeats)
             right_items = np.arange(ends[-1]) + np.repeat(shifts, repeats)
-            cells = left.positions[left_items] * self._shape[1] + right.positions[right_items]
+            cells = left.positions[left_items] * self._stride + right.positions[right_items]
             yield left_items, right_items, cells
+
+
+class DenseTile(Tile):
+    """A slot for every cell. Memory follows the products, however many pieces pass through."""
+
+    def __init__(self, tallies: Sequence[Tally], diagonal: bool) -> None:
+        super().__init__(tallies, diagonal, stride=0)
+        self._shape = (0, 0)
+
+    def _slots_of(self, cells: np.ndarray) -> np.ndarray:
+        return cells
+
+    def _cells_of(self, wanted_slots: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(wanted_slots)
+
+    def _place(self, pieces: pa.RecordBatch) -> tuple[_Side, _Side]:
+        sides = super()._place(pieces)
+        shape = tuple(-(-len(axis) // _GROWTH) * _GROWTH for axis in (self._rows, self._columns))
+        if shape != self._shape:
+            for name, counters in self._counters.items():
+                grid = np.zeros(shape, np.int64)
+                grid[: self._shape[0], : self._shape[1]] = counters.reshape(self._shape)
+                self._counters[name] = grid.ravel()
+            self._shape, self._stride = shape, shape[1]
+        return sides
+
+    def _add_in_bulk(self, left: _Side, right: _Side, addends: list[_Addend]) -> bool:
+        (height, width), pieces = self._shape, len(left.sizes)
+        if height * width * (1 + pieces / _MATRIX_SPEEDUP) > left.sizes @ right.sizes:
+            return False
+        for first in range(0, pieces, _PIECES_PER_MATRIX):
+            count = min(_PIECES_PER_MATRIX, pieces - first)
+            for counters, left_values, right_values in addends:
+                rows = left.matrix(first, count, height, left_values)
+                columns = right.matrix(first, count, width, right_values)
+                counters += (rows.T @ columns).astype(np.int64).ravel()
+        return True
+
+
+class SparseTile(Tile):
+    """A slot only for the cells that the `leading` pieces meet in, and a last one for all others.
+
+    Memory follows those meetings, however many products there are.
+    """
+
+    def __init__(
+        self, tallies: Sequence[Tally], diagonal: bool, leading: Iterable[pa.RecordBatch]
+    ) -> None:
+        super().__init__(tallies, diagonal, stride=1 << 31)
+        met = [np.zeros(0, np.int64)]
+        for left, right in map(self._place, leading):
+            met += [cells for _, _, cells in self._meetings(left, right, left.pieces)]
+        live = self._without_mirror_images(_distinct(np.concatenate(met)))
+        self._cells = np.append(live, np.iinfo(np.int64).max)
+        self._counters = {name: np.zeros_like(self._cells) for name in self._counters}
+
+    def _slots_of(self, cells: np.ndarray) -> np.ndarray:
+        # Searching in ascending order keeps the lookups within the processor's cache.
+        order, slots = np.argsort(cells), np.empty_like(cells)
+        slots[order] = np.searchsorted(self._cells, cells[order])
+        return np.where(self._cells[slots] == cells, slots, len(self._cells) - 1)
+
+    def _cells_of(self, wanted_slots: np.ndarray) -> np.ndarray:
+        return self._cells[:-1][wanted_slots[:-1]]
+
+    def _add_in_bulk(self, left: _Side, right: _Side, addends: list[_Addend]) -> bool:
+        pieces = len(left.sizes)
+        weighted = any(addend.left is not None for addend in addends)
+        if weighted or len(self._cells) * (64 + pieces) / _MASK_SPEEDUP > left.sizes @ right.sizes:
+            return False
+        rows, columns = np.divmod(self._cells[:-1], self._stride)
+        for first in range(0, pieces, 64):
+            in_left = left.masks(first, len(self._rows))[rows]
+            shared = np.bitwise_count(in_left & right.masks(first, len(self._columns))[columns])
+            for addend in addends:
+                addend.counters[:-1] += shared
+        return True

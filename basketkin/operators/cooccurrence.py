@@ -1,21 +1,20 @@
-"""Count, for every two products, the sets that hold both, without listing any set's pairs.
+"""Count, for every two products, the sets that hold both, without emitting any set's pairs.
 
 A *holder* is a set of products: a basket, a customer's history, a store's range, a week's sales.
 With X as the holder-by-product matrix, the pair counts are the matrix product X'X. Hashing the
 products into blocks cuts that product into tiles, and one shuffle sends each tile the pieces of
-the holders that touch it. A task adds its pieces into a grid of counters and returns one row per
-pair, however many holders contributed to it.
+the holders that touch it. A task adds its pieces into counters and returns one row per pair,
+however many holders contributed to it.
 
 This bounds every task. A customer who bought the whole catalogue is spread over all tiles, and a
-busy tile is spread over shards whose partial grids Spark then adds up. A holder's product is
+busy tile is spread over shards whose partial counts Spark then adds up. A holder's product is
 shuffled about once per block, where a self-join would shuffle it once per partner.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from typing import Tuple
 
 import pyarrow as pa
@@ -24,86 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from basketkin.kernels.pieces import cut, pack, slabs, unpack
-from basketkin.kernels.tiles import Tally, Tile
-
-# Seven grids of 1,536 x 1,536 counters take about 130 MB, and so does one of 4,096 x 4,096.
-MAX_BLOCK_PRODUCTS = 1536
-MAX_SAMPLED_BLOCK_PRODUCTS = 4096
-MIN_BLOCK_PRODUCTS = 128
-MAX_TASK_ITEMS = 64_000_000
-MIN_TASK_ITEMS = 50_000
-
-
-def _tasks_for(items: int, cores: int) -> int:
-    return max(math.ceil(items / MAX_TASK_ITEMS), min(cores, items // MIN_TASK_ITEMS), 1)
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """How the work is cut into tasks.
-
-    Each axis has `blocks` of products. A tile's groups (independent models) are dealt into
-    `lanes`, and the holders of each group into `shards`. With `diagonal_only` just the pairs
-    within a block are counted, which is a random sample of one pair in `blocks`.
-    """
-
-    blocks: int = 1
-    shards: int = 1
-    lanes: int = 1
-    diagonal_only: bool = False
-
-    @classmethod
-    def fit(cls, cores: int, products: int, items: int, largest_share: float = 1.0) -> Tiling:
-        """The coarsest tiling that keeps tasks bounded and the cores busy.
-
-        The largest group has so many `products` and that share of the `items` in all holders. A
-        few blocks are the cheaper way to share out a small job, because shards need a second
-        shuffle. Beyond that, blocks only serve to bound memory, as each adds to the first shuffle.
-        """
-        blocks = max(
-            math.ceil(products / MAX_BLOCK_PRODUCTS), min(4, products // MIN_BLOCK_PRODUCTS), 1
-        )
-        tiles = cls(blocks).tasks
-        tasks_per_tile = _tasks_for(items * blocks // tiles, cores // tiles)
-        shards = max(1, math.ceil(tasks_per_tile * largest_share))
-        return cls(blocks, shards, math.ceil(tasks_per_tile / shards))
-
-    @classmethod
-    def sampling(cls, cores: int, products: int, items: int, one_in: int) -> Tiling:
-        """A tiling that counts one pair in so many, or all if its blocks would be too large."""
-        if products > one_in * MAX_SAMPLED_BLOCK_PRODUCTS:
-            return cls.fit(cores, products, items)
-        return cls(one_in, _tasks_for(items // one_in, cores // one_in), diagonal_only=True)
-
-    @classmethod
-    def measure(cls, products: DataFrame, items: Column, by: Sequence[str]) -> Tiling:
-        """Fit a table with one row per group and product, which is in `items` holders."""
-        groups = products.groupBy(*by).agg(F.count("*").alias("size"), F.sum(items).alias("items"))
-        sizes = groups.agg(F.max("size"), F.sum("items"), F.max("items") / F.sum("items")).first()
-        cores = products.sparkSession.sparkContext.defaultParallelism
-        return cls.fit(cores, *[size or 0 for size in sizes])
-
-    @property
-    def tasks(self) -> int:
-        return (self._off_diagonal + self.blocks) * self.shards * self.lanes
-
-    @property
-    def _off_diagonal(self) -> int:
-        return 0 if self.diagonal_only else math.comb(self.blocks, 2)
-
-    @property
-    def first_diagonal_task(self) -> int:
-        """Tiles on the diagonal are half the size, so they are scheduled last."""
-        return self._off_diagonal * self.shards * self.lanes
-
-    def task_of(self, low_block: Column, high_block: Column, by: Sequence[str]) -> Column:
-        """The shard follows the input partition, so a retried task routes its holders alike."""
-        tile = F.when(low_block == high_block, self._off_diagonal + low_block).otherwise(
-            F.shiftright(high_block * (high_block - 1), 1) + low_block
-        )
-        shard = F.spark_partition_id() % self.shards
-        lane = F.pmod(F.xxhash64(*by), F.lit(self.lanes)) if by else F.lit(0)
-        return ((tile * self.shards + shard) * self.lanes + lane).cast("int")
+from basketkin.kernels.tiles import DenseTile, SparseTile, Tally
+from basketkin.operators.tiling import Tiling, Workload
 
 
 def cooccurrence(
@@ -111,24 +32,26 @@ def cooccurrence(
     tallies: Sequence[Tally],
     by: Sequence[str] = (),
     minimum: int = 1,
-    tiling: Tiling | None = None,
+    plan: Tiling | Workload | None = None,
 ) -> DataFrame:
     """One row per group and pair `product_a < product_b` whose first tally reaches `minimum`.
 
     `holders` has the `by` columns, `kind`, and `products`: an array without repeats or nulls, or
     an array of such sets. It also has what the tallies add: `weight`, or `weights` in the order
-    of `products`. It is read twice unless a `tiling` is given. A `minimum` of 0 returns every
-    pair that any tally counts.
+    of `products`. It is read twice unless its tiling or its workload is given as `plan`. A
+    `minimum` of 0 returns every pair that any tally counts.
     """
-    items = _items(holders, by)
-    tiling = tiling or Tiling.measure(items.groupBy(*by, "product_id").count(), F.col("count"), by)
-    counters = [column for tally in tallies for column in tally.columns]
-    product_type = items.schema["product_id"].dataType
+    products = product_workloads(holders, tallies[0].kind, by)
+    tiling = plan or Workload.measure(products, by)
+    if isinstance(tiling, Workload):
+        work = tiling if minimum else replace(tiling, partners=None)
+        tiling = Tiling.fit(work, holders.sparkSession.sparkContext.defaultParallelism)
     pieces = _cut_holders(holders, tallies, by, tiling)
-    cells = _sum_tiles(pieces, tallies, by, tiling, minimum, product_type)
+    cells = _sum_tiles(pieces, tallies, by, tiling, minimum, products.schema["product_id"].dataType)
     pairs = _lower_product_first(cells, tallies)
     if tiling.shards == 1:
         return pairs
+    counters = [column for tally in tallies for column in tally.columns]
     return (
         pairs.groupBy(*by, "product_a", "product_b")
         .agg(*[F.sum(counter).alias(counter) for counter in counters])
@@ -136,10 +59,19 @@ def cooccurrence(
     )
 
 
-def _items(holders: DataFrame, by: Sequence[str]) -> DataFrame:
-    nested = isinstance(holders.schema["products"].dataType.elementType, ArrayType)
-    products = F.flatten("products") if nested else F.col("products")
-    return holders.select(*by, F.explode(products).alias("product_id"))
+def product_workloads(
+    holders: DataFrame, leading_kind: str, by: Sequence[str], *figures: Column
+) -> DataFrame:
+    """Each product's part of a `Workload`, beside any other `figures` over its holders' `kind`."""
+    if isinstance(holders.schema["products"].dataType.elementType, ArrayType):
+        holders = holders.withColumn("products", F.explode("products"))
+    partners = F.when(F.col("kind") == leading_kind, F.size("products")).otherwise(0)
+    return (
+        holders.withColumn("partners", partners)
+        .select(*by, "kind", "partners", F.explode_outer("products").alias("product_id"))
+        .groupBy(*by, "product_id")
+        .agg(*figures, F.count("*").alias("items"), F.sum("partners").alias("partners"))
+    )
 
 
 def _schema(groups: DataFrame, by: Sequence[str], **columns: DataType | str) -> StructType:
@@ -187,18 +119,24 @@ def _sum_tiles(
     counters = {column: "long" for tally in tallies for column in tally.columns}
     schema = _schema(pieces, by, product_a=product_type, product_b=product_type, **counters)
     # A shard sees only part of each sum, so it cannot tell which cells will reach the minimum.
-    required = tallies[0].columns[0] if tiling.shards == 1 and minimum else None
-    first_diagonal_task = tiling.first_diagonal_task
+    minimum = minimum if tiling.shards == 1 else 0
+    first_diagonal_task, sparse = tiling.first_diagonal_task, tiling.sparse
 
     def sum_tile(
         key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         task, *group = key
-        tile = Tile(tallies, diagonal=task.as_py() >= first_diagonal_task)
-        for batch in batches:
-            for kind, packed in zip(batch["kind"], batch["pieces"]):
-                tile.add(kind.as_py(), unpack(packed))
-        for cells in tile.cells(required, minimum):
+        diagonal = task.as_py() >= first_diagonal_task
+        rows = (row for batch in batches for row in zip(batch["kind"].to_pylist(), batch["pieces"]))
+        if sparse:
+            rows = list(rows)
+            leading = (unpack(packed) for kind, packed in rows if kind == tallies[0].kind)
+            tile = SparseTile(tallies, diagonal, leading)
+        else:
+            tile = DenseTile(tallies, diagonal)
+        for kind, packed in rows:
+            tile.add(kind, unpack(packed))
+        for cells in tile.cells(minimum):
             size = len(cells["product_a"])
             labels = {name: pa.repeat(value, size) for name, value in zip(by, group)}
             yield pa.record_batch(labels | cells)
@@ -208,10 +146,11 @@ def _sum_tiles(
 
 
 def _lower_product_first(cells: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
-    in_order = F.col("product_a") < F.col("product_b")
-    swapped = {}
-    for name in ["product", *[tally.name for tally in tallies if tally.adds == "weights"]]:
-        a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
-        swapped[f"{name}_a"] = F.when(in_order, a).otherwise(b)
-        swapped[f"{name}_b"] = F.when(in_order, b).otherwise(a)
-    return cells.withColumns(swapped)
+    sided = ["product", *[tally.name for tally in tallies if tally.adds == "weights"]]
+    return cells.withColumns(
+        {
+            f"{name}_{side}": F.expr(f"IF(product_a < product_b, {name}_{side}, {name}_{other})")
+            for name in sided
+            for side, other in ("ab", "ba")
+        }
+    )

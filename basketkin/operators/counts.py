@@ -10,17 +10,16 @@ and are read once per kind of holder, so pass a stored table rather than a long
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.kernels.tiles import Tally
-from basketkin.operators.cooccurrence import Tiling, cooccurrence
+from basketkin.operators.cooccurrence import cooccurrence, product_workloads
 from basketkin.operators.relational import union_all
+from basketkin.operators.tiling import Tiling, Workload
 from basketkin.settings import ModelTag
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -146,10 +145,14 @@ def _count_kinds(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds}
 
 
+def _product_figures(holders: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = _count_kinds(PRODUCT_COUNTS).values()
+    return product_workloads(holders, CUSTOMERS_BOTH.kind, by, *counts)
+
+
 def count_products(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many holders of each kind hold each product."""
-    items = holders.select(*by, "kind", F.explode_outer("products").alias("product_id"))
-    return items.groupBy(*by, "product_id").agg(*_count_kinds(PRODUCT_COUNTS).values())
+    return _product_figures(holders, by).select(*by, "product_id", *PRODUCT_COUNTS)
 
 
 def count_holders(
@@ -159,17 +162,14 @@ def count_holders(
     tiling: Tiling | None = None,
 ) -> CountModel:
     """The three count tables of a stored table of `purchase_holders`."""
-    items = reduce(operator.add, map(F.col, PRODUCT_COUNTS))
-    products, size = materialize_measured(
-        count_products(holders, by), products=F.count("*"), items=F.zeroifnull(F.sum(items))
-    )
-    if tiling is None:
-        cores = holders.sparkSession.sparkContext.defaultParallelism
-        tiling = Tiling.measure(products, items, by) if by else Tiling.fit(cores, **size)
+    sums = {name: F.zeroifnull(F.sum(name)) for name in ("items", "partners")}
+    figures = _product_figures(holders, by)
+    products, size = materialize_measured(figures, products=F.count("*"), **sums)
+    plan = tiling or (Workload.measure(products, by) if by else Workload(**size))
     return CountModel(
         totals=holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values()),
-        products=products,
-        pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, tiling),
+        products=products.drop(*sums),
+        pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, plan),
         by=tuple(by),
     )
 

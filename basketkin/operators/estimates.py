@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from basketkin.functions.indexes import corrected_customers
 from basketkin.functions.sampling import uniform
-from basketkin.operators.cooccurrence import Tiling, cooccurrence
+from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, product_sets
 from basketkin.operators.evidence import shelf_neighbours
 from basketkin.operators.grains import entity_numbers
 from basketkin.operators.reach import Reach, product_reach
 from basketkin.operators.relational import join_both_sides, union_all
+from basketkin.operators.tiling import Tiling, Workload
 from basketkin.sources.scratch import materialize, materialize_measured
 
 # 2^13 registers give a standard error of about 1.2%.
@@ -130,10 +131,11 @@ def pair_workload(
     def workload(grain: str) -> DataFrame:
         items, increments, at_least = (size or 0 for size in sizes[grain])
         one_in = max(1, min(at_least // sampled_pairs, MAX_SAMPLING_BLOCKS))
-        tiling = Tiling.sampling(cores, entities[grain], items, one_in)
+        work = Workload(entities[grain], items, partners=2 * increments + items)
+        tiling = Tiling.sampling(work, cores, one_in)
         holders = histories.select(F.lit("customer").alias("kind"), F.col(grain).alias("products"))
         scale = tiling.blocks if tiling.diagonal_only else 1
-        return cooccurrence(holders, [CUSTOMERS_BOTH], tiling=tiling).agg(
+        return cooccurrence(holders, [CUSTOMERS_BOTH], plan=tiling).agg(
             F.lit(grain).alias("grain"),
             F.lit(entities[grain]).cast("bigint").alias("n_entities"),
             F.lit(increments).cast("bigint").alias("customer_pair_rows"),

@@ -81,12 +81,13 @@ def reliability_flags(enriched: DataFrame, limits: Limits = Limits()) -> DataFra
 
 def with_indexes(enriched: DataFrame, limits: Limits = Limits(), prefix: str = "") -> DataFrame:
     """Add both indexes to enriched pairs."""
-    values = (indexes.similarity_index(limits), indexes.role_index(limits))
-    scored = enriched.withColumns({f"_{name}": value for name, value in zip(INDEXES, values)})
-    # Passing the indexes through a one-row generator stops Spark from copying their formulas
-    # into later filters, where the generated code grows too large for the JVM to compile.
-    both = F.struct(*[F.col(f"_{name}").alias(prefix + name) for name in INDEXES])
-    return scored.select(*enriched.columns, F.inline(F.array(both)))
+    scored = enriched
+    for name, value in zip(INDEXES, (indexes.similarity_index(limits), indexes.role_index(limits))):
+        # A one-row generator stops Spark from copying the formula into later filters or merging it
+        # with the next, either of which generates a method too large for the JVM to compile.
+        passed_on = F.explode_outer(F.array("_index")).alias(prefix + name)
+        scored = scored.withColumn("_index", value).select(*scored.columns, passed_on)
+    return scored
 
 
 def score_enriched(enriched: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from basketkin import count_model
 from basketkin.operators import counts, evidence
-from basketkin.operators.cooccurrence import MAX_BLOCK_PRODUCTS, MAX_TASK_ITEMS, Tiling
+from basketkin.operators.tiling import MAX_TASK_ITEMS, MAX_TILE_SLOTS, Tiling, Workload
 from tests import naive
 from tests.support import LINE_SCHEMA, rows_of, table
 
@@ -41,7 +41,9 @@ def test_counts_worked_out_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("tiling", [None, Tiling(1, 3), Tiling(5), Tiling(3, 2)], ids=str)
+@pytest.mark.parametrize(
+    "tiling", [None, Tiling(1, 3), Tiling(5), Tiling(3, 2), Tiling(3, sparse=True)], ids=str
+)
 def test_every_tiling_gives_the_same_counts(spark, tiling):
     lines = naive.random_lines(seed=1, customers=80, products=40)
     holders = counts.purchase_holders(table(spark, lines, LINE_SCHEMA))
@@ -79,11 +81,12 @@ def test_without_a_common_customer_there_are_no_pairs(spark, lines):
     assert rows_of(model.pairs) == []
 
 
-@pytest.mark.parametrize("products", [1, 300, 6_000, 100_000])
+@pytest.mark.parametrize("products", [1, 300, 6_000, 5_000_000])
 @pytest.mark.parametrize("items", [0, 10**6, 10**12])
 def test_fitted_tasks_are_bounded_at_any_size(products, items):
-    tiling = Tiling.fit(8_000, products, items)
-    assert products / tiling.blocks <= MAX_BLOCK_PRODUCTS
+    tiling = Tiling.fit(Workload(products, items, partners=30 * items), cores=8_000)
+    slots = 30 * items if tiling.sparse else products**2
+    assert slots / tiling.blocks**2 <= MAX_TILE_SLOTS
     assert items * tiling.blocks / tiling.tasks <= MAX_TASK_ITEMS
 
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import subprocess
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from basketkin.kernels.graphs import links_from_survivors, spanning_forest
 from basketkin.kernels.pieces import cut, pack, slabs, unpack
-from basketkin.kernels.tiles import Tally, Tile
+from basketkin.kernels.tiles import DenseTile, SparseTile, Tally
 from basketkin.kernels.ward import ward_levels
 from tests import naive
 
@@ -27,19 +28,27 @@ NESTED = [Tally("sets", "k"), Tally("owners", "k", "once")]
 
 
 def count(batches: list[pa.RecordBatch], tallies: list[Tally], blocks: int) -> dict:
-    tiles = {}
-    for batch in batches:
-        for low, high, pieces in cut(batch, blocks):
-            tile = tiles.setdefault((low, high), Tile(tallies, diagonal=low == high))
-            tile.add("k", unpack(pa.scalar(pack(pieces))))
-    found = {}
-    for cells in (cells for tile in tiles.values() for cells in tile.cells(None, 0)):
-        for a, b, *sums in zip(*(column.to_pylist() for column in cells.values())):
-            if a > b and tallies is WEIGHTED:
-                sums[-2:] = sums[-1], sums[-2]
-            assert (min(a, b), max(a, b)) not in found
-            found[min(a, b), max(a, b)] = sums
-    return found
+    """The sums per pair, on which dense and sparse tiles must agree."""
+    tiles = defaultdict(list)
+    for low, high, pieces in (piece for batch in batches for piece in cut(batch, blocks)):
+        tiles[low, high].append(unpack(pa.scalar(pack(pieces))))
+    dense, sparse = {}, {}
+    for (low, high), arrivals in tiles.items():
+        both = (DenseTile(tallies, low == high), SparseTile(tallies, low == high, arrivals))
+        for tile, found in zip(both, (dense, sparse)):
+            for pieces in arrivals:
+                tile.add("k", pieces)
+            for a, b, *sums in cells_of(tile):
+                if a > b and tallies is WEIGHTED:
+                    sums[-2:] = sums[-1], sums[-2]
+                assert (min(a, b), max(a, b)) not in found
+                found[min(a, b), max(a, b)] = sums
+    assert dense == sparse
+    return dense
+
+
+def cells_of(tile) -> list[tuple]:
+    return [tuple(row.values()) for cells in tile.cells(0) for row in pa.table(cells).to_pylist()]
 
 
 def check_weighted(sets: list[list[int]], blocks: int) -> None:
@@ -80,6 +89,20 @@ def test_tiles_count_dense_holders_by_matrix_product():
     check_weighted(random_sets(1500, 12, 20), blocks=1)
 
 
+@pytest.mark.parametrize("range_size", [2, 200])
+def test_a_sparse_tile_counts_other_kinds_only_for_its_own_pairs(range_size):
+    def pieces(sets: list[list[int]]) -> pa.RecordBatch:
+        return next(cut(pa.record_batch({"products": sets}), blocks=1))[2]
+
+    histories, ranges = random_sets(300, 8, 300), random_sets(150, range_size, 320, seed=1)
+    tile = SparseTile([Tally("n", "k"), Tally("stores", "store")], True, [pieces(histories)])
+    tile.add("store", pieces(ranges))
+    tile.add("k", pieces(histories))
+    stores = Counter(pair for held in ranges for pair in combinations(sorted(held), 2))
+    expected = {pair: stores[pair] for held in histories for pair in combinations(sorted(held), 2)}
+    assert {(min(a, b), max(a, b)): n for a, b, _, n in cells_of(tile)} == expected
+
+
 def test_tiles_grow_and_work_in_chunks():
     check_weighted(random_sets(1500, 10, 400), blocks=1)
 
@@ -138,6 +161,6 @@ def test_ward_always_takes_the_cheapest_merge():
 
 
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((Tile, cut, spanning_forest, ward_levels))
+    shipped = cloudpickle.dumps((DenseTile, SparseTile, cut, spanning_forest, ward_levels))
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('basketkin' in sys.modules)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)

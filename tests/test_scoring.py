@@ -6,6 +6,7 @@ import random
 import pytest
 
 from basketkin import CountModel, Cutoffs, Limits, classify_pairs, count_model, score_model
+from basketkin.functions.exact import MAX_INDEX
 from basketkin.operators import scoring, sensitivity
 from basketkin.operators.quality import audit_counts
 from basketkin.sources.warehouse import SCHEMAS
@@ -103,6 +104,13 @@ def test_arithmetic_is_exact_from_tiny_to_huge_counts(spark, limits):
     assert [row[1] for row in expected[-2:]] == [29, 99]
 
 
+def test_an_index_beyond_64_bits_does_not_wrap_into_a_reason_code(spark):
+    lone_buyer = (1, 1, 1, 1500)
+    absurd = {"totals": (10**9, 1, 1, 1), "pair": (1, 2, 10**9, 1, 1, 1, 1, 1, 1)}
+    model = stored(spark, [absurd | {"a": lone_buyer, "b": lone_buyer}])
+    assert rows_of(scoring.score_pairs(model), "similarity_index") == [(MAX_INDEX,)]
+
+
 def test_damaged_models_are_skipped_counted_and_reported(spark):
     damage = [
         {},
