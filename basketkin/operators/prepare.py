@@ -156,8 +156,11 @@ def with_scope(lines: DataFrame, dimension: DataFrame, key: str, scope: str) ->
     return lines.join(dimension.select(key, scope).dropna(), key)
 
 
-def sort_lines(lines: DataFrame) -> DataFrame:
+def sort_lines(lines: DataFrame, max_partitions: int | None = None) -> DataFrame:
     """Ascending by customer, basket and product. Spark reads the input twice to balance this."""
     # Breaking ties by origin lets a mass of equal lines be spread over several tasks.
-    traced = lines.withColumn("_origin", F.spark_partition_id())
-    return traced.orderBy(*LINE_ORDER, "_origin").drop("_origin")
+    traced, order = lines.withColumn("_origin", F.spark_partition_id()), [*LINE_ORDER, "_origin"]
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = [max_partitions] if max_partitions and usual > max_partitions else []
+    ranges = traced.repartitionByRange(*partitions, *order).drop("_origin")
+    return ranges.sortWithinPartitions(*LINE_ORDER)

@@ -84,7 +84,7 @@ class ModelRun:
                     make(recipe=recipe)
             folder = self._folder(stage)
             input_version = folder.version
-            rows = {name: table.rows_written for name, table in folder.tables.items()}
+            rows = {name: sum(table.parts.values()) for name, table in folder.tables.items()}
             reports[stage] = StageReport(rows, reused)
             logger.info("Stage %s %s: %s", stage, "kept" if reused else "wrote", rows)
         return reports

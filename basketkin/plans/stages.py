@@ -125,6 +125,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None =
     Commit(spark, run.path("scores")).replace("scores", half)
 
     reports = run.execute(resume=True)
+    if not all(report.reused for report in run.execute(resume=True).values()):
+        raise RuntimeError("Restarting the finished run made one of its outputs again.")
     reused = {name: report.reused for report in reports.values() for name in report.rows}
     tables = {"lines": run.lines(), **run.counts().tables(), "scores": run.scores()}
     controls = {

@@ -57,7 +57,10 @@ def merge_late_sales(
     output: str | None = None,
     late_after_days: int = LATE_AFTER_DAYS,
 ) -> DataFrame:
-    """Store the lines of the sales that came on time, merge in the late ones, list the changes."""
+    """Store the lines of the sales that came on time, merge in the late ones, list the changes.
+
+    The store remembers each batch by name, so merging it again changes nothing.
+    """
     retailer = Retailer(spark, data_dir)
     calendar = retailer.table("date_dim")
     sales = attach_load_delay(retailer.table("store_sales"), calendar)
@@ -71,7 +74,10 @@ def merge_late_sales(
 def refresh_scores_latest_year(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the first year's scores, move them to the latest complete year, list the changes."""
+    """Publish the first year's scores, move them to the latest complete year, list the changes.
+
+    Only differences from the published table are written, so a repeated refresh writes nothing.
+    """
     retailer = Retailer(spark, data_dir)
     output = retailer.output(output)
     save_scores(score_model(count_model(retailer.lines)), output, shared=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +13,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, ascending; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists. They are fetched one by one, so the first is cheap."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -16,11 +16,7 @@ from basketkin.sources.outputs import OutputFolder, commit_to
 
 
 def _read(folder: OutputFolder, name: str, model_id: int | None) -> DataFrame:
-    if model_id is None:
-        return folder.read(name)
-    if name in folder.tables and folder.tables[name].cluster_by:
-        return folder.read(name, only=model_id)
-    return folder.read(name).where(F.col("model_id") == model_id)
+    return folder.read(name) if model_id is None else folder.read(name, model_id=model_id)
 
 
 def save_counts(model: CountModel, path: str, shared: bool = True, **notes: Any) -> dict[str, int]:

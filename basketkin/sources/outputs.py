@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -27,21 +27,24 @@ from basketkin.sources import files
 # One folder per model would mean millions of tiny files, so models share a few sorted folders.
 CLUSTER_FOLDERS = 16
 MAX_PENDING_MERGES = 16
+MAX_PARTS = 64
 _SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
 
 
 @dataclass
 class Table:
-    """Where a table's rows are: in `parts`, except for the keys that later `merges` name."""
+    """Where a table's rows are: in `parts`, except for the keys that later `merges` name.
+
+    Both map subfolders, oldest first, to the number of rows written there.
+    """
 
     schema: str
     format: str = "parquet"
     options: dict[str, Any] = field(default_factory=dict)
     cluster_by: str | None = None
     key: list[str] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
-    merges: list[str] = field(default_factory=list)
-    rows_written: int = 0
+    parts: dict[str, int] = field(default_factory=dict)
+    merges: dict[str, int] = field(default_factory=dict)
 
 
 class OutputFolder:
@@ -49,48 +52,48 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path).rstrip("/")
-        names = files.list_names(spark, self._commits)
-        latest = max((name for name in names if name.endswith(".json")), default=None)
+        self._commits = f"{self.path}/_commits"
+        names = files.names_descending(spark, self._commits)
+        latest = next((name for name in names if name.endswith(".json")), None)
         record = json.loads(files.read_text(spark, f"{self._commits}/{latest}")) if latest else {}
         self.version: int = record.get("version", 0)
         self.notes: dict[str, Any] = record.get("notes", {})
         self.tables = {name: Table(**entry) for name, entry in record.get("tables", {}).items()}
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
-
-    def read(self, name: str, only: int | None = None) -> DataFrame:
-        """A table's rows; with `only`, those with that value in the column it is clustered by."""
+    def read(self, name: str, **equal_to: int) -> DataFrame:
+        """A table's rows, or those with given values, which is quick in its `cluster_by` column."""
         if name not in self.tables:
             raise FileNotFoundError(f"{self.path} holds no complete table named {name!r}.")
         table = self.tables[name]
-        rows = self._scan(table, table.parts, only)
-        if not table.merges:
-            return rows
-        changes = union_all(
-            self._scan(table, [folder], only, merged=True).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(table.merges))
-        )
-        latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age"))
-        if len(table.merges) > 1:
-            changes = changes.join(latest, [*table.key, "_age"], "left_semi")
-        untouched = rows.join(latest, table.key, "left_anti")
-        return union_all([untouched, changes.where("NOT _removed")]).select(rows.columns)
+        cluster = equal_to.get(table.cluster_by)
+        rows = self._scan(table, table.parts, cluster)
+        if table.merges:
+            changes = union_all(
+                self._scan(table, [folder], cluster, merged=True).withColumn("_age", F.lit(age))
+                for age, folder in enumerate(reversed(table.merges))
+            )
+            latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age"))
+            if len(table.merges) > 1:
+                changes = changes.join(latest, [*table.key, "_age"], "left_semi")
+            untouched = rows.join(latest, table.key, "left_anti")
+            rows = union_all([untouched, changes.where("NOT _removed")]).select(rows.columns)
+        for column, value in equal_to.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
 
     def superseded(self) -> list[str]:
         """The subfolders that earlier commits, or writes that failed before them, left behind."""
         return [
             f"{self.path}/{name}/{folder}"
             for name, table in self.tables.items()
-            for folder in files.list_names(self.spark, f"{self.path}/{name}")
+            for folder in files.names_descending(self.spark, f"{self.path}/{name}")
             if (written := _SUBFOLDER.fullmatch(folder))
             and int(written["version"]) <= self.version
-            and f"{name}/{folder}" not in table.parts + table.merges
+            and f"{name}/{folder}" not in table.parts | table.merges
         ]
 
     def _scan(
-        self, table: Table, folders: Sequence[str], only: int | None, merged: bool = False
+        self, table: Table, folders: Iterable[str], cluster: int | None = None, merged: bool = False
     ) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
         if merged:
@@ -99,14 +102,13 @@ class OutputFolder:
             schema.add("cluster", "integer")
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self.spark.read.load(paths, table.format, schema, **table.options)
-        if only is not None:
-            in_folder = F.col("cluster") == only % CLUSTER_FOLDERS
-            rows = rows.where(in_folder & (F.col(table.cluster_by) == only))
+        if cluster is not None:
+            rows = rows.where(F.col("cluster") == cluster % CLUSTER_FOLDERS)
         return rows.drop("cluster") if table.cluster_by else rows
 
 
 class Commit(OutputFolder):
-    """Changes to a folder that readers do not see yet. Each returns the rows it wrote."""
+    """Changes to a folder that readers do not see yet. Each returns the number of rows it got."""
 
     def replace(
         self,
@@ -121,11 +123,16 @@ class Commit(OutputFolder):
         return self._write(name, rows, table.parts)
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table that is never merged into."""
+        """Add rows to a plain table. Its smaller parts are joined up once there are many."""
         table = self.tables.setdefault(name, Table(rows.schema.json()))
-        if table.merges:
-            raise ValueError(f"Table {name!r} is keyed; merge the rows instead.")
-        return self._write(name, rows, table.parts)
+        if table.merges or table.cluster_by:
+            raise ValueError(f"Table {name!r} is keyed or clustered; merge the rows instead.")
+        written = self._write(name, rows, table.parts)
+        if len(table.parts) > MAX_PARTS:
+            smaller = sorted(table.parts, key=table.parts.get)[: MAX_PARTS // 2 + 1]
+            table.parts = {part: size for part, size in table.parts.items() if part not in smaller}
+            self._write(name, self._scan(table, smaller), table.parts)
+        return written
 
     def merge(
         self, name: str, changes: DataFrame, key: Sequence[str], removed: Column | None = None
@@ -138,19 +145,25 @@ class Commit(OutputFolder):
         if name not in self.tables:
             return self.replace(name, changes.where("NOT _removed").drop("_removed"))
         table = self.tables[name]
-        if table.merges and table.key != list(key):
-            raise ValueError(f"Table {name!r} is keyed by {table.key}, not by {list(key)}.")
+        if (table.merges and table.key != list(key)) or table.cluster_by not in (None, *key):
+            raise ValueError(f"Table {name!r} cannot be merged by {list(key)}.")
         table.key = list(key)
         written = self._write(name, changes, table.merges)
         if not written:
-            table.merges.pop()
+            table.merges.popitem()
         elif len(table.merges) > MAX_PENDING_MERGES:
-            self.replace(name, self.read(name), table.cluster_by)
+            self.replace(name, self.read(name), table.cluster_by, table.format, **table.options)
         return written
 
-    def _write(self, name: str, rows: DataFrame, folders: list[str]) -> int:
+    def publish(self) -> None:
+        self.version += 1
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        record = json.dumps({"version": self.version, "notes": self.notes, "tables": tables})
+        files.publish_text(self.spark, self._commits, f"{self.version:08d}.json", record)
+
+    def _write(self, name: str, rows: DataFrame, folders: dict[str, int]) -> int:
         table, observation = self.tables[name], Observation()
-        folders.append(f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}")
+        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.observe(observation, F.count("*").alias("rows"))
         writer = rows.write
         if table.cluster_by:
@@ -158,16 +171,9 @@ class Commit(OutputFolder):
             rows = rows.withColumn("cluster", cluster)
             writer = rows.sortWithinPartitions("cluster", table.cluster_by).write
             writer = writer.partitionBy("cluster")
-        writer.save(f"{self.path}/{folders[-1]}", table.format, **table.options)
-        written = observation.get["rows"]
-        table.rows_written += written
-        return written
-
-    def publish(self) -> None:
-        self.version += 1
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        record = json.dumps({"version": self.version, "notes": self.notes, "tables": tables})
-        files.publish_text(self.spark, self._commits, f"{self.version:08d}.json", record)
+        writer.save(f"{self.path}/{folder}", table.format, **table.options)
+        folders[folder] = observation.get["rows"]
+        return folders[folder]
 
 
 @contextmanager

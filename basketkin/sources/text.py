@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from basketkin.operators.prepare import LINE_COLUMNS, sort_lines
 from basketkin.sources.outputs import OutputFolder, commit_to
 
+# Spark numbers files with five digits; with more files, name order would not be row order.
+MAX_FILES = 100_000
+
 
 def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t", **notes: Any) -> int:
     """Export lines in place of any earlier export, and return their number.
 
     The files, taken in name order, ascend by customer, basket and product.
     """
-    ordered = sort_lines(lines.select(*LINE_COLUMNS))
+    ordered = sort_lines(lines.select(*LINE_COLUMNS), MAX_FILES)
     with commit_to(lines.sparkSession, path, **notes) as commit:
         return commit.replace("lines", ordered, format="csv", sep=separator, header=True)
 
@@ -26,9 +29,10 @@ def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t", **notes:
 def export_files(spark: SparkSession, path: str) -> str:
     """The folder that holds the current export at `path`; for foreign files, `path` itself."""
     folder = OutputFolder(spark, path)
-    if "lines" in folder.tables:
-        return f"{folder.path}/{folder.tables['lines'].parts[0]}"
-    return folder.path
+    if "lines" not in folder.tables:
+        return folder.path
+    (current,) = folder.tables["lines"].parts
+    return f"{folder.path}/{current}"
 
 
 def read_lines_tsv(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:

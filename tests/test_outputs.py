@@ -42,8 +42,18 @@ def test_replacing_deletes_nothing_and_disturbs_no_reader(spark, rows, tmp_path)
     assert rows_of(OutputFolder(spark, tmp_path).read("t")) == []
     assert rows_of(reader.read("t")) == [(1, "old")] and (tmp_path / "keep.txt").exists()
     Commit(spark, tmp_path).replace("t", rows((1, "still being written")))
-    old_part = f"{tmp_path}/{reader.tables['t'].parts[0]}"
-    assert OutputFolder(spark, tmp_path).superseded() == [old_part]
+    old_parts = [f"{tmp_path}/{part}" for part in reader.tables["t"].parts]
+    assert OutputFolder(spark, tmp_path).superseded() == old_parts
+
+
+def test_many_appends_are_joined_up_without_loss(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    for key in range(4):
+        with commit_to(spark, tmp_path) as commit:
+            assert commit.append("t", rows(*[(key, "x")] * key)) == key
+    folder = OutputFolder(spark, tmp_path)
+    assert rows_of(folder.read("t")) == [(key, "x") for key in (1, 2, 2, 3, 3, 3)]
+    assert len(folder.tables["t"].parts) == 2
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
