@@ -13,9 +13,10 @@ from basketkin.functions.relations import distance
 from basketkin.functions.sampling import uniform
 from basketkin.operators.counts import BY_MODEL, PAIR
 from basketkin.operators.relational import union_all
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import materialize, materialize_measured
 
 PRODUCTS_PER_STRIP = 1024
+CELLS_PER_TASK = 2_000_000
 # Directions followed beyond those asked for, and how often they are refined.
 EXTRA_DIRECTIONS = 22
 REFINEMENTS = 2
@@ -33,9 +34,11 @@ def distance_matrix(
     by = list(by)
     known = materialize(scores.select(*by, *PAIR, distance().alias("distance")))
     place = F.row_number().over(Window.partitionBy(*by).orderBy("product_b"))
-    products = materialize(
-        known.select(*by, "product_b").distinct().withColumn("strip", F.ceil(place / strip_size))
+    products, matrix = materialize_measured(
+        known.select(*by, "product_b").distinct().withColumn("place", place),
+        cells=F.zeroifnull(F.sum(2 * F.col("place") - 1)),
     )
+    products = products.withColumn("strip", F.ceil(F.col("place") / strip_size))
     strips = materialize(
         products.groupBy(*by, "strip").agg(F.collect_list("product_b").alias("members"))
     )
@@ -48,6 +51,7 @@ def distance_matrix(
     missing = (
         products.select(*by, F.col("product_b").alias("product_a"))
         .join(strips.select(*by, "strip"), by)
+        .repartition(matrix["cells"] // CELLS_PER_TASK + 1, *by, "product_a", "strip")
         .join(partners, [*by, "product_a", "strip"], "left")
         .join(strips, [*by, "strip"])
         .select(*by, "product_a", F.explode(absent).alias("product_b"))

@@ -161,13 +161,18 @@ def count_holders(
     min_customers: int = 1,
     tiling: Tiling | None = None,
 ) -> CountModel:
-    """The three count tables of a stored table of `purchase_holders`."""
+    """The three count tables of a stored table of `purchase_holders`.
+
+    The tables that pairs get joined to are stored at once. Spark then knows beforehand that they
+    are small, and scores the pairs where they are counted instead of shuffling them.
+    """
     sums = {name: F.zeroifnull(F.sum(name)) for name in ("items", "partners")}
     figures = _product_figures(holders, by)
     products, size = materialize_measured(figures, products=F.count("*"), **sums)
     plan = tiling or (Workload.measure(products, by) if by else Workload(**size))
+    totals = holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values())
     return CountModel(
-        totals=holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values()),
+        totals=materialize(totals) if by else totals,
         products=products.drop(*sums),
         pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, plan),
         by=tuple(by),

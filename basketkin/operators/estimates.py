@@ -50,7 +50,7 @@ def _sample_buyers(reach: Reach, buyers: int, seed: int) -> tuple[DataFrame, Dat
     chosen = uniform(F.col("customer_id"), seed) * F.col("customer_count") < buyers
     sample = materialize(reach.purchases.join(reach.products, "product_id").where(chosen))
     sizes = sample.groupBy("product_id", "customer_count").agg(F.count("*").alias("sampled"))
-    return sample, sizes
+    return sample, materialize(sizes)
 
 
 def _customers_both_estimate() -> Column:

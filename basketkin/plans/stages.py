@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import count_model, tag_model
 from basketkin.operators.extracts import screen_extracts
-from basketkin.operators.prepare import at_grain, prepare_lines
+from basketkin.operators.prepare import (
+    at_grain,
+    attach_week,
+    prepare_lines,
+    scan_sales,
+    settle_sales,
+)
 from basketkin.operators.relational import union_all
 from basketkin.operators.scoring import MEASURES, score_model, score_pairs
 from basketkin.plans.inputs import Retailer
@@ -153,7 +159,8 @@ def score_order_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = retailer.table("lineitem").join(
         retailer.table("orders"), F.col("l_orderkey") == F.col("o_orderkey")
     )
-    lines = prepare_lines(sales, columns=ORDER_COLUMNS)
+    settled = settle_sales(materialize(attach_week(scan_sales(sales, ORDER_COLUMNS))))
+    lines = settled.within(settled.span.opening())
     brands = materialize(at_grain(lines, retailer.table("part"), "p_brand", key="p_partkey"))
     scores = score_model(count_model(brands))
     return scores.withColumnsRenamed({"product_a": "brand_a", "product_b": "brand_b"})

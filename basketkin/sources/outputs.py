@@ -72,7 +72,8 @@ class OutputFolder:
                 self._scan(table, [folder], cluster, merged=True).withColumn("_age", F.lit(age))
                 for age, folder in enumerate(reversed(table.merges))
             )
-            latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age"))
+            # Without the hint these joins would reuse the grouping, and could not split a hot key.
+            latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age")).hint("rebalance")
             if len(table.merges) > 1:
                 changes = changes.join(latest, [*table.key, "_age"], "left_semi")
             untouched = rows.join(latest, table.key, "left_anti")

@@ -69,13 +69,14 @@ class LineStore:
             touched = late.union(earlier.where(crossed))
         touched = materialize(touched.select("basket_id").distinct())
         sales = materialize(earlier.join(touched, "basket_id", "left_semi").unionByName(late))
-        lines = settle_sales(sales).within(window)
+        lines = materialize(settle_sales(sales).within(window))
         changes = materialize(basket_changes(stored.join(touched, "basket_id", "left_semi"), lines))
 
         batches = [*notes["batches"], batch]
         with commit_to(self.spark, self.path, span=span, batches=batches) as commit:
             commit.append("sales", late)
-            revised = changes.select("basket_id").join(lines, "basket_id", "left")
+            changed = changes.select("basket_id")
+            revised = union_all([lines.join(changed, "basket_id", "left_semi"), changed])
             commit.merge("lines", revised, ["basket_id"], removed=F.col("week_id").isNull())
         return changes
 

@@ -1,8 +1,16 @@
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basketkin import build_session
+from basketkin.plans.catalog import all_jobs
+from tests.support import data_dir
+
+# On the sample tables a job mostly waits for its plans, so several can share the session.
+CONCURRENT_JOBS = 6
 
 
 def pytest_addoption(parser):
@@ -13,10 +21,42 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def folder(pytestconfig):
+    return data_dir(pytestconfig.getoption("scale"))
+
+
+@pytest.fixture(scope="session")
+def outputs(tmp_path_factory):
+    """Holds a subfolder for each job that stores something, under the job's name."""
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="session")
+def running_jobs(request, spark, folder, outputs):
+    """Starts the jobs of all selected tests."""
+
+    def run(name: str):
+        job = all_jobs()[name]
+        stores = "output" in inspect.signature(job).parameters
+        return job(spark, folder, **({"output": str(outputs / name)} if stores else {})).toArrow()
+
+    marks = (item.get_closest_marker("job") for item in request.session.items)
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    yield {mark.args[0]: pool.submit(run, mark.args[0]) for mark in marks if mark}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_jobs):
+    """The rows of the job that the test is marked with, as an Arrow table."""
+    return running_jobs.pop(request.node.get_closest_marker("job").args[0]).result()

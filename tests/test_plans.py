@@ -11,17 +11,13 @@ from basketkin import materialize
 from basketkin.operators.prepare import LINE_COLUMNS, settle_sales, sort_lines
 from basketkin.plans import reports, selling, steps
 from basketkin.plans.inputs import Retailer
-from tests.support import data_dir, plan_of, spark_settings
+from basketkin.sources.outputs import commit_to
+from tests.support import plan_of, spark_settings
 
 # The JVM interprets methods with more bytes than this instead of compiling them.
 HUGE_METHOD = 8000
 
 
-@pytest.fixture
-def folder():
-    return data_dir("sf0.001")
-
-
 def test_stage_one_reads_only_the_key_columns(spark, folder):
     scans = re.findall(r"ReadSchema: struct<(ss_.*)>", plan_of(steps.prepare_lines(spark, folder)))
     assert scans == ["ss_ticket_number:bigint,ss_item_sk:bigint,ss_sold_date_sk:bigint"]
@@ -60,7 +56,7 @@ def one_huge_basket(spark):
     return spark.range(60_000, numPartitions=8).select(*map(key.alias, LINE_COLUMNS), "id")
 
 
-def test_a_huge_basket_is_split_when_baskets_are_too_many_to_broadcast(spark, one_huge_basket):
+def test_a_huge_basket_is_split_where_nothing_can_be_broadcast(spark, one_huge_basket, tmp_path):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -68,10 +64,13 @@ def test_a_huge_basket_is_split_when_baskets_are_too_many_to_broadcast(spark, on
         "spark.sql.shuffle.partitions": "32",
     }
     dated = one_huge_basket.withColumn("product_id", F.xxhash64("id"))
+    with commit_to(spark, tmp_path) as commit:
+        commit.replace("lines", dated)
+        commit.merge("lines", dated.where("basket_id = 1"), ["basket_id"])
     with spark_settings(spark, scaled_down):
-        lines = settle_sales(dated).lines
-        assert len(lines.collect()) == 60_000
-        assert "skew=true" in plan_of(lines, "simple")
+        for lines in (settle_sales(dated).lines, commit.read("lines")):
+            assert len(lines.collect()) == 60_000
+            assert "skew=true" in plan_of(lines, "simple")
 
 
 def test_a_mass_of_equal_lines_is_sorted_by_several_tasks(spark, one_huge_basket):
