@@ -1,32 +1,45 @@
 """Densely linked groups of products, by the Louvain method (Blondel et al., 2008).
 
-In a sweep every node finds the neighbouring community that would raise modularity most. When
-sweeps stop paying, communities are merged into single nodes and the smaller graph is swept in
-turn. A sweep is made of joins and aggregations, so no task needs a whole community.
+In a sweep every node finds the neighbouring community that would raise modularity most. A sweep
+is made of joins and aggregations, so no task needs a whole community. Communities are then merged
+into single nodes and the smaller graph is swept in turn, until it is small enough for one task to
+finish. Last, sweeps over the products correct those that an early merge put in the wrong place.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketkin.functions.relations import is_similar
 from basketkin.functions.sampling import uniform
+from basketkin.kernels.graphs import louvain
 from basketkin.operators.counts import PAIR
 from basketkin.operators.relational import union_all
 from basketkin.settings import Cutoffs
 from basketkin.sources.scratch import materialize, materialize_measured
 
 MAX_SWEEPS = 12
+NODES_PER_TASK = 256
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 
 
+class _Objective(NamedTuple):
+    total_weight: float
+    resolution: float
+    tolerance: float
+
+
 def communities(
     scores: DataFrame,
     resolution: float = 1.0,
     tolerance: float = 0.001,
     cutoffs: Cutoffs = Cutoffs(),
+    nodes_per_task: int = NODES_PER_TASK,
 ) -> DataFrame:
     """Each product with a similar one, its `community_id` (the lowest member) and that one's size.
 
@@ -36,50 +49,75 @@ def communities(
     weight = F.col("similarity_index").cast("double")
     edges = scores.where(is_similar(cutoffs)).select(*PAIR, weight).toDF("node", "other", "weight")
     edges, graph = materialize_measured(edges, weight=F.sum("weight"))
-    members = edges.select(F.col("node").alias("product_id"), "node").distinct()
-    while (labels := _sweep(edges, graph["weight"] or 1, resolution, tolerance)) is not None:
-        members = _relabel(members, labels, "node")
-        merged = _relabel(_relabel(edges, labels, "node"), labels, "other")
-        edges = materialize(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-    community = Window.partitionBy("node")
-    return members.select(
-        "product_id",
-        F.min("product_id").over(community).alias("community_id"),
+    goal = _Objective(graph["weight"] or 1.0, resolution, tolerance)
+
+    alone, nodes = _singletons(edges)
+    coarse, products = edges, alone
+    while nodes > nodes_per_task:
+        labels = _sweep(coarse, alone, goal, few_enough=nodes_per_task)
+        if labels is alone:
+            break
+        products = _relabel(products, labels, "community")
+        merged = _relabel(_relabel(coarse, labels, "node"), labels, "other")
+        coarse = materialize(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        alone, nodes = _singletons(coarse)
+    else:
+        products = _relabel(products, _finish(coarse, resolution), "community")
+
+    community = Window.partitionBy("community")
+    return _sweep(edges, materialize(products), goal).select(
+        F.col("node").alias("product_id"),
+        F.min("node").over(community).alias("community_id"),
         F.count("*").over(community).alias("community_size"),
     )
 
 
+def _singletons(edges: DataFrame) -> tuple[DataFrame, int]:
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    alone = strengths.withColumn("community", F.col("node"))
+    alone, graph = materialize_measured(alone, nodes=F.count("*"))
+    return alone, graph["nodes"]
+
+
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), "community")
-    return rows.join(lookup, column).withColumn(column, F.col("community")).select(rows.columns)
+    lookup = labels.select("node", "community").toDF(column, "label")
+    return rows.join(lookup, column).withColumn(column, F.col("label")).select(rows.columns)
 
 
-def _sweep(edges: DataFrame, total: float, resolution: float, tolerance: float) -> DataFrame | None:
-    """The best labelling found by moving single nodes; None if it is no better than no grouping."""
-    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    labels = materialize(strengths.withColumn("community", F.col("node")))
-    tried = []
+def _finish(edges: DataFrame, resolution: float) -> DataFrame:
+    def solve(graph: pa.Table) -> pa.Table:
+        columns = [graph[name].to_numpy() for name in ("node", "other", "weight")]
+        ends = graph.select(["node", "other"]).schema
+        return pa.table(list(louvain(*columns, resolution)), schema=ends)
+
+    task = edges.withColumn("task", F.lit(0)).groupBy("task")
+    return task.applyInArrow(solve, edges.drop("weight").schema).toDF("node", "community")
+
+
+def _sweep(edges: DataFrame, start: DataFrame, goal: _Objective, few_enough: int = 0) -> DataFrame:
+    """Move single nodes until that stops paying or leaves `few_enough` communities.
+
+    Returns the best labelling seen, which is `start` itself if none is clearly better.
+    """
+    labels, tried = start, []
     for sweep in range(MAX_SWEEPS):
-        options, quality = materialize_measured(
-            _options(edges, labels, total, resolution),
-            now=F.sum("gain_here"),
-            promised=F.sum(F.col("best.gain") - F.col("gain_here")),
+        has_turn = uniform(F.col("node"), sweep) < MOVING_SHARE
+        moves = has_turn & (F.col("best.gain") > F.col("gain_here"))
+        next_community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
+        options, outlook = materialize_measured(
+            _options(edges, labels, goal),
+            modularity=F.zeroifnull(F.sum("gain_here")),
+            promised=F.zeroifnull(F.sum(F.col("best.gain") - F.col("gain_here"))),
+            communities=F.approx_count_distinct("community"),
         )
-        tried.append((quality["now"] or 0.0, labels))
-        if (quality["promised"] or 0.0) <= tolerance:
+        tried.append((outlook["modularity"] - (goal.tolerance if sweep else 0), labels))
+        if outlook["promised"] <= goal.tolerance or (sweep and outlook["communities"] < few_enough):
             break
-        # Moving only downward in the first sweep lets two lone nodes meet instead of swapping.
-        has_turn = uniform(F.col("node"), sweep) < MOVING_SHARE
-        may_move = has_turn if sweep else F.col("best.community") < F.col("community")
-        moves = may_move & (F.col("best.gain") > F.col("gain_here"))
-        community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
-        labels = options.select("node", "strength", community.alias("community"))
-    ungrouped = tried[0][0]
-    modularity, labels = max(tried, key=lambda attempt: attempt[0])
-    return labels if modularity - ungrouped > tolerance else None
+        labels = options.select("node", "strength", next_community.alias("community"))
+    return max(tried, key=lambda attempt: attempt[0])[1]
 
 
-def _options(edges: DataFrame, labels: DataFrame, total: float, resolution: float) -> DataFrame:
+def _options(edges: DataFrame, labels: DataFrame, goal: _Objective) -> DataFrame:
     """Per node, the modularity it adds to its own community and to the best one in reach."""
     ties = _relabel(edges.where(F.col("node") != F.col("other")), labels, "other")
     staying = labels.select("node", F.col("community").alias("other"), F.lit(0.0).alias("weight"))
@@ -88,7 +126,8 @@ def _options(edges: DataFrame, labels: DataFrame, total: float, resolution: floa
     )
     is_home = F.col("other") == F.col("community")
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-    gain = (F.col("weight") - resolution * F.col("strength") * others / total) / total
+    by_chance = F.col("strength") * others / goal.total_weight
+    gain = (F.col("weight") - goal.resolution * by_chance) / goal.total_weight
     return (
         union_all([ties, staying])
         .groupBy("node", "other")

@@ -150,6 +150,11 @@ def _product_figures(holders: DataFrame, by: Sequence[str]) -> DataFrame:
     return product_workloads(holders, CUSTOMERS_BOTH.kind, by, *counts)
 
 
+def count_totals(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many holders there are of each kind."""
+    return holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values())
+
+
 def count_products(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many holders of each kind hold each product."""
     return _product_figures(holders, by).select(*by, "product_id", *PRODUCT_COUNTS)
@@ -170,7 +175,7 @@ def count_holders(
     figures = _product_figures(holders, by)
     products, size = materialize_measured(figures, products=F.count("*"), **sums)
     plan = tiling or (Workload.measure(products, by) if by else Workload(**size))
-    totals = holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values())
+    totals = count_totals(holders, by)
     return CountModel(
         totals=materialize(totals) if by else totals,
         products=products.drop(*sums),

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketkin.concurrency import for_each_table
+from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import (
     PAIR,
+    PAIR_TALLIES,
     CountModel,
-    count_holders,
+    count_products,
+    count_totals,
     customer_holders,
     gather_profiles,
     purchase_holders,
@@ -56,7 +59,12 @@ def add_lines(lines: DataFrame, commit: Commit) -> None:
         for sign, state in ((_BEFORE, "before"), (_NOW, "products"))
     ]
     profiles = _grow_profiles(commit, grown.where(F.col("kind") == "basket"))
-    signed = count_holders(union_all([customer_holders(profiles), *sets]), ["sign"], 0)
+    holders = union_all([customer_holders(profiles), *sets])
+    signed = CountModel(
+        count_totals(holders, ["sign"]),
+        count_products(holders, ["sign"]),
+        cooccurrence(holders, PAIR_TALLIES, ["sign"], minimum=0),
+    )
 
     def add_net_change(name: str, table: DataFrame) -> None:
         key = _COUNT_KEYS[name]

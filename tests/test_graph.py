@@ -64,10 +64,15 @@ def test_one_step_of_centrality_worked_out_by_hand(spark):
     assert [row[3] for row in rows_of(found)] == pytest.approx(expected)
 
 
-def test_planted_communities_are_recovered_from_a_fully_connected_graph(spark):
+@pytest.mark.parametrize("nodes_per_task", [0, 256])
+def test_planted_communities_are_recovered_from_a_fully_connected_graph(spark, nodes_per_task):
     sizes = {0: 5, 5: 9, 14: 12, 26: 7}
     home = {first + offset: first for first, size in sizes.items() for offset in range(size)}
     pairs = [(1, a, b, 900 if home[a] == home[b] else 101, -1) for a, b in combinations(home, 2)]
     scores = table(spark, both_directions([*pairs, (1, 0, 99, 100, -1)]), SCORE_SCHEMA)
-    assert rows_of(communities(scores)) == [(p, first, sizes[first]) for p, first in home.items()]
-    assert rows_of(communities(scores.limit(0))) == []
+    found = communities(scores, nodes_per_task=nodes_per_task)
+    assert rows_of(found) == [(p, first, sizes[first]) for p, first in home.items()]
+
+
+def test_without_similar_pairs_there_are_no_communities(spark):
+    assert rows_of(communities(table(spark, [], SCORE_SCHEMA))) == []
