@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.functions.relations import is_substitute
+from basketkin.kernels.batches import SLAB_BYTES, slabs
 from basketkin.kernels.graphs import spanning_forest
-from basketkin.kernels.pieces import SLAB_BYTES, slabs
 from basketkin.operators.counts import PAIR
 from basketkin.operators.relational import union_all, with_group_size
 from basketkin.settings import Cutoffs

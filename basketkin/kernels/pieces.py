@@ -8,87 +8,70 @@ compressed Arrow batches instead, thousands to a row.
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-SLAB_BYTES = 8 << 20
 
+class _Block(NamedTuple):
+    """The holders with products in one block, and a list of those products for each of them."""
 
-def slabs(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], slab_bytes: int = SLAB_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Regroup a partition's rows into batches of about `slab_bytes` that agree on `keys`."""
-    pending, size = [], 0
-    for batch in batches:
-        step = math.ceil(len(batch) * slab_bytes / max(batch.nbytes, 1))
-        for start in range(0, len(batch), max(step, 1)):
-            pending.append(batch.slice(start, step))
-            size += pending[-1].nbytes
-            if size >= slab_bytes:
-                yield from _split(pa.concat_batches(pending), keys)
-                pending, size = [], 0
-    if pending:
-        yield from _split(pa.concat_batches(pending), keys)
+    number: int
+    holders: np.ndarray
+    products: pa.ListArray
+    weights: pa.ListArray | None
 
-
-def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    if not keys:
-        yield batch
-        return
-    numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-    for rows in numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])[-1]:
-        yield batch.take(rows.values)
+    def as_side(self, side: str, wanted: np.ndarray) -> dict[str, pa.Array]:
+        lists = {side: self.products, f"{side}_weights": self.weights}
+        return {name: values.filter(wanted) for name, values in lists.items() if values is not None}
 
 
 def cut(
     holders: pa.RecordBatch, blocks: int, diagonal_only: bool = False
 ) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     """For each two blocks, the pieces of the holders that have products in both."""
-    lists = holders["products"]
-    facts = {"weight": holders["weight"]} if "weight" in holders.schema.names else {}
-    if pa.types.is_list(lists.type.value_type):
-        lists, facts = lists.flatten(), {"owner": lists.value_parent_indices()}
-    items = {"": lists.flatten()}
-    if "weights" in holders.schema.names:
-        items["_weights"] = holders["weights"].flatten()
-
-    segments = dict(_segments(lists.value_parent_indices().to_numpy(), items, blocks))
-    tiles = itertools.combinations_with_replacement(segments, 2)
-    for low, high in zip(segments, segments) if diagonal_only else tiles:
-        (low_holders, left), (high_holders, right) = segments[low], segments[high]
-        if low == high:
-            left_rows = right_rows = left[""].value_lengths().to_numpy() > 1
+    columns = dict(zip(holders.schema.names, holders.columns))
+    sets, weights = columns.pop("products"), columns.pop("weights", None)
+    if pa.types.is_list(sets.type.value_type):
+        sets, columns = sets.flatten(), {"owner": sets.value_parent_indices()}
+
+    found = list(_split_by_block(sets, weights, blocks))
+    all_tiles = itertools.combinations_with_replacement(found, 2)
+    for low, high in zip(found, found) if diagonal_only else all_tiles:
+        if low is high:
+            in_low = in_high = low.products.value_lengths().to_numpy() > 1
         else:
-            left_rows = np.isin(low_holders, high_holders)
-            right_rows = np.isin(high_holders, low_holders)
-        if left_rows.any():
-            columns = {name: values.take(low_holders[left_rows]) for name, values in facts.items()}
-            for suffix in items:
-                columns[f"left{suffix}"] = left[suffix].filter(left_rows)
-                columns[f"right{suffix}"] = right[suffix].filter(right_rows)
-            yield low, high, pa.record_batch(columns)
-
-
-def _segments(holder_of_item: np.ndarray, items: dict[str, pa.Array], blocks: int) -> Iterator:
-    """Per block, the holders with products in it and their items there as lists."""
-    encoded = items[""].dictionary_encode()
+            in_low, in_high = np.isin(low.holders, high.holders), np.isin(high.holders, low.holders)
+        if in_low.any():
+            facts = {name: values.take(low.holders[in_low]) for name, values in columns.items()}
+            sides = low.as_side("left", in_low) | high.as_side("right", in_high)
+            yield low.number, high.number, pa.record_batch(facts | sides)
+
+
+def _split_by_block(
+    sets: pa.ListArray, weights: pa.ListArray | None, blocks: int
+) -> Iterator[_Block]:
+    items, holder_of_item = sets.flatten(), sets.value_parent_indices().to_numpy()
+    encoded = items.dictionary_encode()
     hashes = pd.util.hash_array(encoded.dictionary.to_numpy(zero_copy_only=False))
     block_of_item = (hashes % blocks).astype(np.min_scalar_type(blocks))[encoded.indices.to_numpy()]
     by_block = np.argsort(block_of_item, kind="stable")
-    for block, chosen in enumerate(np.split(by_block, np.cumsum(np.bincount(block_of_item)))):
+    for number, chosen in enumerate(np.split(by_block, np.cumsum(np.bincount(block_of_item)))):
         if len(chosen) == 0:
             continue
         holders = holder_of_item[chosen]
         starts = np.flatnonzero(np.diff(holders, prepend=-1))
-        offsets = np.append(starts, len(chosen))
-        values = {suffix: column.take(chosen) for suffix, column in items.items()}
-        values[""] = values[""].dictionary_encode()
-        lists = {suffix: pa.ListArray.from_arrays(offsets, v) for suffix, v in values.items()}
-        yield block, (holders[starts], lists)
+        as_lists = partial(pa.ListArray.from_arrays, np.append(starts, len(chosen)))
+        yield _Block(
+            number,
+            holders[starts],
+            as_lists(items.take(chosen).dictionary_encode()),
+            None if weights is None else as_lists(weights.flatten().take(chosen)),
+        )
 
 
 def pack(pieces: pa.RecordBatch) -> bytes:

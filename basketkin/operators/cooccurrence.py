@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from basketkin.kernels.pieces import cut, pack, slabs, unpack
+from basketkin.kernels.batches import slabs
+from basketkin.kernels.pieces import cut, pack, unpack
 from basketkin.kernels.tiles import DenseTile, SparseTile, Tally
 from basketkin.operators.tiling import Tiling, Workload
 

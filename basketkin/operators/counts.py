@@ -150,12 +150,12 @@ def _product_figures(holders: DataFrame, by: Sequence[str]) -> DataFrame:
     return product_workloads(holders, CUSTOMERS_BOTH.kind, by, *counts)
 
 
-def count_totals(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def holder_totals(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many holders there are of each kind."""
     return holders.groupBy(*by).agg(*_count_kinds(TOTAL_COUNTS).values())
 
 
-def count_products(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def holders_per_product(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many holders of each kind hold each product."""
     return _product_figures(holders, by).select(*by, "product_id", *PRODUCT_COUNTS)
 
@@ -175,7 +175,7 @@ def count_holders(
     figures = _product_figures(holders, by)
     products, size = materialize_measured(figures, products=F.count("*"), **sums)
     plan = tiling or (Workload.measure(products, by) if by else Workload(**size))
-    totals = count_totals(holders, by)
+    totals = holder_totals(holders, by)
     return CountModel(
         totals=materialize(totals) if by else totals,
         products=products.drop(*sums),
@@ -206,7 +206,7 @@ def total_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def product_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The product table alone: each product's distinct customers, baskets, weeks and stores."""
-    return count_products(purchase_holders(lines, by), by)
+    return holders_per_product(purchase_holders(lines, by), by)
 
 
 def pair_counts(

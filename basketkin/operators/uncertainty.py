@@ -25,7 +25,7 @@ from basketkin.operators.counts import (
     CUSTOMERS_BOTH,
     PAIR,
     count_holders,
-    count_products,
+    holders_per_product,
     purchase_holders,
 )
 from basketkin.operators.relational import join_both_sides
@@ -132,7 +132,7 @@ def _product_lifts(customers: DataFrame, groups: int) -> DataFrame:
         customers_left = 1 - sizes.get(group, 0) / everyone
         return F.sqrt(customers_left**0.5 * F.sum("customer_count") / others)
 
-    by_product = count_products(customers, ["group"]).groupBy("product_id")
+    by_product = holders_per_product(customers, ["group"]).groupBy("product_id")
     return materialize(by_product.agg(F.array(*map(lift, range(groups))).alias("lifts")))
 
 

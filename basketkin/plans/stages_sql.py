@@ -2,6 +2,7 @@
 
 from basketkin.plans.inputs_sql import (
     ACCEPTED_LINES,
+    EXTRACT_LINES,
     LINES,
     MEASURES,
     STORED_SCORES,
@@ -17,10 +18,21 @@ BUILD_PURCHASE_LINES = LINES
 
 READ_PURCHASE_FILES = ACCEPTED_LINES
 
-COUNT_MODEL_FROM_FILES = counts_of(
-    ACCEPTED_LINES,
-    "SELECT 1::BIGINT AS model_id, 'files' AS model_desc, * EXCLUDE (model_id) FROM pairs",
-)
+BAD_EXTRACT_LINES = f"""
+    SELECT DISTINCT file_name, line_no, line_text
+    FROM purchase_files JOIN ({EXTRACT_LINES}) USING (file_name, line_no)
+    WHERE line_no <> 1 AND NOT good"""
+
+REFUSED_FILES = f"""
+    SELECT file_name, count(*) AS bad_lines, min(line_no) AS first_bad_line
+    FROM ({BAD_EXTRACT_LINES}) GROUP BY file_name"""
+
+_TAGGED = "SELECT 1::BIGINT AS model_id, 'files' AS model_desc, * EXCLUDE (model_id) FROM"
+EXTRACT_TOTALS = counts_of(ACCEPTED_LINES, f"{_TAGGED} totals")
+
+EXTRACT_PRODUCTS = counts_of(ACCEPTED_LINES, f"{_TAGGED} products")
+
+COUNT_MODEL_FROM_FILES = counts_of(ACCEPTED_LINES, f"{_TAGGED} pairs")
 
 SCORE_STORED_MODELS = STORED_SCORES
 

@@ -53,11 +53,13 @@ MERGE_LATE_SALES = f"""
        OR b.customer_id <> a.customer_id OR b.store_id <> a.store_id"""
 
 _LATEST_YEAR = lines_of(DATED, "week_id BETWEEN latest - 52 AND latest - 1")
+LATEST_YEAR_SCORES = f"SELECT * EXCLUDE (model_id) FROM ({mirrored(pairs_of(_LATEST_YEAR))})"
+
 REFRESH_SCORES_LATEST_YEAR = f"""
     SELECT product_a, product_b,
            CASE WHEN o.role_index IS NULL THEN 'insert' WHEN n.role_index IS NULL THEN 'delete'
                 WHEN o = n THEN 'same' ELSE 'update' END AS change_type,
            n.similarity_index, n.role_index, n.stores_both, n.weeks_both_reported,
            o.similarity_index AS old_similarity_index, o.role_index AS old_role_index
-    FROM ({YEAR_SCORES}) o
-    FULL JOIN ({mirrored(pairs_of(_LATEST_YEAR))}) n USING (product_a, product_b)"""
+    FROM (SELECT * EXCLUDE (model_id) FROM ({YEAR_SCORES})) o
+    FULL JOIN ({LATEST_YEAR_SCORES}) n USING (product_a, product_b)"""

@@ -19,10 +19,10 @@ from basketkin.operators.counts import (
     PAIR,
     PAIR_TALLIES,
     CountModel,
-    count_products,
-    count_totals,
     customer_holders,
     gather_profiles,
+    holder_totals,
+    holders_per_product,
     purchase_holders,
 )
 from basketkin.operators.relational import union_all
@@ -61,8 +61,8 @@ def add_lines(lines: DataFrame, commit: Commit) -> None:
     profiles = _grow_profiles(commit, grown.where(F.col("kind") == "basket"))
     holders = union_all([customer_holders(profiles), *sets])
     signed = CountModel(
-        count_totals(holders, ["sign"]),
-        count_products(holders, ["sign"]),
+        holder_totals(holders, ["sign"]),
+        holders_per_product(holders, ["sign"]),
         cooccurrence(holders, PAIR_TALLIES, ["sign"], minimum=0),
     )
 

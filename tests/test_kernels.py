@@ -14,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
+from basketkin.kernels.batches import slabs
 from basketkin.kernels.graphs import links_from_survivors, spanning_forest
-from basketkin.kernels.pieces import cut, pack, slabs, unpack
+from basketkin.kernels.pieces import cut, pack, unpack
 from basketkin.kernels.tiles import DenseTile, SparseTile, Tally
 from basketkin.kernels.ward import ward_levels
 from tests import naive
