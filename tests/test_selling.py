@@ -40,6 +40,14 @@ def test_recommendations_add_up_sources_and_skip_owned_products(spark, lists):
     assert rows_of(found) == [(7, 3, 2, 300, 1), (7, 4, 1, 401, 2)]
 
 
+@pytest.mark.parametrize("max_carried", [0, 2, 200])
+def test_an_offer_is_the_strongest_entry_that_the_basket_lacks(spark, lists, max_carried):
+    rows = [(1, [1]), (2, [2, 1]), (3, [4, 3, 2]), (4, [1, 2, 3, 4]), (5, [6])]
+    baskets = table(spark, rows, "basket_id long, products array<long>")
+    offers = recommend.best_offers(baskets, lists, max_carried)
+    assert rows_of(offers) == [(1, 2, 1, 300), (2, 3, 1, 300), (3, 1, 2, 300)]
+
+
 def test_hits_accumulate_with_depth(spark, lists):
     lines = baskets_of(spark, {1: [1, 2, 2], 2: [1, 1], 3: [6, 3]})
     found = rows_of(recommend.list_hit_rates(lines, lists, depth=3))
