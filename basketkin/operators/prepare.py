@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.functions.weeks import in_window, week_of
+from basketkin.operators.relational import shuffle_partitions
 from basketkin.settings import WEEKS_PER_YEAR, SalesColumns, WeekWindow
 from basketkin.sources.scratch import materialize_measured
 
@@ -160,7 +161,8 @@ def sort_lines(lines: DataFrame, max_partitions: int | None = None) -> DataFrame
     """Ascending by customer, basket and product. Spark reads the input twice to balance this."""
     # Breaking ties by origin lets a mass of equal lines be spread over several tasks.
     traced, order = lines.withColumn("_origin", F.spark_partition_id()), [*LINE_ORDER, "_origin"]
-    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = [max_partitions] if max_partitions and usual > max_partitions else []
-    ranges = traced.repartitionByRange(*partitions, *order).drop("_origin")
-    return ranges.sortWithinPartitions(*LINE_ORDER)
+    if max_partitions and shuffle_partitions(lines) > max_partitions:
+        ranges = traced.repartitionByRange(max_partitions, *order)
+    else:
+        ranges = traced.repartitionByRange(*order)
+    return ranges.drop("_origin").sortWithinPartitions(*LINE_ORDER)

@@ -18,6 +18,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session starts a shuffle with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def labels_table(spark: SparkSession, name: str, labels: Sequence[str]) -> DataFrame:
     """One row per label, to give a report its rows even where nothing was counted."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))

@@ -77,3 +77,4 @@ def test_a_mass_of_equal_lines_is_sorted_by_several_tasks(spark, one_huge_basket
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = sort_lines(materialize(one_huge_basket)).select(F.spark_partition_id())
         assert placed.toPandas().value_counts().max() < 15_000
+        assert sort_lines(one_huge_basket, max_partitions=3).rdd.getNumPartitions() == 3
