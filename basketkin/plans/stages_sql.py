@@ -27,9 +27,14 @@ REFUSED_FILES = f"""
     SELECT file_name, count(*) AS bad_lines, min(line_no) AS first_bad_line
     FROM ({BAD_EXTRACT_LINES}) GROUP BY file_name"""
 
-_TAGGED = "SELECT 1::BIGINT AS model_id, 'files' AS model_desc, * EXCLUDE (model_id) FROM"
-EXTRACT_TOTALS = counts_of(ACCEPTED_LINES, f"{_TAGGED} totals")
+EXTRACT_TOTALS = f"""
+    SELECT 1::BIGINT AS model_id, 'files' AS model_desc,
+           count(DISTINCT customer_id) AS total_customers,
+           count(DISTINCT (customer_id, basket_id)) AS total_baskets,
+           count(DISTINCT week_id) AS total_weeks, count(DISTINCT store_id) AS total_stores
+    FROM ({ACCEPTED_LINES})"""
 
+_TAGGED = "SELECT 1::BIGINT AS model_id, 'files' AS model_desc, * EXCLUDE (model_id) FROM"
 EXTRACT_PRODUCTS = counts_of(ACCEPTED_LINES, f"{_TAGGED} products")
 
 COUNT_MODEL_FROM_FILES = counts_of(ACCEPTED_LINES, f"{_TAGGED} pairs")
