@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, if it exists. They are fetched one by one, so the first is cheap."""
     file_system, pattern = _locate(spark, f"{folder}/*")

@@ -7,7 +7,6 @@ that Spark broadcasts it only if it really is small.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,15 +20,12 @@ _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketkin-"))
-    return context.getCheckpointDir()
+    """The folder that every executor can reach: the checkpoint folder, or else the warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
@@ -41,14 +37,22 @@ def scratch_folder(spark: SparkSession, purpose: str = "table") -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block as soon as it ends."""
-    folders: list[TemporaryFolder] = []
+def _collected_in(folders: list[TemporaryFolder]) -> Iterator[None]:
     token = _scoped_folders.set(folders)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends."""
+    folders: list[TemporaryFolder] = []
+    try:
+        with _collected_in(folders):
+            yield
+    finally:
         for folder in folders:
             folder.remove()
 
@@ -66,3 +70,33 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+class ScratchChain:
+    """Steps that each read only what the step before them kept, as the passes of a loop do.
+
+    When a step ends, its other scratch folders go, and so do those that the step before it kept.
+    """
+
+    def __init__(self) -> None:
+        self._kept: list[TemporaryFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        earlier, self._kept = self._kept, []
+        with scratch_scope():
+            yield
+        if (scope := _scoped_folders.get()) is not None:
+            scope.extend(self._kept)
+        for folder in earlier:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for a result that outlasts its step."""
+        with _collected_in(self._kept):
+            return materialize(rows)
+
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_measured`, for a result that outlasts its step."""
+        with _collected_in(self._kept):
+            return materialize_measured(rows, **measures)
