@@ -21,12 +21,13 @@ class RepeatRules:
     A repeat is a run of `min_run` tags and words on several distinct pages. A slot of the template
     is boilerplate if it occurs on `min_pages` pages and repeats cover `slot_share` of its words, as
     with rotating adverts. Articles quote each other too, so elsewhere a block is boilerplate only
-    if it is on `min_pages` pages and on `page_share` of them all.
+    if it is on `min_quoting_pages` pages and on `page_share` of them all.
     """
 
     min_run: int = 8
     min_pages: int = 3
     slot_share: float = 0.7
+    min_quoting_pages: int = 5
     page_share: float = 0.8
 
 
@@ -46,7 +47,7 @@ def main_texts(pages: Sequence[str], rules: RepeatRules) -> list[str]:
     cuts = bounds_of([len(stream) for stream in streams])[1:-1]
     sharing = pages_sharing(np.split(coded, cuts), rules.min_run)
 
-    most_pages = max(rules.min_pages, rules.page_share * len(contents))
+    most_pages = max(rules.min_quoting_pages, rules.page_share * len(contents))
     words, repeated, pages_with, everywhere = Counter(), Counter(), Counter(), set()
     for blocks, counts in zip(contents, sharing):
         shared, widely_shared = bounds_of(counts > 1), bounds_of(counts >= most_pages)

@@ -17,7 +17,10 @@ import pyarrow.compute as pc
 from basketkin.llm.kernels.text import bounds_of, bytes_of, lists_of, ranges, words_of
 
 SPACE, END = b" \n"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Log odds are stored as signed bytes in steps of this size, which keeps the tables in the cache.
+LOG_ODDS_STEP = np.float32(1 / 12)
+_MULTIPLIER = np.uint32(0x9E3779B1)
+_MAX_DEPTH = 63
 _GATES = 4
 _REFINER_CELLS = 17
 
@@ -54,17 +57,18 @@ class ByteCode:
 
     def decisions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many decisions each byte takes, and where all of them lie in `nodes` and `bits`."""
-        lengths = self.lengths[data]
-        return lengths, ranges(self.starts[data], lengths)
+        lengths = _pick(self.lengths, data)
+        return lengths, ranges(_pick(self.starts, data), lengths)
 
 
 @dataclass(frozen=True)
 class ByteStream:
-    """The modelled bytes of some texts, and what precedes each of them."""
+    """The modelled bytes of some texts. `depths` counts the bytes of its word before each."""
 
     data: np.ndarray
     bounds: np.ndarray
     word_bounds: np.ndarray
+    depths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> ByteStream:
@@ -72,12 +76,9 @@ class ByteStream:
         joined = pc.binary_join(lists_of(words, bounds), chr(SPACE))
         data, bounds = bytes_of(pc.binary_join_element_wise(joined, "", chr(END)))
         word_ends = np.flatnonzero((data == SPACE) | (data == END)) + 1
-        return cls(data, bounds, np.concatenate([[0], word_ends]))
-
-    def depths(self) -> np.ndarray:
-        """How many bytes of its word come before each byte."""
-        lengths = np.diff(self.word_bounds)
-        return ranges(np.zeros_like(lengths), lengths)
+        lengths = np.diff(word_ends, prepend=0)
+        depths = np.minimum(ranges(np.zeros_like(lengths), lengths), _MAX_DEPTH).astype(np.uint16)
+        return cls(data, bounds, bounds_of(lengths), depths)
 
     def slots(self, predictors: Sequence[Predictor], table_bits: int) -> list[np.ndarray]:
         """For each predictor, where the counters of each byte's context start in its table."""
@@ -88,23 +89,22 @@ class ByteStream:
             else self._after_bytes(each.order)
             for each in predictors
         )
-        shift = np.uint64(64 - table_bits)
-        return [(context * _MULTIPLIER >> shift).astype(np.int32) for context in hashes]
+        return [context >> 32 - table_bits for context in hashes]
 
     def _after_bytes(self, order: int) -> np.ndarray:
-        context, earlier = np.zeros(len(self.data), np.uint64), self.data
+        context, earlier = np.zeros(len(self.data), np.uint32), self.data
         for _ in range(order):
             earlier = np.roll(earlier, 1)
             earlier[self.bounds[:-1]] = END
-            context *= np.uint64(0x2F0B4C47)
             context += earlier
+            context *= _MULTIPLIER
         return context
 
     def _word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the bytes before each byte within its word, and one of each whole word."""
-        keys = _scramble(np.arange(1, 256 * 64 + 1, dtype=np.uint64))
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(keys[(self.depths() & 63) << 8 | self.data], out=sums[1:])
+        keys = _scramble(np.arange(256 * (_MAX_DEPTH + 1), dtype=np.uint32) + 1)
+        sums = np.zeros(len(self.data) + 1, np.uint32)
+        np.cumsum(_pick(keys, self.depths << 8 | self.data), dtype=np.uint32, out=sums[1:])
         at_bounds = sums[self.word_bounds]
         return sums[:-1] - np.repeat(at_bounds[:-1], np.diff(self.word_bounds)), np.diff(at_bounds)
 
@@ -118,11 +118,16 @@ class ByteStream:
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        values = (values ^ values >> np.uint64(31)) * _MULTIPLIER
+    for _ in range(3):
+        values = (values ^ values >> 15) * _MULTIPLIER
     return values
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` for places known to be valid, at half the cost."""
+    return table.take(places, mode="clip")
+
+
 def table_cells(table_bits: int) -> int:
     """The cells of one predictor's table: every slot is followed by room for all tree nodes."""
     return (1 << table_bits) + 256
@@ -130,9 +135,9 @@ def table_cells(table_bits: int) -> int:
 
 def count_bits(counts: np.ndarray, slots: np.ndarray, data: np.ndarray, code: ByteCode) -> None:
     """Add the decisions of `data` to one predictor's `counts`: zeros and ones, cell by cell."""
-    events, repeats = np.unique(slots.astype(np.int64) << 8 | data, return_counts=True)
+    events, repeats = np.unique(slots << 8 | data, return_counts=True)
     lengths, decisions = code.decisions(events & 255)
-    counters = np.repeat(events >> 8 << 1, lengths) + (2 * code.nodes + code.bits)[decisions]
+    counters = np.repeat(events >> 8 << 1, lengths) + _pick(2 * code.nodes + code.bits, decisions)
     np.add.at(counts, counters, np.repeat(repeats.astype(counts.dtype), lengths))
 
 
@@ -151,7 +156,7 @@ def code_lengths(
     learn from a block only after they have predicted it.
     """
     sizes, slots = np.diff(stream.bounds), stream.slots(predictors, table_bits)
-    gates = np.minimum(stream.depths(), _GATES - 1).astype(np.uint8)
+    gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
     mixer, refiner = _Mixer(predictors, len(sizes), learning_rate), _Refiner(len(sizes))
     outcomes, nats = code.bits.astype(np.float32), np.zeros(len(sizes))
     for done in range(0, sizes.max(initial=0), update_bytes):
@@ -159,12 +164,13 @@ def code_lengths(
         block_sizes = np.minimum(sizes[live] - done, update_bytes)
         positions = ranges(stream.bounds[live] + done, block_sizes)
         lengths, decisions = code.decisions(stream.data[positions])
-        nodes, bits = code.nodes.take(decisions), outcomes.take(decisions)
-        byte_of_bit = np.repeat(positions, lengths)
+        nodes, bits = _pick(code.nodes, decisions), _pick(outcomes, decisions)
+        at_byte = np.repeat(positions, lengths)
         text_bounds = bounds_of(lengths)[bounds_of(block_sizes)]
         texts = np.repeat(live, np.diff(text_bounds))
-        inputs = [table.take(at.take(byte_of_bit) + nodes) for table, at in zip(log_odds, slots)]
-        mixed, errors = mixer.step(inputs, texts * _GATES + gates.take(byte_of_bit), bits)
+        cells = (_pick(starts, at_byte) + nodes for starts in slots)
+        inputs = [_pick(*lookup) * LOG_ODDS_STEP for lookup in zip(log_odds, cells)]
+        mixed, errors = mixer.step(inputs, texts * _GATES + _pick(gates, at_byte), bits)
         against = refiner.step(mixed, texts, errors) * (1 - 2 * bits)
         costs = np.log1p(np.exp(against)).astype(np.float64)
         nats[live] += np.add.reduceat(costs, text_bounds[:-1])
@@ -182,7 +188,7 @@ class _Mixer:
         self, inputs: Sequence[np.ndarray], gates: np.ndarray, bits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The mixed log odds and the errors of their probabilities; then one gradient step."""
-        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self._weights, inputs))
+        mixed = sum(_pick(weights, gates) * odds for weights, odds in zip(self._weights, inputs))
         mixed = mixed.clip(-16, 16)
         errors = bits - 1 / (1 + np.exp(-mixed))
         for weights, odds in zip(self._weights, inputs):
@@ -208,4 +214,4 @@ class _Refiner:
         shifts = (self._errors / self._evidence).clip(-4, 4).astype(np.float32)
         self._errors += np.bincount(cells, errors, len(shifts))
         self._evidence += np.bincount(cells, minlength=len(shifts)) * self._variances
-        return mixed + shifts.take(cells)
+        return mixed + _pick(shifts, cells)

@@ -3,12 +3,14 @@
 A word is hashed twice, whole and by its stem. Its embedding has learned channels, and one fixed
 channel per hash with the evidence that the labels give about it. In training, a text's own label
 is left out of that evidence, so the filters learn how far it can be trusted on unseen texts.
+Max pooling keeps each filter's few highest peaks, which tells a stray word from repeated abuse.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ class NetworkSettings:
     buckets: int = 1 << 16
     learned_channels: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
+    filters_per_width: int = 6
+    peaks: int = 3
     steps: int = 400
     batch_texts: int = 32
     learning_rate: float = 0.02
@@ -90,7 +93,7 @@ class ConvNet:
         self._filters = (random.normal(0, 0.1, self._reach.shape) * self._reach).astype(np.float32)
         self._filters[:, :_HASHES] += 0.3
         self._offsets = np.full(len(widths), 0.01, np.float32)
-        self._weights = np.full(len(widths), 0.2, np.float32)
+        self._weights = np.full((settings.peaks, len(widths)), 0.1, np.float32)
         self._bias = np.full(1, -3, np.float32)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -100,8 +103,7 @@ class ConvNet:
         evidence = self._evidence[places] * (self._evident[places] == hashed.hashes)
         embedded = self._embed(evidence, self._buckets(hashed.hashes))[hashed.words]
         windows, bounds, _ = self._windows(embedded, np.diff(hashed.bounds))
-        peaks = np.maximum.reduceat(self._filters @ windows.T, bounds[:-1], axis=1)
-        return self._probabilities(np.maximum(peaks.T + self._offsets, 0))
+        return self._probabilities(self._pool(windows, bounds)[0])
 
     def fit(self, sample: pa.Table) -> None:
         """Learn from rows of `text` and `label` with Adam. With only one label, nothing is learnt."""
@@ -146,17 +148,32 @@ class ConvNet:
     ) -> list[np.ndarray]:
         """Move the embeddings at the filters' peaks, and return the other parameters' gradients."""
         windows, bounds, word_at = self._windows(self._embed(evidence, buckets), sizes)
-        responses = self._filters @ windows.T
-        peaks = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
-        pooled = np.maximum(np.take_along_axis(responses.T, peaks, 0) + self._offsets, 0)
+        pooled, peaks = self._pool(windows, bounds)
         errors = (self._probabilities(pooled) - labels) / len(labels)
-        at_peaks = errors[:, None] * self._weights * (pooled > 0)
-        at_words = at_peaks[..., None, None] * self._filters.reshape(len(pooled.T), self._span, -1)
+        at_peaks = errors[:, None, None] * self._weights * (pooled > 0)
+        by_word = self._filters.reshape(len(self._filters), self._span, -1)[..., _HASHES:]
         words = word_at[peaks[..., None] + np.arange(self._span)]
-        moves = -self._settings.embedding_rate * at_words[words >= 0][:, None, _HASHES:]
-        np.add.at(self._embeddings, buckets[words[words >= 0]], moves)
-        at_filters = np.einsum("tf,tfc->fc", at_peaks, windows[peaks]) * self._reach
-        return [at_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
+        at_words = (at_peaks[..., None, None] * by_word)[words >= 0]
+        moves = -self._settings.embedding_rate * at_words[:, None]
+        np.add.at(self._embeddings, buckets[words[words >= 0]], moves.astype(np.float32))
+        return [
+            np.einsum("tpf,tpfc->fc", at_peaks, windows[peaks]) * self._reach,
+            at_peaks.sum(axis=(0, 1)),
+            np.tensordot(errors, pooled, 1),
+            errors.sum(keepdims=True),
+        ]
+
+    def _pool(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By text, peak and filter: the highest rectified responses, and their windows."""
+        responses, filters = self._filters @ windows.T, np.arange(len(self._filters))
+        values, places = [], []
+        for _ in range(self._settings.peaks):
+            spans = pairwise(bounds.tolist())
+            best = np.stack([responses[:, a:b].argmax(axis=1) for a, b in spans]) + bounds[:-1, None]
+            values.append(responses[filters, best])
+            places.append(best)
+            responses[filters, best] = -np.inf
+        return np.maximum(np.stack(values, 1) + self._offsets, 0), np.stack(places, 1)
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(len(self._embeddings))).astype(np.int32)
@@ -178,7 +195,7 @@ class ConvNet:
         return np.ascontiguousarray(windows), bounds, word_at
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        log_odds = (pooled.astype(np.float64) * self._weights).sum(axis=1) + self._bias
+        log_odds = (pooled.astype(np.float64) * self._weights).sum(axis=(1, 2)) + self._bias
         return np.exp(-np.logaddexp(0, -log_odds))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from basketkin.llm.frames import map_texts, numbered, salted_lookup, whole_text
 from basketkin.llm.kernels.context_mixing import (
     END,
+    LOG_ODDS_STEP,
     SPACE,
     ByteCode,
     ByteStream,
@@ -34,13 +35,13 @@ from basketkin.sources.scratch import materialize_measured
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
 _PAGE_COUNTERS = 1 << 13
-_MODEL_CHUNK_BYTES = 1 << 19
+_MODEL_CHUNK_BYTES = 1 << 18
 _WORD_CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The shape of a model. Every task holds 4 bytes times `2 ** table_bits` per predictor."""
+    """The shape of a model. A task holds up to 8 bytes times `2 ** table_bits` per predictor."""
 
     predictors: tuple[Predictor, ...] = (
         Predictor("byte", 2, (0.25, 0.1, 0.1, 0.1)),
@@ -50,7 +51,11 @@ class MixingSettings:
     )
     table_bits: int = 22
     update_bytes: int = 256
-    learning_rate: float = 0.002
+    learning_rate: float = 0.004
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.table_bits <= 24:
+            raise ValueError("A predictor's table must have between 1 and 24 bits.")
 
 
 @dataclass(frozen=True)
@@ -176,7 +181,8 @@ def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings
         for batch in batches:
             for width, page in zip(batch["width"], batch["counts"]):
                 total = total + np.frombuffer(page.as_buffer(), f"u{width}").astype(np.float64)
-        log_odds = np.log(total[1::2] / total[::2]).astype(np.float16)
+        steps = np.log(total[1::2] / total[::2]) / LOG_ODDS_STEP
+        log_odds = steps.round().clip(-127, 127).astype(np.int8)
         yield pa.record_batch({"start": [key[0].as_py() // 2], "log_odds": [log_odds.tobytes()]})
 
     summed = (
@@ -184,9 +190,9 @@ def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings
         .groupBy("start")
         .applyInArrow(add_up, "start long, log_odds binary")
     )
-    tables = np.zeros((len(predictors), cells), np.float16)
+    tables = np.zeros((len(predictors), cells), np.int8)
     for start, page in summed.collect():
-        tables.ravel()[start : start + len(page) // 2] = np.frombuffer(page, np.float16)
+        tables.ravel()[start : start + len(page)] = np.frombuffer(page, np.int8)
     return tables
 
 

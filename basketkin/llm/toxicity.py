@@ -16,7 +16,7 @@ from basketkin.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 def train_classifier(
