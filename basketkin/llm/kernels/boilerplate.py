@@ -103,7 +103,12 @@ def _article(blocks: list[Block], unique_share: dict[int, float], template: set[
 
 
 def _body(blocks: list[Block], unique_share: dict[int, float]) -> list[Block]:
-    """The blocks of the first slot with much unique text; comments come later, however long."""
+    """The blocks of the first slot with much unique text; comments come later, however long.
+
+    Text counts for more inside an `article`, or in the box that holds the page's own headline.
+    """
+    headlines = (b.element for b in blocks if b.element.tag == "h1" and unique_share[b.element.slot])
+    box = next((headline.parent for headline in headlines), None)
     places: dict[tuple, list[Block]] = {}
     for block in blocks:
         places.setdefault((block.element.slot, block.element.article), []).append(block)
@@ -111,7 +116,8 @@ def _body(blocks: list[Block], unique_share: dict[int, float]) -> list[Block]:
     def weight(members: list[Block]) -> float:
         element = members[0].element
         prose = sum(len(block.text) * max(1 - block.link_share, 0.01) for block in members)
-        declared = 10 if element.article else 1
+        headed = box is not None and box.start <= members[0].number < box.end
+        declared = (10 if element.article else 1) * (10 if headed else 1)
         heading = 0.01 if element.tag in HEADINGS else 1
         return prose * max(unique_share[element.slot], 0.01) * declared * heading
 
