@@ -2,12 +2,13 @@
 
 A piece is one holder's products in the tile's two blocks, `left` and `right`. Most pieces are
 tiny, so shuffling them as rows would cost several times more than counting them. They travel as
-compressed Arrow batches instead, thousands to a row.
+compressed batches instead, thousands to a row, in little more than a byte per product.
 """
 
 from __future__ import annotations
 
 import itertools
+import pickle
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -18,10 +19,14 @@ import pyarrow as pa
 
 
 class _Block(NamedTuple):
-    """The holders with products in one block, and a list of those products for each of them."""
+    """The holders with products in one block, and a list of those products for each of them.
+
+    `holds` marks the same holders among all.
+    """
 
     number: int
     holders: np.ndarray
+    holds: np.ndarray
     products: pa.ListArray
     weights: pa.ListArray | None
 
@@ -30,22 +35,19 @@ class _Block(NamedTuple):
         return {name: values.filter(wanted) for name, values in lists.items() if values is not None}
 
 
-def cut(
-    holders: pa.RecordBatch, blocks: int, diagonal_only: bool = False
-) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+def cut(holders: pa.RecordBatch, blocks: int) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     """For each two blocks, the pieces of the holders that have products in both."""
     columns = dict(zip(holders.schema.names, holders.columns))
     sets, weights = columns.pop("products"), columns.pop("weights", None)
     if pa.types.is_list(sets.type.value_type):
         sets, columns = sets.flatten(), {"owner": sets.value_parent_indices()}
 
-    found = list(_split_by_block(sets, weights, blocks))
-    all_tiles = itertools.combinations_with_replacement(found, 2)
-    for low, high in zip(found, found) if diagonal_only else all_tiles:
+    found = _split_by_block(sets, weights, blocks)
+    for low, high in itertools.combinations_with_replacement(found, 2):
         if low is high:
             in_low = in_high = low.products.value_lengths().to_numpy() > 1
         else:
-            in_low, in_high = np.isin(low.holders, high.holders), np.isin(high.holders, low.holders)
+            in_low, in_high = high.holds[low.holders], low.holds[high.holders]
         if in_low.any():
             facts = {name: values.take(low.holders[in_low]) for name, values in columns.items()}
             sides = low.as_side("left", in_low) | high.as_side("right", in_high)
@@ -69,18 +71,50 @@ def _split_by_block(
         yield _Block(
             number,
             holders[starts],
+            np.bincount(holders, minlength=len(sets)) > 0,
             as_lists(items.take(chosen).dictionary_encode()),
             None if weights is None else as_lists(weights.flatten().take(chosen)),
         )
 
 
 def pack(pieces: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, pieces.schema, options=options) as writer:
-        writer.write_batch(pieces)
-    return sink.getvalue().to_pybytes()
+    """Lists travel as their lengths and their items, and products as places in their block."""
+    return pickle.dumps({name: _deflate(pieces[name]) for name in pieces.schema.names})
 
 
 def unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    columns = pickle.loads(packed.as_buffer())
+    return pa.record_batch({name: _inflate(*parts) for name, parts in columns.items()})
+
+
+def _deflate(column: pa.Array) -> tuple:
+    if pa.types.is_list(column.type):
+        return "lists", _deflate(column.value_lengths()), _deflate(column.flatten())
+    if pa.types.is_dictionary(column.type):
+        return "places", _deflate(column.indices), _deflate(column.dictionary)
+    if not pa.types.is_integer(column.type):
+        return "plain", column
+    # Each byte of the numbers is compressed apart, and those that are always zero are left out.
+    numbers = column.to_numpy()
+    used = np.atleast_1d(np.bitwise_or.reduce(numbers)).view(np.uint8)
+    digits = numbers.view(np.uint8).reshape(-1, len(used))
+    planes = {
+        place: pa.compress(digits[:, place].tobytes(), "zstd", asbytes=True)
+        for place in np.flatnonzero(used).tolist()
+    }
+    return "numbers", numbers.dtype.str, len(numbers), planes
+
+
+def _inflate(form: str, *parts) -> pa.Array:
+    if form == "plain":
+        return parts[0]
+    if form == "numbers":
+        dtype, size, planes = parts
+        digits = np.zeros((size, np.dtype(dtype).itemsize), np.uint8)
+        for place, plane in planes.items():
+            digits[:, place] = np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
+        return pa.array(digits.view(dtype).ravel())
+    first, second = (_inflate(*part) for part in parts)
+    if form == "places":
+        return pa.DictionaryArray.from_arrays(first, second, safe=False)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(first.to_numpy())), second)

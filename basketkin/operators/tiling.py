@@ -53,15 +53,13 @@ class Tiling:
 
     A tile's groups are dealt into `lanes`, and the holders of each group into `shards`; each
     combination is a task. `sparse` tiles keep counters only for the pairs that exist, so they
-    cannot be sharded. With `diagonal_only` just the pairs within a block are counted, which is a
-    random sample of one pair in `blocks`.
+    cannot be sharded.
     """
 
     blocks: int = 1
     shards: int = 1
     lanes: int = 1
     sparse: bool = False
-    diagonal_only: bool = False
 
     def __post_init__(self) -> None:
         if self.sparse and self.shards > 1:
@@ -88,16 +86,6 @@ class Tiling:
         shards = 1 if sparse else max(1, math.ceil(tasks_per_tile * work.share))
         return cls(blocks, shards, math.ceil(tasks_per_tile / shards), sparse)
 
-    @classmethod
-    def sampling(cls, work: Workload, cores: int, one_in: int) -> Tiling:
-        """A tiling that counts one pair in so many, or all if its blocks would be too large."""
-        if work.products <= one_in * MAX_BLOCK_PRODUCTS:
-            shards = _tasks_for(work.items // one_in, cores // one_in)
-            return cls(one_in, shards, diagonal_only=True)
-        if work.partners is not None and work.partners <= one_in**2 * MAX_TILE_SLOTS:
-            return cls(one_in, sparse=True, diagonal_only=True)
-        return cls.fit(work, cores)
-
     @property
     def tasks(self) -> int:
         return (self._off_diagonal + self.blocks) * self.shards * self.lanes
@@ -109,7 +97,7 @@ class Tiling:
 
     @property
     def _off_diagonal(self) -> int:
-        return 0 if self.diagonal_only else math.comb(self.blocks, 2)
+        return math.comb(self.blocks, 2)
 
     def task_of(self, low_block: Column, high_block: Column, by: Sequence[str]) -> Column:
         """The shard follows the input partition, so a retried task routes its holders alike."""
