@@ -2,8 +2,8 @@
 
 An index is a truncated ratio and a limit is a sharp threshold, so floating point would put some
 pairs on the wrong side (29 / 100 * 100 truncates to 28). Fractions are therefore kept as lists
-of whole factors and cross-multiplied: in machine arithmetic for the rows where that is exact, and
-in 38-digit decimals, which are much slower, for the rest.
+of whole factors and cross-multiplied, each row in the cheapest arithmetic that is exact for it:
+machine integers, 38-digit decimals, or long multiplication and division on lists of digits.
 """
 
 from __future__ import annotations
@@ -16,21 +16,64 @@ from pyspark.sql import functions as F
 
 # Below this bound a double holds every whole number exactly.
 _EXACT_IN_DOUBLE = 2**53
-# Only damaged counts give an index near the end of 64 bits, where Spark's division would wrap.
-MAX_INDEX = 9 * 10**18
+# Bounds that leave room for the rounding of the doubles that they are compared with.
+_FITS_DECIMAL = "9E37D"
+_FITS_BIGINT = "9E18D"
+# Five digits of this base hold the product of any four 64-bit factors.
+_BASE = 10**18
+_ONE = "array(0L, 0L, 0L, 0L, 1L)"
+_LARGEST_BIGINT = "array(0L, 0L, 0L, {}L, {}L)".format(*divmod(2**63 - 1, _BASE))
+
+INDEX_OVERFLOW = "INDEX_OVERFLOW: damaged counts give an index beyond 64 bits"
 
 
 def _product(factors: Sequence[str], data_type: str) -> str:
     return "(" + " * ".join(f"CAST({factor} AS {data_type})" for factor in factors) + ")"
 
 
+def _each_digit(digits: str, partial: str, digit: str, carry: str) -> str:
+    """One pass over a list of digits. `digit` and `carry` are operations on the `partial` result."""
+    step = f"named_struct('done', array_append(s.done, BIGINT(({partial}) {digit})),"
+    step += f" 'carry', BIGINT(({partial}) {carry}))"
+    start = "named_struct('done', CAST(array() AS ARRAY<BIGINT>), 'carry', 0L)"
+    return f"aggregate({digits}, {start}, (s, d) -> {step}).done"
+
+
+def _each_factor(start: str, factors: Sequence[str], step: str, finish: str = "n") -> str:
+    listed = ", ".join(f"BIGINT({factor})" for factor in factors)
+    return f"aggregate(array({listed}), {start}, (n, f) -> {step}, n -> {finish})"
+
+
+def _long_product(factors: Sequence[str]) -> str:
+    """The digits of a product, the highest first, so that such lists compare as their numbers."""
+    partial = "CAST(d AS DECIMAL(18)) * f + s.carry"
+    times = _each_digit("reverse(n)", partial, f"% {_BASE}", f"DIV {_BASE}")
+    return _each_factor(_ONE, factors, f"reverse({times})")
+
+
+def _long_quotient(top: Sequence[str], bottom: Sequence[str]) -> str:
+    divided = _each_digit("n", f"CAST(s.carry AS DECIMAL(19)) * {_BASE} + d", "DIV f", "% f")
+    whole = f"IF(n <= {_LARGEST_BIGINT}, n[3] * {_BASE} + n[4], raise_error('{INDEX_OVERFLOW}'))"
+    return _each_factor(_long_product(top), bottom, divided, whole)
+
+
 def _exactly(left: Sequence[str], operator: str, right: Sequence[str]) -> Column:
-    """Apply an SQL operator to two products of factors."""
+    """Apply `<=` or `DIV` to two products of factors."""
     quick_left, quick_right = _product(left, "DOUBLE"), _product(right, "DOUBLE")
+    size = f"greatest({quick_left}, {quick_right})"
+    fits = f"{size} < {_FITS_DECIMAL}"
+    if operator == "DIV":
+        # Spark's division of decimals wraps around where the quotient exceeds 64 bits.
+        fits += f" AND {quick_left} < {_FITS_BIGINT} * {quick_right}"
+        by_digits = _long_quotient(left, right)
+    else:
+        by_digits = f"{_long_product(left)} {operator} {_long_product(right)}"
     return F.expr(
-        f"IF(greatest({quick_left}, {quick_right}) < {_EXACT_IN_DOUBLE},"
-        f" BIGINT({quick_left}) {operator} BIGINT({quick_right}),"
-        f" {_product(left, 'DECIMAL(38,0)')} {operator} {_product(right, 'DECIMAL(38,0)')})"
+        f"CASE WHEN {size} < {_EXACT_IN_DOUBLE}"
+        f" THEN BIGINT({quick_left}) {operator} BIGINT({quick_right})"
+        f" WHEN {fits}"
+        f" THEN {_product(left, 'DECIMAL(38,0)')} {operator} {_product(right, 'DECIMAL(38,0)')}"
+        f" ELSE {by_digits} END"
     )
 
 
@@ -56,7 +99,8 @@ class Ratio:
         return _exactly(self.numerator, "<=", (f"{limit:d}", *self.denominator))
 
     def index_of(self, observed: str) -> Column:
-        """`observed` as a whole percentage of this ratio, which must not be zero."""
-        index = Ratio(("100", observed, *self.denominator), self.numerator)
-        whole = _exactly(index.numerator, "DIV", index.denominator)
-        return F.when(index.as_double() < MAX_INDEX, whole).otherwise(MAX_INDEX)
+        """`observed` as a whole percentage of this ratio, which must not be zero.
+
+        A percentage beyond 64 bits fails the job with `INDEX_OVERFLOW`.
+        """
+        return _exactly(("100", observed, *self.denominator), "DIV", self.numerator)

@@ -6,7 +6,6 @@ import random
 import pytest
 
 from basketkin import CountModel, Cutoffs, Limits, classify_pairs, count_model, score_model
-from basketkin.functions.exact import MAX_INDEX
 from basketkin.operators import scoring, sensitivity
 from basketkin.operators.quality import audit_counts
 from basketkin.sources.warehouse import SCHEMAS
@@ -108,7 +107,26 @@ def test_an_index_beyond_64_bits_does_not_wrap_into_a_reason_code(spark):
     lone_buyer = (1, 1, 1, 1500)
     absurd = {"totals": (10**9, 1, 1, 1), "pair": (1, 2, 10**9, 1, 1, 1, 1, 1, 1)}
     model = stored(spark, [absurd | {"a": lone_buyer, "b": lone_buyer}])
-    assert rows_of(scoring.score_pairs(model), "similarity_index") == [(MAX_INDEX,)]
+    with pytest.raises(Exception, match="INDEX_OVERFLOW"):
+        scoring.score_pairs(model).collect()
+
+
+def test_every_index_that_fits_is_exact_for_any_64_bit_counts(spark):
+    dice, models = random.Random(1), []
+    for _ in range(100):
+        counts = iter(lambda: dice.randrange(2**57, 2**63 - 1), None)
+        totals, a, b, pair = (tuple(itertools.islice(counts, size)) for size in (4, 4, 4, 7))
+        models.append({"totals": totals, "a": a, "b": b, "pair": (1, 2, *pair)})
+    for everyone, buyers, observed in ((10**18, 10**18, 9 * 10**17), (91 * 10**15, 1, 1)):
+        product, pair = (buyers, 1, 1, 1), (1, 2, observed, 1, 1, 1, 1, 1, 1)
+        models.append({"totals": (everyone, 1, 1, 1), "a": product, "b": product, "pair": pair})
+    limits = Limits(0, 0, 0)
+    found = rows_of(scoring.score_pairs(stored(spark, models), limits), "model_id", *SCORES[2:])
+    assert found == [
+        (number, *naive.indexes(m["totals"][0], m["a"], m["b"], m["pair"][2:], limits))
+        for number, m in enumerate(models)
+    ]
+    assert [row[1] for row in found[-2:]] == [90, 91 * 10**17]
 
 
 def test_damaged_models_are_skipped_counted_and_reported(spark):
