@@ -2,28 +2,26 @@
 
 In a sweep every node finds the neighbouring community that would raise modularity most. A sweep
 is made of joins and aggregations, so no task needs a whole community. Communities are then merged
-into single nodes and the smaller graph is swept in turn, until it is small enough for one task to
-finish. Last, sweeps over the products correct those that an early merge put in the wrong place.
+into single nodes and the smaller graph is swept in turn, until no move pays. Last, sweeps over
+the products correct those that an early merge put in the wrong place.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketkin.functions.relations import is_similar
 from basketkin.functions.sampling import uniform
-from basketkin.kernels.graphs import louvain
 from basketkin.operators.counts import PAIR
 from basketkin.operators.relational import union_all
 from basketkin.settings import Cutoffs
-from basketkin.sources.scratch import materialize, materialize_measured
+from basketkin.sources.scratch import ScratchChain, materialize_measured
 
-MAX_SWEEPS = 12
-NODES_PER_TASK = 256
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 
@@ -39,7 +37,6 @@ def communities(
     resolution: float = 1.0,
     tolerance: float = 0.001,
     cutoffs: Cutoffs = Cutoffs(),
-    nodes_per_task: int = NODES_PER_TASK,
 ) -> DataFrame:
     """Each product with a similar one, its `community_id` (the lowest member) and that one's size.
 
@@ -51,32 +48,30 @@ def communities(
     edges, graph = materialize_measured(edges, weight=F.sum("weight"))
     goal = _Objective(graph["weight"] or 1.0, resolution, tolerance)
 
-    alone, nodes = _singletons(edges)
-    coarse, products = edges, alone
-    while nodes > nodes_per_task:
-        labels = _sweep(coarse, alone, goal, few_enough=nodes_per_task)
-        if labels is alone:
-            break
-        products = _relabel(products, labels, "community")
-        merged = _relabel(_relabel(coarse, labels, "node"), labels, "other")
-        coarse = materialize(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        alone, nodes = _singletons(coarse)
-    else:
-        products = _relabel(products, _finish(coarse, resolution), "community")
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be above zero.")
+
+    coarse, products, levels, merging = edges, _singletons(edges), ScratchChain(), True
+    while merging:
+        with levels.step():
+            labels, merging = _sweep(coarse, _singletons(coarse), goal)
+            products = levels.keep(_relabel(products, labels, "community"))
+            if merging:
+                merged = _relabel(_relabel(coarse, labels, "node"), labels, "other")
+                ties = merged.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+                coarse = levels.keep(ties)
 
     community = Window.partitionBy("community")
-    return _sweep(edges, materialize(products), goal).select(
+    return _sweep(edges, products, goal)[0].select(
         F.col("node").alias("product_id"),
         F.min("node").over(community).alias("community_id"),
         F.count("*").over(community).alias("community_size"),
     )
 
 
-def _singletons(edges: DataFrame) -> tuple[DataFrame, int]:
+def _singletons(edges: DataFrame) -> DataFrame:
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    alone = strengths.withColumn("community", F.col("node"))
-    alone, graph = materialize_measured(alone, nodes=F.count("*"))
-    return alone, graph["nodes"]
+    return strengths.withColumn("community", F.col("node"))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -84,37 +79,30 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return rows.join(lookup, column).withColumn(column, F.col("label")).select(rows.columns)
 
 
-def _finish(edges: DataFrame, resolution: float) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        columns = [graph[name].to_numpy() for name in ("node", "other", "weight")]
-        ends = graph.select(["node", "other"]).schema
-        return pa.table(list(louvain(*columns, resolution)), schema=ends)
-
-    task = edges.withColumn("task", F.lit(0)).groupBy("task")
-    return task.applyInArrow(solve, edges.drop("weight").schema).toDF("node", "community")
-
+def _sweep(edges: DataFrame, labels: DataFrame, goal: _Objective) -> tuple[DataFrame, bool]:
+    """Move single nodes until all their moves together promise no more than the tolerance.
 
-def _sweep(edges: DataFrame, start: DataFrame, goal: _Objective, few_enough: int = 0) -> DataFrame:
-    """Move single nodes until that stops paying or leaves `few_enough` communities.
-
-    Returns the best labelling seen, which is `start` itself if none is clearly better.
+    Moves that are made at once can spoil each other. Such a sweep is undone and tried with fewer
+    nodes, so modularity only rises. Returns the labels, and whether any node moved.
     """
-    labels, tried = start, []
-    for sweep in range(MAX_SWEEPS):
-        has_turn = uniform(F.col("node"), sweep) < MOVING_SHARE
-        moves = has_turn & (F.col("best.gain") > F.col("gain_here"))
+    sweeps, modularity, share = ScratchChain(), -math.inf, MOVING_SHARE
+    gain = F.col("best.gain") - F.col("gain_here")
+    # Decimals add up to the same value in any order.
+    sums = {"modularity": F.col("gain_here"), "promised": gain}
+    sums = {name: F.zeroifnull(F.sum(part.cast("decimal(28,20)"))) for name, part in sums.items()}
+    for sweep in itertools.count():
+        with sweeps.step():
+            tried, outlook = sweeps.keep_measured(_options(edges, labels, goal), **sums)
+            if outlook["modularity"] > modularity:
+                options, modularity, promised = tried, outlook["modularity"], outlook["promised"]
+                share = min(2 * share, MOVING_SHARE)
+            else:
+                options, share = sweeps.keep(options), max(share / 2, MOVING_SHARE / sweep)
+        if promised <= goal.tolerance:
+            return options.select(labels.columns), sweep > 0
+        moves = (uniform(F.col("node"), sweep) < share) & (gain > 0)
         next_community = F.when(moves, F.col("best.community")).otherwise(F.col("community"))
-        options, outlook = materialize_measured(
-            _options(edges, labels, goal),
-            modularity=F.zeroifnull(F.sum("gain_here")),
-            promised=F.zeroifnull(F.sum(F.col("best.gain") - F.col("gain_here"))),
-            communities=F.approx_count_distinct("community"),
-        )
-        tried.append((outlook["modularity"] - (goal.tolerance if sweep else 0), labels))
-        if outlook["promised"] <= goal.tolerance or (sweep and outlook["communities"] < few_enough):
-            break
         labels = options.select("node", "strength", next_community.alias("community"))
-    return max(tried, key=lambda attempt: attempt[0])[1]
 
 
 def _options(edges: DataFrame, labels: DataFrame, goal: _Objective) -> DataFrame:

@@ -19,7 +19,7 @@ from basketkin.kernels.graphs import spanning_forest
 from basketkin.operators.counts import PAIR
 from basketkin.operators.relational import union_all, with_group_size
 from basketkin.settings import Cutoffs
-from basketkin.sources.scratch import materialize, materialize_measured
+from basketkin.sources.scratch import ScratchChain
 
 
 def connected_components(
@@ -29,12 +29,12 @@ def connected_components(
     links = edges.select(*by, F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
     lowest, highest = F.col("lowest_parent"), F.col("highest_parent")
+    passes = ScratchChain()
     while True:
-        links = materialize(_collapse(links, by, batch_bytes))
-        nodes, state = materialize_measured(
-            _nodes(links, by),
-            unsettled=F.count_if((lowest < highest) | (lowest.isNotNull() & F.col("is_parent"))),
-        )
+        with passes.step():
+            links = passes.keep(_collapse(links, by, batch_bytes))
+            unsettled = (lowest < highest) | (lowest.isNotNull() & F.col("is_parent"))
+            nodes, state = passes.keep_measured(_nodes(links, by), unsettled=F.count_if(unsettled))
         if not state["unsettled"]:
             return nodes.select(*by, "node", F.coalesce(lowest, "node").alias("component"))
         grandparents = nodes.select(*by, F.col("node").alias("parent"), lowest).dropna()

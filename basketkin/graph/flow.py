@@ -11,7 +11,7 @@ from basketkin.functions.relations import is_complement
 from basketkin.operators.counts import BY_MODEL, PAIR
 from basketkin.operators.relational import with_group_size
 from basketkin.settings import Cutoffs
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import ScratchChain, materialize
 
 STEPS_PER_PLAN = 5
 
@@ -29,9 +29,11 @@ def propagate(
     `links` is read at every step and should be a stored table.
     """
     links = links.withColumnRenamed("product_a", "product_id")
+    stored = ScratchChain()
     for step in range(steps):
         if step and step % STEPS_PER_PLAN == 0:
-            values = materialize(values)
+            with stored.step():
+                values = stored.keep(values)
         values = (
             links.join(values, [*by, "product_id"])
             .groupBy(*by, F.col("product_b").alias("product_id"))

@@ -45,30 +45,3 @@ def links_from_survivors(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
             mask[links] = True
             removed.update(later[links].tolist())
     return mask
-
-
-def louvain(
-    first: np.ndarray, second: np.ndarray, weight: np.ndarray, resolution: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of a small graph, given in both directions, and each one's community leader."""
-    nodes, ends = np.unique(np.stack([first, second]), return_inverse=True)
-    ties = np.zeros((len(nodes), len(nodes)))
-    ties[tuple(ends.reshape(2, -1))] = weight
-    community = np.arange(len(nodes))
-    while (labels := _move_nodes(ties, resolution)).max() + 1 < len(ties):
-        membership = np.eye(labels.max() + 1)[labels]
-        community, ties = labels[community], membership.T @ ties @ membership
-    return nodes, nodes[np.unique(community, return_index=True)[1][community]]
-
-
-def _move_nodes(ties: np.ndarray, resolution: float) -> np.ndarray:
-    strengths, labels, moved = ties.sum(axis=1), np.arange(len(ties)), True
-    surplus = ties - resolution * np.outer(strengths, strengths) / strengths.sum()
-    np.fill_diagonal(surplus, 0)
-    while moved:
-        moved = False
-        for node, strength in enumerate(strengths):
-            gains = np.bincount(labels, surplus[node], len(ties))
-            if gains.max() - gains[labels[node]] > 1e-9 * strength:
-                labels[node], moved = gains.argmax(), True
-    return np.unique(labels, return_inverse=True)[1]

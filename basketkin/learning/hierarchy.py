@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.functions.sampling import bucket
 from basketkin.kernels.ward import ward_levels
-from basketkin.sources.scratch import materialize_measured
+from basketkin.sources.scratch import materialize
 
 LEVELS = {"top_group": 4, "middle_group": 12, "fine_group": 36}
-POINTS_PER_TASK = 512
-_SHRINK_FACTOR = 4
 # Coordinates that agree to this many decimals differ only by the order of additions.
 _DECIMALS = 8
 
@@ -24,53 +20,61 @@ _DECIMALS = 8
 def nested_groups(
     coordinates: DataFrame,
     levels: Mapping[str, int] = LEVELS,
-    points_per_task: int = POINTS_PER_TASK,
+    clusters_per_group: int = 4,
+    tolerance: float = 0.005,
+    seed: int = 0,
 ) -> DataFrame:
     """Number each product's group, from 0, at every level; groups of a finer level nest.
 
-    Ward's merging is quadratic, so it runs as a tournament. Products are dealt into bounded
-    shards, each shard merges its points into a quarter as many weighted centres, and the centres
-    are dealt again until one shard can hold them and merge them down to the levels.
+    Seeded k-means cuts the products into `clusters_per_group` times as many clusters as the finest
+    level has groups, until a pass separates them by less than `tolerance` more. Ward's merging of
+    those few centres then gives the levels. The result does not depend on the partitioning.
     """
     finest_first = sorted(levels, key=levels.get, reverse=True)
     sizes = [levels[name] for name in finest_first]
     if sizes[-1] < 1:
         raise ValueError("Every level needs at least one group.")
-    survivors = max(points_per_task // _SHRINK_FACTOR, sizes[0])
-    capacity = survivors * _SHRINK_FACTOR
-    key_type = coordinates.schema["product_id"].dataType.simpleString()
+    rounded = F.transform("coords", lambda value: F.round(value, _DECIMALS)).alias("point")
+    points = materialize(coordinates.select("product_id", rounded))
+    places = points.groupBy("point").agg(F.min("product_id").alias("first"))
+    drawn = places.orderBy(F.xxhash64(F.lit(seed), "first"), "first")
+    centres = np.array([row.point for row in drawn.take(clusters_per_group * sizes[0])])
+    if not len(centres):
+        return points.select("product_id", *[F.lit(0).alias(name) for name in levels])
 
-    def merged(shard: pd.DataFrame, targets: list[int]):
-        return ward_levels(np.stack(shard["centre"]), shard["weight"].to_numpy(), targets)
+    separation = 0.0
+    while True:
+        nearest = _nearest(centres)
+        clusters, weights, centres = _cluster_means(points, nearest, centres.shape[1])
+        spread = ((centres - np.average(centres, 0, weights)) ** 2).sum(axis=1) @ weights
+        if spread <= separation * (1 + tolerance):
+            break
+        separation = spread
 
-    def shrink(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("point")
-        leader, centres, weights = next(merged(shard, [survivors]))
-        points = shard["point"].to_numpy()
-        return pd.DataFrame(
-            {"point": points, "leader": points[leader], "centre": list(centres), "weight": weights}
-        )
+    groups = {}
+    for name, (leaders, _, _) in zip(finest_first, ward_levels(centres, weights, sizes)):
+        numbers = np.zeros(clusters.max() + 1, int)
+        numbers[clusters] = np.unique(leaders, return_inverse=True)[1]
+        groups[name] = F.get(F.expr(f"array({', '.join(map(str, numbers))})"), "cluster")
+    labelled = points.withColumn("cluster", nearest)
+    return labelled.select("product_id", *[groups[name].alias(name) for name in levels])
 
-    def number(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("point")
-        numbers = [np.unique(level[0], return_inverse=True)[1] for level in merged(shard, sizes)]
-        return pd.DataFrame({"point": shard["point"], **dict(zip(finest_first, numbers))})
 
-    centre = F.transform("coords", lambda value: F.round(value, _DECIMALS))
-    points, held = materialize_measured(
-        coordinates.select("product_id", centre, F.lit(1.0)).toDF("point", "centre", "weight"),
-        points=F.count("*"),
-    )
-    members = points.select(F.col("point").alias("product_id"), "point")
-    is_leader = F.col("point") == F.col("leader")
-    while (shards := math.ceil(held["points"] / capacity)) > 1:
-        dealt = points.withColumn("shard", bucket(F.col("point"), shards, seed=shards))
-        schema = f"point {key_type}, leader {key_type}, centre array<double>, weight double"
-        shrunk, held = materialize_measured(
-            dealt.groupBy("shard").applyInPandas(shrink, schema), points=F.count_if(is_leader)
-        )
-        members = members.join(shrunk, "point").select("product_id", F.col("leader").alias("point"))
-        points = shrunk.where(is_leader).drop("leader")
-    schema = ", ".join([f"point {key_type}", *[f"{name} int" for name in finest_first]])
-    numbered = points.withColumn("shard", F.lit(0)).groupBy("shard").applyInPandas(number, schema)
-    return members.join(numbered, "point").select("product_id", *levels)
+def _nearest(centres: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def nearest(points: pa.Array) -> pa.Array:
+        rows = points.flatten().to_numpy().reshape(-1, centres.shape[1])
+        distances = [((rows - centre) ** 2).sum(axis=1) for centre in centres]
+        return pa.array(np.argmin(distances, axis=0), pa.int32())
+
+    return nearest("point")
+
+
+def _cluster_means(points: DataFrame, cluster: Column, dims: int) -> tuple[np.ndarray, ...]:
+    """The numbers, sizes and means of the clusters, in the order of their lowest products."""
+    # Decimals add up to the same value in any order.
+    sums = [F.sum(F.get("point", axis).cast(f"decimal(28,{_DECIMALS})")) for axis in range(dims)]
+    totals = points.withColumn("cluster", cluster).groupBy("cluster")
+    rows = totals.agg(F.min("product_id"), F.count("*"), F.array(*sums)).collect()
+    numbers, _, sizes, sums = zip(*sorted(rows, key=lambda row: row[1]))
+    return np.array(numbers), np.array(sizes), np.array(sums, float) / np.array(sizes)[:, None]

@@ -13,7 +13,7 @@ from basketkin.functions.relations import distance
 from basketkin.functions.sampling import uniform
 from basketkin.operators.counts import BY_MODEL, PAIR
 from basketkin.operators.relational import union_all
-from basketkin.sources.scratch import materialize, materialize_measured
+from basketkin.sources.scratch import ScratchChain, materialize, materialize_measured
 
 PRODUCTS_PER_STRIP = 1024
 CELLS_PER_TASK = 2_000_000
@@ -80,9 +80,12 @@ def principal_coordinates(scores: DataFrame, dims: int = 10, seed: int = 0) -> D
         lambda axis: uniform(F.col("product_id"), seed * width + axis) - 0.5,
     )
     points = materialize(products.withColumn("vector", noise))
+    refinements = ScratchChain()
     for _ in range(REFINEMENTS):
-        directions = _multiply(closeness, _orthonormal(points, width, centre=True), width)
-        points = _multiply(closeness, _orthonormal(directions, width, centre=False), width)
+        with refinements.step():
+            directions = _multiply(closeness, _orthonormal(points, width, centre=True), width)
+            directions = _orthonormal(materialize(directions), width, centre=False)
+            points = refinements.keep(_multiply(closeness, directions, width))
     mean, _, axes = _spectrum(points, width, centre=True)
     return points.select("product_id", _project(mean, axes[:, :dims]).alias("coords"))
 
@@ -93,7 +96,7 @@ def _multiply(closeness: DataFrame, vectors: DataFrame, width: int) -> DataFrame
     terms = union_all([closeness.join(vectors, "product_id"), own])
     sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(width))
     by_product = terms.groupBy(F.col("product_a").alias("product_id"))
-    return materialize(by_product.agg(F.expr(f"array({sums})").alias("vector")))
+    return by_product.agg(F.expr(f"array({sums})").alias("vector"))
 
 
 def _orthonormal(vectors: DataFrame, width: int, centre: bool) -> DataFrame:

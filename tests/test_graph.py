@@ -11,7 +11,7 @@ from basketkin.graph.components import connected_components
 from basketkin.graph.flow import complement_centrality
 from basketkin.graph.picture import backbone
 from tests import naive
-from tests.support import SCORE_SCHEMA, both_directions, rows_of, table
+from tests.support import SCORE_SCHEMA, both_directions, rows_of, spark_settings, table
 
 
 def random_pairs(model: int, products: int, edges: int) -> list[tuple]:
@@ -64,15 +64,21 @@ def test_one_step_of_centrality_worked_out_by_hand(spark):
     assert [row[3] for row in rows_of(found)] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("nodes_per_task", [0, 256])
-def test_planted_communities_are_recovered_from_a_fully_connected_graph(spark, nodes_per_task):
+def test_planted_communities_are_recovered_from_a_fully_connected_graph(spark):
     sizes = {0: 5, 5: 9, 14: 12, 26: 7}
     home = {first + offset: first for first, size in sizes.items() for offset in range(size)}
     pairs = [(1, a, b, 900 if home[a] == home[b] else 101, -1) for a, b in combinations(home, 2)]
     scores = table(spark, both_directions([*pairs, (1, 0, 99, 100, -1)]), SCORE_SCHEMA)
-    found = communities(scores, nodes_per_task=nodes_per_task)
+    found = communities(scores)
     assert rows_of(found) == [(p, first, sizes[first]) for p, first in home.items()]
 
 
 def test_without_similar_pairs_there_are_no_communities(spark):
     assert rows_of(communities(table(spark, [], SCORE_SCHEMA))) == []
+
+
+def test_communities_do_not_depend_on_the_partitioning(spark):
+    scores = table(spark, both_directions(random_pairs(1, 30, 50)), SCORE_SCHEMA)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scattered = rows_of(communities(scores.repartition(5), tolerance=0.02))
+    assert rows_of(communities(scores.coalesce(1), tolerance=0.02)) == scattered

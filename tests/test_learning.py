@@ -32,14 +32,18 @@ def test_three_products_get_their_exact_two_components_and_zeros(spark):
     assert points.shape == (3, 10) and not points[:, 2:].any()
 
 
-@pytest.mark.parametrize("points_per_task", [24, 512])
-def test_a_planted_tree_is_recovered(spark, points_per_task):
+def test_a_planted_tree_is_recovered(spark):
     noise = np.random.default_rng(0).normal(scale=0.1, size=(180, 2))
     rows = [(p, (noise[p] + (1000 * (p // 90), 10 * (p // 30))).tolist()) for p in range(180)]
-    found = nested_groups(table(spark, rows, COORDINATES), {"top": 2, "fine": 6}, points_per_task)
+    found = nested_groups(table(spark, rows, COORDINATES), {"top": 2, "fine": 6})
     assert rows_of(found) == [(p, p // 90, p // 30) for p in range(180)]
 
 
+def test_the_hierarchy_does_not_depend_on_the_partitioning(spark):
+    points = table(spark, enumerate(np.random.default_rng(0).random((600, 3)).tolist()), COORDINATES)
+    assert rows_of(nested_groups(points.coalesce(1))) == rows_of(nested_groups(points.repartition(7)))
+
+
 def test_equal_points_share_a_group_even_if_that_leaves_fewer_groups(spark):
     points = table(spark, [(1, [0.5]), (2, [7.0]), (3, [0.5 + 1e-13])], COORDINATES)
     assert rows_of(nested_groups(points)) == [(1, 0, 0, 0), (2, 1, 1, 1), (3, 0, 0, 0)]
