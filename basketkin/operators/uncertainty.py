@@ -6,10 +6,14 @@ person's baskets are not independent. Counts add up over customers, so each cust
 counted once for all resamples. Store and week availability is taken as given.
 
 The intervals are symmetric on the square-root scale, where a small count is close to normal.
+Resampling says little about a handful of purchases, so no interval is narrower than the Poisson
+interval of its count. Only for counts above the number of groups does that floor ease, towards
+the smaller spread that remains when both products' own counts are known.
 """
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -59,28 +63,51 @@ def index_intervals(
         *INDEXES,
         indexes.corrected_customers().as_double().alias("customers_expected"),
         indexes.corrected_baskets(limits.week_offset).as_double().alias("baskets_expected"),
+        _spread_given("customer_count", "total_customers").alias("customers_spread"),
+        _spread_given("baskets", "baskets_any").alias("baskets_spread"),
     )
     grouped = holders.where(F.col("customer_id").isNotNull()).withColumn(
         "group", bucket(F.col("customer_id"), groups, seed).cast("int")
     )
-    quantile = _student_quantile((1 + confidence) / 2, groups - 1)
+    probability = (1 + confidence) / 2
     return _with_variances(pairs, grouped, groups).select(
         *PAIR,
         "customers_both",
-        *_interval("similarity", "customers", quantile, cutoffs.similarity),
-        *_interval("role", "baskets", quantile, cutoffs.role),
+        *_interval("similarity", "customers", probability, groups, cutoffs.similarity),
+        *_interval("role", "baskets", probability, groups, cutoffs.role),
     )
 
 
-def _interval(index: str, unit: str, quantile: float, cutoff: int) -> list[Column]:
-    root, per_count = F.sqrt(f"{unit}_both"), F.try_divide(F.lit(100), f"{unit}_expected")
-    # Resampling is blind to a count of zero, and to one that comes from a single group. The first
-    # gets the noise of any count, which is 1/2 on this scale; the second could be all noise.
+def _spread_given(count: str, total: str) -> Column:
+    """The spread of a common count, relative to Poisson's, if both products' `count` is fixed."""
+    without_a, without_b = (1 - F.col(f"{count}_{side}") / F.col(total) for side in "ab")
+    return F.sqrt(without_a * without_b)
+
+
+def _poisson_bound(events: Column, probability: float) -> Column:
+    """The mean at which at least so many events have this probability (Wilson and Hilferty)."""
+    z = NormalDist().inv_cdf(probability)
+    cube_root = F.greatest(1 - 1 / (9 * events) + z / (3 * F.sqrt(events)), F.lit(0))
+    exact = F.when(events <= 0, 0.0).when(events == 1, -math.log1p(-probability))
+    return exact.otherwise(events * F.pow(cube_root, 3))
+
+
+def _interval(index: str, unit: str, probability: float, groups: int, cutoff: int) -> list[Column]:
+    count, per_count = F.col(f"{unit}_both"), F.try_divide(F.lit(100), f"{unit}_expected")
+    # Resampling is blind to a count that comes from a single group, which could be all noise.
     relative_error = F.coalesce(F.sqrt(F.abs(f"{index}_variance")), F.lit(1))
-    margin = quantile * F.when(root == 0, 0.5).otherwise(root * relative_error)
-    estimate = per_count * F.col(f"{unit}_both")
-    low = F.least(per_count * F.pow(F.greatest(root - margin, F.lit(0)), 2), estimate)
-    high = F.greatest(per_count * F.pow(root + margin, 2), estimate)
+    margin = _student_quantile(probability, groups - 1) * relative_error
+    # A pair is listed because of its first common customer, so that one is no evidence for it.
+    evidence = count - 1 if unit == "customers" else count
+    bounds = _poisson_bound(evidence, 1 - probability), _poisson_bound(count + 1, probability)
+    spread = F.greatest(f"{unit}_spread", groups / F.greatest(count, F.lit(groups)))
+    poisson_low, poisson_high = (count + (bound - count) * spread for bound in bounds)
+    fewest = F.least(count * F.pow(F.greatest(1 - margin, F.lit(0)), 2), poisson_low)
+    most = F.greatest(count * F.pow(1 + margin, 2), poisson_high)
+    # One customer's habits, however regular, do not rule out chance for everyone else.
+    undecided = F.when((F.col("customers_both") == 1) & per_count.isNotNull(), cutoff)
+    estimate = per_count * count
+    low, high = F.least(per_count * fewest, undecided), F.greatest(per_count * most, undecided)
     verdict = F.when(low > cutoff, "above").when(high < cutoff, "below").otherwise("uncertain")
     parts = {"estimate": estimate, "low": low, "high": high, "verdict": verdict}
     return [F.col(f"{index}_index"), *[v.alias(f"{index}_{part}") for part, v in parts.items()]]
