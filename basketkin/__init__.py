@@ -8,10 +8,10 @@ from basketkin.operators.scoring import score_model, score_pairs
 from basketkin.operators.switching import switching_shares
 from basketkin.plans.run import ModelRun
 from basketkin.session import build_session
-from basketkin.settings import Cutoffs, Limits, ModelTag, SalesColumns, WeekWindow
+from basketkin.settings import Cutoffs, Limits, ModelSettings, ModelTag, SalesColumns, WeekWindow
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
 from basketkin.sources.outputs import OutputFolder
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import materialize, scratch_scope
 from basketkin.sources.text import read_lines_tsv, write_lines_tsv
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "Cutoffs",
     "Limits",
     "ModelRun",
+    "ModelSettings",
     "ModelTag",
     "OutputFolder",
     "SalesColumns",
@@ -36,6 +37,7 @@ __all__ = [
     "save_scores",
     "score_model",
     "score_pairs",
+    "scratch_scope",
     "switching_shares",
     "tag_model",
     "top_complements",

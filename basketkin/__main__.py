@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -21,8 +22,15 @@ def _defaults(job: Callable) -> dict[str, Any]:
 def _options(name: str, default: Any) -> dict[str, Any]:
     """A parameter's options: itself if it is a plain value, or its fields if it is settings."""
     if dataclasses.is_dataclass(default):
-        return dataclasses.asdict(default)
-    return {name: default} if isinstance(default, int | float | str | None) else {}
+        return dict(ChainMap(*(_options(*field) for field in reversed(vars(default).items()))))
+    return {name: default} if isinstance(default, int | float | str | tuple | None) else {}
+
+
+def _chosen(name: str, default: Any, given: dict[str, Any]) -> Any:
+    if dataclasses.is_dataclass(default):
+        fields = {field: _chosen(field, value, given) for field, value in vars(default).items()}
+        return dataclasses.replace(default, **fields)
+    return given.get(name, default)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
                 if isinstance(value, bool):
                     command.add_argument(flag, action="store_true")
                     continue
+                if isinstance(value, tuple):
+                    command.add_argument(flag, type=type(value[0]), nargs="+", default=value)
+                    continue
+                if option == "output":
+                    command.add_argument(flag, required=True, help="the folder for stored tables")
+                    continue
                 optional_type = int if annotations.get(option) == int | None else str
                 parse = optional_type if value is None else type(value)
                 command.add_argument(flag, type=parse, default=value, help=f"default: {value}")
@@ -49,11 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(argv))
-    job, arguments = all_jobs()[given["job"]], {}
-    for parameter, default in _defaults(job).items():
-        values = {option: given[option] for option in _options(parameter, default)}
-        is_settings = dataclasses.is_dataclass(default)
-        arguments |= {parameter: dataclasses.replace(default, **values)} if is_settings else values
+    job = all_jobs()[given["job"]]
+    arguments = {name: _chosen(name, default, given) for name, default in _defaults(job).items()}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketkin").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""Week numbers, and sets of weeks packed into the bits of one number."""
+"""Week numbers and windows of weeks."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from basketkin.settings import WeekWindow
 
 FIRST_MONDAY = datetime.date(1970, 1, 5)
-MAX_MASK_WEEKS = 62
 
 
 def week_of(moment: Column) -> Column:
@@ -20,15 +19,3 @@ def week_of(moment: Column) -> Column:
 
 def in_window(week: Column, window: WeekWindow) -> Column:
     return week.between(window.start, window.end) if window.length else F.lit(False)
-
-
-def week_mask(first: Column, last: Column, window: WeekWindow) -> Column:
-    """One bit for each week from `first` to `last`, which must both lie in the window."""
-    if window.length > MAX_MASK_WEEKS:
-        raise ValueError(f"A week mask holds {MAX_MASK_WEEKS} weeks, not {window.length}.")
-
-    def bit(week: Column) -> Column:
-        position = (week - F.lit(window.start)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    return bit(last + 1) - bit(first)

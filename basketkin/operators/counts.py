@@ -4,8 +4,9 @@ Purchases are sets: a product counts once per basket, customer, store and week h
 is scanned. The lines are first reduced to those four kinds of *holder*, each with its distinct
 products, and all three count tables are then sums over the holders.
 
-`by` names the columns that split the lines into independent models. Lines must have no null key
-and are read once per kind of holder, so pass a stored table rather than a long plan.
+`by` names the columns that split the lines into independent models. Lines must have no null key.
+`count_model` reads them once. The functions for single tables read them once per kind of holder,
+so give those a stored table rather than a long plan.
 """
 
 from __future__ import annotations
@@ -128,13 +129,12 @@ def purchase_holders(
     lines: DataFrame, by: Sequence[str] = (), kinds: Iterable[str] = tuple(HOLDER_KEYS)
 ) -> DataFrame:
     """The lines' holders of the given kinds in one table; keys of other kinds are null."""
-    baskets = basket_items(lines, by)
 
     def holders(kind: str) -> DataFrame:
         if kind == "customer":
-            return customer_holders(customer_profile(baskets, by))
+            return customer_holders(customer_profile(basket_items(lines, by), by))
         if kind == "basket":
-            return baskets.withColumn("kind", F.lit(kind))
+            return basket_items(lines, by).withColumn("kind", F.lit(kind))
         return product_sets(lines, [*by, *HOLDER_KEYS[kind]], kind)
 
     return union_all(map(holders, kinds))
@@ -188,7 +188,19 @@ def count_model(
     lines: DataFrame, by: Sequence[str] = (), min_customers: int = 1, tiling: Tiling | None = None
 ) -> CountModel:
     """All of stage 2, with a pair row wherever two products share `min_customers` customers."""
-    holders, sums = materialize_measured(purchase_holders(lines, by), **_count_kinds(TOTAL_COUNTS))
+    sold = F.collect_set(F.struct("product_id", "week_id", "store_id")).alias("sold")
+    baskets = lines.groupBy(*by, *HOLDER_KEYS["basket"]).agg(sold)
+    baskets, stored = materialize_measured(
+        baskets.withColumn("products", F.array_distinct("sold.product_id")), baskets=F.count("*")
+    )
+    sales = baskets.select(*by, F.inline("sold"))
+    customers = customer_holders(customer_profile(baskets, by))
+    coarser, sums = materialize_measured(
+        union_all([customers, purchase_holders(sales, by, ["week", "store"])]),
+        **_count_kinds(TOTAL_COUNTS),
+    )
+    sums["total_baskets"] = stored["baskets"]
+    holders = union_all([coarser, baskets.drop("sold").withColumn("kind", F.lit("basket"))])
     model = count_holders(holders, by, min_customers, tiling)
     if by:
         return model
@@ -200,8 +212,12 @@ def count_model(
 def total_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals table alone: distinct customers, baskets, weeks and stores."""
     visits = lines.select(*by, "customer_id", "basket_id", "week_id", "store_id").distinct()
-    counts = zip(HOLDER_KEYS.values(), TOTAL_COUNTS)
-    return visits.groupBy(*by).agg(*[F.count_distinct(*keys).alias(name) for keys, name in counts])
+    visits = materialize(visits)
+    holders = union_all(
+        visits.select(*by, *keys).distinct().select(*by, F.lit(kind).alias("kind"))
+        for kind, keys in HOLDER_KEYS.items()
+    )
+    return holder_totals(holders, by)
 
 
 def product_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketkin.functions.indexes import corrected_customers
-from basketkin.functions.sampling import uniform
+from basketkin.functions.sampling import bucket, uniform
 from basketkin.operators.cooccurrence import cooccurrence
-from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, product_sets
-from basketkin.operators.evidence import shelf_neighbours
+from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, STORES_BOTH, holders_per_product
 from basketkin.operators.grains import entity_numbers
-from basketkin.operators.reach import Reach, product_reach
 from basketkin.operators.relational import join_both_sides, union_all
-from basketkin.operators.tiling import Tiling, Workload
+from basketkin.operators.tiling import Workload
 from basketkin.sources.scratch import materialize, materialize_measured
 
 # 2^13 registers give a standard error of about 1.2%.
 SKETCH_SIZE_LOG2 = 13
-# Keeps the standard error of a sampled pair count below 0.7%.
-MIN_SAMPLED_PAIRS = 20_000
-MAX_SAMPLING_BLOCKS = 32
+# An error bound is this many standard errors, which about one estimate in 700 exceeds.
+_BOUND = 3.2
 
 
 def rolling_reach(dated: DataFrame, weeks: int = 13) -> DataFrame:
@@ -40,40 +38,48 @@ def rolling_reach(dated: DataFrame, weeks: int = 13) -> DataFrame:
     )
 
 
-def _sample_buyers(reach: Reach, buyers: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """About `buyers` customers of each product, and each product's counts with `sampled` added.
-
-    Every customer draws one number for all products, and a product keeps its lowest draws. So a
-    sampled buyer of a popular product is also in the sample of each rarer product they bought.
-    The sample's size depends on the catalogue, not on the number of customers.
-    """
-    chosen = uniform(F.col("customer_id"), seed) * F.col("customer_count") < buyers
-    sample = materialize(reach.purchases.join(reach.products, "product_id").where(chosen))
-    sizes = sample.groupBy("product_id", "customer_count").agg(F.count("*").alias("sampled"))
-    return sample, materialize(sizes)
-
-
 def _customers_both_estimate() -> Column:
     """The share of the more popular product's sample that bought the other, scaled up."""
     count_a, count_b = F.col("customer_count_a"), F.col("customer_count_b")
     sampled = F.when(count_a >= count_b, F.col("sampled_a")).otherwise(F.col("sampled_b"))
-    scaled = F.col("customers_both") * (F.greatest(count_a, count_b) / sampled)
+    scaled = F.col("customers_both") * F.try_divide(F.greatest(count_a, count_b), sampled)
     return F.least(F.zeroifnull(scaled), count_a, count_b)
 
 
 def estimate_similarity(
-    lines: DataFrame, min_percent: int = 1, buyers: int = 4096, seed: int = 0
+    lines: DataFrame, min_percent: int = 1, error: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """Similarity among the products that `min_percent` of customers bought, from sampled buyers.
 
-    Products with up to `buyers` customers are counted exactly.
+    With C common customers and M of the more popular product, the estimate of C is within
+    `error * sqrt(C * M)`. That takes `(3.2 / error) ** 2` buyers of each product, however many it
+    has. Every customer draws one number for all products and a product keeps its lowest draws, so
+    a sampled buyer of a popular product is also in the sample of each rarer one that they bought.
     """
-    reach = product_reach(lines)
-    popular = reach.products.where(100 * F.col("customer_count") >= min_percent * reach.customers)
-    sample, sizes = _sample_buyers(reach, buyers, seed)
-    pairs = shelf_neighbours(lines, reach, popular, sample)
+    keys = F.expr("stack(2, 'customer', customer_id, NULL, 'store', NULL, store_id)")
+    sets = lines.select("product_id", keys.alias("kind", "customer_id", "store_id"))
+    sets = sets.groupBy("kind", "customer_id", "store_id").agg(F.collect_set("product_id"))
+    is_customer = F.col("kind") == "customer"
+    sets, found = materialize_measured(
+        sets.toDF(*sets.columns[:-1], "products"), customers=F.count_if(is_customer)
+    )
+    counts = holders_per_product(sets).select("product_id", "customer_count", "store_count")
+    is_popular = 100 * F.col("customer_count") >= min_percent * found["customers"]
+    popular, size = materialize_measured(counts.where(is_popular), products=F.count("*"))
+
+    drawn = uniform(F.col("customer_id"), seed) * F.col("customer_count") < (_BOUND / error) ** 2
+    items = sets.withColumn("product_id", F.explode("products")).join(popular, "product_id")
+    sample = items.where(~is_customer | drawn).groupBy("kind", "customer_id", "store_id")
+    sample, held = materialize_measured(
+        sample.agg(F.collect_list("product_id").alias("products")),
+        items=F.zeroifnull(F.sum(F.size("products"))),
+    )
+    sampled = holders_per_product(sample).selectExpr("product_id", "customer_count AS sampled")
+    products = materialize(popular.join(sampled, "product_id"))
+    pairs = cooccurrence(sample, [STORES_BOTH, CUSTOMERS_BOTH], plan=Workload(**size, **held))
+    pairs = pairs.withColumn("total_customers", F.lit(found["customers"]))
     expected, observed = corrected_customers().as_double(), _customers_both_estimate()
-    return join_both_sides(pairs, sizes, ["sampled"], how="left").select(
+    return join_both_sides(pairs, products, products.columns[1:]).select(
         *PAIR,
         expected.alias("expected_customers"),
         observed.alias("customers_both_estimate"),
@@ -81,65 +87,55 @@ def estimate_similarity(
     )
 
 
-def overlapping_products(
-    lines: DataFrame, min_overlap: float = 0.15, buyers: int = 1024, seed: int = 0
-) -> DataFrame:
-    """The pairs whose common customers are about `min_overlap` or more of all their customers.
-
-    With the default number of sampled `buyers` the standard error is about 0.01, so set
-    `min_overlap` somewhat under the overlap that must not be missed.
-    """
-    sample, sizes = _sample_buyers(product_reach(lines), buyers, seed)
-    holders = materialize(product_sets(sample, ["customer_id"], "customer"))
-    pairs = cooccurrence(holders, [CUSTOMERS_BOTH])
-    both = _customers_both_estimate()
-    overlap = both / (F.col("customer_count_a") + F.col("customer_count_b") - both)
-    return (
-        join_both_sides(pairs, sizes, ["customer_count", "sampled"])
-        .select(*PAIR, overlap.alias("overlap_estimate"))
-        .where(F.col("overlap_estimate") >= min_overlap)
-    )
+def pair_sampling_rate(fewest_pairs: int, error: float) -> int:
+    """One pair in so many is enough to count at least `fewest_pairs` within a relative `error`."""
+    return 1 + math.floor(fewest_pairs * (error / _BOUND) ** 2)
 
 
 def pair_workload(
-    lines: DataFrame,
-    catalog: DataFrame,
-    levels: Mapping[str, str],
-    sampled_pairs: int = MIN_SAMPLED_PAIRS,
+    lines: DataFrame, catalog: DataFrame, levels: Mapping[str, str], error: float = 0.03
 ) -> DataFrame:
     """For products and each of `levels`: entities, pair increments, and about how many pairs.
 
-    Entities are hashed into m blocks and only pairs within a block are counted. That samples each
-    pair with probability 1/m, at 1/m of the work (Pagh and Tsourakakis, 2012). The widest history
-    gives a lower bound on the pairs, which sets m; so small tables are counted exactly.
+    Entities get one of m random colours and only pairs of one colour are counted. That samples
+    each pair with probability 1/m, at 1/m of the work (Pagh and Tsourakakis, 2012). The relative
+    `error` sets m, from a lower bound on the pairs: each entity has at least as many partners as
+    its widest buyer has other entities.
     """
     grains = {"product": "product_id", **levels}
-    sold = lines.select("product_id").distinct().join(catalog, "product_id", "left")
-    products, entities = materialize_measured(
-        entity_numbers(sold, grains),
-        **{grain: F.count_if(F.col(grain) == F.col("product_id")) for grain in grains},
+    purchases = materialize(lines.select("customer_id", "product_id").distinct())
+    sold = purchases.select("product_id").distinct().join(catalog, "product_id", "left")
+    histories = (
+        purchases.join(materialize(entity_numbers(sold, grains)), "product_id")
+        .groupBy("customer_id")
+        .agg(*[F.collect_set(grain).alias(grain) for grain in grains])
     )
-    purchases = lines.select("customer_id", "product_id").distinct().join(products, "product_id")
-    widths = {grain: F.size(grain).cast("bigint") for grain in grains}
-    pairs = {grain: F.shiftright(width * (width - 1), 1) for grain, width in widths.items()}
-    histories, sizes = materialize_measured(
-        purchases.groupBy("customer_id").agg(*[F.collect_set(g).alias(g) for g in grains]),
-        **{g: F.struct(F.sum(widths[g]), F.sum(pairs[g]), F.max(pairs[g])) for g in grains},
+    histories = materialize(histories.unpivot("customer_id", list(grains), "grain", "products"))
+    others = (F.size("products") - 1).alias("others")
+    entities = (
+        histories.select("grain", others, F.explode("products").alias("entity"))
+        .groupBy("grain", "entity")
+        .agg(F.count("*").alias("items"), F.sum("others").alias("met"), F.max("others").alias("most"))
     )
-    cores = lines.sparkSession.sparkContext.defaultParallelism
+    figures = entities.groupBy("grain").agg(F.count("*"), *map(F.sum, ("items", "met", "most")))
+    sizes = {grain: rest for grain, *rest in figures.collect()}
 
     def workload(grain: str) -> DataFrame:
-        items, increments, at_least = (size or 0 for size in sizes[grain])
-        one_in = max(1, min(at_least // sampled_pairs, MAX_SAMPLING_BLOCKS))
-        work = Workload(entities[grain], items, partners=2 * increments + items)
-        tiling = Tiling.sampling(work, cores, one_in)
-        holders = histories.select(F.lit("customer").alias("kind"), F.col(grain).alias("products"))
-        scale = tiling.blocks if tiling.diagonal_only else 1
-        return cooccurrence(holders, [CUSTOMERS_BOTH], plan=tiling).agg(
+        count, items, meetings, partners = sizes.get(grain, (0, 0, 0, 0))
+        colours = pair_sampling_rate(partners // 2, error)
+        own = histories.where(F.col("grain") == grain).withColumn("entity", F.explode("products"))
+        holders = (
+            own.groupBy("customer_id", bucket(F.col("entity"), colours).alias("colour"))
+            .agg(F.lit("customer").alias("kind"), F.collect_list("entity").alias("products"))
+            .where(F.size("products") > 1)
+        )
+        per_colour = math.ceil(meetings / colours**2 + items / colours)
+        work = Workload(math.ceil(count / colours), items, per_colour, 1 / colours)
+        return cooccurrence(holders, [CUSTOMERS_BOTH], ["colour"], plan=work).agg(
             F.lit(grain).alias("grain"),
-            F.lit(entities[grain]).cast("bigint").alias("n_entities"),
-            F.lit(increments).cast("bigint").alias("customer_pair_rows"),
-            (F.count("*") * scale).alias("distinct_pairs_estimate"),
+            F.lit(count).cast("bigint").alias("n_entities"),
+            F.lit(meetings // 2).cast("bigint").alias("customer_pair_rows"),
+            (F.count("*") * colours).alias("distinct_pairs_estimate"),
         )
 
     return union_all(map(workload, grains))

@@ -51,8 +51,9 @@ class ScreenedExtracts:
 
 def screen_extracts(raw: DataFrame) -> ScreenedExtracts:
     """Accept or refuse each file as a whole. A line that was delivered twice counts once."""
-    parsed = parse_extract_lines(raw.where(is_data_line()).distinct())
-    parsed = materialize(parsed.withColumn("line_text", F.when(~F.col("good"), F.col("line_text"))))
+    parsed = parse_extract_lines(raw.where(is_data_line()))
+    narrow = parsed.withColumn("line_text", F.when(~F.col("good"), F.col("line_text")))
+    parsed = materialize(narrow.distinct())
     quarantine = parsed.where(~F.col("good")).select(*LINE_KEY, "line_text")
     refused = materialize(
         quarantine.groupBy("file_name").agg(

@@ -139,6 +139,31 @@ def prepare_lines(
     return settled.within(settled.span.opening(skip, weeks))
 
 
+def order_lines(
+    orders: DataFrame,
+    items: DataFrame,
+    order_key: str,
+    columns: SalesColumns,
+    skip: int = 1,
+    weeks: int = WEEKS_PER_YEAR,
+) -> DataFrame:
+    """Stage 1 for an order book: one row of `orders` per basket has its customer and its date.
+
+    Orders are settled and cut to the window before any line is joined to them.
+    """
+    items = items.withColumn("basket_id", F.col(columns.basket))
+    stores = items.groupBy("basket_id").agg(F.max(columns.store).alias("store_id"))
+    dated = orders.select(order_key, columns.customer, week_of(F.col(columns.date)))
+    baskets, span = materialize_measured(
+        dated.toDF("basket_id", "customer_id", "week_id").join(stores, "basket_id"),
+        start=F.min("week_id"),
+        end=F.max("week_id"),
+    )
+    kept = filter_week_window(baskets, WeekWindow(**span).opening(skip, weeks)).dropna()
+    products = items.select("basket_id", F.col(columns.product).alias("product_id"))
+    return products.join(kept, "basket_id").select(*LINE_COLUMNS)
+
+
 def at_grain(
     lines: DataFrame, catalog: DataFrame, level: str, key: str = "product_id"
 ) -> DataFrame:

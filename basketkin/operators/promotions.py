@@ -1,12 +1,14 @@
-"""What prices and promotions do to related products, and to the scores themselves."""
+"""What promotions do to related products, and to the scores themselves."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.functions.relations import is_substitute
-from basketkin.functions.weeks import in_window, week_mask
+from basketkin.functions.relations import is_complement, is_substitute
+from basketkin.functions.weeks import in_window
 from basketkin.kernels.tiles import Tally
 from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import (
@@ -26,26 +28,46 @@ from basketkin.sources.scratch import materialize
 
 PRICE_CUT = "price_cut"
 LINK_SAVE = "link_save"
-NEGLIGIBLE_SLOPE = 1e-6
-
-
-def _own_week(window: WeekWindow) -> Column:
-    return week_mask(F.col("week_id"), F.col("week_id"), window)
+_CUT = ("product_id", "start_week", "end_week")
+_RELATIONS = {"substitute": is_substitute, "complement": is_complement}
 
 
-def _baskets_by_weeks(lines: DataFrame, key: str, window: WeekWindow) -> DataFrame:
-    """Per key and set of `weeks`, the `baskets` whose lines fall in exactly those weeks.
+def _baskets_by_weeks(lines: DataFrame, key: str) -> DataFrame:
+    """Per key and list of `weeks`, the `baskets` whose lines fall in exactly those weeks.
 
     A basket can span weeks, so weekly counts cannot be added up over a period. These can.
     """
     basket = dict.fromkeys([key, *HOLDER_KEYS["basket"]])
-    spans = lines.groupBy(*basket).agg(F.bit_or(_own_week(window)).alias("weeks"))
+    spans = lines.groupBy(*basket).agg(F.sort_array(F.collect_set("week_id")).alias("weeks"))
     return spans.groupBy(key, "weeks").agg(F.count("*").alias("baskets"))
 
 
-def _baskets_in(weeks: Column) -> Column:
-    overlaps = F.col("weeks").bitwiseAND(weeks) != 0
-    return F.sum(F.when(overlaps, F.col("baskets")).otherwise(0))
+def _baskets_with(wanted_week: Callable[[Column], Column]) -> Column:
+    return F.sum(F.when(F.exists("weeks", wanted_week), F.col("baskets")).otherwise(0))
+
+
+def _base_start() -> Column:
+    return F.expr("start_week - (end_week - start_week + 1)")
+
+
+def _is_before(week: Column) -> Column:
+    return week.between(_base_start(), F.col("start_week") - 1)
+
+
+def _is_during(week: Column) -> Column:
+    return week.between(F.col("start_week"), F.col("end_week"))
+
+
+def _is_unlinked(week: Column) -> Column:
+    return F.find_in_set(week.cast("string"), "linked") == 0
+
+
+def price_cuts(promotions: DataFrame, window: WeekWindow) -> DataFrame:
+    """The distinct price cuts that lie in the window together with as many weeks before them."""
+    start, end = F.col("start_week"), F.col("end_week")
+    fits = F.when(in_window(start, window) & in_window(end, window), _base_start() >= window.start)
+    cuts = promotions.where((F.col("mechanic") == PRICE_CUT) & (start <= end) & fits)
+    return cuts.select(*_CUT).distinct()
 
 
 def price_cut_effects(
@@ -54,32 +76,62 @@ def price_cut_effects(
     scores: DataFrame,
     promotions: DataFrame,
     cutoffs: Cutoffs = Cutoffs(),
+    relation: str = "substitute",
 ) -> DataFrame:
-    """Per price cut and substitute, its baskets during the cut and in as many weeks before."""
-    start, end = F.col("start_week"), F.col("end_week")
-    base_start = start - (end - start + 1)
-    fits = F.when(in_window(start, window) & in_window(end, window), base_start >= window.start)
-    cuts = promotions.where((F.col("mechanic") == PRICE_CUT) & (start <= end) & fits)
-    cut = ["product_id", "start_week", "end_week"]
-    substitutes = scores.where(is_substitute(cutoffs)).select(*PAIR)
-    cases = cuts.select(*cut).distinct()
-    cases = materialize(cases.join(substitutes.toDF("product_id", "substitute_id"), "product_id"))
-    rival_lines = lines.withColumnRenamed("product_id", "substitute_id").join(
-        cases, "substitute_id", "left_semi"
-    )
+    """Per price cut and substitute or complement, its baskets then and in as many weeks before."""
+    partner = f"{relation}_id"
+    partners = scores.where(_RELATIONS[relation](cutoffs)).select(*PAIR).toDF("product_id", partner)
+    cases = materialize(price_cuts(promotions, window).join(partners, "product_id"))
+    partner_lines = lines.withColumnRenamed("product_id", partner).join(cases, partner, "left_semi")
     return (
-        cases.join(_baskets_by_weeks(rival_lines, "substitute_id", window), "substitute_id", "left")
-        .groupBy(*cut, "substitute_id")
+        cases.join(_baskets_by_weeks(partner_lines, partner), partner, "left")
+        .groupBy(*_CUT, partner)
         .agg(
-            _baskets_in(week_mask(base_start, start - 1, window)).alias("baskets_before"),
-            _baskets_in(week_mask(start, end, window)).alias("baskets_during"),
+            _baskets_with(_is_before).alias("baskets_before"),
+            _baskets_with(_is_during).alias("baskets_during"),
         )
         .withColumn("basket_ratio", F.try_divide("baskets_during", "baskets_before"))
     )
 
 
+def price_cut_revenue(
+    revenue: DataFrame,
+    window: WeekWindow,
+    scores: DataFrame,
+    promotions: DataFrame,
+    cutoffs: Cutoffs = Cutoffs(),
+) -> DataFrame:
+    """Per price cut, how the `weekly_revenue` of its product, substitutes and complements changed.
+
+    A change is the revenue during the cut less that in as many weeks before it.
+    """
+    cuts = materialize(price_cuts(promotions, window))
+    partners = union_all(
+        scores.where(is_related(cutoffs)).select(*PAIR, F.lit(relation).alias("relation"))
+        for relation, is_related in _RELATIONS.items()
+    ).toDF("product_id", "partner", "relation")
+    own = cuts.withColumns({"partner": F.col("product_id"), "relation": F.lit("own")})
+    week, cents = F.col("week_id"), F.col("revenue_cents")
+    change = F.when(_is_during(week), cents).when(_is_before(week), -cents).otherwise(0)
+    changes = (
+        materialize(union_all([own, cuts.join(partners, "product_id")]))
+        .join(revenue.withColumnRenamed("product_id", "partner"), "partner", "left")
+        .groupBy(*_CUT, "partner", "relation")
+        .agg(F.sum(change).alias("change"))
+    )
+    kind = F.col("relation")
+    return changes.groupBy(*_CUT).agg(
+        *[F.count_if(kind == relation).alias(f"n_{relation}s") for relation in _RELATIONS],
+        *[
+            F.sum(F.when(kind == name, F.col("change")).otherwise(0)).alias(f"{name}_change_cents")
+            for name in ("own", *_RELATIONS)
+        ],
+        F.sum("change").alias("net_change_cents"),
+    )
+
+
 def linked_pairs(promotions: DataFrame, window: WeekWindow) -> DataFrame:
-    """The pairs that a link-save promotion rewarded together, with a mask of the `linked` weeks."""
+    """The pairs that a link-save promotion rewarded together, with their `linked` weeks as text."""
     first = F.greatest("start_week", F.lit(window.start))
     last = F.least("end_week", F.lit(window.end))
     weekly = promotions.where(
@@ -87,7 +139,8 @@ def linked_pairs(promotions: DataFrame, window: WeekWindow) -> DataFrame:
     ).select("promo_id", "product_id", F.explode(F.sequence(first, last)).alias("week_id"))
     offers = materialize(product_sets(weekly, ["promo_id", "week_id"], "offer"))
     links = cooccurrence(offers, [Tally("offers", "offer")], by=["week_id"])
-    return links.groupBy(*PAIR).agg(F.bit_or(_own_week(window)).alias("linked"))
+    weeks = F.sort_array(F.collect_list("week_id")).cast("array<string>")
+    return links.groupBy(*PAIR).agg(F.array_join(weeks, ",").alias("linked"))
 
 
 def role_outside_links(
@@ -107,17 +160,14 @@ def role_outside_links(
     links = materialize(linked_pairs(promotions, window))
     links = materialize(pairs.select(*PAIR, "role_index").join(links, list(PAIR)))
     members = links.select(*by, F.explode(F.array(*PAIR)).alias("product_id")).distinct()
-    remaining = materialize(
-        lines.join(materialize(members), "product_id").where(
-            _own_week(window).bitwiseAND(F.col("linked")) == 0
-        )
-    )
+    own_lines = lines.join(materialize(members), "product_id")
+    remaining = materialize(own_lines.where(_is_unlinked(F.col("week_id"))))
     all_baskets = (
         remaining.select(*by, "customer_id")
         .distinct()
-        .join(_baskets_by_weeks(lines, "customer_id", window), "customer_id")
+        .join(_baskets_by_weeks(lines, "customer_id"), "customer_id")
         .groupBy(*by, "customer_id")
-        .agg(_baskets_in(F.bitwise_not("linked")).alias("n_baskets"))
+        .agg(_baskets_with(_is_unlinked).alias("n_baskets"))
     )
     profiles = customer_profile(basket_items(remaining, by), by).drop("n_baskets")
     holders = union_all(
@@ -129,46 +179,6 @@ def role_outside_links(
     outside = score_pairs(count_holders(materialize(holders), by), limits).select(
         *by, *PAIR, F.col("role_index").alias("role_outside")
     )
-    linked_weeks = F.bit_count("linked").cast("bigint").alias("linked_weeks")
+    linked_weeks = F.size(F.split("linked", ",")).cast("bigint").alias("linked_weeks")
     compared = links.join(outside, [*by, *PAIR], "left")
     return compared.select(*PAIR, linked_weeks, "role_index", "role_outside")
-
-
-def cross_elasticities(
-    sales: DataFrame,
-    price: str,
-    scores: DataFrame,
-    min_weeks: int = 10,
-    cutoffs: Cutoffs = Cutoffs(),
-) -> DataFrame:
-    """Per substitute pair, the slope of ln(baskets of `product_b`) on ln(price of `product_a`).
-
-    `sales` are dated lines, anonymous ones included. A week's price is the lowest one paid, which
-    shows a promotion even if it did not run all week; free items do not set a price.
-    """
-    weekly = materialize(
-        sales.groupBy("product_id", "week_id").agg(
-            F.min(F.when(F.col(price) > 0, F.col(price))).alias("price"),
-            F.count_distinct("basket_id").alias("demand"),
-        )
-    )
-    prices = weekly.select(F.col("product_id").alias("product_a"), "week_id", "price").dropna()
-    demands = weekly.select(F.col("product_id").alias("product_b"), "week_id", "demand")
-    slope = F.col("slope")
-    return (
-        materialize(scores.where(is_substitute(cutoffs)).select(*PAIR))
-        .join(prices, "product_a")
-        .join(demands, ["product_b", "week_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_weeks"),
-            (F.min("price") < F.max("price")).alias("price_moved"),
-            F.regr_slope(F.ln("demand"), F.ln("price")).alias("slope"),
-        )
-        .where(F.col("price_moved") & (F.col("n_weeks") >= min_weeks))
-        .select(
-            *PAIR,
-            "n_weeks",
-            F.when(F.abs(slope) < NEGLIGIBLE_SLOPE, 0.0).otherwise(slope).alias("elasticity"),
-        )
-    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basketkin.operators import customers, extracts, quality, sensitivity
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import Limits
-from basketkin.sources.outputs import commit_to
+from basketkin.settings import Limits, ModelSettings
+from basketkin.sources.outputs import OutputFolder
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def sales_drop_funnel(spark: SparkSession, data_dir: str, output: str | None = N
     """Account for every till line, kept or dropped; the dropped ones are stored as `quarantine`."""
     retailer = Retailer(spark, data_dir)
     labelled = quality.label_outcomes(retailer.table("store_sales"), retailer.table("date_dim"))
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("quarantine", labelled.where(F.col("outcome") != "kept"))
+    dropped = labelled.where(F.col("outcome") != "kept")
+    OutputFolder(spark, retailer.output(output)).save("quarantine", dropped)
     return quality.outcome_funnel(labelled)
 
 
@@ -46,6 +46,8 @@ def scoring_row_counts(spark: SparkSession, data_dir: str, limits: Limits = Limi
     return sensitivity.scoring_funnel(Retailer(spark, data_dir).stored_counts(), limits)
 
 
-def outsized_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def outsized_customers(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Find the house cards and trade accounts that dominate the baskets or the pair work."""
-    return customers.outsized_customers(Retailer(spark, data_dir).purchase_lines)
+    return customers.outsized_customers(Retailer(spark, data_dir, settings).purchase_lines)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from basketkin.operators import counts, evidence
 from basketkin.plans.inputs import Retailer
+from basketkin.settings import ModelSettings
 
 
-def total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The model's window, and its numbers of customers, baskets, weeks and stores."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     return counts.total_counts(retailer.purchase_lines).select(
         F.lit(retailer.window.start).cast("bigint").alias("start_week"),
         F.lit(retailer.window.end).cast("bigint").alias("end_week"),
@@ -19,27 +22,40 @@ def total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_product_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Customers, baskets, weeks and stores per product; zeros for listed ones that did not sell."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     return counts.fill_catalog(counts.product_counts(retailer.lines), retailer.catalog())
 
 
-def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profiles(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Each customer's year as one row: their baskets in all, and per product."""
-    return counts.customer_profile(counts.basket_items(Retailer(spark, data_dir).purchase_lines))
+    return counts.customer_profile(counts.basket_items(Retailer(spark, data_dir, settings).purchase_lines))
 
 
-def product_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_presence(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The weeks and stores in which each product sold, which underlie both corrections."""
-    return counts.product_presence(Retailer(spark, data_dir).lines)
+    return counts.product_presence(Retailer(spark, data_dir, settings).lines)
 
 
-def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_pair_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """How often two products share a basket, and for how many customers."""
-    return evidence.bought_together(Retailer(spark, data_dir).purchase_lines)
+    return evidence.bought_together(Retailer(spark, data_dir, settings).purchase_lines)
 
 
-def absent_expected_pairs(spark: SparkSession, data_dir: str, expected_over: int = 5) -> DataFrame:
+def absent_expected_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    expected_over: int = 5,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Opposites that the scores leave out: no common customer, although several were expected."""
-    return evidence.absent_pairs(Retailer(spark, data_dir).lines, expected_over)
+    return evidence.absent_pairs(Retailer(spark, data_dir, settings).lines, expected_over)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basketkin.operators import estimates
 from basketkin.operators.counts import BY_MODEL
 from basketkin.operators.customers import history_sizes, sample_customers
+from basketkin.operators.overlap import overlapping_products
 from basketkin.operators.uncertainty import index_intervals
 from basketkin.plans.inputs import GRAINS, Retailer
-from basketkin.sources.outputs import commit_to
+from basketkin.settings import ModelSettings
+from basketkin.sources.outputs import OutputFolder
 
 
 def approx_rolling_product_reach(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
@@ -17,23 +19,40 @@ def approx_rolling_product_reach(spark: SparkSession, data_dir: str, weeks: int
     return estimates.rolling_reach(Retailer(spark, data_dir).dated_sales(), weeks)
 
 
-def approx_similarity_index(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
-    """Estimate similarity among widely bought products from a fixed-size sample of their buyers."""
-    return estimates.estimate_similarity(Retailer(spark, data_dir).lines, min_percent)
+def approx_similarity_index(
+    spark: SparkSession,
+    data_dir: str,
+    min_percent: int = 1,
+    error: float = 0.05,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Estimate similarity among widely bought products from a sample of their buyers."""
+    lines = Retailer(spark, data_dir, settings).purchase_lines
+    return estimates.estimate_similarity(lines, min_percent, error)
 
 
 def approx_shared_customer_pairs(
-    spark: SparkSession, data_dir: str, min_overlap: float = 0.15
+    spark: SparkSession,
+    data_dir: str,
+    min_overlap: float = 0.2,
+    error: float = 0.05,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Search the whole range for products bought by largely the same customers."""
-    return estimates.overlapping_products(Retailer(spark, data_dir).purchase_lines, min_overlap)
+    lines = Retailer(spark, data_dir, settings).purchase_lines
+    return overlapping_products(lines, min_overlap, error)
 
 
-def approx_pair_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pair_table_size(
+    spark: SparkSession,
+    data_dir: str,
+    error: float = 0.03,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Size a run before paying for it: the pair work and the pair table at each grain."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     levels = {grain: GRAINS[grain] for grain in ("brand", "section", "category")}
-    return estimates.pair_workload(retailer.lines, retailer.catalog(), levels)
+    return estimates.pair_workload(retailer.purchase_lines, retailer.catalog(), levels, error)
 
 
 def approx_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +66,20 @@ def sample_customer_histories(
     output: str | None = None,
     fraction: float = 0.1,
     seed: int = 0,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Store the whole histories of a repeatable sample of customers, as input for a trial run."""
-    retailer = Retailer(spark, data_dir)
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("lines", sample_customers(retailer.purchase_lines, fraction, seed))
-    return history_sizes(commit.read("lines"))
+    retailer = Retailer(spark, data_dir, settings)
+    sample = sample_customers(retailer.purchase_lines, fraction, seed)
+    return history_sizes(OutputFolder(spark, retailer.output(output)).save("lines", sample))
 
 
 def index_confidence_intervals(
-    spark: SparkSession, data_dir: str, confidence: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    confidence: float = 0.95,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Give both indexes of each pair an interval, by resampling customers."""
-    return index_intervals(Retailer(spark, data_dir).lines, confidence)
+    lines = Retailer(spark, data_dir, settings).lines
+    return index_intervals(lines, confidence, limits=settings.limits, cutoffs=settings.cutoffs)

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from basketkin.operators.counts import BY_MODEL, CountModel, count_model
-from basketkin.operators.prepare import SettledSales, attach_week, scan_sales, settle_sales
+from basketkin.operators.prepare import (
+    SettledSales,
+    attach_week,
+    scan_sales,
+    settle_sales,
+    week_span,
+)
 from basketkin.operators.ranging import delisted_products
 from basketkin.operators.scoring import score_model, score_pairs
-from basketkin.settings import Limits, WeekWindow
+from basketkin.settings import ModelSettings, SalesColumns, WeekWindow
+from basketkin.sources.models import COUNT_TABLES, load_counts
+from basketkin.sources.outputs import OutputFolder
 from basketkin.sources.scratch import materialize, scratch_folder
 from basketkin.sources.warehouse import Warehouse
 
@@ -23,22 +32,33 @@ GRAINS = {
 }
 
 
+@dataclass(frozen=True)
 class Retailer(Warehouse):
-    """A warehouse with the first year of its sales and its stored models, at default settings."""
+    """A warehouse with a year of its sales and its stored models."""
+
+    settings: ModelSettings = ModelSettings()
 
     def output(self, chosen: str | None) -> str:
         return str(chosen) if chosen else scratch_folder(self.spark, "output")
 
     def dated_sales(self, keep: Sequence[str] = ()) -> DataFrame:
-        return attach_week(scan_sales(self.table("store_sales"), keep=keep), self.table("date_dim"))
+        columns = self.settings.columns
+        return attach_week(scan_sales(self.sales(), columns, keep), self.calendar(), columns)
+
+    def sales(self) -> DataFrame:
+        return self.table("store_sales", declared=self.settings.columns == SalesColumns())
+
+    def calendar(self) -> DataFrame:
+        return self.table("date_dim", declared=self.settings.columns == SalesColumns())
 
     @cached_property
     def settled(self) -> SettledSales:
         return settle_sales(self.dated_sales())
 
-    @property
+    @cached_property
     def window(self) -> WeekWindow:
-        return self.settled.span.opening()
+        span = self.settled.span if "settled" in vars(self) else week_span(self.dated_sales())
+        return span.opening(self.settings.skip_weeks, self.settings.weeks)
 
     @property
     def purchase_lines(self) -> DataFrame:
@@ -52,23 +72,29 @@ class Retailer(Warehouse):
 
     def year_pairs(self) -> DataFrame:
         """Every scored pair of the year, once."""
-        return score_pairs(count_model(self.lines))
+        return score_pairs(count_model(self._lines_at_hand()), self.settings.limits)
 
     @cached_property
     def related_counts(self) -> CountModel:
         """The year's counts without the pairs that cannot turn out similar.
 
         With no more common customers than the limit, a pair is either too thin to score or was
-        expected to have more. Most pairs are like that, and they never leave their tile.
+        expected to have more, and so scores below 100. Most pairs are like that, and unless the
+        cut-off is lower they never leave their tile.
         """
-        return count_model(self.lines, min_customers=Limits().similarity_customers + 1)
+        limits, cutoffs = self.settings.limits, self.settings.cutoffs
+        fewest = limits.similarity_customers + 1 if cutoffs.similarity >= 100 else 1
+        return count_model(self._lines_at_hand(), min_customers=max(fewest, 1))
 
     def related_scores(self) -> DataFrame:
         """The year's scores in both directions, complete for all similar pairs."""
-        return score_model(self.related_counts)
+        return score_model(self.related_counts, self.settings.limits)
 
     def stored_counts(self) -> CountModel:
-        tables = [self.table(f"model_{name}") for name in ("totals", "products", "pairs")]
+        """The warehouse's model tables or, in the output folder of a counting job, that job's."""
+        if OutputFolder(self.spark, self.folder).tables.keys() >= set(COUNT_TABLES):
+            return load_counts(self.spark, self.folder)
+        tables = [self.table(f"model_{name}") for name in COUNT_TABLES]
         return CountModel(*tables, by=BY_MODEL)
 
     def stored_pairs(self) -> DataFrame:
@@ -84,3 +110,7 @@ class Retailer(Warehouse):
 
     def delisted(self) -> DataFrame:
         return delisted_products(self.catalog())
+
+    def _lines_at_hand(self) -> DataFrame:
+        """The stored lines if the job has needed them, or else their plan."""
+        return self.lines if "lines" in vars(self) else self.purchase_lines

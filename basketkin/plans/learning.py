@@ -15,8 +15,9 @@ from basketkin.learning.space import distance_matrix, principal_coordinates
 from basketkin.operators.counts import PAIR
 from basketkin.operators.scoring import mirror_pairs
 from basketkin.plans.inputs import Retailer
-from basketkin.sources.outputs import commit_to
-from basketkin.sources.scratch import materialize
+from basketkin.settings import ModelSettings
+from basketkin.sources.outputs import OutputFolder
+from basketkin.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -28,53 +29,68 @@ def product_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_matrix(Retailer(spark, data_dir).stored_scores())
 
 
-def product_coordinates(spark: SparkSession, data_dir: str, dims: int = 10) -> DataFrame:
+def product_coordinates(
+    spark: SparkSession, data_dir: str, dims: int = 10, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Place each product in a space of few dimensions, by the principal components of distance."""
-    return principal_coordinates(mirror_pairs(Retailer(spark, data_dir).year_pairs()), dims)
+    return principal_coordinates(mirror_pairs(Retailer(spark, data_dir, settings).year_pairs()), dims)
 
 
-def product_hierarchy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def product_hierarchy(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Learn and store a three-level product hierarchy by clustering the coordinates."""
-    with commit_to(spark, Retailer(spark, data_dir).output(output)) as commit:
-        commit.replace("hierarchy", nested_groups(product_coordinates(spark, data_dir)))
-    return commit.read("hierarchy")
+    folder = OutputFolder(spark, Retailer(spark, data_dir, settings).output(output))
+    with scratch_scope():
+        coordinates = product_coordinates(spark, data_dir, settings=settings)
+        return folder.save("hierarchy", nested_groups(coordinates))
 
 
 def infer_product_category(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Predict each product's category from buying behaviour, to fill gaps and find misfiles.
 
     The accuracy is logged, and stored with the predictions as the folder's `report` note.
     """
-    retailer = Retailer(spark, data_dir)
-    predictions = infer_categories(mirror_pairs(retailer.year_pairs()), retailer.catalog())
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("categories", predictions)
-        commit.notes["report"] = category_accuracy(commit.read("categories"))
-    logger.info("Category predictions: %s", commit.notes["report"])
-    return commit.read("categories")
+    retailer = Retailer(spark, data_dir, settings)
+    folder = OutputFolder(spark, retailer.output(output))
+    with scratch_scope():
+        scores = mirror_pairs(retailer.year_pairs())
+        stored = folder.save("categories", infer_categories(scores, retailer.catalog()))
+    folder.note(report=category_accuracy(stored))
+    logger.info("Category predictions: %s", folder.notes["report"])
+    return stored
 
 
 def predict_thin_similarity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Estimate similarity for pairs with too little data, and for a held-out fifth of the rest.
 
     The held-out error is logged, and stored with the predictions as the folder's `report` note.
     """
-    retailer, similarity = Retailer(spark, data_dir), F.col("similarity_index")
+    retailer, similarity = Retailer(spark, data_dir, settings), F.col("similarity_index")
     fold = sum(F.col(side) % FOLDS for side in PAIR) % FOLDS
     kind = (
         F.when(similarity == TOO_THIN, "thin")
         .when((similarity >= 0) & (fold == 0), "held_out")
         .when(similarity >= 0, "training")
     )
-    pairs = materialize(retailer.year_pairs().select(*PAIR, kind.alias("kind"), similarity))
-    model = fit_similarity(pairs.where(F.col("kind") == "training"))
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("predictions", model.predict(pairs.where(F.col("kind") != "training")))
-        held_out = commit.read("predictions").where(F.col("kind") == "held_out")
-        commit.notes["report"] = model.errors(held_out)
-    logger.info("Similarity predictions: %s", commit.notes["report"])
-    return commit.read("predictions")
+    folder = OutputFolder(spark, retailer.output(output))
+    with scratch_scope():
+        pairs = materialize(retailer.year_pairs().select(*PAIR, kind.alias("kind"), similarity))
+        model = fit_similarity(pairs.where(F.col("kind") == "training"))
+        stored = folder.save("predictions", model.predict(pairs.where(F.col("kind") != "training")))
+        folder.note(report=model.errors(stored.where(F.col("kind") == "held_out")))
+    logger.info("Similarity predictions: %s", folder.notes["report"])
+    return stored

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketkin.graph import bundles, communities, components, flow, picture
 from basketkin.operators.counts import BY_MODEL
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import Cutoffs
-from basketkin.sources.outputs import commit_to
+from basketkin.settings import Cutoffs, ModelSettings
+from basketkin.sources.outputs import OutputFolder
 
 
 def affinity_graph_export(
@@ -17,10 +17,9 @@ def affinity_graph_export(
     """Export the similarity graph's `nodes` and `edges` as JSON, and return the nodes."""
     retailer = Retailer(spark, data_dir)
     graph = picture.affinity_graph(retailer.stored_pairs(), retailer.catalog(), BY_MODEL, cutoffs)
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("nodes", graph.nodes, format="json", ignoreNullFields=False)
-        commit.replace("edges", graph.edges, format="json")
-    return commit.read("nodes")
+    folder = OutputFolder(spark, retailer.output(output))
+    folder.write({"nodes": graph.nodes, "edges": graph.edges}, format="json", ignoreNullFields=False)
+    return folder.read("nodes")
 
 
 def affinity_backbone(
@@ -30,9 +29,15 @@ def affinity_backbone(
     return picture.backbone(Retailer(spark, data_dir).stored_pairs(), BY_MODEL, cutoffs)
 
 
-def affinity_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
+def affinity_communities(
+    spark: SparkSession,
+    data_dir: str,
+    resolution: float = 1.0,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Split the year's similarity graph into densely linked communities, to colour the picture."""
-    return communities.communities(Retailer(spark, data_dir).related_scores(), resolution)
+    scores = Retailer(spark, data_dir, settings).related_scores()
+    return communities.communities(scores, resolution, cutoffs=settings.cutoffs)
 
 
 def substitute_groups(

@@ -4,28 +4,99 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketkin.operators import prices
 from basketkin.operators.prepare import filter_week_window
-from basketkin.operators.promotions import cross_elasticities, price_cut_effects, role_outside_links
+from basketkin.operators.promotions import price_cut_effects, price_cut_revenue, role_outside_links
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import SalesColumns
+from basketkin.settings import ModelSettings
+from basketkin.sources.scratch import materialize
 
 
-def promotion_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a product's price cut changed the baskets of its substitutes."""
-    retailer = Retailer(spark, data_dir)
+def _partner_baskets(retailer: Retailer, relation: str) -> DataFrame:
+    lines, scores, cutoffs = retailer.lines, retailer.related_scores(), retailer.settings.cutoffs
     promotions = retailer.table("promotions")
-    return price_cut_effects(retailer.lines, retailer.window, retailer.related_scores(), promotions)
+    return price_cut_effects(lines, retailer.window, scores, promotions, cutoffs, relation)
+
+
+def _year_sales(retailer: Retailer, *keep: str) -> DataFrame:
+    return filter_week_window(retailer.dated_sales(keep), retailer.window)
+
+
+def _demand(retailer: Retailer) -> DataFrame:
+    price = retailer.settings.columns.price
+    return prices.weekly_demand(_year_sales(retailer, price), price)
+
+
+def _revenue(retailer: Retailer) -> DataFrame:
+    factors = retailer.settings.columns.quantity, retailer.settings.columns.price
+    return prices.weekly_revenue(_year_sales(retailer, *factors), *factors)
+
+
+def promotion_cannibalisation(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """How a product's price cut changed the baskets of its substitutes."""
+    return _partner_baskets(Retailer(spark, data_dir, settings), "substitute")
 
 
-def role_outside_link_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_halo(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """How a product's price cut changed the baskets of its complements."""
+    return _partner_baskets(Retailer(spark, data_dir, settings), "complement")
+
+
+def promotion_net_revenue(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Judge each price cut by its product's revenue, with that of substitutes and complements."""
+    retailer = Retailer(spark, data_dir, settings)
+    scores, promotions = materialize(retailer.related_scores()), retailer.table("promotions")
+    revenue = _revenue(retailer)
+    return price_cut_revenue(revenue, retailer.window, scores, promotions, settings.cutoffs)
+
+
+def role_outside_link_promotions(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Tell true complements from pairs bought together only because of a link-save promotion."""
-    retailer = Retailer(spark, data_dir)
-    promotions = retailer.table("promotions")
-    return role_outside_links(retailer.lines, retailer.window, retailer.year_pairs(), promotions)
+    retailer = Retailer(spark, data_dir, settings)
+    lines, pairs, promotions = retailer.lines, retailer.year_pairs(), retailer.table("promotions")
+    return role_outside_links(lines, retailer.window, pairs, promotions, settings.limits)
 
 
-def cross_price_elasticity(spark: SparkSession, data_dir: str, min_weeks: int = 10) -> DataFrame:
+def own_price_elasticity(
+    spark: SparkSession,
+    data_dir: str,
+    min_weeks: int = 10,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """How each product's weekly baskets respond to its own price."""
+    return prices.own_elasticities(_demand(Retailer(spark, data_dir, settings)), min_weeks)
+
+
+def cross_price_elasticity(
+    spark: SparkSession,
+    data_dir: str,
+    min_weeks: int = 10,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """For each pair of substitutes, how one's weekly baskets respond to the other's price."""
-    retailer, price = Retailer(spark, data_dir), SalesColumns().price
-    sales = filter_week_window(retailer.dated_sales(keep=[price]), retailer.window)
-    return cross_elasticities(sales, price, retailer.related_scores(), min_weeks)
+    retailer = Retailer(spark, data_dir, settings)
+    scores = retailer.related_scores()
+    return prices.cross_elasticities(_demand(retailer), scores, min_weeks, settings.cutoffs)
+
+
+def price_rise_impact(
+    spark: SparkSession,
+    data_dir: str,
+    rise: float = 0.01,
+    min_weeks: int = 10,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """What raising each product's price does to revenue, counting the demand that switches."""
+    retailer = Retailer(spark, data_dir, settings)
+    scores, weekly = retailer.related_scores(), _demand(retailer)
+    own = prices.own_elasticities(weekly, min_weeks)
+    cross = prices.cross_elasticities(weekly, scores, min_weeks, settings.cutoffs)
+    return prices.price_rise_effects(own, cross, _revenue(retailer), rise)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketkin.operators import ranging, switching
 from basketkin.operators.counts import BY_MODEL
+from basketkin.operators.launches import buyer_sources
 from basketkin.operators.scoring import INDEXES, mirror_pairs
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import Cutoffs
+from basketkin.settings import Cutoffs, ModelSettings
 from basketkin.sources.scratch import materialize
 
 
@@ -38,23 +39,39 @@ def brand_switching_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return switching.brand_switching(products, shares, retailer.catalog(), BY_MODEL)
 
 
-def observed_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_switching(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """How customers really move between a section's products, beside what the indexes say."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     moves = materialize(switching.observed_switches(retailer.lines, retailer.catalog()))
     ends = ["from_product", "to_product"]
     scores = mirror_pairs(retailer.year_pairs(), measures=INDEXES).toDF(*ends, *INDEXES)
     return moves.join(scores, ends)
 
 
-def store_range_gaps(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def store_range_gaps(
+    spark: SparkSession, data_dir: str, k: int = 20, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Per store, the most popular products that it does not sell and has no substitute for."""
-    retailer = Retailer(spark, data_dir)
-    products = retailer.related_counts.products
-    return ranging.range_gaps(retailer.lines, products, retailer.related_scores(), k)
+    retailer = Retailer(spark, data_dir, settings)
+    lines, products = retailer.lines, retailer.related_counts.products
+    return ranging.range_gaps(lines, products, retailer.related_scores(), k, settings.cutoffs)
 
 
 def core_range_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each range to a core in which every dropped product has a more popular substitute."""
     retailer = Retailer(spark, data_dir)
     return ranging.core_range(retailer.stored_counts().products, retailer.stored_scores())
+
+
+def launch_buyer_sources(
+    spark: SparkSession,
+    data_dir: str,
+    margin_weeks: int = 8,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Whether each newly launched product won new buyers or took them from its substitutes."""
+    retailer = Retailer(spark, data_dir, settings)
+    lines, scores = retailer.lines, retailer.related_scores()
+    return buyer_sources(lines, retailer.window, scores, margin_weeks, settings.cutoffs)

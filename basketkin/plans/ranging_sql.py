@@ -4,6 +4,7 @@ from basketkin.plans.inputs_sql import (
     DELISTED,
     LINES,
     STORED_SUBSTITUTES,
+    WINDOW,
     YEAR_SCORES,
     YEAR_SUBSTITUTES,
 )
@@ -100,3 +101,19 @@ CORE_RANGE_SELECTION = f"""
                if(list_has_any(core, rivals), core, list_append(core, o.product_id))
         FROM walk w JOIN ordered o ON o.model_id = w.model_id AND o.place = w.place + 1)
     SELECT model_id, product_id, covered_by IS NULL AS kept, covered_by FROM walk"""
+
+LAUNCH_BUYER_SOURCES = f"""
+    WITH lines AS ({LINES}), rivals AS ({YEAR_SUBSTITUTES}),
+    buyers AS (SELECT product_id, customer_id, min(week_id) AS first_week FROM lines GROUP BY ALL),
+    habits AS (
+        SELECT b.*, count(*) FILTER (l.week_id < first_week) > 0 AS earlier,
+               count(*) FILTER (l.week_id > first_week) > 0 AS later
+        FROM buyers b LEFT JOIN rivals ON product_a = b.product_id
+        LEFT JOIN lines l ON l.product_id = product_b AND l.customer_id = b.customer_id GROUP BY ALL)
+    SELECT product_id, min(first_week) AS launch_week,
+           (SELECT count(*) FROM rivals WHERE product_a = product_id) AS n_substitutes,
+           count(*) AS buyers, count(*) FILTER (NOT earlier) AS new_buyers,
+           count(*) FILTER (earlier AND NOT later) AS switched_buyers,
+           count(*) FILTER (earlier AND later) AS shared_buyers
+    FROM habits, ({WINDOW}) GROUP BY product_id, start_week, end_week
+    HAVING launch_week BETWEEN start_week + 8 AND end_week - 8"""

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketkin.operators import reports, scoring, sensitivity
+from basketkin.operators import calibration, reports, scoring, sensitivity
 from basketkin.operators.counts import BY_MODEL, PAIR
 from basketkin.operators.scoring import INDEXES
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import Cutoffs, Limits
-from basketkin.sources.outputs import commit_to
+from basketkin.settings import Cutoffs, Limits, ModelSettings
+from basketkin.sources.outputs import OutputFolder
 
 OTHER_LIMITS = {"loose": Limits(0, 1, 2), "strict": Limits(20, 30, 50)}
 
@@ -35,9 +35,11 @@ def widely_sold_pairs(
     return reports.rank_pairs(reports.filter_coverage(scores, stores_over, weeks_over), BY_MODEL)
 
 
-def top_similar_pairs(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def top_similar_pairs(
+    spark: SparkSession, data_dir: str, limit: int = 100, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The year's most similar pairs, with the number of customers behind each."""
-    scored = Retailer(spark, data_dir).year_pairs().where(F.col("similarity_index") >= 0)
+    scored = Retailer(spark, data_dir, settings).year_pairs().where(F.col("similarity_index") >= 0)
     return reports.rank_pairs(scored, limit=limit).select(*PAIR, "rank", *INDEXES, "customers_both")
 
 
@@ -45,9 +47,8 @@ def described_scores(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the stored models' scores with both products' description, brand and category."""
     retailer = Retailer(spark, data_dir)
     scores = retailer.stored_scores().select(*BY_MODEL, *PAIR, *INDEXES)
-    with commit_to(spark, retailer.output(output)) as commit:
-        commit.replace("described_scores", reports.describe_products(scores, retailer.catalog()))
-    return commit.read("described_scores")
+    described = reports.describe_products(scores, retailer.catalog())
+    return OutputFolder(spark, retailer.output(output)).save("described_scores", described)
 
 
 def classify_pairs(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:
@@ -56,13 +57,28 @@ def classify_pairs(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = Cutoff
     return reports.classify_pairs(scores.select(*BY_MODEL, *PAIR, *INDEXES), cutoffs)
 
 
-def category_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_cohesion(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Test whether each category's products are more similar to each other than to the rest."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     scores = scoring.mirror_pairs(retailer.year_pairs())
     return reports.group_cohesion(scores, retailer.catalog(), "category_name")
 
 
+def calibrate_substitute_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    similarity_cuts: Sequence[int] = calibration.SIMILARITY_CUTS,
+    role_cuts: Sequence[int] = calibration.ROLE_CUTS,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Choose the cut-offs for substitutes, by testing each choice against the listed sections."""
+    retailer = Retailer(spark, data_dir, settings)
+    pairs = retailer.year_pairs()
+    return calibration.try_cutoffs(pairs, retailer.catalog(), similarity_cuts, role_cuts)
+
+
 def rescore_with_other_limits(
     spark: SparkSession, data_dir: str, alternatives: Mapping[str, Limits] = OTHER_LIMITS
 ) -> DataFrame:

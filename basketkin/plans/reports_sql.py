@@ -103,3 +103,21 @@ SCORE_DRIFT_BETWEEN_MODELS = f"""
     LEFT JOIN labelled o ON o.model_id = c.previous_model_id
         AND o.product_a = c.product_a AND o.product_b = c.product_b
     WHERE n.label IS DISTINCT FROM o.label"""
+
+CALIBRATE_SUBSTITUTE_CUTOFFS = f"""
+    WITH listed AS (
+        SELECT similarity_index, role_index, a.section_name = b.section_name AS same
+        FROM ({YEAR_PAIRS}) JOIN product_dim a ON a.product_id = product_a
+        JOIN product_dim b ON b.product_id = product_b
+        WHERE least(similarity_index, role_index) >= 0 AND same IS NOT NULL),
+    trials AS (
+        SELECT s::INT AS similarity_cut, r::INT AS role_cut,
+               (SELECT count(*) FROM listed WHERE same) AS n_same_section,
+               count(same) AS n_flagged, count(*) FILTER (same) AS n_agreed
+        FROM generate_series(50, 300, 25) s(s) CROSS JOIN generate_series(25, 150, 25) r(r)
+        LEFT JOIN listed ON similarity_index > s AND role_index < r GROUP BY s, r)
+    SELECT *, n_agreed / greatest(n_flagged, 1) AS precision_rate,
+           n_agreed / greatest(n_same_section, 1) AS recall_rate,
+           2 * n_agreed / greatest(n_flagged + n_same_section, 1) AS f1_score,
+           row_number() OVER (ORDER BY f1_score DESC, similarity_cut DESC, role_cut) = 1 AS is_best
+    FROM trials"""

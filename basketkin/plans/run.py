@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketkin.operators.counts import CountModel, count_model, tag_model
-from basketkin.operators.prepare import prepare_lines
+from basketkin.operators.prepare import prepare_lines, scan_sales
+from basketkin.operators.relational import union_all
 from basketkin.operators.scoring import enrich_pairs, mirror_pairs, score_enriched
 from basketkin.settings import WEEKS_PER_YEAR, Limits, ModelTag, SalesColumns
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
@@ -25,17 +27,21 @@ STAGES = ("lines", "counts", "scores")
 
 
 def store_scores(
-    model: CountModel, path: str, limits: Limits = Limits(), shared: bool = True, **notes: Any
+    model: CountModel, path: str, limits: Limits = Limits(), shared: bool = True
 ) -> dict[str, int]:
-    """Score tagged counts into a stored table. Returns the rows seen at each step of that pass."""
+    """Score tagged counts into a stored table.
+
+    Returns the rows seen at each step of that pass, and leaves them as the folder's `report` note.
+    """
     steps = {"expectations": Observation(), "flags": Observation()}
     rows = F.count("*").alias("rows")
     enriched = enrich_pairs(model, limits.week_offset).observe(steps["expectations"], rows)
     scored = score_enriched(enriched, limits).observe(steps["flags"], rows)
-    final = save_scores(mirror_pairs(scored, model.by), path, shared, **notes)
+    final = save_scores(mirror_pairs(scored, model.by), path, shared)
     # Spark drops the observers, along with the rest of the plan, when it finds the input empty.
     counts = {name: step.get["rows"] if final else 0 for name, step in steps.items()}
     counts["final"] = final
+    OutputFolder(model.pairs.sparkSession, path).note(report=counts)
     logger.info("Rows after each scoring step: %s", counts)
     return counts
 
@@ -52,9 +58,9 @@ class StageReport:
 class ModelRun:
     """One run's input, settings and output folder, which gets one subfolder per stage.
 
-    A stage's output is committed together with its recipe: its settings and the version of the
-    output it was made from. Resuming keeps every output whose recipe still holds, so a run that
-    died while scoring, or one with new limits, does not prepare or count again.
+    A finished stage notes its recipe: its settings and what it was made from, which for the first
+    is a checksum of the sales and the calendar. Resuming keeps every output whose recipe still
+    holds, so a run that died while scoring, or one with new limits, does not prepare or count again.
     """
 
     sales: DataFrame
@@ -67,24 +73,25 @@ class ModelRun:
     limits: Limits = Limits()
 
     def execute(self, resume: bool = False, until: str = STAGES[-1]) -> dict[str, StageReport]:
-        """Run the stages up to `until`. Resume only if the sales have not changed meanwhile."""
+        """Run the stages up to `until`. With `resume`, those that are still current are kept."""
         window = {"skip_weeks": self.skip_weeks, "weeks": self.weeks}
-        stages: dict[str, tuple[Callable[..., object], dict[str, Any]]] = {
+        stages: dict[str, tuple[Callable[[], dict[str, int]], dict[str, Any]]] = {
             "lines": (self._prepare, asdict(self.columns) | window),
             "counts": (self._count, asdict(self.tag)),
             "scores": (self._score, asdict(self.limits)),
         }
-        reports, input_version = {}, None
+        reports, source = {}, self._input_checksum()
         for stage in STAGES[: STAGES.index(until) + 1]:
             make, settings = stages[stage]
-            recipe = {**settings, "input_version": input_version}
-            reused = resume and self._folder(stage).notes.get("recipe") == recipe
+            recipe, folder = {**settings, "source": source}, self._folder(stage)
+            reused = resume and folder.notes.get("recipe") == recipe and folder.has(*folder.tables)
             if not reused:
+                folder.note(recipe=None)
                 with scratch_scope():
-                    make(recipe=recipe)
-            folder = self._folder(stage)
-            input_version = folder.version
-            rows = {name: sum(table.parts.values()) for name, table in folder.tables.items()}
+                    rows = make()
+                folder = self._folder(stage)
+                folder.note(recipe=recipe, rows=rows, run=uuid.uuid4().hex)
+            source, rows = folder.notes["run"], folder.notes["rows"]
             reports[stage] = StageReport(rows, reused)
             logger.info("Stage %s %s: %s", stage, "kept" if reused else "wrote", rows)
         return reports
@@ -108,13 +115,25 @@ class ModelRun:
     def _folder(self, stage: str) -> OutputFolder:
         return OutputFolder(self._spark, self.path(stage))
 
-    def _prepare(self, **notes: Any) -> None:
+    def _input_checksum(self) -> str:
+        """Identifies the rows that the run reads, whatever files they are in and in any order."""
+        inputs = [scan_sales(self.sales, self.columns)]
+        if self.calendar is not None:
+            inputs.append(self.calendar.select(self.columns.calendar_key, self.columns.calendar_week))
+        hashes = union_all(
+            rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+            for rows in inputs
+        )
+        return str(hashes.agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0])
+
+    def _prepare(self) -> dict[str, int]:
         lines = prepare_lines(self.sales, self.calendar, self.columns, self.skip_weeks, self.weeks)
-        write_lines_tsv(lines, self.path("lines"), **notes)
+        return {"lines": write_lines_tsv(lines, self.path("lines"))}
 
-    def _count(self, **notes: Any) -> None:
-        model = tag_model(count_model(materialize(self.lines())), self.tag)
-        save_counts(model, self.path("counts"), shared=False, **notes)
+    def _count(self) -> dict[str, int]:
+        model = tag_model(count_model(self.lines()), self.tag)
+        return save_counts(model, self.path("counts"), shared=False)
 
-    def _score(self, **notes: Any) -> None:
-        store_scores(self.counts(), self.path("scores"), self.limits, shared=False, **notes)
+    def _score(self) -> dict[str, int]:
+        steps = store_scores(self.counts(), self.path("scores"), self.limits, shared=False)
+        return {"scores": steps["final"]}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketkin.operators import recommend
 from basketkin.operators.counts import BY_MODEL
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import Cutoffs
+from basketkin.settings import Cutoffs, ModelSettings
 from basketkin.sources.scratch import materialize
 
 
@@ -29,23 +29,31 @@ def top_substitutes(
     return recommend.top_substitutes(scores, k, retailer.delisted(), BY_MODEL, cutoffs)
 
 
-def customer_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def customer_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 5, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Recommend to each customer products they have not bought that complement those they have."""
-    retailer = Retailer(spark, data_dir)
-    lists = materialize(recommend.top_complements(retailer.related_scores()))
-    return recommend.recommend_products(retailer.lines, lists, k)
+    retailer = Retailer(spark, data_dir, settings)
+    lines, scores = retailer.lines, retailer.related_scores()
+    lists = materialize(recommend.top_complements(scores, cutoffs=settings.cutoffs))
+    return recommend.recommend_products(lines, lists, k)
 
 
-def cross_sell_hit_rate(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
+def cross_sell_hit_rate(
+    spark: SparkSession, data_dir: str, depth: int = 10, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Test the year's cross-sell lists on the baskets of the weeks after it."""
-    retailer = Retailer(spark, data_dir)
-    lists = recommend.top_complements(retailer.related_scores(), depth)
+    retailer = Retailer(spark, data_dir, settings)
+    lists = recommend.top_complements(retailer.related_scores(), depth, cutoffs=settings.cutoffs)
     later = retailer.settled.lines.where(F.col("week_id") > F.lit(retailer.window.end))
     return recommend.list_hit_rates(later, lists, depth)
 
 
-def stock_out_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_out_replacements(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each empty shelf, the best substitute that the store sells and has at that moment."""
-    retailer = Retailer(spark, data_dir)
-    outages = retailer.table("stock_outs")
-    return recommend.outage_replacements(outages, retailer.lines, retailer.related_scores())
+    retailer = Retailer(spark, data_dir, settings)
+    outages, lines = retailer.table("stock_outs"), retailer.lines
+    scores = retailer.related_scores()
+    return recommend.outage_replacements(outages, lines, scores, settings.cutoffs)

@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import count_model, tag_model
-from basketkin.operators.extracts import screen_extracts
-from basketkin.operators.prepare import (
-    at_grain,
-    attach_week,
-    prepare_lines,
-    scan_sales,
-    settle_sales,
-)
+from basketkin.operators.extracts import ScreenedExtracts, screen_extracts
+from basketkin.operators.prepare import LINE_COLUMNS, at_grain, order_lines
 from basketkin.operators.relational import union_all
 from basketkin.operators.scoring import MEASURES, score_model, score_pairs
 from basketkin.plans.inputs import Retailer
 from basketkin.plans.run import ModelRun, store_scores
-from basketkin.settings import WEEKS_PER_YEAR, Limits, ModelTag, SalesColumns
+from basketkin.settings import Limits, LineColumns, ModelSettings, ModelTag, SalesColumns
 from basketkin.sources.models import load_counts, load_scores, register_counts, save_counts
-from basketkin.sources.outputs import Commit, commit_to
-from basketkin.sources.scratch import materialize
-from basketkin.sources.text import read_lines_tsv, write_lines_tsv
+from basketkin.sources.outputs import OutputFolder
+from basketkin.sources.scratch import scratch_scope
+from basketkin.sources.text import read_lines_tsv, read_raw_lines, write_lines_tsv
 
 logger = logging.getLogger(__name__)
 
@@ -42,29 +36,41 @@ def build_purchase_lines(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    columns: SalesColumns = SalesColumns(),
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Stage 1: export a year of known customers' purchase lines as sorted text; read it back."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     output = retailer.output(output)
-    lines = prepare_lines(retailer.table("store_sales"), retailer.table("date_dim"), columns)
-    written = write_lines_tsv(lines, output)
+    with scratch_scope():
+        written = write_lines_tsv(retailer.purchase_lines, output)
     logger.info("Exported %d purchase lines to %s", written, output)
     return read_lines_tsv(spark, output)
 
 
+def _store_screened(screened: ScreenedExtracts, output: str, **tables: DataFrame) -> None:
+    """Store some tables made from extracts, beside the bad lines and the files they spoiled."""
+    refusals = {"quarantine": screened.quarantine, "refused_files": screened.refused_files}
+    rows = OutputFolder(screened.lines.sparkSession, output).write(tables | refusals)
+    if rows["refused_files"]:
+        logger.warning("Refused %d files; see %s/refused_files", rows["refused_files"], output)
+
+
 def read_purchase_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load text extracts into a typed table, refusing every file that holds a bad line.
 
     Stores `lines`, the bad lines as `quarantine`, and `refused_files`.
     """
     retailer = Retailer(spark, data_dir)
-    screened = screen_extracts(retailer.table("purchase_files"))
-    with commit_to(spark, retailer.output(output)) as commit:
-        rows = for_each_table(vars(screened), commit.replace)
-    if rows["refused_files"]:
-        logger.warning("Refused %d files; see %s", rows["refused_files"], commit.path)
-    return commit.read("lines")
+    output = retailer.output(output)
+    with scratch_scope():
+        screened = screen_extracts(retailer.table("purchase_files"))
+        _store_screened(screened, output, lines=screened.lines)
+    return OutputFolder(spark, output).read("lines")
+
+
+def _count_extracts(raw: DataFrame, output: str, tag: ModelTag) -> None:
+    screened = screen_extracts(raw)
+    _store_screened(screened, output, **tag_model(count_model(screened.lines), tag).tables())
 
 
 def count_model_from_files(
@@ -75,12 +81,13 @@ def count_model_from_files(
 ) -> DataFrame:
     """Stage 2: count the accepted extracts into three stored tables, and return the pairs.
 
-    SQL can then reach them as `counted_totals`, `counted_products` and `counted_pairs`.
+    They lie at `<output>/totals`, `products` and `pairs`. In this session they are also the views
+    `counted_totals`, `counted_products` and `counted_pairs`.
     """
     retailer = Retailer(spark, data_dir)
     output = retailer.output(output)
-    lines = read_purchase_files(spark, data_dir, output)
-    save_counts(tag_model(count_model(lines), tag), output, shared=False)
+    with scratch_scope():
+        _count_extracts(retailer.table("purchase_files"), output, tag)
     stored = load_counts(spark, output)
     register_counts(stored)
     return stored.pairs
@@ -89,17 +96,47 @@ def count_model_from_files(
 def score_stored_models(
     spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
-    """Stage 3: turn the stored counts of every model into one stored table of scores."""
+    """Stage 3: turn the stored counts of every model into one stored table of scores.
+
+    `data_dir` is a warehouse, or the folder to which a counting job wrote its three tables.
+    """
     retailer = Retailer(spark, data_dir)
     output = retailer.output(output)
     store_scores(retailer.stored_counts(), output, limits)
     return load_scores(spark, output)
 
 
-def _sales_run(spark: SparkSession, data_dir: str, output: str | None, **settings) -> ModelRun:
-    retailer = Retailer(spark, data_dir)
-    sales, calendar = retailer.table("store_sales"), retailer.table("date_dim")
-    return ModelRun(sales, calendar, retailer.output(output), **settings)
+def score_purchase_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tag: ModelTag = ModelTag(1, "files"),
+    limits: Limits = Limits(),
+    format: str = "text",
+    columns: LineColumns = LineColumns(),
+) -> DataFrame:
+    """Stages 2 and 3 for ready purchase lines: a folder of text files, or a five-column table.
+
+    `data_dir` holds the lines themselves. Text files with a bad or blank line are refused, and
+    listed in `refused_files` and `quarantine`. In a table of another `format`, such as Parquet,
+    `columns` name the keys and a null key is an error. `<output>/totals`, `products`, `pairs` and
+    `scores` are plain Parquet tables that a rerun replaces.
+    """
+    output = Retailer(spark, data_dir).output(output)
+    with scratch_scope():
+        if format == "text":
+            _count_extracts(read_raw_lines(spark, data_dir), output, tag)
+        else:
+            keys = [F.coalesce(key, F.raise_error(f"Null in {key}")) for key in astuple(columns)]
+            lines = spark.read.load(str(data_dir), format).select(keys).toDF(*LINE_COLUMNS)
+            save_counts(tag_model(count_model(lines), tag), output, shared=False)
+    store_scores(Retailer(spark, output).stored_counts(), output, limits, shared=False)
+    return load_scores(spark, output)
+
+
+def _sales_run(retailer: Retailer, output: str | None, tag: ModelTag = ModelTag()) -> ModelRun:
+    chosen = {name: value for name, value in vars(retailer.settings).items() if name != "cutoffs"}
+    return ModelRun(retailer.sales(), retailer.calendar(), retailer.output(output), tag, **chosen)
 
 
 def score_sales_end_to_end(
@@ -107,14 +144,11 @@ def score_sales_end_to_end(
     data_dir: str,
     output: str | None = None,
     tag: ModelTag = ModelTag(1, "sales"),
-    skip_weeks: int = 1,
-    weeks: int = WEEKS_PER_YEAR,
-    limits: Limits = Limits(),
+    settings: ModelSettings = ModelSettings(),
     resume: bool = False,
 ) -> DataFrame:
     """All three stages: from raw till lines to both stored indexes of every product pair."""
-    settings = {"tag": tag, "skip_weeks": skip_weeks, "weeks": weeks, "limits": limits}
-    run = _sales_run(spark, data_dir, output, **settings)
+    run = _sales_run(Retailer(spark, data_dir, settings), output, tag)
     run.execute(resume)
     return run.scores().drop("model_id")
 
@@ -124,11 +158,12 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns each output's row count, a control sum, and whether the restart reused it.
     """
-    run = _sales_run(spark, data_dir, output)
+    run = _sales_run(Retailer(spark, data_dir), output)
     run.execute(until="counts")
-    # The first attempt writes one direction of the scores and ends before it can publish them.
+    # The first attempt writes one direction of the scores and ends before they are complete.
     half = score_pairs(run.counts()).select("model_id", "product_a", "product_b", *MEASURES)
-    Commit(spark, run.path("scores")).replace("scores", half)
+    stopped = OutputFolder(spark, run.path("scores"))
+    stopped.write({"scores": half}, complete=False)
 
     reports = run.execute(resume=True)
     if not all(report.reused for report in run.execute(resume=True).values()):
@@ -156,11 +191,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None =
 def score_order_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model for the brands in an order book that has no calendar, with suppliers as stores."""
     retailer = Retailer(spark, data_dir)
-    sales = retailer.table("lineitem").join(
-        retailer.table("orders"), F.col("l_orderkey") == F.col("o_orderkey")
-    )
-    settled = settle_sales(materialize(attach_week(scan_sales(sales, ORDER_COLUMNS))))
-    lines = settled.within(settled.span.opening())
-    brands = materialize(at_grain(lines, retailer.table("part"), "p_brand", key="p_partkey"))
+    orders, items = retailer.table("orders"), retailer.table("lineitem")
+    lines = order_lines(orders, items, "o_orderkey", ORDER_COLUMNS)
+    brands = at_grain(lines, retailer.table("part"), "p_brand", key="p_partkey")
     scores = score_model(count_model(brands))
     return scores.withColumnsRenamed({"product_a": "brand_a", "product_b": "brand_b"})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from basketkin.functions.relations import is_complement, is_substitute
 from basketkin.graph import picture
-from basketkin.operators import counts, evidence, extracts, prepare, quality, recommend, scoring
+from basketkin.operators import counts, evidence, extracts, prepare, quality, scoring
 from basketkin.operators.prepare import LINE_COLUMNS
 from basketkin.plans.inputs import Retailer
+from basketkin.settings import ModelSettings
 from basketkin.sources.scratch import materialize
 
 
@@ -51,14 +53,21 @@ def fill_basket_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _filled(attach_week(spark, data_dir), "store_id")
 
 
-def prepare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_lines(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The year's purchase lines, without exporting them."""
-    return Retailer(spark, data_dir).purchase_lines
+    return Retailer(spark, data_dir, settings).purchase_lines
 
 
-def at_grain(spark: SparkSession, data_dir: str, level: str = "brand_name") -> DataFrame:
+def at_grain(
+    spark: SparkSession,
+    data_dir: str,
+    level: str = "brand_name",
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """The year's purchase lines with each product replaced by its brand, or another level."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     return prepare.at_grain(retailer.purchase_lines, retailer.catalog(), level)
 
 
@@ -68,56 +77,90 @@ def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_lines(screened.lines)
 
 
-def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_items(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Each basket of the year with its distinct products."""
-    return counts.basket_items(Retailer(spark, data_dir).purchase_lines)
+    return counts.basket_items(Retailer(spark, data_dir, settings).purchase_lines)
 
 
-def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The customers, baskets, weeks and stores of each product that sold in the year."""
-    return counts.product_counts(Retailer(spark, data_dir).lines)
+    return counts.product_counts(Retailer(spark, data_dir, settings).lines)
 
 
-def pair_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_basket_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each two products that shared a basket, the number of such baskets."""
-    return counts.pair_counts(Retailer(spark, data_dir).purchase_lines, [counts.BASKETS_BOTH])
+    return counts.pair_counts(Retailer(spark, data_dir, settings).purchase_lines, [counts.BASKETS_BOTH])
 
 
-def pair_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_customer_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each pair, its common customers and their baskets: all, and with either product."""
     tallies = [counts.CUSTOMERS_BOTH, counts.BASKETS_ANY, counts.BASKETS_EACH]
-    return counts.pair_counts(Retailer(spark, data_dir).purchase_lines, tallies)
+    return counts.pair_counts(Retailer(spark, data_dir, settings).purchase_lines, tallies)
 
 
-def shared_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_weeks(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each pair with a common customer, the weeks in which each product sold to anyone."""
     tallies = [counts.CUSTOMERS_BOTH, counts.WEEKS_BOTH]
-    return counts.pair_counts(Retailer(spark, data_dir).lines, tallies)
+    return counts.pair_counts(Retailer(spark, data_dir, settings).lines, tallies)
 
 
-def shared_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_stores(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each pair with a common customer, the stores in which each product sold to anyone."""
     tallies = [counts.CUSTOMERS_BOTH, counts.STORES_BOTH]
-    return counts.pair_counts(Retailer(spark, data_dir).lines, tallies)
+    return counts.pair_counts(Retailer(spark, data_dir, settings).lines, tallies)
 
 
-def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_counts(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """All seven counts of each pair with a common customer in the year."""
-    return counts.pair_counts(Retailer(spark, data_dir).lines)
+    return counts.count_model(Retailer(spark, data_dir, settings).purchase_lines).pairs
 
 
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence for each product's top complement: every basket that holds both."""
-    retailer = Retailer(spark, data_dir)
-    best = recommend.top_complements(retailer.related_scores(), k=1)
-    return evidence.basket_pairs(retailer.lines, best)
+def _chosen_pairs(retailer: Retailer, path: str | None, default: Column) -> DataFrame:
+    return retailer.spark.read.parquet(path) if path else retailer.related_scores().where(default)
 
 
-def customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence for each product's top substitute: every customer who bought both."""
-    retailer = Retailer(spark, data_dir)
-    best = recommend.top_substitutes(retailer.related_scores(), k=1)
-    return evidence.customer_pairs(retailer.lines, best)
+def basket_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    pairs: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """The evidence for all complements, or for chosen pairs: every basket that holds both.
+
+    `pairs` is a Parquet table of `product_a` and `product_b`.
+    """
+    retailer = Retailer(spark, data_dir, settings)
+    default = is_complement(settings.cutoffs)
+    return evidence.basket_pairs(retailer.lines, _chosen_pairs(retailer, pairs, default))
+
+
+def customer_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    pairs: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """The evidence for all substitutes, or for chosen pairs: every customer who bought both.
+
+    `pairs` is a Parquet table of `product_a` and `product_b`.
+    """
+    retailer = Retailer(spark, data_dir, settings)
+    default = is_substitute(settings.cutoffs)
+    return evidence.customer_pairs(retailer.lines, _chosen_pairs(retailer, pairs, default))
 
 
 def enrich_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +168,11 @@ def enrich_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.enrich_pairs(Retailer(spark, data_dir).stored_counts())
 
 
-def score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The year's scores straight from the till lines, without keeping any stage's output."""
-    return scoring.mirror_pairs(Retailer(spark, data_dir).year_pairs())
+    return scoring.mirror_pairs(Retailer(spark, data_dir, settings).year_pairs())
 
 
 def affinity_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from basketkin.plans.inputs_sql import (
     ACCEPTED_LINES,
     DATED,
+    IS_COMPLEMENT,
     LINES,
     STORED_PAIRS,
-    YEAR_LISTS,
     YEAR_SCORES,
     YEAR_SUBSTITUTES,
     counts_of,
@@ -80,19 +80,16 @@ PAIR_COUNTS = counts_of(LINES, "SELECT * EXCLUDE (model_id) FROM pairs")
 BASKET_PAIRS = f"""
     SELECT customer_id, basket_id, product_a, product_b
     FROM (SELECT *, unnest(products) AS product_a FROM ({BASKET_ITEMS}))
-    JOIN ({YEAR_LISTS}) USING (product_a)
-    WHERE rank = 1 AND list_contains(products, product_b)"""
+    JOIN ({YEAR_SCORES}) USING (product_a)
+    WHERE {IS_COMPLEMENT} AND list_contains(products, product_b)"""
 
 CUSTOMER_PAIRS = f"""
     WITH lines AS ({LINES}),
-    best AS (
-        SELECT product_a,
-               first(product_b ORDER BY similarity_index DESC, role_index, product_b) AS product_b
-        FROM ({YEAR_SUBSTITUTES}) GROUP BY product_a)
+    rivals AS ({YEAR_SUBSTITUTES})
     SELECT customer_id, product_a, product_b, count(DISTINCT basket_id) AS baskets_any,
            count(DISTINCT basket_id) FILTER (product_id = product_a) AS baskets_a,
            count(DISTINCT basket_id) FILTER (product_id = product_b) AS baskets_b
-    FROM best JOIN (SELECT DISTINCT customer_id, product_id AS product_a FROM lines)
+    FROM rivals JOIN (SELECT DISTINCT customer_id, product_id AS product_a FROM lines)
         USING (product_a)
     JOIN lines USING (customer_id) GROUP BY 1, 2, 3 HAVING baskets_b > 0"""
 

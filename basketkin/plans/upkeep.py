@@ -11,29 +11,34 @@ from basketkin.operators.counts import CountModel, count_model
 from basketkin.operators.prepare import LATE_AFTER_DAYS, attach_load_delay, attach_week, scan_sales
 from basketkin.operators.scoring import score_model, score_pairs
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import ModelTag
-from basketkin.sources.models import load_counts, replace_model, save_counts, save_scores
-from basketkin.sources.scratch import materialize
-from basketkin.sources.upkeep import LineStore, refresh_scores
+from basketkin.settings import ModelSettings, ModelTag
+from basketkin.sources.models import load_counts, replace_model, save_counts
+from basketkin.sources.scratch import materialize, scratch_scope
+from basketkin.sources.upkeep import LineStore, publish_scores, refresh_scores
 
 
 def replace_stored_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_id: int | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Recount one model of a shared store (the oldest by default), and list what is stored then.
 
     The replacement is made twice, as after a retry, to show that this leaves no trace.
     """
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     output, stored = retailer.output(output), retailer.stored_counts()
     save_counts(stored, output)
     if model_id is None:
         (model_id,) = stored.totals.agg(F.min("model_id")).first()
     if model_id is not None:
-        recount = count_model(retailer.lines)
-        recount = replace(recount, pairs=materialize(recount.pairs))
-        for _ in range(2):
-            replace_model(recount, ModelTag(model_id, "recount"), output)
+        with scratch_scope():
+            recount = count_model(retailer.purchase_lines)
+            recount = replace(recount, pairs=materialize(recount.pairs))
+            for _ in range(2):
+                replace_model(recount, ModelTag(model_id, "recount"), output)
     return _inventory(load_counts(spark, output))
 
 
@@ -72,14 +77,18 @@ def merge_late_sales(
 
 
 def refresh_scores_latest_year(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Publish the first year's scores, move them to the latest complete year, list the changes.
 
-    Only differences from the published table are written, so a repeated refresh writes nothing.
+    Only buckets that differ from the published ones are written, so a repeated refresh writes none.
     """
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     output = retailer.output(output)
-    save_scores(score_model(count_model(retailer.lines)), output, shared=False)
-    latest = materialize(retailer.settled.within(retailer.settled.span.closing()))
-    return refresh_scores(score_pairs(count_model(latest)), output)
+    latest = retailer.settled.within(retailer.settled.span.closing(weeks=settings.weeks))
+    with scratch_scope():
+        publish_scores(score_model(count_model(retailer.purchase_lines), settings.limits), output)
+    return refresh_scores(score_pairs(count_model(latest), settings.limits), output)

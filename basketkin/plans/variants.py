@@ -12,38 +12,42 @@ from basketkin.operators import sensitivity
 from basketkin.operators.counts import BY_MODEL, PAIR, CountModel, count_model
 from basketkin.operators.customers import card_customers, households, outsized_customers
 from basketkin.operators.grains import score_grains
-from basketkin.operators.prepare import LINE_COLUMNS, scan_sales, settle_sales, with_scope
+from basketkin.operators.prepare import scan_sales, settle_sales, with_scope
 from basketkin.operators.relational import rank_rows
 from basketkin.operators.scoring import MEASURES, score_model, score_pairs
 from basketkin.plans.inputs import GRAINS, Retailer
+from basketkin.settings import ModelSettings
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import materialize, scratch_scope
 
 WEEKS_PER_QUARTER = 13
 
 
-def _count(lines: DataFrame, *by: str) -> CountModel:
-    return count_model(materialize(lines), by)
-
-
-def score_product_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_product_levels(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Score brands, sections, categories and departments instead of single products."""
-    retailer = Retailer(spark, data_dir)
-    return score_grains(retailer.lines, retailer.catalog(), GRAINS)
+    retailer = Retailer(spark, data_dir, settings)
+    return score_grains(retailer.lines, retailer.catalog(), GRAINS, settings.limits)
 
 
-def score_within_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_within_departments(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Give each department its own model, so that similarity is measured among its customers."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     lines = with_scope(retailer.purchase_lines, retailer.catalog(), "product_id", "department_name")
-    return score_model(_count(lines, "department_name"))
+    return score_model(count_model(lines, ["department_name"]), settings.limits)
 
 
 def score_models_by_region(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Count, store and score one model per store region; model ids follow the regions' names."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     output, stores = retailer.output(output), retailer.table("store_dim")
     names = stores.select("region_name").dropna().distinct()
     regions = materialize(rank_rows(names, (), [F.asc("region_name")], "model_id"))
@@ -53,54 +57,75 @@ def score_models_by_region(
     def named(table: DataFrame, label: str = "model_desc") -> DataFrame:
         return regions.select("model_id", F.col("region_name").alias(label)).join(table, "model_id")
 
-    save_counts(_count(lines, "model_id").transform(named, BY_MODEL), output)
-    save_scores(named(score_model(load_counts(spark, output)), "region_name"), output)
+    with scratch_scope():
+        save_counts(count_model(lines, BY_MODEL).transform(named, BY_MODEL), output)
+    scores = score_model(load_counts(spark, output), settings.limits)
+    save_scores(named(scores, "region_name"), output)
     return load_scores(spark, output).select("region_name", *PAIR, *MEASURES)
 
 
-def score_card_linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_card_linked_customers(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Run the model without loyalty numbers, linking baskets by payment card instead."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     cards = card_customers(retailer.table("basket_payments"))
     settled = settle_sales(retailer.dated_sales(), cards)
-    return score_model(_count(settled.within(settled.span.opening())))
+    lines = settled.within(settled.span.opening(settings.skip_weeks, settings.weeks))
+    return score_model(count_model(lines), settings.limits)
 
 
-def link_households(spark: SparkSession, data_dir: str, max_cards: int = 20) -> DataFrame:
+def link_households(
+    spark: SparkSession,
+    data_dir: str,
+    max_cards: int = 20,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Link loyalty numbers that share payment cards into households, a better kind of customer."""
-    retailer = Retailer(spark, data_dir)
-    sales = scan_sales(retailer.table("store_sales"))
+    retailer = Retailer(spark, data_dir, settings)
+    sales = scan_sales(retailer.sales(), settings.columns)
     return households(sales, retailer.table("basket_payments"), max_cards)
 
 
-def score_household_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_household_customers(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Run the model with households as customers, so that a family's baskets are seen together."""
-    members = materialize(link_households(spark, data_dir).where(F.col("household_size") > 1))
-    lines = Retailer(spark, data_dir).purchase_lines.join(members, "customer_id", "left")
+    linked = link_households(spark, data_dir, settings=settings)
+    members = materialize(linked.where(F.col("household_size") > 1))
+    lines = Retailer(spark, data_dir, settings).purchase_lines.join(members, "customer_id", "left")
     household = F.coalesce("household_id", "customer_id")
-    return score_model(_count(lines.withColumn("customer_id", household).select(*LINE_COLUMNS)))
+    return score_model(count_model(lines.withColumn("customer_id", household)), settings.limits)
 
 
-def score_without_outsized_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_without_outsized_customers(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Show which scores house cards and trade accounts distort, by scoring again without them."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     outsized = materialize(outsized_customers(retailer.lines).select("customer_id"))
-    others = score_pairs(count_model(retailer.lines.join(outsized, "customer_id", "left_anti")))
+    counts = count_model(retailer.lines.join(outsized, "customer_id", "left_anti"))
+    others = score_pairs(counts, settings.limits)
     return sensitivity.index_changes(retailer.year_pairs(), others, "without")
 
 
-def seasonal_score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_score_stability(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Score each quarter separately to see which relationships hold all year."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     quarter = F.floor((F.col("week_id") - F.lit(retailer.window.start)) / WEEKS_PER_QUARTER)
     quarters = count_model(retailer.lines.withColumn("quarter", quarter), ["quarter"])
-    return sensitivity.period_stability(score_pairs(quarters), "quarters")
+    pairs = score_pairs(quarters, settings.limits)
+    return sensitivity.period_stability(pairs, "quarters", cutoffs=settings.cutoffs)
 
 
-def online_versus_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def online_versus_all_channels(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Count what a model of online baskets alone misses, or sees differently."""
-    retailer = Retailer(spark, data_dir)
+    retailer = Retailer(spark, data_dir, settings)
     web_shops = retailer.table("store_dim").where(F.col("store_format") == "online")
-    online = score_pairs(_count(retailer.lines.join(web_shops, "store_id", "left_semi")))
-    names = ("relation_all", "relation_online")
-    return sensitivity.relation_crosstab(retailer.year_pairs(), online, names)
+    counts = count_model(retailer.lines.join(web_shops, "store_id", "left_semi"))
+    online, names = score_pairs(counts, settings.limits), ("relation_all", "relation_online")
+    return sensitivity.relation_crosstab(retailer.year_pairs(), online, names, settings.cutoffs)

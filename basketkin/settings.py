@@ -16,6 +16,7 @@ class SalesColumns:
     customer: str = "ss_customer_sk"
     basket: str = "ss_ticket_number"
     date: str = "ss_sold_date_sk"
+    quantity: str = "ss_quantity"
     price: str = "ss_sales_price"
     loaded_at: str = "ss_loaded_at"
     calendar_key: str = "d_date_sk"
@@ -23,6 +24,17 @@ class SalesColumns:
     calendar_week: str = "d_week_seq"
 
 
+@dataclass(frozen=True)
+class LineColumns:
+    """Where a table of ready purchase lines keeps its five keys."""
+
+    store: str = "store_id"
+    product: str = "product_id"
+    customer: str = "customer_id"
+    basket: str = "basket_id"
+    week: str = "week_id"
+
+
 @dataclass(frozen=True)
 class WeekWindow:
     """An inclusive range of week numbers. Without bounds it holds no week."""
@@ -79,3 +91,14 @@ class Cutoffs:
     def __post_init__(self) -> None:
         if min(self.similarity, self.role) < 0:
             raise ValueError("Cut-offs cannot be negative: negative indexes are reason codes.")
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """All that decides the scores of a year of sales, and how they are read."""
+
+    columns: SalesColumns = SalesColumns()
+    skip_weeks: int = 1
+    weeks: int = WEEKS_PER_YEAR
+    limits: Limits = Limits()
+    cutoffs: Cutoffs = Cutoffs()

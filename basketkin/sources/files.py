@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, if it exists. They are fetched one by one, so the first is cheap."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
-    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern)))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -35,17 +28,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"Another writer has already created {folder}/{name}.")
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, whose new content appears whole or not at all."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    checkpoints = spark._jvm.org.apache.spark.sql.execution.streaming.checkpointing
+    manager = checkpoints.CheckpointFileManager.create(location, spark._jsc.hadoopConfiguration())
+    manager.mkdirs(location.getParent())
+    stream = manager.createAtomic(location, True)
+    stream.write(text.encode())
+    stream.close()
 
 
 class TemporaryFolder:

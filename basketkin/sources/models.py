@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +9,35 @@ from basketkin.concurrency import for_each_table
 from basketkin.operators.counts import BY_MODEL, CountModel, tag_model
 from basketkin.operators.relational import union_all
 from basketkin.settings import ModelTag
-from basketkin.sources.outputs import OutputFolder, commit_to
+from basketkin.sources.outputs import OutputFolder
+
+COUNT_TABLES = ("totals", "products", "pairs")
+# One folder per model would mean millions of tiny files, so models share a few buckets.
+MODEL_BUCKETS = 16
+_BY_MODEL_RULE = f"pmod(model_id, {MODEL_BUCKETS})"
 
 
 def _read(folder: OutputFolder, name: str, model_id: int | None) -> DataFrame:
-    return folder.read(name) if model_id is None else folder.read(name, model_id=model_id)
+    if model_id is None:
+        return folder.read(name)
+    shared = folder.has(name) and folder.tables[name].bucket_by == _BY_MODEL_RULE
+    rows = folder.read(name, [model_id % MODEL_BUCKETS] if shared else None)
+    return rows.where(F.col("model_id") == model_id)
 
 
-def save_counts(model: CountModel, path: str, shared: bool = True, **notes: Any) -> dict[str, int]:
-    """Store three tagged count tables together, and return their row counts.
+def save_counts(model: CountModel, path: str, shared: bool = True) -> dict[str, int]:
+    """Store three tagged count tables in place of any earlier ones, and return their row counts.
 
-    Tables `shared` by many models are laid out so that one model can be read alone.
+    Tables `shared` by many models are laid out so that one model can be read or replaced cheaply.
     """
-    cluster_by = "model_id" if shared else None
-    with commit_to(model.pairs.sparkSession, path, **notes) as commit:
-        return for_each_table(model.tables(), partial(commit.replace, cluster_by=cluster_by))
+    folder = OutputFolder(model.pairs.sparkSession, path)
+    return folder.write(model.tables(), _BY_MODEL_RULE if shared else None)
 
 
 def load_counts(spark: SparkSession, path: str, model_id: int | None = None) -> CountModel:
     """The stored counts of all models, or of one."""
     folder = OutputFolder(spark, path)
-    tables = [_read(folder, name, model_id) for name in ("totals", "products", "pairs")]
-    return CountModel(*tables, by=BY_MODEL)
+    return CountModel(*[_read(folder, name, model_id) for name in COUNT_TABLES], by=BY_MODEL)
 
 
 def register_counts(model: CountModel, prefix: str = "counted") -> None:
@@ -43,23 +47,23 @@ def register_counts(model: CountModel, prefix: str = "counted") -> None:
 
 
 def replace_model(model: CountModel, tag: ModelTag, path: str) -> None:
-    """Put one model's counts in place of all stored rows with its id; write no other model."""
+    """Put one model's counts in place of all stored rows with its id; rewrite only its bucket."""
     spark = model.pairs.sparkSession
     # This row clears the model's old rows even from a table in which it has no new ones.
     clearing = spark.range(tag.model_id, tag.model_id + 1, numPartitions=1).toDF("model_id")
 
-    def merge(name: str, table: DataFrame) -> None:
+    def upsert(name: str, table: DataFrame) -> None:
         is_clearing = F.col(table.columns[-1]).isNull()
-        commit.merge(name, union_all([table, clearing]), BY_MODEL, removed=is_clearing)
+        update.upsert(name, union_all([table, clearing]), BY_MODEL, is_clearing, _BY_MODEL_RULE)
 
-    with commit_to(spark, path) as commit:
-        for_each_table(tag_model(model, tag).tables(), merge)
+    with OutputFolder(spark, path).update() as update:
+        for_each_table(tag_model(model, tag).tables(), upsert)
 
 
-def save_scores(scores: DataFrame, path: str, shared: bool = True, **notes: Any) -> int:
+def save_scores(scores: DataFrame, path: str, shared: bool = True) -> int:
     """Store a score table in place of any earlier one, and return its row count."""
-    with commit_to(scores.sparkSession, path, **notes) as commit:
-        return commit.replace("scores", scores, "model_id" if shared else None)
+    folder = OutputFolder(scores.sparkSession, path)
+    return folder.write({"scores": scores}, _BY_MODEL_RULE if shared else None)["scores"]
 
 
 def load_scores(spark: SparkSession, path: str, model_id: int | None = None) -> DataFrame:

@@ -1,186 +1,224 @@
-"""Output folders whose tables change all at once or not at all.
+"""Output folders of plain Spark tables.
 
-Spark's own overwrite deletes a table before it writes the new one, and it cannot upsert. Here
-every write goes to a new subfolder, and a small JSON record in `_commits/` then names the
-subfolders that make up each table. Readers follow the latest record, so they never see a partial
-write, and a rerun replaces its output without deleting anything. A folder has one writer at a
-time. Subfolders that the latest record no longer names can be expired by the owner.
+Table `name` lies at `<folder>/<name>` and holds exactly its current rows, for any reader. A rerun
+replaces it with Spark's overwrite; a subfolder that no job of this library wrote is refused. A
+table that is updated in place is partitioned into buckets, and only the touched ones are rewritten.
+
+One small marker, `_status.json`, says which tables are complete. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketkin.operators.relational import union_all
+from basketkin.concurrency import for_each_table
 from basketkin.sources import files
+from basketkin.sources.scratch import materialize_measured
+
+BUCKET = "bucket"
+
 
-# One folder per model would mean millions of tiny files, so models share a few sorted folders.
-CLUSTER_FOLDERS = 16
-MAX_PENDING_MERGES = 16
-MAX_PARTS = 64
-_SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
+def hash_buckets(column: str, count: int = 16) -> str:
+    """A rule, in SQL, that deals the values of a column into so many buckets."""
+    return f"pmod(xxhash64({column}), {count:d})"
 
 
 @dataclass
 class Table:
-    """Where a table's rows are: in `parts`, except for the keys that later `merges` name.
-
-    Both map subfolders, oldest first, to the number of rows written there.
-    """
+    """What the marker knows of a table. `bucket_by` is SQL that gives a row's bucket number."""
 
     schema: str
     format: str = "parquet"
-    options: dict[str, Any] = field(default_factory=dict)
-    cluster_by: str | None = None
-    key: list[str] = field(default_factory=list)
-    parts: dict[str, int] = field(default_factory=dict)
-    merges: dict[str, int] = field(default_factory=dict)
+    bucket_by: str | None = None
+    complete: bool = False
 
 
 class OutputFolder:
-    """The tables and notes of a folder, as of its latest commit when it was opened."""
+    """The tables in a folder, and the `notes` that the jobs left with them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._commits = f"{self.path}/_commits"
-        names = files.names_descending(spark, self._commits)
-        latest = next((name for name in names if name.endswith(".json")), None)
-        record = json.loads(files.read_text(spark, f"{self._commits}/{latest}")) if latest else {}
-        self.version: int = record.get("version", 0)
-        self.notes: dict[str, Any] = record.get("notes", {})
-        self.tables = {name: Table(**entry) for name, entry in record.get("tables", {}).items()}
-
-    def read(self, name: str, **equal_to: int) -> DataFrame:
-        """A table's rows, or those with given values, which is quick in its `cluster_by` column."""
-        if name not in self.tables:
+        self._marker = f"{self.path}/_status.json"
+        marked = files.exists(spark, self._marker)
+        status = json.loads(files.read_text(spark, self._marker)) if marked else {}
+        self.notes: dict[str, Any] = status.get("notes", {})
+        self.tables = {name: Table(**entry) for name, entry in status.get("tables", {}).items()}
+        self._staged: dict[str, list[int] | None] = status.get("staged", {})
+
+    def has(self, *names: str) -> bool:
+        """Whether all these tables are complete."""
+        return all(name in self.tables and self.tables[name].complete for name in names)
+
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its buckets."""
+        if not self.has(name):
             raise FileNotFoundError(f"{self.path} holds no complete table named {name!r}.")
-        table = self.tables[name]
-        cluster = equal_to.get(table.cluster_by)
-        rows = self._scan(table, table.parts, cluster)
-        if table.merges:
-            changes = union_all(
-                self._scan(table, [folder], cluster, merged=True).withColumn("_age", F.lit(age))
-                for age, folder in enumerate(reversed(table.merges))
+        rows = self._scan(self.tables[name], f"{self.path}/{name}")
+        if not self.tables[name].bucket_by:
+            return rows
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
+
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets that `keys` fall into. The other buckets are not read."""
+        rule = self.tables[name].bucket_by
+        return self.read(name, keys.agg(F.collect_set(F.expr(rule))).first()[0] if rule else None)
+
+    def write(
+        self,
+        tables: Mapping[str, DataFrame],
+        bucket_by: str | None = None,
+        format: str = "parquet",
+        complete: bool = True,
+        **options: Any,
+    ) -> dict[str, int]:
+        """Replace whole tables, and return their row counts. They become `complete` together."""
+
+        def overwrite(name: str, rows: DataFrame) -> int:
+            counted = Observation()
+            rows = _with_bucket(rows.observe(counted, F.count("*").alias("rows")), bucket_by)
+            writer = rows.write.partitionBy([BUCKET] if bucket_by else [])
+            writer.save(
+                f"{self.path}/{name}", format, "overwrite", partitionOverwriteMode="static", **options
             )
-            # Without the hint these joins would reuse the grouping, and could not split a hot key.
-            latest = changes.groupBy(*table.key).agg(F.min("_age").alias("_age")).hint("rebalance")
-            if len(table.merges) > 1:
-                changes = changes.join(latest, [*table.key, "_age"], "left_semi")
-            untouched = rows.join(latest, table.key, "left_anti")
-            rows = union_all([untouched, changes.where("NOT _removed")]).select(rows.columns)
-        for column, value in equal_to.items():
-            rows = rows.where(F.col(column) == value)
-        return rows
-
-    def superseded(self) -> list[str]:
-        """The subfolders that earlier commits, or writes that failed before them, left behind."""
-        return [
-            f"{self.path}/{name}/{folder}"
-            for name, table in self.tables.items()
-            for folder in files.names_descending(self.spark, f"{self.path}/{name}")
-            if (written := _SUBFOLDER.fullmatch(folder))
-            and int(written["version"]) <= self.version
-            and f"{name}/{folder}" not in table.parts | table.merges
-        ]
-
-    def _scan(
-        self, table: Table, folders: Iterable[str], cluster: int | None = None, merged: bool = False
-    ) -> DataFrame:
+            return counted.get["rows"]
+
+        self._claim({name: Table(df.schema.json(), format, bucket_by) for name, df in tables.items()})
+        self._staged = {name: some for name, some in self._staged.items() if name not in tables}
+        self.note()
+        counts = for_each_table(tables, overwrite)
+        if complete:
+            self._complete(list(tables))
+        return counts
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one Parquet table, and read it back."""
+        self.write({name: rows})
+        return self.read(name)
+
+    def note(self, **notes: Any) -> None:
+        """Record some notes in the marker."""
+        self.notes |= notes
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        status = {"tables": tables, "notes": self.notes, "staged": self._staged}
+        files.write_text(self.spark, self._marker, json.dumps(status))
+
+    @contextmanager
+    def update(self, **notes: Any) -> Iterator[Update]:
+        """Change parts of tables, and the notes, if the block ends normally.
+
+        Spark cannot overwrite what it reads, so the new buckets are first written to `_staged`.
+        Should the job die while they are copied into place, `recover` copies them again.
+        """
+        self.recover()
+        update = Update(self)
+        yield update
+        self._claim(update.tables)
+        self._staged = update.buckets
+        self.note(**notes)
+        self.recover()
+
+    def recover(self) -> OutputFolder:
+        """Finish an update whose buckets are staged, if there is one."""
+
+        def overwrite(name: str, rows: DataFrame) -> None:
+            path, buckets = f"{self.path}/{name}", self._staged[name]
+            if not buckets:
+                rows.write.parquet(path, "overwrite", None if buckets is None else BUCKET)
+                return
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, "overwrite", BUCKET)
+            for bucket in buckets:
+                if not files.exists(self.spark, f"{self.staging(name)}/{BUCKET}={bucket}"):
+                    emptied = rows.drop(BUCKET).limit(0)
+                    emptied.write.parquet(f"{path}/{BUCKET}={bucket}", "overwrite")
+
+        if names := list(self._staged):
+            staged = {name: self._scan(self.tables[name], self.staging(name)) for name in names}
+            for_each_table(staged, overwrite)
+            self._staged = {}
+            self._complete(names)
+        return self
+
+    def staging(self, name: str) -> str:
+        return f"{self.path}/_staged/{name}"
+
+    def _claim(self, tables: Mapping[str, Table]) -> None:
+        for name in tables.keys() - self.tables.keys():
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                raise FileExistsError(f"{self.path}/{name} was not written by this library.")
+        self.tables |= tables
+
+    def _complete(self, names: Sequence[str]) -> None:
+        for name in names:
+            self.tables[name].complete = True
+        self.note()
+
+    def _scan(self, table: Table, path: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
-        if merged:
-            schema.add("_removed", "boolean")
-        if table.cluster_by:
-            schema.add("cluster", "integer")
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, table.format, schema, **table.options)
-        if cluster is not None:
-            rows = rows.where(F.col("cluster") == cluster % CLUSTER_FOLDERS)
-        return rows.drop("cluster") if table.cluster_by else rows
+        if table.bucket_by:
+            schema.add(BUCKET, "long")
+        return self.spark.read.load(path, table.format, schema)
+
+
+class Update:
+    """Changes that are being staged. Until all are, the `folder` shows the tables as they were."""
 
+    def __init__(self, folder: OutputFolder) -> None:
+        self.folder = folder
+        self.tables: dict[str, Table] = {}
+        self.buckets: dict[str, list[int] | None] = {}
 
-class Commit(OutputFolder):
-    """Changes to a folder that readers do not see yet. Each returns the number of rows it got."""
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole of a small table."""
+        self._stage(name, rows, None, None)
 
-    def replace(
+    def append(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Add a numbered batch of rows to a table, as a bucket of its own."""
+        self._stage(name, rows, f"{batch:d}", [batch])
+
+    def upsert(
         self,
         name: str,
-        rows: DataFrame,
-        cluster_by: str | None = None,
-        format: str = "parquet",
-        **options: Any,
-    ) -> int:
-        """Make `rows` the whole table. `cluster_by` is an integer column to be read by."""
-        table = self.tables[name] = Table(rows.schema.json(), format, options, cluster_by)
-        return self._write(name, rows, table.parts)
-
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a plain table. Its smaller parts are joined up once there are many."""
-        table = self.tables.setdefault(name, Table(rows.schema.json()))
-        if table.merges or table.cluster_by:
-            raise ValueError(f"Table {name!r} is keyed or clustered; merge the rows instead.")
-        written = self._write(name, rows, table.parts)
-        if len(table.parts) > MAX_PARTS:
-            smaller = sorted(table.parts, key=table.parts.get)[: MAX_PARTS // 2 + 1]
-            table.parts = {part: size for part, size in table.parts.items() if part not in smaller}
-            self._write(name, self._scan(table, smaller), table.parts)
-        return written
-
-    def merge(
-        self, name: str, changes: DataFrame, key: Sequence[str], removed: Column | None = None
-    ) -> int:
+        changes: DataFrame,
+        key: Sequence[str],
+        removed: Column | None = None,
+        bucket_by: str | None = None,
+    ) -> None:
         """Replace all rows of each (non-null) key in `changes`; those marked `removed` add none.
 
-        Only the changes are written. The table is rewritten once enough of them have piled up.
+        `bucket_by` lays out a new table and may use only the key. Without buckets, any change
+        rewrites the whole table.
         """
-        changes = changes.withColumn("_removed", F.lit(False) if removed is None else removed)
-        if name not in self.tables:
-            return self.replace(name, changes.where("NOT _removed").drop("_removed"))
-        table = self.tables[name]
-        if (table.merges and table.key != list(key)) or table.cluster_by not in (None, *key):
-            raise ValueError(f"Table {name!r} cannot be merged by {list(key)}.")
-        table.key = list(key)
-        written = self._write(name, changes, table.merges)
-        if not written:
-            table.merges.popitem()
-        elif len(table.merges) > MAX_PENDING_MERGES:
-            self.replace(name, self.read(name), table.cluster_by, table.format, **table.options)
-        return written
-
-    def publish(self) -> None:
-        self.version += 1
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        record = json.dumps({"version": self.version, "notes": self.notes, "tables": tables})
-        files.publish_text(self.spark, self._commits, f"{self.version:08d}.json", record)
-
-    def _write(self, name: str, rows: DataFrame, folders: dict[str, int]) -> int:
-        table, observation = self.tables[name], Observation()
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.observe(observation, F.count("*").alias("rows"))
-        writer = rows.write
-        if table.cluster_by:
-            cluster = F.pmod(table.cluster_by, F.lit(CLUSTER_FOLDERS)).cast("int")
-            rows = rows.withColumn("cluster", cluster)
-            writer = rows.sortWithinPartitions("cluster", table.cluster_by).write
-            writer = writer.partitionBy("cluster")
-        writer.save(f"{self.path}/{folder}", table.format, **table.options)
-        folders[folder] = observation.get["rows"]
-        return folders[folder]
-
-
-@contextmanager
-def commit_to(spark: SparkSession, path: str, **notes: Any) -> Iterator[Commit]:
-    """Change tables and notes in a folder; publish them only if the block ends normally."""
-    commit = Commit(spark, path)
-    commit.notes.update(notes)
-    yield commit
-    commit.publish()
+        folder = self.folder
+        rule = folder.tables[name].bucket_by if name in folder.tables else bucket_by
+        columns = changes.columns
+        changes, found = materialize_measured(
+            changes.withColumn("_removed", F.lit(False) if removed is None else removed),
+            touched=F.collect_set(F.expr(rule or "0")),
+        )
+        rows = changes.where("NOT _removed").select(columns)
+        if name in folder.tables:
+            if not found["touched"]:
+                return
+            stored = folder.read(name, found["touched"])
+            others = stored.join(changes, list(key), "left_anti").select(stored.columns)
+            rows = others.unionByName(rows)
+        self._stage(name, rows, rule, found["touched"] if rule else None)
+
+    def _stage(self, name: str, rows: DataFrame, rule: str | None, buckets: list | None) -> None:
+        placed = _with_bucket(rows, rule).hint("rebalance", BUCKET) if rule else rows
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder.staging(name), "overwrite", BUCKET if rule else None)
+        self.tables[name], self.buckets[name] = Table(rows.schema.json(), bucket_by=rule), buckets
+
+
+def _with_bucket(rows: DataFrame, rule: str | None) -> DataFrame:
+    return rows.withColumn(BUCKET, F.expr(rule).cast("long")) if rule else rows

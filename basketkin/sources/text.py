@@ -4,44 +4,47 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketkin.operators.prepare import LINE_COLUMNS, sort_lines
-from basketkin.sources.outputs import OutputFolder, commit_to
+from basketkin.sources.outputs import OutputFolder
+from basketkin.sources.scratch import materialize
 
 # Spark numbers files with five digits; with more files, name order would not be row order.
 MAX_FILES = 100_000
 
 
-def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t", **notes: Any) -> int:
-    """Export lines in place of any earlier export, and return their number.
+def write_lines_tsv(lines: DataFrame, path: str, separator: str = "\t") -> int:
+    """Export lines to `<path>/lines` in place of any earlier export, and return their number.
 
     The files, taken in name order, ascend by customer, basket and product.
     """
-    ordered = sort_lines(lines.select(*LINE_COLUMNS), MAX_FILES)
-    with commit_to(lines.sparkSession, path, **notes) as commit:
-        return commit.replace("lines", ordered, format="csv", sep=separator, header=True)
+    tables = {"lines": sort_lines(lines.select(*LINE_COLUMNS), MAX_FILES)}
+    folder = OutputFolder(lines.sparkSession, path)
+    return folder.write(tables, format="csv", sep=separator, header=True)["lines"]
 
 
 def export_files(spark: SparkSession, path: str) -> str:
-    """The folder that holds the current export at `path`; for foreign files, `path` itself."""
+    """The folder that holds the export at `path`; for foreign files, `path` itself."""
     folder = OutputFolder(spark, path)
     if "lines" not in folder.tables:
         return folder.path
-    (current,) = folder.tables["lines"].parts
-    return f"{folder.path}/{current}"
+    if not folder.has("lines"):
+        raise FileNotFoundError(f"The export in {path} was not finished.")
+    return f"{folder.path}/lines"
 
 
 def read_lines_tsv(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:
     """Read an export, or any such files, by position. Fields after the fifth are ignored.
 
-    A missing, empty or non-integer field fails the job rather than thinning out the model.
+    A blank line, or a missing, empty or non-integer field, fails the job rather than thinning out
+    the model.
     """
+    folder = export_files(spark, path)
     lines = spark.read.csv(
-        export_files(spark, path),
+        folder,
         schema=", ".join(f"{name} bigint" for name in LINE_COLUMNS),
         sep=separator,
         header=True,
@@ -49,7 +52,35 @@ def read_lines_tsv(spark: SparkSession, path: str, separator: str = "\t") -> Dat
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
     )
+
+    def failing(condition: Column) -> Column:
+        problem = F.concat(F.lit("Bad or empty field in "), F.col("_metadata.file_path"))
+        return F.when(condition, F.raise_error(problem))
+
     # The reader turns a bad field into null. As a filter, the check also covers unused columns.
-    complete = reduce(operator.and_, (F.col(name).isNotNull() for name in LINE_COLUMNS))
-    problem = F.concat(F.lit("Bad or empty field in "), F.col("_metadata.file_path"))
-    return lines.where(F.when(complete, True).otherwise(F.raise_error(problem)))
+    lacking = reduce(operator.or_, (F.col(name).isNull() for name in LINE_COLUMNS))
+    # It skips lines of nothing but white space unseen, so a plain scan looks for those.
+    blank = failing(F.col("value").rlike(r"\A[\x00-\x20]*\z")).otherwise(False)
+    watch = spark.read.text(folder).where(blank).select(*[F.lit(None)] * len(LINE_COLUMNS))
+    return lines.where(failing(lacking).otherwise(True)).union(watch)
+
+
+def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files in or below a folder, as `file_name`, `line_no` and `line_text`.
+
+    Only a line feed ends a line. A large file is read in splits, and only their sizes meet.
+    """
+    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+    rows = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    split = ["file_name", "split"]
+    sizes = rows.groupBy(split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(sizes.select(*split, (last_line - F.col("last")).alias("shift")))
+    return rows.join(shifts, split).selectExpr("file_name", "position + shift AS line_no", "line_text")

@@ -1,4 +1,4 @@
-"""Keeping stored purchase lines and published scores current without rewriting them."""
+"""Keeping stored purchase lines and published scores current, rewriting only what changes."""
 
 from __future__ import annotations
 
@@ -13,9 +13,12 @@ from basketkin.operators.prepare import LINE_COLUMNS, settle_sales
 from basketkin.operators.relational import union_all
 from basketkin.operators.scoring import INDEXES, MEASURES, mirror_pairs
 from basketkin.settings import WEEKS_PER_YEAR, WeekWindow
-from basketkin.sources.outputs import OutputFolder, commit_to
+from basketkin.sources.outputs import OutputFolder, hash_buckets
 from basketkin.sources.scratch import materialize, materialize_measured
 
+# Late lines fall into recent weeks, so they leave the buckets of older ones alone.
+BY_FOUR_WEEKS = "week_id div 4"
+
 
 def _change_type(existed: Column, exists: Column) -> Column:
     return F.when(~existed, "insert").when(~exists, "delete").otherwise("update")
@@ -34,11 +37,12 @@ class LineStore:
 
     def load(self, dated: DataFrame, skip: int = 1, weeks: int = WEEKS_PER_YEAR) -> None:
         """Start the store afresh from dated sales."""
-        with commit_to(self.spark, self.path, skip=skip, weeks=weeks, batches=[]) as commit:
-            commit.replace("sales", dated.select(*LINE_COLUMNS))
-            settled = settle_sales(commit.read("sales"))
-            commit.notes["span"] = asdict(settled.span)
-            commit.replace("lines", settled.within(settled.span.opening(skip, weeks)))
+        folder = OutputFolder(self.spark, self.path)
+        folder.note(batches=None)
+        folder.write({"sales": dated.select(*LINE_COLUMNS)}, bucket_by="0")
+        settled = settle_sales(folder.read("sales"))
+        folder.write({"lines": settled.within(settled.span.opening(skip, weeks))}, BY_FOUR_WEEKS)
+        folder.note(skip=skip, weeks=weeks, span=asdict(settled.span), batches=[])
 
     def lines(self) -> DataFrame:
         return OutputFolder(self.spark, self.path).read("lines")
@@ -49,8 +53,10 @@ class LineStore:
         Only the batch's baskets are settled again, and those in weeks that the window gains or
         loses.
         """
-        folder = OutputFolder(self.spark, self.path)
+        folder = OutputFolder(self.spark, self.path).recover()
         stored, notes = folder.read("lines"), folder.notes
+        if notes.get("batches") is None:
+            raise FileNotFoundError(f"The store in {self.path} was not loaded to its end.")
         if batch in notes["batches"]:
             return basket_changes(stored.limit(0), stored.limit(0))
         late, span = materialize_measured(
@@ -72,12 +78,11 @@ class LineStore:
         lines = materialize(settle_sales(sales).within(window))
         changes = materialize(basket_changes(stored.join(touched, "basket_id", "left_semi"), lines))
 
-        batches = [*notes["batches"], batch]
-        with commit_to(self.spark, self.path, span=span, batches=batches) as commit:
-            commit.append("sales", late)
-            changed = changes.select("basket_id")
-            revised = union_all([lines.join(changed, "basket_id", "left_semi"), changed])
-            commit.merge("lines", revised, ["basket_id"], removed=F.col("week_id").isNull())
+        batches, key = [*notes["batches"], batch], ["basket_id", "week_id"]
+        revised = union_all([lines, stored.select(key)]).join(changes, "basket_id", "left_semi")
+        with folder.update(span=span, batches=batches) as update:
+            update.append("sales", late, len(batches))
+            update.upsert("lines", revised, key, removed=F.isnull("customer_id"))
         return changes
 
 
@@ -103,14 +108,25 @@ def basket_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return baskets.where("differs").select("basket_id", change.alias("change_type"), *facts)
 
 
-def refresh_scores(pairs: DataFrame, path: str) -> DataFrame:
-    """Make one model's published scores equal newly scored `pairs`, writing only what differs.
+def publish_scores(scores: DataFrame, path: str, buckets: int = 16) -> None:
+    """Store one model's scores by product, so that a refresh can leave some buckets alone."""
+    folder = OutputFolder(scores.sparkSession, path)
+    folder.write({"scores": scores}, hash_buckets("product_a", buckets))
+
 
+def refresh_scores(pairs: DataFrame, path: str, model_id: int | None = None) -> DataFrame:
+    """Make one model's stored scores equal newly scored `pairs`, writing only buckets that differ.
+
+    `model_id` is needed unless the table holds exactly one model, or does not name its model.
     Returns every old or new pair in both directions, with its `change_type` and old indexes.
     """
     new, old = list(MEASURES), [f"old_{measure}" for measure in MEASURES]
-    with commit_to(pairs.sparkSession, path) as commit:
-        published = commit.read("scores").where(F.col("product_a") < F.col("product_b"))
+    with OutputFolder(pairs.sparkSession, path).update(recipe=None) as update:
+        published = update.folder.read("scores")
+        tag = _model_tag(published, model_id)
+        for name, value in tag.items():
+            published = published.where(F.col(name) == value)
+        published = published.where(F.col("product_a") < F.col("product_b"))
         compared = pairs.select(*PAIR, *new).join(
             published.withColumnsRenamed(dict(zip(new, old))), list(PAIR), "full"
         )
@@ -119,6 +135,16 @@ def refresh_scores(pairs: DataFrame, path: str) -> DataFrame:
         )
         reported = ["change_type", *new, *[f"old_{index}" for index in INDEXES]]
         changes = materialize(compared.withColumn("change_type", change).select(*PAIR, *reported))
-        edits = mirror_pairs(changes.where(F.col("change_type") != "same"))
-        commit.merge("scores", edits, PAIR, removed=F.col(new[0]).isNull())
+        edits = mirror_pairs(changes.where(F.col("change_type") != "same")).withColumns(tag)
+        update.upsert("scores", edits, [*tag, *PAIR], removed=F.col(new[0]).isNull())
     return mirror_pairs(changes, measures=reported)
+
+
+def _model_tag(scores: DataFrame, model_id: int | None) -> dict[str, Column]:
+    if "model_id" not in scores.columns:
+        return {}
+    if model_id is None:
+        model_id, highest = scores.agg(F.min("model_id"), F.max("model_id")).first()
+        if model_id is None or model_id != highest:
+            raise ValueError("Say which model of the stored scores is to be refreshed.")
+    return {"model_id": F.lit(model_id).cast("bigint")}

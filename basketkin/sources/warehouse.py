@@ -52,9 +52,9 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        """Scan a table by its declared schema, or by the files' own if none is declared."""
+    def table(self, name: str, declared: bool = True) -> DataFrame:
+        """Scan a table by its declared schema, or by the files' own if there is none or it is unwanted."""
         reader = self.spark.read
-        if name in SCHEMAS:
+        if declared and name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(f"{str(self.folder).rstrip('/')}/{name}.parquet")

@@ -1,14 +1,15 @@
 """The three count tables, kept exact as purchase lines arrive.
 
 Counts do not add up over time: one new line can bring a customer's whole history into a pair.
-They do add up over holders (baskets, customers, stores, weeks). So the holders are stored, and a
-batch changes each count by what the holders it touches add now, less what they added before.
+They do add up over baskets and customers. So those are stored, and a batch changes each count by
+what the ones it touches add now, less what they added before. Weeks and stores are kept as lists
+per product and intersected on reading, so only pairs with a common customer are ever stored.
+
+The tables are bucketed by customer or product, and a batch reads only the buckets that it touches.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,66 +17,81 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketkin.concurrency import for_each_table
 from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import (
+    BASKETS_ANY,
+    BASKETS_BOTH,
+    BASKETS_EACH,
+    CUSTOMERS_BOTH,
     PAIR,
-    PAIR_TALLIES,
     CountModel,
+    basket_items,
     customer_holders,
     gather_profiles,
     holder_totals,
     holders_per_product,
-    purchase_holders,
 )
-from basketkin.operators.relational import union_all
-from basketkin.sources.outputs import Commit, OutputFolder
+from basketkin.operators.relational import join_both_sides, union_all
+from basketkin.sources.outputs import OutputFolder, Update, hash_buckets
 from basketkin.sources.scratch import materialize
-from basketkin.streaming.increments import add_counts, grow_sets, stored_rows
-from basketkin.streaming.sinks import committing
+from basketkin.streaming.increments import add_counts, grow_sets, stored_near
+from basketkin.streaming.sinks import updating
 
 _COUNT_KEYS = {"totals": (), "products": ("product_id",), "pairs": PAIR}
+_TALLIES = (CUSTOMERS_BOTH, BASKETS_ANY, BASKETS_EACH, BASKETS_BOTH)
 _BEFORE, _NOW = -1, 1
 
 
-def keep_counts(lines: DataFrame, output: str) -> DataStreamWriter:
-    """Keep the counts of a stream of purchase lines; all tables move on in one commit."""
-    return committing(lines, output, add_lines)
+def keep_counts(lines: DataFrame, output: str, buckets: int = 16) -> DataStreamWriter:
+    """Keep the counts of a stream of purchase lines. Choose `buckets` by the expected history."""
+    return updating(lines, output, lambda batch, update, _: add_lines(batch, update, buckets))
 
 
 def live_counts(spark: SparkSession, output: str) -> CountModel:
     """The counts as of the last finished batch, ready to be scored."""
-    folder = OutputFolder(spark, output)
-    model = CountModel(*map(folder.read, _COUNT_KEYS))
-    # Pairs that so far share only stores or weeks are stored for the day they share a customer.
-    return replace(model, pairs=model.pairs.where(F.col("customers_both") > 0))
-
-
-def add_lines(lines: DataFrame, commit: Commit) -> None:
-    """Bring the stored holders and counts up to date with more lines, new or repeated."""
-    holder = F.struct("kind", "customer_id", "basket_id", "week_id", "store_id").alias("holder")
-    arrivals = purchase_holders(materialize(lines, commit.spark), kinds=["basket", "week", "store"])
-    grown = grow_sets(commit, "sets", arrivals.select(holder, "products"))
-    grown = grown.select("holder.*", "before", "products")
-    sets = [
-        grown.select(F.lit(sign).alias("sign"), "kind", F.col(state).alias("products")).dropna()
+    totals, products, pairs = map(OutputFolder(spark, output).read, _COUNT_KEYS)
+    shared = [
+        F.size(F.array_intersect(f"{name}_a", f"{name}_b")).cast("long").alias(f"{name}_both")
+        for name in ("stores", "weeks")
+    ]
+
+    def with_sizes(table: DataFrame, weeks: str, stores: str) -> DataFrame:
+        sizes = {weeks: F.size("weeks").cast("long"), stores: F.size("stores").cast("long")}
+        return table.withColumns(sizes).drop("weeks", "stores")
+
+    return CountModel(
+        with_sizes(totals, "total_weeks", "total_stores"),
+        with_sizes(products, "week_count", "store_count"),
+        join_both_sides(pairs, products, ["weeks", "stores"]).select(*pairs.columns, *shared),
+    )
+
+
+def add_lines(lines: DataFrame, update: Update, buckets: int = 16) -> None:
+    """Bring the stored baskets, profiles and counts up to date with more lines, new or repeated."""
+    by_customer = hash_buckets("customer_id", buckets)
+    grown = grow_sets(update, "baskets", basket_items(lines), by_customer)
+    baskets = [
+        grown.selectExpr(f"{sign} AS sign", "'basket' AS kind", f"{state} AS products").dropna()
         for sign, state in ((_BEFORE, "before"), (_NOW, "products"))
     ]
-    profiles = _grow_profiles(commit, grown.where(F.col("kind") == "basket"))
-    holders = union_all([customer_holders(profiles), *sets])
+    holders = union_all([customer_holders(_grow_profiles(update, grown, by_customer)), *baskets])
     signed = CountModel(
-        holder_totals(holders, ["sign"]),
-        holders_per_product(holders, ["sign"]),
-        cooccurrence(holders, PAIR_TALLIES, ["sign"], minimum=0),
+        holder_totals(holders, ["sign"]).drop("total_weeks", "total_stores"),
+        holders_per_product(holders, ["sign"]).drop("week_count", "store_count"),
+        cooccurrence(holders, _TALLIES, ["sign"]),
     )
+    presence = [F.collect_set(f"{name}_id").alias(f"{name}s") for name in ("week", "store")]
 
     def add_net_change(name: str, table: DataFrame) -> None:
         key = _COUNT_KEYS[name]
         counts = [column for column in table.columns if column not in ("sign", *key)]
-        net = [F.sum(F.col("sign") * F.col(count)).alias(count) for count in counts]
-        add_counts(commit, name, table.groupBy(*key).agg(*net), key)
+        changes = table.select(*key, *[(F.col("sign") * F.col(n)).alias(n) for n in counts])
+        if name != "pairs":
+            changes = union_all([changes, lines.groupBy(*key).agg(*presence)])
+        add_counts(update, name, changes, key, hash_buckets(key[0], buckets) if key else None)
 
     for_each_table(signed.tables(), add_net_change)
 
 
-def _grow_profiles(commit: Commit, baskets: DataFrame) -> DataFrame:
+def _grow_profiles(update: Update, baskets: DataFrame, bucket_by: str) -> DataFrame:
     """The signed old and new profiles of the grown baskets' customers; stores the new ones."""
     # As in `customer_profile`, a null product stands for the basket itself.
     whole_basket = F.concat("products", F.array(F.lit(None)))
@@ -83,12 +99,13 @@ def _grow_profiles(commit: Commit, baskets: DataFrame) -> DataFrame:
     gains = baskets.select(
         "customer_id", F.explode(entries).alias("product_id"), F.lit(1).alias("n_baskets")
     )
-    earlier = stored_rows(commit, "profiles", gather_profiles(gains)).join(
+    earlier = stored_near(update, "profiles", gather_profiles(gains)).join(
         baskets.select("customer_id").distinct(), "customer_id"
     )
     total = F.struct(F.lit(None).alias("product_id"), "n_baskets")
     history = earlier.select("customer_id", F.inline(F.concat("products", F.array(total))))
     states = ((_BEFORE, earlier), (_NOW, gather_profiles(union_all([gains, history]))))
     profiles = materialize(union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in states))
-    commit.merge("profiles", profiles.where(F.col("sign") == _NOW).drop("sign"), ["customer_id"])
+    current = profiles.where(F.col("sign") == _NOW).drop("sign")
+    update.upsert("profiles", current, ["customer_id"], bucket_by=bucket_by)
     return profiles

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketkin.operators.extracts import LINE_KEY, is_data_line, parse_extract_lines
 from basketkin.operators.prepare import LINE_COLUMNS
-from basketkin.sources.outputs import Commit
-from basketkin.sources.scratch import materialize
-from basketkin.streaming.sinks import committing
+from basketkin.sources.outputs import Update
+from basketkin.streaming.sinks import updating
 
 
 def good_lines(raw: DataFrame) -> DataFrame:
@@ -21,9 +20,9 @@ def good_lines(raw: DataFrame) -> DataFrame:
 def load_extracts(raw: DataFrame, output: str) -> DataStreamWriter:
     """Append each data line once, however often it comes: to `lines`, or to `quarantine`."""
 
-    def load(fresh: DataFrame, commit: Commit) -> None:
-        parsed = materialize(parse_extract_lines(fresh), commit.spark)
-        commit.append("lines", parsed.where("good").select(*LINE_KEY, *LINE_COLUMNS))
-        commit.append("quarantine", parsed.where(~F.col("good")).select(*LINE_KEY, "line_text"))
+    def load(fresh: DataFrame, update: Update, batch: int) -> None:
+        parsed = parse_extract_lines(fresh)
+        update.append("lines", parsed.where("good").select(*LINE_KEY, *LINE_COLUMNS), batch)
+        update.append("quarantine", parsed.where("NOT good").select(*LINE_KEY, "line_text"), batch)
 
-    return committing(raw.where(is_data_line()).dropDuplicates(list(LINE_KEY)), output, load)
+    return updating(raw.where(is_data_line()).dropDuplicates(list(LINE_KEY)), output, load)

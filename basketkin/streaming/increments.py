@@ -7,56 +7,53 @@ Sets are bounded by the catalogue and gathered before the shuffle, so hot keys a
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from basketkin.sources.outputs import Commit
+from basketkin.sources.outputs import Update
 from basketkin.sources.scratch import materialize
 
 
-def stored_rows(
-    commit: Commit, table: str, like: DataFrame, near: Column | None = None
-) -> DataFrame:
-    """A table's rows so far, which may be none. `near` skips rows that a batch cannot touch."""
-    if table not in commit.tables:
-        return like.limit(0)
-    return commit.read(table) if near is None else commit.read(table).where(near)
+def stored_near(update: Update, table: str, rows: DataFrame) -> DataFrame:
+    """A table's rows so far in the buckets of `rows`, which have its columns. There may be none."""
+    return update.folder.read_near(table, rows) if update.folder.has(table) else rows.limit(0)
 
 
-def grow_sets(
-    commit: Commit, table: str, arrivals: DataFrame, near: Column | None = None
-) -> DataFrame:
+def grow_sets(update: Update, table: str, arrivals: DataFrame, bucket_by: str) -> DataFrame:
     """Unite sets of `products`, keyed by all other columns, with the stored ones.
 
     Returns the sets that grew, with what they held `before`; that is null for a new set.
     """
     key = [column for column in arrivals.columns if column != "products"]
-    stored = stored_rows(commit, table, arrivals, near).withColumnRenamed("products", "before")
+    stored = stored_near(update, table, arrivals).withColumnRenamed("products", "before")
     before = F.coalesce("before", F.array())
     grown = materialize(
         arrivals.join(stored, key, "left")
         .withColumn("products", F.array_union(before, "products"))
         .where(F.size("products") > F.size(before))
     )
-    commit.merge(table, grown.drop("before"), key)
+    update.upsert(table, grown.drop("before"), key, bucket_by=bucket_by)
     return grown
 
 
 def add_counts(
-    commit: Commit, table: str, changes: DataFrame, key: Sequence[str], near: Column | None = None
+    update: Update, table: str, changes: DataFrame, key: Sequence[str], bucket_by: str | None = None
 ) -> None:
-    """Add one row of changes per key to a table of counts, writing only the rows that move."""
-    counts = [column for column in changes.columns if column not in key]
-    stored = stored_rows(commit, table, changes, near)
+    """Add rows of changes to a table, key by key. Numbers are summed and lists are united."""
+
+    def combined(name: str) -> Column:
+        if isinstance(changes.schema[name].dataType, ArrayType):
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    figures = [combined(name) for name in changes.columns if name not in key]
     if not key:
-        sums = [F.zeroifnull(F.sum(count)).alias(count) for count in counts]
-        commit.replace(table, stored.union(changes).agg(*sums))
+        update.replace(table, stored_near(update, table, changes).unionByName(changes).agg(*figures))
         return
-    moved = changes.where(reduce(operator.or_, (F.col(count) != 0 for count in counts)))
-    earlier = stored.withColumnsRenamed({count: f"stored_{count}" for count in counts})
-    sums = [(F.col(count) + F.zeroifnull(f"stored_{count}")).alias(count) for count in counts]
-    commit.merge(table, moved.join(earlier, list(key), "left").select(*key, *sums), key)
+    changes = materialize(changes)
+    earlier = stored_near(update, table, changes).join(changes, list(key), "left_semi")
+    sums = earlier.unionByName(changes).groupBy(*key).agg(*figures)
+    update.upsert(table, sums, key, bucket_by=bucket_by)

@@ -42,6 +42,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plain_rows(folder: Path) -> list[tuple]:
+    """The rows of all Parquet files below a folder, as another engine sees them."""
+    files = f"read_parquet('{folder}/**/*.parquet', hive_partitioning = false)"
+    return duckdb.connect().sql(f"FROM {files} ORDER BY ALL NULLS FIRST").fetchall()
+
+
+def files_in(folder: Path) -> set:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
 def both_directions(pairs: Iterable[tuple]) -> list[tuple]:
     """Rows of (model, a, b, ...) together with their mirror images."""
     return [row for m, a, b, *rest in pairs for row in ((m, a, b, *rest), (m, b, a, *rest))]

@@ -8,6 +8,8 @@ import pytest
 
 from basketkin import Limits, materialize
 from basketkin.operators import estimates
+from basketkin.operators.cooccurrence import cooccurrence
+from basketkin.operators.overlap import candidate_pairs, customer_sketches, overlapping_products
 from basketkin.operators.uncertainty import index_intervals
 from tests.support import LINE_SCHEMA, rows_of, table
 
@@ -36,7 +38,7 @@ def common(bought) -> np.ndarray:
 
 
 def test_sampled_buyers_estimate_common_customers_without_bias(lines, common):
-    found = estimates.estimate_similarity(lines, buyers=300).toPandas()
+    found = estimates.estimate_similarity(lines, error=3.2 / 300**0.5).toPandas()
     a, b = found.product_a, found.product_b
     assert len(found) == PRODUCTS * (PRODUCTS - 1) // 2
     larger = np.maximum(common[a, a], common[b, b])
@@ -44,12 +46,36 @@ def test_sampled_buyers_estimate_common_customers_without_bias(lines, common):
     assert 0 < errors.abs().max() < 3.2 and abs(errors.mean()) < 0.5
 
 
-def test_sampled_buyers_find_the_overlapping_pair(lines, common):
+def test_sketches_find_the_overlapping_pair(lines, common):
     overlap = common[0, 1] / common[1, 1]
-    found = estimates.overlapping_products(lines, min_overlap=0.42, buyers=500)
+    found = overlapping_products(lines, min_overlap=0.45, error=0.03)
     assert rows_of(found) == [(0, 1, pytest.approx(overlap, abs=0.05))]
 
 
+def test_few_pairs_but_all_close_ones_become_candidates(spark):
+    owned = np.random.default_rng(0).random((4000, 100)) < 0.03
+    owned[:, 50:] |= owned[:, :50]
+    rows = pd.DataFrame(np.argwhere(owned), columns=["customer_id", "product_id"])
+    sketches = customer_sketches(spark.createDataFrame(rows), bins=256)
+    found = set(rows_of(candidate_pairs(sketches, 256, min_overlap=0.2, recall=0.99)))
+    assert found >= {(n, n + 50) for n in range(50)}
+    assert len(found) < 0.05 * (np.triu(owned.T @ owned, 1) > 0).sum()
+
+
+def test_a_very_wide_range_is_still_sampled(spark, monkeypatch):
+    def recording(*given, **named):
+        counted.append(cooccurrence(*given, **named))
+        return counted[-1]
+
+    counted = []
+    monkeypatch.setattr(estimates, "cooccurrence", recording)
+    lines = spark.range(200_000).selectExpr("id AS product_id", "id % 1000 AS customer_id")
+    pairs = 1000 * 200 * 199 // 2
+    found = estimates.pair_workload(lines, table(spark, [], "product_id long"), {})
+    assert rows_of(found) == [("product", 200_000, pairs, pytest.approx(pairs, rel=0.03))]
+    assert counted[0].count() < pairs / 100
+
+
 def test_a_sample_of_the_pairs_estimates_their_number(spark):
     dice = np.random.default_rng(0)
     owned = dice.random((300, 600)) < 0.04
@@ -59,7 +85,7 @@ def test_a_sample_of_the_pairs_estimates_their_number(spark):
     catalog = table(spark, brands, "product_id long, brand_name string, aisle_name string")
     levels = {"brand": "brand_name", "aisle": "aisle_name"}
     together = np.triu(owned.T.astype(int) @ owned, 1)
-    assert rows_of(estimates.pair_workload(lines, catalog, levels, sampled_pairs=5000)) == [
+    assert rows_of(estimates.pair_workload(lines, catalog, levels, error=0.05)) == [
         ("aisle", 0, 0, 0),
         ("brand", 2, (owned[:, :2].any(axis=1) & owned[:, 2]).sum(), 1),
         ("product", 600, together.sum(), pytest.approx((together > 0).sum(), rel=0.05)),
@@ -88,3 +114,23 @@ def test_a_single_customer_proves_nothing(spark):
     lines += [(1, 3, customer, 99, 1) for customer in range(50)]
     found = index_intervals(table(spark, lines, LINE_SCHEMA))
     assert set(rows_of(found, "similarity_verdict", "role_verdict")) == {("uncertain", "uncertain")}
+
+
+def test_thin_pairs_of_independent_products_rarely_get_a_verdict(spark):
+    dice = np.random.default_rng(2)
+    bought = dice.random((500, 4, 120)) < np.geomspace(0.004, 0.08, 120)
+    bought[..., 0] = True
+    rows = pd.DataFrame(np.argwhere(bought), columns=["customer_id", "basket_id", "product_id"])
+    lines = spark.createDataFrame(rows.assign(store_id=1, week_id=1))
+    found = index_intervals(lines, limits=Limits(week_offset=0)).where("product_a > 0").toPandas()
+    assert found.customers_both.median() <= 3
+    for index in ("similarity", "role"):
+        assert (found[f"{index}_verdict"] != "uncertain").mean() <= 0.05
+
+
+@pytest.mark.parametrize("customers, verdict", [(4, "uncertain"), (8, "below")])
+def test_no_common_basket_counts_only_against_enough_expected_ones(spark, customers, verdict):
+    lines = [(1, product, c, product, 1) for product in (1, 2) for c in range(customers)]
+    found = index_intervals(table(spark, lines, LINE_SCHEMA), limits=Limits(week_offset=0))
+    highest = pytest.approx(100 * 3.689 / (customers / 2), rel=0.001)
+    assert rows_of(found, "role_high", "role_verdict") == [(highest, verdict)]

@@ -8,10 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketkin import OutputFolder, load_scores, materialize, save_scores
-from basketkin.sources import outputs
-from basketkin.sources.outputs import Commit, commit_to
-from basketkin.sources.scratch import scratch_scope, shared_root
-from tests.support import SCORE_SCHEMA, plan_of, rows_of, table
+from basketkin.sources.scratch import ScratchChain, scratch_scope, shared_root
+from tests.support import SCORE_SCHEMA, files_in, plain_rows, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -19,65 +17,67 @@ def rows(spark):
     return lambda *values: table(spark, values, "key long, value string")
 
 
-def test_a_failed_commit_shows_none_of_its_tables(spark, rows, tmp_path):
-    with commit_to(spark, tmp_path, attempt=1) as commit:
-        commit.replace("first", rows((1, "old")))
-    with pytest.raises(InterruptedError), commit_to(spark, tmp_path, attempt=2) as commit:
-        commit.replace("first", rows((1, "new")))
-        commit.replace("second", rows((2, "new")))
-        raise InterruptedError
+def folder_of(stored) -> Path:
+    return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+
+def test_a_failed_write_leaves_none_of_its_tables_complete(spark, rows, tmp_path):
+    OutputFolder(spark, tmp_path).write({"first": rows((1, "old")), "other": rows((3, "old"))})
+    failing = rows((2, "new")).repartition(1).where(F.assert_true(F.col("key") == 0).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        OutputFolder(spark, tmp_path).write({"first": rows((1, "new")), "second": failing})
     folder = OutputFolder(spark, tmp_path)
+    assert rows_of(folder.read("other")) == [(3, "old")]
+    for name in ("first", "second"):
+        with pytest.raises(FileNotFoundError):
+            folder.read(name)
+
+
+def test_a_failed_update_shows_none_of_its_changes(spark, rows, tmp_path):
+    with OutputFolder(spark, tmp_path).update(attempt=1) as update:
+        update.replace("first", rows((1, "old")))
+    with pytest.raises(InterruptedError), OutputFolder(spark, tmp_path).update(attempt=2) as update:
+        update.replace("first", rows((1, "new")))
+        update.replace("second", rows((2, "new")))
+        raise InterruptedError
+    folder = OutputFolder(spark, tmp_path).recover()
     assert rows_of(folder.read("first")) == [(1, "old")] and folder.notes == {"attempt": 1}
-    with pytest.raises(FileNotFoundError):
-        folder.read("second")
-
-
-def test_replacing_deletes_nothing_and_disturbs_no_reader(spark, rows, tmp_path):
-    (tmp_path / "keep.txt").write_text("someone else's file")
-    with commit_to(spark, tmp_path) as commit:
-        commit.replace("t", rows((1, "old")))
-    reader = OutputFolder(spark, tmp_path)
-    with commit_to(spark, tmp_path) as commit:
-        assert commit.replace("t", rows()) == 0
-    assert rows_of(OutputFolder(spark, tmp_path).read("t")) == []
-    assert rows_of(reader.read("t")) == [(1, "old")] and (tmp_path / "keep.txt").exists()
-    Commit(spark, tmp_path).replace("t", rows((1, "still being written")))
-    old_parts = [f"{tmp_path}/{part}" for part in reader.tables["t"].parts]
-    assert OutputFolder(spark, tmp_path).superseded() == old_parts
-
-
-def test_many_appends_are_joined_up_without_loss(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
-    for key in range(4):
-        with commit_to(spark, tmp_path) as commit:
-            assert commit.append("t", rows(*[(key, "x")] * key)) == key
-    folder = OutputFolder(spark, tmp_path)
-    assert rows_of(folder.read("t")) == [(key, "x") for key in (1, 2, 2, 3, 3, 3)]
-    assert len(folder.tables["t"].parts) == 2
+    assert not folder.has("second")
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    first, second = Commit(spark, tmp_path), Commit(spark, tmp_path)
-    first.publish()
+def test_a_rerun_leaves_the_current_rows_and_other_peoples_files(spark, rows, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "keep.txt").write_text("someone else's file")
+    for value in ("old", "new"):
+        assert OutputFolder(spark, tmp_path).write({"t": rows((1, value))}) == {"t": 1}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == plain_rows(tmp_path / "t") == [(1, "new")]
     with pytest.raises(FileExistsError):
-        second.publish()
-
-
-@pytest.mark.parametrize("max_pending", [1, 16])
-def test_merges_replace_remove_and_revive_keys(spark, rows, tmp_path, monkeypatch, max_pending):
-    monkeypatch.setattr(outputs, "MAX_PENDING_MERGES", max_pending)
-    batches = [
-        [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (9, None)],
-        [(1, "x"), (2, None), (4, "d")],
-        [],
-        [(2, "y"), (2, "z"), (4, None)],
-    ]
-    for batch in batches:
-        with commit_to(spark, tmp_path) as commit:
-            commit.merge("t", rows(*batch), ["key"], removed=F.col("value").isNull())
-    folder = OutputFolder(spark, tmp_path)
-    assert rows_of(folder.read("t")) == [(1, "x"), (2, "y"), (2, "z"), (3, "c")]
-    assert len(folder.tables["t"].merges) <= max_pending
+        OutputFolder(spark, tmp_path).write({"theirs": rows()})
+    assert (tmp_path / "theirs" / "keep.txt").exists()
+
+
+def test_an_append_that_is_repeated_adds_its_rows_once(spark, rows, tmp_path):
+    for key in (0, 1, 2, 2):
+        with OutputFolder(spark, tmp_path).update() as update:
+            update.append("t", rows(*[(key, "x")] * key), batch=key)
+    assert plain_rows(tmp_path / "t") == [(1, "x"), (2, "x"), (2, "x")]
+
+
+@pytest.mark.parametrize("bucket_by", [None, "key % 4"])
+def test_upserts_replace_remove_and_revive_keys(spark, rows, tmp_path, bucket_by):
+    def upsert(*changes) -> None:
+        with OutputFolder(spark, tmp_path).update() as update:
+            update.upsert("t", rows(*changes), ["key"], F.isnull("value"), bucket_by)
+
+    upsert((1, "a"), (1, "a"), (2, "b"), (3, "c"), (9, None))
+    untouched = files_in(tmp_path / "t" / "bucket=3")
+    upsert((1, "x"), (2, None), (4, "d"))
+    upsert()
+    upsert((2, "y"), (2, "z"), (4, None))
+    expected = [(1, "x"), (2, "y"), (2, "z"), (3, "c")]
+    assert rows_of(OutputFolder(spark, tmp_path).read("t")) == plain_rows(tmp_path / "t") == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t"), "key", "value") == expected
+    assert files_in(tmp_path / "t" / "bucket=3") == untouched and bool(untouched) == bool(bucket_by)
 
 
 def test_one_model_is_read_from_its_own_folder(spark, tmp_path):
@@ -86,14 +86,11 @@ def test_one_model_is_read_from_its_own_folder(spark, tmp_path):
     assert rows_of(load_scores(spark, tmp_path)) == scores
     one = load_scores(spark, tmp_path, model_id=-2)
     assert rows_of(one) == [(-2, 1, 2, 150, 50)]
-    assert "PartitionFilters: [isnotnull(cluster" in plan_of(one)
+    assert "PartitionFilters: [isnotnull(bucket" in plan_of(one)
     assert "EqualTo(model_id,-2)" in plan_of(one)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, rows):
-    def folder_of(stored) -> Path:
-        return Path(urlparse(stored.inputFiles()[0]).path).parent
-
     lasting = folder_of(materialize(rows((1, "a"))))
     with scratch_scope():
         passing = folder_of(materialize(rows((1, "a"))))
@@ -101,7 +98,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_loop_keeps_only_its_latest_result(rows):
+    chain, latest, folders = ScratchChain(), rows((1, "a")), []
+    with scratch_scope():
+        for _ in range(2):
+            with chain.step():
+                interim = materialize(latest.withColumn("key", F.col("key") + 1))
+                latest = chain.keep(interim)
+                folders += [folder_of(interim), folder_of(latest)]
+        assert [folder.exists() for folder in folders] == [False, False, False, True]
+        assert rows_of(latest) == [(3, "a")]
+    assert not folders[-1].exists()
+
+
+def test_without_a_checkpoint_folder_scratch_goes_to_the_shared_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///w"})
+    assert shared_root(session) == "hdfs:///w"

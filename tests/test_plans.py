@@ -11,7 +11,6 @@ from basketkin import materialize
 from basketkin.operators.prepare import LINE_COLUMNS, settle_sales, sort_lines
 from basketkin.plans import reports, selling, steps
 from basketkin.plans.inputs import Retailer
-from basketkin.sources.outputs import commit_to
 from tests.support import plan_of, spark_settings
 
 # The JVM interprets methods with more bytes than this instead of compiling them.
@@ -56,7 +55,7 @@ def one_huge_basket(spark):
     return spark.range(60_000, numPartitions=8).select(*map(key.alias, LINE_COLUMNS), "id")
 
 
-def test_a_huge_basket_is_split_where_nothing_can_be_broadcast(spark, one_huge_basket, tmp_path):
+def test_a_huge_basket_is_split_where_nothing_can_be_broadcast(spark, one_huge_basket):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -64,13 +63,10 @@ def test_a_huge_basket_is_split_where_nothing_can_be_broadcast(spark, one_huge_b
         "spark.sql.shuffle.partitions": "32",
     }
     dated = one_huge_basket.withColumn("product_id", F.xxhash64("id"))
-    with commit_to(spark, tmp_path) as commit:
-        commit.replace("lines", dated)
-        commit.merge("lines", dated.where("basket_id = 1"), ["basket_id"])
     with spark_settings(spark, scaled_down):
-        for lines in (settle_sales(dated).lines, commit.read("lines")):
-            assert len(lines.collect()) == 60_000
-            assert "skew=true" in plan_of(lines, "simple")
+        lines = settle_sales(dated).lines
+        assert len(lines.collect()) == 60_000
+        assert "skew=true" in plan_of(lines, "simple")
 
 
 def test_a_mass_of_equal_lines_is_sorted_by_several_tasks(spark, one_huge_basket):

@@ -3,12 +3,14 @@ from __future__ import annotations
 import pytest
 
 from basketkin import Limits, WeekWindow, count_model, score_pairs
-from basketkin.operators import promotions
+from basketkin.operators import prices, promotions
 from basketkin.sources.warehouse import SCHEMAS
 from tests import naive
 from tests.support import LINE_SCHEMA, rows_of, table
 from tests.test_selling import scores_of
 
+REVENUE = "product_id long, week_id long, revenue_cents long"
+
 
 def test_role_outside_links_equals_a_recount_without_those_weeks(spark):
     offers = [
@@ -35,8 +37,8 @@ def test_role_outside_links_equals_a_recount_without_those_weeks(spark):
     assert rows_of(found) == [
         (*pair, len(weeks), role(pair, set()), role(pair, weeks)) for pair, weeks in linked.items()
     ]
-    with pytest.raises(ValueError, match="holds 62 weeks"):
-        promotions.linked_pairs(offered, WeekWindow(1, 104))
+    two_years = promotions.role_outside_links(lines, WeekWindow(1, 104), pairs, offered, limits)
+    assert [row[2] for row in rows_of(two_years)] == [3, 2, 2, 98, 104, 98]
 
 
 def test_a_basket_that_spans_weeks_counts_once_per_period(spark):
@@ -58,5 +60,31 @@ def test_a_planted_elasticity_is_recovered(spark):
     rows = [(1, week, 0, price) for week in (1, 2, 3) for price in (float(week), 9.0, 0.0, None)]
     rows += [(2, week, basket, 1.0) for week in (1, 2, 3) for basket in range(week**2)] * 2
     sales = table(spark, rows, "product_id long, week_id long, basket_id long, paid double")
-    found = promotions.cross_elasticities(sales, "paid", scores_of(spark, [(1, 2, 200, 0)]), 3)
+    weekly = prices.weekly_demand(sales, "paid")
+    found = prices.cross_elasticities(weekly, scores_of(spark, [(1, 2, 200, 0)]), 3)
     assert rows_of(found) == [(1, 2, 3, pytest.approx(2.0))]
+
+
+def test_a_planted_own_elasticity_and_what_it_means_for_revenue(spark):
+    # Product 1 sells 36 baskets over the square of its price; product 2 never changes its price.
+    rows = [(1, week, n, float(week)) for week in (1, 2, 3) for n in range(36 // week**2)]
+    rows += [(2, week, 0, 1.0) for week in (1, 2, 3)]
+    sales = table(spark, rows, "product_id long, week_id long, basket_id long, paid double")
+    own = prices.own_elasticities(prices.weekly_demand(sales, "paid"), min_weeks=3)
+    assert rows_of(own) == [(1, 3, pytest.approx(-2.0))]
+    cross = table(spark, [(1, 2, 0.5)], "product_a long, product_b long, elasticity double")
+    revenue = table(spark, [(1, 1, 600), (1, 2, 400), (2, 1, 3000)], REVENUE)
+    effects = rows_of(prices.price_rise_effects(own, cross, revenue))
+    assert effects == [pytest.approx((1, -2, 1000, 1, -10, 15, 5))]
+
+
+def test_a_price_cut_in_the_second_year_lifts_its_complement_and_hurts_its_substitute(spark):
+    window, scores = WeekWindow(1, 104), scores_of(spark, [(1, 2, 200, 300), (1, 3, 200, 0)])
+    cut = table(spark, [(1, 1, "price_cut", 100, 101)], SCHEMAS["promotions"])
+    sold = [(1, 2, 1, basket, week) for basket, week in enumerate((97, 98, 100, 101, 101, 102))]
+    lines = table(spark, sold, LINE_SCHEMA)
+    halo = promotions.price_cut_effects(lines, window, scores, cut, relation="complement")
+    assert rows_of(halo) == [(1, 100, 101, 2, 1, 3, 3.0)]
+    weekly = [(1, 99, 500), (1, 100, 450), (2, 97, 999), (2, 101, 80), (3, 98, 70), (3, 100, 60)]
+    net = promotions.price_cut_revenue(table(spark, weekly, REVENUE), window, scores, cut)
+    assert rows_of(net) == [(1, 100, 101, 1, 1, -50, -10, 80, 20)]

@@ -1,15 +1,15 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from basketkin import read_lines_tsv, write_lines_tsv
 from basketkin.operators.extracts import audit_extracts, parse_extract_lines, screen_extracts
-from basketkin.sources.text import export_files
+from basketkin.plans.stages import score_purchase_lines, score_stored_models
+from basketkin.settings import LineColumns
+from basketkin.sources.text import read_raw_lines
 from basketkin.sources.warehouse import SCHEMAS
 from tests import naive
-from tests.support import LINE_SCHEMA, rows_of, spark_settings, table
+from tests.support import LINE_SCHEMA, plain_rows, rows_of, spark_settings, table
 
 HEADER = "store_id\tproduct_id\tcustomer_id\tbasket_id\tweek_id"
 
@@ -51,7 +51,7 @@ def test_an_export_is_sorted_across_files_and_replaced_by_the_next(spark, tmp_pa
     write_lines_tsv(table(spark, [(9, 9, 9, 9, 9)], LINE_SCHEMA), tmp_path)
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert write_lines_tsv(table(spark, lines, LINE_SCHEMA), tmp_path) == len(lines)
-    paths = sorted(Path(export_files(spark, tmp_path)).glob("part-*"))
+    paths = sorted((tmp_path / "lines").rglob("part-*"))
     files = [path.read_text().splitlines() for path in paths]
     assert len(files) > 1 and all(file[0] == HEADER for file in files)
     written = [tuple(map(int, text.split("\t"))) for file in files for text in file[1:]]
@@ -64,7 +64,9 @@ def test_foreign_files_are_read_by_position(spark, tmp_path):
     assert rows_of(read_lines_tsv(spark, tmp_path, separator=";")) == [(1, 2, 3, 4, 5)]
 
 
-@pytest.mark.parametrize("line", ["1\t2\t3\t4\t", "1\t2\t3\t4", "1\t2\tx\t4\t5", '1\t"2"\t3\t4\t5'])
+@pytest.mark.parametrize(
+    "line", ["1\t2\t3\t4\t", "1\t2\t3\t4", "1\t2\tx\t4\t5", '1\t"2"\t3\t4\t5', "\t\t\t\t", ""]
+)
 def test_a_bad_field_stops_even_a_job_that_does_not_use_it(spark, tmp_path, line):
     (tmp_path / "broken.tsv").write_text(f"{HEADER}\n{line}\n")
     with pytest.raises(Exception, match="Bad or empty field in .*broken.tsv"):
@@ -104,3 +106,31 @@ def test_the_audit_compares_numbers_and_looks_past_bad_lines(spark):
         ("shuffled", 5, 1, 3, False, 2, False),
         ("truncated", 1, 0, None, True, 0, True),
     ]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = [f"line {number}\r" if number % 7 else "" for number in range(300)]
+    (tmp_path / "long.txt").write_text("\n".join(texts), newline="")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = rows_of(read_raw_lines(spark, tmp_path), "line_no", "line_text")
+    assert found == list(enumerate(texts, 1))
+
+
+def test_a_folder_of_files_and_a_table_give_the_same_stored_scores(spark, tmp_path):
+    lines, folder, output = naive.random_lines(seed=3), tmp_path / "in", tmp_path / "out"
+    texts = ["\t".join(map(str, line)) for line in lines]
+    folder.mkdir()
+    (folder / "a.tsv").write_text("\n".join([HEADER, *texts[:100]]))
+    (folder / "b.tsv").write_text("\n".join(["", *texts[100:], ""]))
+    (folder / "c.tsv").write_text("\n".join([HEADER, "1\t77\t1\t1\t1", "\t\t\t\t", "", ""]))
+    scores = rows_of(score_purchase_lines(spark, folder, output))
+    assert [row[1:5] for row in scores if row[1] < row[2]] == naive.scores(lines)
+    assert [row[1:] for row in plain_rows(output / "quarantine")] == [(3, "\t\t\t\t"), (4, "")]
+    assert plain_rows(output / "refused_files")[0][0].endswith("/c.tsv")
+
+    table(spark, lines, LINE_SCHEMA).toDF(*"spcbw").write.parquet(f"{tmp_path}/t")
+    columns = LineColumns(*"spcbw")
+    score_purchase_lines(spark, tmp_path / "t", output, format="parquet", columns=columns)
+    assert plain_rows(output / "scores") == scores
+    assert plain_rows(output / "totals") == [(1, "files", *naive.totals(lines))]
+    assert rows_of(score_stored_models(spark, output)) == scores

@@ -20,14 +20,17 @@ from basketkin import (
 from basketkin.operators.counts import BY_MODEL
 from basketkin.plans.run import store_scores
 from basketkin.sources.models import register_counts, replace_model
-from basketkin.sources.outputs import Commit
 from basketkin.sources.upkeep import LineStore, refresh_scores
 from tests import naive
-from tests.support import LINE_SCHEMA, SALES_SCHEMA, SCORE_SCHEMA, rows_of, table
-
-
-def files_in(folder) -> set:
-    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+from tests.support import (
+    LINE_SCHEMA,
+    SALES_SCHEMA,
+    SCORE_SCHEMA,
+    files_in,
+    plain_rows,
+    rows_of,
+    table,
+)
 
 
 def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
@@ -42,14 +45,14 @@ def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, tmp_path, monke
         once = run.scores().where("product_a < product_b")
         return rows_of(once, "product_a", "product_b", "similarity_index", "role_index")
 
-    def power_cut(_):
+    def power_cut(*_):
         raise InterruptedError
 
     reports = run.execute(until="counts")
     assert reports["lines"].rows == {"lines": len(lines)}
     assert reports["counts"].rows == {"totals": 1, "products": 12, "pairs": len(naive.pairs(lines))}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Commit, "publish", power_cut)
+        patch.setattr(OutputFolder, "_complete", power_cut)
         run.execute(resume=True)
     assert files_in(tmp_path / "scores")
     with pytest.raises(FileNotFoundError):
@@ -65,13 +68,17 @@ def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, tmp_path, monke
     run.execute(until="lines")
     assert reused(replace(run, limits=loose)) == [True, False, False]
 
+    other_sales = replace(run, sales=table(spark, lines[:200], SALES_SCHEMA), limits=loose)
+    assert reused(other_sales) == [False, False, False]
+    assert scores() == naive.scores(lines[:200], loose)
 
-def test_replacing_a_model_leaves_the_others_files_alone(spark, tmp_path):
-    old = {model: naive.random_lines(seed=model) for model in (1, 17)}
+
+def test_replacing_a_model_removes_its_rows_and_leaves_other_buckets_alone(spark, tmp_path):
+    old = {model: naive.random_lines(seed=model) for model in (1, 2, 17)}
     rows = [(model, "old", *line) for model, lines in old.items() for line in lines]
     lines = table(spark, rows, f"model_id long, model_desc string, {LINE_SCHEMA}")
     save_counts(replace(count_model(lines, ["model_id", "model_desc"]), by=BY_MODEL), tmp_path)
-    before = files_in(tmp_path)
+    before = files_in(tmp_path / "pairs" / "bucket=2")
 
     without_pairs = count_model(table(spark, [(1, 99, 1, 1, 1)], LINE_SCHEMA))
     for _ in range(2):
@@ -79,11 +86,12 @@ def test_replacing_a_model_leaves_the_others_files_alone(spark, tmp_path):
     target = load_counts(spark, tmp_path, model_id=1)
     assert rows_of(target.totals) == [(1, "new", 1, 1, 1, 1)]
     assert rows_of(target.products) == [(1, "new", 99, 1, 1, 1, 1)]
-    assert before < files_in(tmp_path)
+    assert before and before == files_in(tmp_path / "pairs" / "bucket=2")
 
     register_counts(load_counts(spark, tmp_path), prefix="shared")
-    remaining = [(17, "old", *pair) for pair in naive.pairs(old[17])]
+    remaining = [(model, "old", *pair) for model in (2, 17) for pair in naive.pairs(old[model])]
     assert rows_of(spark.sql("SELECT * FROM shared_pairs")) == remaining
+    assert plain_rows(tmp_path / "pairs") == remaining
     pairs = len(remaining)
     steps = store_scores(load_counts(spark, tmp_path), tmp_path)
     assert steps == {"expectations": pairs, "flags": pairs, "final": 2 * pairs}
@@ -123,11 +131,12 @@ def test_late_lines_revive_baskets_reassign_them_and_move_the_window(spark, tmp_
     ]
 
 
-def test_a_refresh_leaves_the_new_scores_and_a_second_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("dropped", [(), ("model_id",)])
+def test_a_refresh_leaves_the_new_scores_and_a_second_changes_nothing(spark, tmp_path, dropped):
     def scores(pairs):
         rows = [(1, *ends, value, -1, 3, 4) for a, b, value in pairs for ends in ((a, b), (b, a))]
         schema = f"{SCORE_SCHEMA}, stores_both long, weeks_both_reported long"
-        return table(spark, rows, schema).drop("model_id")
+        return table(spark, rows, schema).drop(*dropped)
 
     save_scores(scores([(1, 2, 150), (1, 3, -1), (1, 4, 90)]), tmp_path, shared=False)
     new = scores([(1, 2, 150), (1, 3, 120), (2, 3, 80)])
@@ -138,8 +147,20 @@ def test_a_refresh_leaves_the_new_scores_and_a_second_changes_nothing(spark, tmp
         (3, 2, "insert", 80, -1, 3, 4, None, None),
         (4, 1, "delete", None, None, None, None, 90, -1),
     ]
-    published = OutputFolder(spark, tmp_path).tables
+    published = files_in(tmp_path / "scores")
     again = refresh_scores(new.where("product_a < product_b"), tmp_path)
     assert rows_of(again, "change_type") == [("same",)] * 6
-    assert OutputFolder(spark, tmp_path).tables == published
+    assert files_in(tmp_path / "scores") == published
     assert rows_of(load_scores(spark, tmp_path)) == rows_of(new)
+
+
+def test_a_refresh_of_shared_scores_needs_a_model_and_changes_only_that_one(spark, tmp_path):
+    schema = f"{SCORE_SCHEMA}, stores_both long, weeks_both_reported long"
+    rows = [(model, *ends, 150, -1, 3, 4) for model in (1, 17) for ends in ((1, 2), (2, 1))]
+    save_scores(table(spark, rows, schema), tmp_path)
+    new = table(spark, [(0, 1, 2, 90, -1, 3, 4)], schema)
+    with pytest.raises(ValueError, match="which model"):
+        refresh_scores(new, tmp_path)
+    refresh_scores(new, tmp_path, model_id=17)
+    found = rows_of(load_scores(spark, tmp_path), "model_id", "similarity_index")
+    assert found == [(1, 150), (1, 150), (17, 90), (17, 90)]
