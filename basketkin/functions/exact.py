@@ -32,7 +32,7 @@ def _product(factors: Sequence[str], data_type: str) -> str:
 
 
 def _each_digit(digits: str, partial: str, digit: str, carry: str) -> str:
-    """One pass over a list of digits. `digit` and `carry` are operations on the `partial` result."""
+    """One pass over a list of digits. `digit` and `carry` operate on the `partial` result."""
     step = f"named_struct('done', array_append(s.done, BIGINT(({partial}) {digit})),"
     step += f" 'carry', BIGINT(({partial}) {carry}))"
     start = "named_struct('done', CAST(array() AS ARRAY<BIGINT>), 'carry', 0L)"

@@ -38,7 +38,8 @@ def try_cutoffs(
 
     similarity, role = F.col("similarity_index"), F.col("role_index")
     sections = catalog.select("product_id", "section_name").dropna()
-    listed = join_both_sides(pairs.where((similarity >= 0) & (role >= 0)), sections, ["section_name"])
+    scored = pairs.where((similarity >= 0) & (role >= 0))
+    listed = join_both_sides(scored, sections, ["section_name"])
     cells = listed.groupBy(
         rounded_down(similarity - 1, similarity_cuts).alias("above"),
         rounded_down(role, role_cuts).alias("from_role"),
@@ -53,7 +54,8 @@ def try_cutoffs(
         flagged, agreed = sum(c.pairs for c in inside), sum(c.same for c in inside)
         rates = [Fraction(2 * agreed, n or 1) for n in (2 * flagged, 2 * same, flagged + same)]
         merit = (rates[-1], similarity_cut, -role_cut)
-        trials.append((merit, (similarity_cut, role_cut, same, flagged, agreed, *map(float, rates))))
+        figures = (similarity_cut, role_cut, same, flagged, agreed, *map(float, rates))
+        trials.append((merit, figures))
     rows = sorted((*figures, merit == max(trials)[0]) for merit, figures in trials)
     columns = dict(zip(StructType.fromDDL(_TRIALS).names, zip(*rows)))
     return pairs.sparkSession.createDataFrame(pa.table(columns), _TRIALS)

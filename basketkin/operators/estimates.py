@@ -115,7 +115,7 @@ def pair_workload(
     entities = (
         histories.select("grain", others, F.explode("products").alias("entity"))
         .groupBy("grain", "entity")
-        .agg(F.count("*").alias("items"), F.sum("others").alias("met"), F.max("others").alias("most"))
+        .agg(*map(F.expr, ("count(*) AS items", "sum(others) AS met", "max(others) AS most")))
     )
     figures = entities.groupBy("grain").agg(F.count("*"), *map(F.sum, ("items", "met", "most")))
     sizes = {grain: rest for grain, *rest in figures.collect()}

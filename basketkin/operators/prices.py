@@ -72,7 +72,7 @@ def price_rise_effects(
         "elasticity",
         "revenue_cents",
         "n_substitutes",
-        *[_or_zero(v, NEGLIGIBLE_CENTS).alias(f"{name}_change_cents") for name, v in changes.items()],
+        *[_or_zero(v, NEGLIGIBLE_CENTS).alias(f"{n}_change_cents") for n, v in changes.items()],
     )
 
 

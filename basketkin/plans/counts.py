@@ -34,7 +34,8 @@ def customer_profiles(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Each customer's year as one row: their baskets in all, and per product."""
-    return counts.customer_profile(counts.basket_items(Retailer(spark, data_dir, settings).purchase_lines))
+    lines = Retailer(spark, data_dir, settings).purchase_lines
+    return counts.customer_profile(counts.basket_items(lines))
 
 
 def product_presence(

@@ -33,7 +33,8 @@ def product_coordinates(
     spark: SparkSession, data_dir: str, dims: int = 10, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Place each product in a space of few dimensions, by the principal components of distance."""
-    return principal_coordinates(mirror_pairs(Retailer(spark, data_dir, settings).year_pairs()), dims)
+    pairs = Retailer(spark, data_dir, settings).year_pairs()
+    return principal_coordinates(mirror_pairs(pairs), dims)
 
 
 def product_hierarchy(

@@ -18,7 +18,7 @@ def affinity_graph_export(
     retailer = Retailer(spark, data_dir)
     graph = picture.affinity_graph(retailer.stored_pairs(), retailer.catalog(), BY_MODEL, cutoffs)
     folder = OutputFolder(spark, retailer.output(output))
-    folder.write({"nodes": graph.nodes, "edges": graph.edges}, format="json", ignoreNullFields=False)
+    folder.write(graph._asdict(), format="json", ignoreNullFields=False)
     return folder.read("nodes")
 
 

@@ -109,7 +109,8 @@ LAUNCH_BUYER_SOURCES = f"""
         SELECT b.*, count(*) FILTER (l.week_id < first_week) > 0 AS earlier,
                count(*) FILTER (l.week_id > first_week) > 0 AS later
         FROM buyers b LEFT JOIN rivals ON product_a = b.product_id
-        LEFT JOIN lines l ON l.product_id = product_b AND l.customer_id = b.customer_id GROUP BY ALL)
+        LEFT JOIN lines l ON l.product_id = product_b AND l.customer_id = b.customer_id
+        GROUP BY ALL)
     SELECT product_id, min(first_week) AS launch_week,
            (SELECT count(*) FROM rivals WHERE product_a = product_id) AS n_substitutes,
            count(*) AS buyers, count(*) FILTER (NOT earlier) AS new_buyers,

@@ -18,7 +18,7 @@ from basketkin.operators.scoring import enrich_pairs, mirror_pairs, score_enrich
 from basketkin.settings import WEEKS_PER_YEAR, Limits, ModelTag, SalesColumns
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
 from basketkin.sources.outputs import OutputFolder
-from basketkin.sources.scratch import materialize, scratch_scope
+from basketkin.sources.scratch import scratch_scope
 from basketkin.sources.text import read_lines_tsv, write_lines_tsv
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ class ModelRun:
 
     A finished stage notes its recipe: its settings and what it was made from, which for the first
     is a checksum of the sales and the calendar. Resuming keeps every output whose recipe still
-    holds, so a run that died while scoring, or one with new limits, does not prepare or count again.
+    holds, so a run that died while scoring, or has new limits, does not prepare or count again.
     """
 
     sales: DataFrame
@@ -119,7 +119,8 @@ class ModelRun:
         """Identifies the rows that the run reads, whatever files they are in and in any order."""
         inputs = [scan_sales(self.sales, self.columns)]
         if self.calendar is not None:
-            inputs.append(self.calendar.select(self.columns.calendar_key, self.columns.calendar_week))
+            used = self.columns.calendar_key, self.columns.calendar_week
+            inputs.append(self.calendar.select(*used))
         hashes = union_all(
             rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
             for rows in inputs

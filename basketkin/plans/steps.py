@@ -95,7 +95,8 @@ def pair_basket_counts(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """For each two products that shared a basket, the number of such baskets."""
-    return counts.pair_counts(Retailer(spark, data_dir, settings).purchase_lines, [counts.BASKETS_BOTH])
+    lines = Retailer(spark, data_dir, settings).purchase_lines
+    return counts.pair_counts(lines, [counts.BASKETS_BOTH])
 
 
 def pair_customer_counts(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketkin.operators import sensitivity
-from basketkin.operators.counts import BY_MODEL, PAIR, CountModel, count_model
+from basketkin.operators.counts import BY_MODEL, PAIR, count_model
 from basketkin.operators.customers import card_customers, households, outsized_customers
 from basketkin.operators.grains import score_grains
 from basketkin.operators.prepare import scan_sales, settle_sales, with_scope

@@ -85,12 +85,12 @@ class OutputFolder:
             counted = Observation()
             rows = _with_bucket(rows.observe(counted, F.count("*").alias("rows")), bucket_by)
             writer = rows.write.partitionBy([BUCKET] if bucket_by else [])
-            writer.save(
-                f"{self.path}/{name}", format, "overwrite", partitionOverwriteMode="static", **options
-            )
+            writer = writer.options(partitionOverwriteMode="static", **options)
+            writer.save(f"{self.path}/{name}", format, "overwrite")
             return counted.get["rows"]
 
-        self._claim({name: Table(df.schema.json(), format, bucket_by) for name, df in tables.items()})
+        schemas = {name: rows.schema.json() for name, rows in tables.items()}
+        self._claim({name: Table(schema, format, bucket_by) for name, schema in schemas.items()})
         self._staged = {name: some for name, some in self._staged.items() if name not in tables}
         self.note()
         counts = for_each_table(tables, overwrite)

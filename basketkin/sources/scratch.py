@@ -96,7 +96,9 @@ class ScratchChain:
         with _collected_in(self._kept):
             return materialize(rows)
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like `materialize_measured`, for a result that outlasts its step."""
         with _collected_in(self._kept):
             return materialize_measured(rows, **measures)

@@ -83,4 +83,5 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     sizes = rows.groupBy(split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = materialize(sizes.select(*split, (last_line - F.col("last")).alias("shift")))
-    return rows.join(shifts, split).selectExpr("file_name", "position + shift AS line_no", "line_text")
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return rows.join(shifts, split).select("file_name", line_no, "line_text")

@@ -53,7 +53,7 @@ class Warehouse:
     folder: str
 
     def table(self, name: str, declared: bool = True) -> DataFrame:
-        """Scan a table by its declared schema, or by the files' own if there is none or it is unwanted."""
+        """Scan a table by its `declared` schema, if it has one, or else by the files' own."""
         reader = self.spark.read
         if declared and name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])

@@ -51,7 +51,8 @@ def add_counts(
 
     figures = [combined(name) for name in changes.columns if name not in key]
     if not key:
-        update.replace(table, stored_near(update, table, changes).unionByName(changes).agg(*figures))
+        earlier = stored_near(update, table, changes)
+        update.replace(table, earlier.unionByName(changes).agg(*figures))
         return
     changes = materialize(changes)
     earlier = stored_near(update, table, changes).join(changes, list(key), "left_semi")

@@ -40,8 +40,9 @@ def test_a_planted_tree_is_recovered(spark):
 
 
 def test_the_hierarchy_does_not_depend_on_the_partitioning(spark):
-    points = table(spark, enumerate(np.random.default_rng(0).random((600, 3)).tolist()), COORDINATES)
-    assert rows_of(nested_groups(points.coalesce(1))) == rows_of(nested_groups(points.repartition(7)))
+    places = np.random.default_rng(0).random((600, 3)).tolist()
+    points = table(spark, enumerate(places), COORDINATES).coalesce(1)
+    assert rows_of(nested_groups(points)) == rows_of(nested_groups(points.repartition(7)))
 
 
 def test_equal_points_share_a_group_even_if_that_leaves_fewer_groups(spark):

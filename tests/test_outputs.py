@@ -50,7 +50,8 @@ def test_a_rerun_leaves_the_current_rows_and_other_peoples_files(spark, rows, tm
     (tmp_path / "theirs" / "keep.txt").write_text("someone else's file")
     for value in ("old", "new"):
         assert OutputFolder(spark, tmp_path).write({"t": rows((1, value))}) == {"t": 1}
-    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == plain_rows(tmp_path / "t") == [(1, "new")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == [(1, "new")]
+    assert plain_rows(tmp_path / "t") == [(1, "new")]
     with pytest.raises(FileExistsError):
         OutputFolder(spark, tmp_path).write({"theirs": rows()})
     assert (tmp_path / "theirs" / "keep.txt").exists()
@@ -75,7 +76,8 @@ def test_upserts_replace_remove_and_revive_keys(spark, rows, tmp_path, bucket_by
     upsert()
     upsert((2, "y"), (2, "z"), (4, None))
     expected = [(1, "x"), (2, "y"), (2, "z"), (3, "c")]
-    assert rows_of(OutputFolder(spark, tmp_path).read("t")) == plain_rows(tmp_path / "t") == expected
+    assert rows_of(OutputFolder(spark, tmp_path).read("t")) == expected
+    assert plain_rows(tmp_path / "t") == expected
     assert rows_of(spark.read.parquet(f"{tmp_path}/t"), "key", "value") == expected
     assert files_in(tmp_path / "t" / "bucket=3") == untouched and bool(untouched) == bool(bucket_by)
 

@@ -70,7 +70,7 @@ def test_ties_in_rank_go_to_the_lower_products_and_reason_codes_come_last(spark,
 
 def test_an_unlisted_product_keeps_its_pair_without_a_description(spark, catalog):
     described = reports.describe_products(pairs_of(spark, (1, 9, 150, 50)), catalog)
-    assert rows_of(described) == [(1, 1, 9, 150, 50, "Green tea", "Leaf", "drinks", None, None, None)]
+    assert rows_of(described) == [(1, 1, 9, 150, 50, "Green tea", "Leaf", "drinks", *[None] * 3)]
 
 
 def test_presence_and_counts_of_sold_unsold_and_unlisted_products(spark, catalog):
