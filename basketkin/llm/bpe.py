@@ -8,21 +8,24 @@ each seam until it agrees with both sides. A short text is a tree of one leaf an
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from basketkin.kernels.batches import slabs
 from basketkin.llm.frames import map_texts, numbered, whole_text
 from basketkin.llm.kernels.bpe import ByteLevelCodec
-from basketkin.llm.kernels.text import lists_of
-from basketkin.operators.relational import shuffle_partitions
+from basketkin.llm.kernels.text import bounds_of, lists_of
 
 # The larger a chunk, the more of its words are repeats that need no encoding.
-ENCODING_CHUNK_BYTES = 8 << 20
+ENCODING_CHUNK_BYTES = 6 << 20
+_FORMS = {"ids": "array<int>", "packed": "binary", "decoded": "string"}
 
 
 def load_tokenizer(path: str | None = None) -> ByteLevelCodec:
@@ -34,14 +37,34 @@ def load_tokenizer(path: str | None = None) -> ByteLevelCodec:
     return ByteLevelCodec(file.read_text(encoding="utf-8"))
 
 
-def encode_texts(docs: DataFrame, codec: ByteLevelCodec, leaf_chars: int = 1 << 15) -> DataFrame:
-    """Each row's `doc_id` and the token `ids` of its `text`, as if it were encoded in one piece.
+def encode_texts(
+    docs: DataFrame,
+    codec: ByteLevelCodec,
+    forms: Sequence[str] = ("ids",),
+    leaf_chars: int = 1 << 15,
+) -> DataFrame:
+    """Each row's `doc_id` and the tokens of its `text`, as if it were encoded in one piece.
+
+    `forms` names the columns to give them in: as a list of `ids`; `packed` into little-endian
+    unsigned 32-bit integers, as trainers read them; or `decoded` again, to verify the round trip.
 
     No special token is added, and one that is spelled out in a text gets its id. An empty text has
     no ids. `leaf_chars` limits the text that is encoded in one piece, and affects only the cost.
     """
+    added = ", ".join(f"{form} {_FORMS[form]}" for form in forms)
+
+    def in_forms(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        makers = {
+            "ids": lambda: lists_of(ids, bounds),
+            "packed": lambda: [ids[a:b].astype("<u4").tobytes() for a, b in pairwise(bounds)],
+            "decoded": lambda: [codec.decode(ids[a:b]).encode() for a, b in pairwise(bounds)],
+        }
+        return [makers[form]() for form in forms]
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
+    def encode_whole(texts: pa.Array) -> list[pa.Array]:
+        return in_forms(*codec.encode(texts))
+
+    def encode_leaves(texts: pa.Array) -> list[pa.Array]:
         return [lists_of(*codec.encode(texts))]
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,26 +79,27 @@ def encode_texts(docs: DataFrame, codec: ByteLevelCodec, leaf_chars: int = 1 <<
                     "text", pa.array(leaves, batch["text"].type)
                 )
 
-    @F.arrow_udf("array<int>")
-    def concatenate(trees: pa.Array) -> pa.Array:
-        parts = ([leaf.values.to_numpy() for leaf in tree.values] for tree in trees)
-        return pa.array([codec.concatenate(leaves) for leaves in parts], pa.list_(pa.int32()))
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, []):
+            trees = ([leaf.values.to_numpy() for leaf in tree.values] for tree in slab["leaves"])
+            ids = [codec.concatenate(leaves) for leaves in trees]
+            columns = in_forms(np.concatenate(ids), bounds_of([len(each) for each in ids]))
+            yield pa.record_batch([slab["doc_id"], *columns], schema=arrow_schema)
 
     texts = docs.select("doc_id", whole_text())
     is_long = F.octet_length("text") > leaf_chars
+    short = map_texts(texts.where(~is_long), encode_whole, added, ENCODING_CHUNK_BYTES)
+    arrow_schema = to_arrow_schema(short.schema)
     long_texts = numbered(texts.where(is_long))
     leaf_schema = long_texts.select("doc_id", "row", F.col("row").alias("leaf"), "text").schema
-    leaves = long_texts.mapInArrow(halve, leaf_schema)
-    spread = leaves.repartition(shuffle_partitions(docs), "row", "leaf")
+    leaves = long_texts.mapInArrow(halve, leaf_schema).hint("rebalance", "row", "leaf")
     # A group is one text, so it is no larger than the row that comes out of it.
-    joined = (
-        map_texts(spread, encode, "ids array<int>", ENCODING_CHUNK_BYTES)
+    trees = (
+        map_texts(leaves, encode_leaves, "ids array<int>", ENCODING_CHUNK_BYTES)
         .groupBy("doc_id", "row")
-        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("leaves"))
-        .select("doc_id", concatenate("leaves.ids").alias("ids"))
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
     )
-    short = map_texts(texts.where(~is_long), encode, "ids array<int>", ENCODING_CHUNK_BYTES)
-    return short.unionByName(joined)
+    return short.unionByName(trees.mapInArrow(concatenate, short.schema))
 
 
 def decode_ids(ids: Column | str, codec: ByteLevelCodec) -> Column:
@@ -90,14 +114,3 @@ def decode_ids(ids: Column | str, codec: ByteLevelCodec) -> Column:
         return pa.array(("" if row is None else codec.decode(row) for row in rows), pa.string())
 
     return decode(ids)
-
-
-def pack_ids(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = (row.values.drop_null() if row.is_valid else [] for row in lists)
-        return pa.array((np.asarray(row).astype("<u4").tobytes() for row in rows), pa.binary())
-
-    return pack(ids)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,9 @@ class ByteLevelCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their bounds. Each distinct word is encoded once."""
         data, bounds = bytes_of(texts)
-        cuts = _word_cuts(data, bounds)
+        is_cut = _between_words(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = texts_of(data, cuts).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         token_bounds = encoded.offsets.to_numpy()[cuts.searchsorted(bounds)]
@@ -86,24 +89,29 @@ class ByteLevelCodec:
             reach *= 2
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        def encode(start: int) -> list[int]:
-            words = pieces[start : start + _PIECES_PER_CALL].to_pylist()
-            return self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids
-
-        calls = map(encode, range(0, len(pieces), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        return lists_of(ids, bounds_of(self.token_bytes[ids]).searchsorted(bytes_of(pieces)[1]))
-
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places that no token crosses: the texts' ends, and white space after a visible character."""
+        """Each piece's ids. Neighbours that no token can cross go to the tokenizer as one text."""
+        # Spark gives a task one core, so the tokenizer should start no threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        data, bounds = bytes_of(pieces)
+        calls = np.append(bounds[::_PIECES_PER_CALL], len(data))
+        cuts = np.union1d(calls, bounds[~_between_words(data)[bounds]])
+        runs, encode = texts_of(data, cuts), self._tokenizer.encode_batch_fast
+        encodings = (
+            encode([runs[start:end].to_pylist()], is_pretokenized=True, add_special_tokens=False)
+            for start, end in pairwise(cuts.searchsorted(calls))
+        )
+        ids = np.fromiter(chain.from_iterable(each.ids for (each,) in encodings), np.int32)
+        return lists_of(ids, bounds_of(self.token_bytes[ids]).searchsorted(bounds))
+
+
+def _between_words(data: np.ndarray) -> np.ndarray:
+    """Marks places that no token crosses: those between a visible character and white space."""
     visible_end = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
     visible_end[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible_end[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _require_byte_level(config: dict) -> None:

@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketkin.llm.bpe import decode_ids, encode_texts, load_tokenizer, pack_ids
+from basketkin.llm.bpe import encode_texts, load_tokenizer
 from basketkin.llm.frames import in_fold
 from basketkin.llm.html_extraction import extract_main_text
 from basketkin.llm.language_model import score_texts, train_language_model
@@ -37,15 +37,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_digests() -> list[Column]:
+    """From `packed` and `decoded` tokens: their number, and a digest of each form."""
+    return [
+        F.expr("length(packed) div 4").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and its decoded text."""
-    codec = load_tokenizer(tokenizer)
-    return encode_texts(Warehouse(spark, data_dir).table("documents"), codec).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", codec), 256).alias("decoded_sha256"),
-    )
+    docs = Warehouse(spark, data_dir).table("documents")
+    encoded = encode_texts(docs, load_tokenizer(tokenizer), forms=("packed", "decoded"))
+    return encoded.select("doc_id", *token_digests())
 
 
 def standard_mix(docs: DataFrame) -> SourceMix:

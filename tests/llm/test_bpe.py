@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketkin.llm.bpe import decode_ids, encode_texts, load_tokenizer, pack_ids
+from basketkin.llm.bpe import decode_ids, encode_texts, load_tokenizer
 from tests.llm.support import AWKWARD, ordered
 from tests.support import rows_of, table
 
@@ -41,20 +41,20 @@ def test_a_seam_in_one_endless_word_is_repaired_to_its_end(codec, tokenizer):
 
 
 def test_awkward_rows_encode_exactly_and_decode_to_themselves(awkward, nothing, codec, tokenizer):
-    encoded = encode_texts(awkward, codec, leaf_chars=200)
-    found = rows_of(encoded.withColumn("text", decode_ids("ids", codec)))
+    found = rows_of(encode_texts(awkward, codec, ("ids", "decoded", "packed"), leaf_chars=200))
     texts = [(row[0], row[1] or "") for row in AWKWARD]
-    assert found == ordered((key, tokenizer.encode(text).ids, text) for key, text in texts)
+    expected = ordered((key, tokenizer.encode(text).ids, text) for key, text in texts)
+    assert found == [(*row, struct.pack(f"<{len(row[1])}I", *row[1])) for row in expected]
     assert rows_of(encode_texts(nothing, codec)) == []
 
 
 def test_broken_ids_decode_as_the_library_does(spark, codec, tokenizer):
     broken = [*tokenizer.encode("😀").ids[:1], 50256, 10**6]
     lists = table(spark, [(1, broken), (2, None), (3, [None, 64])], "n long, ids array<int>")
-    assert rows_of(lists.select("n", decode_ids("ids", codec), pack_ids("ids"))) == [
-        (1, tokenizer.decode(broken, skip_special_tokens=False), struct.pack("<3I", *broken)),
-        (2, "", b""),
-        (3, "a", struct.pack("<I", 64)),
+    assert rows_of(lists.select("n", decode_ids("ids", codec))) == [
+        (1, tokenizer.decode(broken, skip_special_tokens=False)),
+        (2, ""),
+        (3, "a"),
     ]
 
 
