@@ -7,11 +7,10 @@ shared checkpoint folder and read back, so that a lost executor never repeats an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketkin.llm.bpe import decode_ids, encode_texts, load_tokenizer, pack_ids
+from basketkin.llm.bpe import encode_texts, load_tokenizer
 from basketkin.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from basketkin.llm.queries import standard_mix, training_labels
+from basketkin.llm.queries import standard_mix, token_digests, training_labels
 from basketkin.llm.secret_scan import redact_secrets, scan_secrets
 from basketkin.llm.toxicity import drop_toxic, judge_toxicity
 from basketkin.sources.scratch import ScratchChain
@@ -40,14 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
-    codec = load_tokenizer()
-    return encode_texts(docs, codec).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", codec), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = encode_texts(docs, load_tokenizer(), forms=("ids", "packed", "decoded"))
+    return encoded.select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
