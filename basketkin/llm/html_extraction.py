@@ -44,11 +44,12 @@ def extract_main_text(
     sharded = rows.join(large_hosts, "host", "left").withColumn("shard", shard).drop("n")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only a row that is repeated very often can swell a shard; it is then read in several parts.
+        # Only a row that is repeated very often can swell a shard, which is then read in parts.
         for slab in slabs(batches, [], 4 * shard_bytes):
             texts = pa.array(main_texts(slab["html"].to_pylist(), rules), slab["html"].type)
             yield slab.select(["page_id", "url"]).append_column("text", texts)
 
     schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    shards = sharded.repartition(shuffle_partitions(pages), "host", "shard").groupBy("host", "shard")
+    key = ["host", "shard"]
+    shards = sharded.repartition(shuffle_partitions(pages), *key).groupBy(*key)
     return shards.applyInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))

@@ -107,7 +107,8 @@ def _body(blocks: list[Block], unique_share: dict[int, float]) -> list[Block]:
 
     Text counts for more inside an `article`, or in the box that holds the page's own headline.
     """
-    headlines = (b.element for b in blocks if b.element.tag == "h1" and unique_share[b.element.slot])
+    elements = (block.element for block in blocks)
+    headlines = (each for each in elements if each.tag == "h1" and unique_share[each.slot])
     box = next((headline.parent for headline in headlines), None)
     places: dict[tuple, list[Block]] = {}
     for block in blocks:

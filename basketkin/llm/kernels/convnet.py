@@ -106,7 +106,7 @@ class ConvNet:
         return self._probabilities(self._pool(windows, bounds)[0])
 
     def fit(self, sample: pa.Table) -> None:
-        """Learn from rows of `text` and `label` with Adam. With only one label, nothing is learnt."""
+        """Learn from rows of `text` and `label` with Adam, unless they hold only one label."""
         if pc.count_distinct(sample["label"]).as_py() < 2:
             return
         parts = chunks(sample.to_batches(), "text", 4 << 20)
@@ -169,7 +169,7 @@ class ConvNet:
         values, places = [], []
         for _ in range(self._settings.peaks):
             spans = pairwise(bounds.tolist())
-            best = np.stack([responses[:, a:b].argmax(axis=1) for a, b in spans]) + bounds[:-1, None]
+            best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in spans])
             values.append(responses[filters, best])
             places.append(best)
             responses[filters, best] = -np.inf
@@ -208,7 +208,7 @@ def _evidence(zeros: np.ndarray, ones: np.ndarray, base_rate: float, z: float =
 
 
 def _without_copies(texts: HashedTexts, members: np.ndarray) -> np.ndarray:
-    """The members less near copies, which would make every word of their text look like evidence."""
+    """The members less near copies, which would make all their words look like evidence."""
     seen, kept = set(), []
     for number in members:
         hashes = texts.hashes[texts.text(number), 0]

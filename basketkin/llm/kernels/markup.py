@@ -34,8 +34,9 @@ _CLOSED_BY = {
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog modal navbar navigation newsletter notice
-    pagination popup promo related replies share sharing social sponsor sponsored subscribe""".split()
+    complementary consent contentinfo cookie cookies dialog modal navbar navigation newsletter
+    notice pagination popup promo related replies share sharing social sponsor sponsored
+    subscribe""".split()
 )
 # These words also name wrappers of the whole page, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("footer masthead menu nav sidebar widget".split())

@@ -96,7 +96,7 @@ def _curve_positions(
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, [], _SLAB_BYTES):
-            # One more coordinate lifts the vectors onto a sphere, where nearest means largest product.
+            # One more coordinate lifts the vectors onto a sphere, where distance ranks products.
             norms = slab["norm"].to_numpy()
             scales = np.where(slab["is_query"], norms, longest)
             lift = np.sqrt(np.maximum(1 - (norms / scales) ** 2, 0))
@@ -140,7 +140,7 @@ def _windows_needed(
 def _search_windows(
     placed: DataFrame, k: int, width: int, window: int, settings: CurveSettings
 ) -> DataFrame:
-    """Cut each curve into blocks of vectors, and run the queries whose windows touch one past it."""
+    """Cut each curve into blocks, and compare each with the queries whose windows touch it."""
     size = min(2 * window, settings.block_rows)
     first = f"greatest(position - IF(is_query, {window}, 0), 0) div {size}"
     last = f"(position + IF(is_query, {window - 1}, 0)) div {size}"
@@ -183,4 +183,5 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rows = dealt.mapInArrow(merge, _HITS).select(
         "query_id", F.posexplode(F.arrays_zip("ids", "scores"))
     )
-    return rows.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
+    columns = ("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
+    return rows.selectExpr(*columns)

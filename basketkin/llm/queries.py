@@ -54,8 +54,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 
 
 def standard_mix(docs: DataFrame) -> SourceMix:
-    """One and a half times the corpus in at most two passes, its sources weighing 5, 2, 1 in turn."""
-    return SourceMix(docs, dict(zip(list_sources(docs), cycle((5, 2, 1)))), volume=1.5, max_passes=2)
+    """One and a half times the corpus in two passes at most; sources weigh 5, 2, 1 in turn."""
+    weights = dict(zip(list_sources(docs), cycle((5, 2, 1))))
+    return SourceMix(docs, weights, volume=1.5, max_passes=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,8 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[REDACTED]"
     def cut(state: Column, finding: Column) -> Column:
         copied = F.greatest(state["end"], F.lit(0))
         between = text.substr(copied + 1, finding["start"] - copied)
-        kept = F.when(finding["start"] > state["end"], F.concat(state["kept"], between, F.lit(mask)))
+        is_apart = finding["start"] > state["end"]
+        kept = F.when(is_apart, F.concat(state["kept"], between, F.lit(mask)))
         end = F.greatest(state["end"], finding["end"])
         return F.struct(kept.otherwise(state["kept"]).alias("kept"), end.alias("end"))
 

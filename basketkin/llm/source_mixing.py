@@ -115,7 +115,7 @@ class SourceMix:
         """
         passes = F.round(F.try_divide("taken", "size")).cast("int")
         taken = self._taken().select("doc_id", "text_hash", passes.alias("passes"))
-        verdicts = taken.groupBy("doc_id", "text_hash").agg(F.round(F.avg("passes")).alias("passes"))
+        verdicts = taken.groupBy("doc_id", "text_hash").agg(F.expr("round(avg(passes)) AS passes"))
         kept = join_by_document(self._docs, verdicts.where("passes > 0"), "inner")
         copies = F.explode(F.array_repeat(F.lit(0), F.col("verdict.passes").cast("int")))
         return kept.withColumn("copy", copies).select("doc.*")
@@ -131,11 +131,13 @@ class SourceMix:
         rows = self._sized.where("size > 0 AND quota > 0")
         last_pass = F.expr("(quota - 1) div source_size")
         rows = rows.withColumn("pass_no", F.explode(F.sequence(F.lit(0), last_pass)))
-        rows = rows.withColumn("draw", F.xxhash64(F.lit(self._seed), "pass_no", "doc_id", "text_hash"))
+        draw = F.xxhash64(F.lit(self._seed), "pass_no", "doc_id", "text_hash")
+        rows = rows.withColumn("draw", draw)
         rows = rows.drop("name", "source_size", "target", "text_hash")
         placed = with_offset(rows, "source_no", ["pass_no", "draw", "row"], "size", "first")
         first, width = F.col("first"), self._block_size
-        placed = placed.where("first < quota").withColumn("last", F.expr("least(first + size, quota)"))
+        last = F.least(first + F.col("size"), "quota")
+        placed = placed.where("first < quota").withColumn("last", last)
         blocks = F.expr(f"sequence(first div {width}, (last - 1) div {width})")
         block_start = F.col("block") * width
         return placed.withColumn("block", F.explode(blocks)).withColumns(

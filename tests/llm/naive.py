@@ -48,7 +48,8 @@ def simhash(text: str | None, size: int = 4) -> int:
 def hamming_groups(prints: Mapping[int, int], max_distance: int) -> dict[int, int]:
     lowest = {key: key for key in prints}
     pairs = combinations(prints, 2)
-    links = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    distances = {(a, b): ((prints[a] ^ prints[b]) % 2**64).bit_count() for a, b in pairs}
+    links = [pair for pair, distance in distances.items() if distance <= max_distance]
     while apart := [(a, b) for a, b in links if lowest[a] != lowest[b]]:
         for a, b in apart:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])

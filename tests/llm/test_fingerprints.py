@@ -32,7 +32,8 @@ def test_awkward_rows_match_the_definition_without_python_or_shuffles(awkward, n
 
 
 def test_order_does_not_matter_but_repeats_do(spark):
-    texts = pairs_of(spark, ("x\ny\nz", "z\n\nx\ny\n"), ("x\ny", "x\ny\ny"), ("xy", "x\ny"), (None, ""))
+    reordered, repeated = ("x\ny\nz", "z\n\nx\ny\n"), ("x\ny", "x\ny\ny")
+    texts = pairs_of(spark, reordered, repeated, ("xy", "x\ny"), (None, ""))
     equal = rows_of(texts.select("n", fingerprint("a") == fingerprint("b")))
     assert [same for _, same in equal] == [True, False, False, True]
 

@@ -14,7 +14,8 @@ from tests.support import rows_of, table
 PAGES = "page_id long, url string, html string"
 patient = settings(deadline=None, database=None)
 streams = st.lists(st.integers(0, 2), max_size=25)
-MARKUP = "<p> </p> <div> </div> <li> <a href=x> </a> <article> <nav> <h1> <script> <!-- <![ &amp < x é"
+MARKUP = """<p> </p> <div> </div> <li> <a href=x> </a> <article> <nav> <h1> <script> <!-- <![ &amp <
+    x é"""
 
 
 def sentence(words: int, seed: int) -> str:
@@ -62,15 +63,17 @@ def test_shared_runs_equal_a_comparison_of_all_runs(pages, size):
 def test_repeats_alone_uncover_the_template_and_spare_copies(spark, shard_bytes):
     articles = [article(number) for number in range(1, 51)]
     articles += [articles[0]] * 8 + [[*articles[1][:-1], "A changed last paragraph."]]
-    rows = [(n, f"https://Site.example/{n}", unmarked_page(n, each)) for n, each in enumerate(articles)]
+    pages = (unmarked_page(number, blocks) for number, blocks in enumerate(articles))
+    rows = [(number, f"https://Site.example/{number}", page) for number, page in enumerate(pages)]
     found = extract_main_text(table(spark, rows, PAGES), shard_bytes=shard_bytes)
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
 def test_a_lone_page_is_judged_by_its_markup():
     html = """<html><head><title>Tab</title><style>p{}</style><script>x="</p>"</script></head>
-        <body class="has-sidebar"><form><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
-        <div class="cookie-notice">We use cookies</div><article><header><h1>A &amp;\n B</h1></header>
+        <body class="has-sidebar"><form><header><h1>Site</h1></header>
+        <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
+        <article><header><h1>A &amp;\n B</h1></header>
         <p>One <b>bo</b>ld&#33;<span class="ad">Buy</span><br>Two<p>Three <a href="x">links</a>
         <ul><li>Item<li><a href="y">Next page</a></ul><p hidden>Unseen</p><!-- note -->
         <form><label>Mail</label></form><section id="comments"><p>First!</p></section></article>

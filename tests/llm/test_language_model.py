@@ -50,7 +50,8 @@ def test_an_untrained_model_charges_eight_bits_a_byte(spark, nothing):
 
 
 def test_unseen_text_of_the_same_kind_and_word_order_are_rewarded(model):
-    stream = stream_of(prose(300, 1), prose(300, 1)[::-1], SENTENCE, " ".join(SENTENCE.split()[::-1]))
+    text, reordered = prose(300, 1), " ".join(SENTENCE.split()[::-1])
+    stream = stream_of(text, text[::-1], SENTENCE, reordered)
     fluent, backwards, sentence, scrambled = bits_of(model, stream) / np.diff(stream.bounds)
     assert fluent < 2.2 and backwards > 2 * fluent and sentence < scrambled / 2
 

@@ -12,7 +12,7 @@ from tests.support import rows_of, table
 
 
 def test_awkward_rows_get_their_fingerprints_and_one_of_each_group_stays(spark, nothing):
-    rows = [*AWKWARD, (9, f"{prose(20_000, 4).upper().lower()} more"), (8, "Two  Words"), (7, "two words")]
+    rows = [*AWKWARD, (9, f"{prose(20_000, 4)} more"), (8, "Two  Words"), (7, "two words")]
     docs = with_clashes(documents(spark, rows))
     groups = near.group_near_duplicates(docs)
     lowest = [1, 1, 1, 2, 2, 2, None, -(2**63), 9, 9, 7, 7]
@@ -29,7 +29,7 @@ def test_awkward_rows_get_their_fingerprints_and_one_of_each_group_stays(spark,
 def test_the_index_connects_what_comparing_all_pairs_does(spark, corpus, distance, tile):
     dice, prints = random.Random(0), [0, -1, -(2**63)]
     while len(prints) < 300:
-        flips = sum(1 << bit for bit in dice.sample(range(64), dice.randint(distance, distance + 1)))
+        flips = sum(1 << bit for bit in dice.sample(range(64), distance + dice.randrange(2)))
         prints.append(((dice.choice(prints) ^ flips) + 2**63) % 2**64 - 2**63)
     stored = table(spark, [(bits,) for bits in set(prints)], "fingerprint long")
     links = near.link_fingerprints(stored, near.plan_segments(corpus, distance), distance, tile)
@@ -39,7 +39,8 @@ def test_the_index_connects_what_comparing_all_pairs_does(spark, corpus, distanc
 
 
 def test_a_crowd_of_near_copies_yields_far_fewer_links_than_pairs(spark):
-    crowd = table(spark, [(1 << a | 1 << b,) for a in range(45) for b in range(a)], "fingerprint long")
+    prints = [(1 << a | 1 << b,) for a in range(45) for b in range(a)]
+    crowd = table(spark, prints, "fingerprint long")
     links = rows_of(near.link_fingerprints(crowd, near.plan_segments(990, 4), 4, 2048))
     assert len(set(graphs.forest(links)[1].values())) == 1 and len(links) < 10 * 990
 

@@ -24,14 +24,16 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 
 def test_narrow_windows_find_the_neighbours_of_clustered_vectors(spark):
     dice = np.random.default_rng(0)
-    points = dice.normal(size=(40, 24))[dice.integers(40, size=3000)] + dice.normal(0, 0.2, (3000, 24))
+    centres = dice.normal(size=(40, 24))
+    points = centres[dice.integers(40, size=3000)] + dice.normal(0, 0.2, (3000, 24))
     points *= dice.uniform(0.9, 1, (3000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     rows = table(spark, vectors.items(), VECTORS)
     settings = CurveSettings(curves=6, sample_queries=50, block_rows=64)
     search = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, settings)
     found = {(query, key): score for query, _, key, score in rows_of(search.neighbours)}
-    truth = {(q, key): s for q in range(0, 3000, 20) for key, s in naive.top_products(vectors, q, 10)}
+    asked = range(0, 3000, 20)
+    truth = {(q, key): score for q in asked for key, score in naive.top_products(vectors, q, 10)}
     hits = found.keys() & truth.keys()
     assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in hits)

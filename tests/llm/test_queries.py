@@ -18,9 +18,9 @@ import corpus_pipeline
 from basketkin import materialize
 from basketkin.llm import queries
 from tests.llm import naive
-from tests.support import rows_of
 
 JOBS = (
+    corpus_pipeline.run,
     queries.language_model_scores,
     queries.bpe_round_trip,
     queries.source_mix,
@@ -30,14 +30,13 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.embedding_neighbours,
     queries.section_token_counts,
-    corpus_pipeline.run,
 )
 
 
 @pytest.fixture(scope="module")
 def rows_from(spark, folder):
     with ThreadPoolExecutor(4) as pool:
-        running = {job: pool.submit(lambda job=job: job(spark, folder).collect()) for job in JOBS[::-1]}
+        running = {job: pool.submit(lambda f: f(spark, folder).collect(), job) for job in JOBS}
         yield lambda job: running[job].result()
 
 
@@ -91,7 +90,8 @@ def test_source_mix(rows_from, texts, column):
     weights, limits = list(islice(cycle((5, 2, 1)), len(sizes))), [2 * sizes[s] for s in sources]
     targets = dict(zip(sources, naive.capped_shares(1.5 * sizes.total(), weights, limits)))
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 2 * row.size == 2 * len(naive.words(texts[row.doc_id]))
         taken[row.source] += row.taken
     assert len(rows) == len(texts) and taken == pytest.approx(targets, abs=0.51)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ VERSIONS = "path string, revision long, text string"
 def test_findings_match_the_plain_patterns(spark, nothing):
     rows = [*AWKWARD, *[(7, text) for text in LEAKS], (None, LEAKS[0])]
     found = scan_secrets(with_clashes(documents(spark, rows)), BASE_RULES)
-    assert rows_of(found, "doc_id", "findings") == ordered((r[0], naive.secrets(r[1])) for r in rows)
+    expected = ordered((row[0], naive.secrets(row[1])) for row in rows)
+    assert rows_of(found, "doc_id", "findings") == expected
     assert rows_of(scan_secrets(nothing)) == []
 
 
@@ -56,7 +58,7 @@ def test_masking_merges_overlaps_and_leaves_clean_rows_alone(spark):
         f"Bearer {'x' * 20}": "Bearer #",
     }
     before, after = (
-        with_clashes(documents(spark, [*AWKWARD, *[(key, text) for text in texts for key in (1, None)]]))
+        with_clashes(documents(spark, [*AWKWARD, *product((1, None), texts)]))
         for texts in (masked, masked.values())
     )
     assert rows_of(redact_secrets(before, scan_secrets(before), mask="#")) == rows_of(after)

@@ -49,12 +49,14 @@ def test_an_outline_adds_up_to_its_document(awkward, codec, tokenizer, rule):
     rows = count_section_tokens(awkward, outline_sections(), codec, rule).collect()
     outlines = [rows[start : start + 4] for start in range(0, len(rows), 4)]
     sums = [(each[0].doc_id, round(sum(row.n_tokens for row in each), 6)) for each in outlines]
-    assert ordered(sums) == ordered((row[0], len(tokenizer.encode(row[1] or ""))) for row in AWKWARD)
+    totals = [(row[0], len(tokenizer.encode(row[1] or ""))) for row in AWKWARD]
+    assert ordered(sums) == ordered(totals)
 
 
 def test_an_outline_follows_sentences_and_lines_without_a_shuffle(spark, nothing, codec):
     text = "One. Two.\nThree\nFour\nFive"
     counts = count_section_tokens(documents(spark, [(1, text)]), outline_sections(), codec)
     parts = [text[start:end] for start, end in rows_of(counts, "start", "end")]
-    assert parts == ["One. ", "Two.\n", "Three\nFour\n", "Five"] and "Exchange" not in plan_of(counts)
+    assert parts == ["One. ", "Two.\n", "Three\nFour\n", "Five"]
+    assert "Exchange" not in plan_of(counts)
     assert rows_of(count_section_tokens(nothing, outline_sections(), codec)) == []

@@ -40,7 +40,8 @@ def test_abuse_at_the_end_of_a_long_text_is_rejected_and_the_rest_kept(spark, ne
     docs = with_clashes(documents(spark, [*AWKWARD, *abusive]))
     judged = toxicity.judge_toxicity(docs, table(spark, [], LABELS), network)
     assert [0 <= score <= 1 for (score,) in rows_of(judged, "score")] == [True] * docs.count()
-    assert rows_of(toxicity.drop_toxic(docs, judged)) == rows_of(with_clashes(documents(spark, AWKWARD)))
+    clean = with_clashes(documents(spark, AWKWARD))
+    assert rows_of(toxicity.drop_toxic(docs, judged)) == rows_of(clean)
 
 
 def test_a_score_does_not_depend_on_its_neighbours(network):
@@ -75,7 +76,8 @@ def test_gradients_match_finite_differences():
 
     def loss() -> float:
         windows, bounds, _ = net._windows(net._embed(evidence, buckets), sizes)
-        return -np.log(np.abs(1 - labels - net._probabilities(net._pool(windows, bounds)[0]))).mean()
+        scores = net._probabilities(net._pool(windows, bounds)[0])
+        return -np.log(np.abs(1 - labels - scores)).mean()
 
     gradient, before = net._learn_batch(evidence, buckets, sizes, labels)[0], loss()
     net._filters += 0.01 * gradient
