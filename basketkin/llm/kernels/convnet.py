@@ -1,8 +1,8 @@
 """A convolutional text classifier over hashed word embeddings (after Kim, 2014).
 
-A word is hashed twice, whole and by its stem. Its embedding has learned channels, and one fixed
-channel per hash with the evidence that the labels give about it. In training, a text's own label
-is left out of that evidence, so the filters learn how far it can be trusted on unseen texts.
+A word is hashed whole, by its stem, and with the word before it. Its embedding has learned
+channels, and a fixed one per hash with the evidence that the labels give about it. In training, a
+text's own label is left out of that evidence, so the filters learn how far it can be trusted.
 Max pooling keeps each filter's few highest peaks, which tells a stray word from repeated abuse.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from xxhash import xxh64_intdigest
 from basketkin.llm.kernels.text import bounds_of, chunks, lists_of, ranges, values_of, words_of
 
 _STEM_CHARS = 4
-_HASHES = 2
+_HASHES = 3
+_TEXTS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,14 @@ class HashedTexts:
         sizes = np.concatenate([np.diff(part.bounds) for part in parts])
         return cls(hashes[first], np.concatenate(words), bounds_of(sizes))
 
-    def text(self, number: int) -> np.ndarray:
-        return self.words[self.bounds[number] : self.bounds[number + 1]]
+    def features(self, numbers: np.ndarray | Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """A row of hashes for each word of some texts, and the texts' sizes."""
+        starts = self.bounds[numbers]
+        sizes = self.bounds[1:][numbers] - starts
+        hashes = self.hashes.take(self.words[ranges(starts, sizes)], axis=0)
+        before = np.roll(hashes[:, 0], 1)
+        before[bounds_of(sizes)[:-1][sizes > 0]] = 1
+        return np.column_stack([hashes, hashes[:, 0] + before * np.uint64(3)]), sizes
 
 
 class ConvNet:
@@ -84,6 +91,7 @@ class ConvNet:
     def __init__(self, settings: NetworkSettings) -> None:
         self._settings, self._span = settings, max(settings.widths)
         self._evident, self._evidence = np.zeros(1, np.uint64), np.zeros(1, np.float32)
+        self._sieve = np.zeros(1 << 19, bool)
         self._embeddings = np.zeros((settings.buckets, settings.learned_channels), np.float32)
         # All filters form one matrix, in which the narrower ones ignore the later words.
         channels = _HASHES + settings.learned_channels
@@ -98,11 +106,9 @@ class ConvNet:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The score of each whole text."""
-        hashed = HashedTexts.of(texts)
-        places = self._evident.searchsorted(hashed.hashes, "right") - 1
-        evidence = self._evidence[places] * (self._evident[places] == hashed.hashes)
-        embedded = self._embed(evidence, self._buckets(hashed.hashes))[hashed.words]
-        windows, bounds, _ = self._windows(embedded, np.diff(hashed.bounds))
+        features, sizes = HashedTexts.of(texts).features(np.arange(len(texts)))
+        evidence = self._evidence[self._places(features)]
+        windows, bounds, _ = self._windows(self._embed(evidence, self._buckets(features)), sizes)
         return self._probabilities(self._pool(windows, bounds)[0])
 
     def fit(self, sample: pa.Table) -> None:
@@ -113,35 +119,55 @@ class ConvNet:
         texts = HashedTexts.merged([HashedTexts.of(part["text"]) for part in parts])
         labels = sample["label"].to_numpy().astype(np.int64)
         classes = [_without_copies(texts, np.flatnonzero(labels == label)) for label in (0, 1)]
-        evidence_without, buckets = self._weigh_words(texts, classes), self._buckets(texts.hashes)
+        evidence_without = self._weigh_hashes(texts, classes)
         settings, random = self._settings, np.random.default_rng(self._settings.seed)
         parameters = [self._filters, self._offsets, self._weights, self._bias]
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for step in range(1, settings.steps + 1):
             batch = np.concatenate([random.choice(c, settings.batch_texts // 2) for c in classes])
-            sizes = np.diff(texts.bounds)[batch]
-            words = texts.words[ranges(texts.bounds[batch], sizes)]
-            evidence = evidence_without[np.repeat(labels[batch], sizes), words]
-            gradients = self._learn_batch(evidence, buckets[words], sizes, labels[batch])
+            features, sizes = texts.features(batch)
+            own_labels = np.repeat(labels[batch], sizes)[:, None]
+            evidence = evidence_without[own_labels, self._places(features)]
+            gradients = self._learn_batch(evidence, self._buckets(features), sizes, labels[batch])
             rate = settings.learning_rate * min(1, 2 * (1 - step / settings.steps))
             for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient + 1e-3 * values - mean)
                 square += 0.01 * (gradient**2 - square)
                 values -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
 
-    def _weigh_words(self, texts: HashedTexts, classes: Sequence[np.ndarray]) -> np.ndarray:
-        """Store each hash's evidence. Returns each word's without one text of label 0, and of 1."""
-        hashes, features = np.unique(texts.hashes, return_inverse=True)
-        counts = np.zeros((2, len(hashes)), np.float32)
-        for label, members in enumerate(classes):
-            for number in members:
-                counts[label, features[texts.text(number)]] += 1
-        base_rate = float(counts[1].sum() / max(counts.sum(), 1))
-        evidence = _evidence(*counts, base_rate)
-        self._evident = np.append(np.uint64(0), hashes[evidence > 0])
-        self._evidence = np.append(np.float32(0), evidence[evidence > 0])
-        others = (np.maximum(counts - own[:, None], 0) for own in np.eye(2, dtype=np.float32))
-        return np.stack([_evidence(*rest, base_rate)[features] for rest in others])
+    def _weigh_hashes(self, texts: HashedTexts, classes: Sequence[np.ndarray]) -> np.ndarray:
+        """Store the hashes' evidence. Returns it without one text of label 0, and of label 1."""
+
+        def held_by(members: np.ndarray) -> np.ndarray:
+            held = np.concatenate([_distinct(texts.features([number])[0]) for number in members])
+            held.sort()
+            return held
+
+        def count(held: np.ndarray) -> np.ndarray:
+            return (held.searchsorted(hashes, "right") - held.searchsorted(hashes)).astype("f4")
+
+        held = held_by(classes[1])
+        hashes = _distinct(held[1:][held[1:] == held[:-1]])
+        ones, in_ones = count(held), len(held)
+        zeros, in_zeros = np.zeros_like(ones), 0
+        for held in map(held_by, batched(classes[0], _TEXTS_AT_ONCE)):
+            zeros, in_zeros = zeros + count(held), in_zeros + len(held)
+        base_rate = in_ones / max(in_ones + in_zeros, 1)
+        cases = (zeros, ones), (np.maximum(zeros - 1, 0), ones), (zeros, ones - 1)
+        evidence = np.stack([_evidence(*counts, base_rate) for counts in cases])
+        telling = evidence.any(axis=0)
+        # Place 0 stands for all the hashes that tell nothing.
+        self._evident = np.append(np.uint64(0), hashes[telling])
+        self._evidence, *without = np.pad(evidence[:, telling], [(0, 0), (1, 0)])
+        self._sieve[self._evident % len(self._sieve)] = True
+        return np.stack(without)
+
+    def _places(self, features: np.ndarray) -> np.ndarray:
+        """Where each hash's evidence is. A sieve spares nearly all hashes the search."""
+        places, maybe = np.zeros(features.shape, int), self._sieve[features & len(self._sieve) - 1]
+        found = self._evident.searchsorted(features[maybe], "right") - 1
+        places[maybe] = found * (self._evident[found] == features[maybe])
+        return places
 
     def _learn_batch(
         self, evidence: np.ndarray, buckets: np.ndarray, sizes: np.ndarray, labels: np.ndarray
@@ -175,8 +201,9 @@ class ConvNet:
             responses[filters, best] = -np.inf
         return np.maximum(np.stack(values, 1) + self._offsets, 0), np.stack(places, 1)
 
-    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(len(self._embeddings))).astype(np.int32)
+    def _buckets(self, features: np.ndarray) -> np.ndarray:
+        """The learned rows of each word and its stem."""
+        return (features[:, :2] % np.uint64(len(self._embeddings))).astype(np.int32)
 
     def _embed(self, evidence: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         return np.hstack([evidence, sum(self._embeddings.take(each, axis=0) for each in buckets.T)])
@@ -199,6 +226,11 @@ class ConvNet:
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes, axis=None)
+    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
 def _evidence(zeros: np.ndarray, ones: np.ndarray, base_rate: float, z: float = 2.0) -> np.ndarray:
     """From 0 to 1, how far the Wilson lower bound of the rate of ones exceeds the base rate."""
     total = zeros + ones
@@ -211,9 +243,9 @@ def _without_copies(texts: HashedTexts, members: np.ndarray) -> np.ndarray:
     """The members less near copies, which would make all their words look like evidence."""
     seen, kept = set(), []
     for number in members:
-        hashes = texts.hashes[texts.text(number), 0]
+        hashes = texts.features([number])[0][:, 0]
         runs = sum(np.roll(hashes, n) * np.uint64(2 * n + 1) for n in range(5))
-        lowest = np.unique(runs)[:8].tolist()
+        lowest = _distinct(runs)[:8].tolist()
         if 2 * len(seen.intersection(lowest)) < max(len(lowest), 1):
             kept.append(number)
         seen.update(lowest)

@@ -44,6 +44,17 @@ def test_abuse_at_the_end_of_a_long_text_is_rejected_and_the_rest_kept(spark, ne
     assert rows_of(toxicity.drop_toxic(docs, judged)) == rows_of(clean)
 
 
+def test_words_that_offend_only_together_are_learnt():
+    def text(number: int) -> str:
+        parts = [prose(20, 3 * number + n) for n in range(3)]
+        return ("{} you rot {} {}" if number % 2 else "{} you {} rot {}").format(*parts)
+
+    net, numbers = ConvNet(NetworkSettings(steps=200)), range(200)
+    net.fit(pa.table({"text": [*map(text, numbers)], "label": [n % 2 for n in numbers]}))
+    scores = net.score(pa.array([*map(text, range(1000, 1040))]))
+    assert scores[1::2].min() >= 0.7 > scores[::2].max()
+
+
 def test_a_score_does_not_depend_on_its_neighbours(network):
     texts = [text_of(1, True), "", "grobnik", text_of(2, False)]
     alone = [network.score(pa.array([text]))[0] for text in texts]
@@ -71,7 +82,7 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 
 def test_gradients_match_finite_differences():
     net, dice = ConvNet(NetworkSettings(embedding_rate=0)), np.random.default_rng(0)
-    evidence, buckets = dice.random((12, 2), np.float32), dice.integers(99, size=(12, 2))
+    evidence, buckets = dice.random((12, 3), np.float32), dice.integers(99, size=(12, 2))
     sizes, labels = np.array([5, 7]), np.array([0, 1])
 
     def loss() -> float:
