@@ -14,7 +14,6 @@ shuffled about once per block, where a self-join would shuffle it once per partn
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from typing import Tuple
 
 import pyarrow as pa
@@ -34,21 +33,22 @@ def cooccurrence(
     by: Sequence[str] = (),
     minimum: int = 1,
     plan: Tiling | Workload | None = None,
+    lacking: str | None = None,
 ) -> DataFrame:
     """One row per group and pair `product_a < product_b` whose first tally reaches `minimum`.
 
     `holders` has the `by` columns, `kind`, and `products`: an array without repeats or nulls, or
     an array of such sets. It also has what the tallies add: `weight`, or `weights` in the order
-    of `products`. It is read twice unless its tiling or its workload is given as `plan`. A
-    `minimum` of 0 returns every pair that any tally counts.
+    of `products`. It is read twice unless its tiling or its workload is given as `plan`. If
+    `lacking` names a tally, only the pairs for which that one is 0 are returned.
     """
     products = product_workloads(holders, tallies[0].kind, by)
     tiling = plan or Workload.measure(products, by)
     if isinstance(tiling, Workload):
-        work = tiling if minimum else replace(tiling, partners=None)
-        tiling = Tiling.fit(work, holders.sparkSession.sparkContext.defaultParallelism)
+        tiling = Tiling.fit(tiling, holders.sparkSession.sparkContext.defaultParallelism)
     pieces = _cut_holders(holders, tallies, by, tiling)
-    cells = _sum_tiles(pieces, tallies, by, tiling, minimum, products.schema["product_id"].dataType)
+    product_type = products.schema["product_id"].dataType
+    cells = _sum_tiles(pieces, tallies, by, tiling, minimum, lacking, product_type)
     pairs = _lower_product_first(cells, tallies)
     if tiling.shards == 1:
         return pairs
@@ -57,6 +57,7 @@ def cooccurrence(
         pairs.groupBy(*by, "product_a", "product_b")
         .agg(*[F.sum(counter).alias(counter) for counter in counters])
         .where(F.col(counters[0]) >= minimum)
+        .where(F.col(lacking) == 0 if lacking else F.lit(True))
     )
 
 
@@ -115,12 +116,13 @@ def _sum_tiles(
     by: Sequence[str],
     tiling: Tiling,
     minimum: int,
+    lacking: str | None,
     product_type: DataType,
 ) -> DataFrame:
     counters = {column: "long" for tally in tallies for column in tally.columns}
     schema = _schema(pieces, by, product_a=product_type, product_b=product_type, **counters)
-    # A shard sees only part of each sum, so it cannot tell which cells will reach the minimum.
-    minimum = minimum if tiling.shards == 1 else 0
+    # A shard sees only part of each sum, so it cannot tell which cells will qualify.
+    minimum, lacking = (minimum, lacking) if tiling.shards == 1 else (0, None)
     first_diagonal_task, sparse = tiling.first_diagonal_task, tiling.sparse
 
     def sum_tile(
@@ -140,7 +142,8 @@ def _sum_tiles(
         for cells in tile.cells(minimum):
             size = len(cells["product_a"])
             labels = {name: pa.repeat(value, size) for name, value in zip(by, group)}
-            yield pa.record_batch(labels | cells)
+            found = pa.record_batch(labels | cells)
+            yield found.filter(found[lacking].to_numpy() == 0) if lacking else found
 
     tasks = pieces.repartitionById(tiling.tasks, "task")
     return tasks.groupBy("task", *by).applyInArrow(sum_tile, schema)

@@ -187,20 +187,13 @@ def count_holders(
 def count_model(
     lines: DataFrame, by: Sequence[str] = (), min_customers: int = 1, tiling: Tiling | None = None
 ) -> CountModel:
-    """All of stage 2, with a pair row wherever two products share `min_customers` customers."""
-    sold = F.collect_set(F.struct("product_id", "week_id", "store_id")).alias("sold")
-    baskets = lines.groupBy(*by, *HOLDER_KEYS["basket"]).agg(sold)
-    baskets, stored = materialize_measured(
-        baskets.withColumn("products", F.array_distinct("sold.product_id")), baskets=F.count("*")
-    )
-    sales = baskets.select(*by, F.inline("sold"))
-    customers = customer_holders(customer_profile(baskets, by))
-    coarser, sums = materialize_measured(
-        union_all([customers, purchase_holders(sales, by, ["week", "store"])]),
-        **_count_kinds(TOTAL_COUNTS),
-    )
-    sums["total_baskets"] = stored["baskets"]
-    holders = union_all([coarser, baskets.drop("sold").withColumn("kind", F.lit("basket"))])
+    """All of stage 2, with a pair row wherever two products share `min_customers` customers.
+
+    The lines are read once, into one set of products per basket, week and store.
+    """
+    visits = materialize(basket_items(lines, [*by, "week_id", "store_id"]))
+    sold = visits.withColumn("product_id", F.explode_outer("products"))
+    holders, sums = materialize_measured(purchase_holders(sold, by), **_count_kinds(TOTAL_COUNTS))
     model = count_holders(holders, by, min_customers, tiling)
     if by:
         return model

@@ -82,25 +82,18 @@ def customer_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return shared.select("customer_id", *PAIR, "baskets_any", "baskets_a", "baskets_b")
 
 
-def shelf_neighbours(
-    lines: DataFrame, reach: Reach, products: DataFrame, purchases: DataFrame
-) -> DataFrame:
-    """Every two of `products` that some store sold both of, whether or not anyone bought both.
+def _strangers(lines: DataFrame, reach: Reach, products: DataFrame) -> DataFrame:
+    """The pairs of `products` that some store sold and nobody bought both of.
 
-    The rows hold what the expected customers are computed from, and the `customers_both` found
-    in `purchases` (customer_id, product_id).
+    The rows hold what the expected customers are computed from.
     """
     ranges = lines.select("store_id", "product_id").join(products, "product_id", "left_semi")
     ranges = materialize(ranges.distinct())
-    holders = union_all(
-        [
-            product_sets(ranges, ["store_id"], "store"),
-            product_sets(
-                purchases.join(products, "product_id", "left_semi"), ["customer_id"], "customer"
-            ),
-        ]
-    )
-    pairs = cooccurrence(materialize(holders), [STORES_BOTH, CUSTOMERS_BOTH])
+    purchases = reach.purchases.join(products, "product_id", "left_semi")
+    sides = {"store": ranges, "customer": purchases}
+    holders = union_all(product_sets(rows, [f"{kind}_id"], kind) for kind, rows in sides.items())
+    tallies = [STORES_BOTH, CUSTOMERS_BOTH]
+    pairs = cooccurrence(materialize(holders), tallies, lacking=CUSTOMERS_BOTH.name)
     stores = ranges.groupBy("product_id").agg(F.count("*").alias("store_count"))
     counts = materialize(reach.products.join(stores, "product_id"))
     pairs = pairs.withColumn("total_customers", F.lit(reach.customers))
@@ -115,8 +108,8 @@ def absent_pairs(lines: DataFrame, expected_over: int = 5) -> DataFrame:
     candidates = reach.products.where(F.col("customer_count") > too_rare)
     expected = corrected_customers()
     return (
-        shelf_neighbours(lines, reach, candidates, reach.purchases)
-        .where((F.col("customers_both") == 0) & ~expected.at_most(expected_over))
+        _strangers(lines, reach, candidates)
+        .where(~expected.at_most(expected_over))
         .select(
             *PAIR,
             F.col("customer_count_a").alias("customers_a"),

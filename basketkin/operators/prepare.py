@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.functions.weeks import in_window, week_of
-from basketkin.operators.relational import shuffle_partitions
+from basketkin.operators.relational import shuffle_partitions, splittable
 from basketkin.settings import WEEKS_PER_YEAR, SalesColumns, WeekWindow
 from basketkin.sources.scratch import materialize_measured
 
@@ -88,11 +88,12 @@ def filter_week_window(rows: DataFrame, window: WeekWindow) -> DataFrame:
 
 
 def settle_baskets(dated: DataFrame, keys: Sequence[str] = SETTLED_KEYS) -> DataFrame:
-    """Per basket, the highest known value of each key, and its first and last week."""
+    """Per basket, the highest known value of each key, its first and last week, and its lines."""
     return dated.groupBy("basket_id").agg(
         *[F.max(key).alias(key) for key in keys],
         F.min("week_id").alias("first_week"),
         F.max("week_id").alias("last_week"),
+        F.count("*").alias("n_lines"),
     )
 
 
@@ -123,8 +124,11 @@ def settle_sales(dated: DataFrame, customers: DataFrame | None = None) -> Settle
     baskets = settle_baskets(dated)
     if customers is not None:
         baskets = baskets.drop("customer_id").join(customers, "basket_id", "left")
-    baskets, span = materialize_measured(baskets, start=F.min("first_week"), end=F.max("last_week"))
-    return SettledSales(fill_from_baskets(dated, baskets).select(*LINE_COLUMNS), WeekWindow(**span))
+    baskets, found = materialize_measured(
+        baskets, start=F.min("first_week"), end=F.max("last_week"), largest=F.max("n_lines")
+    )
+    lines = splittable(fill_from_baskets(dated, baskets).select(*LINE_COLUMNS), found["largest"])
+    return SettledSales(lines, WeekWindow(found["start"], found["end"]))
 
 
 def prepare_lines(

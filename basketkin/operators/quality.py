@@ -17,7 +17,7 @@ from basketkin.operators.prepare import (
     scan_sales,
     settle_baskets,
 )
-from basketkin.operators.relational import join_both_sides, labels_table, union_all
+from basketkin.operators.relational import join_both_sides, labels_table, splittable, union_all
 from basketkin.settings import WEEKS_PER_YEAR, SalesColumns, WeekWindow
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -91,8 +91,11 @@ def label_outcomes(
     rows = scan_sales(sales, columns, keep=sales.columns)
     rows = attach_week(rows, calendar, columns, keep_undated=True)
     week = F.col("week_id")
+    if_dated = {key: F.when(week.isNotNull(), F.col(key)) for key in SETTLED_KEYS}
     baskets, span = materialize_measured(
-        settle_baskets(rows.where(week.isNotNull())), start=F.min("first_week")
+        settle_baskets(rows.withColumns(if_dated)),
+        start=F.min("first_week"),
+        largest=F.max("n_lines"),
     )
     window = WeekWindow(span["start"], span["start"]).opening(skip, weeks)
     settled = baskets.select("basket_id", *[F.col(key).alias(f"_{key}") for key in SETTLED_KEYS])
@@ -105,7 +108,8 @@ def label_outcomes(
         .otherwise("kept")
     )
     kept_columns = dict.fromkeys([*sales.columns, "basket_id", "week_id"])
-    return rows.join(settled, "basket_id", "left").select(*kept_columns, outcome.alias("outcome"))
+    joined = splittable(rows.join(settled, "basket_id", "left"), span["largest"])
+    return joined.select(*kept_columns, outcome.alias("outcome"))
 
 
 def outcome_funnel(labelled: DataFrame) -> DataFrame:
@@ -124,16 +128,19 @@ def basket_conflicts(dated: DataFrame) -> DataFrame:
     """The baskets whose lines disagree on customer, store or week, and how they are settled."""
     in_conflict = reduce(operator.or_, (_varies(f"{kind}_id") for kind in _ONE_PER_BASKET))
     settled = [F.max(key).alias(f"_{key}") for key in SETTLED_KEYS]
-    conflicts = dated.groupBy("basket_id").agg(*settled, in_conflict.alias("in_conflict"))
+    # However many lines a basket has, it takes part with one row per variant of its keys.
+    keys = ["basket_id", *[f"{kind}_id" for kind in _ONE_PER_BASKET]]
+    variants = materialize(dated.groupBy(*keys).agg(F.count("*").alias("lines")))
+    conflicts = variants.groupBy("basket_id").agg(*settled, in_conflict.alias("in_conflict"))
     reassigned = reduce(operator.or_, (F.col(key) != F.col(f"_{key}") for key in SETTLED_KEYS))
     return (
-        dated.join(materialize(conflicts.where("in_conflict")), "basket_id")
+        variants.join(materialize(conflicts.where("in_conflict")), "basket_id")
         .groupBy("basket_id")
         .agg(
             *[F.count_distinct(f"{kind}_id").alias(f"n_{kind}s") for kind in _ONE_PER_BASKET],
             *[F.max(key).alias(key) for key in SETTLED_KEYS],
-            F.count("*").alias("n_lines"),
-            F.count_if(reassigned).alias("lines_reassigned"),
+            F.sum("lines").alias("n_lines"),
+            F.sum(F.when(reassigned, F.col("lines")).otherwise(0)).alias("lines_reassigned"),
         )
     )
 

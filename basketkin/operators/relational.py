@@ -55,6 +55,14 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return rows.join(sizes, list(keys)).select(*rows.columns, name)
 
 
+def splittable(joined: DataFrame, largest_group: int | None) -> DataFrame:
+    """Let Spark split a join's hot key, if it has one, whatever the session's settings.
+
+    By default Spark leaves a skewed join alone when the next step could reuse its partitioning.
+    """
+    return joined.hint("rebalance") if (largest_group or 0) > MAX_WINDOW_ROWS else joined
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """Each group's first `k` rows with their `rank`. Tasks prune to `k` before the shuffle."""
     if not keys:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketkin import materialize
+from basketkin.operators import relational
+from basketkin.operators.counts import basket_items
 from basketkin.operators.prepare import LINE_COLUMNS, settle_sales, sort_lines
 from basketkin.plans import reports, selling, steps
 from basketkin.plans.inputs import Retailer
@@ -15,6 +17,12 @@ from tests.support import plan_of, spark_settings
 
 # The JVM interprets methods with more bytes than this instead of compiling them.
 HUGE_METHOD = 8000
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def test_stage_one_reads_only_the_key_columns(spark, folder):
@@ -56,19 +64,23 @@ def one_huge_basket(spark):
 
 
 def test_a_huge_basket_is_split_where_nothing_can_be_broadcast(spark, one_huge_basket):
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.shuffle.partitions": "32",
-    }
     dated = one_huge_basket.withColumn("product_id", F.xxhash64("id"))
-    with spark_settings(spark, scaled_down):
+    with spark_settings(spark, SCALED_DOWN):
         lines = settle_sales(dated).lines
         assert len(lines.collect()) == 60_000
         assert "skew=true" in plan_of(lines, "simple")
 
 
+def test_a_huge_basket_is_split_before_counting_in_any_session(spark, one_huge_basket, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_WINDOW_ROWS", 10_000)
+    unforced = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with spark_settings(spark, SCALED_DOWN | unforced):
+        settled = settle_sales(one_huge_basket.withColumn("product_id", F.xxhash64("id")))
+        baskets = basket_items(settled.lines)
+        assert len(baskets.collect()) == 30_001
+        assert "skew=true" in plan_of(baskets, "simple")
+
+
 def test_a_mass_of_equal_lines_is_sorted_by_several_tasks(spark, one_huge_basket):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = sort_lines(materialize(one_huge_basket)).select(F.spark_partition_id())
