@@ -33,7 +33,9 @@ def extract_main_text(
     A page without a host, or alone on its host, is judged by its markup alone.
 
     A large host is dealt at random into shards of about `shard_bytes`, each with its own suffix
-    array. Every page is in one, and a template is as common in a shard as in its whole host.
+    array. Every page is in one, and a template is as common in a shard as in its whole host. A run
+    too rare to recur within a shard is not seen as a repeat; among millions of pages, most ordinary
+    phrases would recur somewhere.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
