@@ -1,7 +1,8 @@
 """Counting and mixing the bit predictors of a context-mixing language model.
 
 A text is modelled as its lower-cased words, joined by spaces and closed by an end byte. Each byte
-is a path of binary decisions in a Huffman tree, which nearly halves the decisions to predict.
+is a path of binary decisions in the Huffman tree of the byte before it, which leaves about three
+decisions to predict instead of eight.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ SPACE, END = b" \n"
 LOG_ODDS_STEP = np.float32(1 / 12)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_DEPTH = 63
+_MAX_BLOCK_BYTES = 8192
 _GATES = 4
 _REFINER_CELLS = 17
 
@@ -38,27 +41,40 @@ class Predictor:
 
 
 class ByteCode:
-    """A Huffman code. The decisions of byte `b` are `starts[b]:starts[b] + lengths[b]`."""
-
-    def __init__(self, frequencies: Sequence[int]) -> None:
-        heap = [(int(count) + 1, byte, [byte]) for byte, count in enumerate(frequencies)]
-        heapq.heapify(heap)
-        paths: list[list[tuple[int, int]]] = [[] for _ in heap]
-        # The busiest nodes get the lowest numbers, so a byte's counters share cache lines.
-        for node in range(len(heap) - 2, -1, -1):
-            low, high = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, (_, _, members) in enumerate((low, high)):
-                for byte in members:
-                    paths[byte].insert(0, (node, bit))
-            heapq.heappush(heap, (low[0] + high[0], low[1], low[2] + high[2]))
-        self.lengths = np.array([len(path) for path in paths])
-        self.starts = bounds_of(self.lengths)[:-1]
-        self.nodes, self.bits = np.concatenate(paths).T.copy()
-
-    def decisions(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many decisions each byte takes, and where all of them lie in `nodes` and `bits`."""
-        lengths = _pick(self.lengths, data)
-        return lengths, ranges(_pick(self.starts, data), lengths)
+    """Huffman codes from the frequencies of all 65,536 `ByteStream.pairs`.
+
+    The decisions of pair `p` are `starts[p]:starts[p] + lengths[p]` in `nodes` and `bits`.
+    """
+
+    def __init__(self, frequencies: np.ndarray) -> None:
+        rows, tree_of = np.unique(frequencies.reshape(256, 256), axis=0, return_inverse=True)
+        paths = [path for row in rows.tolist() for path in _huffman_paths(row)]
+        lengths = np.array([len(path) for path in paths])
+        self.lengths = lengths.reshape(-1, 256)[tree_of].ravel()
+        self.starts = bounds_of(lengths)[:-1].reshape(-1, 256)[tree_of].ravel()
+        self.nodes, self.bits = np.array([*chain.from_iterable(paths)], np.uint8).T.copy()
+
+    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the pairs' decisions, the pair that each belongs to, and their bounds."""
+        lengths = _pick(self.lengths, pairs)
+        bounds, owners = bounds_of(lengths), np.repeat(np.arange(len(pairs)), lengths)
+        places = _pick(_pick(self.starts, pairs) - bounds[:-1], owners)
+        places += np.arange(len(places))
+        return places, owners, bounds
+
+
+def _huffman_paths(frequencies: Sequence[int]) -> list[list[tuple[int, int]]]:
+    heap = [(count + 1, byte, [byte]) for byte, count in enumerate(frequencies)]
+    heapq.heapify(heap)
+    paths: list[list[tuple[int, int]]] = [[] for _ in heap]
+    # The busiest nodes get the lowest numbers, so a byte's counters share cache lines.
+    for node in range(len(heap) - 2, -1, -1):
+        low, high = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, (_, _, members) in enumerate((low, high)):
+            for byte in members:
+                paths[byte].insert(0, (node, bit))
+        heapq.heappush(heap, (low[0] + high[0], low[1], low[2] + high[2]))
+    return paths
 
 
 @dataclass(frozen=True)
@@ -80,6 +96,12 @@ class ByteStream:
         depths = np.minimum(ranges(np.zeros_like(lengths), lengths), _MAX_DEPTH).astype(np.uint16)
         return cls(data, bounds, bounds_of(lengths), depths)
 
+    def pairs(self) -> np.ndarray:
+        """Each byte plus 256 times the one before it, which at the start of a text is a space."""
+        before = np.roll(self.data, 1).astype(np.uint16)
+        before[self.bounds[:-1]] = SPACE
+        return before << 8 | self.data
+
     def slots(self, predictors: Sequence[Predictor], table_bits: int) -> list[np.ndarray]:
         """For each predictor, where the counters of each byte's context start in its table."""
         spelled = self._word_hashes()
@@ -133,12 +155,18 @@ def table_cells(table_bits: int) -> int:
     return (1 << table_bits) + 256
 
 
-def count_bits(counts: np.ndarray, slots: np.ndarray, data: np.ndarray, code: ByteCode) -> None:
-    """Add the decisions of `data` to one predictor's `counts`: zeros and ones, cell by cell."""
-    events, repeats = np.unique(slots << 8 | data, return_counts=True)
-    lengths, decisions = code.decisions(events & 255)
-    counters = np.repeat(events >> 8 << 1, lengths) + _pick(2 * code.nodes + code.bits, decisions)
-    np.add.at(counts, counters, np.repeat(repeats.astype(counts.dtype), lengths))
+def count_bits(
+    stream: ByteStream,
+    code: ByteCode,
+    predictors: Sequence[Predictor],
+    counts: np.ndarray,
+    table_bits: int,
+) -> None:
+    """Add a stream's decisions to each predictor's `counts`: zeros and ones, cell by cell."""
+    places, owners, _ = code.decisions(stream.pairs())
+    outcomes = 2 * _pick(code.nodes, places).astype(np.uint32) + _pick(code.bits, places)
+    for table, slots in zip(counts, stream.slots(predictors, table_bits)):
+        np.add.at(table, _pick(2 * slots, owners) + outcomes, table.dtype.type(1))
 
 
 def code_lengths(
@@ -152,40 +180,41 @@ def code_lengths(
 ) -> np.ndarray:
     """The bits that each text costs.
 
-    All texts advance together, `update_bytes` at a time. Each has its own mixer and refiner, which
-    learn from a block only after they have predicted it.
+    All texts advance together, block by block. Each has its own mixer and refiner, which learn from
+    a block only after they have predicted it. Blocks start at `update_bytes` and grow with the text
+    behind them, since there is less and less to learn.
     """
     sizes, slots = np.diff(stream.bounds), stream.slots(predictors, table_bits)
     gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
-    mixer, refiner = _Mixer(predictors, len(sizes), learning_rate), _Refiner(len(sizes))
-    outcomes, nats = code.bits.astype(np.float32), np.zeros(len(sizes))
-    for done in range(0, sizes.max(initial=0), update_bytes):
-        live = np.flatnonzero(sizes > done)
-        block_sizes = np.minimum(sizes[live] - done, update_bytes)
+    mixer, refiner = _Mixer(predictors, len(sizes)), _Refiner(len(sizes))
+    pairs, nats = stream.pairs(), np.zeros(len(sizes))
+    done = 0
+    while len(live := np.flatnonzero(sizes > done)):
+        block = max(update_bytes, min(done // 3, _MAX_BLOCK_BYTES))
+        block_sizes, rate = np.minimum(sizes[live] - done, block), learning_rate / block
         positions = ranges(stream.bounds[live] + done, block_sizes)
-        lengths, decisions = code.decisions(stream.data[positions])
-        nodes, bits = _pick(code.nodes, decisions), _pick(outcomes, decisions)
-        at_byte = np.repeat(positions, lengths)
-        text_bounds = bounds_of(lengths)[bounds_of(block_sizes)]
+        places, owners, bounds = code.decisions(_pick(pairs, positions))
+        nodes, bits = _pick(code.nodes, places), _pick(code.bits, places).astype(np.float32)
+        at_byte, text_bounds = _pick(positions, owners), bounds[bounds_of(block_sizes)]
         texts = np.repeat(live, np.diff(text_bounds))
         cells = (_pick(starts, at_byte) + nodes for starts in slots)
         inputs = [_pick(*lookup) * LOG_ODDS_STEP for lookup in zip(log_odds, cells)]
-        mixed, errors = mixer.step(inputs, texts * _GATES + _pick(gates, at_byte), bits)
+        mixed, errors = mixer.step(inputs, texts * _GATES + _pick(gates, at_byte), bits, rate)
         against = refiner.step(mixed, texts, errors) * (1 - 2 * bits)
         costs = np.log1p(np.exp(against)).astype(np.float64)
         nats[live] += np.add.reduceat(costs, text_bounds[:-1])
+        done += block
     return nats / np.log(2)
 
 
 class _Mixer:
     """Logistic regression on the predictors' log odds, with one weight set per text and gate."""
 
-    def __init__(self, predictors: Sequence[Predictor], texts: int, learning_rate: float) -> None:
+    def __init__(self, predictors: Sequence[Predictor], texts: int) -> None:
         self._weights = np.tile(np.float32([each.weights for each in predictors]), texts)
-        self._learning_rate = learning_rate
 
     def step(
-        self, inputs: Sequence[np.ndarray], gates: np.ndarray, bits: np.ndarray
+        self, inputs: Sequence[np.ndarray], gates: np.ndarray, bits: np.ndarray, rate: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The mixed log odds and the errors of their probabilities; then one gradient step."""
         mixed = sum(_pick(weights, gates) * odds for weights, odds in zip(self._weights, inputs))
@@ -193,7 +222,7 @@ class _Mixer:
         errors = bits - 1 / (1 + np.exp(-mixed))
         for weights, odds in zip(self._weights, inputs):
             gradient = np.bincount(gates, errors * odds, len(weights))
-            weights += (self._learning_rate * gradient).clip(-0.1, 0.1)
+            weights += (rate * gradient).clip(-0.1, 0.1)
         return mixed, errors
 
 

@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.llm.frames import map_texts, numbered, salted_lookup, whole_text
+from basketkin.llm.frames import map_texts, numbered, whole_text
 from basketkin.llm.kernels.context_mixing import (
-    END,
     LOG_ODDS_STEP,
     SPACE,
     ByteCode,
@@ -34,8 +33,8 @@ from basketkin.sources.scratch import materialize_measured
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
-_PAGE_COUNTERS = 1 << 13
-_MODEL_CHUNK_BYTES = 1 << 18
+_PAGE_COUNTERS = 1 << 14
+_MODEL_CHUNK_BYTES = 1 << 19
 _WORD_CHUNK_BYTES = 8 << 20
 
 
@@ -44,18 +43,17 @@ class MixingSettings:
     """The shape of a model. A task holds up to 8 bytes times `2 ** table_bits` per predictor."""
 
     predictors: tuple[Predictor, ...] = (
-        Predictor("byte", 2, (0.25, 0.1, 0.1, 0.1)),
-        Predictor("byte", 5, (0.3, 0.2, 0.2, 0.35)),
-        Predictor("word", 1, (0.25, 0.6, 0.6, 0.5)),
+        Predictor("byte", 4, (0.45, 0.25, 0.25, 0.4)),
+        Predictor("word", 1, (0.3, 0.6, 0.6, 0.5)),
         Predictor("word", 2, (0.2, 0.1, 0.1, 0.1)),
     )
     table_bits: int = 22
     update_bytes: int = 256
-    learning_rate: float = 0.004
+    learning_rate: float = 1.5
 
     def __post_init__(self) -> None:
-        if not 1 <= self.table_bits <= 24:
-            raise ValueError("A predictor's table must have between 1 and 24 bits.")
+        if not 1 <= self.table_bits <= 30:
+            raise ValueError("A predictor's table must have between 1 and 30 bits.")
 
 
 @dataclass(frozen=True)
@@ -78,14 +76,14 @@ def train_language_model(
     vocabulary, totals = materialize_measured(
         _token_counts(texts), tokens=F.sum("count"), distinct=F.count("*")
     )
-    code = ByteCode(_byte_frequencies(vocabulary))
+    code = ByteCode(_pair_frequencies(vocabulary))
     log_odds = _predictor_tables(texts, code, settings)
     return LanguageModel(
         settings, code, log_odds, vocabulary, totals["tokens"] or 0, totals["distinct"]
     )
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 << 17) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 << 18) -> DataFrame:
     """Score each row's `text`: its words with A-Z in lower case, then one end token.
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `base_score` (log10
@@ -99,9 +97,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     by_count = model.vocabulary.orderBy(F.col("token") != _END_TOKEN, F.desc("count"), "token")
     common = by_count.limit(max(common_tokens, 1)).toArrow().combine_chunks()
     scored = numbered(_score_in_place(docs.select("doc_id", "text"), model, common))
+    # The frequent words never reach this join, so it has no hot key to speak of.
     rare = scored.select("row", F.explode("rare").alias("token"))
     rare_sums = (
-        salted_lookup(rare, model.vocabulary, "token")
+        rare.join(model.vocabulary, "token")
         .groupBy("row")
         .agg(
             F.count("count").alias("rare_known"),
@@ -134,18 +133,21 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _byte_frequencies(vocabulary: DataFrame) -> list[int]:
+def _pair_frequencies(vocabulary: DataFrame) -> np.ndarray:
+    """How often each byte follows each other. A text's end counts as a space."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            (data, bounds), counts = bytes_of(batch["token"]), batch["count"].to_numpy()
-            lengths, totals = np.diff(bounds), np.zeros(256, np.int64)
-            np.add.at(totals, data, np.repeat(counts, lengths))
-            np.add.at(totals, np.where(lengths > 0, SPACE, END), counts)
-            yield pa.record_batch({"byte": np.arange(256), "count": totals})
+            data, bounds = bytes_of(batch["word"])
+            pairs = np.append(SPACE, data[:-1]) << 8 | data
+            np.add.at(totals, pairs, np.repeat(batch["count"].to_numpy(), np.diff(bounds)))
+        yield pa.record_batch({"pair": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    totals = vocabulary.mapInArrow(count, "byte long, count long").groupBy("byte").sum("count")
+    words = vocabulary.where(F.col("token") != _END_TOKEN).selectExpr("token || ' ' word", "count")
+    totals = words.mapInArrow(count, "pair long, count long").groupBy("pair").sum("count")
     found = dict(totals.collect())
-    return [found.get(byte, 0) for byte in range(256)]
+    return np.array([found.get(pair, 0) for pair in range(1 << 16)])
 
 
 def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings) -> np.ndarray:
@@ -156,18 +158,18 @@ def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings
     def pages(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start in range(0, counts.size, _PAGE_COUNTERS):
             page = counts.ravel()[start : start + _PAGE_COUNTERS]
-            if highest := page.max():
-                narrow = page.astype(np.min_scalar_type(highest))
-                row = {"start": start, "width": narrow.itemsize, "counts": narrow.tobytes()}
-                yield pa.RecordBatch.from_pylist([row])
+            if page.any():
+                # Most counts are small, so their bytes compress best when sorted by significance.
+                planes = page.view(np.uint8).reshape(-1, 4).T.tobytes()
+                packed = pa.compress(planes, "zstd", asbytes=True)
+                yield pa.record_batch({"start": [start], "size": [len(page)], "counts": [packed]})
                 page[:] = 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted_bytes = np.zeros((len(predictors), 2 * cells), np.uint32), 0
+        counts, counted_bytes = np.zeros((len(predictors), 2 * cells), "<u4"), 0
         for chunk in chunks(batches, "text", _MODEL_CHUNK_BYTES):
             stream = ByteStream.of(chunk["text"])
-            for table, slots in zip(counts, stream.slots(predictors, table_bits)):
-                count_bits(table, slots, stream.data, code)
+            count_bits(stream, code, predictors, counts, table_bits)
             # Hand the counts on before a 32-bit counter could overflow.
             if (counted_bytes := counted_bytes + len(stream.data)) >= 1 << 31:
                 yield from pages(counts)
@@ -179,14 +181,15 @@ def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings
     ) -> Iterator[pa.RecordBatch]:
         total = 0.4
         for batch in batches:
-            for width, page in zip(batch["width"], batch["counts"]):
-                total = total + np.frombuffer(page.as_buffer(), f"u{width}").astype(np.float64)
+            for size, page in zip(batch["size"].to_pylist(), batch["counts"]):
+                planes = np.frombuffer(pa.decompress(page.as_buffer(), 4 * size, "zstd"), np.uint8)
+                total = total + 256.0 ** np.arange(4) @ planes.reshape(4, -1)
         steps = np.log(total[1::2] / total[::2]) / LOG_ODDS_STEP
         log_odds = steps.round().clip(-127, 127).astype(np.int8)
         yield pa.record_batch({"start": [key[0].as_py() // 2], "log_odds": [log_odds.tobytes()]})
 
     summed = (
-        texts.mapInArrow(count, "start long, width long, counts binary")
+        texts.mapInArrow(count, "start long, size long, counts binary")
         .groupBy("start")
         .applyInArrow(add_up, "start long, log_odds binary")
     )

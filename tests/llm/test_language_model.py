@@ -84,5 +84,6 @@ def test_scores_depend_neither_on_neighbours_nor_on_partitions(spark, model):
 
 
 def test_frequent_bytes_take_the_fewest_decisions():
-    code = ByteCode([10**6 if byte == 32 else 0 for byte in range(256)])
-    assert code.lengths[32] == 1 and (0.5**code.lengths).sum() == 1
+    stream = stream_of("ab" * 1000)
+    lengths = ByteCode(np.bincount(stream.pairs(), minlength=1 << 16)).lengths.reshape(256, 256)
+    assert lengths[ord("a"), ord("b")] == 1 and ((0.5**lengths).sum(axis=1) == 1).all()
