@@ -22,7 +22,7 @@ from basketkin.operators.cooccurrence import cooccurrence, product_workloads
 from basketkin.operators.relational import union_all
 from basketkin.operators.tiling import Tiling, Workload
 from basketkin.settings import ModelTag
-from basketkin.sources.scratch import materialize, materialize_measured
+from basketkin.sources.scratch import ScratchChain, materialize, materialize_measured
 
 PAIR = ("product_a", "product_b")
 BY_MODEL = ("model_id",)
@@ -191,9 +191,11 @@ def count_model(
 
     The lines are read once, into one set of products per basket, week and store.
     """
-    visits = materialize(basket_items(lines, [*by, "week_id", "store_id"]))
-    sold = visits.withColumn("product_id", F.explode_outer("products"))
-    holders, sums = materialize_measured(purchase_holders(sold, by), **_count_kinds(TOTAL_COUNTS))
+    scratch, totals = ScratchChain(), _count_kinds(TOTAL_COUNTS)
+    with scratch.step():
+        visits = materialize(basket_items(lines, [*by, "week_id", "store_id"]))
+        sold = visits.withColumn("product_id", F.explode_outer("products"))
+        holders, sums = scratch.keep_measured(purchase_holders(sold, by), **totals)
     model = count_holders(holders, by, min_customers, tiling)
     if by:
         return model
