@@ -6,12 +6,12 @@ thresholds come from a histogram of the scores of all labelled rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.llm.frames import join_by_document, map_texts, text_hash, whole_text
 from basketkin.llm.kernels.convnet import ConvNet, NetworkSettings
-from basketkin.operators.relational import top_rows
+from basketkin.operators.relational import union_all
 from basketkin.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
@@ -29,18 +29,28 @@ def train_classifier(
     """Fit the network to the `text` of the documents that `labels` (`doc_id`, `toxic`) mark.
 
     It sees a repeatable sample of whole texts: for each label at most `rows_per_label` rows and
-    `bytes_per_label` bytes. Null labels and ids are ignored, and an id with both labels is toxic.
-    Unless both labels occur, the network stays untrained and rejects nothing.
+    `bytes_per_label` bytes, of which no text may take over a tenth. Null labels and ids are
+    ignored, and an id with both labels is toxic. Unless both labels occur, the network stays
+    untrained and rejects nothing.
     """
-    draw = [F.xxhash64("doc_id", F.lit(settings.seed)), F.col("doc_id")]
     present = _one_label_each(labels).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = top_rows(present, ["label"], draw, rows_per_label)
+    present = present.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
+    chosen = union_all(
+        present.where(F.col("label") == label).orderBy("draw").limit(rows_per_label)
+        for label in (0, 1)
+    )
+    size = F.octet_length("text")
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("label", "rank").agg(F.min("text").alias("text"))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("rank"))
-    sample = texts.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label)
+    texts = texts.where(size <= bytes_per_label // 10).groupBy("draw", "label")
+    texts = materialize(texts.agg(F.min("text").alias("text")))
+    used, last_draws = [0, 0], [None, None]
+    for draw, label, text_bytes in sorted(texts.select("draw", "label", size).collect()):
+        used[label] += text_bytes
+        if used[label] <= bytes_per_label:
+            last_draws[label] = draw
+    sample = texts.where(F.col("draw") <= F.lit(last_draws)[F.col("label")])
     network = ConvNet(settings)
-    network.fit(sample.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")]))
+    network.fit(sample.toArrow().sort_by("draw"))
     return network
 
 

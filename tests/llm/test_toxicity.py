@@ -93,3 +93,12 @@ def test_gradients_match_finite_differences():
     gradient, before = net._learn_batch(evidence, buckets, sizes, labels)[0], loss()
     net._filters += 0.01 * gradient
     assert loss() - before == pytest.approx(0.01 * (gradient**2).sum(), rel=0.05)
+
+
+def test_the_training_sample_keeps_within_its_bounds(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(ConvNet, "fit", lambda _, sample: samples.append(sample))
+    docs = documents(spark, [(n, "x" * (10 if n % 2 else 1)) for n in range(100)])
+    labels = table(spark, [(n, n % 2) for n in range(100)], LABELS)
+    toxicity.train_classifier(docs, labels, rows_per_label=20, bytes_per_label=125)
+    assert np.bincount(samples[0]["label"]).tolist() == [20, 12]
