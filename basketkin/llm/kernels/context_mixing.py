@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketkin.llm.kernels.text import bounds_of, bytes_of, lists_of, ranges, words_of
+from basketkin.llm.kernels.text import bounds_of, bytes_of, ranges
 
 SPACE, END = b" \n"
 # Log odds are stored as signed bytes in steps of this size, which keeps the tables in the cache.
@@ -43,7 +43,8 @@ class Predictor:
 class ByteCode:
     """Huffman codes from the frequencies of all 65,536 `ByteStream.pairs`.
 
-    The decisions of pair `p` are `starts[p]:starts[p] + lengths[p]` in `nodes` and `bits`.
+    The decisions of pair `p` are `starts[p]:starts[p] + lengths[p]` in `outcomes`, each as twice
+    its node plus its bit.
     """
 
     def __init__(self, frequencies: np.ndarray) -> None:
@@ -52,7 +53,7 @@ class ByteCode:
         lengths = np.array([len(path) for path in paths])
         self.lengths = lengths.reshape(-1, 256)[tree_of].ravel()
         self.starts = bounds_of(lengths)[:-1].reshape(-1, 256)[tree_of].ravel()
-        self.nodes, self.bits = np.array([*chain.from_iterable(paths)], np.uint8).T.copy()
+        self.outcomes = np.fromiter(chain.from_iterable(paths), np.uint16)
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the pairs' decisions, the pair that each belongs to, and their bounds."""
@@ -63,38 +64,45 @@ class ByteCode:
         return places, owners, bounds
 
 
-def _huffman_paths(frequencies: Sequence[int]) -> list[list[tuple[int, int]]]:
+def _huffman_paths(frequencies: Sequence[int]) -> list[list[int]]:
     heap = [(count + 1, byte, [byte]) for byte, count in enumerate(frequencies)]
     heapq.heapify(heap)
-    paths: list[list[tuple[int, int]]] = [[] for _ in heap]
+    paths: list[list[int]] = [[] for _ in heap]
     # The busiest nodes get the lowest numbers, so a byte's counters share cache lines.
     for node in range(len(heap) - 2, -1, -1):
         low, high = heapq.heappop(heap), heapq.heappop(heap)
         for bit, (_, _, members) in enumerate((low, high)):
             for byte in members:
-                paths[byte].insert(0, (node, bit))
+                paths[byte].insert(0, 2 * node + bit)
         heapq.heappush(heap, (low[0] + high[0], low[1], low[2] + high[2]))
     return paths
 
 
 @dataclass(frozen=True)
 class ByteStream:
-    """The modelled bytes of some texts. `depths` counts the bytes of its word before each."""
+    """The modelled bytes of some texts, with each one's word and its depth within that word."""
 
     data: np.ndarray
     bounds: np.ndarray
     word_bounds: np.ndarray
+    words: np.ndarray
     depths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> ByteStream:
-        words, bounds = words_of(pc.ascii_lower(texts.cast(pa.string())))
-        joined = pc.binary_join(lists_of(words, bounds), chr(SPACE))
-        data, bounds = bytes_of(pc.binary_join_element_wise(joined, "", chr(END)))
-        word_ends = np.flatnonzero((data == SPACE) | (data == END)) + 1
-        lengths = np.diff(word_ends, prepend=0)
-        depths = np.minimum(ranges(np.zeros_like(lengths), lengths), _MAX_DEPTH).astype(np.uint16)
-        return cls(data, bounds, bounds_of(lengths), depths)
+        trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
+        data, bounds = bytes_of(pc.binary_join_element_wise(trimmed, "", chr(END)))
+        is_blank = (data == SPACE) | (data - 0x09 <= 0x0D - 0x09)
+        data = np.maximum(data, is_blank * np.uint8(SPACE))
+        data[bounds[1:] - 1], is_blank[bounds[1:] - 1] = END, False
+        surplus = np.flatnonzero(is_blank[1:] & is_blank[:-1])
+        data, bounds = np.delete(data, surplus), bounds - surplus.searchsorted(bounds)
+        ends_word = (data == SPACE) | (data == END)
+        words = np.zeros(len(data), np.intp)
+        np.cumsum(ends_word[:-1], out=words[1:])
+        word_bounds = np.append(0, np.flatnonzero(ends_word) + 1)
+        depths = np.minimum(np.arange(len(data)) - _pick(word_bounds, words), _MAX_DEPTH)
+        return cls(data, bounds, word_bounds, words, depths.astype(np.uint16))
 
     def pairs(self) -> np.ndarray:
         """Each byte plus 256 times the one before it, which at the start of a text is a space."""
@@ -128,7 +136,7 @@ class ByteStream:
         sums = np.zeros(len(self.data) + 1, np.uint32)
         np.cumsum(_pick(keys, self.depths << 8 | self.data), dtype=np.uint32, out=sums[1:])
         at_bounds = sums[self.word_bounds]
-        return sums[:-1] - np.repeat(at_bounds[:-1], np.diff(self.word_bounds)), np.diff(at_bounds)
+        return sums[:-1] - _pick(at_bounds, self.words), np.diff(at_bounds)
 
     def _after_words(self, prefixes: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
         context, first_words = np.zeros_like(words), self.word_bounds.searchsorted(self.bounds[:-1])
@@ -136,7 +144,7 @@ class ByteStream:
             words = np.roll(words, 1)
             words[first_words] = 0
             context = _scramble(context + words)
-        return prefixes + np.repeat(context, np.diff(self.word_bounds))
+        return prefixes + _pick(context, self.words)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -164,7 +172,7 @@ def count_bits(
 ) -> None:
     """Add a stream's decisions to each predictor's `counts`: zeros and ones, cell by cell."""
     places, owners, _ = code.decisions(stream.pairs())
-    outcomes = 2 * _pick(code.nodes, places).astype(np.uint32) + _pick(code.bits, places)
+    outcomes = _pick(code.outcomes, places)
     for table, slots in zip(counts, stream.slots(predictors, table_bits)):
         np.add.at(table, _pick(2 * slots, owners) + outcomes, table.dtype.type(1))
 
@@ -185,24 +193,30 @@ def code_lengths(
     behind them, since there is less and less to learn.
     """
     sizes, slots = np.diff(stream.bounds), stream.slots(predictors, table_bits)
-    gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
     mixer, refiner = _Mixer(predictors, len(sizes)), _Refiner(len(sizes))
-    pairs, nats = stream.pairs(), np.zeros(len(sizes))
-    done = 0
+    # With the bytes in the order of their gates, those of one weight set and block form a run.
+    gates = np.minimum(stream.depths, _GATES - 1)
+    gated = np.flatnonzero(gates == np.arange(_GATES, dtype=gates.dtype)[:, None])
+    gate_starts = np.arange(_GATES)[:, None] * len(gates)
+    pairs, nats, done = stream.pairs(), np.zeros(len(sizes)), 0
     while len(live := np.flatnonzero(sizes > done)):
-        block = max(update_bytes, min(done // 3, _MAX_BLOCK_BYTES))
-        block_sizes, rate = np.minimum(sizes[live] - done, block), learning_rate / block
-        positions = ranges(stream.bounds[live] + done, block_sizes)
+        block = max(update_bytes, min(done // 2, _MAX_BLOCK_BYTES))
+        reached = (done, np.minimum(sizes[live], done + block))
+        first, last = (gated.searchsorted(gate_starts + stream.bounds[live] + n) for n in reached)
+        gate, text = filled = np.nonzero(last > first)
+        text, run_bytes = live[text], (last - first)[filled]
+        positions = _pick(gated, ranges(first[filled], run_bytes))
+        positions -= np.repeat(gate * len(gates), run_bytes)
+
         places, owners, bounds = code.decisions(_pick(pairs, positions))
-        nodes, bits = _pick(code.nodes, places), _pick(code.bits, places).astype(np.float32)
-        at_byte, text_bounds = _pick(positions, owners), bounds[bounds_of(block_sizes)]
-        texts = np.repeat(live, np.diff(text_bounds))
-        cells = (_pick(starts, at_byte) + nodes for starts in slots)
+        outcomes = _pick(code.outcomes, places)
+        nodes, bits = outcomes >> 1, (outcomes & 1).astype(np.float32)
+        cells = (_pick(_pick(starts, positions), owners) + nodes for starts in slots)
         inputs = [_pick(*lookup) * LOG_ODDS_STEP for lookup in zip(log_odds, cells)]
-        mixed, errors = mixer.step(inputs, texts * _GATES + _pick(gates, at_byte), bits, rate)
-        against = refiner.step(mixed, texts, errors) * (1 - 2 * bits)
-        costs = np.log1p(np.exp(against)).astype(np.float64)
-        nats[live] += np.add.reduceat(costs, text_bounds[:-1])
+        runs = bounds[bounds_of(run_bytes)]
+        mixed, errors = mixer.step(inputs, bits, text * _GATES + gate, runs, learning_rate / block)
+        against = refiner.step(mixed, errors, text, runs) * (1 - 2 * bits)
+        np.add.at(nats, text, np.add.reduceat(np.log1p(np.exp(against)), runs[:-1], dtype=float))
         done += block
     return nats / np.log(2)
 
@@ -214,15 +228,15 @@ class _Mixer:
         self._weights = np.tile(np.float32([each.weights for each in predictors]), texts)
 
     def step(
-        self, inputs: Sequence[np.ndarray], gates: np.ndarray, bits: np.ndarray, rate: float
+        self, inputs: list, bits: np.ndarray, sets: np.ndarray, runs: np.ndarray, rate: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed log odds and the errors of their probabilities; then one gradient step."""
-        mixed = sum(_pick(weights, gates) * odds for weights, odds in zip(self._weights, inputs))
+        """The mixed log odds and their errors; then one gradient step for each run's weight set."""
+        weights, lengths = self._weights[:, sets], np.diff(runs)
+        mixed = sum(np.repeat(own, lengths) * odds for own, odds in zip(weights, inputs))
         mixed = mixed.clip(-16, 16)
         errors = bits - 1 / (1 + np.exp(-mixed))
-        for weights, odds in zip(self._weights, inputs):
-            gradient = np.bincount(gates, errors * odds, len(weights))
-            weights += (rate * gradient).clip(-0.1, 0.1)
+        gradients = np.stack([np.add.reduceat(errors * odds, runs[:-1]) for odds in inputs])
+        self._weights[:, sets] = weights + (rate * gradients).clip(-0.1, 0.1)
         return mixed, errors
 
 
@@ -236,10 +250,12 @@ class _Refiner:
         # The evidence that a cell starts with; it keeps the first few errors from moving it far.
         self._evidence = np.full(texts * _REFINER_CELLS, 200.0)
 
-    def step(self, mixed: np.ndarray, texts: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    def step(
+        self, mixed: np.ndarray, errors: np.ndarray, texts: np.ndarray, runs: np.ndarray
+    ) -> np.ndarray:
         """The refined log odds; then the errors are added to their cells."""
         levels = (mixed + _REFINER_CELLS / 2).clip(0, _REFINER_CELLS - 1).astype(np.int64)
-        cells = texts * _REFINER_CELLS + levels
+        cells = np.repeat(texts * _REFINER_CELLS, np.diff(runs)) + levels
         shifts = (self._errors / self._evidence).clip(-4, 4).astype(np.float32)
         self._errors += np.bincount(cells, errors, len(shifts))
         self._evidence += np.bincount(cells, minlength=len(shifts)) * self._variances

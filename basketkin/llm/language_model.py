@@ -33,6 +33,7 @@ from basketkin.sources.scratch import materialize_measured
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
+_PRIOR_COUNT = 0.2
 _PAGE_COUNTERS = 1 << 14
 _MODEL_CHUNK_BYTES = 1 << 19
 _WORD_CHUNK_BYTES = 8 << 20
@@ -91,11 +92,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     `n_bytes` (of the words, a space between them and the end) and `bits_per_byte`. An empty text
     is its end token alone. A text's scores do not depend on the other rows.
 
-    The `common_tokens` most frequent counts are broadcast; all others are joined in, so that
+    The counts of at most `common_tokens` words are broadcast; all others are joined in, so that
     number affects only the cost.
     """
-    by_count = model.vocabulary.orderBy(F.col("token") != _END_TOKEN, F.desc("count"), "token")
-    common = by_count.limit(max(common_tokens, 1)).toArrow().combine_chunks()
+    common = _commonest(model.vocabulary, common_tokens).toArrow().combine_chunks()
     scored = numbered(_score_in_place(docs.select("doc_id", "text"), model, common))
     # The frequent words never reach this join, so it has no hot key to speak of.
     rare = scored.select("row", F.explode("rare").alias("token"))
@@ -121,6 +121,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     )
 
 
+def _commonest(vocabulary: DataFrame, limit: int) -> DataFrame:
+    """The end token and at most `limit` frequent words, found from a histogram of the counts."""
+    level = F.floor(8 * F.log2("count"))
+    words, too_rare = 0, -1
+    for each, found in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+        if (words := words + found) > limit:
+            too_rare = each
+            break
+    return vocabulary.where((level > too_rare) | (F.col("token") == _END_TOKEN))
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _WORD_CHUNK_BYTES):
@@ -179,12 +190,13 @@ def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings
     def add_up(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        total = 0.4
+        total = np.int64(0)
         for batch in batches:
             for size, page in zip(batch["size"].to_pylist(), batch["counts"]):
                 planes = np.frombuffer(pa.decompress(page.as_buffer(), 4 * size, "zstd"), np.uint8)
-                total = total + 256.0 ** np.arange(4) @ planes.reshape(4, -1)
-        steps = np.log(total[1::2] / total[::2]) / LOG_ODDS_STEP
+                total = total + np.stack(planes.reshape(4, -1), axis=1).view("<u4").ravel()
+        zeros, ones = total.reshape(-1, 2).T + _PRIOR_COUNT
+        steps = np.log(ones / zeros) / LOG_ODDS_STEP
         log_odds = steps.round().clip(-127, 127).astype(np.int8)
         yield pa.record_batch({"start": [key[0].as_py() // 2], "log_odds": [log_odds.tobytes()]})
 

@@ -61,7 +61,8 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
 
     def bits_with(data: np.ndarray) -> float:
         bounds = np.minimum(before.bounds, len(data)), np.minimum(before.word_bounds, len(data))
-        return bits_of(model, ByteStream(data, *bounds, before.depths[: len(data)]))[0]
+        places = before.words[: len(data)], before.depths[: len(data)]
+        return bits_of(model, ByteStream(data, *bounds, *places))[0]
 
     so_far = before.data[:-1]
     costs = np.array([bits_with(np.append(so_far, np.uint8(byte))) for byte in range(256)])
