@@ -50,6 +50,11 @@ def bisect(bounds: Sequence[int], value: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def arrow_schema_of(columns: str) -> pa.Schema:
+    """The Arrow schema for a list of columns in Spark's DDL."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """The rows with a unique number as `row`. They are written, so the numbers survive retries."""
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))

@@ -4,54 +4,162 @@ The pages of a host share its template. Their streams of tags and words are laid
 suffix array shows the long runs that recur on distinct pages, and the blocks that those cover go,
 along with what the markup itself declares to be menus, adverts or comments. The unique run around
 the body text remains.
+
+A host's suffix array is built in shards of bounded size. Their intervals, one per distinct run,
+are then merged in as many buckets, so every run is counted over all pages of its host.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.kernels.batches import slabs
-from basketkin.llm.frames import whole_text
-from basketkin.llm.kernels.boilerplate import RepeatRules, main_texts
+from basketkin.llm.frames import CHUNK_BYTES, arrow_schema_of, whole_text
+from basketkin.llm.kernels import boilerplate, suffixes
+from basketkin.llm.kernels.boilerplate import RepeatRules
+from basketkin.llm.kernels.text import chunks
 from basketkin.operators.relational import shuffle_partitions
-from basketkin.sources.scratch import materialize
+from basketkin.sources.scratch import ScratchChain, materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+_PAGE = "host string, digest binary, identity long"
+_STREAMS = f"{_PAGE}, tokens binary, blocks binary"
+_RUNS = "host string, shard long, bucket long, keys binary, pages binary"
+_COVERAGE = f"""{_PAGE}, slots array<struct<slot: long, words: long, repeated: long>>,
+    quoted array<struct<number: int, pages: long>>"""
 
 
 def extract_main_text(
-    pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_bytes: int = 2 << 20
+    pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Each row's `page_id`, `url`, main `text` and its `n_chars`, from its whole `html`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page without an article, or with null `html`, gives the empty text.
-    A page without a host, or alone on its host, is judged by its markup alone.
+    A page without a host, or alone on its host, is judged by its markup alone. Copies of a page
+    count as one page, and each gets its row. Other columns are ignored.
 
-    A large host is dealt at random into shards of about `shard_bytes`, each with its own suffix
-    array. Every page is in one, and a template is as common in a shard as in its whole host. A run
-    too rare to recur within a shard is not seen as a repeat; among millions of pages, most ordinary
-    phrases would recur somewhere.
+    A task holds the streams of about `shard_bytes` of pages, and no repeat is missed whatever that
+    size. Shards compare runs by hash, which takes about one unique run in 7,000 for a repeat.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / shard_bytes).alias("n"))
-    large_hosts = materialize(sizes.where("n > 1"))
-    draw = F.xxhash64("page_id", "url", "html")
-    shard = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("n", F.lit(1))))
-    sharded = rows.join(large_hosts, "host", "left").withColumn("shard", shard).drop("n")
+    rows, scratch = rows.withColumn("digest", F.unhex(F.md5("html"))), ScratchChain()
+    with scratch.step():
+        shards = _shards(rows.select("host", "digest", "html").dropna(subset="host"), shard_bytes)
+        coverage = materialize(_coverage(shards, _repeats(shards, rules), rules))
+        verdicts = scratch.keep(_verdicts(coverage, rules))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only a row that is repeated very often can swell a shard, which is then read in parts.
-        for slab in slabs(batches, [], 4 * shard_bytes):
-            texts = pa.array(main_texts(slab["html"].to_pylist(), rules), slab["html"].type)
-            yield slab.select(["page_id", "url"]).append_column("text", texts)
+        for chunk in chunks(batches, "html", CHUNK_BYTES):
+            given = (chunk[name].to_pylist() for name in ("html", "slots", "everywhere"))
+            texts = pa.array(map(boilerplate.main_text, *given), chunk["html"].type)
+            yield chunk.select(["page_id", "url"]).append_column("text", texts)
 
+    judged = rows.join(verdicts, ["host", "digest"], "left").drop("host", "digest")
     schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    key = ["host", "shard"]
-    shards = sharded.repartition(shuffle_partitions(pages), *key).groupBy(*key)
-    return shards.applyInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    return judged.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """The pages as streams, each in one `shard` of its host's `shards`.
+
+    The streams of copies meet in one shard. A task sends only the first that it sees; its other
+    copies travel without a stream, to any shard.
+    """
+    schema = arrow_schema_of(_STREAMS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for chunk in chunks(batches, "html", CHUNK_BYTES):
+            hosts, pages = chunk["host"].to_pylist(), chunk["html"].to_pylist()
+            streams = boilerplate.read_streams(hosts, pages, seen)
+            yield pa.record_batch([chunk["host"], chunk["digest"], *streams], schema=schema)
+
+    count = F.floor(F.sum(F.octet_length("html")) / shard_bytes) + 1
+    large_hosts = materialize(rows.groupBy("host").agg(count.alias("shards")).where("shards > 1"))
+    streams = rows.mapInArrow(read, _STREAMS).join(large_hosts, "host", "left").fillna(1, "shards")
+    draw = F.when(F.isnull("tokens"), F.spark_partition_id()).otherwise(F.col("identity"))
+    dealt = streams.withColumn("shard", F.pmod(draw, "shards"))
+    return dealt.repartition(shuffle_partitions(rows), "host", "shard")
+
+
+def _repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
+    """For each shard, those of its runs that several pages of the host hold, and how many do."""
+    schema = arrow_schema_of(_RUNS)
+
+    def list_runs(pages: pa.Table) -> pa.Table:
+        host, number = pages["host"][0].as_py(), pages["shard"][0].as_py()
+        buckets = suffixes.in_buckets(*_open_shard(pages, rules)[1].runs())
+        return _table([(host, number, *bucket) for bucket in buckets], schema)
+
+    def merge(lists: pa.Table) -> pa.Table:
+        answers = suffixes.merge_runs(_packed_lists(lists))
+        addresses = zip(*lists.select(["host", "shard", "bucket"]).to_pydict().values())
+        return _table([(*to, *runs) for to, runs in zip(addresses, answers) if runs], schema)
+
+    runs = shards.groupBy("host", "shard").applyInArrow(list_runs, _RUNS)
+    buckets = runs.repartition(shuffle_partitions(shards), "host", "bucket")
+    return buckets.groupBy("host", "bucket").applyInArrow(merge, _RUNS)
+
+
+def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> DataFrame:
+    """How far repeats cover each page's `slots`, and its much `quoted` blocks; null for copies."""
+    schema = arrow_schema_of(_COVERAGE)
+
+    def cover(pages: pa.Table, lists: pa.Table) -> pa.Table:
+        originals, shard = _open_shard(pages, rules)
+        repeated = suffixes.from_buckets(lists["bucket"].to_pylist(), _packed_lists(lists))
+        blocks, found = pages["blocks"].to_pylist(), [(None, None)] * len(pages)
+        for row, sharing in zip(originals, shard.sharing(*repeated)):
+            found[row] = boilerplate.coverage(blocks[row], sharing, rules)
+        names = pages.select(["host", "digest", "identity"]).columns
+        return pa.table([*names, *map(list, zip(*found))], schema=schema)
+
+    paired = shards.groupBy("host", "shard").cogroup(repeats.groupBy("host", "shard"))
+    return paired.applyInArrow(cover, _COVERAGE)
+
+
+def _verdicts(coverage: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Per page, its repeated `slots` as the whole host has them, and its blocks seen `everywhere`.
+
+    Both sides of each join are stored tables, so Spark can split a hot host or a mass of copies.
+    """
+    pages = coverage.where(F.isnotnull("slots"))
+    uses = pages.select("host", "identity", F.inline("slots"))
+    share = F.sum("repeated") / F.sum("words")
+    is_template = (F.count("*") >= rules.min_pages) & (share >= rules.slot_share)
+    slots = uses.groupBy("host", "slot").agg(
+        F.struct("slot", share.alias("repeated"), is_template.alias("template")).alias("judged")
+    )
+    hosts = materialize(pages.groupBy("host").count().where("count > 1"))
+    slots = materialize(slots.where("judged.repeated > 0").join(hosts, "host", "semi"))
+    quoted = pages.select("host", "identity", F.inline("quoted")).join(hosts, "host")
+    everywhere = quoted.where(F.col("pages") >= rules.page_share * F.col("count"))
+    findings = uses.join(slots, ["host", "slot"]).unionByName(everywhere, allowMissingColumns=True)
+    verdicts = findings.groupBy("host", "identity").agg(
+        F.collect_list("judged").alias("slots"), F.collect_list("number").alias("everywhere")
+    )
+    names = materialize(coverage.select("host", "digest", "identity").distinct())
+    return names.join(materialize(verdicts), ["host", "identity"]).drop("identity")
+
+
+def _open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], suffixes.Shard]:
+    """One row for each distinct page that has a stream here, and those streams."""
+    identities, tokens = pages["identity"].to_pylist(), pages["tokens"].to_pylist()
+    originals = {identities[row]: row for row, stream in enumerate(tokens) if stream is not None}
+    streams = [np.frombuffer(tokens[row], boilerplate.TOKEN) for row in originals.values()]
+    shard = suffixes.Shard(streams, rules.min_run, buckets=pages["shards"][0].as_py())
+    return list(originals.values()), shard
+
+
+def _packed_lists(lists: pa.Table) -> list[suffixes.PackedRuns]:
+    return list(zip(lists["keys"].to_pylist(), lists["pages"].to_pylist()))
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

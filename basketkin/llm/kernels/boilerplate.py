@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from basketkin.llm.kernels.markup import HEADINGS, Block, read_page
-from basketkin.llm.kernels.suffixes import pages_sharing
-from basketkin.llm.kernels.text import bounds_of
+from basketkin.llm.kernels.text import bounds_of, values_of
+
+# A stream holds a short hash of each token. Two runs are equal only if all their hashes are.
+TOKEN = np.dtype("<u2")
+_BLOCK = np.dtype([("slot", "<i8"), ("number", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -31,44 +36,64 @@ class RepeatRules:
     page_share: float = 0.8
 
 
-def main_texts(pages: Sequence[str], rules: RepeatRules) -> list[str]:
-    """The main text of each of some pages of one host. Copies of a page count as one page."""
-    numbers: dict[tuple, int] = {}
-    originals, streams, contents = [], [], []
-    for html in pages:
-        tokens, blocks = read_page(html)
-        blocks = [block for block in blocks if not (block.surrounding or _is_menu_item(block))]
-        identity = tuple((block.element.slot, block.text) for block in blocks)
-        originals.append(numbers.setdefault(identity, len(numbers)))
-        if len(numbers) > len(contents):
-            streams.append(pa.array(tokens, pa.large_string()))
-            contents.append(blocks)
-    coded = pa.concat_arrays(streams).dictionary_encode().indices.to_numpy()
-    cuts = bounds_of([len(stream) for stream in streams])[1:-1]
-    sharing = pages_sharing(np.split(coded, cuts), rules.min_run)
-
-    most_pages = max(rules.min_quoting_pages, rules.page_share * len(contents))
-    words, repeated, pages_with, everywhere = Counter(), Counter(), Counter(), set()
-    for blocks, counts in zip(contents, sharing):
-        shared, widely_shared = bounds_of(counts > 1), bounds_of(counts >= most_pages)
-        pages_with.update({block.element.slot for block in blocks})
-        for block in blocks:
-            size = block.end - block.start
-            words[block.element.slot] += size
-            repeated[block.element.slot] += int(shared[block.end] - shared[block.start])
-            if widely_shared[block.end] - widely_shared[block.start] >= rules.slot_share * size:
-                everywhere.add(block)
-    unique_share = {slot: 1 - repeated[slot] / size for slot, size in words.items()}
-    template = {
-        slot
-        for slot, share in unique_share.items()
-        if pages_with[slot] >= rules.min_pages and 1 - share >= rules.slot_share
-    }
-    texts = [
-        _article([block for block in blocks if block not in everywhere], unique_share, template)
-        for blocks in contents
-    ]
-    return [texts[number] for number in originals]
+def read_streams(hosts: Sequence[str], pages: Sequence[str], seen: set[int]) -> tuple[list, ...]:
+    """The pages' identities, their streams of tokens, and the places of their blocks in these.
+
+    Pages of a host with the same blocks have one identity. Those that were `seen` get no stream.
+    """
+    identities, streams, places = [], [], []
+    for host, html in zip(hosts, pages):
+        tokens, blocks = _candidates(html)
+        content = "\n".join([host, *(f"{block.element.slot} {block.text}" for block in blocks)])
+        identities.append(xxh3_64_intdigest(content.encode()) >> 1)
+        is_new = identities[-1] not in seen
+        seen.add(identities[-1])
+        spans = [(block.element.slot, block.number, block.start, block.end) for block in blocks]
+        streams.append(tokens if is_new else None)
+        places.append(np.array(spans, _BLOCK).tobytes() if is_new else None)
+    tokens, bounds = values_of(pa.array(streams, pa.large_list(pa.large_string())))
+    coded = tokens.cast(pa.large_binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64).astype(TOKEN)
+    parts = np.split(hashes[coded.indices.to_numpy()], bounds[1:-1])
+    return identities, [stream and part.tobytes() for stream, part in zip(streams, parts)], places
+
+
+def coverage(places: bytes, sharing: np.ndarray, rules: RepeatRules) -> tuple[list, list]:
+    """From the number of pages `sharing` each token of a page, its part of the host's statistics.
+
+    These are each slot with its words and its repeated words, and each much quoted block's number
+    with the pages that quote it.
+    """
+    shared, much_shared = bounds_of(sharing > 1), bounds_of(sharing >= rules.min_quoting_pages)
+    words, repeated, quoted = Counter(), Counter(), []
+    for slot, number, start, end in np.frombuffer(places, _BLOCK).tolist():
+        words[slot] += end - start
+        repeated[slot] += int(shared[end] - shared[start])
+        enough = max(math.ceil(rules.slot_share * (end - start)), 1)
+        if much_shared[end] - much_shared[start] >= enough:
+            quoted.append((number, int(np.sort(sharing[start:end])[-enough])))
+    return [(slot, size, repeated[slot]) for slot, size in words.items()], quoted
+
+
+def main_text(
+    html: str, slots: Sequence[Mapping] | None = None, everywhere: Collection[int] | None = None
+) -> str:
+    """A page's main text, given what is known of its host.
+
+    `slots` have their `repeated` share and say whether they are `template`. `everywhere` numbers
+    the blocks that most of the host's pages have.
+    """
+    unique_share = defaultdict(lambda: 1.0, {s["slot"]: 1 - s["repeated"] for s in slots or ()})
+    template, common = {s["slot"] for s in slots or () if s["template"]}, set(everywhere or ())
+    blocks = [block for block in _candidates(html)[1] if block.number not in common]
+    return _article(blocks, unique_share, template)
+
+
+def _candidates(html: str) -> tuple[list[str], list[Block]]:
+    """A page's tokens, and the blocks that its markup does not rule out."""
+    tokens, blocks = read_page(html)
+    return tokens, [block for block in blocks if not (block.surrounding or _is_menu_item(block))]
 
 
 def _is_menu_item(block: Block) -> bool:

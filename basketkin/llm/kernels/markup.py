@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -41,6 +42,16 @@ _SURROUNDING_WORDS = frozenset(
 # These words also name wrappers of the whole page, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("footer masthead menu nav sidebar widget".split())
 
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)                                     # a comment
+           | (script|style)(?![^\s/>]).*?(?:</\1[^>]*>?|\Z)       # an element of raw text
+           | (/?[a-z](?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?     # a tag
+           | [!?/][^>]*>? )                                       # a declaration""",
+    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_REMEMBERED_TAGS, _SHORT_TAG = 8192, 256
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -75,15 +86,68 @@ class Block:
 
 def read_page(html: str) -> tuple[list[str], list[Block]]:
     """A page's tokens and its visible blocks of text. Broken markup is read as far as it goes."""
-    reader = _Reader()
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader, parts = _Reader(), _MARKUP.split(html)
+    for text, source in zip(parts[::3], [*parts[2::3], None]):
+        if text:
+            reader.add_text(unescape(text))
+        if source:
+            tag = _read_tag(source)
+            if tag.opens:
+                reader.open_element(tag)
+            if tag.closes:
+                reader.close_element(tag.name)
     return reader.finish()
 
 
-class _Reader(HTMLParser):
+class _Tag(NamedTuple):
+    name: str
+    opens: bool
+    closes: bool
+    signature: str
+    path_step: bytes
+    words: frozenset[str]
+    is_link: bool
+    unseen: bool
+    holds_article: bool
+
+
+_recent_tags: dict[str, _Tag] = {}
+
+
+def _read_tag(source: str) -> _Tag:
+    """What the text between a tag's brackets says. Short tags recur, so they are remembered."""
+    if source in _recent_tags:
+        return _recent_tags[source]
+    if len(_recent_tags) >= _REMEMBERED_TAGS:
+        _recent_tags.clear()
+    tag = _parse_tag(source)
+    if len(source) <= _SHORT_TAG:
+        _recent_tags[source] = tag
+    return tag
+
+
+def _parse_tag(source: str) -> _Tag:
+    (name, *_), *attributes = _ATTRIBUTE.findall(source.lower())
+    given = {key: unescape("".join(value)) for key, *value in attributes}
+    names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
+    signature = f"<{name} {given.get('class', '')}>"
+    ends_in_bare_value = bool(attributes and attributes[-1][-1].endswith("/"))
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    return _Tag(
+        name,
+        opens=source[0] != "/",
+        closes=source[0] == "/" or source[-1] == "/" and not ends_in_bare_value,
+        signature=signature,
+        path_step=re.sub(r"[-_]\d+", "", signature).encode(),
+        words=frozenset(re.findall(r"[a-z]+\d*", re.sub(r"\b(?:tag|category)-\S+", "", names))),
+        is_link=name == "a" and "href" in given,
+        unseen=name in _UNSEEN or hidden,
+        holds_article=name in ("main", "h1") or given.get("role") == "main",
+    )
+
+
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self._open = Element("")
         self._open.block = self._open
         self._elements, self._open_tags = [self._open], Counter()
@@ -91,33 +155,29 @@ class _Reader(HTMLParser):
         self._stream: list[str | list[tuple[str, Element]]] = []
         self._runs, self._run = 0, []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_element(self, given: _Tag) -> None:
+        tag = given.name
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._mark(f"<{tag}>")
             return
         while tag in _CLOSED_BY.get(self._open.block.tag, ()) and not self._in_unseen_span():
             self._close(self._open.block)
-        given, parent = {name: (value or "").lower() for name, value in attrs}, self._open
-        names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-        words = re.findall(r"[a-z]+\d*", re.sub(r"\b(?:tag|category)-\S+", "", names))
-        signature = f"<{tag} {given.get('class', '')}>"
-        slot = parent.slot
+        parent, slot = self._open, self._open.slot
         if tag in _BLOCKS:
-            self._mark(signature)
-            slot = xxh64_intdigest(re.sub(r"[-_]\d+", "", signature).encode(), slot)
-        element = Element(tag, parent, slot, frozenset(words), self._runs)
+            self._mark(given.signature)
+            slot = xxh64_intdigest(given.path_step, slot) >> 1
+        element = Element(tag, parent, slot, given.words, self._runs)
         element.block = element if tag in _BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
-        element.in_link = tag == "a" and "href" in given or parent.in_link
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-        element.unseen = parent.unseen or tag in _UNSEEN or hidden
-        element.holds_article = tag in ("main", "h1") or given.get("role") == "main"
+        element.in_link = given.is_link or parent.in_link
+        element.unseen = given.unseen or parent.unseen
+        element.holds_article = given.holds_article
         self._open = element
         self._open_tags[tag] += 1
         self._elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_element(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         element = self._open
@@ -127,7 +187,7 @@ class _Reader(HTMLParser):
             element = element.parent
         self._close(element)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open.unseen:
             self._run.append((data, self._open))
 

@@ -1,13 +1,27 @@
-"""A suffix array over the token streams of pages, and the repeats that it shows."""
+"""A suffix array over the token streams of pages, and the repeats that it shows.
+
+The suffixes that start with the same run form one interval of the array. To merge the arrays of
+several shards, an interval is named by a key: the number of a bucket, then 32 more bits of hash.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketkin.llm.kernels.text import bounds_of, owners
 
+# The keys of some runs of one bucket, and the number of pages that hold each.
+PackedRuns = tuple[bytes, bytes]
+
+_KEY_BITS = 32
+# An odd multiplier: 2 ** 64 divided by the golden ratio.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first `depth` tokens, by prefix doubling.
@@ -20,25 +34,107 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         step = min(length, depth - length)
         following = np.append(ranks + 1, np.zeros(step, np.int64))[step:]
         keys = ranks * (ranks.max(initial=0) + 2) + following
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0) - 1
         if (length := length + step) >= depth:
-            return order, ranks
+            return np.sort(ranks * len(ranks) + np.arange(len(ranks))) % len(ranks), ranks
 
 
-def pages_sharing(streams: Sequence[np.ndarray], min_run: int) -> list[np.ndarray]:
-    """For each token of each stream, the most streams that share a run of `min_run` over it.
+class Shard:
+    """The streams of some distinct pages, end to end, seen as runs of `min_run` tokens.
 
     A longer repeat consists of such runs, so the suffixes need no deeper order than that.
     """
-    unused = max(stream.max(initial=0) for stream in streams) + 1
-    closed = [np.append(stream, unused + number) for number, stream in enumerate(streams)]
-    bounds = bounds_of([len(stream) for stream in closed])
-    order, ranks = suffix_array(np.concatenate(closed), min_run)
-    intervals, pages = ranks[order], owners(bounds)[order]
-    is_new = (np.diff(intervals, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)
-    from_here = np.bincount(intervals[is_new])[ranks]
-    covering = from_here.copy()
-    for back in range(1, min_run):
-        np.maximum(covering[back:], from_here[:-back], out=covering[back:])
-    return [counts[:-1] for counts in np.split(covering, bounds[1:-1])]
+
+    def __init__(self, streams: Sequence[np.ndarray], min_run: int, buckets: int) -> None:
+        self._min_run, self._bounds = min_run, bounds_of([len(stream) for stream in streams])
+        self._tokens = np.concatenate([np.empty(0, np.int64), *streams])
+        self._pages = owners(self._bounds)
+        self._starts_run = np.arange(len(self._tokens)) + min_run <= self._bounds[self._pages + 1]
+        hashes = np.full(len(self._tokens), _SCRAMBLE)
+        for ahead in range(min(min_run, len(hashes))):
+            hashes[: len(hashes) - ahead] += self._tokens[ahead:].view(np.uint64)
+            hashes *= _SCRAMBLE
+            hashes ^= hashes >> 29
+        self._keys = (hashes % (buckets << _KEY_BITS)).view(np.int64)
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each interval of the suffix array, ascending, and its number of pages."""
+        order, ranks = suffix_array(self._tokens, self._min_run)
+        order = order[self._starts_run[order]]
+        opens = np.diff(ranks[order], prepend=-1) != 0
+        turns_page = opens | (np.diff(self._pages[order], prepend=-1) != 0)
+        keys, pages = self._keys[order[opens]], np.bincount(np.cumsum(opens)[turns_page] - 1)
+        ascending = np.argsort(keys)
+        return keys[ascending], pages[ascending]
+
+    def sharing(self, keys: np.ndarray, pages: np.ndarray) -> list[np.ndarray]:
+        """For each token of each stream, the most `pages` of a listed run over it, or 1."""
+        listed = pc.index_in(self._keys, pa.array(keys)).fill_null(len(keys)).to_numpy()
+        from_here = np.where(self._starts_run, np.append(pages, 1)[listed], 1)
+        covering = from_here.copy()
+        for back in range(1, self._min_run):
+            np.maximum(covering[back:], from_here[:-back], out=covering[back:])
+        return np.split(covering, self._bounds[1:])[:-1]
+
+
+def in_buckets(keys: np.ndarray, pages: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each bucket that some of the ascending keys fall into, with its packed runs."""
+    buckets = keys >> _KEY_BITS
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(keys)]):
+        yield int(buckets[start]), *_pack(keys[start:end], pages[start:end])
+
+
+def from_buckets(
+    buckets: Sequence[int], lists: Sequence[PackedRuns]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `in_buckets`, but for the order of the keys."""
+    keys, pages, bounds = _unpack_all(lists)
+    return np.array(buckets, np.int64)[owners(bounds)] << _KEY_BITS | keys, pages
+
+
+def merge_runs(lists: Sequence[PackedRuns]) -> Iterator[PackedRuns | None]:
+    """Add up all lists of one bucket. Each gets back its runs with several pages, if it has any."""
+    keys, pages, bounds = _unpack_all(lists)
+    intervals = np.unique(keys, return_inverse=True)[1]
+    totals = np.bincount(intervals, pages).astype(np.int64)[intervals]
+    for part in map(slice, bounds, bounds[1:]):
+        repeated = totals[part] > 1
+        yield _pack(keys[part][repeated], totals[part][repeated]) if repeated.any() else None
+
+
+def _pack(keys: np.ndarray, pages: np.ndarray) -> PackedRuns:
+    """Ascending keys in the code of Elias and Fano: low bits as they are, high ones in unary."""
+    keys, low_bits = keys.astype("<u4"), _KEY_BITS - len(keys).bit_length()
+    bits = np.unpackbits(keys.view(np.uint8), bitorder="little").reshape(-1, _KEY_BITS)
+    lows, marks = bits[:, :low_bits], (keys >> low_bits) + np.arange(len(keys))
+    highs = np.zeros(marks[-1] + 1, np.uint8)
+    highs[marks] = 1
+    return np.packbits(np.append(lows, highs)).tobytes(), zlib.compress(_planes(pages), 1)
+
+
+def _planes(counts: np.ndarray) -> bytes:
+    """The first bytes of all counts, then the second ones, and last the number of planes."""
+    width = np.min_scalar_type(counts.max()).itemsize
+    planes = counts.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return planes.tobytes() + bytes([width])
+
+
+def _unpack(packed_keys: bytes, packed_pages: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed_pages), np.uint8)
+    pages = planes[:-1].reshape(planes[-1], -1).T.copy().view(f"<u{planes[-1]}").ravel()
+    size, low_bits = len(pages), _KEY_BITS - len(pages).bit_length()
+    lows, highs = np.split(np.unpackbits(np.frombuffer(packed_keys, np.uint8)), [size * low_bits])
+    bits = np.zeros((size, _KEY_BITS), np.uint8)
+    bits[:, :low_bits] = lows.reshape(size, low_bits)
+    tops = np.flatnonzero(highs) - np.arange(size)
+    keys = tops << low_bits | np.packbits(bits, bitorder="little").view("<u4")
+    return np.stack([keys, pages.astype(np.int64)])
+
+
+def _unpack_all(lists: Sequence[PackedRuns]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys within their buckets and the pages of all lists, and each list's bounds."""
+    parts = [_unpack(*runs) for runs in lists]
+    keys, pages = np.hstack([np.empty((2, 0), np.int64), *parts])
+    return keys, pages, bounds_of([part.shape[1] for part in parts])

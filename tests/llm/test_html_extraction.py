@@ -6,8 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketkin.llm.html_extraction import extract_main_text
-from basketkin.llm.kernels.boilerplate import RepeatRules, main_texts
-from basketkin.llm.kernels.suffixes import pages_sharing, suffix_array
+from basketkin.llm.kernels.boilerplate import main_text
+from basketkin.llm.kernels.suffixes import (
+    Shard,
+    from_buckets,
+    in_buckets,
+    merge_runs,
+    suffix_array,
+)
 from tests.llm.support import prose, with_clashes
 from tests.support import rows_of, table
 
@@ -39,6 +45,22 @@ def unmarked_page(number: int, blocks: list[str]) -> str:
     )
 
 
+def pages_sharing(pages: list[list[int]], size: int, count: int) -> list[list[int]]:
+    """Deal the pages into so many shards, merge their runs, and read off each token's pages."""
+    streams = [np.array(page, int) for page in pages]
+    shards = [Shard(streams[number::count], size, count) for number in range(count)]
+    buckets, answers = {}, [{} for _ in shards]
+    for number, shard in enumerate(shards):
+        for bucket, *runs in in_buckets(*shard.runs()):
+            buckets.setdefault(bucket, {})[number] = runs
+    for bucket, lists in buckets.items():
+        for number, runs in zip(lists, merge_runs(list(lists.values()))):
+            answers[number] |= {bucket: runs} if runs else {}
+    repeats = (from_buckets(list(lists), list(lists.values())) for lists in answers)
+    found = [shard.sharing(*runs) for shard, runs in zip(shards, repeats)]
+    return [found[number % count][number // count].tolist() for number in range(len(pages))]
+
+
 @patient
 @given(streams, st.integers(1, 9))
 def test_suffixes_are_in_order_to_the_given_depth(tokens, depth):
@@ -47,19 +69,27 @@ def test_suffixes_are_in_order_to_the_given_depth(tokens, depth):
 
 
 @patient
-@given(st.lists(streams, min_size=1, max_size=4), st.integers(1, 5))
-def test_shared_runs_equal_a_comparison_of_all_runs(pages, size):
+@given(st.lists(streams, min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 5))
+def test_shared_runs_equal_a_comparison_of_all_runs(pages, size, shards):
     runs = [{tuple(page[at : at + size]) for at in range(len(page) - size + 1)} for page in pages]
 
     def sharing(page: list[int], place: int) -> int:
         over = (tuple(page[at : at + size]) for at in range(max(place - size + 1, 0), place + 1))
         return max(1, *(sum(run in held for held in runs) for run in over))
 
-    found = pages_sharing([np.array(page, int) for page in pages], size)
-    assert [f.tolist() for f in found] == [[sharing(p, n) for n in range(len(p))] for p in pages]
+    found = pages_sharing(pages, size, shards)
+    assert found == [[sharing(page, n) for n in range(len(page))] for page in pages]
+
+
+@patient
+@given(st.lists(st.tuples(st.integers(0, 2**34), st.integers(1, 2**40))).map(sorted))
+def test_packed_runs_come_back_whole(runs):
+    packed = list(in_buckets(*np.array(runs, np.int64).reshape(-1, 2).T))
+    keys, pages = from_buckets([row[0] for row in packed], [row[1:] for row in packed])
+    assert list(zip(keys, pages)) == runs
 
 
-@pytest.mark.parametrize("shard_bytes", [40_000, 2 << 20])
+@pytest.mark.parametrize("shard_bytes", [1_000, 40_000, 2 << 20])
 def test_repeats_alone_uncover_the_template_and_spare_copies(spark, shard_bytes):
     articles = [article(number) for number in range(1, 51)]
     articles += [articles[0]] * 8 + [[*articles[1][:-1], "A changed last paragraph."]]
@@ -69,6 +99,31 @@ def test_repeats_alone_uncover_the_template_and_spare_copies(spark, shard_bytes)
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+def test_a_rare_template_is_found_across_shards_but_not_across_hosts(spark):
+    def page(number: int) -> str:
+        title, *paragraphs = article(number)
+        inset = f'<div class="k9">{sentence(15, -3)}</div>' if number <= 4 else ""
+        return f"<article><h1>{title}</h1>{inset}<p>{'<p>'.join(paragraphs)}</article>"
+
+    rows = [(n, f"//{'other' if n == 4 else 'site'}.example/{n}", page(n)) for n in range(1, 41)]
+    expected = {number: article(number) for number in range(1, 41)}
+    expected[4].insert(1, sentence(15, -3))
+    found = extract_main_text(table(spark, rows, PAGES).repartition(5), shard_bytes=300)
+    assert rows_of(found, "page_id", "text") == [(n, "\n".join(b)) for n, b in expected.items()]
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<P title="a>b" CLASS=x>1 < 2 <a href=/y/>and</a> 3</P>', "1 < 2 and 3"),
+        ("<p>a<SCRIPT>'<p>x</p>'</Script >b<svg/>c<!-- <p>never closed", "abc"),
+        ("<?xml?><!DOCTYPE html><p>a<![CDATA[x]]>b<span style='display: none'>c</span><i", "ab"),
+    ],
+)
+def test_odd_tags_leave_no_trace(html, text):
+    assert main_text(html) == text
+
+
 def test_a_lone_page_is_judged_by_its_markup():
     html = """<html><head><title>Tab</title><style>p{}</style><script>x="</p>"</script></head>
         <body class="has-sidebar"><form><header><h1>Site</h1></header>
@@ -78,13 +133,13 @@ def test_a_lone_page_is_judged_by_its_markup():
         <ul><li>Item<li><a href="y">Next page</a></ul><p hidden>Unseen</p><!-- note -->
         <form><label>Mail</label></form><section id="comments"><p>First!</p></section></article>
         <aside>More</aside><footer>&copy; Site</footer></form>"""
-    assert main_texts([html], RepeatRules()) == ["A & B\nOne bold!\nTwo\nThree links\nItem"]
+    assert main_text(html) == "A & B\nOne bold!\nTwo\nThree links\nItem"
 
 
 @patient
 @given(st.lists(st.lists(st.sampled_from(MARKUP.split()), max_size=30).map("".join), min_size=1))
 def test_any_markup_gives_trimmed_blocks(pages):
-    for text in filter(None, main_texts(pages, RepeatRules())):
+    for text in filter(None, map(main_text, pages)):
         assert all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
