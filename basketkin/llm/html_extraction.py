@@ -22,7 +22,7 @@ from basketkin.llm.frames import CHUNK_BYTES, arrow_schema_of, whole_text
 from basketkin.llm.kernels import boilerplate, suffixes
 from basketkin.llm.kernels.boilerplate import RepeatRules
 from basketkin.llm.kernels.text import chunks
-from basketkin.operators.relational import shuffle_partitions
+from basketkin.operators.relational import shuffle_partitions, union_all
 from basketkin.sources.scratch import ScratchChain, materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -30,7 +30,10 @@ _PAGE = "host string, digest binary, identity long"
 _STREAMS = f"{_PAGE}, tokens binary, blocks binary"
 _RUNS = "host string, shard long, bucket long, keys binary, pages binary"
 _COVERAGE = f"""{_PAGE}, slots array<struct<slot: long, words: long, repeated: long>>,
-    quoted array<struct<number: int, pages: long>>"""
+    quoted array<struct<passage: long, pages: long>>"""
+# What holds for this share of a host's pages is listed once for the host, and the rest page by
+# page. That affects only the cost, and bounds a host's list by those of 100 average pages.
+_COMMON_SHARE = 0.01
 
 
 def extract_main_text(
@@ -50,22 +53,25 @@ def extract_main_text(
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
     rows, scratch = rows.withColumn("digest", F.unhex(F.md5("html"))), ScratchChain()
     with scratch.step():
-        shards = _shards(rows.select("host", "digest", "html").dropna(subset="host"), shard_bytes)
+        shards = _shards(rows.select("host", "digest", "html").dropna(), rules, shard_bytes)
         coverage = materialize(_coverage(shards, _repeats(shards, rules), rules))
-        verdicts = scratch.keep(_verdicts(coverage, rules))
+        of_hosts, of_pages = map(scratch.keep, _findings(coverage, rules))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html", CHUNK_BYTES):
-            given = (chunk[name].to_pylist() for name in ("html", "slots", "everywhere"))
-            texts = pa.array(map(boilerplate.main_text, *given), chunk["html"].type)
+            given = zip(chunk["html"].to_pylist(), chunk["findings"].to_pylist())
+            texts = [boilerplate.main_text(html, findings, rules) for html, findings in given]
+            texts = pa.array(texts, chunk["html"].type)
             yield chunk.select(["page_id", "url"]).append_column("text", texts)
 
-    judged = rows.join(verdicts, ["host", "digest"], "left").drop("host", "digest")
+    findings = F.flatten(F.array_compact(F.array("common", "rare"))).alias("findings")
+    judged = rows.join(of_hosts, "host", "left").join(of_pages, ["host", "digest"], "left")
+    judged = judged.select("page_id", "url", "html", findings)
     schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
     return judged.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> DataFrame:
     """The pages as streams, each in one `shard` of its host's `shards`.
 
     The streams of copies meet in one shard. A task sends only the first that it sees; its other
@@ -77,7 +83,7 @@ def _shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         seen: set[int] = set()
         for chunk in chunks(batches, "html", CHUNK_BYTES):
             hosts, pages = chunk["host"].to_pylist(), chunk["html"].to_pylist()
-            streams = boilerplate.read_streams(hosts, pages, seen)
+            streams = boilerplate.read_streams(hosts, pages, seen, rules)
             yield pa.record_batch([chunk["host"], chunk["digest"], *streams], schema=schema)
 
     count = F.floor(F.sum(F.octet_length("html")) / shard_bytes) + 1
@@ -124,28 +130,34 @@ def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> Data
     return paired.applyInArrow(cover, _COVERAGE)
 
 
-def _verdicts(coverage: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Per page, its repeated `slots` as the whole host has them, and its blocks seen `everywhere`.
+def _findings(coverage: DataFrame, rules: RepeatRules) -> tuple[DataFrame, DataFrame]:
+    """Repeated slots and ever-present passages: each host's `common` ones, each page's `rare` ones.
 
-    Both sides of each join are stored tables, so Spark can split a hot host or a mass of copies.
+    Joins by host or by identity read stored tables, so Spark can split a hot key.
     """
     pages = coverage.where(F.isnotnull("slots"))
-    uses = pages.select("host", "identity", F.inline("slots"))
+    hosts = materialize(pages.groupBy("host").agg(F.count("*").alias("size")).where("size > 1"))
+    pages, page = pages.join(hosts, "host"), ["host", "size", "identity"]
+    quoted = pages.select(*page, F.inline("quoted"))
+    everywhere = quoted.where(F.col("pages") >= rules.page_share * F.col("size"))
+    uses = union_all([pages.select(*page, F.inline("slots")), everywhere])
+    uses = uses.withColumn("part", F.coalesce("slot", "passage"))
+
     share = F.sum("repeated") / F.sum("words")
     is_template = (F.count("*") >= rules.min_pages) & (share >= rules.slot_share)
-    slots = uses.groupBy("host", "slot").agg(
-        F.struct("slot", share.alias("repeated"), is_template.alias("template")).alias("judged")
-    )
-    hosts = materialize(pages.groupBy("host").count().where("count > 1"))
-    slots = materialize(slots.where("judged.repeated > 0").join(hosts, "host", "semi"))
-    quoted = pages.select("host", "identity", F.inline("quoted")).join(hosts, "host")
-    everywhere = quoted.where(F.col("pages") >= rules.page_share * F.col("count"))
-    findings = uses.join(slots, ["host", "slot"]).unionByName(everywhere, allowMissingColumns=True)
-    verdicts = findings.groupBy("host", "identity").agg(
-        F.collect_list("judged").alias("slots"), F.collect_list("number").alias("everywhere")
+    parts = uses.groupBy("host", "size", "part").agg(
+        F.struct("part", share.alias("repeated"), is_template.alias("template")).alias("finding"),
+        (F.count("*") >= _COMMON_SHARE * F.col("size")).alias("is_common"),
     )
+    parts = materialize(parts.where("finding.repeated IS DISTINCT FROM 0"))
+    listed = F.collect_list("finding")
+    rare = uses.join(materialize(parts.where("NOT is_common")), ["host", "part"])
+    rare = materialize(rare.groupBy("host", "identity").agg(listed.alias("rare")))
     names = materialize(coverage.select("host", "digest", "identity").distinct())
-    return names.join(materialize(verdicts), ["host", "identity"]).drop("identity")
+    return (
+        parts.where("is_common").groupBy("host").agg(listed.alias("common")),
+        names.join(rare, ["host", "identity"]).drop("identity"),
+    )
 
 
 def _open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], suffixes.Shard]:

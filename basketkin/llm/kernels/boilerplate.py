@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from basketkin.llm.kernels.text import bounds_of, values_of
 
 # A stream holds a short hash of each token. Two runs are equal only if all their hashes are.
 TOKEN = np.dtype("<u2")
-_BLOCK = np.dtype([("slot", "<i8"), ("number", "<i4"), ("start", "<i4"), ("end", "<i4")])
+_BLOCK = np.dtype([("slot", "<i8"), ("passage", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,9 @@ class RepeatRules:
     page_share: float = 0.8
 
 
-def read_streams(hosts: Sequence[str], pages: Sequence[str], seen: set[int]) -> tuple[list, ...]:
+def read_streams(
+    hosts: Sequence[str], pages: Sequence[str], seen: set[int], rules: RepeatRules
+) -> tuple[list, list, list]:
     """The pages' identities, their streams of tokens, and the places of their blocks in these.
 
     Pages of a host with the same blocks have one identity. Those that were `seen` get no stream.
@@ -48,7 +50,7 @@ def read_streams(hosts: Sequence[str], pages: Sequence[str], seen: set[int]) ->
         identities.append(xxh3_64_intdigest(content.encode()) >> 1)
         is_new = identities[-1] not in seen
         seen.add(identities[-1])
-        spans = [(block.element.slot, block.number, block.start, block.end) for block in blocks]
+        spans = [(b.element.slot, _passage(tokens, b, rules), b.start, b.end) for b in blocks]
         streams.append(tokens if is_new else None)
         places.append(np.array(spans, _BLOCK).tobytes() if is_new else None)
     tokens, bounds = values_of(pa.array(streams, pa.large_list(pa.large_string())))
@@ -62,34 +64,45 @@ def read_streams(hosts: Sequence[str], pages: Sequence[str], seen: set[int]) ->
 def coverage(places: bytes, sharing: np.ndarray, rules: RepeatRules) -> tuple[list, list]:
     """From the number of pages `sharing` each token of a page, its part of the host's statistics.
 
-    These are each slot with its words and its repeated words, and each much quoted block's number
-    with the pages that quote it.
+    These are each slot with its words and its repeated words, and each much quoted passage with
+    the pages that quote it.
     """
     shared, much_shared = bounds_of(sharing > 1), bounds_of(sharing >= rules.min_quoting_pages)
     words, repeated, quoted = Counter(), Counter(), []
-    for slot, number, start, end in np.frombuffer(places, _BLOCK).tolist():
+    for slot, passage, start, end in np.frombuffer(places, _BLOCK).tolist():
         words[slot] += end - start
         repeated[slot] += int(shared[end] - shared[start])
         enough = max(math.ceil(rules.slot_share * (end - start)), 1)
         if much_shared[end] - much_shared[start] >= enough:
-            quoted.append((number, int(np.sort(sharing[start:end])[-enough])))
+            quoted.append((passage, int(np.sort(sharing[start:end])[-enough])))
     return [(slot, size, repeated[slot]) for slot, size in words.items()], quoted
 
 
 def main_text(
-    html: str, slots: Sequence[Mapping] | None = None, everywhere: Collection[int] | None = None
+    html: str, findings: Sequence[Mapping] = (), rules: RepeatRules = RepeatRules()
 ) -> str:
-    """A page's main text, given what is known of its host.
+    """A page's main text, given some `findings` about its host.
 
-    `slots` have their `repeated` share and say whether they are `template`. `everywhere` numbers
-    the blocks that most of the host's pages have.
+    A finding's `part` is a slot, which has a `repeated` share and may be `template`, or else a
+    passage that most of the host's pages have.
     """
-    unique_share = defaultdict(lambda: 1.0, {s["slot"]: 1 - s["repeated"] for s in slots or ()})
-    template, common = {s["slot"] for s in slots or () if s["template"]}, set(everywhere or ())
-    blocks = [block for block in _candidates(html)[1] if block.number not in common]
+    slots = {each["part"]: each["repeated"] for each in findings if each["repeated"] is not None}
+    unique_share = defaultdict(lambda: 1.0, {slot: 1 - share for slot, share in slots.items()})
+    template = {each["part"] for each in findings if each["template"]}
+    tokens, blocks = _candidates(html)
+    if everywhere := {each["part"] for each in findings} - slots.keys():
+        blocks = [block for block in blocks if _passage(tokens, block, rules) not in everywhere]
     return _article(blocks, unique_share, template)
 
 
+def _passage(tokens: list[str], block: Block, rules: RepeatRules) -> int:
+    """A hash of a block and of the tokens around it that a run over it can reach."""
+    reach = rules.min_run - 1
+    before = tokens[max(block.start - reach, 0) : block.start]
+    after = tokens[block.end : block.end + reach]
+    return xxh3_64_intdigest("\n".join([*before, "", block.text, "", *after]).encode()) >> 1
+
+
 def _candidates(html: str) -> tuple[list[str], list[Block]]:
     """A page's tokens, and the blocks that its markup does not rule out."""
     tokens, blocks = read_page(html)

@@ -105,10 +105,10 @@ def test_a_rare_template_is_found_across_shards_but_not_across_hosts(spark):
         inset = f'<div class="k9">{sentence(15, -3)}</div>' if number <= 4 else ""
         return f"<article><h1>{title}</h1>{inset}<p>{'<p>'.join(paragraphs)}</article>"
 
-    rows = [(n, f"//{'other' if n == 4 else 'site'}.example/{n}", page(n)) for n in range(1, 41)]
-    expected = {number: article(number) for number in range(1, 41)}
+    rows = [(n, f"//{'other' if n == 4 else 'site'}.example/{n}", page(n)) for n in range(1, 401)]
+    expected = {number: article(number) for number in range(1, 401)}
     expected[4].insert(1, sentence(15, -3))
-    found = extract_main_text(table(spark, rows, PAGES).repartition(5), shard_bytes=300)
+    found = extract_main_text(table(spark, rows, PAGES).repartition(5), shard_bytes=3000)
     assert rows_of(found, "page_id", "text") == [(n, "\n".join(b)) for n, b in expected.items()]
 
 
