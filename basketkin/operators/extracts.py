@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.operators.prepare import LINE_COLUMNS, LINE_ORDER
-from basketkin.operators.relational import MAX_WINDOW_ROWS, max_so_far
+from basketkin.operators.relational import max_so_far
 from basketkin.sources.scratch import materialize
 
 LINE_KEY = ("file_name", "line_no")
@@ -74,7 +74,6 @@ def audit_extracts(raw: DataFrame) -> DataFrame:
         order=["line_no"],
         value=F.when(good, F.struct("line_no", "sort_key")),
         name="previous",
-        chunk=F.floor(F.col("line_no") / MAX_WINDOW_ROWS),
     )
     out_of_order = good & (F.col("sort_key") < F.col("previous.sort_key"))
     return sequenced.groupBy("file_name").agg(

@@ -100,21 +100,18 @@ def max_so_far(
     order: Sequence[str],
     value: Column,
     name: str,
-    chunk: Column,
     max_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add the highest `value` among the earlier rows of each row's group.
 
     A struct that starts with the `order` columns makes this the previous row. Groups above
-    `max_rows` are worked on per `chunk`, which must not fall as `order` rises: every chunk is
-    seeded with the maximum of the chunks before it.
+    `max_rows` are range-sorted into even slices, each of which is seeded with the maximum of the
+    slices before it.
     """
     columns = rows.columns
-    rows = materialize(rows.withColumns({"_value": value, "_chunk": chunk}))
+    rows = materialize(rows.withColumn("_value", value))
     large = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-    large, found = materialize_measured(
-        large.select(*keys, F.lit(True).alias("_large")), groups=F.count("*")
-    )
+    large, found = materialize_measured(large.select(*keys), groups=F.count("*"))
 
     def earlier_max(partition: Sequence[str], sequence: Sequence[str | Column]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*sequence)
@@ -122,18 +119,16 @@ def max_so_far(
 
     if not found["groups"]:
         return rows.select(*columns, earlier_max(keys, order).alias(name))
-    chunked = rows.join(large, list(keys), "left").withColumn(
-        "_chunk", F.when(F.col("_large"), F.col("_chunk"))
-    )
+    ordered = rows.join(large, list(keys), "semi").repartitionByRange(*keys, *order)
+    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
     seeds = (
-        chunked.where("_large")
-        .groupBy(*keys, "_chunk")
+        sliced.groupBy(*keys, "_slice")
         .agg(F.max("_value").alias("_value"))
-        .withColumns({"_value": earlier_max(keys, ["_chunk"]), "_seed": F.lit(True)})
+        .withColumns({"_value": earlier_max(keys, ["_slice"]), "_seed": F.lit(True)})
     )
     return (
-        union_all([chunked, seeds])
-        .withColumn(name, earlier_max([*keys, "_chunk"], [F.asc_nulls_last("_seed"), *order]))
+        union_all([rows.join(large, list(keys), "anti"), sliced, seeds])
+        .withColumn(name, earlier_max([*keys, "_slice"], [F.asc_nulls_last("_seed"), *order]))
         .where(F.col("_seed").isNull())
         .select(*columns, name)
     )

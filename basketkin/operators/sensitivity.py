@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketkin.functions import indexes
 from basketkin.functions.relations import is_complement, is_substitute, relation
 from basketkin.operators.counts import BY_MODEL, PAIR, CountModel
-from basketkin.operators.relational import MAX_WINDOW_ROWS, max_so_far
+from basketkin.operators.relational import max_so_far
 from basketkin.operators.scoring import INDEXES, score_pairs, with_indexes
 from basketkin.settings import Cutoffs, Limits
 from basketkin.sources.scratch import materialize
@@ -139,7 +139,6 @@ def model_predecessors(totals: DataFrame) -> DataFrame:
         order=["model_id"],
         value=F.col("model_id"),
         name="previous_model_id",
-        chunk=F.floor(F.col("model_id") / MAX_WINDOW_ROWS),
     )
     return runs.select("model_id", "previous_model_id").dropna()
 

@@ -134,7 +134,6 @@ def observed_switches(
         order=["week_id", "basket_id"],
         value=F.struct("week_id", "basket_id", "product_id"),
         name="previous",
-        chunk=F.col("week_id"),
     )
     all_steps = F.sum("switches").over(Window.partitionBy("from_product"))
     return (

@@ -29,12 +29,12 @@ def test_ranks_run_on_across_slices(spark, skewed, keys):
 
 
 @pytest.mark.parametrize("max_rows", [0, 100, 1000])
-def test_the_previous_value_is_found_across_chunks(skewed, max_rows):
+def test_the_previous_value_is_found_across_slices(spark, skewed, max_rows):
     previous = F.when(F.col("value") == 3, F.struct("id", "value"))
     earlier = Window.partitionBy("team").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("previous", F.last(previous, ignorenulls=True).over(earlier))
-    chunk = F.floor(F.col("id") / 4)
-    found = max_so_far(skewed, ["team"], ["id"], previous, "previous", chunk, max_rows)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = max_so_far(skewed, ["team"], ["id"], previous, "previous", max_rows)
     assert rows_of(found) == rows_of(expected)
 
 
