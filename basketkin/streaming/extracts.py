@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketkin.operators.extracts import LINE_KEY, is_data_line, parse_extract_lines
@@ -17,11 +18,22 @@ def good_lines(raw: DataFrame) -> DataFrame:
 
 
 def load_extracts(raw: DataFrame, output: str) -> DataStreamWriter:
-    """Append each data line once, however often it comes: to `lines`, or to `quarantine`."""
+    """Append each data line once, however often it comes: to `lines`, or to `quarantine`.
 
-    def load(fresh: DataFrame, update: Update, batch: int) -> None:
-        parsed = parse_extract_lines(fresh)
+    A line is new in the batch that saw it first. Unlike `dropDuplicates`, an aggregation merges a
+    line's copies before the shuffle, so a mass of them does not land in one task.
+    """
+
+    def load(sightings: DataFrame, update: Update, batch: int) -> None:
+        parsed = parse_extract_lines(sightings.where("first_seen = last_seen"))
         update.append("lines", parsed.where("good").select(*LINE_KEY, *LINE_COLUMNS), batch)
         update.append("quarantine", parsed.where("NOT good").select(*LINE_KEY, "line_text"), batch)
 
-    return updating(raw.where(is_data_line()).dropDuplicates(list(LINE_KEY)), output, load)
+    # In a stream this is the batch's own time, which Spark saves and repeats on a retry.
+    stamped = raw.where(is_data_line()).withColumn("seen", F.current_timestamp())
+    sightings = stamped.groupBy(*LINE_KEY).agg(
+        F.min("line_text").alias("line_text"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+    return updating(sightings, output, load)
