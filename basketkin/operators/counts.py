@@ -11,7 +11,7 @@ so give those a stored table rather than a long plan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from basketkin.kernels.tiles import Tally
 from basketkin.operators.cooccurrence import cooccurrence, product_workloads
+from basketkin.operators.prepare import basket_lines
 from basketkin.operators.relational import union_all
 from basketkin.operators.tiling import Tiling, Workload
 from basketkin.settings import ModelTag
@@ -129,12 +130,17 @@ def purchase_holders(
     lines: DataFrame, by: Sequence[str] = (), kinds: Iterable[str] = tuple(HOLDER_KEYS)
 ) -> DataFrame:
     """The lines' holders of the given kinds in one table; keys of other kinds are null."""
+    return _holders(lines, basket_items(lines, by), by, kinds)
 
+
+def _holders(
+    lines: DataFrame, baskets: DataFrame, by: Sequence[str], kinds: Iterable[str]
+) -> DataFrame:
     def holders(kind: str) -> DataFrame:
         if kind == "customer":
-            return customer_holders(customer_profile(basket_items(lines, by), by))
+            return customer_holders(customer_profile(baskets, by))
         if kind == "basket":
-            return basket_items(lines, by).withColumn("kind", F.lit(kind))
+            return baskets.withColumn("kind", F.lit(kind))
         return product_sets(lines, [*by, *HOLDER_KEYS[kind]], kind)
 
     return union_all(map(holders, kinds))
@@ -197,11 +203,23 @@ def count_model(
         sold = visits.withColumn("product_id", F.explode_outer("products"))
         holders, sums = scratch.keep_measured(purchase_holders(sold, by), **totals)
     model = count_holders(holders, by, min_customers, tiling)
-    if by:
-        return model
-    # A single model's totals were seen while its holders were written.
+    return model if by else _with_totals(model, sums)
+
+
+def count_baskets(baskets: DataFrame, min_customers: int = 1) -> CountModel:
+    """Like `count_model`, for stored baskets from `gather_baskets`, which need no regrouping."""
+    products = F.array_except("sold.product_id", F.array(F.lit(None))).alias("products")
+    items = baskets.select(*HOLDER_KEYS["basket"], products)
+    holders = _holders(basket_lines(baskets), items, (), HOLDER_KEYS)
+    holders, sums = materialize_measured(holders, **_count_kinds(TOTAL_COUNTS))
+    return _with_totals(count_holders(holders, (), min_customers), sums)
+
+
+def _with_totals(model: CountModel, sums: Mapping[str, int]) -> CountModel:
+    """A single model with the totals that were seen while its holders were written."""
     row = ", ".join(f"{sums[name]:d}L" for name in TOTAL_COUNTS)
-    return replace(model, totals=lines.sparkSession.sql(f"VALUES ({row})").toDF(*TOTAL_COUNTS))
+    totals = model.pairs.sparkSession.sql(f"VALUES ({row})").toDF(*TOTAL_COUNTS)
+    return replace(model, totals=totals)
 
 
 def total_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -131,6 +131,40 @@ def settle_sales(dated: DataFrame, customers: DataFrame | None = None) -> Settle
     return SettledSales(lines, WeekWindow(found["start"], found["end"]))
 
 
+@dataclass(frozen=True)
+class GatheredBaskets:
+    """One row per settled basket with what it `sold`: its distinct weeks and products."""
+
+    baskets: DataFrame
+    span: WeekWindow
+
+    def within(self, window: WeekWindow) -> DataFrame:
+        """The baskets that sold something in the window, with only that."""
+        sold = F.filter("sold", lambda item: in_window(item["week_id"], window))
+        return self.baskets.withColumn("sold", sold).where(F.size("sold") > 0)
+
+
+def gather_baskets(dated: DataFrame) -> GatheredBaskets:
+    """Settle and gather every basket in one shuffle, for work to which repeats mean nothing.
+
+    Tasks reduce their own lines to sets first, and weeks and catalogue bound even a huge basket.
+    """
+    baskets = dated.groupBy("basket_id").agg(
+        *[F.max(key).alias(key) for key in SETTLED_KEYS],
+        F.collect_set(F.struct("week_id", "product_id")).alias("sold"),
+    )
+    weeks = F.col("sold.week_id")
+    baskets, span = materialize_measured(
+        baskets, start=F.min(F.array_min(weeks)), end=F.max(F.array_max(weeks))
+    )
+    return GatheredBaskets(baskets.dropna(), WeekWindow(**span))
+
+
+def basket_lines(baskets: DataFrame) -> DataFrame:
+    """The distinct purchase lines of gathered baskets."""
+    return baskets.select("basket_id", *SETTLED_KEYS, F.inline_outer("sold")).select(*LINE_COLUMNS)
+
+
 def prepare_lines(
     sales: DataFrame,
     calendar: DataFrame | None = None,

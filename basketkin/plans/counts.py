@@ -27,7 +27,7 @@ def catalog_product_counts(
 ) -> DataFrame:
     """Customers, baskets, weeks and stores per product; zeros for listed ones that did not sell."""
     retailer = Retailer(spark, data_dir, settings)
-    return counts.fill_catalog(counts.product_counts(retailer.lines), retailer.catalog())
+    return counts.fill_catalog(counts.product_counts(retailer.purchases), retailer.catalog())
 
 
 def customer_profiles(
@@ -42,7 +42,7 @@ def product_presence(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """The weeks and stores in which each product sold, which underlie both corrections."""
-    return counts.product_presence(Retailer(spark, data_dir, settings).lines)
+    return counts.product_presence(Retailer(spark, data_dir, settings).purchases)
 
 
 def basket_pair_counts(
@@ -59,4 +59,4 @@ def absent_expected_pairs(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Opposites that the scores leave out: no common customer, although several were expected."""
-    return evidence.absent_pairs(Retailer(spark, data_dir, settings).lines, expected_over)
+    return evidence.absent_pairs(Retailer(spark, data_dir, settings).purchases, expected_over)

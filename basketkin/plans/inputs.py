@@ -8,10 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from basketkin.operators.counts import BY_MODEL, CountModel, count_model
+from basketkin.operators.counts import BY_MODEL, CountModel, count_baskets
 from basketkin.operators.prepare import (
+    GatheredBaskets,
     SettledSales,
     attach_week,
+    basket_lines,
+    gather_baskets,
     scan_sales,
     settle_sales,
     week_span,
@@ -55,9 +58,14 @@ class Retailer(Warehouse):
     def settled(self) -> SettledSales:
         return settle_sales(self.dated_sales())
 
+    @cached_property
+    def gathered(self) -> GatheredBaskets:
+        return gather_baskets(self.dated_sales())
+
     @cached_property
     def window(self) -> WeekWindow:
-        span = self.settled.span if "settled" in vars(self) else week_span(self.dated_sales())
+        seen = [vars(self)[step].span for step in ("settled", "gathered") if step in vars(self)]
+        span = seen[0] if seen else week_span(self.dated_sales())
         return span.opening(self.settings.skip_weeks, self.settings.weeks)
 
     @property
@@ -70,9 +78,18 @@ class Retailer(Warehouse):
         """The year's purchase lines as a stored table, for a job that reads them repeatedly."""
         return materialize(self.purchase_lines)
 
+    @property
+    def purchases(self) -> DataFrame:
+        """The year's purchase lines without repeats, cheap to read again and beside the counts."""
+        return basket_lines(self.gathered.within(self.window))
+
+    def year_counts(self, min_customers: int = 1) -> CountModel:
+        """The year's three count tables, from one pass over the till lines."""
+        return count_baskets(self.gathered.within(self.window), min_customers)
+
     def year_pairs(self) -> DataFrame:
         """Every scored pair of the year, once."""
-        return score_pairs(count_model(self._lines_at_hand()), self.settings.limits)
+        return score_pairs(self.year_counts(), self.settings.limits)
 
     @cached_property
     def related_counts(self) -> CountModel:
@@ -84,7 +101,7 @@ class Retailer(Warehouse):
         """
         limits, cutoffs = self.settings.limits, self.settings.cutoffs
         fewest = limits.similarity_customers + 1 if cutoffs.similarity >= 100 else 1
-        return count_model(self._lines_at_hand(), min_customers=max(fewest, 1))
+        return self.year_counts(min_customers=max(fewest, 1))
 
     def related_scores(self) -> DataFrame:
         """The year's scores in both directions, complete for all similar pairs."""
@@ -110,7 +127,3 @@ class Retailer(Warehouse):
 
     def delisted(self) -> DataFrame:
         return delisted_products(self.catalog())
-
-    def _lines_at_hand(self) -> DataFrame:
-        """The stored lines if the job has needed them, or else their plan."""
-        return self.lines if "lines" in vars(self) else self.purchase_lines

@@ -44,7 +44,7 @@ def observed_switching(
 ) -> DataFrame:
     """How customers really move between a section's products, beside what the indexes say."""
     retailer = Retailer(spark, data_dir, settings)
-    moves = materialize(switching.observed_switches(retailer.lines, retailer.catalog()))
+    moves = materialize(switching.observed_switches(retailer.purchases, retailer.catalog()))
     ends = ["from_product", "to_product"]
     scores = mirror_pairs(retailer.year_pairs(), measures=INDEXES).toDF(*ends, *INDEXES)
     return moves.join(scores, ends)

@@ -34,7 +34,7 @@ def customer_recommendations(
 ) -> DataFrame:
     """Recommend to each customer products they have not bought that complement those they have."""
     retailer = Retailer(spark, data_dir, settings)
-    lines, scores = retailer.lines, retailer.related_scores()
+    lines, scores = retailer.purchases, retailer.related_scores()
     lists = materialize(recommend.top_complements(scores, cutoffs=settings.cutoffs))
     return recommend.recommend_products(lines, lists, k)
 
@@ -54,6 +54,6 @@ def stock_out_replacements(
 ) -> DataFrame:
     """For each empty shelf, the best substitute that the store sells and has at that moment."""
     retailer = Retailer(spark, data_dir, settings)
-    outages, lines = retailer.table("stock_outs"), retailer.lines
+    outages, lines = retailer.table("stock_outs"), retailer.purchases
     scores = retailer.related_scores()
     return recommend.outage_replacements(outages, lines, scores, settings.cutoffs)

@@ -88,7 +88,7 @@ def product_counts(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """The customers, baskets, weeks and stores of each product that sold in the year."""
-    return counts.product_counts(Retailer(spark, data_dir, settings).lines)
+    return counts.product_counts(Retailer(spark, data_dir, settings).purchases)
 
 
 def pair_basket_counts(
@@ -112,7 +112,7 @@ def shared_weeks(
 ) -> DataFrame:
     """For each pair with a common customer, the weeks in which each product sold to anyone."""
     tallies = [counts.CUSTOMERS_BOTH, counts.WEEKS_BOTH]
-    return counts.pair_counts(Retailer(spark, data_dir, settings).lines, tallies)
+    return counts.pair_counts(Retailer(spark, data_dir, settings).purchases, tallies)
 
 
 def shared_stores(
@@ -120,14 +120,14 @@ def shared_stores(
 ) -> DataFrame:
     """For each pair with a common customer, the stores in which each product sold to anyone."""
     tallies = [counts.CUSTOMERS_BOTH, counts.STORES_BOTH]
-    return counts.pair_counts(Retailer(spark, data_dir, settings).lines, tallies)
+    return counts.pair_counts(Retailer(spark, data_dir, settings).purchases, tallies)
 
 
 def pair_counts(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """All seven counts of each pair with a common customer in the year."""
-    return counts.count_model(Retailer(spark, data_dir, settings).purchase_lines).pairs
+    return Retailer(spark, data_dir, settings).year_counts().pairs
 
 
 def _chosen_pairs(retailer: Retailer, path: str | None, default: Column) -> DataFrame:

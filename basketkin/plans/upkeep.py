@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketkin.operators.counts import CountModel, count_model
+from basketkin.operators.counts import CountModel, count_baskets
 from basketkin.operators.prepare import LATE_AFTER_DAYS, attach_load_delay, attach_week, scan_sales
 from basketkin.operators.scoring import score_model, score_pairs
 from basketkin.plans.inputs import Retailer
@@ -35,7 +35,7 @@ def replace_stored_model(
         (model_id,) = stored.totals.agg(F.min("model_id")).first()
     if model_id is not None:
         with scratch_scope():
-            recount = count_model(retailer.purchase_lines)
+            recount = retailer.year_counts()
             recount = replace(recount, pairs=materialize(recount.pairs))
             for _ in range(2):
                 replace_model(recount, ModelTag(model_id, "recount"), output)
@@ -88,7 +88,7 @@ def refresh_scores_latest_year(
     """
     retailer = Retailer(spark, data_dir, settings)
     output = retailer.output(output)
-    latest = retailer.settled.within(retailer.settled.span.closing(weeks=settings.weeks))
+    latest = retailer.gathered.within(retailer.gathered.span.closing(weeks=settings.weeks))
     with scratch_scope():
-        publish_scores(score_model(count_model(retailer.purchase_lines), settings.limits), output)
-    return refresh_scores(score_pairs(count_model(latest), settings.limits), output)
+        publish_scores(score_model(retailer.year_counts(), settings.limits), output)
+    return refresh_scores(score_pairs(count_baskets(latest), settings.limits), output)

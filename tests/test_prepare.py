@@ -4,9 +4,16 @@ from datetime import date
 
 import pytest
 
-from basketkin import SalesColumns, WeekWindow, at_grain, prepare_lines
+from basketkin import SalesColumns, WeekWindow, at_grain, count_model, prepare_lines
 from basketkin.operators import quality
-from basketkin.operators.prepare import attach_week, scan_sales, week_window
+from basketkin.operators.counts import count_baskets
+from basketkin.operators.prepare import (
+    attach_week,
+    basket_lines,
+    gather_baskets,
+    scan_sales,
+    week_window,
+)
 from tests.support import LINE_SCHEMA, SALES_SCHEMA, rows_of, table
 
 DIRTY_SALES = [
@@ -46,6 +53,14 @@ def test_baskets_are_settled_before_the_window_is_cut(sales, calendar):
     ]
 
 
+def test_gathered_baskets_give_the_same_purchases_and_counts(sales, calendar):
+    gathered = gather_baskets(attach_week(scan_sales(sales), calendar))
+    baskets, lines = gathered.within(gathered.span.opening()), prepare_lines(sales, calendar)
+    assert rows_of(basket_lines(baskets)) == rows_of(lines.distinct())
+    found, expected = count_baskets(baskets).tables(), count_model(lines).tables()
+    assert [*map(rows_of, found.values())] == [*map(rows_of, expected.values())]
+
+
 def test_the_window_can_be_chosen(sales, calendar):
     assert week_window(attach_week(scan_sales(sales), calendar)) == WeekWindow(101, 152)
     assert rows_of(prepare_lines(sales, calendar, skip=0, weeks=1)) == [(1, 1, 1, 10, 100)]
