@@ -19,10 +19,9 @@ import pyarrow.compute as pc
 from basketkin.llm.kernels.text import bounds_of, bytes_of, ranges
 
 SPACE, END = b" \n"
-# Log odds are stored as signed bytes in steps of this size, which keeps the tables in the cache.
+# Log odds travel as signed bytes in steps of this size.
 LOG_ODDS_STEP = np.float32(1 / 12)
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_MAX_DEPTH = 63
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_BLOCK_BYTES = 8192
 _GATES = 4
 _REFINER_CELLS = 17
@@ -101,8 +100,8 @@ class ByteStream:
         words = np.zeros(len(data), np.intp)
         np.cumsum(ends_word[:-1], out=words[1:])
         word_bounds = np.append(0, np.flatnonzero(ends_word) + 1)
-        depths = np.minimum(np.arange(len(data)) - _pick(word_bounds, words), _MAX_DEPTH)
-        return cls(data, bounds, word_bounds, words, depths.astype(np.uint16))
+        depths = np.arange(len(data)) - _pick(word_bounds, words)
+        return cls(data, bounds, word_bounds, words, depths.astype(np.uint32))
 
     def pairs(self) -> np.ndarray:
         """Each byte plus 256 times the one before it, which at the start of a text is a space."""
@@ -110,19 +109,21 @@ class ByteStream:
         before[self.bounds[:-1]] = SPACE
         return before << 8 | self.data
 
-    def slots(self, predictors: Sequence[Predictor], table_bits: int) -> list[np.ndarray]:
-        """For each predictor, where the counters of each byte's context start in its table."""
-        spelled = self._word_hashes()
-        hashes = (
-            self._after_words(*spelled, each.order)
-            if each.unit == "word"
-            else self._after_bytes(each.order)
-            for each in predictors
-        )
-        return [context >> 32 - table_bits for context in hashes]
+    def keys(self, predictors: Sequence[Predictor]) -> np.ndarray:
+        """For each predictor and byte, a 48-bit hash of the context followed by the byte's pair."""
+        spelled, pairs = self._word_hashes(), self.pairs()
+        keys = np.empty((len(predictors), len(pairs)), np.uint64)
+        salts = _scramble(np.arange(len(predictors), dtype=np.uint64) + _MULTIPLIER)
+        for row, each, salt in zip(keys, predictors, salts):
+            if each.unit == "word":
+                context = self._after_words(*spelled, each.order)
+            else:
+                context = self._after_bytes(each.order)
+            row[:] = _scramble(context + salt) >> 16 << 16 | pairs
+        return keys
 
     def _after_bytes(self, order: int) -> np.ndarray:
-        context, earlier = np.zeros(len(self.data), np.uint32), self.data
+        context, earlier = np.zeros(len(self.data), np.uint64), self.data
         for _ in range(order):
             earlier = np.roll(earlier, 1)
             earlier[self.bounds[:-1]] = END
@@ -132,9 +133,8 @@ class ByteStream:
 
     def _word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the bytes before each byte within its word, and one of each whole word."""
-        keys = _scramble(np.arange(256 * (_MAX_DEPTH + 1), dtype=np.uint32) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint32)
-        np.cumsum(_pick(keys, self.depths << 8 | self.data), dtype=np.uint32, out=sums[1:])
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_scramble(self.depths.astype(np.uint64) + 1 << 8 | self.data), out=sums[1:])
         at_bounds = sums[self.word_bounds]
         return sums[:-1] - _pick(at_bounds, self.words), np.diff(at_bounds)
 
@@ -149,7 +149,7 @@ class ByteStream:
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     for _ in range(3):
-        values = (values ^ values >> 15) * _MULTIPLIER
+        values = (values ^ values >> 31) * _MULTIPLIER
     return values
 
 
@@ -158,44 +158,24 @@ def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="clip")
 
 
-def table_cells(table_bits: int) -> int:
-    """The cells of one predictor's table: every slot is followed by room for all tree nodes."""
-    return (1 << table_bits) + 256
-
-
-def count_bits(
-    stream: ByteStream,
-    code: ByteCode,
-    predictors: Sequence[Predictor],
-    counts: np.ndarray,
-    table_bits: int,
-) -> None:
-    """Add a stream's decisions to each predictor's `counts`: zeros and ones, cell by cell."""
-    places, owners, _ = code.decisions(stream.pairs())
-    outcomes = _pick(code.outcomes, places)
-    for table, slots in zip(counts, stream.slots(predictors, table_bits)):
-        np.add.at(table, _pick(2 * slots, owners) + outcomes, table.dtype.type(1))
-
-
 def code_lengths(
     stream: ByteStream,
     code: ByteCode,
     predictors: Sequence[Predictor],
     log_odds: np.ndarray,
-    table_bits: int,
     update_bytes: int,
     learning_rate: float,
 ) -> np.ndarray:
-    """The bits that each text costs.
+    """The bits that each text costs, given the `log_odds` of the stream's distinct keys in order.
 
     All texts advance together, block by block. Each has its own mixer and refiner, which learn from
     a block only after they have predicted it. Blocks start at `update_bytes` and grow with the text
     behind them, since there is less and less to learn.
     """
-    sizes, slots = np.diff(stream.bounds), stream.slots(predictors, table_bits)
+    sizes, slots = np.diff(stream.bounds), _odds_starts(stream.keys(predictors), code)
     mixer, refiner = _Mixer(predictors, len(sizes)), _Refiner(len(sizes))
     # With the bytes in the order of their gates, those of one weight set and block form a run.
-    gates = np.minimum(stream.depths, _GATES - 1)
+    gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
     gated = np.flatnonzero(gates == np.arange(_GATES, dtype=gates.dtype)[:, None])
     gate_starts = np.arange(_GATES)[:, None] * len(gates)
     pairs, nats, done = stream.pairs(), np.zeros(len(sizes)), 0
@@ -209,10 +189,10 @@ def code_lengths(
         positions -= np.repeat(gate * len(gates), run_bytes)
 
         places, owners, bounds = code.decisions(_pick(pairs, positions))
-        outcomes = _pick(code.outcomes, places)
-        nodes, bits = outcomes >> 1, (outcomes & 1).astype(np.float32)
-        cells = (_pick(_pick(starts, positions), owners) + nodes for starts in slots)
-        inputs = [_pick(*lookup) * LOG_ODDS_STEP for lookup in zip(log_odds, cells)]
+        bits = (_pick(code.outcomes, places) & 1).astype(np.float32)
+        steps = np.arange(len(owners)) - _pick(bounds, owners)
+        cells = (_pick(_pick(starts, positions), owners) + steps for starts in slots)
+        inputs = [_pick(log_odds, each) * LOG_ODDS_STEP for each in cells]
         runs = bounds[bounds_of(run_bytes)]
         mixed, errors = mixer.step(inputs, bits, text * _GATES + gate, runs, learning_rate / block)
         against = refiner.step(mixed, errors, text, runs) * (1 - 2 * bits)
@@ -221,6 +201,13 @@ def code_lengths(
     return nats / np.log(2)
 
 
+def _odds_starts(keys: np.ndarray, code: ByteCode) -> np.ndarray:
+    """Where each key's decisions start among those of the distinct keys in ascending order."""
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    starts = bounds_of(_pick(code.lengths, distinct.astype(np.uint16)))
+    return _pick(starts, numbers).reshape(keys.shape)
+
+
 class _Mixer:
     """Logistic regression on the predictors' log odds, with one weight set per text and gate."""
 

@@ -1,8 +1,9 @@
 """Language-model scoring by online logistic context mixing, beside a unigram baseline.
 
-Training counts, over every training text, the zeros and ones that follow each hashed context.
-Tasks count their own texts and Spark adds the tables up page by page. Scoring needs no shuffle:
-each text is coded bit by bit, while its own gated mixer and probability map adapt to it.
+Training counts, over every training text, the bytes that follow each context. Every context has
+counts of its own, in a Spark table that grows with the corpus. For scoring, each batch of texts
+asks that table's buckets for the odds of its distinct contexts. Each text is then coded bit by bit,
+while its own gated mixer and probability map adapt to it.
 """
 
 from __future__ import annotations
@@ -16,54 +17,67 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from basketkin.llm.frames import map_texts, numbered, whole_text
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from basketkin.llm.frames import arrow_schema_of, whole_text
+from basketkin.llm.kernels.context_counts import (
+    ContextOdds,
+    add_up,
+    bucket_slices,
+    pack,
+    pack_keys,
+    unpack,
+    unpack_keys,
+)
 from basketkin.llm.kernels.context_mixing import (
-    LOG_ODDS_STEP,
     SPACE,
     ByteCode,
     ByteStream,
     Predictor,
     code_lengths,
-    count_bits,
-    table_cells,
 )
 from basketkin.llm.kernels.text import bounds_of, bytes_of, chunks, item_sums, lists_of, words_of
-from basketkin.sources.scratch import materialize_measured
+from basketkin.operators.relational import shuffle_partitions
+from basketkin.sources.scratch import materialize, materialize_measured
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
-_PRIOR_COUNT = 0.2
-_PAGE_COUNTERS = 1 << 14
-_MODEL_CHUNK_BYTES = 1 << 19
+_PAGE_KEYS = 1 << 12
+# A task holds the contexts of about so much text, as a batch of texts or as a bucket of counts.
+_MODEL_CHUNK_BYTES = 2 << 20
 _WORD_CHUNK_BYTES = 8 << 20
+_ROW_BYTES = 64
+_COUNTS = "bucket long, keys binary, counts binary"
+_REQUESTS = "batch long, bucket long, keys binary"
+_ANSWERS = "batch long, bucket long, log_odds binary"
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The shape of a model. A task holds up to 8 bytes times `2 ** table_bits` per predictor."""
+    """The predictors of a model, and how its mixer adapts to a text."""
 
     predictors: tuple[Predictor, ...] = (
         Predictor("byte", 4, (0.45, 0.25, 0.25, 0.4)),
         Predictor("word", 1, (0.3, 0.6, 0.6, 0.5)),
         Predictor("word", 2, (0.2, 0.1, 0.1, 0.1)),
     )
-    table_bits: int = 22
     update_bytes: int = 256
     learning_rate: float = 1.5
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.table_bits <= 30:
-            raise ValueError("A predictor's table must have between 1 and 30 bits.")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. The vocabulary (`token`, `count`) is exact and stays in Spark."""
+    """A trained model. Its `contexts` and its vocabulary (`token`, `count`) stay in Spark.
+
+    `contexts` holds pages of packed `keys` and `counts`, each in one `bucket` of `buckets`. None is
+    dropped; two contexts are confused only if a 48-bit hash and their last byte both agree.
+    """
 
     settings: MixingSettings
     code: ByteCode
-    log_odds: np.ndarray
+    contexts: DataFrame
+    buckets: int
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
@@ -75,12 +89,15 @@ def train_language_model(
     """Learn from the `text` of every row. Without rows, every bit is even odds."""
     texts = docs.select(whole_text())
     vocabulary, totals = materialize_measured(
-        _token_counts(texts), tokens=F.sum("count"), distinct=F.count("*")
+        _token_counts(texts),
+        tokens=F.sum("count"),
+        distinct=F.count("*"),
+        size=F.sum(F.col("count") * (F.octet_length("token") + 1)),
     )
-    code = ByteCode(_pair_frequencies(vocabulary))
-    log_odds = _predictor_tables(texts, code, settings)
+    code, buckets = ByteCode(_pair_frequencies(vocabulary)), _parts(texts, totals["size"])
+    contexts = materialize(_context_counts(texts, settings.predictors, buckets))
     return LanguageModel(
-        settings, code, log_odds, vocabulary, totals["tokens"] or 0, totals["distinct"]
+        settings, code, contexts, buckets, vocabulary, totals["tokens"] or 0, totals["distinct"]
     )
 
 
@@ -96,7 +113,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     number affects only the cost.
     """
     common = _commonest(model.vocabulary, common_tokens).toArrow().combine_chunks()
-    scored = numbered(_score_in_place(docs.select("doc_id", "text"), model, common))
+    # The texts are written, so that a batch is the same when it asks and when it is answered.
+    texts, totals = materialize_measured(
+        docs.select("doc_id", whole_text(), F.monotonically_increasing_id().alias("row")),
+        size=F.sum(F.octet_length("text") + _ROW_BYTES),
+    )
+    batches = _parts(texts, totals["size"])
+    texts = texts.withColumn("batch", F.pmod(F.xxhash64("row"), batches))
+    scored = materialize(_score_batches(texts, _look_up(texts, batches, model), model, common))
     # The frequent words never reach this join, so it has no hot key to speak of.
     rare = scored.select("row", F.explode("rare").alias("token"))
     rare_sums = (
@@ -161,85 +185,105 @@ def _pair_frequencies(vocabulary: DataFrame) -> np.ndarray:
     return np.array([found.get(pair, 0) for pair in range(1 << 16)])
 
 
-def _predictor_tables(texts: DataFrame, code: ByteCode, settings: MixingSettings) -> np.ndarray:
-    """The log odds of a one in every cell of every predictor's table."""
-    predictors, table_bits = settings.predictors, settings.table_bits
-    cells = table_cells(table_bits)
+def _parts(texts: DataFrame, size: int | None) -> int:
+    """Into how many batches or buckets to cut `size` bytes of text."""
+    return max(math.ceil((size or 0) / _MODEL_CHUNK_BYTES), shuffle_partitions(texts))
 
-    def pages(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for start in range(0, counts.size, _PAGE_COUNTERS):
-            page = counts.ravel()[start : start + _PAGE_COUNTERS]
-            if page.any():
-                # Most counts are small, so their bytes compress best when sorted by significance.
-                planes = page.view(np.uint8).reshape(-1, 4).T.tobytes()
-                packed = pa.compress(planes, "zstd", asbytes=True)
-                yield pa.record_batch({"start": [start], "size": [len(page)], "counts": [packed]})
-                page[:] = 0
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted_bytes = np.zeros((len(predictors), 2 * cells), "<u4"), 0
-        for chunk in chunks(batches, "text", _MODEL_CHUNK_BYTES):
-            stream = ByteStream.of(chunk["text"])
-            count_bits(stream, code, predictors, counts, table_bits)
-            # Hand the counts on before a 32-bit counter could overflow.
-            if (counted_bytes := counted_bytes + len(stream.data)) >= 1 << 31:
-                yield from pages(counts)
-                counted_bytes = 0
-        yield from pages(counts)
-
-    def add_up(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = np.int64(0)
-        for batch in batches:
-            for size, page in zip(batch["size"].to_pylist(), batch["counts"]):
-                planes = np.frombuffer(pa.decompress(page.as_buffer(), 4 * size, "zstd"), np.uint8)
-                total = total + np.stack(planes.reshape(4, -1), axis=1).view("<u4").ravel()
-        zeros, ones = total.reshape(-1, 2).T + _PRIOR_COUNT
-        steps = np.log(ones / zeros) / LOG_ODDS_STEP
-        log_odds = steps.round().clip(-127, 127).astype(np.int8)
-        yield pa.record_batch({"start": [key[0].as_py() // 2], "log_odds": [log_odds.tobytes()]})
-
-    summed = (
-        texts.mapInArrow(count, "start long, size long, counts binary")
-        .groupBy("start")
-        .applyInArrow(add_up, "start long, log_odds binary")
-    )
-    tables = np.zeros((len(predictors), cells), np.int8)
-    for start, page in summed.collect():
-        tables.ravel()[start : start + len(page)] = np.frombuffer(page, np.int8)
-    return tables
+def _context_counts(texts: DataFrame, predictors: tuple[Predictor, ...], buckets: int) -> DataFrame:
+    """How often each byte follows each context of each predictor."""
+    schema = arrow_schema_of(_COUNTS)
 
+    def page(bucket: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
+        return bucket, pack_keys(keys), pack(counts)
 
-def _score_in_place(texts: DataFrame, model: LanguageModel, common: pa.Table) -> DataFrame:
-    """All that a task can say about its texts by itself, and the `rare` words that it cannot."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.log_odds, common))
-    code, predictors, table_bits = model.code, model.settings.predictors, model.settings.table_bits
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", _MODEL_CHUNK_BYTES):
+            keys, counts = _counted_keys(chunk["text"], predictors)
+            rows = [page(n, keys[part], counts[part]) for n, part in bucket_slices(keys, buckets)]
+            yield from _table(rows, schema).to_batches()
+
+    def merge(pages: pa.Table) -> pa.Table:
+        bucket, (keys, counts) = pages["bucket"][0].as_py(), add_up(*read_counts(pages))
+        parts = (slice(start, start + _PAGE_KEYS) for start in range(0, len(keys), _PAGE_KEYS))
+        return _table([page(bucket, keys[part], counts[part]) for part in parts], schema)
+
+    return texts.mapInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(merge, _COUNTS)
+
+
+def read_counts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts on some pages of a model's `contexts`."""
+    keys = [unpack_keys(page) for page in pages["keys"].to_pylist()]
+    counts = [unpack(page, np.int64) for page in pages["counts"].to_pylist()]
+    return np.concatenate([np.uint64([]), *keys]), np.concatenate([np.int64([]), *counts])
+
+
+def _look_up(texts: DataFrame, batches: int, model: LanguageModel) -> DataFrame:
+    """The log odds of each batch's distinct keys, bucket by bucket."""
+    code, predictors, buckets = model.code, model.settings.predictors, model.buckets
+    request_schema, answer_schema = arrow_schema_of(_REQUESTS), arrow_schema_of(_ANSWERS)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        keys, _ = _counted_keys(rows["text"].combine_chunks(), predictors)
+        batch, parts = rows["batch"][0].as_py(), bucket_slices(keys, buckets)
+        return _table([(batch, n, pack_keys(keys[part])) for n, part in parts], request_schema)
+
+    def answer(requests: pa.Table, pages: pa.Table) -> pa.Table:
+        odds = ContextOdds(*read_counts(pages), code)
+        asked = zip(*requests.select(["batch", "bucket", "keys"]).to_pydict().values())
+        rows = [(*address, pack(odds.look_up(unpack_keys(keys)))) for *address, keys in asked]
+        return _table(rows, answer_schema)
+
+    # With far more text to score than was learnt from, copies of a bucket share its requests.
+    copies = max(batches // buckets, 1)
+    requests = texts.select("batch", "text").groupBy("batch").applyInArrow(ask, _REQUESTS)
+    requests = requests.withColumn("copy", (F.col("batch") % copies).cast("int"))
+    pages = model.contexts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    paired = requests.groupBy("bucket", "copy").cogroup(pages.groupBy("bucket", "copy"))
+    return paired.applyInArrow(answer, _ANSWERS)
+
+
+def _score_batches(
+    texts: DataFrame, answers: DataFrame, model: LanguageModel, common: pa.Table
+) -> DataFrame:
+    """All that a batch's answers and the common words say about its texts, and its `rare` words."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+    code, predictors = model.code, model.settings.predictors
     adaptation = model.settings.update_bytes, model.settings.learning_rate
+    added = StructType.fromDDL(
+        "n_tokens long, common_known long, common_logs double, rare array<string>, "
+        "n_bytes long, bits double"
+    )
+    schema = StructType([*texts.select("doc_id", "row").schema, *added])
+    arrow_schema = to_arrow_schema(schema)
 
-    def score(texts: pa.Array) -> list:
-        log_odds, common = shared.value
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, common = rows["text"].combine_chunks(), shared.value
         tokens, logs = common["token"], np.log10(np.append(common["count"].to_numpy(), 0) + 1)
         words, bounds = words_of(pc.ascii_lower(texts))
         places = pc.index_in(words, tokens.cast(words.type)).fill_null(-1).to_numpy()
         end = tokens.index(_END_TOKEN).as_py()
         rare_bounds = bounds_of(places < 0)[bounds]
-        sizes, bits = [], []
-        for part in chunks([pa.record_batch([texts], ["text"])], "text", _MODEL_CHUNK_BYTES):
-            stream = ByteStream.of(part["text"])
-            sizes.append(np.diff(stream.bounds))
-            bits.append(code_lengths(stream, code, predictors, log_odds, table_bits, *adaptation))
-        return [
+        stream, packed = ByteStream.of(texts), answers.sort_by("bucket")["log_odds"].to_pylist()
+        log_odds = np.concatenate([unpack(part, np.int8) for part in packed])
+        columns = [
             np.diff(bounds) + 1,
             np.diff(bounds) - np.diff(rare_bounds) + (end >= 0),
             item_sums(logs[places], bounds) + logs[end],
             lists_of(words.filter(places < 0), rare_bounds),
-            np.concatenate(sizes),
-            np.concatenate(bits),
+            np.diff(stream.bounds),
+            code_lengths(stream, code, predictors, log_odds, *adaptation),
         ]
+        return pa.table([rows["doc_id"], rows["row"], *columns], schema=arrow_schema)
 
-    added = (
-        "n_tokens long, common_known long, common_logs double, rare array<string>, "
-        "n_bytes long, bits double"
-    )
-    return map_texts(texts, score, added, _WORD_CHUNK_BYTES // 2)
+    return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
+
+
+def _counted_keys(
+    texts: pa.Array, predictors: tuple[Predictor, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(ByteStream.of(texts).keys(predictors), return_counts=True)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

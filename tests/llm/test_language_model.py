@@ -1,31 +1,53 @@
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketkin.llm.kernels.context_mixing import ByteCode, ByteStream, code_lengths
-from basketkin.llm.language_model import MixingSettings, score_texts, train_language_model
+from basketkin.llm.kernels.context_counts import ContextOdds, add_up
+from basketkin.llm.kernels.context_mixing import ByteCode, ByteStream, Predictor, code_lengths
+from basketkin.llm.language_model import (
+    MixingSettings,
+    read_counts,
+    score_texts,
+    train_language_model,
+)
 from tests.llm import naive
 from tests.llm.support import AWKWARD, documents, ordered, prose
 from tests.support import rows_of
 
-SMALL = MixingSettings(table_bits=16)
 SENTENCE = "the quick brown fox jumps over the lazy dog"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [f"{prose(200, seed)} {SENTENCE}" for seed in range(100, 160)]
-    return train_language_model(documents(spark, enumerate(texts)), SMALL)
+    return train_language_model(documents(spark, enumerate(texts)))
+
+
+def counts_of(model) -> tuple[np.ndarray, np.ndarray]:
+    return add_up(*read_counts(model.contexts.toArrow()))
+
+
+@cache
+def odds_of(model) -> ContextOdds:
+    return ContextOdds(*counts_of(model), model.code)
 
 
 def bits_of(model, stream: ByteStream, **changes) -> np.ndarray:
     chosen = replace(model.settings, **changes)
-    shape = chosen.table_bits, chosen.update_bytes, chosen.learning_rate
-    return code_lengths(stream, model.code, chosen.predictors, model.log_odds, *shape)
+    log_odds = odds_of(model).look_up(np.unique(stream.keys(chosen.predictors)))
+    adaptation = chosen.update_bytes, chosen.learning_rate
+    return code_lengths(stream, model.code, chosen.predictors, log_odds, *adaptation)
+
+
+def gibberish(letters: str, size: int, seed: int) -> str:
+    """Random letters, made up for the tests."""
+    return "".join(np.random.default_rng(seed).choice(list(letters), size))
 
 
 def stream_of(*texts: str) -> ByteStream:
@@ -33,7 +55,7 @@ def stream_of(*texts: str) -> ByteStream:
 
 
 def test_unigram_scores_are_exact_whether_counts_are_broadcast_or_joined(awkward):
-    trained = train_language_model(awkward.where("doc_id BETWEEN 1 AND 3"), SMALL)
+    trained = train_language_model(awkward.where("doc_id BETWEEN 1 AND 3"))
     expected = naive.unigram_scores([row[1] for row in AWKWARD[:5]], [row[1] for row in AWKWARD])
     expected = ordered((row[0], *figures) for row, figures in zip(AWKWARD, expected))
     found = rows_of(score_texts(awkward, trained, common_tokens=20))
@@ -43,7 +65,7 @@ def test_unigram_scores_are_exact_whether_counts_are_broadcast_or_joined(awkward
 
 
 def test_an_untrained_model_charges_eight_bits_a_byte(spark, nothing):
-    untrained = train_language_model(nothing, SMALL)
+    untrained = train_language_model(nothing)
     found = score_texts(documents(spark, [(1, "ab  c")]), untrained)
     assert rows_of(found.drop("score")) == [(1, 3, 0, 0.0, 5, pytest.approx(8))]
     assert rows_of(score_texts(nothing, untrained)) == []
@@ -80,8 +102,34 @@ def test_scores_depend_neither_on_neighbours_nor_on_partitions(spark, model):
     alone = [bits_of(model, stream_of(text))[0] for text in texts]
     assert bits_of(model, stream_of(*texts)).tolist() == alone
     docs = documents(spark, enumerate(texts))
-    one, many = (train_language_model(docs.repartition(n), SMALL).log_odds for n in (1, 3))
-    assert one.any() and np.array_equal(one, many)
+    one, many = (counts_of(train_language_model(docs.repartition(n))) for n in (1, 3))
+    assert one[1].any() and all(map(np.array_equal, one, many))
+
+
+def test_every_context_keeps_its_own_counts_and_unseen_ones_have_even_odds(spark):
+    texts = [gibberish("abcdefghijklm", 20_000, seed) for seed in range(10)]
+    # A text is one block here, so its cost shows the counts without any adaptation.
+    settings = MixingSettings((Predictor("byte", 4, (1, 1, 1, 1)),), update_bytes=10_000)
+    trained = train_language_model(documents(spark, enumerate(texts)), settings)
+    padded = ["\n" * 4 + text + "\n" for text in texts]
+    expected = Counter(text[at : at + 5] for text in padded for at in range(len(text) - 4))
+    assert sorted(counts_of(trained)[1].tolist()) == sorted(expected.values())
+
+    unseen = ["z", "z" + gibberish("nopqrstuvwxyz", 5_000, 0)]
+    scores = score_texts(documents(spark, enumerate(unseen)), trained)
+    (_, short), (_, long) = rows_of(scores.selectExpr("doc_id", "n_bytes * bits_per_byte bits"))
+    assert long - short == pytest.approx(8 * 5_000, rel=1e-6)
+
+
+def test_buckets_grow_with_the_corpus_and_do_not_change_scores(spark, monkeypatch):
+    texts = [prose(200, seed) for seed in range(40)]
+    docs = documents(spark, enumerate(texts))
+    whole = train_language_model(docs.where("doc_id < 12"))
+    monkeypatch.setattr("basketkin.llm.language_model._MODEL_CHUNK_BYTES", 800)
+    split = train_language_model(docs.where("doc_id < 12"))
+    found = rows_of(score_texts(docs, split).selectExpr("doc_id", "n_bytes * bits_per_byte bits"))
+    assert split.buckets > whole.buckets
+    assert [bits for _, bits in found] == pytest.approx(bits_of(whole, stream_of(*texts)), 1e-12)
 
 
 def test_frequent_bytes_take_the_fewest_decisions():
