@@ -22,7 +22,6 @@ SPACE, END = b" \n"
 # Log odds travel as signed bytes in steps of this size.
 LOG_ODDS_STEP = np.float32(1 / 12)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MAX_BLOCK_BYTES = 8192
 _GATES = 4
 _REFINER_CELLS = 17
 
@@ -169,8 +168,8 @@ def code_lengths(
     """The bits that each text costs, given the `log_odds` of the stream's distinct keys in order.
 
     All texts advance together, block by block. Each has its own mixer and refiner, which learn from
-    a block only after they have predicted it. Blocks start at `update_bytes` and grow with the text
-    behind them, since there is less and less to learn.
+    a block only after they have predicted it. Every block has `update_bytes`, so a change of
+    language or style is followed as quickly at the end of a long text as at its start.
     """
     sizes, slots = np.diff(stream.bounds), _odds_starts(stream.keys(predictors), code)
     mixer, refiner = _Mixer(predictors, len(sizes)), _Refiner(len(sizes))
@@ -179,9 +178,9 @@ def code_lengths(
     gated = np.flatnonzero(gates == np.arange(_GATES, dtype=gates.dtype)[:, None])
     gate_starts = np.arange(_GATES)[:, None] * len(gates)
     pairs, nats, done = stream.pairs(), np.zeros(len(sizes)), 0
+    rate = learning_rate / update_bytes
     while len(live := np.flatnonzero(sizes > done)):
-        block = max(update_bytes, min(done // 2, _MAX_BLOCK_BYTES))
-        reached = (done, np.minimum(sizes[live], done + block))
+        reached = (done, np.minimum(sizes[live], done + update_bytes))
         first, last = (gated.searchsorted(gate_starts + stream.bounds[live] + n) for n in reached)
         gate, text = filled = np.nonzero(last > first)
         text, run_bytes = live[text], (last - first)[filled]
@@ -194,10 +193,10 @@ def code_lengths(
         cells = (_pick(_pick(starts, positions), owners) + steps for starts in slots)
         inputs = [_pick(log_odds, each) * LOG_ODDS_STEP for each in cells]
         runs = bounds[bounds_of(run_bytes)]
-        mixed, errors = mixer.step(inputs, bits, text * _GATES + gate, runs, learning_rate / block)
+        mixed, errors = mixer.step(inputs, bits, text * _GATES + gate, runs, rate)
         against = refiner.step(mixed, errors, text, runs) * (1 - 2 * bits)
         np.add.at(nats, text, np.add.reduceat(np.log1p(np.exp(against)), runs[:-1], dtype=float))
-        done += block
+        done += update_bytes
     return nats / np.log(2)
 
 

@@ -97,6 +97,20 @@ def test_the_mixer_and_the_refiner_each_adapt_to_a_strange_text(model):
     assert bits_of(model, stream) < bits_of(model, stream, learning_rate=0) < frozen
 
 
+def test_the_mixer_adapts_within_a_strange_passage_late_in_a_long_text(model):
+    before, strange = prose(8000, 1), prose(100, 2)[::-1]
+    assert len(before) > 16_384 and len(strange) > model.settings.update_bytes
+    texts = (" ".join([before, *[strange] * times]) for times in range(3))
+    first, second = np.diff(bits_of(model, stream_of(*texts)))
+    assert second < 0.9 * first
+
+
+def test_the_fifth_byte_back_informs_the_prediction(spark):
+    trained = train_language_model(documents(spark, enumerate(["p a bc", "q a bd"] * 20)))
+    seen, crossed = bits_of(trained, stream_of("p a bc", "q a bc"))
+    assert seen + 1 < crossed
+
+
 def test_scores_depend_neither_on_neighbours_nor_on_partitions(spark, model):
     texts = [prose(300, 1), "", prose(5, 2)]
     alone = [bits_of(model, stream_of(text))[0] for text in texts]
