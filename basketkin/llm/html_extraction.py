@@ -30,7 +30,7 @@ _PAGE = "host string, digest binary, identity long"
 _STREAMS = f"{_PAGE}, tokens binary, blocks binary"
 _RUNS = "host string, shard long, bucket long, keys binary, pages binary"
 _COVERAGE = f"""{_PAGE}, slots array<struct<slot: long, words: long, repeated: long>>,
-    quoted array<struct<passage: long, pages: long>>"""
+    quoted array<struct<passage: long, pages: long, slot: long, wording: long>>"""
 # What holds for this share of a host's pages is listed once for the host, and the rest page by
 # page. That affects only the cost, and bounds a host's list by those of 100 average pages.
 _COMMON_SHARE = 0.01
@@ -120,9 +120,10 @@ def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> Data
     def cover(pages: pa.Table, lists: pa.Table) -> pa.Table:
         originals, shard = _open_shard(pages, rules)
         repeated = suffixes.from_buckets(lists["bucket"].to_pylist(), _packed_lists(lists))
-        blocks, found = pages["blocks"].to_pylist(), [(None, None)] * len(pages)
+        tokens, blocks = pages["tokens"].to_pylist(), pages["blocks"].to_pylist()
+        found = [(None, None)] * len(pages)
         for row, sharing in zip(originals, shard.sharing(*repeated)):
-            found[row] = boilerplate.coverage(blocks[row], sharing, rules)
+            found[row] = boilerplate.coverage(tokens[row], blocks[row], sharing, rules)
         names = pages.select(["host", "digest", "identity"]).columns
         return pa.table([*names, *map(list, zip(*found))], schema=schema)
 
@@ -138,9 +139,8 @@ def _findings(coverage: DataFrame, rules: RepeatRules) -> tuple[DataFrame, DataF
     pages = coverage.where(F.isnotnull("slots"))
     hosts = materialize(pages.groupBy("host").agg(F.count("*").alias("size")).where("size > 1"))
     pages, page = pages.join(hosts, "host"), ["host", "size", "identity"]
-    quoted = pages.select(*page, F.inline("quoted"))
-    everywhere = quoted.where(F.col("pages") >= rules.page_share * F.col("size"))
-    uses = union_all([pages.select(*page, F.inline("slots")), everywhere])
+    slots, quoted = (pages.select(*page, F.inline(name)) for name in ("slots", "quoted"))
+    uses = union_all([slots, _ever_present(quoted, slots, rules).select(*page, "passage")])
     uses = uses.withColumn("part", F.coalesce("slot", "passage"))
 
     share = F.sum("repeated") / F.sum("words")
@@ -160,6 +160,24 @@ def _findings(coverage: DataFrame, rules: RepeatRules) -> tuple[DataFrame, DataF
     )
 
 
+def _ever_present(quoted: DataFrame, slots: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The `quoted` blocks that are on most pages of their host, or of those with their slot.
+
+    Only uses in the slot itself count towards its share. Otherwise an article in a rare template
+    would lose the passages that other pages quote.
+    """
+    slot, notice = ["host", "slot"], ["host", "slot", "wording"]
+    sizes = slots.groupBy(slot).agg(F.count("*").alias("slot_pages"))
+    counts = quoted.groupBy(notice).agg(F.count_distinct("identity").alias("uses"))
+    sizes = materialize(sizes.where(F.col("slot_pages") >= rules.min_quoting_pages))
+    counts = materialize(counts.where(F.col("uses") >= rules.min_quoting_pages))
+    is_notice = F.col("uses") >= rules.page_share * F.col("slot_pages")
+    notices = materialize(counts.join(sizes, slot).where(is_notice))
+    host_wide = F.col("pages") >= rules.page_share * F.col("size")
+    slot_wide = quoted.where(~host_wide).join(notices, notice, "left_semi")
+    return union_all([quoted.where(host_wide), slot_wide])
+
+
 def _open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], suffixes.Shard]:
     """One row for each distinct page that has a stream here, and those streams."""
     identities, tokens = pages["identity"].to_pylist(), pages["tokens"].to_pylist()

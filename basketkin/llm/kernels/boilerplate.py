@@ -26,7 +26,8 @@ class RepeatRules:
     A repeat is a run of `min_run` tags and words on several distinct pages. A slot of the template
     is boilerplate if it occurs on `min_pages` pages and repeats cover `slot_share` of its words, as
     with rotating adverts. Articles quote each other too, so elsewhere a block is boilerplate only
-    if it is on `min_quoting_pages` pages and on `page_share` of them all.
+    if it is on `min_quoting_pages` pages and on `page_share` of the host's pages, or fills its slot
+    on that many pages and on `page_share` of those that have the slot.
     """
 
     min_run: int = 8
@@ -61,12 +62,16 @@ def read_streams(
     return identities, [stream and part.tobytes() for stream, part in zip(streams, parts)], places
 
 
-def coverage(places: bytes, sharing: np.ndarray, rules: RepeatRules) -> tuple[list, list]:
+def coverage(
+    stream: bytes, places: bytes, sharing: np.ndarray, rules: RepeatRules
+) -> tuple[list, list]:
     """From the number of pages `sharing` each token of a page, its part of the host's statistics.
 
     These are each slot with its words and its repeated words, and each much quoted passage with
-    the pages that quote it.
+    the pages that quote it, its slot and its wording. That is a hash of its repeated words alone,
+    so a notice has one wording whatever date or number each page puts into it.
     """
+    tokens = np.frombuffer(stream, TOKEN)
     shared, much_shared = bounds_of(sharing > 1), bounds_of(sharing >= rules.min_quoting_pages)
     words, repeated, quoted = Counter(), Counter(), []
     for slot, passage, start, end in np.frombuffer(places, _BLOCK).tolist():
@@ -74,7 +79,9 @@ def coverage(places: bytes, sharing: np.ndarray, rules: RepeatRules) -> tuple[li
         repeated[slot] += int(shared[end] - shared[start])
         enough = max(math.ceil(rules.slot_share * (end - start)), 1)
         if much_shared[end] - much_shared[start] >= enough:
-            quoted.append((passage, int(np.sort(sharing[start:end])[-enough])))
+            pages = int(np.sort(sharing[start:end])[-enough])
+            wording = tokens[start:end][sharing[start:end] >= pages].tobytes()
+            quoted.append((passage, pages, slot, xxh3_64_intdigest(wording) >> 1))
     return [(slot, size, repeated[slot]) for slot, size in words.items()], quoted
 
 
@@ -84,7 +91,7 @@ def main_text(
     """A page's main text, given some `findings` about its host.
 
     A finding's `part` is a slot, which has a `repeated` share and may be `template`, or else a
-    passage that most of the host's pages have.
+    passage that is on most pages of the host, or on most of those with its slot.
     """
     slots = {each["part"]: each["repeated"] for each in findings if each["repeated"] is not None}
     unique_share = defaultdict(lambda: 1.0, {slot: 1 - share for slot, share in slots.items()})

@@ -112,6 +112,29 @@ def test_a_rare_template_is_found_across_shards_but_not_across_hosts(spark):
     assert rows_of(found, "page_id", "text") == [(n, "\n".join(b)) for n, b in expected.items()]
 
 
+def templated_page(template: str, blocks: list[str]) -> str:
+    title, *paragraphs = blocks
+    return f'<div class="{template}"><h1>{title}</h1><p>{"</p><p>".join(paragraphs)}</p></div>'
+
+
+@pytest.mark.parametrize("shard_bytes", [3_000, 2 << 20])
+def test_each_template_loses_its_closing_notice_and_keeps_its_quotations(spark, shard_bytes):
+    templates = ["news"] * 20 + ["blog"] * 20 + ["digest"] * 5 + ["feature"]
+    articles = [article(number + 1) for number in range(len(templates))]
+    # Each page of the two small templates has a passage of its own that six other pages quote.
+    for number in [*range(36), *range(40, 46)]:
+        articles[number].insert(2, sentence(20, 500 + number % 6))
+
+    def page(number: int) -> str:
+        notices = {"news": [sentence(15, 600)], "blog": [f"{sentence(15, 601)} no{number}"]}
+        template = templates[number]
+        return templated_page(template, articles[number] + notices.get(template, []))
+
+    rows = [(number, f"//site.example/{number}", page(number)) for number in range(len(articles))]
+    found = extract_main_text(table(spark, rows, PAGES), shard_bytes=shard_bytes)
+    assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
