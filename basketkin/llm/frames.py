@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,6 +62,21 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
+class _WithItsCode:
+    """Unpickles as the value that it was given, also where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(rows: DataFrame, value: object) -> Broadcast:
+    """Send a model of bounded size to the executors of `rows` once, instead of with every task."""
+    return rows.sparkSession.sparkContext.broadcast(_WithItsCode(value))
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence],

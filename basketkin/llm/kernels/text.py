@@ -63,12 +63,16 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.filter(is_word), bounds_of(is_word)[bounds]
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to at most `limit`, plus one item."""
+    starts = np.unique(bounds_of(sizes)[:-1] // limit, return_index=True)[1].tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most `chunk_bytes` of a text column, plus one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-        starts = np.unique(bounds_of(sizes)[:-1] // chunk_bytes, return_index=True)[1]
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[rows] for rows in portions(sizes, chunk_bytes))

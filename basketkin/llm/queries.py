@@ -11,10 +11,13 @@ from basketkin.llm.bpe import encode_texts, load_tokenizer
 from basketkin.llm.frames import in_fold
 from basketkin.llm.html_extraction import extract_main_text
 from basketkin.llm.language_model import score_texts, train_language_model
+from basketkin.llm.lexical_search import search_documents
 from basketkin.llm.near_duplicates import group_near_duplicates
 from basketkin.llm.neighbours import nearest_neighbours
+from basketkin.llm.quality import GOOD_FROM, score_quality, train_quality_model
 from basketkin.llm.secret_scan import BASE_RULES, scan_secrets
 from basketkin.llm.source_mixing import SourceMix, list_sources
+from basketkin.llm.spelling import MIN_LENGTH, count_words, group_spellings, letter_runs
 from basketkin.llm.token_counts import count_section_tokens, outline_sections
 from basketkin.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from basketkin.sources.warehouse import Warehouse
@@ -130,5 +133,31 @@ def section_token_counts(
     return count_section_tokens(docs, outline_sections(), load_tokenizer(tokenizer), rule)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The documents that best match each benchmark item, to find where it may have leaked."""
+    tables = Warehouse(spark, data_dir)
+    return search_documents(tables.table("documents"), tables.table("benchmark"), k)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality: the share of its text that is expected to lie in good lines."""
+    docs = Warehouse(spark, data_dir).table("documents")
+    field = train_quality_model(docs, training_labels(spark, data_dir))
+    return score_quality(docs, field).select(
+        "doc_id",
+        _held_out_of_labels().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+        "n_lines",
+        "n_bad_lines",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' longer words, each with the commoner spelling that it is a variant of."""
+    runs = letter_runs(Warehouse(spark, data_dir).table("documents"), MIN_LENGTH)
+    return group_spellings(count_words(runs))
+
+
 def _held_out_of_labels() -> Column:
     return in_fold(1, folds=3)

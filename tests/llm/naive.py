@@ -82,3 +82,57 @@ def top_products(vectors: Mapping[int, Sequence[float]], query: int, k: int) ->
     scores = (np.array([vectors[key] for key in ids], np.float64) * vectors[query]).sum(axis=1)
     order = np.lexsort((ids, -scores))[:k]
     return list(zip(ids[order].tolist(), scores[order].tolist()))
+
+
+def terms(text: str | None) -> list[str]:
+    lowered = (text or "").encode().lower().decode()
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+
+
+def best_first(scores: Iterable[tuple], k: int) -> list[tuple]:
+    """Of rows of id and score, the best with a score above 0."""
+    found = (row for row in scores if row[1] > 0)
+    return sorted(found, key=lambda row: (-row[1], row[0] is None, row[0] or 0))[:k]
+
+
+def search(docs: Sequence[tuple], items: Sequence[tuple], k: int, k1: int = 8, b: int = 75) -> list:
+    counted = [(key, counts) for key, text, *_ in docs if (counts := Counter(terms(text)))]
+    holding = Counter(term for _, counts in counted for term in counts)
+    size, length = len(counted), sum(counts.total() for _, counts in counted)
+
+    def score(asked: list[str], counts: Counter) -> int:
+        norm = 100 - b + b * counts.total() * size // length
+        return sum(
+            math.floor(1000 * math.log((2 * size + 2) / (2 * holding[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm))
+            for term in asked
+        )
+
+    found = []
+    for item, text in set(items):
+        best = best_first([(key, score(terms(text), counts)) for key, counts in counted], k)
+        found += [(item, rank, *entry) for rank, entry in enumerate(best, 1)]
+    return found
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    short, long = sorted((first, second), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return len(long) == len(short) + 1 and any(
+        long[:at] + long[at + 1 :] == short for at in range(len(long))
+    )
+
+
+def spelling_variants(counts: Mapping[str, int]) -> list[tuple]:
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {w: min(near[w], key=lambda other: (-counts[other], other)) for w in near if near[w]}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )

@@ -16,8 +16,9 @@ import pytest
 
 import corpus_pipeline
 from basketkin import materialize
-from basketkin.llm import queries
+from basketkin.llm import queries, queries_sql
 from tests.llm import naive
+from tests.support import assert_matches_sql, connect
 
 JOBS = (
     corpus_pipeline.run,
@@ -30,6 +31,7 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.embedding_neighbours,
     queries.section_token_counts,
+    queries.quality_scores,
 )
 
 
@@ -137,6 +139,19 @@ def test_embedding_neighbours(rows_from, column):
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("name", ["benchmark_search", "spelling_variants"])
+def test_job_matches_its_sql(spark, folder, name):
+    rows = getattr(queries, name)(spark, folder).toArrow()
+    assert_matches_sql(rows, connect(folder), getattr(queries_sql, name.upper()))
+
+
+def test_quality_on_held_out_labels(rows_from, texts, column):
+    rows, labels = rows_from(queries.quality_scores), column("labels", "quality")
+    assert {r.doc_id: r.held_out for r in rows} == {key: remainder(key, 3) == 1 for key in texts}
+    outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+    assert 2 * outcomes[0, 0] / (2 * outcomes[0, 0] + outcomes[1, 0] + outcomes[0, 1]) >= 0.9
+
+
 def test_the_pipeline_leaves_clean_distinct_texts(rows_from, texts, column, tokenizer):
     rows, labels = rows_from(corpus_pipeline.run), column("labels", "toxic")
     final = {row.doc_id: tokenizer.decode(row.ids, skip_special_tokens=False) for row in rows}
