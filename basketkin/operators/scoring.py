@@ -24,26 +24,28 @@ def _usable(counts: Sequence[str], divisor: str) -> Column:
     return (F.least(*counts) >= 0) & (F.col(divisor) > 0)
 
 
-def enrich_pairs(model: CountModel, week_offset: int = 1) -> DataFrame:
+def enrich_pairs(model: CountModel, week_offset: int = 1, keep: Sequence[str] = ()) -> DataFrame:
     """Each pair with its model's customer total and the counts of both its products.
 
     Stored counts may be damaged. A pair is left out if one of those rows is missing, if a count
     is negative, if its products are out of order, or if an expectation would divide by zero.
+    Of the pairs' other columns, those in `keep` stay.
     """
     by = list(model.by)
     totals = model.totals.where(_usable(TOTAL_COUNTS, "total_customers"))
     products = model.products.where(_usable(PRODUCT_COUNTS, "store_count"))
     products = products.where(F.col("week_count") > -week_offset)
-    pairs = model.pairs.select(*by, *PAIR, *PAIR_COUNTS).where(
+    pairs = model.pairs.select(*by, *PAIR, *PAIR_COUNTS, *keep).where(
         _usable(PAIR_COUNTS, "baskets_any") & (F.col("product_a") < F.col("product_b"))
     )
+    # The products come first, because published pairs are bucketed to meet them without a shuffle.
+    enriched = join_both_sides(pairs, products, PRODUCT_COUNTS, by)
+    columns = [*pairs.columns, "total_customers", *enriched.columns[len(pairs.columns) :]]
     if by:
-        pairs = pairs.join(totals.select(*by, "total_customers"), by)
-    else:
-        (customers,) = totals.select("total_customers").first() or (None,)
-        pairs = pairs.withColumn("total_customers", F.lit(customers).cast("bigint"))
-        pairs = pairs.where(F.lit(customers is not None))
-    return join_both_sides(pairs, products, PRODUCT_COUNTS, by)
+        return enriched.join(totals.select(*by, "total_customers"), by).select(columns)
+    (customers,) = totals.select("total_customers").first() or (None,)
+    enriched = enriched.withColumn("total_customers", F.lit(customers).cast("bigint"))
+    return enriched.where(F.lit(customers is not None)).select(columns)
 
 
 def pair_expectations(enriched: DataFrame, week_offset: int = 1) -> DataFrame:

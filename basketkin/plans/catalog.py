@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 JOB_MODULES = (
     "stages",
+    "publishing",
     "upkeep",
     "audits",
     "counts",

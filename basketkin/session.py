@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Delete a query's shuffle files when it ends, instead of at some later garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -30,3 +32,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session with the same settings and some more, which leave the caller's alone."""
+    side, conf = spark.newSession(), spark.conf
+    inherited = {name: value for name, value in conf.getAll.items() if conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        side.conf.set(name, value)
+    return side

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,12 +33,17 @@ def hash_buckets(column: str, count: int = 16) -> str:
 
 @dataclass
 class Table:
-    """What the marker knows of a table. `bucket_by` is SQL that gives a row's bucket number."""
+    """What the marker knows of a table.
+
+    `bucket_by` is SQL that gives a row's bucket number. `details` are the writer's own notes, which
+    last until the table is replaced.
+    """
 
     schema: str
     format: str = "parquet"
     bucket_by: str | None = None
     complete: bool = False
+    details: dict[str, Any] = field(default_factory=dict)
 
 
 class OutputFolder:
@@ -89,14 +94,18 @@ class OutputFolder:
             writer.save(f"{self.path}/{name}", format, "overwrite")
             return counted.get["rows"]
 
-        schemas = {name: rows.schema.json() for name, rows in tables.items()}
-        self._claim({name: Table(schema, format, bucket_by) for name, schema in schemas.items()})
+        stored = {name: Table(tables[name].schema.json(), format, bucket_by) for name in tables}
+        with self.replacing(stored, complete):
+            return for_each_table(tables, overwrite)
+
+    @contextmanager
+    def replacing(self, tables: Mapping[str, Table], complete: bool = True) -> Iterator[None]:
+        """Mark tables as unfinished while the block writes their files, and then as `complete`."""
+        self._claim(tables)
         self._staged = {name: some for name, some in self._staged.items() if name not in tables}
         self.note()
-        counts = for_each_table(tables, overwrite)
-        if complete:
-            self._complete(list(tables))
-        return counts
+        yield
+        self._complete(list(tables) if complete else [])
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one Parquet table, and read it back."""
@@ -131,7 +140,8 @@ class OutputFolder:
         def overwrite(name: str, rows: DataFrame) -> None:
             path, buckets = f"{self.path}/{name}", self._staged[name]
             if not buckets:
-                rows.write.parquet(path, "overwrite", None if buckets is None else BUCKET)
+                writer = rows.write.option("partitionOverwriteMode", "static")
+                writer.parquet(path, "overwrite", None if buckets is None else BUCKET)
                 return
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(path, "overwrite", BUCKET)
@@ -165,7 +175,7 @@ class OutputFolder:
         schema = StructType.fromJson(json.loads(table.schema))
         if table.bucket_by:
             schema.add(BUCKET, "long")
-        return self.spark.read.load(path, table.format, schema)
+        return self.spark.read.load(path, table.format, schema).select(schema.names)
 
 
 class Update:
@@ -176,9 +186,11 @@ class Update:
         self.tables: dict[str, Table] = {}
         self.buckets: dict[str, list[int] | None] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole of a small table."""
-        self._stage(name, rows, None, None)
+    def replace(
+        self, name: str, rows: DataFrame, bucket_by: str | None = None, buckets: list | None = None
+    ) -> None:
+        """Make `rows` the whole of a table, or of some of its `buckets`."""
+        self._stage(name, rows, bucket_by, (buckets or []) if bucket_by else None)
 
     def append(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch of rows to a table, as a bucket of its own."""
