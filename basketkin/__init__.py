@@ -6,9 +6,11 @@ from basketkin.operators.recommend import top_complements, top_substitutes
 from basketkin.operators.reports import classify_pairs
 from basketkin.operators.scoring import score_model, score_pairs
 from basketkin.operators.switching import switching_shares
+from basketkin.plans.count_run import CountRun
 from basketkin.plans.run import ModelRun
 from basketkin.session import build_session
 from basketkin.settings import Cutoffs, Limits, ModelSettings, ModelTag, SalesColumns, WeekWindow
+from basketkin.sources.database import Database
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
 from basketkin.sources.outputs import OutputFolder
 from basketkin.sources.scratch import materialize, scratch_scope
@@ -16,7 +18,9 @@ from basketkin.sources.text import read_lines_tsv, write_lines_tsv
 
 __all__ = [
     "CountModel",
+    "CountRun",
     "Cutoffs",
+    "Database",
     "Limits",
     "ModelRun",
     "ModelSettings",

@@ -8,6 +8,7 @@ compressed batches instead, thousands to a row, in little more than a byte per p
 from __future__ import annotations
 
 import itertools
+import math
 import pickle
 from collections.abc import Iterator
 from functools import partial
@@ -35,8 +36,15 @@ class _Block(NamedTuple):
         return {name: values.filter(wanted) for name, values in lists.items() if values is not None}
 
 
-def cut(holders: pa.RecordBatch, blocks: int) -> Iterator[tuple[int, int, pa.RecordBatch]]:
-    """For each two blocks, the pieces of the holders that have products in both."""
+def tile_number(low: int, high: int, blocks: int) -> int:
+    """Tiles on the diagonal are half the size, so they come last."""
+    return math.comb(blocks if low == high else high, 2) + low
+
+
+def cut(
+    holders: pa.RecordBatch, blocks: int, tiles: range | None = None
+) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """For each two blocks, or those of some `tiles`, the pieces of the holders that touch both."""
     columns = dict(zip(holders.schema.names, holders.columns))
     sets, weights = columns.pop("products"), columns.pop("weights", None)
     if pa.types.is_list(sets.type.value_type):
@@ -44,6 +52,8 @@ def cut(holders: pa.RecordBatch, blocks: int) -> Iterator[tuple[int, int, pa.Rec
 
     found = _split_by_block(sets, weights, blocks)
     for low, high in itertools.combinations_with_replacement(found, 2):
+        if tiles is not None and tile_number(low.number, high.number, blocks) not in tiles:
+            continue
         if low is high:
             in_low = in_high = low.products.value_lengths().to_numpy() > 1
         else:

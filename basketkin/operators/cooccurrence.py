@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from basketkin.kernels.batches import slabs
-from basketkin.kernels.pieces import cut, pack, unpack
+from basketkin.kernels.pieces import cut, pack, tile_number, unpack
 from basketkin.kernels.tiles import DenseTile, SparseTile, Tally
 from basketkin.operators.tiling import Tiling, Workload
 
@@ -87,7 +87,7 @@ def _cut_holders(
     holders: DataFrame, tallies: Sequence[Tally], by: Sequence[str], tiling: Tiling
 ) -> DataFrame:
     """Rows of packed pieces, each addressed to the task that counts them."""
-    keys, blocks = [*by, "kind"], tiling.blocks
+    keys, blocks, tiles = [*by, "kind"], tiling.blocks, tiling.tiles
     needs = {tally.kind: {"products"} for tally in tallies}
     for tally in tallies:
         needs[tally.kind] |= {tally.adds} & {"weight", "weights"}
@@ -96,8 +96,8 @@ def _cut_holders(
         for slab in slabs(batches, keys):
             labels = {name: slab[name][:1] for name in keys}
             needed = slab.select(sorted(needs[slab["kind"][0].as_py()]))
-            for low, high, pieces in cut(needed, blocks):
-                address = {"low_block": [low], "high_block": [high]}
+            for low, high, pieces in cut(needed, blocks, tiles):
+                address = {"tile": [tile_number(low, high, blocks)]}
                 yield pa.record_batch(labels | address | {"pieces": [pack(pieces)]})
 
     holders = holders.where(F.col("kind").isin(*needs))
@@ -105,8 +105,8 @@ def _cut_holders(
     if "weights" in holders.columns:
         # Spark converts a run of null arrays to Arrow in quadratic time.
         holders = holders.withColumn("weights", F.coalesce("weights", F.array()))
-    schema = _schema(holders, keys, low_block="long", high_block="long", pieces="binary")
-    task = tiling.task_of(F.col("low_block"), F.col("high_block"), by)
+    schema = _schema(holders, keys, tile="long", pieces="binary")
+    task = tiling.task_of(F.col("tile"), by)
     return holders.mapInArrow(cut_partition, schema).select(task.alias("task"), *keys, "pieces")
 
 

@@ -66,13 +66,15 @@ class CountModel:
         return CountModel(*map(change, self.tables().values()), by=tuple(by))
 
 
+def with_tag(table: DataFrame, tag: ModelTag) -> DataFrame:
+    """Put a model's id and description in front of a table's columns."""
+    model_id, description = F.lit(tag.model_id).cast("bigint"), F.lit(tag.model_desc).cast("string")
+    return table.select(model_id.alias("model_id"), description.alias("model_desc"), "*")
+
+
 def tag_model(model: CountModel, tag: ModelTag) -> CountModel:
     """Put a single model's id and description in front of each of its tables."""
-    labels = [
-        F.lit(tag.model_id).cast("bigint").alias("model_id"),
-        F.lit(tag.model_desc).cast("string").alias("model_desc"),
-    ]
-    return model.transform(lambda table: table.select(*labels, "*"), BY_MODEL)
+    return model.transform(lambda table: with_tag(table, tag), BY_MODEL)
 
 
 def basket_items(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -133,6 +135,12 @@ def purchase_holders(
     return _holders(lines, basket_items(lines, by), by, kinds)
 
 
+def gather_holders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `purchase_holders`, reading the lines once: into a set per basket, week and store."""
+    visits = materialize(basket_items(lines, [*by, "week_id", "store_id"]))
+    return purchase_holders(visits.withColumn("product_id", F.explode_outer("products")), by)
+
+
 def _holders(
     lines: DataFrame, baskets: DataFrame, by: Sequence[str], kinds: Iterable[str]
 ) -> DataFrame:
@@ -166,6 +174,14 @@ def holders_per_product(holders: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return _product_figures(holders, by).select(*by, "product_id", *PRODUCT_COUNTS)
 
 
+def measure_products(holders: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, Workload]:
+    """The holders' product table, stored, and the work of counting their pairs."""
+    sums = {name: F.zeroifnull(F.sum(name)) for name in ("items", "partners")}
+    figures = _product_figures(holders, by)
+    products, size = materialize_measured(figures, products=F.count("*"), **sums)
+    return products.drop(*sums), Workload.measure(products, by) if by else Workload(**size)
+
+
 def count_holders(
     holders: DataFrame,
     by: Sequence[str] = (),
@@ -177,15 +193,12 @@ def count_holders(
     The tables that pairs get joined to are stored at once. Spark then knows beforehand that they
     are small, and scores the pairs where they are counted instead of shuffling them.
     """
-    sums = {name: F.zeroifnull(F.sum(name)) for name in ("items", "partners")}
-    figures = _product_figures(holders, by)
-    products, size = materialize_measured(figures, products=F.count("*"), **sums)
-    plan = tiling or (Workload.measure(products, by) if by else Workload(**size))
+    products, work = measure_products(holders, by)
     totals = holder_totals(holders, by)
     return CountModel(
         totals=materialize(totals) if by else totals,
-        products=products.drop(*sums),
-        pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, plan),
+        products=products,
+        pairs=cooccurrence(holders, PAIR_TALLIES, by, min_customers, tiling or work),
         by=tuple(by),
     )
 
@@ -199,9 +212,7 @@ def count_model(
     """
     scratch, totals = ScratchChain(), _count_kinds(TOTAL_COUNTS)
     with scratch.step():
-        visits = materialize(basket_items(lines, [*by, "week_id", "store_id"]))
-        sold = visits.withColumn("product_id", F.explode_outer("products"))
-        holders, sums = scratch.keep_measured(purchase_holders(sold, by), **totals)
+        holders, sums = scratch.keep_measured(gather_holders(lines, by), **totals)
     model = count_holders(holders, by, min_customers, tiling)
     return model if by else _with_totals(model, sums)
 

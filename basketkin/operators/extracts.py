@@ -1,12 +1,14 @@
 """Raw text extracts (file_name, line_no, line_text) as typed purchase lines.
 
-Line 1 of a file is its header. Every other line must start with five tab-separated 64-bit
-integers; spaces around them, further fields and one final carriage return are tolerated.
+Line 1 of a file is its header. Every other line must start with five 64-bit integers, between
+tabs or another delimiter; spaces around them, further fields and one final carriage return are
+tolerated.
 """
 
 from __future__ import annotations
 
 import operator
+import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,17 +22,29 @@ from basketkin.sources.scratch import materialize
 LINE_KEY = ("file_name", "line_no")
 
 _INTEGER = " *[+-]?[0-9]+ *"
-_FIVE_INTEGERS = rf"\A({_INTEGER}\t){{4}}{_INTEGER}(\t|\r?\z)"
+
+
+def _literally(delimiter: str) -> str:
+    if not delimiter or set(delimiter) & set("0123456789+- \r\n"):
+        raise ValueError(f"{delimiter!r} cannot stand between integers on a line.")
+    return "".join(f"\\{sign}" if sign in string.punctuation else sign for sign in delimiter)
+
+
+def line_pattern(delimiter: str = "\t") -> str:
+    """What a good data line looks like, for both Java and RE2."""
+    between = _literally(delimiter)
+    return rf"\A({_INTEGER}{between}){{4}}{_INTEGER}({between}|\r?\z)"
 
 
 def is_data_line() -> Column:
     return F.col("line_no") != 1
 
 
-def parse_extract_lines(raw: DataFrame) -> DataFrame:
+def parse_extract_lines(raw: DataFrame, delimiter: str = "\t") -> DataFrame:
     """Add `good` and the five integers, which are all null for a bad line."""
     text = F.col("line_text")
-    fields = raw.withColumn("_fields", F.when(text.rlike(_FIVE_INTEGERS), F.split(text, "\t", 6)))
+    split = F.split(text, _literally(delimiter), 6)
+    fields = raw.withColumn("_fields", F.when(text.rlike(line_pattern(delimiter)), split))
     numbers = {
         name: F.get("_fields", position).try_cast("bigint")
         for position, name in enumerate(LINE_COLUMNS)
@@ -49,9 +63,9 @@ class ScreenedExtracts:
     refused_files: DataFrame
 
 
-def screen_extracts(raw: DataFrame) -> ScreenedExtracts:
+def screen_extracts(raw: DataFrame, delimiter: str = "\t") -> ScreenedExtracts:
     """Accept or refuse each file as a whole. A line that was delivered twice counts once."""
-    parsed = parse_extract_lines(raw.where(is_data_line()))
+    parsed = parse_extract_lines(raw.where(is_data_line()), delimiter)
     narrow = parsed.withColumn("line_text", F.when(~F.col("good"), F.col("line_text")))
     parsed = materialize(narrow.distinct())
     quarantine = parsed.where(~F.col("good")).select(*LINE_KEY, "line_text")
@@ -64,9 +78,9 @@ def screen_extracts(raw: DataFrame) -> ScreenedExtracts:
     return ScreenedExtracts(accepted, quarantine, refused)
 
 
-def audit_extracts(raw: DataFrame) -> DataFrame:
+def audit_extracts(raw: DataFrame, delimiter: str = "\t") -> DataFrame:
     """Per file: its bad lines, whether its header is missing, and how often its order breaks."""
-    parsed = parse_extract_lines(raw.distinct())
+    parsed = parse_extract_lines(raw.distinct(), delimiter)
     good, bad = is_data_line() & F.col("good"), is_data_line() & ~F.col("good")
     sequenced = max_so_far(
         parsed.select(*LINE_KEY, "good", F.struct(*LINE_ORDER).alias("sort_key")),

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketkin.functions.weeks import in_window, week_of
@@ -114,21 +115,29 @@ class SettledSales:
 
     lines: DataFrame
     span: WeekWindow
+    measured: Any = None
 
     def within(self, window: WeekWindow) -> DataFrame:
         return filter_week_window(self.lines, window)
 
 
-def settle_sales(dated: DataFrame, customers: DataFrame | None = None) -> SettledSales:
-    """Settle every basket. `customers` (basket_id, customer_id) replaces the tills' own."""
-    baskets = settle_baskets(dated)
+def settle_sales(
+    dated: DataFrame, customers: DataFrame | None = None, measure: Column | None = None
+) -> SettledSales:
+    """Settle every basket. `customers` (basket_id, customer_id) replaces the tills' own.
+
+    An aggregate given as `measure` is evaluated over the dated lines, if any, in the same pass.
+    """
+    seen = Observation()
+    baskets = settle_baskets(dated if measure is None else dated.observe(seen, measure.alias("it")))
     if customers is not None:
         baskets = baskets.drop("customer_id").join(customers, "basket_id", "left")
     baskets, found = materialize_measured(
         baskets, start=F.min("first_week"), end=F.max("last_week"), largest=F.max("n_lines")
     )
     lines = splittable(fill_from_baskets(dated, baskets).select(*LINE_COLUMNS), found["largest"])
-    return SettledSales(lines, WeekWindow(found["start"], found["end"]))
+    measured = seen.get["it"] if measure is not None and found["largest"] else None
+    return SettledSales(lines, WeekWindow(found["start"], found["end"]), measured)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -28,6 +29,12 @@ def labels_table(spark: SparkSession, name: str, labels: Sequence[str]) -> DataF
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that reads nothing, so it can overwrite the table whose schema it has."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0, numPartitions=1).select(columns)
+
+
 def join_both_sides(
     pairs: DataFrame,
     products: DataFrame,
@@ -94,6 +101,27 @@ def rank_rows(
     return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, rank)
 
 
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], size: str, name: str
+) -> DataFrame:
+    """Add the sum of `size` over the earlier rows of each row's group, whose keys are not null.
+
+    A range sort deals the rows into even slices, whatever the groups' sizes. Each slice adds up
+    its own rows, and only the slices' totals meet in a window.
+    """
+    ordered, part = rows.repartitionByRange(*keys, *order), [*keys, "_slice"]
+    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
+
+    def earlier_sum(group: Sequence[str], sequence: Sequence[str | Column]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*sequence)
+        return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
+
+    totals = sliced.groupBy(part).agg(F.sum(size).alias(size))
+    starts = totals.select(*part, earlier_sum(keys, ["_slice"]).alias("_start"))
+    total = F.col("_start") + earlier_sum(part, order)
+    return sliced.join(starts, part).select(*rows.columns, total.alias(name))
+
+
 def max_so_far(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,26 +53,29 @@ class Tiling:
 
     A tile's groups are dealt into `lanes`, and the holders of each group into `shards`; each
     combination is a task. `sparse` tiles keep counters only for the pairs that exist, so they
-    cannot be sharded.
+    cannot be sharded. A `part` of a tiling has `only` the tiles of some numbers.
     """
 
     blocks: int = 1
     shards: int = 1
     lanes: int = 1
     sparse: bool = False
+    only: range | None = None
 
     def __post_init__(self) -> None:
         if self.sparse and self.shards > 1:
             raise ValueError("A sparse tile needs all its holders to know which pairs exist.")
 
     @classmethod
-    def fit(cls, work: Workload, cores: int) -> Tiling:
+    def fit(cls, work: Workload, cores: int, parts: int = 1) -> Tiling:
         """The tiling with the fewest blocks, each of which adds to the shuffle, that bounds tasks.
 
         Dense tiles are bounded by their products, and sparse ones by their meetings. So sparse
-        tiles win where a wide range is bought by so few that most pairs never meet.
+        tiles win where a wide range is bought by so few that most pairs never meet. Each of so many
+        `parts` gets about two tiles or more, and tasks for all cores.
         """
         least = max(1, min(PARALLEL_BLOCKS, work.products // MIN_BLOCK_PRODUCTS))
+        least = max(least, math.ceil(2 * math.sqrt(parts))) if parts > 1 else least
         blocks = max(least, math.ceil(work.products / MAX_BLOCK_PRODUCTS))
         sparse_blocks = max(
             least,
@@ -82,28 +85,37 @@ class Tiling:
         sparse = work.partners is not None and sparse_blocks < blocks
         blocks = sparse_blocks if sparse else blocks
         tiles = cls(blocks).tasks
-        tasks_per_tile = _tasks_for(work.items * blocks // tiles, cores // tiles)
+        tasks_per_tile = _tasks_for(work.items * blocks // tiles, cores * parts // tiles)
         shards = 1 if sparse else max(1, math.ceil(tasks_per_tile * work.share))
         return cls(blocks, shards, math.ceil(tasks_per_tile / shards), sparse)
 
+    def part(self, number: int, parts: int) -> Tiling:
+        """One of so many runs of tiles, from 0, which hold about equally many pairs each."""
+
+        def first_tile(part: int) -> int:
+            halves = part * self.blocks**2 // parts
+            return max(halves // 2, halves - self._off_diagonal)
+
+        return replace(self, only=range(first_tile(number), first_tile(number + 1)))
+
+    @property
+    def tiles(self) -> range:
+        return range(self._off_diagonal + self.blocks) if self.only is None else self.only
+
     @property
     def tasks(self) -> int:
-        return (self._off_diagonal + self.blocks) * self.shards * self.lanes
+        return len(self.tiles) * self.shards * self.lanes
 
     @property
     def first_diagonal_task(self) -> int:
-        """Tiles on the diagonal are half the size, so they are scheduled last."""
-        return self._off_diagonal * self.shards * self.lanes
+        return (self._off_diagonal - self.tiles.start) * self.shards * self.lanes
 
     @property
     def _off_diagonal(self) -> int:
         return math.comb(self.blocks, 2)
 
-    def task_of(self, low_block: Column, high_block: Column, by: Sequence[str]) -> Column:
+    def task_of(self, tile: Column, by: Sequence[str]) -> Column:
         """The shard follows the input partition, so a retried task routes its holders alike."""
-        tile = F.when(low_block == high_block, self._off_diagonal + low_block).otherwise(
-            F.shiftright(high_block * (high_block - 1), 1) + low_block
-        )
         shard = F.spark_partition_id() % self.shards
         lane = F.pmod(F.xxhash64(*by), F.lit(self.lanes)) if by else F.lit(0)
-        return ((tile * self.shards + shard) * self.lanes + lane).cast("int")
+        return (((tile - self.tiles.start) * self.shards + shard) * self.lanes + lane).cast("int")

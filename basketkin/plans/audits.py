@@ -31,9 +31,9 @@ def conflicting_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.basket_conflicts(Retailer(spark, data_dir).dated_sales())
 
 
-def audit_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_purchase_files(spark: SparkSession, data_dir: str, delimiter: str = "\t") -> DataFrame:
     """Check each text extract for bad lines, a missing header and breaks in its sort order."""
-    return extracts.audit_extracts(Retailer(spark, data_dir).table("purchase_files"))
+    return extracts.audit_extracts(Retailer(spark, data_dir).table("purchase_files"), delimiter)
 
 
 def audit_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:

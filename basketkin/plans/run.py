@@ -8,12 +8,11 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketkin.operators.counts import CountModel, count_model, tag_model
-from basketkin.operators.prepare import prepare_lines, scan_sales
-from basketkin.operators.relational import union_all
+from basketkin.operators.prepare import LINE_COLUMNS, attach_week, scan_sales, settle_sales
 from basketkin.operators.scoring import enrich_pairs, mirror_pairs, score_enriched
 from basketkin.settings import WEEKS_PER_YEAR, Limits, ModelTag, SalesColumns
 from basketkin.sources.models import load_counts, load_scores, save_counts, save_scores
@@ -46,6 +45,12 @@ def store_scores(
     return counts
 
 
+def _checksum() -> Column:
+    """Identifies dated sales, whatever files they are in and in any order."""
+    hashes = F.xxhash64(*LINE_COLUMNS, *map(F.isnull, LINE_COLUMNS))
+    return F.sum(hashes.cast("decimal(20)"))
+
+
 @dataclass(frozen=True)
 class StageReport:
     """The row count of each table that a stage stores, and whether an earlier run made them."""
@@ -59,8 +64,8 @@ class ModelRun:
     """One run's input, settings and output folder, which gets one subfolder per stage.
 
     A finished stage notes its recipe: its settings and what it was made from, which for the first
-    is a checksum of the sales and the calendar. Resuming keeps every output whose recipe still
-    holds, so a run that died while scoring, or has new limits, does not prepare or count again.
+    is a checksum of the dated sales. Resuming keeps every output whose recipe still holds, so a
+    run that died while scoring, or has new limits, does not prepare or count again.
     """
 
     sales: DataFrame
@@ -80,7 +85,9 @@ class ModelRun:
             "counts": (self._count, asdict(self.tag)),
             "scores": (self._score, asdict(self.limits)),
         }
-        reports, source = {}, self._input_checksum()
+        reports, source = {}, None
+        if resume and self._folder("lines").has("lines"):
+            source = str(self._dated().agg(_checksum()).first()[0])
         for stage in STAGES[: STAGES.index(until) + 1]:
             make, settings = stages[stage]
             recipe, folder = {**settings, "source": source}, self._folder(stage)
@@ -90,6 +97,7 @@ class ModelRun:
                 with scratch_scope():
                     rows = make()
                 folder = self._folder(stage)
+                recipe["source"] = folder.notes.get("checksum", source)
                 folder.note(recipe=recipe, rows=rows, run=uuid.uuid4().hex)
             source, rows = folder.notes["run"], folder.notes["rows"]
             reports[stage] = StageReport(rows, reused)
@@ -115,21 +123,15 @@ class ModelRun:
     def _folder(self, stage: str) -> OutputFolder:
         return OutputFolder(self._spark, self.path(stage))
 
-    def _input_checksum(self) -> str:
-        """Identifies the rows that the run reads, whatever files they are in and in any order."""
-        inputs = [scan_sales(self.sales, self.columns)]
-        if self.calendar is not None:
-            used = self.columns.calendar_key, self.columns.calendar_week
-            inputs.append(self.calendar.select(*used))
-        hashes = union_all(
-            rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
-            for rows in inputs
-        )
-        return str(hashes.agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0])
+    def _dated(self) -> DataFrame:
+        return attach_week(scan_sales(self.sales, self.columns), self.calendar, self.columns)
 
     def _prepare(self) -> dict[str, int]:
-        lines = prepare_lines(self.sales, self.calendar, self.columns, self.skip_weeks, self.weeks)
-        return {"lines": write_lines_tsv(lines, self.path("lines"))}
+        settled = settle_sales(self._dated(), measure=_checksum())
+        lines = settled.within(settled.span.opening(self.skip_weeks, self.weeks))
+        written = write_lines_tsv(lines, self.path("lines"))
+        self._folder("lines").note(checksum=str(settled.measured))
+        return {"lines": written}
 
     def _count(self) -> dict[str, int]:
         model = tag_model(count_model(self.lines()), self.tag)

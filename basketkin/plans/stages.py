@@ -13,6 +13,7 @@ from basketkin.operators.extracts import ScreenedExtracts, screen_extracts
 from basketkin.operators.prepare import LINE_COLUMNS, at_grain, order_lines
 from basketkin.operators.relational import union_all
 from basketkin.operators.scoring import MEASURES, score_model, score_pairs
+from basketkin.plans.count_run import CountRun
 from basketkin.plans.inputs import Retailer
 from basketkin.plans.run import ModelRun, store_scores
 from basketkin.settings import Limits, LineColumns, ModelSettings, ModelTag, SalesColumns
@@ -37,14 +38,15 @@ def build_purchase_lines(
     data_dir: str,
     output: str | None = None,
     settings: ModelSettings = ModelSettings(),
+    delimiter: str = "\t",
 ) -> DataFrame:
     """Stage 1: export a year of known customers' purchase lines as sorted text; read it back."""
     retailer = Retailer(spark, data_dir, settings)
     output = retailer.output(output)
     with scratch_scope():
-        written = write_lines_tsv(retailer.purchase_lines, output)
+        written = write_lines_tsv(retailer.purchase_lines, output, delimiter)
     logger.info("Exported %d purchase lines to %s", written, output)
-    return read_lines_tsv(spark, output)
+    return read_lines_tsv(spark, output, delimiter)
 
 
 def _store_screened(screened: ScreenedExtracts, output: str, **tables: DataFrame) -> None:
@@ -55,7 +57,9 @@ def _store_screened(screened: ScreenedExtracts, output: str, **tables: DataFrame
         logger.warning("Refused %d files; see %s/refused_files", rows["refused_files"], output)
 
 
-def read_purchase_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_purchase_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "\t"
+) -> DataFrame:
     """Load text extracts into a typed table, refusing every file that holds a bad line.
 
     Stores `lines`, the bad lines as `quarantine`, and `refused_files`.
@@ -63,13 +67,13 @@ def read_purchase_files(spark: SparkSession, data_dir: str, output: str | None =
     retailer = Retailer(spark, data_dir)
     output = retailer.output(output)
     with scratch_scope():
-        screened = screen_extracts(retailer.table("purchase_files"))
+        screened = screen_extracts(retailer.table("purchase_files"), delimiter)
         _store_screened(screened, output, lines=screened.lines)
     return OutputFolder(spark, output).read("lines")
 
 
-def _count_extracts(raw: DataFrame, output: str, tag: ModelTag) -> None:
-    screened = screen_extracts(raw)
+def _count_extracts(raw: DataFrame, output: str, tag: ModelTag, delimiter: str) -> None:
+    screened = screen_extracts(raw, delimiter)
     _store_screened(screened, output, **tag_model(count_model(screened.lines), tag).tables())
 
 
@@ -78,6 +82,7 @@ def count_model_from_files(
     data_dir: str,
     output: str | None = None,
     tag: ModelTag = ModelTag(1, "files"),
+    delimiter: str = "\t",
 ) -> DataFrame:
     """Stage 2: count the accepted extracts into three stored tables, and return the pairs.
 
@@ -87,12 +92,31 @@ def count_model_from_files(
     retailer = Retailer(spark, data_dir)
     output = retailer.output(output)
     with scratch_scope():
-        _count_extracts(retailer.table("purchase_files"), output, tag)
+        _count_extracts(retailer.table("purchase_files"), output, tag, delimiter)
     stored = load_counts(spark, output)
     register_counts(stored)
     return stored.pairs
 
 
+def count_in_passes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    passes: int = 4,
+    delimiter: str = "\t",
+    tag: ModelTag = ModelTag(1, "files"),
+) -> DataFrame:
+    """Stage 2 for very large text: count the pairs in passes; run it again to resume after a stop.
+
+    `data_dir` holds an export, or other such files. A bad line stops the job. With n passes, the
+    shuffle on disk at any time is about 1 / n of that of the whole count.
+    """
+    output = Retailer(spark, data_dir).output(output)
+    run = CountRun(spark, str(data_dir), output, passes, delimiter, tag)
+    run.execute()
+    return run.pairs()
+
+
 def score_stored_models(
     spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
@@ -114,6 +138,7 @@ def score_purchase_lines(
     limits: Limits = Limits(),
     format: str = "text",
     columns: LineColumns = LineColumns(),
+    delimiter: str = "\t",
 ) -> DataFrame:
     """Stages 2 and 3 for ready purchase lines: a folder of text files, or a five-column table.
 
@@ -125,7 +150,7 @@ def score_purchase_lines(
     output = Retailer(spark, data_dir).output(output)
     with scratch_scope():
         if format == "text":
-            _count_extracts(read_raw_lines(spark, data_dir), output, tag)
+            _count_extracts(read_raw_lines(spark, data_dir), output, tag, delimiter)
         else:
             keys = [F.coalesce(key, F.raise_error(f"Null in {key}")) for key in astuple(columns)]
             lines = spark.read.load(str(data_dir), format).select(keys).toDF(*LINE_COLUMNS)

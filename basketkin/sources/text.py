@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketkin.kernels.delimited import parse_files
+from basketkin.operators.extracts import line_pattern
 from basketkin.operators.prepare import LINE_COLUMNS, sort_lines
 from basketkin.sources.outputs import OutputFolder
 from basketkin.sources.scratch import materialize
@@ -36,33 +35,27 @@ def export_files(spark: SparkSession, path: str) -> str:
     return f"{folder.path}/lines"
 
 
+def files_checksum(spark: SparkSession, path: str) -> int | None:
+    """Identifies an export, or any such files, by their names, sizes and times. None is read."""
+    listing = spark.read.format("binaryFile").load(export_files(spark, path))
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_lines_tsv(spark: SparkSession, path: str, separator: str = "\t") -> DataFrame:
     """Read an export, or any such files, by position. Fields after the fifth are ignored.
 
-    A blank line, or a missing, empty or non-integer field, fails the job rather than thinning out
-    the model.
+    A file's first line is skipped. After it, a blank line or a missing, empty or non-integer field
+    fails the job rather than thinning out the model. Spark's CSV reader would pass over blank
+    lines unseen, so the files are scanned as plain text.
     """
-    folder = export_files(spark, path)
-    lines = spark.read.csv(
-        folder,
-        schema=", ".join(f"{name} bigint" for name in LINE_COLUMNS),
-        sep=separator,
-        header=True,
-        quote="",
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
+    names, pattern = LINE_COLUMNS, line_pattern(separator)
+    text = spark.read.text(export_files(spark, path)).select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+        F.col("value").alias("line"),
     )
-
-    def failing(condition: Column) -> Column:
-        problem = F.concat(F.lit("Bad or empty field in "), F.col("_metadata.file_path"))
-        return F.when(condition, F.raise_error(problem))
-
-    # The reader turns a bad field into null. As a filter, the check also covers unused columns.
-    lacking = reduce(operator.or_, (F.col(name).isNull() for name in LINE_COLUMNS))
-    # It skips lines of nothing but white space unseen, so a plain scan looks for those.
-    blank = failing(F.col("value").rlike(r"\A[\x00-\x20]*\z")).otherwise(False)
-    watch = spark.read.text(folder).where(blank).select(*[F.lit(None)] * len(LINE_COLUMNS))
-    return lines.where(failing(lacking).otherwise(True)).union(watch)
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return text.mapInArrow(lambda batches: parse_files(batches, names, separator, pattern), schema)
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from basketkin.settings import LineColumns
 from basketkin.sources.text import read_raw_lines
 from basketkin.sources.warehouse import SCHEMAS
 from tests import naive
-from tests.support import LINE_SCHEMA, plain_rows, rows_of, spark_settings, table
+from tests.support import LINE_SCHEMA, plain_rows, plan_of, rows_of, spark_settings, table
 
 HEADER = "store_id\tproduct_id\tcustomer_id\tbasket_id\tweek_id"
 
@@ -73,6 +73,26 @@ def test_a_bad_field_stops_even_a_job_that_does_not_use_it(spark, tmp_path, line
         read_lines_tsv(spark, tmp_path).select("store_id").count()
 
 
+def test_one_scan_skips_the_first_line_of_each_file_and_of_no_other_split(spark, tmp_path):
+    lines = [(1, 2, 3, 4, number) for number in range(400)]
+    texts = ["\t".join(map(str, line)) for line in lines]
+    for name, part in (("a", texts[:390]), ("b", texts[390:395]), ("c", []), ("d", texts[395:])):
+        (tmp_path / name).write_text("\n".join(["9\t9\t9\t9\t9", *part]))
+    small = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
+    with spark_settings(spark, small):
+        assert rows_of(read_lines_tsv(spark, tmp_path)) == lines
+    assert plan_of(read_lines_tsv(spark, tmp_path), "simple").count("FileScan") == 1
+
+
+@pytest.mark.parametrize("delimiter", ["|", ".", "::", "§", "\x01"])
+def test_extracts_can_have_any_delimiter_that_is_no_part_of_a_number(spark, delimiter):
+    raw = extracts(spark, {"f": [delimiter.join("123456"), "1\t2\t3\t4\t5", "1x2x3x4x5"]})
+    parsed = rows_of(parse_extract_lines(raw, delimiter), "line_no", "good", "week_id")
+    assert parsed == [(1, True, 5), (2, False, None), (3, False, None)]
+    with pytest.raises(ValueError):
+        parse_extract_lines(raw, f"{delimiter}-")
+
+
 def test_what_makes_an_extract_line_good(spark):
     parsed = parse_extract_lines(extracts(spark, {"f": [*GOOD_LINES, *BAD_LINES]}))
     expected = {text: (True, *numbers) for text, numbers in GOOD_LINES.items()}
