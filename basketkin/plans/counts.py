@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketkin.operators import counts, evidence
+from basketkin.operators.presence import Presence
 from basketkin.plans.inputs import Retailer
 from basketkin.settings import ModelSettings
+from basketkin.sources.outputs import OutputFolder
+from basketkin.sources.scratch import scratch_scope
 
 
 def total_counts(
@@ -45,6 +48,26 @@ def product_presence(
     return counts.product_presence(Retailer(spark, data_dir, settings).purchases)
 
 
+def shared_presence(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Store where and when each product sold as bitmaps, and read off what each pair shares.
+
+    `numbers` and `bitmaps` answer that for any two products; the rows returned are the pairs with
+    a common customer.
+    """
+    retailer = Retailer(spark, data_dir, settings)
+    folder, lines = OutputFolder(spark, retailer.output(output)), retailer.purchases
+    with scratch_scope():
+        made = Presence.of(lines)
+        folder.write({"numbers": made.numbers, "bitmaps": made.bitmaps})
+    stored = Presence(folder.read("numbers"), folder.read("bitmaps"))
+    return stored.with_shared(counts.pair_counts(lines, [counts.CUSTOMERS_BOTH]))
+
+
 def basket_pair_counts(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:

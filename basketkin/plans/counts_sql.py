@@ -17,19 +17,21 @@ CATALOG_PRODUCT_COUNTS = f"""
            count(DISTINCT week_id) AS week_count, count(DISTINCT store_id) AS store_count
     FROM product_dim d FULL JOIN ({LINES}) USING (product_id) GROUP BY 1"""
 
-CUSTOMER_PROFILES = counts_of(
-    LINES,
-    """
+PROFILES = """
     SELECT customer_id, s.baskets AS n_baskets,
            list({'product_id': product_id, 'n_baskets': b.baskets} ORDER BY product_id) AS products
-    FROM bought b JOIN shoppers s USING (customer_id) GROUP BY 1, 2""",
-)
+    FROM bought b JOIN shoppers s USING (customer_id) GROUP BY 1, 2"""
+CUSTOMER_PROFILES = counts_of(LINES, PROFILES)
 
 PRODUCT_PRESENCE = f"""
     SELECT product_id, list(DISTINCT week_id ORDER BY week_id) AS weeks,
            list(DISTINCT store_id ORDER BY store_id) AS stores
     FROM ({LINES}) GROUP BY product_id"""
 
+SHARED_PRESENCE = counts_of(
+    LINES, "SELECT product_a, product_b, customers_both, stores_both, weeks_both FROM pairs"
+)
+
 BASKET_PAIR_COUNTS = f"""
     WITH lines AS (SELECT DISTINCT customer_id, basket_id, product_id FROM ({LINES}))
     SELECT a.product_id AS product_a, b.product_id AS product_b,

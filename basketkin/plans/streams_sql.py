@@ -1,5 +1,6 @@
 """The final tables of `streams` in DuckDB SQL."""
 
+from basketkin.plans.counts_sql import PROFILES
 from basketkin.plans.inputs_sql import DATED, EXTRACT_LINES, YEAR_LISTS, counts_of
 
 STREAM_LOAD_PURCHASE_FILES = f"""
@@ -7,10 +8,10 @@ STREAM_LOAD_PURCHASE_FILES = f"""
            store_id, product_id, customer_id, basket_id, week_id
     FROM ({EXTRACT_LINES}) WHERE line_no <> 1"""
 
-STREAM_PAIR_COUNTS = counts_of(
-    f"SELECT * FROM ({EXTRACT_LINES}) WHERE line_no <> 1 AND good",
-    "SELECT * EXCLUDE (model_id) FROM pairs",
-)
+_GOOD_LINES = f"SELECT * FROM ({EXTRACT_LINES}) WHERE line_no <> 1 AND good"
+STREAM_PAIR_COUNTS = counts_of(_GOOD_LINES, "SELECT * EXCLUDE (model_id) FROM pairs")
+
+STREAM_CUSTOMER_PROFILES = counts_of(_GOOD_LINES, PROFILES)
 
 STREAM_BASKET_ASSEMBLY = f"""
     SELECT basket_id, max(customer_id) AS customer_id, max(store_id) AS store_id,

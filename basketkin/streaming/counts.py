@@ -2,10 +2,10 @@
 
 Counts do not add up over time: one new line can bring a customer's whole history into a pair.
 They do add up over baskets and customers. So those are stored, and a batch changes each count by
-what the ones it touches add now, less what they added before. Weeks and stores are kept as lists
+what the ones it touches add now, less what they added before. Weeks and stores are kept as bitmaps
 per product and intersected on reading, so only pairs with a common customer are ever stored.
 
-The tables are bucketed by customer or product, and a batch reads only the buckets that it touches.
+A batch looks up only baskets and customers, and writes only what it adds to each table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketkin.concurrency import for_each_table
+from basketkin.operators import presence
 from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import (
     BASKETS_ANY,
@@ -29,83 +30,92 @@ from basketkin.operators.counts import (
     holder_totals,
     holders_per_product,
 )
-from basketkin.operators.relational import join_both_sides, union_all
-from basketkin.sources.outputs import OutputFolder, Update, hash_buckets
+from basketkin.operators.relational import union_all
+from basketkin.sources.outputs import OutputFolder, Update
 from basketkin.sources.scratch import materialize
-from basketkin.streaming.increments import add_counts, grow_sets, stored_near
+from basketkin.streaming.live import SUM, LiveTable
 from basketkin.streaming.sinks import updating
 
-_COUNT_KEYS = {"totals": (), "products": ("product_id",), "pairs": PAIR}
-_TALLIES = (CUSTOMERS_BOTH, BASKETS_ANY, BASKETS_EACH, BASKETS_BOTH)
+_COUNTS = (
+    LiveTable("totals", (), SUM),
+    LiveTable("products", ("product_id",), SUM),
+    LiveTable("pairs", PAIR, SUM),
+)
+_BASKETS = LiveTable("baskets", ("customer_id", "basket_id"), "flatten(collect_list({}))")
+_TALLIES = LiveTable("tallies", ("customer_id", "product_id"), SUM)
+_PRESENCE = LiveTable("presence", ("product_id", "word"), "bit_or({})")
+TABLES = (*_COUNTS, _BASKETS, _TALLIES, _PRESENCE)
+
+_PAIR_TALLIES = (CUSTOMERS_BOTH, BASKETS_ANY, BASKETS_EACH, BASKETS_BOTH)
 _BEFORE, _NOW = -1, 1
 
 
-def keep_counts(lines: DataFrame, output: str, buckets: int = 16) -> DataStreamWriter:
-    """Keep the counts of a stream of purchase lines. Choose `buckets` by the expected history."""
-    return updating(lines, output, lambda batch, update, _: add_lines(batch, update, buckets))
+def keep_counts(lines: DataFrame, output: str) -> DataStreamWriter:
+    """Keep the counts of a stream of purchase lines."""
+    return updating(lines, output, add_lines, TABLES)
 
 
 def live_counts(spark: SparkSession, output: str) -> CountModel:
     """The counts as of the last finished batch, ready to be scored."""
-    totals, products, pairs = map(OutputFolder(spark, output).read, _COUNT_KEYS)
-    shared = [
-        F.size(F.array_intersect(f"{name}_a", f"{name}_b")).cast("long").alias(f"{name}_both")
-        for name in ("stores", "weeks")
-    ]
-
-    def with_sizes(table: DataFrame, weeks: str, stores: str) -> DataFrame:
-        sizes = {weeks: F.size("weeks").cast("long"), stores: F.size("stores").cast("long")}
-        return table.withColumns(sizes).drop("weeks", "stores")
-
-    return CountModel(
-        with_sizes(totals, "total_weeks", "total_stores"),
-        with_sizes(products, "week_count", "store_count"),
-        join_both_sides(pairs, products, ["weeks", "stores"]).select(*pairs.columns, *shared),
-    )
+    folder = OutputFolder(spark, output)
+    bitmaps = materialize(presence.pack_words(_PRESENCE.read(folder)))
+    counts = CountModel(*(table.read(folder) for table in _COUNTS))
+    return presence.Presence(folder.read("numbers"), bitmaps).complete(counts)
 
 
-def add_lines(lines: DataFrame, update: Update, buckets: int = 16) -> None:
-    """Bring the stored baskets, profiles and counts up to date with more lines, new or repeated."""
-    by_customer = hash_buckets("customer_id", buckets)
-    grown = grow_sets(update, "baskets", basket_items(lines), by_customer)
-    baskets = [
-        grown.selectExpr(f"{sign} AS sign", "'basket' AS kind", f"{state} AS products").dropna()
-        for sign, state in ((_BEFORE, "before"), (_NOW, "products"))
-    ]
-    holders = union_all([customer_holders(_grow_profiles(update, grown, by_customer)), *baskets])
-    signed = CountModel(
+def add_lines(lines: DataFrame, update: Update, batch: int) -> None:
+    """Add to all tables what a numbered batch of lines, new or repeated, changes."""
+    folder = update.folder
+    grown = _grown_baskets(folder, basket_items(lines))
+    # As in `customer_profile`, a null product stands for the basket itself.
+    entries = F.when(F.isnull("before"), F.concat("gained", F.array(F.lit(None))))
+    gains = grown.select("customer_id", F.explode(entries.otherwise(F.col("gained"))))
+    gains = gains.groupBy(gains.columns).count().toDF(*_TALLIES.key, "n_baskets")
+    seen = materialize(presence.sightings(lines))
+    known = folder.read("numbers") if "numbers" in folder.tables else None
+    numbers = materialize(presence.number_places(seen, known))
+    changes = {
+        **_net_counts(materialize(_signed_holders(folder, grown, gains))),
+        _BASKETS.name: grown.select(*_BASKETS.key, F.col("gained").alias("products")),
+        _TALLIES.name: gains,
+        _PRESENCE.name: presence.presence_words(seen, numbers),
+    }
+    tables = {table.name: table for table in TABLES}
+    for_each_table(changes, lambda name, rows: tables[name].add(update, rows, batch))
+    update.replace("numbers", numbers)
+
+
+def _grown_baskets(folder: OutputFolder, arrivals: DataFrame) -> DataFrame:
+    """The baskets that `gained` products, with what they held `before`; null for a new basket."""
+    key, stored = list(_BASKETS.key), arrivals.limit(0)
+    if _BASKETS.exists(folder):
+        stored = _BASKETS.look_up(folder, arrivals.select(key))
+    both = arrivals.join(stored.withColumnRenamed("products", "before"), key, "left")
+    gained = F.coalesce(F.array_except("products", "before"), "products").alias("gained")
+    return materialize(both.select(*key, "before", gained).where(F.size("gained") > 0))
+
+
+def _signed_holders(folder: OutputFolder, grown: DataFrame, gains: DataFrame) -> DataFrame:
+    """The grown baskets and their customers, as they were and as they are now."""
+    history = gains.limit(0)
+    if _TALLIES.exists(folder):
+        history = _TALLIES.look_up(folder, grown.select("customer_id").distinct())
+    states = history.withColumn("sign", F.explode(F.lit([_BEFORE, _NOW])))
+    profiles = gather_profiles(union_all([states, gains.withColumn("sign", F.lit(_NOW))]), ["sign"])
+    versions = f"stack(2, {_BEFORE}, before, {_NOW}, coalesce(before || gained, gained))"
+    baskets = grown.selectExpr("'basket' AS kind", f"{versions} AS (sign, products)").dropna()
+    return union_all([customer_holders(profiles), baskets])
+
+
+def _net_counts(holders: DataFrame) -> dict[str, DataFrame]:
+    signed = (
         holder_totals(holders, ["sign"]).drop("total_weeks", "total_stores"),
         holders_per_product(holders, ["sign"]).drop("week_count", "store_count"),
-        cooccurrence(holders, _TALLIES, ["sign"]),
+        cooccurrence(holders, _PAIR_TALLIES, ["sign"]),
     )
-    presence = [F.collect_set(f"{name}_id").alias(f"{name}s") for name in ("week", "store")]
-
-    def add_net_change(name: str, table: DataFrame) -> None:
-        key = _COUNT_KEYS[name]
-        counts = [column for column in table.columns if column not in ("sign", *key)]
-        changes = table.select(*key, *[(F.col("sign") * F.col(n)).alias(n) for n in counts])
-        if name != "pairs":
-            changes = union_all([changes, lines.groupBy(*key).agg(*presence)])
-        add_counts(update, name, changes, key, hash_buckets(key[0], buckets) if key else None)
 
-    for_each_table(signed.tables(), add_net_change)
+    def net(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        counts = [name for name in rows.columns if name not in ("sign", *key)]
+        return rows.groupBy(*key).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in counts))
 
-
-def _grow_profiles(update: Update, baskets: DataFrame, bucket_by: str) -> DataFrame:
-    """The signed old and new profiles of the grown baskets' customers; stores the new ones."""
-    # As in `customer_profile`, a null product stands for the basket itself.
-    whole_basket = F.concat("products", F.array(F.lit(None)))
-    entries = F.coalesce(F.array_except("products", "before"), whole_basket)
-    gains = baskets.select(
-        "customer_id", F.explode(entries).alias("product_id"), F.lit(1).alias("n_baskets")
-    )
-    earlier = stored_near(update, "profiles", gather_profiles(gains)).join(
-        baskets.select("customer_id").distinct(), "customer_id"
-    )
-    total = F.struct(F.lit(None).alias("product_id"), "n_baskets")
-    history = earlier.select("customer_id", F.inline(F.concat("products", F.array(total))))
-    states = ((_BEFORE, earlier), (_NOW, gather_profiles(union_all([gains, history]))))
-    profiles = materialize(union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in states))
-    current = profiles.where(F.col("sign") == _NOW).drop("sign")
-    update.upsert("profiles", current, ["customer_id"], bucket_by=bucket_by)
-    return profiles
+    return {table.name: net(rows, table.key) for table, rows in zip(_COUNTS, signed)}
