@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -68,13 +69,66 @@ def principal_coordinates(scores: DataFrame, dims: int = 10, seed: int = 0) -> D
     joins of the scored pairs with one short vector per product. Only square matrices of that
     vector's length leave the cluster. `scores` holds one model in both directions.
     """
+    closeness = materialize(_closeness(scores))
     width = dims + EXTRA_DIRECTIONS
-    closeness = materialize(
-        scores.where(F.col("similarity_index") >= 0).select(
-            "product_a", F.col("product_b").alias("product_id"), (1 - distance()).alias("weight")
-        )
+    _, points = _subspace(closeness, closeness.select("product_id").distinct(), width, seed)
+    mean, _, axes = _spectrum(points, width, centre=True)
+    return points.select("product_id", _project(mean, axes[:, :dims]).alias("coords"))
+
+
+@dataclass(frozen=True)
+class ProductSpace:
+    """Principal directions among the distances to some landmark products.
+
+    `axes` has a row per landmark: its `product_id`, the `mean` of the landmarks' distances to it,
+    and its part in each of the `dims` `directions`.
+    """
+
+    axes: DataFrame
+    dims: int
+
+    def place(self, scores: DataFrame, products: DataFrame) -> DataFrame:
+        """The `coords` of any products, each from its own distances to the landmarks alone.
+
+        This is the Nystrom extension. A product without any score lies at distance 1 from them
+        all, and every score moves it from there, so only the scored pairs are joined.
+        """
+        parts = (f"zeroifnull(sum((1 - mean) * directions[{n}]))" for n in range(self.dims))
+        remote = self.axes.selectExpr(*parts).first()
+        products = products.select("product_id")
+        own = _closeness(scores).join(products.toDF("product_a"), "product_a", "semi")
+        vectors = self.axes.select("product_id", F.col("directions").alias("vector"))
+        pulls = products.join(_multiply(own, vectors, self.dims), "product_id", "left")
+        coords = (value - F.zeroifnull(F.get("vector", n)) for n, value in enumerate(remote))
+        return pulls.select("product_id", F.array(*coords).alias("coords"))
+
+
+def fit_space(
+    scores: DataFrame, products: DataFrame, dims: int = 10, seed: int = 0
+) -> ProductSpace:
+    """The space of `principal_coordinates` for some distinct products, which are its landmarks."""
+    products, width = products.select("product_id"), dims + EXTRA_DIRECTIONS
+    closeness = _closeness(scores).join(products.toDF("product_a"), "product_a", "semi")
+    closeness = materialize(closeness.join(products, "product_id", "semi"))
+    directions, points = _subspace(closeness, products, width, seed)
+    _, _, axes = _spectrum(points, width, centre=True)
+    near = closeness.groupBy("product_id").agg(F.sum("weight").alias("near"))
+    mean = 1 - (1 + F.zeroifnull("near")) / max(points.count(), 1)
+    turned = _project(np.zeros(width), axes[:, :dims]).alias("directions")
+    rows = directions.join(near, "product_id", "left")
+    return ProductSpace(materialize(rows.select("product_id", mean.alias("mean"), turned)), dims)
+
+
+def _closeness(scores: DataFrame) -> DataFrame:
+    return scores.where(F.col("similarity_index") >= 0).select(
+        "product_a", F.col("product_b").alias("product_id"), (1 - distance()).alias("weight")
     )
-    products = closeness.select("product_id").distinct()
+
+
+def _subspace(
+    closeness: DataFrame, products: DataFrame, width: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Orthonormal directions that nearly span the leading components, and the points along them."""
     noise = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
         lambda axis: uniform(F.col("product_id"), seed * width + axis) - 0.5,
@@ -84,10 +138,9 @@ def principal_coordinates(scores: DataFrame, dims: int = 10, seed: int = 0) -> D
     for _ in range(REFINEMENTS):
         with refinements.step():
             directions = _multiply(closeness, _orthonormal(points, width, centre=True), width)
-            directions = _orthonormal(materialize(directions), width, centre=False)
+            directions = _orthonormal(refinements.keep(directions), width, centre=False)
             points = refinements.keep(_multiply(closeness, directions, width))
-    mean, _, axes = _spectrum(points, width, centre=True)
-    return points.select("product_id", _project(mean, axes[:, :dims]).alias("coords"))
+    return directions, points
 
 
 def _multiply(closeness: DataFrame, vectors: DataFrame, width: int) -> DataFrame:

@@ -87,6 +87,11 @@ class Retailer(Warehouse):
         """The year's three count tables, from one pass over the till lines."""
         return count_baskets(self.gathered.within(self.window), min_customers)
 
+    def latest_pairs(self) -> DataFrame:
+        """Every scored pair of the latest complete year, once."""
+        latest = self.gathered.within(self.gathered.span.closing(weeks=self.settings.weeks))
+        return score_pairs(count_baskets(latest), self.settings.limits)
+
     def year_pairs(self) -> DataFrame:
         """Every scored pair of the year, once."""
         return score_pairs(self.year_counts(), self.settings.limits)

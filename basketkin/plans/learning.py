@@ -11,6 +11,8 @@ from basketkin.functions.indexes import TOO_THIN
 from basketkin.learning.categories import category_accuracy, infer_categories
 from basketkin.learning.completion import fit_similarity
 from basketkin.learning.hierarchy import nested_groups
+from basketkin.learning.lineage import republish_hierarchy
+from basketkin.learning.placement import place_products, publish_space
 from basketkin.learning.space import distance_matrix, principal_coordinates
 from basketkin.operators.counts import PAIR
 from basketkin.operators.scoring import mirror_pairs
@@ -50,6 +52,56 @@ def product_hierarchy(
         return folder.save("hierarchy", nested_groups(coordinates))
 
 
+def refresh_product_hierarchy(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    keep_published: bool = False,
+) -> DataFrame:
+    """Learn the hierarchy again on the latest year, keeping its group numbers wherever possible.
+
+    The first year's hierarchy is published first, unless `keep_published` says to start from the
+    one that `output` holds. Stores `hierarchy`, `splits_and_merges` and the `moves` it returns.
+    """
+    retailer = Retailer(spark, data_dir, settings)
+    output = retailer.output(output)
+
+    def learn(pairs: DataFrame) -> DataFrame:
+        return nested_groups(principal_coordinates(mirror_pairs(pairs)))
+
+    with scratch_scope():
+        if not keep_published:
+            OutputFolder(spark, output).save("hierarchy", learn(retailer.year_pairs()))
+        return republish_hierarchy(learn(retailer.latest_pairs()), output)
+
+
+def place_new_products(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dims: int = 10,
+    margin_weeks: int = 8,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Store the space of the established products, and place the newly launched ones in it.
+
+    A product is new if it first sold at least `margin_weeks` into the year.
+    """
+    retailer = Retailer(spark, data_dir, settings)
+    output = retailer.output(output)
+    with scratch_scope():
+        scored = retailer.year_pairs().where(F.col("similarity_index") >= 0)
+        scores = materialize(mirror_pairs(scored, measures=["similarity_index"]))
+        is_new = F.min("week_id") - F.lit(retailer.window.start) >= margin_weeks
+        products = retailer.purchases.groupBy("product_id").agg(is_new.alias("is_new"))
+        placeable = scores.select(F.col("product_a").alias("product_id")).distinct()
+        products = materialize(products.join(placeable, "product_id"))
+        publish_space(scores, products.where(~F.col("is_new")), output, dims)
+        place_products(scores, products.where("is_new"), output)
+    return OutputFolder(spark, output).read("coordinates")
+
+
 def infer_product_category(
     spark: SparkSession,
     data_dir: str,

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketkin.operators.counts import CountModel, count_baskets
+from basketkin.operators.counts import CountModel
 from basketkin.operators.prepare import LATE_AFTER_DAYS, attach_load_delay, attach_week, scan_sales
-from basketkin.operators.scoring import score_model, score_pairs
+from basketkin.operators.scoring import score_model
 from basketkin.plans.inputs import Retailer
 from basketkin.settings import ModelSettings, ModelTag
 from basketkin.sources.models import load_counts, replace_model, save_counts
@@ -88,7 +88,7 @@ def refresh_scores_latest_year(
     """
     retailer = Retailer(spark, data_dir, settings)
     output = retailer.output(output)
-    latest = retailer.gathered.within(retailer.gathered.span.closing(weeks=settings.weeks))
+    latest = retailer.latest_pairs()
     with scratch_scope():
         publish_scores(score_model(retailer.year_counts(), settings.limits), output)
-    return refresh_scores(score_pairs(count_baskets(latest), settings.limits), output)
+    return refresh_scores(latest, output)
