@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketkin.functions.relations import is_substitute, switching_weight
+from basketkin.graph.slots import assign_slots
 from basketkin.operators import prices
 from basketkin.operators.prepare import filter_week_window
 from basketkin.operators.promotions import price_cut_effects, price_cut_revenue, role_outside_links
 from basketkin.plans.inputs import Retailer
-from basketkin.settings import ModelSettings
+from basketkin.settings import Cutoffs, ModelSettings
 from basketkin.sources.scratch import materialize
 
 
@@ -100,3 +102,11 @@ def price_rise_impact(
     own = prices.own_elasticities(weekly, min_weeks)
     cross = prices.cross_elasticities(weekly, scores, min_weeks, settings.cutoffs)
     return prices.price_rise_effects(own, cross, _revenue(retailer), rise)
+
+
+def plan_promotion_slots(
+    spark: SparkSession, data_dir: str, slots: int = 4, cutoffs: Cutoffs = Cutoffs()
+) -> DataFrame:
+    """Spread products over a promotion cycle so that strong substitutes seldom share a slot."""
+    scores = Retailer(spark, data_dir).stored_scores().where(is_substitute(cutoffs))
+    return assign_slots(scores.withColumn("weight", switching_weight(cutoffs)), slots)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketkin.graph.assortment import choose_range
 from basketkin.operators import ranging, switching
 from basketkin.operators.counts import BY_MODEL
 from basketkin.operators.launches import buyer_sources
@@ -65,6 +66,14 @@ def core_range_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranging.core_range(retailer.stored_counts().products, retailer.stored_scores())
 
 
+def choose_range_by_demand(
+    spark: SparkSession, data_dir: str, keep: float = 0.5, cutoffs: Cutoffs = Cutoffs()
+) -> DataFrame:
+    """With room for only part of each range, keep the products that retain the most demand."""
+    products = Retailer(spark, data_dir).stored_counts().products
+    return choose_range(products, switching_shares(spark, data_dir, cutoffs), keep)
+
+
 def launch_buyer_sources(
     spark: SparkSession,
     data_dir: str,
