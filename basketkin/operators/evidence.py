@@ -17,14 +17,16 @@ from basketkin.operators.counts import (
     PAIR,
     STORES_BOTH,
     basket_items,
+    customer_holders,
     customer_profile,
     product_sets,
 )
 from basketkin.operators.reach import Reach, product_reach
-from basketkin.operators.relational import join_both_sides, union_all
+from basketkin.operators.relational import join_both_sides, shuffle_partitions, union_all
 from basketkin.sources.scratch import materialize
 
 MAX_CUSTOMER_MEETINGS = 1_000_000
+PRODUCTS_PER_STRIP = 256
 
 
 def bought_together(lines: DataFrame, max_meetings: int = MAX_CUSTOMER_MEETINGS) -> DataFrame:
@@ -55,31 +57,39 @@ def bought_together(lines: DataFrame, max_meetings: int = MAX_CUSTOMER_MEETINGS)
     )
 
 
-def _holders_of(
-    pairs: DataFrame, items: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()
-) -> DataFrame:
-    def side(name: str) -> DataFrame:
-        renamed = {"product_id": f"product_{name}", **{m: f"{m}_{name}" for m in measures}}
-        return items.withColumnsRenamed(renamed)
+def _pairs_held(holders: DataFrame, keys: Sequence[str], pairs: DataFrame, strip: int) -> DataFrame:
+    """Each row of `holders` once for each of the given pairs that is among its `products`.
 
-    wanted = materialize(pairs.select(*PAIR).distinct())
-    return wanted.join(side("a"), "product_a").join(side("b"), [*keys, "product_b"])
+    A product meets its list of partners in one row, and only those that the holder has too become
+    rows. A holder of more than a `strip` of products is first dealt out to several tasks.
+    """
+    partners = pairs.groupBy("product_a").agg(F.collect_set("product_b").alias("partners"))
+    holders, size = materialize(holders), F.size("products")
+    starts = F.explode(F.sequence(F.lit(1), size, F.lit(strip)))
+    large = holders.where(size > strip).withColumn("start", starts)
+    large = large.repartition(shuffle_partitions(holders), *keys, "start")
+    strips = holders.where(size <= strip).withColumn("start", F.lit(1)).unionByName(large)
+    return (
+        strips.withColumn("product_a", F.explode(F.slice("products", "start", strip)))
+        .join(materialize(partners), "product_a")
+        .withColumn("product_b", F.explode(F.array_intersect("partners", "products")))
+    )
 
 
-def basket_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def basket_pairs(lines: DataFrame, pairs: DataFrame, strip: int = PRODUCTS_PER_STRIP) -> DataFrame:
     """For each of the given pairs, every basket that holds both products."""
     keys = HOLDER_KEYS["basket"]
-    items = materialize(lines.select(*keys, "product_id").distinct())
-    return _holders_of(pairs, items, keys).select(*keys, *PAIR)
+    return _pairs_held(basket_items(lines), keys, pairs, strip).select(*keys, *PAIR)
 
 
-def customer_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def customer_pairs(
+    lines: DataFrame, pairs: DataFrame, strip: int = PRODUCTS_PER_STRIP
+) -> DataFrame:
     """For each of the given pairs, every customer of both, with their share of its counts."""
-    profiles = customer_profile(basket_items(lines)).withColumnRenamed("n_baskets", "baskets_any")
-    keys = ["customer_id", "baskets_any"]
-    items = materialize(profiles.select(*keys, F.inline("products").alias("product_id", "baskets")))
-    shared = _holders_of(pairs, items, keys, ["baskets"])
-    return shared.select("customer_id", *PAIR, "baskets_any", "baskets_a", "baskets_b")
+    customers = customer_holders(customer_profile(basket_items(lines))).drop("kind")
+    each = "element_at(weights, INT(array_position(products, product_{0}))) AS baskets_{0}"
+    held = _pairs_held(customers, HOLDER_KEYS["customer"], pairs, strip)
+    return held.selectExpr("customer_id", *PAIR, "weight AS baskets_any", *map(each.format, "ab"))
 
 
 def _strangers(lines: DataFrame, reach: Reach, products: DataFrame) -> DataFrame:

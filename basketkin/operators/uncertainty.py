@@ -14,6 +14,8 @@ the smaller spread that remains when both products' own counts are known.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +30,14 @@ from basketkin.operators.counts import (
     BASKETS_EACH,
     CUSTOMERS_BOTH,
     PAIR,
-    count_holders,
+    CountModel,
+    holder_totals,
     holders_per_product,
     purchase_holders,
 )
+from basketkin.operators.presence import Presence
 from basketkin.operators.relational import join_both_sides
-from basketkin.operators.scoring import INDEXES, score_pairs
+from basketkin.operators.scoring import INDEXES, enrich_pairs, with_indexes
 from basketkin.settings import Cutoffs, Limits
 from basketkin.sources.scratch import materialize
 
@@ -56,9 +60,14 @@ def index_intervals(
     """
     if groups < 5:
         raise ValueError("An interval needs at least five groups of customers.")
-    holders = materialize(purchase_holders(lines))
-    pairs = score_pairs(count_holders(holders), limits).select(
+    holders = purchase_holders(lines, kinds=("customer", "basket"))
+    group = bucket(F.col("customer_id"), groups, seed).cast("int")
+    grouped = materialize(holders.withColumn("group", group))
+    model = Presence.of(lines).complete(_count_by_group(grouped))
+    model = replace(model, products=materialize(model.products))
+    pairs = with_indexes(enrich_pairs(model, limits.week_offset, ["shares"]), limits).select(
         *PAIR,
+        "shares",
         *_COUNTS,
         *INDEXES,
         indexes.corrected_customers().as_double().alias("customers_expected"),
@@ -66,9 +75,6 @@ def index_intervals(
         _spread_given("customer_count", "total_customers").alias("customers_spread"),
         _spread_given("baskets", "baskets_any").alias("baskets_spread"),
     )
-    grouped = holders.where(F.col("customer_id").isNotNull()).withColumn(
-        "group", bucket(F.col("customer_id"), groups, seed).cast("int")
-    )
     probability = (1 + confidence) / 2
     return _with_variances(pairs, grouped, groups).select(
         *PAIR,
@@ -78,6 +84,18 @@ def index_intervals(
     )
 
 
+def _count_by_group(grouped: DataFrame) -> CountModel:
+    """The counts of customers and baskets. Each pair's are the sums of its groups' `shares`."""
+    sums = [F.sum(count).alias(count) for count in _COUNTS]
+    shares = F.sort_array(F.collect_list(F.struct("group", *_COUNTS))).alias("shares")
+    by_pair = cooccurrence(grouped, _RESAMPLED, ["group"]).repartition(*PAIR).groupBy(*PAIR)
+    return CountModel(
+        holder_totals(grouped).drop("total_weeks", "total_stores"),
+        holders_per_product(grouped).drop("week_count", "store_count"),
+        by_pair.agg(*sums, shares),
+    )
+
+
 def _spread_given(count: str, total: str) -> Column:
     """The spread of a common count, relative to Poisson's, if both products' `count` is fixed."""
     without_a, without_b = (1 - F.col(f"{count}_{side}") / F.col(total) for side in "ab")
@@ -120,33 +138,34 @@ def _with_variances(pairs: DataFrame, grouped: DataFrame, groups: int) -> DataFr
     only by the products' `lifts`. So only the other groups need a row, as a correction to that.
     """
 
-    def left(count: str) -> Column:
-        return 1 - F.try_divide(f"own_{count}", count)
+    def left(share: Column, count: str) -> Column:
+        return 1 - F.try_divide(share[count], count)
 
     def lift(group: Column | int) -> Column:
         return F.get("lifts_a", group) * F.get("lifts_b", group)
 
     def deviation(factor: Column) -> Column:
-        return (factor - 1) * (factor - 1) * ((groups - 1) / groups)
+        return F.pow(factor - 1, 2) * ((groups - 1) / groups)
+
+    def similarity(share: Column) -> Column:
+        own_lift = lift(share["group"])
+        return deviation(own_lift * F.sqrt(left(share, "customers_both"))) - deviation(own_lift)
+
+    def role(share: Column) -> Column:
+        both, every, a, b = (left(share, f"baskets_{name}") for name in ("both", "any", "a", "b"))
+        return deviation(F.sqrt(F.try_divide(both * every, a * b)))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        """The sum over the shares that have a term; null if none has."""
+        terms, nothing = F.transform("shares", term), F.lit(None).cast("double")
+        return F.aggregate(terms, nothing, lambda a, b: F.coalesce(a + b, a, b))
 
     lifts = _product_lifts(grouped.where(F.col("kind") == "customer"), groups)
-    shares = cooccurrence(grouped, _RESAMPLED, ["group"])
-    shares = shares.withColumnsRenamed({count: f"own_{count}" for count in _COUNTS})
-    own_lift = lift(F.col("group"))
-    similarity = deviation(own_lift * F.sqrt(left("customers_both"))) - deviation(own_lift)
-    role = F.try_divide(
-        left("baskets_both") * left("baskets_any"), left("baskets_a") * left("baskets_b")
-    )
-    resampled = (
-        join_both_sides(pairs.join(shares, list(PAIR)), lifts, ["lifts"])
-        .groupBy(*pairs.columns)
-        .agg(
-            F.sum(similarity).alias("correction"),
-            F.sum(deviation(F.sqrt(role))).alias("role_variance"),
-        )
-    )
+    sums = F.struct(total(similarity).alias("correction"), total(role).alias("role_variance"))
+    # A one-row generator keeps these loops, which Spark interprets, out of the formulas after it.
+    resampled = join_both_sides(pairs, lifts, ["lifts"]).select("*", F.inline(F.array(sums)))
     variance = F.col("correction") + sum(deviation(lift(group)) for group in range(groups))
-    return join_both_sides(resampled, lifts, ["lifts"]).withColumn("similarity_variance", variance)
+    return resampled.withColumn("similarity_variance", variance)
 
 
 def _product_lifts(customers: DataFrame, groups: int) -> DataFrame:

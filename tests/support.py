@@ -64,6 +64,21 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def most_rows(frame: DataFrame) -> int:
+    """The most rows that any step of a collected frame's plan put out."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        rows, inputs = step.metrics().get("numOutputRows"), step.children()
+        own = rows.get().value() if rows.isDefined() else 0
+        return max([own, *(below(inputs.apply(n)) for n in range(inputs.size()))])
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -9,7 +9,7 @@ from basketkin import count_model
 from basketkin.operators import counts, evidence
 from basketkin.operators.tiling import MAX_TASK_ITEMS, MAX_TILE_SLOTS, Tiling, Workload
 from tests import naive
-from tests.support import LINE_SCHEMA, rows_of, table
+from tests.support import LINE_SCHEMA, most_rows, rows_of, table
 
 HAND_LINES = [
     (1, 1, 1, 1, 1),
@@ -102,17 +102,26 @@ def test_customers_count_once_whether_or_not_they_are_split(spark, max_meetings)
     assert rows_of(found) == expected
 
 
-def test_the_evidence_for_a_pair_adds_up_to_its_counts(spark):
+@pytest.mark.parametrize("strip", [256, 3])
+def test_the_evidence_for_a_pair_adds_up_to_its_counts(spark, strip):
     rows = naive.random_lines(seed=4)
     lines, chosen = table(spark, rows, LINE_SCHEMA), naive.pairs(rows)[::7]
     pairs = table(spark, [pair[:2] for pair in chosen * 2], "product_a long, product_b long")
-    customers = evidence.customer_pairs(lines, pairs).groupBy("product_a", "product_b")
+    customers = evidence.customer_pairs(lines, pairs, strip).groupBy("product_a", "product_b")
     sums = customers.sum("baskets_any", "baskets_a", "baskets_b")
     assert rows_of(sums) == [(*pair[:2], *pair[3:6]) for pair in chosen]
-    baskets = Counter(rows_of(evidence.basket_pairs(lines, pairs), "product_a", "product_b"))
+    baskets = Counter(rows_of(evidence.basket_pairs(lines, pairs, strip), "product_a", "product_b"))
     assert baskets == Counter({pair[:2]: pair[6] for pair in chosen})
 
 
+@pytest.mark.parametrize("find", [evidence.basket_pairs, evidence.customer_pairs])
+def test_a_popular_product_with_many_partners_does_not_multiply_rows(spark, find):
+    lines = [(1, product, key, key, 1) for key in range(1, 1001) for product in (0, key)]
+    pairs = table(spark, [(0, key) for key in range(1, 1001)], "product_a long, product_b long")
+    found = find(table(spark, lines, LINE_SCHEMA), pairs)
+    assert 1000 == len(found.collect()) <= most_rows(found) <= len(lines)
+
+
 def test_absent_pairs_need_strictly_more_expected_customers_than_the_limit(spark):
     # Products 1 and 2 have ten buyers each and none in common: five of twenty were expected.
     lines = table(spark, [(1, 1 + c // 10, c, c, 1) for c in range(20)], LINE_SCHEMA)
