@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from basketkin.llm.kernels.markup import HEADINGS, Block, read_page
+from basketkin.llm.kernels.markup import HEADINGS, Block, Element, read_page
 from basketkin.llm.kernels.text import bounds_of, values_of
 
 # A stream holds a short hash of each token. Two runs are equal only if all their hashes are.
 TOKEN = np.dtype("<u2")
 _BLOCK = np.dtype([("slot", "<i8"), ("passage", "<i8"), ("start", "<i4"), ("end", "<i4")])
+# Elements whose text is prose even if it is one link, and those that a comment is built from.
+_CELLS = frozenset({"td", "th"})
+_PROSE = HEADINGS | _CELLS | frozenset("blockquote caption dd dt figcaption p pre".split())
+_PLAIN = frozenset({"div", "p"})
+_COMMENTS_TITLE = re.compile(r"(?i)[\d\W]*(?:reader |user )?(?:comments?|replies)[\d\W]*")
 
 
 @dataclass(frozen=True)
@@ -27,7 +34,9 @@ class RepeatRules:
     is boilerplate if it occurs on `min_pages` pages and repeats cover `slot_share` of its words, as
     with rotating adverts. Articles quote each other too, so elsewhere a block is boilerplate only
     if it is on `min_quoting_pages` pages and on `page_share` of the host's pages, or fills its slot
-    on that many pages and on `page_share` of those that have the slot.
+    on that many pages and on `page_share` of those that have the slot. If that would take
+    all of a page's headings and `copy_share` of its text, the pages that it shares them with are
+    its own revisions, and count as one.
     """
 
     min_run: int = 8
@@ -35,6 +44,7 @@ class RepeatRules:
     slot_share: float = 0.7
     min_quoting_pages: int = 5
     page_share: float = 0.8
+    copy_share: float = 0.8
 
 
 def read_streams(
@@ -97,9 +107,21 @@ def main_text(
     unique_share = defaultdict(lambda: 1.0, {slot: 1 - share for slot, share in slots.items()})
     template = {each["part"] for each in findings if each["template"]}
     tokens, blocks = _candidates(html)
+    in_template, notices = {block for block in blocks if block.element.slot in template}, set()
     if everywhere := {each["part"] for each in findings} - slots.keys():
-        blocks = [block for block in blocks if _passage(tokens, block, rules) not in everywhere]
-    return _article(blocks, unique_share, template)
+        notices = {block for block in blocks if _passage(tokens, block, rules) in everywhere}
+    if _is_revision(blocks, in_template | notices, rules):
+        return main_text(html, (), rules)
+    if not (others := [block for block in blocks if block not in notices]):
+        return ""
+    body = _body(others, unique_share)
+    slot = body[0].element.slot
+    if body[0].element.article is None and slot in template and not unique_share[slot]:
+        return ""
+    headline = [b for b in others if b.element.tag == "h1" and b.number <= body[0].number][-1:]
+    repeats = notices | {block for block in in_template if block.element.slot != slot}
+    kept = _unique_runs(_article(blocks, headline, body), repeats.difference(headline))
+    return "\n".join(block.text for block in kept)
 
 
 def _passage(tokens: list[str], block: Block, rules: RepeatRules) -> int:
@@ -117,34 +139,58 @@ def _candidates(html: str) -> tuple[list[str], list[Block]]:
 
 
 def _is_menu_item(block: Block) -> bool:
-    is_prose = block.element.tag == "p" or block.element.tag in HEADINGS
-    return block.link_share > 0.7 and not is_prose
-
-
-def _article(blocks: list[Block], unique_share: dict[int, float], template: set[int]) -> str:
-    """The run of blocks around the page's body text, from its headline, less the template's."""
-    if not blocks:
-        return ""
-    body = _body(blocks, unique_share)
-    container = body[0].element.article
-    if container is None:
-        if body[0].element.slot in template and not unique_share[body[0].element.slot]:
-            return ""
-        container = body[0].element
-        while container.parent and (container.tag == "p" or container.end <= body[-1].number):
-            container = container.parent
-    headlines = [b.number for b in blocks if b.element.tag == "h1" and b.number <= body[0].number]
-    start = min([container.start, *headlines[-1:]])
-    return "\n".join(
-        block.text
-        for block in blocks
-        if start <= block.number < container.end
-        and (
-            block.element.slot not in template
-            or block.element.slot == body[0].element.slot
-            or block.number in headlines[-1:]
-        )
-    )
+    return block.link_share > 0.7 and block.element.tag not in _PROSE
+
+
+def _is_revision(blocks: list[Block], repeats: set[Block], rules: RepeatRules) -> bool:
+    headings = {block for block in blocks if block.element.tag in HEADINGS}
+    repeated, whole = (sum(len(block.text) for block in some) for some in (repeats, blocks))
+    return bool(headings) and headings <= repeats and repeated >= rules.copy_share * whole
+
+
+def _article(blocks: list[Block], headline: list[Block], body: list[Block]) -> list[Block]:
+    """The blocks from the headline to the end of the body's `article`, `main` or nearest box."""
+    around = [each for each in body[0].element.lineage() if each.holds(body[-1])]
+    declared = body[0].element.article or next((e for e in around if e.tag == "main"), None)
+    boxes = [each for each in around if each.tag not in ("p", "section")] or around
+    headed = (e for e in boxes if all(map(e.holds, headline)) and e.tag not in ("", "html", "body"))
+    container = declared or next(headed, boxes[0])
+    start = min([container.start, *(block.number for block in headline)])
+    inside = [block for block in blocks if start <= block.number < container.end]
+    kept, after = [block for block in inside if block.number <= body[-1].number], []
+    for block in inside[len(kept) :]:
+        if not after or after[-1][0].holds(body[-1]) or not after[-1][0].holds(block):
+            own = takewhile(lambda each: not each.holds(body[-1]), block.element.lineage())
+            after.append(([block.element, *own][-1], []))
+        after[-1][1].append(block)
+    # Where the page declares its article, one more box is not yet a sign of comments.
+    deepest = body[-1].element.depth + bool(declared) if len(body) > 1 else math.inf
+    return kept + [b for box, some in after if not _is_comments(box, some, deepest) for b in some]
+
+
+def _is_comments(box: Element, blocks: list[Block], deepest: float) -> bool:
+    """Whether a box after the body is titled as comments, or is only text in further boxes."""
+    if blocks[0].element.tag in HEADINGS:
+        return len(blocks) > 1 and bool(_COMMENTS_TITLE.fullmatch(blocks[0].text))
+    is_plain = box.tag == "div" and all(block.element.tag in _PLAIN for block in blocks)
+    return is_plain and any(block.element.depth > deepest for block in blocks)
+
+
+def _unique_runs(blocks: list[Block], repeats: set[Block]) -> list[Block]:
+    """The blocks that are no repeats, with the headings over them and the cells of their tables."""
+    tables = {_table_of(block) for block in blocks if block not in repeats} - {None}
+    kept = []
+    for block in reversed(blocks):
+        leads = block.element.tag in HEADINGS and kept and kept[-1].number == block.number + 1
+        is_label = leads and block.element.parent.holds(kept[-1])
+        if block not in repeats or is_label or _table_of(block) in tables:
+            kept.append(block)
+    return kept[::-1]
+
+
+def _table_of(block: Block) -> Element | None:
+    above = block.element.lineage() if block.element.tag in _CELLS else ()
+    return next((element for element in above if element.tag == "table"), None)
 
 
 def _body(blocks: list[Block], unique_share: dict[int, float]) -> list[Block]:
@@ -162,7 +208,7 @@ def _body(blocks: list[Block], unique_share: dict[int, float]) -> list[Block]:
     def weight(members: list[Block]) -> float:
         element = members[0].element
         prose = sum(len(block.text) * max(1 - block.link_share, 0.01) for block in members)
-        headed = box is not None and box.start <= members[0].number < box.end
+        headed = box is not None and box.holds(members[0])
         declared = (10 if element.article else 1) * (10 if headed else 1)
         heading = 0.01 if element.tag in HEADINGS else 1
         return prose * max(unique_share[element.slot], 0.01) * declared * heading

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -31,7 +32,8 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Elements, roles and words of class names by which a page declares what surrounds its article.
+# Elements, roles and class names by which a page declares what surrounds its article. A name counts
+# only if all its words are listed here: "share-buttons" does, and "share-price" does not.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
@@ -39,8 +41,15 @@ _SURROUNDING_WORDS = frozenset(
     notice pagination popup promo related replies share sharing social sponsor sponsored
     subscribe""".split()
 )
-# These words also name wrappers of the whole page, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("footer masthead menu nav sidebar widget".split())
+# These also name wrappers of the whole page.
+_LAYOUT_WORDS = frozenset("footer header masthead menu nav sidebar widget".split())
+# These say nothing by themselves.
+_FILLER_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container form icons inner item items
+    left link links list main outer page panel posts primary reader right secondary section signup
+    site slot stories thread top unit user wrap wrapper""".split()
+)
+_DECLARING_WORDS = _SURROUNDING_WORDS | _LAYOUT_WORDS | _FILLER_WORDS | {"article", "entry", "post"}
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)                                     # a comment
@@ -63,6 +72,7 @@ class Element:
     words: frozenset[str] = frozenset()
     start: int = 0
     end: int = 0
+    depth: int = 0
     block: Element | None = None
     article: Element | None = None
     unseen: bool = False
@@ -70,6 +80,16 @@ class Element:
     holds_article: bool = False
     surrounding: bool = False
 
+    def lineage(self) -> Iterator[Element]:
+        """This element, its parent, and so on."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    def holds(self, block: Block) -> bool:
+        return self.start <= block.number < self.end
+
 
 @dataclass(slots=True, eq=False)
 class Block:
@@ -127,9 +147,12 @@ def _read_tag(source: str) -> _Tag:
 
 
 def _parse_tag(source: str) -> _Tag:
-    (name, *_), *attributes = _ATTRIBUTE.findall(source.lower())
-    given = {key: unescape("".join(value)) for key, *value in attributes}
-    names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
+    (name, *_), *attributes = _ATTRIBUTE.findall(source)
+    spelled = {key.lower(): unescape("".join(value)) for key, *value in attributes}
+    name, given = name.lower(), {key: value.lower() for key, value in spelled.items()}
+    # The id of a heading is usually made from its text.
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    names = (_words_in(each) for key in keys for each in spelled.get(key, "").split())
     signature = f"<{name} {given.get('class', '')}>"
     ends_in_bare_value = bool(attributes and attributes[-1][-1].endswith("/"))
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
@@ -139,13 +162,17 @@ def _parse_tag(source: str) -> _Tag:
         closes=source[0] == "/" or source[-1] == "/" and not ends_in_bare_value,
         signature=signature,
         path_step=re.sub(r"[-_]\d+", "", signature).encode(),
-        words=frozenset(re.findall(r"[a-z]+\d*", re.sub(r"\b(?:tag|category)-\S+", "", names))),
+        words=frozenset().union(*(words for words in names if words <= _DECLARING_WORDS)),
         is_link=name == "a" and "href" in given,
         unseen=name in _UNSEEN or hidden,
         holds_article=name in ("main", "h1") or given.get("role") == "main",
     )
 
 
+def _words_in(name: str) -> set[str]:
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)}
+
+
 class _Reader:
     def __init__(self) -> None:
         self._open = Element("")
@@ -168,6 +195,7 @@ class _Reader:
             self._mark(given.signature)
             slot = xxh64_intdigest(given.path_step, slot) >> 1
         element = Element(tag, parent, slot, given.words, self._runs)
+        element.depth = parent.depth + (tag in _BLOCKS)
         element.block = element if tag in _BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
         element.in_link = given.is_link or parent.in_link
@@ -196,8 +224,11 @@ class _Reader:
         self._close(self._elements[0])
         for element in self._elements[:0:-1]:
             element.parent.holds_article |= element.holds_article
+        articles = [element for element in self._elements if element.article is element]
+        wrappers = set(articles[0].lineage()) if len(articles) == 1 else set()
         for element in self._elements[1:]:
-            element.surrounding = element.parent.surrounding or _is_surrounding(element)
+            declared = _is_surrounding(element, element in wrappers)
+            element.surrounding = element.parent.surrounding or declared
         tokens, blocks, number = [], [], 0
         for item in self._stream:
             if isinstance(item, str):
@@ -233,7 +264,7 @@ class _Reader:
         self._stream.append(tag)
 
 
-def _is_surrounding(element: Element) -> bool:
+def _is_surrounding(element: Element, wraps_only_article: bool) -> bool:
     tag, words = element.tag, element.words
     if tag in ("html", "body", "main"):
         return False
@@ -241,5 +272,5 @@ def _is_surrounding(element: Element) -> bool:
         return True
     if tag == "header" or "header" in words:
         return element.article is None and not words & {"article", "entry", "post"}
-    declared = tag == "form" or words & _SURROUNDING_WORDS or words & _LAYOUT_WORDS
-    return bool(declared) and not element.holds_article
+    is_layout = (tag == "form" or words & _LAYOUT_WORDS) and not wraps_only_article
+    return bool(is_layout or words & _SURROUNDING_WORDS) and not element.holds_article

@@ -135,6 +135,55 @@ def test_each_template_loses_its_closing_notice_and_keeps_its_quotations(spark,
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+# Layouts with a title, two paragraphs, more text and a reader's remark; then the blocks to keep.
+LAYOUTS = [
+    (
+        '<main><h1>{0}</h1><section class="intro"><p>{1}<p>{2}</section>'
+        '<section class="method"><h2>Our usual method</h2><p>{3}</section></main>',
+        "{0}|{1}|{2}|Our usual method|{3}",
+    ),
+    (
+        '<div class="page"><h1>{0}</h1><div class="intro"><p>{1}<p>{2}</div>'
+        '<div class="method"><p>{3}</div></div>',
+        "{0}|{1}|{2}|{3}",
+    ),
+    ('<div class="with-sidebar"><article><h2>{0}</h2><p>{1}</article></div>', "{0}|{1}"),
+    ('<div class="wide sidebar"><article><h2>{0}</h2><p>{1}</article></div>', "{0}|{1}"),
+    ('<h1>{0}</h1><article class="post has-comments"><p>{1}<p>{2}</article>', "{0}|{1}|{2}"),
+    (
+        '<article><h1>{0}</h1><p>{1} <span class="share-price">42</span> today.'
+        '<h2 id="social-policy">Social policy</h2><p>{2}'
+        '<section id="related-work"><h2>Related work</h2><p>{3}</section>'
+        '<div class="share-buttons">{4}</div></article>',
+        "{0}|{1} 42 today.|Social policy|{2}|Related work|{3}",
+    ),
+    (
+        "<article><h1>{0}</h1><p>{1}<p>{2}<table><tr><th>Name<th>Where to read more"
+        '<tr><td>{3}<td><a href="/more">The report</a></table></article>',
+        "{0}|{1}|{2}|Name|Where to read more|{3}|The report",
+    ),
+    ('<article><h1>{0}</h1><p>{1}<div class="commentList"><p>{4}</div></article>', "{0}|{1}"),
+    ('<div class="k1"><h1>{0}</h1><p>{1}<p>{2}<div class="k2"><p>{4}</div></div>', "{0}|{1}|{2}"),
+    ("<main><h1>{0}</h1><p>{1}<p>{2}<div><div><p>{4}</div></div></main>", "{0}|{1}|{2}"),
+    ("<article><h1>{0}</h1><p>{1}<section><h3>1 comment</h3><p>{4}</section></article>", "{0}|{1}"),
+]
+
+
+def test_articles_stay_whole_and_lose_their_comments_in_many_layouts(spark):
+    pages = []
+    for host, (layout, kept) in enumerate(LAYOUTS):
+        for number in range(20):
+            parts = [sentence(size, 100 * number + size) for size in (5, 30, 25, 20, 40)]
+            pages.append((f"//site{host}", layout.format(*parts), kept.format(*parts).split("|")))
+    for host, revisions in (("four", 4), ("five", 5), ("many", 30)):
+        versions = ([*article(1), f"Updated {number}"] for number in range(revisions))
+        pages += [(f"//{host}", templated_page("news", blocks), blocks) for blocks in versions]
+    rows = [(number, *page[:2]) for number, page in enumerate(pages)]
+    found = extract_main_text(table(spark, rows, PAGES))
+    expected = [(number, "\n".join(page[2])) for number, page in enumerate(pages)]
+    assert rows_of(found, "page_id", "text") == expected
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
