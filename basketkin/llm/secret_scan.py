@@ -66,10 +66,12 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_LABEL = "[A-Z ]*PRIVATE KEY(?: BLOCK)?"
+# No pattern can start again within a run that it failed on, which keeps scanning linear.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"),
-    Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}-----[^-]*(?:-[^-]+)*-----END {_KEY_LABEL}-----"),
+    Rule("web_token", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", group=1),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", group=1),
     Rule("bearer", r"\bBearer +([\w.~+/=-]{20,})", group=1),
 )
@@ -124,22 +126,24 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[REDACTED]"
     findings stay as they are.
     """
     verdicts = scanned.where(F.size("findings") > 0).select("doc_id", "text_hash", "findings")
-    text = F.col("doc.text")
-
-    def cut(state: Column, finding: Column) -> Column:
-        copied = F.greatest(state["end"], F.lit(0))
-        between = text.substr(copied + 1, finding["start"] - copied)
-        is_apart = finding["start"] > state["end"]
-        kept = F.when(is_apart, F.concat(state["kept"], between, F.lit(mask)))
-        end = F.greatest(state["end"], finding["end"])
-        return F.struct(kept.otherwise(state["kept"]).alias("kept"), end.alias("end"))
-
-    redacted = F.aggregate(
-        "verdict.findings",
-        F.struct(F.lit("").alias("kept"), F.lit(-1).cast("long").alias("end")),
-        cut,
-        lambda state: F.concat(state["kept"], F.substr(text, state["end"] + 1)),
-    )
+
+    def without(text: str, starts: list[int], ends: list[int]) -> str:
+        kept, reached = [text[: starts[0]]], ends[0]
+        for start, end in zip(starts, ends):
+            if start > reached:
+                kept.append(text[reached:start])
+            reached = max(reached, end)
+        return mask.join([*kept, text[reached:]])
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        return pa.array([row[0] and without(*row) for row in rows], pa.string())
+
+    # Only the texts that have findings leave the JVM.
+    findings = F.col("verdict.findings")
+    suspect = F.when(findings.isNotNull(), F.col("doc.text"))
+    redacted = redact(suspect, findings["start"], findings["end"])
     joined = join_by_document(docs, materialize(verdicts.distinct()), "left")
     masked = F.col("doc").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ LEAKS = [
     'token=token=abc "api_key": "a/b+c.d-e" apikey:123456',
     f"{prose(20_000)} secret: at-the-very-end",
 ]
+WEB_TOKEN = "eyJmade-up_1.eyJmade-up_2.signature-3"
 VERSIONS = "path string, revision long, text string"
 
 
@@ -62,3 +64,34 @@ def test_masking_merges_overlaps_and_leaves_clean_rows_alone(spark):
         for texts in (masked, masked.values())
     )
     assert rows_of(redact_secrets(before, scan_secrets(before), mask="#")) == rows_of(after)
+
+
+def test_each_further_rule_finds_its_secret_and_passes_a_near_miss(spark):
+    def armoured(label: str, body: str) -> str:
+        return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
+
+    headed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,XYZ\n\nTUFERSBVUA=="
+    cases = [
+        ("private_key", "", armoured("PRIVATE KEY", "TUFERSBVUA=="), armoured("PUBLIC KEY", "X")),
+        ("private_key", "", armoured("RSA PRIVATE KEY", headed), "-----BEGIN PRIVATE KEY----- no"),
+        ("private_key", "", armoured("PGP PRIVATE KEY BLOCK", "TUFERSBVUA=="), ""),
+        ("web_token", "", WEB_TOKEN, f" x{WEB_TOKEN}"),
+        ("web_token", "é(", WEB_TOKEN, ") eyJmade-up_1.eyJmade-up_2"),
+        ("url_password", "db://me:", "made-up", "@host.example http://host.example:80/a@b"),
+        ("bearer", "Bearer ", "made-up" * 3, " Bearer of news"),
+    ]
+    docs = documents(spark, [(number, "".join(case[1:])) for number, case in enumerate(cases)])
+    assert [found for _, found in rows_of(scan_secrets(docs), "doc_id", "findings")] == [
+        [(kind, len(before), len(before + secret))] for kind, before, secret, _ in cases
+    ]
+
+
+def test_a_huge_text_full_of_findings_and_false_starts_takes_seconds(spark):
+    def docs(digest: str, token: str):
+        log = f"commit {digest} é {'is a change that was made up for the test ' * 2}\n" * 100_000
+        return documents(spark, [(1, log), (2, f"{'eyJ-' * 500_000} {token}")])
+
+    given, started = docs(HEX, WEB_TOKEN), time.monotonic()
+    masked = rows_of(redact_secrets(given, scan_secrets(given), mask="#").selectExpr("md5(text)"))
+    assert time.monotonic() - started < 60
+    assert masked == rows_of(docs("#", "#").selectExpr("md5(text)"))
