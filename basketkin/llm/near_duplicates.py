@@ -25,6 +25,8 @@ from basketkin.operators.relational import shuffle_partitions, union_all
 from basketkin.sources.scratch import materialize, materialize_measured
 
 _BITS = 64
+# In the time that a probe takes to be shuffled and joined, a tile makes about so many comparisons.
+_PROBE_COST = 100
 
 
 @dataclass(frozen=True)
@@ -42,11 +44,22 @@ class Segment:
 
 
 def plan_segments(fingerprints: int, max_distance: int) -> list[Segment]:
-    """Segments of about log2(fingerprints) bits or more, so that a probe meets few strangers.
+    """Two or three segments, whichever costs less for so many fingerprints.
 
     Their radii plus one add up to more than `max_distance`, so no close pair escapes them all.
     """
-    count = min(max(_BITS // max(fingerprints.bit_length(), 21), 2), max_distance + 1)
+    plans = (_segments(min(count, max_distance + 1), max_distance) for count in (2, 3))
+    return min(plans, key=lambda plan: search_cost(plan, fingerprints))
+
+
+def search_cost(segments: list[Segment], fingerprints: int) -> float:
+    """One fingerprint's probes and the strangers that they meet, in comparisons."""
+    probes = sum(_chance(each.width, each.radius) * 2**each.width for each in segments)
+    strangers = sum(_chance(each.width, each.radius) * fingerprints for each in segments)
+    return _PROBE_COST * probes + strangers
+
+
+def _segments(count: int, max_distance: int) -> list[Segment]:
     radii = [len(range(n, max_distance + 1, count)) - 1 for n in range(count)]
     widths = [1] * count
     for _ in range(_BITS - count - (count == 1)):

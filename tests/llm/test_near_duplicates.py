@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -51,3 +52,10 @@ def test_segments_fit_the_fingerprint_and_let_no_close_pair_escape(corpus, dista
     segments = near.plan_segments(corpus, distance)
     assert sum(each.radius + 1 for each in segments) > distance
     assert segments[-1].start + segments[-1].width == sum(each.width for each in segments) <= 64
+
+
+def test_the_cost_of_a_fingerprint_never_jumps_as_the_corpus_grows():
+    sizes = [int(1.2**power) for power in range(40, 140)]
+    costs = [near.search_cost(near.plan_segments(size, 4), size) for size in sizes]
+    assert all(before <= after < 1.2 * before for before, after in pairwise(costs))
+    assert near.plan_segments(10**9, 4) == near.plan_segments(10**3, 4)
