@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.llm.frames import arrow_schema_of, broadcast, map_texts, whole_text, with_offset
+from basketkin.llm.frames import arrow_schema_of, broadcast, map_texts, whole_text
 from basketkin.llm.kernels.retrieval import Bm25, Heaps, InvertedIndex
 from basketkin.llm.kernels.text import values_of
-from basketkin.operators.relational import top_rows
+from basketkin.operators.relational import running_total, top_rows
 from basketkin.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 
 _ITEM_OVERHEAD_BYTES = 64
@@ -50,7 +50,7 @@ def search_documents(
     asked = asked.withColumns({"all": F.lit(0), "size": size})
     # An item is known by its offset in all items' text, which also tells its block.
     asked, extent = materialize_measured(
-        with_offset(asked, "all", ["item_id", "text"], "size", "item"), last=F.max("item")
+        running_total(asked, ["all"], ["item_id", "text"], "size", "item"), last=F.max("item")
     )
     found = scratch_folder(spark)
     for first in range(0, (extent["last"] or 0) + 1, block_bytes):

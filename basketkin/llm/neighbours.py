@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.kernels.batches import slabs
-from basketkin.llm.frames import with_offset
 from basketkin.llm.kernels.curves import CandidateBlock, ShiftedCurves, matrix_of, merge_hits
-from basketkin.operators.relational import shuffle_partitions
+from basketkin.operators.relational import running_total, shuffle_partitions
 from basketkin.sources.scratch import materialize, materialize_measured
 
 _HITS = "query_id long, ids array<long>, scores array<double>"
@@ -108,7 +107,7 @@ def _curve_positions(
     entries = keyed.select(
         "id", "is_query", F.posexplode("keys").alias("curve", "key"), F.expr("int(!is_query) AS n")
     )
-    placed = with_offset(entries, "curve", ["key", "n", "id"], "n", "position")
+    placed = running_total(entries, ["curve"], ["key", "n", "id"], "n", "position")
     by_curve = F.sort_array(F.collect_list(F.struct("curve", "position")))
     return placed.groupBy("id", "is_query").agg(by_curve["position"].alias("positions"))
 

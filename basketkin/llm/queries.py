@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from basketkin.llm.near_duplicates import group_near_duplicates
 from basketkin.llm.neighbours import nearest_neighbours
 from basketkin.llm.quality import GOOD_FROM, score_quality, train_quality_model
 from basketkin.llm.secret_scan import BASE_RULES, scan_secrets
-from basketkin.llm.source_mixing import SourceMix, list_sources
+from basketkin.llm.source_mixing import SourceMix, weights_in_turn
 from basketkin.llm.spelling import MIN_LENGTH, count_words, group_spellings, letter_runs
 from basketkin.llm.token_counts import count_section_tokens, outline_sections
 from basketkin.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
@@ -58,8 +56,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 
 def standard_mix(docs: DataFrame) -> SourceMix:
     """One and a half times the corpus in two passes at most; sources weigh 5, 2, 1 in turn."""
-    weights = dict(zip(list_sources(docs), cycle((5, 2, 1))))
-    return SourceMix(docs, weights, volume=1.5, max_passes=2)
+    return SourceMix(docs, weights_in_turn(docs, (5, 2, 1)), volume=1.5, max_passes=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

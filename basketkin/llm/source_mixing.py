@@ -3,53 +3,50 @@
 Each source's documents are shuffled, laid end to end and cut into blocks of equally many tokens.
 Slot `i` of the schedule belongs to the source whose share of [0, 1) holds the fractional part of
 `i` times the golden ratio, and a source's n-th slot gets its n-th block. So every stretch of the
-schedule, not just the whole, holds the sources in nearly their target proportions.
+schedule, not just the whole, holds the sources in nearly their target proportions. All that is
+known per source stays in Spark, so there can be any number of sources.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketkin.llm.frames import (
-    bisect,
-    join_by_document,
-    numbered,
-    text_hash,
-    with_offset,
-    word_count,
-)
-from basketkin.operators.relational import shuffle_partitions
-
-MAX_SOURCES = 100_000
+from basketkin.llm.frames import numbered, text_hash, word_count
+from basketkin.operators.relational import rank_rows, running_total, shuffle_partitions, union_all
+from basketkin.sources.scratch import materialize, materialize_measured
+
 # Points of [0, 1) are held as multiples of 2 ** -62, which keeps late slots as exact as early ones.
 _ONE = 1 << 62
 _GOLDEN_STEP = (math.isqrt(5 * _ONE**2) - _ONE) // 2
+_CELLS_PER_STRIP = 256
+
 
+def weights_in_turn(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Each `source` with a `weight`. By code point, null last, they take these weights in turn."""
+    sources = rank_rows(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    turn = ((F.col("rank") - 1) % len(weights)).cast("int")
+    return sources.select("source", F.get(F.lit(list(weights)), turn).alias("weight"))
 
-def list_sources(docs: DataFrame) -> list[str | None]:
-    """The distinct sources by code point, null last. More than `MAX_SOURCES` is an error."""
-    sources = [row.source for row in docs.select("source").distinct().take(MAX_SOURCES + 1)]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"A mix can have at most {MAX_SOURCES} sources; group them first.")
-    return sorted(sources, key=lambda source: (source is None, source))
 
+def share_out(sources: DataFrame, budget: float) -> Column:
+    """Share a budget by `weight`. What a share has above its `limit` goes to the others, by weight.
 
-def share_out(budget: float, weights: Sequence[float], limits: Sequence[float]) -> list[float]:
-    """Share a budget by weight. What a share has above its limit goes to the others, by weight."""
-    shares = [0.0] * len(weights)
-    takers = (n for n, weight in enumerate(weights) if weight > 0)
-    takers = sorted(takers, key=lambda n: limits[n] / weights[n])
-    weights_left = list(accumulate(weights[n] for n in reversed(takers)))
-    for n, weight_left in zip(takers, reversed(weights_left)):
-        shares[n] = float(min(limits[n], budget * weights[n] / weight_left))
-        budget -= shares[n]
-    return shares
+    Returns a row's share. Each pass over `sources` raises what a unit of weight gets, until no
+    further row reaches its limit.
+    """
+    weight, limit, level = F.col("weight"), F.col("limit"), 0.0
+    while True:
+        is_full = limit <= weight * level
+        sums = F.zeroifnull(F.sum(F.when(is_full, limit))), F.sum(F.when(~is_full, weight))
+        given, weight_left = sources.agg(*sums).first()
+        if not weight_left or (budget - given) / weight_left <= level:
+            return F.least(limit.cast("double"), weight * level)
+        level = (budget - given) / weight_left
 
 
 class SourceMix:
@@ -59,14 +56,15 @@ class SourceMix:
     passed through more than `max_passes` times; what it lacks then goes to the others. `size`
     measures a document, by default in words. Each source gives its target, rounded to a token.
 
-    A null source is a source like any other, and one without a weight gives nothing. The order
-    follows from the ids, the texts and `seed`, so reruns agree.
+    `weights` is a mapping, or a table of `source` and `weight`. A null source is a source like any
+    other, and one without a positive weight gives nothing. The order follows from the ids, the
+    texts and `seed`, so reruns agree.
     """
 
     def __init__(
         self,
         docs: DataFrame,
-        weights: Mapping[str | None, float],
+        weights: Mapping[str | None, float] | DataFrame,
         volume: float = 1.0,
         max_passes: int = 1,
         block_size: int = 2048,
@@ -78,22 +76,20 @@ class SourceMix:
         sized = numbered(
             docs.select("doc_id", "source", text_hash().alias("text_hash"), size.alias("size"))
         )
-        # The weights bound the size of this table and of all others that have a row per source.
-        names = _per_source(docs.sparkSession, name=pa.array(weights, pa.string()))
-        sized = sized.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")), "left")
-        totals = dict(sized.groupBy("source_no").sum("size").collect())
-        sizes = [totals.get(number, 0) for number in range(len(weights))]
-        limits = [max_passes * size for size in sizes]
-        targets = share_out(volume * sum(totals.values()), list(weights.values()), limits)
-        self._quotas = [round(target) for target in targets]
-        plan = _per_source(
-            docs.sparkSession,
-            source_size=pa.array(sizes, pa.int64()),
-            target=pa.array(targets, pa.float64()),
-            quota=pa.array(self._quotas, pa.int64()),
+        sources, found = materialize_measured(_sources(sized, weights), size=F.sum("source_size"))
+        sources = sources.withColumn("limit", max_passes * F.col("source_size"))
+        plan = (
+            sources.withColumn("target", share_out(sources, volume * (found["size"] or 0)))
+            .withColumn("quota", F.bround("target").cast("long"))
+            .withColumn("blocks", F.expr(f"(quota + {block_size - 1:d}) DIV {block_size:d}"))
+            .withColumn("all", F.lit(0))
         )
-        self._sized = sized.join(F.broadcast(plan), "source_no", "left")
-        self._pieces = self._blocks().join(self._slots(), ["source_no", "block"])
+        # The blocks before a source also serve as its number.
+        plan = running_total(plan, ["all"], [F.asc_nulls_last("source")], "blocks", "source_no")
+        plan, found = materialize_measured(plan, blocks=F.zeroifnull(F.sum("blocks")))
+        figures = plan.selectExpr("source AS name", "source_no", "source_size", "target", "quota")
+        self._sized = sized.join(figures, F.col("source").eqNullSafe(F.col("name")))
+        self._pieces = self._blocks().join(_slots(plan, found["blocks"]), ["source_no", "block"])
 
     def schedule(self) -> DataFrame:
         """One row per piece of a document: tokens `start` to `end`, at `position` in a `slot`.
@@ -112,12 +108,16 @@ class SourceMix:
         """The input rows, once for each pass that takes them.
 
         Texts stay whole: the one in which a source's target is reached counts if half of it fits.
+        Rows that repeat an id, source and text share the sum of their passes evenly.
         """
-        passes = F.round(F.try_divide("taken", "size")).cast("int")
-        taken = self._taken().select("doc_id", "text_hash", passes.alias("passes"))
-        verdicts = taken.groupBy("doc_id", "text_hash").agg(F.expr("round(avg(passes)) AS passes"))
-        kept = join_by_document(self._docs, verdicts.where("passes > 0"), "inner")
-        copies = F.explode(F.array_repeat(F.lit(0), F.col("verdict.passes").cast("int")))
+        key, named = ["identity", "text_hash"], ("doc_id", "source")
+        identity = F.xxhash64(*named, *map(F.isnull, named)).alias("identity")
+        passes = F.sum(F.round(F.try_divide("taken", "size")).cast("int")).alias("passes")
+        verdicts = self._taken().groupBy(identity, "text_hash").agg(passes, F.count("*").alias("n"))
+        rows = self._docs.select(F.struct("*").alias("doc"), identity, text_hash().alias(key[1]))
+        kept = rows.join(materialize(verdicts.where("passes > 0")), key)
+        kept = kept.withColumn("nth", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        copies = F.expr("explode(array_repeat(0, INT((passes + nth - 1) DIV n)))")
         return kept.withColumn("copy", copies).select("doc.*")
 
     def _taken(self) -> DataFrame:
@@ -134,7 +134,7 @@ class SourceMix:
         draw = F.xxhash64(F.lit(self._seed), "pass_no", "doc_id", "text_hash")
         rows = rows.withColumn("draw", draw)
         rows = rows.drop("name", "source_size", "target", "text_hash")
-        placed = with_offset(rows, "source_no", ["pass_no", "draw", "row"], "size", "first")
+        placed = running_total(rows, ["source_no"], ["pass_no", "draw", "row"], "size", "first")
         first, width = F.col("first"), self._block_size
         last = F.least(first + F.col("size"), "quota")
         placed = placed.where("first < quota").withColumn("last", last)
@@ -148,24 +148,33 @@ class SourceMix:
             }
         )
 
-    def _slots(self) -> DataFrame:
-        """The slots, each with its source and its rank among that source's as `block`.
 
-        No gap between n golden-ratio points reaches 2 / n, so twice as many slots as blocks are
-        enough for every source. The slots that a source does not need stay empty.
-        """
-        blocks = [-(-quota // self._block_size) for quota in self._quotas]
-        total = sum(blocks)
-        bounds = [_ONE * reached // max(total, 1) for reached in accumulate(blocks)]
-        point = F.expr(f"CAST(CAST(id + 1 AS DECIMAL(18)) * {_GOLDEN_STEP} % {_ONE} AS BIGINT)")
-        slots = self._docs.sparkSession.range(0, 2 * total, 1, shuffle_partitions(self._docs))
-        slots = slots.select(F.col("id").alias("slot"), point.alias("point"), F.lit(1).alias("one"))
-        slots = slots.withColumn("source_no", bisect(bounds, F.col("point")).cast("long"))
-        ranked = with_offset(slots, "source_no", ["slot"], "one", "block")
-        return ranked.select("source_no", "block", "slot")
-
-
-def _per_source(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    table = pa.table(columns)
-    numbers = pa.array(range(len(table)), pa.int64())
-    return spark.createDataFrame(table.append_column("source_no", numbers))
+def _sources(sized: DataFrame, weights: Mapping[str | None, float] | DataFrame) -> DataFrame:
+    """Each `source` that has rows, with its `source_size` and a `weight` of 0 or more."""
+    if isinstance(weights, Mapping):
+        columns = pa.array(weights, pa.string()), pa.array(weights.values(), pa.float64())
+        weights = sized.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+    both = union_all([sized.select("source", "size"), weights.select("source", "weight")])
+    weight = F.greatest(F.max("weight").cast("double"), F.lit(0)).alias("weight")
+    sources = both.groupBy("source").agg(F.sum("size").alias("source_size"), weight)
+    return sources.dropna(subset="source_size")
+
+
+def _slots(plan: DataFrame, blocks: int) -> DataFrame:
+    """The slots, each with its source and its rank among that source's as `block`.
+
+    [0, 1) is cut into a cell per block, and a source's share is its run of cells. No gap between n
+    golden-ratio points reaches 2 / n, so twice as many slots as blocks are enough for every source.
+    The slots that a source does not need stay empty.
+    """
+    partitions, last = shuffle_partitions(plan), "source_no + blocks - 1"
+    starts = F.expr(f"explode(sequence(source_no, {last}, {_CELLS_PER_STRIP}L))")
+    strips = plan.where("blocks > 0").withColumn("start", starts).repartition(partitions, "start")
+    own = f"explode(sequence(start, least(start + {_CELLS_PER_STRIP - 1}, {last}))) AS cell"
+    point = f"CAST(id + 1 AS DECIMAL(18)) * {_GOLDEN_STEP} % {_ONE}"
+    slots = plan.sparkSession.range(0, 2 * blocks, 1, partitions)
+    slots = slots.selectExpr("id AS slot", f"{point} * {blocks:d} DIV {_ONE} AS cell", "1 AS one")
+    # Spark would take the cells for as few as the sources, and broadcast them.
+    slots = slots.join(strips.selectExpr("source_no", own).hint("merge"), "cell")
+    ranked = running_total(slots, ["source_no"], ["slot"], "one", "block")
+    return ranked.select("source_no", "block", "slot")

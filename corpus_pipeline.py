@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared checkpoint folder and read back, so that a lost executor never repeats an earlier stage.
+Every stage reads texts whole, however long, and gives an empty table for an empty one. All but the
+last pass other columns on as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,27 +20,46 @@ from basketkin.sources.warehouse import Warehouse
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    Each row is judged by its own text, so repeats fare alike and a null id makes no difference. A
+    null text is scored as the empty one, and a null language gets the default threshold.
+    """
     return drop_toxic(docs, judge_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of near copies. Blank texts are one group."""
+    """Keep one row, with the lowest id, of each group of near copies.
+
+    Null, empty and blank texts are one group, and repeats of a row are copies like any other. A row
+    with a null id stays only if its group has no other; equal ids go by the hashes of their texts.
+    """
     return drop_near_duplicates(docs, group_near_duplicates(docs, shingle_words=4, max_distance=4))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document is dropped, and clean ones are left as they are."""
+    """Mask every secret. No document is dropped, and clean ones are left as they are.
+
+    Null and empty texts stay so. Repeats and rows with a null id are masked like any other, secrets
+    that overlap share one mask, and `n_chars` follows a masked text.
+    """
     return redact_secrets(docs, scan_secrets(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each whole document as often as the mix takes it: never, once or twice."""
+    """Give each whole document as often as the mix takes it: never, once or twice.
+
+    A text without words, null included, is never taken. A null source is the last source. Repeats
+    and rows with a null id are documents of their own, and reruns agree.
+    """
     return standard_mix(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of the text that they decode to."""
+    """Each row's token ids, with digests of them and of the text that they decode to.
+
+    A null or empty text has no ids. Repeats and rows with a null id each get their row.
+    """
     encoded = encode_texts(docs, load_tokenizer(), forms=("ids", "packed", "decoded"))
     return encoded.select("doc_id", *token_digests(), "ids")
 

@@ -18,7 +18,8 @@ import corpus_pipeline
 from basketkin import materialize
 from basketkin.llm import queries, queries_sql
 from tests.llm import naive
-from tests.support import assert_matches_sql, connect
+from tests.llm.support import AWKWARD, documents, ordered, with_clashes
+from tests.support import assert_matches_sql, connect, rows_of
 
 JOBS = (
     corpus_pipeline.run,
@@ -163,10 +164,33 @@ def test_the_pipeline_leaves_clean_distinct_texts(rows_from, texts, column, toke
         assert not naive.secrets(text) and (text == texts[key]) != bool(naive.secrets(texts[key]))
 
 
-@pytest.mark.parametrize("name", ["awkward", "nothing"])
-def test_every_stage_takes_awkward_rows_and_empty_tables(request, spark, folder, name):
-    docs = given = request.getfixturevalue(name)
+def stage_results(spark, folder, docs) -> list[list[tuple]]:
+    results, types = [], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == given.dtypes
+        assert docs.dtypes == types
         docs = materialize(stage(spark, docs, folder))
-    assert docs.isEmpty() == given.isEmpty()
+        results.append(rows_of(docs))
+    return results
+
+
+def test_every_stage_gives_an_empty_table_for_an_empty_one(spark, folder, nothing):
+    assert stage_results(spark, folder, nothing) == [[]] * len(corpus_pipeline.STAGES)
+
+
+def test_every_stage_treats_awkward_rows_as_it_says(spark, folder, tokenizer):
+    def rows(*given: tuple) -> list[tuple]:
+        return rows_of(with_clashes(documents(spark, given)))
+
+    # The password is made up for the test.
+    leak, masked = ((None, f"password={word}", None, "c") for word in ("qwerty", "[REDACTED]"))
+    docs = with_clashes(documents(spark, [*AWKWARD, leak]))
+    clean, distinct, safe, mixed, encoded = stage_results(spark, folder, docs)
+    firsts = [AWKWARD[number] for number in (0, 2, 3, 6, 7, 8)]
+    assert (clean, distinct, safe) == (rows_of(docs), rows(*firsts, leak), rows(*firsts, masked))
+    passes = Counter(mixed)
+    assert [passes[row] for row in safe if row[3] != "a"] == [2, 2, 2, 2, 0]
+    assert set(passes) <= set(safe) and all(passes[row] in (1, 2) for row in safe if row[1])
+    expected = ordered((row[0], tokenizer.encode(row[1]).ids) for row in mixed)
+    assert ordered((row[0], row[-1]) for row in encoded) == expected
+    blank = documents(spark, [(None, None), (1, "")])
+    assert rows_of(corpus_pipeline.encode_tokens(spark, blank, folder), "ids") == [([],)] * 2

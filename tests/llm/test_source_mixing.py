@@ -1,26 +1,30 @@
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter
+from itertools import accumulate, count
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketkin.llm.source_mixing import SourceMix, list_sources, share_out
+from basketkin.llm.source_mixing import SourceMix, share_out, weights_in_turn
 from tests.llm import naive
 from tests.llm.support import AWKWARD, documents, ordered
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 WEIGHTS = {"a": 5, "b": 2, "c": 1}
 
 
 @settings(deadline=None, database=None)
 @given(st.integers(0, 500), st.lists(st.tuples(st.integers(1, 9), st.integers(0, 99)), min_size=1))
-def test_shares_equal_repeated_resharing(budget, sources):
+def test_shares_equal_repeated_resharing(spark, budget, sources):
     weights, limits = zip(*sources)
     expected = naive.capped_shares(budget, weights, limits)
-    assert share_out(budget, weights, limits) == pytest.approx(expected)
+    rows = table(spark, sources, "weight long, limit long")
+    shares = rows.select(share_out(rows.coalesce(1), budget)).collect()
+    assert [share for (share,) in shares] == pytest.approx(expected)
 
 
 def test_every_stretch_of_the_schedule_is_balanced_and_reruns_agree(spark):
@@ -44,8 +48,8 @@ def test_every_stretch_of_the_schedule_is_balanced_and_reruns_agree(spark):
 
 
 def test_awkward_rows_reach_their_targets_within_the_passes(awkward):
-    sources = list_sources(awkward)
-    assert sources == ["a", "b", "é", None]
+    sources = dict(rows_of(weights_in_turn(awkward, (5, 2, 1))))
+    assert sources == {"a": 5, "b": 2, "é": 1, None: 5}
     mix = SourceMix(awkward, dict.fromkeys(sources, 1), volume=1.8, max_passes=2)
     usage = mix.usage().collect()
     sizes = ordered((row[0], len(naive.words(row[1]))) for row in AWKWARD)
@@ -65,3 +69,31 @@ def test_unweighted_sources_and_empty_tables_give_nothing(spark, nothing):
     docs = documents(spark, [(1, "x y", "en", "a"), (2, "z", "en", "other")])
     assert rows_of(SourceMix(docs, WEIGHTS).usage(), "doc_id", "taken") == [(1, 2), (2, 0)]
     assert rows_of(SourceMix(nothing, {}).usage()) == []
+
+
+def test_the_slots_equal_a_plain_walk_along_the_golden_ratio(spark):
+    docs = documents(spark, [(n, "w " * 800, "en", source) for n, source in enumerate(WEIGHTS)])
+    blocks, expected = {"a": 150, "b": 60, "c": 30}, []
+    bounds = list(accumulate(blocks.values()))
+    for slot in count():
+        source = "abc"[bisect(bounds, (slot + 1) * (5**0.5 - 1) / 2 % 1 * bounds[-1])]
+        if blocks[source]:
+            blocks[source] -= 1
+            expected.append((slot, source))
+        if not any(blocks.values()):
+            break
+    schedule = SourceMix(docs, WEIGHTS, max_passes=2, block_size=10).schedule()
+    assert rows_of(schedule, "slot", "source") == expected
+
+
+def test_repeated_rows_are_given_as_often_as_all_their_passes(spark):
+    docs = documents(spark, [(1, "x y")] * 2)
+    assert SourceMix(docs, WEIGHTS, volume=1.5, max_passes=2).documents().count() == 3
+
+
+def test_two_hundred_thousand_sources_each_reach_their_target(spark):
+    columns = "id AS doc_id", "'host' || id AS source", "repeat('w ', INT(1 + id % 7)) AS text"
+    docs = spark.range(200_000).selectExpr(*columns)
+    usage = SourceMix(docs, weights_in_turn(docs, (5, 2, 1)), volume=1.5, max_passes=2).usage()
+    figures = "count(*)", "max(abs(taken - target)) <= 0.5", "sum(target) / sum(size)"
+    assert tuple(usage.selectExpr(*figures).first()) == (200_000, True, pytest.approx(1.5))
