@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketkin.kernels.batches import slabs
-from basketkin.llm.frames import map_texts, numbered, whole_text
+from basketkin.llm.frames import broadcast, map_texts, numbered, whole_text
 from basketkin.llm.kernels.bpe import ByteLevelCodec
 from basketkin.llm.kernels.text import bounds_of, lists_of
 
@@ -31,7 +31,7 @@ _FORMS = {"ids": "array<int>", "packed": "binary", "decoded": "string"}
 def load_tokenizer(path: str | None = None) -> ByteLevelCodec:
     """Read a byte-level BPE file, by default `byte_bpe_50k.json` in the folder TOKENIZER_DIR.
 
-    The tokenizer travels with the tasks, so executors do not need the file.
+    The tokenizer is sent to the executors, so they do not need the file.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return ByteLevelCodec(file.read_text(encoding="utf-8"))
@@ -52,20 +52,22 @@ def encode_texts(
     no ids. `leaf_chars` limits the text that is encoded in one piece, and affects only the cost.
     """
     added = ", ".join(f"{form} {_FORMS[form]}" for form in forms)
+    shared = broadcast(docs, codec)
 
     def in_forms(ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        texts = [ids[start:end] for start, end in pairwise(bounds)]
         makers = {
             "ids": lambda: lists_of(ids, bounds),
-            "packed": lambda: [ids[a:b].astype("<u4").tobytes() for a, b in pairwise(bounds)],
-            "decoded": lambda: [codec.decode(ids[a:b]).encode() for a, b in pairwise(bounds)],
+            "packed": lambda: [text.astype("<u4").tobytes() for text in texts],
+            "decoded": lambda: [shared.value.decode(text).encode() for text in texts],
         }
         return [makers[form]() for form in forms]
 
     def encode_whole(texts: pa.Array) -> list[pa.Array]:
-        return in_forms(*codec.encode(texts))
+        return in_forms(*shared.value.encode(texts))
 
     def encode_leaves(texts: pa.Array) -> list[pa.Array]:
-        return [lists_of(*codec.encode(texts))]
+        return [lists_of(*shared.value.encode(texts))]
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +84,7 @@ def encode_texts(
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, []):
             trees = ([leaf.values.to_numpy() for leaf in tree.values] for tree in slab["leaves"])
-            ids = [codec.concatenate(leaves) for leaves in trees]
+            ids = [shared.value.concatenate(leaves) for leaves in trees]
             columns = in_forms(np.concatenate(ids), bounds_of([len(each) for each in ids]))
             yield pa.record_batch([slab["doc_id"], *columns], schema=arrow_schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,28 +22,43 @@ _PIECES_PER_CALL = 512
 class ByteLevelCodec:
     """A byte-level BPE tokenizer, from the JSON definition of the `tokenizers` library.
 
-    Its tokens spell the text byte for byte, so their lengths give their places in it.
+    Its tokens spell the text byte for byte, so their lengths give their places in it. Its tables
+    are built where it is first used, so a process that only sends it to the tasks stays small.
     """
 
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)
         _require_byte_level(config)
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+        self._added = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
+        # Whether the tokenizer splits a text somewhere depends on fewer bytes around than this.
+        self._margin = 32 + max(map(len, self._added.values()), default=0)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        to_byte = dict(enumerate(others, 0x100))
-        spellings = [b""] * (max(self._tokenizer.get_vocab().values()) + 1)
-        for token, number in config["model"]["vocab"].items():
+        to_byte, vocabulary = dict(enumerate(others, 0x100)), self._tokenizer.get_vocab()
+        spellings = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
             spellings[number] = token.translate(to_byte).encode("latin-1", "replace")
-        added = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-        for number, content in added.items():
+        for number, content in self._added.items():
             spellings[number] = content
-        self._spellings = pa.array(spellings, pa.large_binary())
-        self._starts_character = np.array([not b"\x80" <= word[:1] < b"\xc0" for word in spellings])
-        self.token_bytes = np.array([len(word) for word in spellings], np.int32)
-        # Whether the tokenizer splits a text somewhere depends on fewer bytes around than this.
-        self._margin = 32 + max(map(len, added.values()), default=0)
+        return pa.array(spellings, pa.large_binary())
+
+    @cached_property
+    def _starts_character(self) -> np.ndarray:
+        return np.array([not b"\x80" <= word[:1] < b"\xc0" for word in self._spellings.to_pylist()])
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        return np.diff(bytes_of(self._spellings)[1]).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their bounds. Each distinct word is encoded once."""

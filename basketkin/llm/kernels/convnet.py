@@ -104,6 +104,14 @@ class ConvNet:
         self._weights = np.full((settings.peaks, len(widths)), 0.1, np.float32)
         self._bias = np.full(1, -3, np.float32)
 
+    def learnt(self) -> dict[str, np.ndarray]:
+        """All that fitting changes."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+
+    def restore(self, learnt: dict[str, np.ndarray]) -> None:
+        """Take over what a network with the same settings has `learnt`."""
+        vars(self).update(learnt)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The score of each whole text."""
         features, sizes = HashedTexts.of(texts).features(np.arange(len(texts)))

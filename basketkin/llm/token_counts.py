@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketkin.llm.bpe import ENCODING_CHUNK_BYTES
-from basketkin.llm.frames import whole_text
+from basketkin.llm.frames import broadcast, whole_text
 from basketkin.llm.kernels.bpe import ByteLevelCodec
 from basketkin.llm.kernels.spans import CROSSING_RULES, attribute, byte_positions
 from basketkin.llm.kernels.text import bounds_of, chunks, owners, values_of
@@ -49,17 +49,17 @@ def count_section_tokens(
     rows = docs.select("doc_id", whole_text(), sections.cast(_SECTIONS).alias("sections"))
     given = F.when(F.size("sections") > 0, F.col("sections"))
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_COUNTS)])
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, shared = to_arrow_schema(schema), broadcast(docs, codec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", ENCODING_CHUNK_BYTES // 2):
-            ids, token_bounds = codec.encode(chunk["text"])
+            ids, token_bounds = shared.value.encode(chunk["text"])
             spans, section_bounds = values_of(chunk["sections"])
             (names, starts, ends), row = spans.flatten(), owners(section_bounds)
             starts = starts.fill_null(0).to_numpy()
             ends = np.maximum(ends.fill_null(np.iinfo(np.int64).max).to_numpy(), starts)
             points, places = byte_positions(chunk["text"], row, np.stack([starts, ends]))
-            counts = attribute(bounds_of(codec.token_bytes[ids]), *places, rule)
+            counts = attribute(bounds_of(shared.value.token_bytes[ids]), *places, rule)
             numbers = np.arange(len(row)) - section_bounds[row]
             columns = [chunk["doc_id"].take(row), numbers, names, *points, *counts]
             yield pa.record_batch([*columns, np.diff(token_bounds)[row]], schema=arrow_schema)

@@ -1,17 +1,20 @@
 """Toxicity scores from a convolutional classifier, with thresholds calibrated by language.
 
-The network is fitted on a bounded sample and travels with the tasks that score all texts. The
+The network is fitted in a task, on a bounded sample, and broadcast to score all texts. The
 thresholds come from a histogram of the scores of all labelled rows.
 """
 
 from __future__ import annotations
 
+import pickle
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketkin.llm.frames import join_by_document, map_texts, text_hash, whole_text
+from basketkin.llm.frames import broadcast, join_by_document, map_texts, text_hash
 from basketkin.llm.kernels.convnet import ConvNet, NetworkSettings
-from basketkin.operators.relational import union_all
+from basketkin.llm.samples import draw_sample, one_label_each
 from basketkin.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
@@ -33,31 +36,25 @@ def train_classifier(
     ignored, and an id with both labels is toxic. Unless both labels occur, the network stays
     untrained and rejects nothing.
     """
-    present = _one_label_each(labels).join(docs.select("doc_id"), "doc_id", "semi")
-    present = present.withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
-    chosen = union_all(
-        present.where(F.col("label") == label).orderBy("draw").limit(rows_per_label)
-        for label in (0, 1)
-    )
-    size = F.octet_length("text")
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    texts = texts.where(size <= bytes_per_label // 10).groupBy("draw", "label")
-    texts = materialize(texts.agg(F.min("text").alias("text")))
-    used, last_draws = [0, 0], [None, None]
-    for draw, label, text_bytes in sorted(texts.select("draw", "label", size).collect()):
-        used[label] += text_bytes
-        if used[label] <= bytes_per_label:
-            last_draws[label] = draw
-    sample = texts.where(F.col("draw") <= F.lit(last_draws)[F.col("label")])
+
+    def fit(sample: pa.Table) -> pa.Table:
+        network = ConvNet(settings)
+        network.fit(sample.sort_by("draw"))
+        return pa.table({"learnt": [pickle.dumps(network.learnt())]})
+
+    known, bounds = one_label_each(labels, "toxic"), (rows_per_label, bytes_per_label)
+    sample = draw_sample(docs, known, *bounds, settings.seed, per_label=True)
     network = ConvNet(settings)
-    network.fit(sample.toArrow().sort_by("draw"))
+    for (learnt,) in sample.groupBy().applyInArrow(fit, "learnt binary").collect():
+        network.restore(pickle.loads(learnt))
     return network
 
 
 def score_toxicity(docs: DataFrame, network: ConvNet) -> DataFrame:
     """Each row's `doc_id`, `lang`, `text_hash` and a `score` from 0 to 1, from its text alone."""
     rows = docs.select("doc_id", "lang", text_hash().alias("text_hash"), "text")
-    return map_texts(rows, lambda texts: [network.score(texts)], "score double", _CHUNK_BYTES)
+    shared = broadcast(docs, network)
+    return map_texts(rows, lambda texts: [shared.value.score(texts)], "score double", _CHUNK_BYTES)
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_labelled: int = 10) -> DataFrame:
@@ -65,7 +62,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_labelled: int
 
     Ties go to the one nearest the default. A language needs `min_labelled` rows of each label.
     """
-    labelled = scores.select("doc_id", "lang", "score").join(_one_label_each(labels), "doc_id")
+    known = one_label_each(labels, "toxic")
+    labelled = scores.select("doc_id", "lang", "score").join(known, "doc_id")
     level = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level")
     histogram = labelled.groupBy("lang", "label", level).count()
     cuts = histogram.withColumn("cut", F.explode(F.lit(list(range(1, _THRESHOLD_STEPS)))))
@@ -94,8 +92,3 @@ def drop_toxic(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows of `docs` that `judge_toxicity` did not reject."""
     rejected = judged.where("rejected").select("doc_id", "text_hash")
     return join_by_document(docs, rejected, "anti").select("doc.*")
-
-
-def _one_label_each(labels: DataFrame) -> DataFrame:
-    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    return known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -96,9 +96,11 @@ def test_gradients_match_finite_differences():
 
 
 def test_the_training_sample_keeps_within_its_bounds(spark, monkeypatch):
-    samples = []
-    monkeypatch.setattr(ConvNet, "fit", lambda _, sample: samples.append(sample))
+    def note_sizes(network, sample):
+        network.sizes = np.bincount(sample["label"])
+
+    monkeypatch.setattr(toxicity, "ConvNet", type("Noting", (ConvNet,), {"fit": note_sizes}))
     docs = documents(spark, [(n, "x" * (10 if n % 2 else 1)) for n in range(100)])
     labels = table(spark, [(n, n % 2) for n in range(100)], LABELS)
-    toxicity.train_classifier(docs, labels, rows_per_label=20, bytes_per_label=125)
-    assert np.bincount(samples[0]["label"]).tolist() == [20, 12]
+    network = toxicity.train_classifier(docs, labels, rows_per_label=20, bytes_per_label=125)
+    assert network.sizes.tolist() == [20, 12]
