@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional classifier, with thresholds calibrated by language.
 
 The network is fitted in a task, on a bounded sample, and broadcast to score all texts. The
-thresholds come from a histogram of the scores of all labelled rows.
+thresholds come from a histogram of the scores of labelled rows that it was not fitted to.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from basketkin.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
+_CALIBRATION_FOLDS = 5
 _CHUNK_BYTES = 1 << 19
 
 
@@ -80,9 +81,14 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, min_labelled: int
 def judge_toxicity(docs: DataFrame, labels: DataFrame, network: ConvNet | None = None) -> DataFrame:
     """Each row's score, its language's `threshold`, and whether it is `rejected` for reaching it.
 
-    Without a `network`, one is trained. Null and uncalibrated languages get the default threshold.
+    Without a `network`, one is trained, and a fifth of the labelled ids is kept back to set the
+    thresholds: its own training texts would score too cleanly. With one, all `labels` set them.
+    Null and uncalibrated languages get the default threshold.
     """
-    scores = materialize(score_toxicity(docs, network or train_classifier(docs, labels)))
+    if network is None:
+        kept_back = F.pmod(F.hash("doc_id"), _CALIBRATION_FOLDS) == 0
+        network, labels = train_classifier(docs, labels.where(~kept_back)), labels.where(kept_back)
+    scores = materialize(score_toxicity(docs, network))
     thresholds = materialize(calibrate_thresholds(scores, labels).hint("rebalance"))
     judged = scores.join(thresholds, "lang", "left").fillna(DEFAULT_THRESHOLD, ["threshold"])
     return judged.select(*scores.columns, "threshold", F.expr("score >= threshold AS rejected"))

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from basketkin.llm import toxicity
 from basketkin.llm.kernels.convnet import ConvNet, NetworkSettings
@@ -104,3 +106,46 @@ def test_the_training_sample_keeps_within_its_bounds(spark, monkeypatch):
     labels = table(spark, [(n, n % 2) for n in range(100)], LABELS)
     network = toxicity.train_classifier(docs, labels, rows_per_label=20, bytes_per_label=125)
     assert network.sizes.tolist() == [20, 12]
+
+
+def test_thresholds_are_set_on_labels_that_the_network_never_saw(spark, nothing, monkeypatch):
+    given = {}
+
+    def noting(step: str, result):
+        def note(_, labels):
+            given[step] = {key for (key,) in rows_of(labels, "doc_id")}
+            return result
+
+        monkeypatch.setattr(toxicity, step, note)
+
+    noting("train_classifier", ConvNet(NetworkSettings()))
+    noting("calibrate_thresholds", table(spark, [], "lang string, threshold double"))
+    toxicity.judge_toxicity(nothing, table(spark, [(n, n % 2) for n in range(500)], LABELS))
+    fitted, kept_back = given.values()
+    assert sorted([*fitted, *kept_back]) == list(range(500)) and 70 < len(kept_back) < 130
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(network):
+    evidence = dict(zip(network._evident.tolist(), network._evidence.tolist()))
+
+    def embedded(text: str) -> list[list[float]]:
+        rows, before = [], 1
+        for word in re.findall(r"[^\W_]+", text.lower()):
+            whole, stem = xxh64_intdigest(word.encode()), xxh64_intdigest(word[:4].encode(), 1)
+            told = [evidence.get(each, 0) for each in (whole, stem, (whole + 3 * before) % 2**64)]
+            rows.append([*told, *sum(network._embeddings[each % 2**16] for each in (whole, stem))])
+            before = whole
+        return rows
+
+    def score(text: str) -> float:
+        rows, log_odds = [[0] * 9] * 3 + embedded(text) + [[0] * 9] * 2, float(network._bias[0])
+        for number, width in enumerate([1] * 6 + [2] * 6 + [3] * 6):
+            weights = network._filters[number][: 9 * width]
+            found = (weights @ np.ravel(rows[at : at + width]) for at in range(len(rows) - 2))
+            for peak, value in enumerate(sorted(found, reverse=True)[:3]):
+                rectified = max(value + network._offsets[number], 0)
+                log_odds += network._weights[peak, number] * rectified
+        return 1 / (1 + np.exp(-log_odds))
+
+    texts = ["", "Grobnik!", *(text_of(number, number % 2 == 0) for number in range(2000, 2006))]
+    assert network.score(pa.array(texts)) == pytest.approx(list(map(score, texts)), rel=1e-4)
