@@ -6,7 +6,7 @@ along with what the markup itself declares to be menus, adverts or comments. The
 the body text remains.
 
 A host's suffix array is built in shards of bounded size. Their intervals, one per distinct run,
-are then merged in as many buckets, so every run is counted over all pages of its host.
+are then merged in buckets, so every run is counted over all pages of its host.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from basketkin.llm.kernels import boilerplate, suffixes
 from basketkin.llm.kernels.boilerplate import RepeatRules
 from basketkin.llm.kernels.text import chunks
 from basketkin.operators.relational import shuffle_partitions, union_all
-from basketkin.sources.scratch import ScratchChain, materialize
+from basketkin.sources.scratch import ScratchChain, materialize, materialize_measured
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PAGE = "host string, digest binary, identity long"
@@ -34,6 +34,9 @@ _COVERAGE = f"""{_PAGE}, slots array<struct<slot: long, words: long, repeated: l
 # What holds for this share of a host's pages is listed once for the host, and the rest page by
 # page. That affects only the cost, and bounds a host's list by those of 100 average pages.
 _COMMON_SHARE = 0.01
+# A host gets a bucket, with 32 bits of keys, for so much of its HTML.
+_BUCKET_BYTES = 1 << 20
+_MIN_SHARD_BYTES = 1 << 16
 
 
 def extract_main_text(
@@ -46,8 +49,8 @@ def extract_main_text(
     A page without a host, or alone on its host, is judged by its markup alone. Copies of a page
     count as one page, and each gets its row. Other columns are ignored.
 
-    A task holds the streams of about `shard_bytes` of pages, and no repeat is missed whatever that
-    size. Shards compare runs by hash, which takes about one unique run in 7,000 for a repeat.
+    A shard holds the streams of up to about `shard_bytes` of pages, which affects only the cost.
+    Runs are compared by hash: no repeat is missed; about one unique run in 28,000 passes for one.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
@@ -86,9 +89,13 @@ def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> DataFrame:
             streams = boilerplate.read_streams(hosts, pages, seen, rules)
             yield pa.record_batch([chunk["host"], chunk["digest"], *streams], schema=schema)
 
-    count = F.floor(F.sum(F.octet_length("html")) / shard_bytes) + 1
-    large_hosts = materialize(rows.groupBy("host").agg(count.alias("shards")).where("shards > 1"))
-    streams = rows.mapInArrow(read, _STREAMS).join(large_hosts, "host", "left").fillna(1, "shards")
+    size = F.sum(F.octet_length("html")).alias("size")
+    hosts, found = materialize_measured(rows.groupBy("host").agg(size), size=F.sum("size"))
+    even_share = max((found["size"] or 0) // shuffle_partitions(rows), _MIN_SHARD_BYTES)
+    units = {"shards": min(shard_bytes, even_share), "buckets": _BUCKET_BYTES}
+    hosts = hosts.selectExpr("host", *(f"size DIV {units[name]:d} + 1 AS {name}" for name in units))
+    large_hosts = materialize(hosts.where(F.greatest(*units) > 1))
+    streams = rows.mapInArrow(read, _STREAMS).join(large_hosts, "host", "left").fillna(1, [*units])
     draw = F.when(F.isnull("tokens"), F.spark_partition_id()).otherwise(F.col("identity"))
     dealt = streams.withColumn("shard", F.pmod(draw, "shards"))
     return dealt.repartition(shuffle_partitions(rows), "host", "shard")
@@ -183,7 +190,7 @@ def _open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], suffixe
     identities, tokens = pages["identity"].to_pylist(), pages["tokens"].to_pylist()
     originals = {identities[row]: row for row, stream in enumerate(tokens) if stream is not None}
     streams = [np.frombuffer(tokens[row], boilerplate.TOKEN) for row in originals.values()]
-    shard = suffixes.Shard(streams, rules.min_run, buckets=pages["shards"][0].as_py())
+    shard = suffixes.Shard(streams, rules.min_run, buckets=pages["buckets"][0].as_py())
     return list(originals.values()), shard
 
 
