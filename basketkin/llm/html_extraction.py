@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from basketkin.llm.frames import CHUNK_BYTES, arrow_schema_of, whole_text
 from basketkin.llm.kernels import boilerplate, suffixes
 from basketkin.llm.kernels.boilerplate import RepeatRules
-from basketkin.llm.kernels.text import chunks
+from basketkin.llm.kernels.text import chunks, table_of
 from basketkin.operators.relational import shuffle_partitions, union_all
 from basketkin.sources.scratch import ScratchChain, materialize, materialize_measured
 
@@ -107,13 +106,13 @@ def _repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
 
     def list_runs(pages: pa.Table) -> pa.Table:
         host, number = pages["host"][0].as_py(), pages["shard"][0].as_py()
-        buckets = suffixes.in_buckets(*_open_shard(pages, rules)[1].runs())
-        return _table([(host, number, *bucket) for bucket in buckets], schema)
+        buckets = suffixes.in_buckets(*boilerplate.open_shard(pages, rules)[1].runs())
+        return table_of([(host, number, *bucket) for bucket in buckets], schema)
 
     def merge(lists: pa.Table) -> pa.Table:
-        answers = suffixes.merge_runs(_packed_lists(lists))
+        answers = suffixes.merge_runs(suffixes.packed_lists(lists))
         addresses = zip(*lists.select(["host", "shard", "bucket"]).to_pydict().values())
-        return _table([(*to, *runs) for to, runs in zip(addresses, answers) if runs], schema)
+        return table_of([(*to, *runs) for to, runs in zip(addresses, answers) if runs], schema)
 
     runs = shards.groupBy("host", "shard").applyInArrow(list_runs, _RUNS)
     buckets = runs.repartition(shuffle_partitions(shards), "host", "bucket")
@@ -125,8 +124,8 @@ def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> Data
     schema = arrow_schema_of(_COVERAGE)
 
     def cover(pages: pa.Table, lists: pa.Table) -> pa.Table:
-        originals, shard = _open_shard(pages, rules)
-        repeated = suffixes.from_buckets(lists["bucket"].to_pylist(), _packed_lists(lists))
+        originals, shard = boilerplate.open_shard(pages, rules)
+        repeated = suffixes.from_buckets(lists["bucket"].to_pylist(), suffixes.packed_lists(lists))
         tokens, blocks = pages["tokens"].to_pylist(), pages["blocks"].to_pylist()
         found = [(None, None)] * len(pages)
         for row, sharing in zip(originals, shard.sharing(*repeated)):
@@ -183,20 +182,3 @@ def _ever_present(quoted: DataFrame, slots: DataFrame, rules: RepeatRules) -> Da
     host_wide = F.col("pages") >= rules.page_share * F.col("size")
     slot_wide = quoted.where(~host_wide).join(notices, notice, "left_semi")
     return union_all([quoted.where(host_wide), slot_wide])
-
-
-def _open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], suffixes.Shard]:
-    """One row for each distinct page that has a stream here, and those streams."""
-    identities, tokens = pages["identity"].to_pylist(), pages["tokens"].to_pylist()
-    originals = {identities[row]: row for row, stream in enumerate(tokens) if stream is not None}
-    streams = [np.frombuffer(tokens[row], boilerplate.TOKEN) for row in originals.values()]
-    shard = suffixes.Shard(streams, rules.min_run, buckets=pages["buckets"][0].as_py())
-    return list(originals.values()), shard
-
-
-def _packed_lists(lists: pa.Table) -> list[suffixes.PackedRuns]:
-    return list(zip(lists["keys"].to_pylist(), lists["pages"].to_pylist()))
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

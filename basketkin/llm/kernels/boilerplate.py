@@ -14,6 +14,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from basketkin.llm.kernels.markup import HEADINGS, Block, Element, read_page
+from basketkin.llm.kernels.suffixes import Shard
 from basketkin.llm.kernels.text import bounds_of, values_of
 
 # A stream holds a short hash of each token. Two runs are equal only if all their hashes are.
@@ -72,6 +73,14 @@ def read_streams(
     return identities, [stream and part.tobytes() for stream, part in zip(streams, parts)], places
 
 
+def open_shard(pages: pa.Table, rules: RepeatRules) -> tuple[list[int], Shard]:
+    """One row for each distinct page that has a stream here, and those streams."""
+    identities, tokens = pages["identity"].to_pylist(), pages["tokens"].to_pylist()
+    originals = {identities[row]: row for row, stream in enumerate(tokens) if stream is not None}
+    streams = [np.frombuffer(tokens[row], TOKEN) for row in originals.values()]
+    return list(originals.values()), Shard(streams, rules.min_run, pages["buckets"][0].as_py())
+
+
 def coverage(
     stream: bytes, places: bytes, sharing: np.ndarray, rules: RepeatRules
 ) -> tuple[list, list]:

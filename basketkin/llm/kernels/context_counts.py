@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, ByteCode
+from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, ByteCode, ByteStream, Predictor
 
 _PRIOR_COUNT = 0.2
 
@@ -38,6 +38,11 @@ class ContextOdds:
         return (keys >> 8 << 8)[owners] | outcomes >> 1, outcomes & 1, owners
 
 
+def counted_keys(texts: pa.Array, predictors: Sequence[Predictor]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some texts in ascending order, and how often each occurs."""
+    return np.unique(ByteStream.of(texts).keys(predictors), return_counts=True)
+
+
 def add_up(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, and their sums of each of the `counts`."""
     order = keys.argsort(kind="stable")
@@ -78,3 +83,10 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     """The inverse of `pack_keys`."""
     gaps = unpack(packed, np.uint64)
     return np.cumsum(gaps >> 16) << 16 | gaps & 0xFFFF
+
+
+def read_counts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts on some pages of a model's `contexts`."""
+    keys = [unpack_keys(page) for page in pages["keys"].to_pylist()]
+    counts = [unpack(page, np.int64) for page in pages["counts"].to_pylist()]
+    return np.concatenate([np.uint64([]), *keys]), np.concatenate([np.int64([]), *counts])

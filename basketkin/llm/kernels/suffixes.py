@@ -94,6 +94,11 @@ def from_buckets(
     return np.array(buckets, np.int64)[owners(bounds)] << _KEY_BITS | keys, pages
 
 
+def packed_lists(lists: pa.Table) -> list[PackedRuns]:
+    """From rows of `keys` and `pages`."""
+    return list(zip(lists["keys"].to_pylist(), lists["pages"].to_pylist()))
+
+
 def merge_runs(lists: Sequence[PackedRuns]) -> Iterator[PackedRuns | None]:
     """Add up all lists of one bucket. Each gets back its runs with several pages, if it has any."""
     keys, pages, bounds = _unpack_all(lists)

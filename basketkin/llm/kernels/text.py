@@ -76,3 +76,8 @@ def chunks(
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
         yield from (batch[rows] for rows in portions(sizes, chunk_bytes))
+
+
+def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    """Some rows, or none, as a table."""
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -25,8 +25,10 @@ from basketkin.llm.kernels.context_counts import (
     ContextOdds,
     add_up,
     bucket_slices,
+    counted_keys,
     pack,
     pack_keys,
+    read_counts,
     unpack,
     unpack_keys,
 )
@@ -37,7 +39,15 @@ from basketkin.llm.kernels.context_mixing import (
     Predictor,
     code_lengths,
 )
-from basketkin.llm.kernels.text import bounds_of, bytes_of, chunks, item_sums, lists_of, words_of
+from basketkin.llm.kernels.text import (
+    bounds_of,
+    bytes_of,
+    chunks,
+    item_sums,
+    lists_of,
+    table_of,
+    words_of,
+)
 from basketkin.operators.relational import shuffle_partitions
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -200,40 +210,33 @@ def _context_counts(texts: DataFrame, predictors: tuple[Predictor, ...], buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _MODEL_CHUNK_BYTES):
-            keys, counts = _counted_keys(chunk["text"], predictors)
+            keys, counts = counted_keys(chunk["text"], predictors)
             rows = [page(n, keys[part], counts[part]) for n, part in bucket_slices(keys, buckets)]
-            yield from _table(rows, schema).to_batches()
+            yield from table_of(rows, schema).to_batches()
 
     def merge(pages: pa.Table) -> pa.Table:
         bucket, (keys, counts) = pages["bucket"][0].as_py(), add_up(*read_counts(pages))
         parts = (slice(start, start + _PAGE_KEYS) for start in range(0, len(keys), _PAGE_KEYS))
-        return _table([page(bucket, keys[part], counts[part]) for part in parts], schema)
+        return table_of([page(bucket, keys[part], counts[part]) for part in parts], schema)
 
     return texts.mapInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(merge, _COUNTS)
 
 
-def read_counts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts on some pages of a model's `contexts`."""
-    keys = [unpack_keys(page) for page in pages["keys"].to_pylist()]
-    counts = [unpack(page, np.int64) for page in pages["counts"].to_pylist()]
-    return np.concatenate([np.uint64([]), *keys]), np.concatenate([np.int64([]), *counts])
-
-
 def _look_up(texts: DataFrame, batches: int, model: LanguageModel) -> DataFrame:
     """The log odds of each batch's distinct keys, bucket by bucket."""
     code, predictors, buckets = model.code, model.settings.predictors, model.buckets
     request_schema, answer_schema = arrow_schema_of(_REQUESTS), arrow_schema_of(_ANSWERS)
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys, _ = _counted_keys(rows["text"].combine_chunks(), predictors)
+        keys, _ = counted_keys(rows["text"].combine_chunks(), predictors)
         batch, parts = rows["batch"][0].as_py(), bucket_slices(keys, buckets)
-        return _table([(batch, n, pack_keys(keys[part])) for n, part in parts], request_schema)
+        return table_of([(batch, n, pack_keys(keys[part])) for n, part in parts], request_schema)
 
     def answer(requests: pa.Table, pages: pa.Table) -> pa.Table:
         odds = ContextOdds(*read_counts(pages), code)
         asked = zip(*requests.select(["batch", "bucket", "keys"]).to_pydict().values())
         rows = [(*address, pack(odds.look_up(unpack_keys(keys)))) for *address, keys in asked]
-        return _table(rows, answer_schema)
+        return table_of(rows, answer_schema)
 
     # With far more text to score than was learnt from, copies of a bucket share its requests.
     copies = max(batches // buckets, 1)
@@ -278,13 +281,3 @@ def _score_batches(
         return pa.table([rows["doc_id"], rows["row"], *columns], schema=arrow_schema)
 
     return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
-
-
-def _counted_keys(
-    texts: pa.Array, predictors: tuple[Predictor, ...]
-) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(ByteStream.of(texts).keys(predictors), return_counts=True)
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

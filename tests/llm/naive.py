@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import combinations, groupby
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -38,6 +38,37 @@ def unigram_scores(training: Iterable[str | None], texts: Iterable[str | None])
     ]
 
 
+def decisions(text: str, path: Callable[[int, int], list[int]]) -> Iterator[tuple]:
+    """For each bit on each byte's `path`: its block, its gate, its four contexts and its value."""
+    data = b" ".join(words(text)) + b"\n"
+    for at, byte in enumerate(data):
+        *_, previous, begun = [None, *data[:at].split(b" ")]
+        recent, before = b"\n" * 5 + data[:at], (b" " + data)[at]
+        for outcome in path(before, byte):
+            contexts = enumerate([recent[-2:], recent[-5:], begun, (previous, begun)])
+            cells = [(*context, before, outcome // 2) for context in contexts]
+            yield at // 256, min(len(begun), 3), cells, outcome % 2
+
+
+def mixed_score(training: list[str], text: str, path: Callable, first_weights: list) -> float:
+    seen = (step for each in training for step in decisions(each, path))
+    counts = Counter((cell, bit) for *_, cells, bit in seen for cell in cells)
+    weights, bias, evidence, score = np.array(first_weights).T, np.zeros(17), np.full(17, 200.0), 0
+    for _, block in groupby(decisions(text, path), lambda step: step[0]):
+        shifts, gradient = (bias / evidence).clip(-4, 4), np.zeros((4, 4))
+        for _, gate, cells, bit in block:
+            odds = [(counts[cell, 1] + 0.2) / (counts[cell, 0] + 0.2) for cell in cells]
+            inputs = (12 * np.log(odds)).round().clip(-127, 127) / 12
+            mixed = np.clip(weights[gate] @ inputs, -16, 16)
+            level, error = int(np.clip(mixed + 8.5, 0, 16)), bit - 1 / (1 + math.exp(-mixed))
+            score -= math.log10(1 + math.exp((mixed + shifts[level]) * (1 - 2 * bit)))
+            gradient[gate] += error * inputs
+            bias[level] += error
+            evidence[level] += 0.25 / math.cosh((level - 8) / 2) ** 2
+        weights += (1.5 / 256 * gradient).clip(-0.1, 0.1)
+    return score
+
+
 def simhash(text: str | None, size: int = 4) -> int:
     found = words(text)
     shingles = [found[at : at + size] for at in range(max(len(found) - size + 1, bool(found)))]

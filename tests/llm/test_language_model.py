@@ -8,14 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketkin.llm.kernels.context_counts import ContextOdds, add_up
+from basketkin.llm.kernels.context_counts import ContextOdds, add_up, read_counts
 from basketkin.llm.kernels.context_mixing import ByteCode, ByteStream, Predictor, code_lengths
-from basketkin.llm.language_model import (
-    MixingSettings,
-    read_counts,
-    score_texts,
-    train_language_model,
-)
+from basketkin.llm.language_model import MixingSettings, score_texts, train_language_model
 from tests.llm import naive
 from tests.llm.support import AWKWARD, documents, ordered, prose
 from tests.support import rows_of
@@ -150,3 +145,17 @@ def test_frequent_bytes_take_the_fewest_decisions():
     stream = stream_of("ab" * 1000)
     lengths = ByteCode(np.bincount(stream.pairs(), minlength=1 << 16)).lengths.reshape(256, 256)
     assert lengths[ord("a"), ord("b")] == 1 and ((0.5**lengths).sum(axis=1) == 1).all()
+
+
+def test_scores_equal_a_plain_coder_that_goes_bit_by_bit(spark):
+    training, text = [prose(300, seed) for seed in range(4)], f"{prose(150, 9)} Unseen WORDS"
+    trained = train_language_model(documents(spark, enumerate(training)))
+    code = trained.code
+
+    def path(before: int, byte: int) -> list[int]:
+        start, length = code.starts[256 * before + byte], code.lengths[256 * before + byte]
+        return code.outcomes[start : start + length].tolist()
+
+    weights = [each.weights for each in trained.settings.predictors]
+    found = rows_of(score_texts(documents(spark, [(1, text)]), trained), "score")
+    assert found == [(pytest.approx(naive.mixed_score(training, text, path, weights), rel=1e-4),)]
