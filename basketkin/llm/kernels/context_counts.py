@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, ByteCode, ByteStream, Predictor
+from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, ByteCode
+from basketkin.llm.kernels.parcels import range_slices
+from basketkin.llm.kernels.text import bounds_of, ranges
 
 _PRIOR_COUNT = 0.2
 
@@ -38,11 +40,6 @@ class ContextOdds:
         return (keys >> 8 << 8)[owners] | outcomes >> 1, outcomes & 1, owners
 
 
-def counted_keys(texts: pa.Array, predictors: Sequence[Predictor]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some texts in ascending order, and how often each occurs."""
-    return np.unique(ByteStream.of(texts).keys(predictors), return_counts=True)
-
-
 def add_up(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, and their sums of each of the `counts`."""
     order = keys.argsort(kind="stable")
@@ -52,11 +49,36 @@ def add_up(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(each[order], starts) for each in counts)
 
 
-def bucket_slices(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Cut ascending keys into so many equal ranges of their hashes, leaving out empty ones."""
-    bounds = ((keys >> 32) * buckets >> 32).searchsorted(np.arange(buckets + 1, dtype=np.uint64))
-    for bucket in np.flatnonzero(np.diff(bounds)).tolist():
-        yield bucket, slice(bounds[bucket], bounds[bucket + 1])
+def bucket_slices(keys: np.ndarray, buckets: int, span: int) -> Iterator[tuple[int, slice]]:
+    """Cut ascending keys into ranges of `span` buckets, which share out the hashes equally."""
+    return range_slices((keys >> 32) * buckets >> 32, span)
+
+
+def count_parcels(keys: np.ndarray, counts: np.ndarray, buckets: int, span: int) -> list[tuple]:
+    """The first bucket, the packed keys and the packed counts of each range of buckets."""
+    parts = bucket_slices(keys, buckets, span)
+    return [(first, pack_keys(keys[part]), pack(counts[part])) for first, part in parts]
+
+
+def request_parcels(keys: np.ndarray, buckets: int, span: int) -> list[tuple]:
+    """The first bucket and the packed distinct keys of each range of buckets."""
+    keys = _distinct(keys)
+    return [(first, pack_keys(keys[part])) for first, part in bucket_slices(keys, buckets, span)]
+
+
+def share_answers(requests: pa.Table, answers: pa.Table, code: ByteCode) -> Iterator[tuple[bytes]]:
+    """The packed log odds of each request, from those of all their distinct keys."""
+    asked, log_odds = read_keys(requests), read_log_odds(answers)
+    keys = _distinct(np.concatenate(asked))
+    lengths = code.lengths[keys.astype(np.uint16)]
+    starts = bounds_of(lengths)
+    for places in map(keys.searchsorted, asked):
+        yield (pack(log_odds[ranges(starts[places], lengths[places])]),)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys, axis=None)
+    return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -85,8 +107,19 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps >> 16) << 16 | gaps & 0xFFFF
 
 
+def read_keys(rows: pa.Table) -> list[np.ndarray]:
+    """The `keys` of each row."""
+    return [unpack_keys(packed) for packed in rows["keys"].to_pylist()]
+
+
+def read_log_odds(answers: pa.Table) -> np.ndarray:
+    """The `log_odds` of the answers to one sender, in the order of their keys."""
+    packed = answers.sort_by("bucket")["log_odds"].to_pylist()
+    return np.concatenate([unpack(part, np.int8) for part in packed])
+
+
 def read_counts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts on some pages of a model's `contexts`."""
-    keys = [unpack_keys(page) for page in pages["keys"].to_pylist()]
+    keys = read_keys(pages)
     counts = [unpack(page, np.int64) for page in pages["counts"].to_pylist()]
     return np.concatenate([np.uint64([]), *keys]), np.concatenate([np.int64([]), *counts])

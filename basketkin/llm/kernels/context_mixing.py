@@ -8,7 +8,7 @@ decisions to predict instead of eight.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketkin.llm.kernels.text import bounds_of, bytes_of, ranges
+from basketkin.llm.kernels.text import bounds_of, bytes_of, portions, ranges
 
 SPACE, END = b" \n"
 # Log odds travel as signed bytes in steps of this size.
@@ -76,36 +76,60 @@ def _huffman_paths(frequencies: Sequence[int]) -> list[list[int]]:
     return paths
 
 
+@dataclass(frozen=True)
+class History:
+    """What a window of a long text must know of the text before it.
+
+    These are its last bytes and the hashes of its last whole words, the latest first, and the hash
+    and length of the word that is still being written.
+    """
+
+    data: tuple[int, ...] = ()
+    words: tuple[int, ...] = ()
+    prefix: int = 0
+    depth: int = 0
+
+
 @dataclass(frozen=True)
 class ByteStream:
-    """The modelled bytes of some texts, with each one's word and its depth within that word."""
+    """The modelled bytes of some texts, with each one's word and its depth within that word.
+
+    A stream with a `history` continues one text.
+    """
 
     data: np.ndarray
     bounds: np.ndarray
     word_bounds: np.ndarray
     words: np.ndarray
     depths: np.ndarray
+    history: History = History()
 
     @classmethod
     def of(cls, texts: pa.Array) -> ByteStream:
-        trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
-        data, bounds = bytes_of(pc.binary_join_element_wise(trimmed, "", chr(END)))
-        is_blank = (data == SPACE) | (data - 0x09 <= 0x0D - 0x09)
-        data = np.maximum(data, is_blank * np.uint8(SPACE))
-        data[bounds[1:] - 1], is_blank[bounds[1:] - 1] = END, False
-        surplus = np.flatnonzero(is_blank[1:] & is_blank[:-1])
-        data, bounds = np.delete(data, surplus), bounds - surplus.searchsorted(bounds)
+        return cls.over(*_modelled_bytes(texts), History())
+
+    @classmethod
+    def over(cls, data: np.ndarray, bounds: np.ndarray, history: History) -> ByteStream:
         ends_word = (data == SPACE) | (data == END)
+        ends_word[-1:] = True
         words = np.zeros(len(data), np.intp)
         np.cumsum(ends_word[:-1], out=words[1:])
         word_bounds = np.append(0, np.flatnonzero(ends_word) + 1)
-        depths = np.arange(len(data)) - _pick(word_bounds, words)
-        return cls(data, bounds, word_bounds, words, depths.astype(np.uint32))
+        depths = np.arange(len(data)) - _pick(np.append(-history.depth, word_bounds[1:]), words)
+        return cls(data, bounds, word_bounds, words, depths.astype(np.uint32), history)
+
+    def history_after(self, reach: int) -> History:
+        """The history of the next window, as far back as `reach` bytes and words."""
+        data = (*self.data[::-1][:reach].tolist(), *self.history.data)
+        words = (*self._word_hashes()[1][::-1][: reach + 1].tolist(), *self.history.words)
+        if data[0] == SPACE:
+            return History(data[:reach], words[:reach])
+        return History(data[:reach], words[1 : reach + 1], words[0], int(self.depths[-1]) + 1)
 
     def pairs(self) -> np.ndarray:
         """Each byte plus 256 times the one before it, which at the start of a text is a space."""
         before = np.roll(self.data, 1).astype(np.uint16)
-        before[self.bounds[:-1]] = SPACE
+        before[self.bounds[:-1]] = _recalled(self.history.data, 0, SPACE)
         return before << 8 | self.data
 
     def keys(self, predictors: Sequence[Predictor]) -> np.ndarray:
@@ -123,9 +147,9 @@ class ByteStream:
 
     def _after_bytes(self, order: int) -> np.ndarray:
         context, earlier = np.zeros(len(self.data), np.uint64), self.data
-        for _ in range(order):
+        for back in range(order):
             earlier = np.roll(earlier, 1)
-            earlier[self.bounds[:-1]] = END
+            earlier[self.bounds[:-1]] = _recalled(self.history.data, back, END)
             context += earlier
             context *= _MULTIPLIER
         return context
@@ -135,17 +159,54 @@ class ByteStream:
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_scramble(self.depths.astype(np.uint64) + 1 << 8 | self.data), out=sums[1:])
         at_bounds = sums[self.word_bounds]
+        at_bounds[:1] -= np.uint64(self.history.prefix)
         return sums[:-1] - _pick(at_bounds, self.words), np.diff(at_bounds)
 
     def _after_words(self, prefixes: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
         context, first_words = np.zeros_like(words), self.word_bounds.searchsorted(self.bounds[:-1])
-        for _ in range(order - 1):
+        for back in range(order - 1):
             words = np.roll(words, 1)
-            words[first_words] = 0
+            words[first_words] = _recalled(self.history.words, back, 0)
             context = _scramble(context + words)
         return prefixes + _pick(context, self.words)
 
 
+def windows(
+    texts: pa.Array, predictors: Sequence[Predictor], limit: int, block_bytes: int
+) -> Iterator[tuple[np.ndarray, ByteStream]]:
+    """The texts as streams of up to about `limit` bytes, each with the numbers of its texts.
+
+    Short texts share a stream. A long one is cut into consecutive streams of whole blocks, whose
+    keys are those of the uncut text.
+    """
+    step = max(limit // 4 // block_bytes, 1) * block_bytes
+    sizes = pc.binary_length(texts).to_numpy()
+    short, reach = np.flatnonzero(sizes <= step), max(each.order for each in predictors)
+    for part in portions(sizes[short] + 1, limit):
+        yield short[part], ByteStream.of(texts.take(short[part]))
+    for number in np.flatnonzero(sizes > step):
+        (data, _), history = _modelled_bytes(texts.slice(number, 1)), History()
+        for start in range(0, len(data), step):
+            piece = data[start : start + step]
+            stream = ByteStream.over(piece, np.array([0, len(piece)]), history)
+            yield np.array([number]), stream
+            history = stream.history_after(reach)
+
+
+def _modelled_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
+    data, bounds = bytes_of(pc.binary_join_element_wise(trimmed, "", chr(END)))
+    is_blank = (data == SPACE) | (data - 0x09 <= 0x0D - 0x09)
+    data = np.maximum(data, is_blank * np.uint8(SPACE))
+    data[bounds[1:] - 1], is_blank[bounds[1:] - 1] = END, False
+    surplus = np.flatnonzero(is_blank[1:] & is_blank[:-1])
+    return np.delete(data, surplus), bounds - surplus.searchsorted(bounds)
+
+
+def _recalled(latest: tuple[int, ...], back: int, at_start: int) -> int:
+    return latest[back] if back < len(latest) else at_start
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     for _ in range(3):
         values = (values ^ values >> 31) * _MULTIPLIER
@@ -157,6 +218,13 @@ def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="clip")
 
 
+class Adaptation:
+    """What the mixers and refiners of some texts have learnt so far."""
+
+    def __init__(self, predictors: Sequence[Predictor], texts: int) -> None:
+        self.mixer, self.refiner = _Mixer(predictors, texts), _Refiner(texts)
+
+
 def code_lengths(
     stream: ByteStream,
     code: ByteCode,
@@ -164,15 +232,18 @@ def code_lengths(
     log_odds: np.ndarray,
     update_bytes: int,
     learning_rate: float,
+    learnt: Adaptation | None = None,
 ) -> np.ndarray:
     """The bits that each text costs, given the `log_odds` of the stream's distinct keys in order.
 
     All texts advance together, block by block. Each has its own mixer and refiner, which learn from
     a block only after they have predicted it. Every block has `update_bytes`, so a change of
-    language or style is followed as quickly at the end of a long text as at its start.
+    language or style is followed as quickly at the end of a long text as at its start. The windows
+    of one text share what is `learnt`.
     """
     sizes, slots = np.diff(stream.bounds), _odds_starts(stream.keys(predictors), code)
-    mixer, refiner = _Mixer(predictors, len(sizes)), _Refiner(len(sizes))
+    learnt = learnt or Adaptation(predictors, len(sizes))
+    mixer, refiner = learnt.mixer, learnt.refiner
     # With the bytes in the order of their gates, those of one weight set and block form a run.
     gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
     gated = np.flatnonzero(gates == np.arange(_GATES, dtype=gates.dtype)[:, None])

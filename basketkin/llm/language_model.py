@@ -4,13 +4,17 @@ Training counts, over every training text, the bytes that follow each context. E
 counts of its own, in a Spark table that grows with the corpus. For scoring, each batch of texts
 asks that table's buckets for the odds of its distinct contexts. Each text is then coded bit by bit,
 while its own gated mixer and probability map adapt to it.
+
+Counts and requests travel through relays, so their rows grow in proportion to the corpus. A long
+text is counted and coded window by window, with its contexts and its mixer carried across.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +28,24 @@ from basketkin.llm.frames import arrow_schema_of, whole_text
 from basketkin.llm.kernels.context_counts import (
     ContextOdds,
     add_up,
-    bucket_slices,
-    counted_keys,
+    count_parcels,
     pack,
     pack_keys,
     read_counts,
-    unpack,
-    unpack_keys,
+    read_keys,
+    read_log_odds,
+    request_parcels,
+    share_answers,
 )
 from basketkin.llm.kernels.context_mixing import (
     SPACE,
+    Adaptation,
     ByteCode,
-    ByteStream,
     Predictor,
     code_lengths,
+    windows,
 )
+from basketkin.llm.kernels.parcels import first_span
 from basketkin.llm.kernels.text import (
     bounds_of,
     bytes_of,
@@ -48,6 +55,7 @@ from basketkin.llm.kernels.text import (
     table_of,
     words_of,
 )
+from basketkin.llm.routing import ADDRESS, ADDRESS_COLUMNS, FAN_OUT, Exchange, sender_group
 from basketkin.operators.relational import shuffle_partitions
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -58,14 +66,18 @@ _PAGE_KEYS = 1 << 12
 _MODEL_CHUNK_BYTES = 2 << 20
 _WORD_CHUNK_BYTES = 8 << 20
 _ROW_BYTES = 64
-_COUNTS = "bucket long, keys binary, counts binary"
-_REQUESTS = "batch long, bucket long, keys binary"
-_ANSWERS = "batch long, bucket long, log_odds binary"
+_PAGES = "bucket long, keys binary, counts binary"
+_COUNTS = f"{ADDRESS_COLUMNS}, keys binary, counts binary"
+_REQUESTS = f"{ADDRESS_COLUMNS}, keys binary"
+_ANSWERS = f"{ADDRESS_COLUMNS}, log_odds binary"
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The predictors of a model, and how its mixer adapts to a text."""
+    """The predictors of a model, and how its mixer adapts to a text.
+
+    A window of text or a relay sends at most `fan_out` rows, which affects only the cost.
+    """
 
     predictors: tuple[Predictor, ...] = (
         Predictor("byte", 2, (0.25, 0.1, 0.1, 0.1)),
@@ -75,6 +87,7 @@ class MixingSettings:
     )
     update_bytes: int = 256
     learning_rate: float = 1.5
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -106,7 +119,7 @@ def train_language_model(
         size=F.sum(F.col("count") * (F.octet_length("token") + 1)),
     )
     code, buckets = ByteCode(_pair_frequencies(vocabulary)), _parts(texts, totals["size"])
-    contexts = materialize(_context_counts(texts, settings.predictors, buckets))
+    contexts = materialize(_context_counts(texts, settings, buckets))
     return LanguageModel(
         settings, code, contexts, buckets, vocabulary, totals["tokens"] or 0, totals["distinct"]
     )
@@ -201,50 +214,74 @@ def _parts(texts: DataFrame, size: int | None) -> int:
     return max(math.ceil((size or 0) / _MODEL_CHUNK_BYTES), shuffle_partitions(texts))
 
 
-def _context_counts(texts: DataFrame, predictors: tuple[Predictor, ...], buckets: int) -> DataFrame:
-    """How often each byte follows each context of each predictor."""
-    schema = arrow_schema_of(_COUNTS)
+def _windows_of(settings: MixingSettings) -> Callable[[pa.Array], Iterator]:
+    """Cuts texts into windows a little larger than a batch, so that most batches stay whole."""
+    limit, block = _MODEL_CHUNK_BYTES * 5 // 4, settings.update_bytes
+    return partial(windows, predictors=settings.predictors, limit=limit, block_bytes=block)
 
-    def page(bucket: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
-        return bucket, pack_keys(keys), pack(counts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _MODEL_CHUNK_BYTES):
-            keys, counts = counted_keys(chunk["text"], predictors)
-            rows = [page(n, keys[part], counts[part]) for n, part in bucket_slices(keys, buckets)]
-            yield from table_of(rows, schema).to_batches()
+def _context_counts(texts: DataFrame, settings: MixingSettings, buckets: int) -> DataFrame:
+    """How often each byte follows each context of each predictor."""
+    predictors, windows_of = settings.predictors, _windows_of(settings)
+    count_schema, page_schema = arrow_schema_of(_COUNTS), arrow_schema_of(_PAGES)
+    span = first_span(buckets, settings.fan_out)
 
-    def merge(pages: pa.Table) -> pa.Table:
-        bucket, (keys, counts) = pages["bucket"][0].as_py(), add_up(*read_counts(pages))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = chunks(batches, "text", _MODEL_CHUNK_BYTES)
+        streams = (stream for chunk in parts for _, stream in windows_of(chunk["text"]))
+        for sender, stream in enumerate(streams):
+            counted = np.unique(stream.keys(predictors), return_counts=True)
+            rows = [(sender, 0, span, *each) for each in count_parcels(*counted, buckets, span)]
+            yield from table_of(rows, count_schema).to_batches()
+
+    def forward(parcels: pa.Table, span: int) -> list[tuple]:
+        return count_parcels(*add_up(*read_counts(parcels)), buckets, span)
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        bucket, (keys, counts) = parcels["bucket"][0].as_py(), add_up(*read_counts(parcels))
         parts = (slice(start, start + _PAGE_KEYS) for start in range(0, len(keys), _PAGE_KEYS))
-        return table_of([page(bucket, keys[part], counts[part]) for part in parts], schema)
+        pages = [(bucket, pack_keys(keys[part]), pack(counts[part])) for part in parts]
+        return table_of(pages, page_schema)
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(merge, _COUNTS)
+    parcels = texts.mapInArrow(count, _COUNTS)
+    parcels = parcels.withColumn("sender", F.xxhash64(F.spark_partition_id(), "sender"))
+    delivered = Exchange(parcels, forward, buckets, settings.fan_out).delivered
+    return delivered.select(page_schema.names).groupBy("bucket").applyInArrow(merge, _PAGES)
 
 
 def _look_up(texts: DataFrame, batches: int, model: LanguageModel) -> DataFrame:
-    """The log odds of each batch's distinct keys, bucket by bucket."""
+    """The log odds of the distinct keys of each `window` of each `batch`, range by range."""
     code, predictors, buckets = model.code, model.settings.predictors, model.buckets
     request_schema, answer_schema = arrow_schema_of(_REQUESTS), arrow_schema_of(_ANSWERS)
+    windows_of, span = _windows_of(model.settings), first_span(buckets, model.settings.fan_out)
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys, _ = counted_keys(rows["text"].combine_chunks(), predictors)
-        batch, parts = rows["batch"][0].as_py(), bucket_slices(keys, buckets)
-        return table_of([(batch, n, pack_keys(keys[part])) for n, part in parts], request_schema)
+        rows, batch, requests = rows.sort_by("row"), rows["batch"][0].as_py(), []
+        for window, (_, stream) in enumerate(windows_of(rows["text"].combine_chunks())):
+            address = window * batches + batch, 0, span
+            parcels = request_parcels(stream.keys(predictors), buckets, span)
+            requests.append(table_of([(*address, *each) for each in parcels], request_schema))
+        return pa.concat_tables(requests)
+
+    def forward(requests: pa.Table, span: int) -> list[tuple]:
+        return request_parcels(np.concatenate(read_keys(requests)), buckets, span)
 
     def answer(requests: pa.Table, pages: pa.Table) -> pa.Table:
         odds = ContextOdds(*read_counts(pages), code)
-        asked = zip(*requests.select(["batch", "bucket", "keys"]).to_pydict().values())
-        rows = [(*address, pack(odds.look_up(unpack_keys(keys)))) for *address, keys in asked]
-        return table_of(rows, answer_schema)
+        log_odds = [pack(odds.look_up(keys)) for keys in read_keys(requests)]
+        return pa.table([*requests.select(ADDRESS).columns, log_odds], schema=answer_schema)
 
     # With far more text to score than was learnt from, copies of a bucket share its requests.
     copies = max(batches // buckets, 1)
-    requests = texts.select("batch", "text").groupBy("batch").applyInArrow(ask, _REQUESTS)
-    requests = requests.withColumn("copy", (F.col("batch") % copies).cast("int"))
+    requests = texts.select("batch", "row", "text").groupBy("batch").applyInArrow(ask, _REQUESTS)
+    exchange = Exchange(requests, forward, buckets, model.settings.fan_out, copies=copies)
+    requests = exchange.delivered.withColumn("copy", sender_group(copies).cast("int"))
     pages = model.contexts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     paired = requests.groupBy("bucket", "copy").cogroup(pages.groupBy("bucket", "copy"))
-    return paired.applyInArrow(answer, _ANSWERS)
+    answers = paired.applyInArrow(answer, _ANSWERS)
+    return exchange.returned(answers, partial(share_answers, code=code)).selectExpr(
+        f"sender % {batches} AS batch", f"sender DIV {batches} AS window", "bucket", "log_odds"
+    )
 
 
 def _score_batches(
@@ -253,7 +290,8 @@ def _score_batches(
     """All that a batch's answers and the common words say about its texts, and its `rare` words."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
     code, predictors = model.code, model.settings.predictors
-    adaptation = model.settings.update_bytes, model.settings.learning_rate
+    rates = model.settings.update_bytes, model.settings.learning_rate
+    windows_of = _windows_of(model.settings)
     added = StructType.fromDDL(
         "n_tokens long, common_known long, common_logs double, rare array<string>, "
         "n_bytes long, bits double"
@@ -261,22 +299,31 @@ def _score_batches(
     schema = StructType([*texts.select("doc_id", "row").schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
+    def sizes_and_bits(texts: pa.Array, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sizes, bits, learnt = np.zeros(len(texts), np.int64), np.zeros(len(texts)), None
+        for window, (numbers, stream) in enumerate(windows_of(texts)):
+            if not stream.history.data:
+                learnt = Adaptation(predictors, len(numbers))
+            log_odds = read_log_odds(answers.filter(pc.equal(answers["window"], window)))
+            sizes[numbers] += np.diff(stream.bounds)
+            bits[numbers] += code_lengths(stream, code, predictors, log_odds, *rates, learnt)
+        return sizes, bits
+
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        # In the order in which they asked, the texts fall into the same windows.
+        rows = rows.sort_by("row")
         texts, common = rows["text"].combine_chunks(), shared.value
         tokens, logs = common["token"], np.log10(np.append(common["count"].to_numpy(), 0) + 1)
         words, bounds = words_of(pc.ascii_lower(texts))
         places = pc.index_in(words, tokens.cast(words.type)).fill_null(-1).to_numpy()
         end = tokens.index(_END_TOKEN).as_py()
         rare_bounds = bounds_of(places < 0)[bounds]
-        stream, packed = ByteStream.of(texts), answers.sort_by("bucket")["log_odds"].to_pylist()
-        log_odds = np.concatenate([unpack(part, np.int8) for part in packed])
         columns = [
             np.diff(bounds) + 1,
             np.diff(bounds) - np.diff(rare_bounds) + (end >= 0),
             item_sums(logs[places], bounds) + logs[end],
             lists_of(words.filter(places < 0), rare_bounds),
-            np.diff(stream.bounds),
-            code_lengths(stream, code, predictors, log_odds, *adaptation),
+            *sizes_and_bits(texts, answers),
         ]
         return pa.table([rows["doc_id"], rows["row"], *columns], schema=arrow_schema)
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from functools import cache
@@ -9,7 +10,13 @@ import pyarrow as pa
 import pytest
 
 from basketkin.llm.kernels.context_counts import ContextOdds, add_up, read_counts
-from basketkin.llm.kernels.context_mixing import ByteCode, ByteStream, Predictor, code_lengths
+from basketkin.llm.kernels.context_mixing import (
+    ByteCode,
+    ByteStream,
+    Predictor,
+    code_lengths,
+    windows,
+)
 from basketkin.llm.language_model import MixingSettings, score_texts, train_language_model
 from tests.llm import naive
 from tests.llm.support import AWKWARD, documents, ordered, prose
@@ -141,6 +148,39 @@ def test_buckets_grow_with_the_corpus_and_do_not_change_scores(spark, monkeypatc
     assert [bits for _, bits in found] == pytest.approx(bits_of(whole, stream_of(*texts)), 1e-12)
 
 
+def test_relays_and_windows_change_neither_counts_nor_scores(spark, monkeypatch):
+    texts = [prose(1500, 0), "", "a " + gibberish("abc", 3000, 0) + " b", prose(30, 1), prose(9, 2)]
+    docs = documents(spark, enumerate(texts))
+    whole = train_language_model(docs)
+    monkeypatch.setattr("basketkin.llm.language_model._MODEL_CHUNK_BYTES", 1000)
+    relayed = train_language_model(docs, MixingSettings(fan_out=3))
+    assert relayed.buckets > 9 and all(map(np.array_equal, counts_of(whole), counts_of(relayed)))
+    scores = score_texts(docs, relayed).selectExpr("doc_id", "n_bytes", "n_bytes * bits_per_byte b")
+    (_, sizes, bits), stream = zip(*rows_of(scores)), stream_of(*texts)
+    assert list(sizes) == np.diff(stream.bounds).tolist()
+    assert bits == pytest.approx(bits_of(whole, stream), 1e-12)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 2, 7, 64])
+def test_the_windows_of_a_text_have_the_keys_of_the_whole(window_bytes):
+    text = f"  {prose(40, 1)} \t {gibberish('abc', 200, 0)} a B c\n"
+    predictors = (*MixingSettings().predictors, Predictor("word", 6, (0, 0, 0, 0)))
+    cut = windows(pa.array([text]), predictors, 4 * window_bytes, block_bytes=1)
+    keys = np.hstack([stream.keys(predictors) for _, stream in cut])
+    assert np.array_equal(keys, stream_of(text).keys(predictors))
+
+
+@pytest.mark.parametrize("unit", ["ten bytes ", "onelongone"])
+def test_the_contexts_of_a_very_long_text_are_never_held_together(unit):
+    texts, predictors = pa.array([unit * 1_000_000]), MixingSettings().predictors
+    tracemalloc.start()
+    cut = windows(texts, predictors, 1 << 20, block_bytes=256)
+    size = sum(stream.keys(predictors).shape[1] for _, stream in cut)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size >= 10_000_000 and peak < 6 * size
+
+
 def test_frequent_bytes_take_the_fewest_decisions():
     stream = stream_of("ab" * 1000)
     lengths = ByteCode(np.bincount(stream.pairs(), minlength=1 << 16)).lengths.reshape(256, 256)
