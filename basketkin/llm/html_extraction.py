@@ -6,7 +6,8 @@ along with what the markup itself declares to be menus, adverts or comments. The
 the body text remains.
 
 A host's suffix array is built in shards of bounded size. Their intervals, one per distinct run,
-are then merged in buckets, so every run is counted over all pages of its host.
+are then merged in buckets, so every run is counted over all pages of its host. A very large host
+reaches its buckets through relays.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 from basketkin.llm.frames import CHUNK_BYTES, arrow_schema_of, whole_text
 from basketkin.llm.kernels import boilerplate, suffixes
 from basketkin.llm.kernels.boilerplate import RepeatRules
+from basketkin.llm.kernels.parcels import first_span
 from basketkin.llm.kernels.text import chunks, table_of
+from basketkin.llm.routing import ADDRESS, ADDRESS_COLUMNS, FAN_OUT, Exchange
 from basketkin.operators.relational import shuffle_partitions, union_all
 from basketkin.sources.scratch import ScratchChain, materialize, materialize_measured
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PAGE = "host string, digest binary, identity long"
 _STREAMS = f"{_PAGE}, tokens binary, blocks binary"
-_RUNS = "host string, shard long, bucket long, keys binary, pages binary"
+_RUNS = f"host string, {ADDRESS_COLUMNS}, keys binary, pages binary"
 _COVERAGE = f"""{_PAGE}, slots array<struct<slot: long, words: long, repeated: long>>,
     quoted array<struct<passage: long, pages: long, slot: long, wording: long>>"""
 # What holds for this share of a host's pages is listed once for the host, and the rest page by
@@ -39,7 +42,10 @@ _MIN_SHARD_BYTES = 1 << 16
 
 
 def extract_main_text(
-    pages: DataFrame, rules: RepeatRules = RepeatRules(), shard_bytes: int = 4 << 20
+    pages: DataFrame,
+    rules: RepeatRules = RepeatRules(),
+    shard_bytes: int = 4 << 20,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Each row's `page_id`, `url`, main `text` and its `n_chars`, from its whole `html`.
 
@@ -48,15 +54,18 @@ def extract_main_text(
     A page without a host, or alone on its host, is judged by its markup alone. Copies of a page
     count as one page, and each gets its row. Other columns are ignored.
 
-    A shard holds the streams of up to about `shard_bytes` of pages, which affects only the cost.
-    Runs are compared by hash: no repeat is missed; about one unique run in 28,000 passes for one.
+    A shard holds the streams of up to about `shard_bytes` of pages and sends at most `fan_out` rows;
+    both affect only the cost. Runs are compared by hash: no repeat is missed; about one unique run
+    in 28,000 passes for one.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
     rows, scratch = rows.withColumn("digest", F.unhex(F.md5("html"))), ScratchChain()
     with scratch.step():
-        shards = _shards(rows.select("host", "digest", "html").dropna(), rules, shard_bytes)
-        coverage = materialize(_coverage(shards, _repeats(shards, rules), rules))
+        hosted = rows.select("host", "digest", "html").dropna()
+        shards, most_buckets = _shards(hosted, rules, shard_bytes)
+        repeats = _repeats(shards, rules, most_buckets, fan_out)
+        coverage = materialize(_coverage(shards, repeats, rules))
         of_hosts, of_pages = map(scratch.keep, _findings(coverage, rules))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +82,8 @@ def extract_main_text(
     return judged.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> DataFrame:
-    """The pages as streams, each in one `shard` of its host's `shards`.
+def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The pages as streams, each in one `shard` of its host's `shards`, and the most `buckets`.
 
     The streams of copies meet in one shard. A task sends only the first that it sees; its other
     copies travel without a stream, to any shard.
@@ -89,7 +98,9 @@ def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> DataFrame:
             yield pa.record_batch([chunk["host"], chunk["digest"], *streams], schema=schema)
 
     size = F.sum(F.octet_length("html")).alias("size")
-    hosts, found = materialize_measured(rows.groupBy("host").agg(size), size=F.sum("size"))
+    hosts, found = materialize_measured(
+        rows.groupBy("host").agg(size), size=F.sum("size"), largest=F.max("size")
+    )
     even_share = max((found["size"] or 0) // shuffle_partitions(rows), _MIN_SHARD_BYTES)
     units = {"shards": min(shard_bytes, even_share), "buckets": _BUCKET_BYTES}
     hosts = hosts.selectExpr("host", *(f"size DIV {units[name]:d} + 1 AS {name}" for name in units))
@@ -97,26 +108,30 @@ def _shards(rows: DataFrame, rules: RepeatRules, shard_bytes: int) -> DataFrame:
     streams = rows.mapInArrow(read, _STREAMS).join(large_hosts, "host", "left").fillna(1, [*units])
     draw = F.when(F.isnull("tokens"), F.spark_partition_id()).otherwise(F.col("identity"))
     dealt = streams.withColumn("shard", F.pmod(draw, "shards"))
-    return dealt.repartition(shuffle_partitions(rows), "host", "shard")
+    most_buckets = (found["largest"] or 0) // _BUCKET_BYTES + 1
+    return dealt.repartition(shuffle_partitions(rows), "host", "shard"), most_buckets
 
 
-def _repeats(shards: DataFrame, rules: RepeatRules) -> DataFrame:
+def _repeats(shards: DataFrame, rules: RepeatRules, most_buckets: int, fan_out: int) -> DataFrame:
     """For each shard, those of its runs that several pages of the host hold, and how many do."""
     schema = arrow_schema_of(_RUNS)
 
     def list_runs(pages: pa.Table) -> pa.Table:
-        host, number = pages["host"][0].as_py(), pages["shard"][0].as_py()
-        buckets = suffixes.in_buckets(*boilerplate.open_shard(pages, rules)[1].runs())
-        return table_of([(host, number, *bucket) for bucket in buckets], schema)
+        host, number, buckets = (pages[name][0].as_py() for name in ("host", "shard", "buckets"))
+        span = first_span(buckets, fan_out)
+        lists = suffixes.in_buckets(*boilerplate.open_shard(pages, rules)[1].runs(), span)
+        return table_of([(host, number, 0, span, *each) for each in lists], schema)
 
     def merge(lists: pa.Table) -> pa.Table:
         answers = suffixes.merge_runs(suffixes.packed_lists(lists))
-        addresses = zip(*lists.select(["host", "shard", "bucket"]).to_pydict().values())
+        addresses = zip(*lists.select(["host", *ADDRESS]).to_pydict().values())
         return table_of([(*to, *runs) for to, runs in zip(addresses, answers) if runs], schema)
 
     runs = shards.groupBy("host", "shard").applyInArrow(list_runs, _RUNS)
-    buckets = runs.repartition(shuffle_partitions(shards), "host", "bucket")
-    return buckets.groupBy("host", "bucket").applyInArrow(merge, _RUNS)
+    exchange = Exchange(runs, suffixes.relay_runs, most_buckets, fan_out, by=["host"])
+    buckets = exchange.delivered.repartition(shuffle_partitions(shards), "host", "bucket")
+    repeats = buckets.groupBy("host", "bucket").applyInArrow(merge, _RUNS)
+    return exchange.returned(repeats, suffixes.relay_repeats).withColumnRenamed("sender", "shard")
 
 
 def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -125,7 +140,7 @@ def _coverage(shards: DataFrame, repeats: DataFrame, rules: RepeatRules) -> Data
 
     def cover(pages: pa.Table, lists: pa.Table) -> pa.Table:
         originals, shard = boilerplate.open_shard(pages, rules)
-        repeated = suffixes.from_buckets(lists["bucket"].to_pylist(), suffixes.packed_lists(lists))
+        repeated = suffixes.read_runs(lists)
         tokens, blocks = pages["tokens"].to_pylist(), pages["blocks"].to_pylist()
         found = [(None, None)] * len(pages)
         for row, sharing in zip(originals, shard.sharing(*repeated)):

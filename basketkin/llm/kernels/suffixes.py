@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from basketkin.llm.kernels.parcels import range_slices
 from basketkin.llm.kernels.text import bounds_of, owners
 
-# The keys of some runs of one bucket, and the number of pages that hold each.
+# The keys of some runs of one range of buckets, and the number of pages that hold each.
 PackedRuns = tuple[bytes, bytes]
 
 _KEY_BITS = 32
@@ -70,28 +71,27 @@ class Shard:
 
     def sharing(self, keys: np.ndarray, pages: np.ndarray) -> list[np.ndarray]:
         """For each token of each stream, the most `pages` of a listed run over it, or 1."""
-        listed = pc.index_in(self._keys, pa.array(keys)).fill_null(len(keys)).to_numpy()
-        from_here = np.where(self._starts_run, np.append(pages, 1)[listed], 1)
+        from_here = np.where(self._starts_run, _pages_of(self._keys, keys, pages), 1)
         covering = from_here.copy()
         for back in range(1, self._min_run):
             np.maximum(covering[back:], from_here[:-back], out=covering[back:])
         return np.split(covering, self._bounds[1:])[:-1]
 
 
-def in_buckets(keys: np.ndarray, pages: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """Each bucket that some of the ascending keys fall into, with its packed runs."""
-    buckets = keys >> _KEY_BITS
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield int(buckets[start]), *_pack(keys[start:end], pages[start:end])
+def in_buckets(
+    keys: np.ndarray, pages: np.ndarray, span: int = 1
+) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each range of `span` buckets with some of the ascending keys: its first, and its runs."""
+    for first, part in range_slices(keys >> _KEY_BITS, span):
+        yield first, *_pack(keys[part] - (first << _KEY_BITS), pages[part], span)
 
 
 def from_buckets(
-    buckets: Sequence[int], lists: Sequence[PackedRuns]
+    buckets: Sequence[int], lists: Sequence[PackedRuns], span: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `in_buckets`, but for the order of the keys."""
-    keys, pages, bounds = _unpack_all(lists)
-    return np.array(buckets, np.int64)[owners(bounds)] << _KEY_BITS | keys, pages
+    keys, pages, bounds = _unpack_all(lists, span)
+    return (np.array(buckets, np.int64)[owners(bounds)] << _KEY_BITS) + keys, pages
 
 
 def packed_lists(lists: pa.Table) -> list[PackedRuns]:
@@ -101,18 +101,56 @@ def packed_lists(lists: pa.Table) -> list[PackedRuns]:
 
 def merge_runs(lists: Sequence[PackedRuns]) -> Iterator[PackedRuns | None]:
     """Add up all lists of one bucket. Each gets back its runs with several pages, if it has any."""
-    keys, pages, bounds = _unpack_all(lists)
+    keys, pages, bounds = _unpack_all(lists, 1)
     intervals = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(intervals, pages).astype(np.int64)[intervals]
+    return _repeats_of_lists(keys, totals, bounds, 1)
+
+
+def relay_runs(lists: pa.Table, span: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Add up some lists for one range of buckets, and cut them into ranges of `span`."""
+    keys, pages = read_runs(lists)
+    keys, intervals = np.unique(keys, return_inverse=True)
+    return in_buckets(keys, np.bincount(intervals, pages).astype(np.int64), span)
+
+
+def relay_repeats(lists: pa.Table, answers: pa.Table) -> Iterator[PackedRuns | None]:
+    """For each list that `relay_runs` added up, those of its runs that the `answers` name."""
+    first, span = lists["bucket"][0].as_py(), lists["span"][0].as_py()
+    keys, _, bounds = _unpack_all(packed_lists(lists), span)
+    totals = _pages_of(keys + (first << _KEY_BITS), *read_runs(answers))
+    return _repeats_of_lists(keys, totals, bounds, span)
+
+
+def read_runs(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The whole keys and the pages in rows of `bucket`, `keys` and `pages` with the same `span`."""
+    span = lists["span"][0].as_py() if len(lists) else 1
+    return from_buckets(lists["bucket"].to_pylist(), packed_lists(lists), span)
+
+
+def _pages_of(wanted: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """The `pages` of each wanted key, or 1 if it is not among the `keys`."""
+    return np.append(pages, 1)[pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()]
+
+
+def _repeats_of_lists(
+    keys: np.ndarray, totals: np.ndarray, bounds: np.ndarray, span: int
+) -> Iterator[PackedRuns | None]:
     for part in map(slice, bounds, bounds[1:]):
         repeated = totals[part] > 1
-        yield _pack(keys[part][repeated], totals[part][repeated]) if repeated.any() else None
+        yield _pack(keys[part][repeated], totals[part][repeated], span) if repeated.any() else None
+
+
+def _layout(size: int, span: int) -> tuple[int, np.dtype]:
+    """For so many keys in a range of buckets, their number of low bits and their type."""
+    key_bits = _KEY_BITS + (span - 1).bit_length()
+    return key_bits - size.bit_length(), np.dtype("<u4" if span == 1 else "<u8")
 
 
-def _pack(keys: np.ndarray, pages: np.ndarray) -> PackedRuns:
+def _pack(keys: np.ndarray, pages: np.ndarray, span: int) -> PackedRuns:
     """Ascending keys in the code of Elias and Fano: low bits as they are, high ones in unary."""
-    keys, low_bits = keys.astype("<u4"), _KEY_BITS - len(keys).bit_length()
-    bits = np.unpackbits(keys.view(np.uint8), bitorder="little").reshape(-1, _KEY_BITS)
+    low_bits, word = _layout(len(keys), span)
+    bits = np.unpackbits(keys.astype(word).view(np.uint8), bitorder="little").reshape(len(keys), -1)
     lows, marks = bits[:, :low_bits], (keys >> low_bits) + np.arange(len(keys))
     highs = np.zeros(marks[-1] + 1, np.uint8)
     highs[marks] = 1
@@ -126,20 +164,20 @@ def _planes(counts: np.ndarray) -> bytes:
     return planes.tobytes() + bytes([width])
 
 
-def _unpack(packed_keys: bytes, packed_pages: bytes) -> np.ndarray:
+def _unpack(packed_keys: bytes, packed_pages: bytes, span: int) -> np.ndarray:
     planes = np.frombuffer(zlib.decompress(packed_pages), np.uint8)
     pages = planes[:-1].reshape(planes[-1], -1).T.copy().view(f"<u{planes[-1]}").ravel()
-    size, low_bits = len(pages), _KEY_BITS - len(pages).bit_length()
+    size, (low_bits, word) = len(pages), _layout(len(pages), span)
     lows, highs = np.split(np.unpackbits(np.frombuffer(packed_keys, np.uint8)), [size * low_bits])
-    bits = np.zeros((size, _KEY_BITS), np.uint8)
+    bits = np.zeros((size, 8 * word.itemsize), np.uint8)
     bits[:, :low_bits] = lows.reshape(size, low_bits)
     tops = np.flatnonzero(highs) - np.arange(size)
-    keys = tops << low_bits | np.packbits(bits, bitorder="little").view("<u4")
+    keys = tops << low_bits | np.packbits(bits, bitorder="little").view(word).astype(np.int64)
     return np.stack([keys, pages.astype(np.int64)])
 
 
-def _unpack_all(lists: Sequence[PackedRuns]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys within their buckets and the pages of all lists, and each list's bounds."""
-    parts = [_unpack(*runs) for runs in lists]
+def _unpack_all(lists: Sequence[PackedRuns], span: int) -> tuple[np.ndarray, ...]:
+    """The keys within their ranges and the pages of all lists, and each list's bounds."""
+    parts = [_unpack(*runs, span) for runs in lists]
     keys, pages = np.hstack([np.empty((2, 0), np.int64), *parts])
     return keys, pages, bounds_of([part.shape[1] for part in parts])

@@ -99,6 +99,25 @@ def test_repeats_alone_uncover_the_template_and_spare_copies(spark, shard_bytes)
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+@patient
+@given(st.lists(st.integers(0, 2**53), max_size=30).map(sorted), st.sampled_from([2, 9, 2**20]))
+def test_runs_packed_for_ranges_of_buckets_come_back_whole(keys, span):
+    packed = list(in_buckets(np.array(keys, np.int64), np.ones(len(keys), np.int64), span))
+    found, _ = from_buckets([row[0] for row in packed], [row[1:] for row in packed], span)
+    assert found.tolist() == keys
+
+
+def test_hosts_with_and_without_relays_lose_their_templates(spark, monkeypatch):
+    monkeypatch.setattr("basketkin.llm.html_extraction._BUCKET_BYTES", 50_000)
+    hosts = ["large"] * 250 + ["middling"] * 100 + ["small"] * 50
+    articles = [article(number + 1) for number in range(len(hosts))]
+    pages = (unmarked_page(number, blocks) for number, blocks in enumerate(articles))
+    rows = [(n, f"//{hosts[n]}.example/{n}", page) for n, page in enumerate(pages)]
+    assert sum(len(html.encode()) for *_, html in rows[:250]) > 9 * 50_000
+    found = extract_main_text(table(spark, rows, PAGES), shard_bytes=20_000, fan_out=3)
+    assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 def test_a_rare_template_is_found_across_shards_but_not_across_hosts(spark):
     def page(number: int) -> str:
         title, *paragraphs = article(number)
