@@ -8,7 +8,6 @@ import pyarrow as pa
 from basketkin.llm.kernels.text import bounds_of, lists_of, owners, ranges, values_of
 
 _MAX_SHIFT = 0.2
-_SCORES_AT_ONCE = 1 << 20
 
 
 def matrix_of(vectors: pa.Array, width: int) -> np.ndarray:
@@ -59,36 +58,51 @@ class ShiftedCurves:
 
 
 class CandidateBlock:
-    """Rows of `id`, `vector` and `position` that queries are compared with."""
+    """Rows of `id`, `vector` and `positions`, one on each curve, that queries are compared with."""
 
     def __init__(self, rows: pa.RecordBatch, width: int) -> None:
-        rows = rows.sort_by("id")
-        self.ids, self._positions = rows["id"].to_numpy(), rows["position"].to_numpy()
-        vectors = matrix_of(rows["vector"], width)
-        # Copies share one column of the product, so that rounding cannot break their tie.
-        as_bytes = vectors.view(f"V{8 * width}").ravel()
-        _, first, self._copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-        self._vectors, self._width = vectors[first], width
+        rows, self._width = rows.sort_by("id"), width
+        self._ids, self._vectors = rows["id"].to_numpy(), matrix_of(rows["vector"], width)
+        positions = _positions_by_curve(rows)
+        self._members, self._positions = positions.argsort(axis=1).ravel(), np.sort(positions)
 
     def best(self, queries: pa.RecordBatch, k: int, window: int) -> pa.RecordBatch:
-        """For each query, the `k` best other ids within `window` positions of its own."""
-        step, found = max(_SCORES_AT_ONCE // len(self.ids), 1), []
-        for start in range(0, len(queries), step):
-            part = queries.slice(start, step)
-            ids, vectors = part["id"].to_numpy(), matrix_of(part["vector"], self._width)
-            places = part["position"].to_numpy()[:, None]
-            allowed = (self._positions >= places - window) & (self._positions < places + window)
-            allowed &= self.ids != ids[:, None]
-            scores = np.where(allowed, (vectors @ self._vectors.T)[:, self._copy_of], -np.inf)
-            kth = max(len(self.ids) - k, 0)
-            lowest = np.partition(scores, kth, axis=1)[:, kth, None]
-            rows, columns = np.nonzero((scores >= lowest) & allowed)
-            top = _top_per_query(rows, columns, scores[rows, columns], k)
-            rows, columns = rows[top], columns[top]
-            # Summed in one fixed order, a pair's score is the same in every block.
-            exact = (vectors[rows] * self._vectors[self._copy_of[columns]]).sum(axis=1)
-            found.append((ids[rows], self.ids[columns], exact))
-        return _hit_lists(*map(np.concatenate, zip(*found)), k)
+        """For each query, the `k` best other ids within `window` positions of it on any curve.
+
+        Its windows are merged first, so no vector is `compared` with it twice.
+        """
+        ids, places = queries["id"].to_numpy(), _positions_by_curve(queries)
+        starts, ends = self._search(places - window), self._search(places + window)
+        found, scores, compared = [], [], []
+        for number, vector in enumerate(matrix_of(queries["vector"], self._width)):
+            is_near = np.zeros(len(self._ids), bool)
+            is_near[self._members[ranges(starts[number], ends[number] - starts[number])]] = True
+            candidates = np.flatnonzero(is_near & (self._ids != ids[number]))
+            # Unlike a matrix product, this sums every row in one order, so copies stay tied.
+            products = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), vector)
+            top = _highest(products, k)
+            found.append(self._ids[candidates[top]])
+            scores.append(products[top])
+            compared.append(len(candidates))
+        bounds = bounds_of(np.minimum(compared, k))
+        lists = (lists_of(np.concatenate(parts), bounds) for parts in (found, scores))
+        return pa.record_batch([ids, *lists, compared], ["query_id", "ids", "scores", "compared"])
+
+    def _search(self, places: np.ndarray) -> np.ndarray:
+        """For each query and curve, the first of the members that is not before its place."""
+        found = np.stack(list(map(np.searchsorted, self._positions, places)), axis=1)
+        return found + len(self._ids) * np.arange(len(places))
+
+
+def _positions_by_curve(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["positions"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` highest scores, in order; ties go to the earlier place."""
+    lowest = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    places = np.flatnonzero(~(scores < lowest))
+    return places[np.argsort(-scores[places], kind="stable")[:k]]
 
 
 def merge_hits(hits: pa.RecordBatch, k: int) -> pa.RecordBatch:

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product, along shifted space-filling curves.
 
 Vectors and queries are projected in several ways and range-sorted along a Hilbert curve through
-each projection. A query is compared exactly with the vectors in a window around it on each curve,
-and the best of all its windows are merged. The window is the narrowest that reaches a target
-recall on a sample of the queries, so it is small for clustered vectors and wide for shapeless ones.
+each projection. A query's candidates are the vectors in a window around it on any curve, and each
+is compared with it exactly, once. The window is the narrowest that reaches a target recall on a
+sample of the queries, so it is small for clustered vectors and wide for shapeless ones.
+
+A vector is kept in one block only, a stretch of the first curve, along with its positions on all
+curves. A directory of the curves tells each query which blocks its windows lead to.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketkin.kernels.batches import slabs
+from basketkin.llm.frames import arrow_schema_of
 from basketkin.llm.kernels.curves import CandidateBlock, ShiftedCurves, matrix_of, merge_hits
 from basketkin.operators.relational import running_total, shuffle_partitions
 from basketkin.sources.scratch import materialize, materialize_measured
 
 _HITS = "query_id long, ids array<long>, scores array<double>"
+_BLOCK_HITS = f"{_HITS}, compared long"
 _SLAB_BYTES = 2 << 20
+_MASK_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -31,7 +37,7 @@ class CurveSettings:
     """`curves` orderings through `axes` projected dimensions each.
 
     Recall is measured against brute force on at most `sample_queries` queries. A task holds at
-    most `block_rows` vectors at a time, which affects only the cost.
+    most `block_rows` vectors at a time and about as many queries, which affects only the cost.
     """
 
     curves: int = 16
@@ -44,11 +50,15 @@ class CurveSettings:
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """The `neighbours` found, the `window` to each side of a query, and the sample's `recall`."""
+    """The `neighbours` found, the `window` to each side of a query, and the sample's `recall`.
+
+    `comparisons` counts the inner products of all queries, without those that measured the recall.
+    """
 
     neighbours: DataFrame
     window: int
     recall: float
+    comparisons: int
 
 
 def nearest_neighbours(
@@ -67,6 +77,7 @@ def nearest_neighbours(
     points, found = materialize_measured(
         _usable(vectors, is_query=False).unionByName(_usable(queries, is_query=True)),
         width=F.max(F.size("vector")),
+        vectors=F.count_if(~F.col("is_query")),
         longest=F.max(F.when(~F.col("is_query"), F.col("norm"))),
     )
     width = found["width"] or 1
@@ -74,9 +85,13 @@ def nearest_neighbours(
     needed = _windows_needed(points, places, k, width, settings)
     enough = needed[: math.ceil(settings.target_recall * len(needed))]
     window = max([k + 1, *enough])
-    hits = _search_windows(points.join(places, ["id", "is_query"]), k, width, window, settings)
+    block_rows = min(settings.block_rows, found["vectors"] // shuffle_partitions(points) + 1)
+    places = places.withColumn("block", F.expr(f"positions[0] DIV {block_rows}"))
+    hits, work = materialize_measured(
+        _search_blocks(points, places, k, width, window, settings), compared=F.sum("compared")
+    )
     recall = float(np.mean(np.array(needed) <= window)) if needed else 1.0
-    return NeighbourSearch(_ranked(hits, k), window, recall)
+    return NeighbourSearch(_ranked(hits.drop("compared"), k), window, recall, work["compared"] or 0)
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -116,7 +131,7 @@ def _windows_needed(
     points: DataFrame, places: DataFrame, k: int, width: int, settings: CurveSettings
 ) -> list[int]:
     """For each true neighbour of the sampled queries, the narrowest window that finds it."""
-    rows = points.select("id", "vector", "is_query", F.lit(0).alias("position"))
+    rows = points.select("id", "vector", "is_query", F.lit([0]).alias("positions"))
     drawn = rows.where("is_query").orderBy(F.xxhash64("id", F.lit(settings.seed)), "id")
     sample = drawn.limit(settings.sample_queries).toArrow().combine_chunks().to_batches()
 
@@ -124,7 +139,7 @@ def _windows_needed(
         best = []
         for slab in slabs(batches, [], _SLAB_BYTES):
             for queries in sample:
-                hits = CandidateBlock(slab, width).best(queries, k, window=1)
+                hits = CandidateBlock(slab, width).best(queries, k, window=1).drop_columns("compared")
                 best = [merge_hits(pa.concat_batches([*best, hits]), k)]
         yield from best
 
@@ -136,35 +151,53 @@ def _windows_needed(
     return sorted(row[0] for row in pairs.select(F.array_min(reaches)).collect())
 
 
-def _search_windows(
-    placed: DataFrame, k: int, width: int, window: int, settings: CurveSettings
+def _visits(places: DataFrame, window: int) -> DataFrame:
+    """Each query's `id` with each `block` that has vectors in a cell that its windows touch.
+
+    A cell is a stretch of a curve as long as a whole window. Blocks are listed as bit masks.
+    """
+    entries = places.select("*", F.posexplode("positions").alias("curve", "position"))
+    cell, merged = ["curve", "cell"], F.bit_or("mask").alias("mask")
+    directory = entries.where("NOT is_query").selectExpr(
+        "curve",
+        f"position DIV {2 * window} AS cell",
+        f"block - block % {_MASK_BITS} AS first_block",
+        f"shiftleft(1L, int(block % {_MASK_BITS})) AS mask",
+    )
+    directory = materialize(directory.groupBy(*cell, "first_block").agg(merged))
+    first, last = (f"greatest(position + {n}, 0) DIV {2 * window}" for n in (-window, window - 1))
+    touched = entries.where("is_query").selectExpr(
+        "id", "curve", f"explode(sequence({first}, {last})) AS cell"
+    )
+    reached = touched.join(directory, cell).groupBy("id", "first_block").agg(merged)
+    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda n: F.getbit("mask", n) == 1)
+    return reached.withColumn("bit", F.explode(bits)).selectExpr("id", "first_block + bit AS block")
+
+
+def _search_blocks(
+    points: DataFrame, places: DataFrame, k: int, width: int, window: int, settings: CurveSettings
 ) -> DataFrame:
-    """Cut each curve into blocks, and compare each with the queries whose windows touch it."""
-    size = min(2 * window, settings.block_rows)
-    first = f"greatest(position - IF(is_query, {window}, 0), 0) div {size}"
-    last = f"(position + IF(is_query, {window - 1}, 0)) div {size}"
-    entries = placed.select(
-        "id", "is_query", "vector", F.posexplode("positions").alias("curve", "position")
-    ).withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-    keys = ["curve", "block", "is_query"]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, candidates, block = None, [], None
-        for batch in batches:
-            labels = np.stack([batch[key].to_numpy(zero_copy_only=False) for key in keys], axis=1)
-            cuts = [0, *np.flatnonzero(np.diff(labels, axis=0).any(axis=1)) + 1, len(batch)]
-            for start, end in zip(cuts, cuts[1:]):
-                (*here, is_query), rows = labels[start].tolist(), batch.slice(start, end - start)
-                if here != place:
-                    place, candidates, block = here, [], None
-                if not is_query:
-                    candidates.append(rows)
-                elif candidates:
-                    block = block or CandidateBlock(pa.concat_batches(candidates), width)
-                    yield block.best(rows, k, window)
-
-    dealt = entries.repartition(shuffle_partitions(placed), "curve", "block")
-    return dealt.sortWithinPartitions(*keys).mapInArrow(search, _HITS)
+    """Each query's best hits in each block it visits. Copies of a busy block share its work."""
+    placed, visits = points.join(places, ["id", "is_query"]), materialize(_visits(places, window))
+    needed = F.ceil(F.count("*") / settings.block_rows).alias("copies")
+    copies = materialize(visits.groupBy("block").agg(needed))
+    columns = ["id", "vector", "positions"]
+    vectors = placed.where("NOT is_query").join(copies, "block")
+    vectors = vectors.selectExpr(*columns, "block", "explode(sequence(0L, copies - 1)) AS copy")
+    queries = placed.where("is_query").drop("block").join(visits.join(copies, "block"), "id")
+    queries = queries.selectExpr(*columns, "block", "pmod(xxhash64(id), copies) AS copy")
+    schema = arrow_schema_of(_BLOCK_HITS)
+
+    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+        asking, held = (pa.concat_batches(rows.to_batches()) for rows in (asking, held))
+        return pa.table(CandidateBlock(held, width).best(asking, k, window).cast(schema))
+
+    # The rows are few for their work, so Spark must not merge their partitions.
+    asking, held = (
+        rows.repartition(shuffle_partitions(rows), "block", "copy").groupBy("block", "copy")
+        for rows in (materialize(queries), vectors)
+    )
+    return asking.cogroup(held).applyInArrow(search, _BLOCK_HITS)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -178,6 +211,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
             unfinished = [merged.slice(len(merged) - 1)]
         yield from unfinished
 
+    hits = hits.where("size(ids) > 0")
     dealt = hits.repartition(shuffle_partitions(hits), "query_id").sortWithinPartitions("query_id")
     rows = dealt.mapInArrow(merge, _HITS).select(
         "query_id", F.posexplode(F.arrays_zip("ids", "scores"))

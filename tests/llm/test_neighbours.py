@@ -3,9 +3,10 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from basketkin.llm.kernels.curves import hilbert_keys
+from basketkin.llm.kernels.curves import CandidateBlock, hilbert_keys
 from basketkin.llm.neighbours import CurveSettings, nearest_neighbours
 from tests.llm import naive
 from tests.llm.support import with_clashes
@@ -38,6 +39,35 @@ def test_narrow_windows_find_the_neighbours_of_clustered_vectors(spark):
     assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], rel=1e-14) for pair in hits)
     assert search.recall >= settings.target_recall and search.window < 100
+    assert search.comparisons < 0.1 * len(asked) * len(vectors)
+
+
+def test_even_shapeless_vectors_take_fewer_comparisons_than_an_exhaustive_search(spark):
+    points = np.random.default_rng(1).normal(size=(2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    rows, asked = table(spark, vectors.items(), VECTORS), range(0, 2000, 10)
+    few_blocks, many_blocks = (
+        nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, settings)
+        for settings in (CurveSettings(sample_queries=30, block_rows=n) for n in (4096, 25))
+    )
+    found = rows_of(few_blocks.neighbours)
+    truth = {(q, key) for q in asked for key, _ in naive.top_products(vectors, q, 10)}
+    assert len(truth & {(query, key) for query, _, key, _ in found}) >= 0.9 * len(truth)
+    assert few_blocks.comparisons == many_blocks.comparisons < 0.9 * len(asked) * len(vectors)
+    assert rows_of(many_blocks.neighbours) == found
+
+
+def test_a_vector_in_several_windows_of_a_query_is_compared_once():
+    dice, size = np.random.default_rng(2), 60
+    vectors = dice.integers(-2, 3, (size, 3)).astype(float)
+    positions = np.stack([dice.permutation(size) for _ in range(4)], axis=1)
+    rows = pa.record_batch({"id": range(size), "vector": [*vectors], "positions": [*positions]})
+    for query, hits in enumerate(CandidateBlock(rows, 3).best(rows, 5, window=6).to_pylist()):
+        ahead = positions - positions[query]
+        near = set(np.flatnonzero(((-6 <= ahead) & (ahead < 6)).any(axis=1))) - {query}
+        assert hits["compared"] == len(near)
+        assert hits["ids"] == sorted(near, key=lambda n: (-vectors[n] @ vectors[query], n))[:5]
 
 
 def test_ties_copies_and_unusable_vectors(spark):
