@@ -54,9 +54,9 @@ def extract_main_text(
     A page without a host, or alone on its host, is judged by its markup alone. Copies of a page
     count as one page, and each gets its row. Other columns are ignored.
 
-    A shard holds the streams of up to about `shard_bytes` of pages and sends at most `fan_out` rows;
-    both affect only the cost. Runs are compared by hash: no repeat is missed; about one unique run
-    in 28,000 passes for one.
+    A shard holds the streams of up to about `shard_bytes` of pages and sends at most `fan_out`
+    rows; both affect only the cost. Runs are compared by hash: no repeat is missed; about one
+    unique run in 28,000 passes for one.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))

@@ -139,8 +139,8 @@ def _windows_needed(
         best = []
         for slab in slabs(batches, [], _SLAB_BYTES):
             for queries in sample:
-                hits = CandidateBlock(slab, width).best(queries, k, window=1).drop_columns("compared")
-                best = [merge_hits(pa.concat_batches([*best, hits]), k)]
+                hits = CandidateBlock(slab, width).best(queries, k, window=1)
+                best = [merge_hits(pa.concat_batches([*best, hits.drop_columns("compared")]), k)]
         yield from best
 
     truth = _ranked(rows.where("NOT is_query").mapInArrow(compare_all, _HITS), k)
