@@ -41,8 +41,10 @@ _COUNTS = (
     LiveTable("products", ("product_id",), SUM),
     LiveTable("pairs", PAIR, SUM),
 )
-_BASKETS = LiveTable("baskets", ("customer_id", "basket_id"), "flatten(collect_list({}))")
-_TALLIES = LiveTable("tallies", ("customer_id", "product_id"), SUM)
+_BASKETS = LiveTable(
+    "baskets", ("customer_id", "basket_id"), "flatten(collect_list({}))", looked_up=True
+)
+_TALLIES = LiveTable("tallies", ("customer_id", "product_id"), SUM, looked_up=True)
 _PRESENCE = LiveTable("presence", ("product_id", "word"), "bit_or({})")
 TABLES = (*_COUNTS, _BASKETS, _TALLIES, _PRESENCE)
 
