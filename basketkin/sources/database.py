@@ -8,7 +8,8 @@ So a large model is spread over all buckets, and a pair meets its first product
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,9 @@ def buckets_for(pairs: int) -> int:
 class Database:
     """A database, created if need be, whose tables lie in `path` or else in its own location.
 
-    Other tables in it are never touched. As with any table, a session that read one before it was
-    replaced has to `REFRESH TABLE`.
+    Other tables in it are never touched, and a name that a managed table or a view holds is
+    refused. As with any table, a session that read one before it was replaced has to
+    `REFRESH TABLE`.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str | None = None) -> None:
@@ -73,6 +75,7 @@ class Database:
         folder = self.folder()
         names = [name for name in folder.tables if folder.has(name)]
         names = [name for name in names if folder.tables[name].format == "parquet"]
+        self._claim(names)
         for name in names:
             columns, layout = f"({folder.read(name).schema.toDDL()})", ""
             if buckets := folder.tables[name].details.get("buckets"):
@@ -88,6 +91,18 @@ class Database:
     def folder(self) -> OutputFolder:
         return OutputFolder(self.spark, self.path)
 
+    def replacing(self, tables: Mapping[str, Table]) -> AbstractContextManager[None]:
+        """Like `OutputFolder.replacing`, for a block that also takes over the tables' names."""
+        self._claim(tables)
+        return self.folder().replacing(tables)
+
+    def _claim(self, names: Iterable[str]) -> None:
+        """Only an external table can give up its name; a managed one would lose its files too."""
+        catalog = self.spark.catalog
+        for table in (f"{self.name}.{name}" for name in names):
+            if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+                raise FileExistsError(f"{table} was not published by this library.")
+
     def _publish(self, tables: Mapping[str, DataFrame], buckets: int | None) -> None:
         buckets = buckets or MIN_BUCKETS
 
@@ -104,5 +119,5 @@ class Database:
             details = {"buckets": buckets} if name in BUCKET_KEYS else {}
             return Table(rows.schema.json(), details=details)
 
-        with self.folder().replacing({name: described(name, tables[name]) for name in tables}):
+        with self.replacing({name: described(name, tables[name]) for name in tables}):
             for_each_table(tables, save)

@@ -34,7 +34,7 @@ def score_in_sql(database: Database, limits: Limits = Limits()) -> DataFrame:
     run_script(session, "limits")
     for name, value in asdict(limits).items():
         session.sql(f"SET VARIABLE {name} = {value:d}")
-    with database.folder().replacing({RESULT: stored}):
+    with database.replacing({RESULT: stored}):
         run_script(session, "scoring")
         stored.schema = database.table(RESULT).schema.json()
     return database.table(RESULT)

@@ -81,6 +81,23 @@ def test_publishing_again_replaces_only_its_own_tables(spark, tmp_path):
         Database(spark, "two words")
 
 
+def test_a_managed_table_of_the_same_name_keeps_its_rows(spark, shop, tmp_path):
+    spark.sql(f"CREATE DATABASE shared LOCATION '{tmp_path}/warehouse'")
+    names, database = ("scores", "explained_scores"), Database(spark, "shared", tmp_path / "ours")
+    for name in names:
+        spark.range(1).write.saveAsTable(f"shared.{name}")
+    attempts = (
+        Database(spark, "shared", shop.path).attach,
+        lambda: database.publish_scores(shop.table("scores")),
+        lambda: score_in_sql(database),
+    )
+    for attempt in attempts:
+        with pytest.raises(FileExistsError):
+            attempt()
+    assert [rows_of(database.table(name)) for name in names] == [[(0,)], [(0,)]]
+    assert not spark.catalog.tableExists("shared.totals") and not database.folder().tables
+
+
 def test_the_buckets_follow_the_size_of_the_pair_table():
     assert [buckets_for(n * PAIRS_PER_BUCKET) for n in (0, 7, 100, 10**9)] == [8, 8, 128, 65_536]
 
