@@ -87,9 +87,9 @@ def hamming_groups(prints: Mapping[int, int], max_distance: int) -> dict[int, in
     return lowest
 
 
-def secrets(text: str | None) -> list[tuple[str, int, int]]:
+def secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in SECRET_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -102,7 +102,7 @@ def test_source_mix(rows_from, texts, column):
 
 def test_secret_findings(rows_from, texts):
     def expected(key: int) -> tuple:
-        spans = naive.secrets(texts[key])
+        spans = naive.secrets(texts[key], whole_match=True)
         kinds, listed = Counter(span[0] for span in spans), ",".join("%s:%d:%d" % s for s in spans)
         return key, kinds["assign"], kinds["access"], kinds["hex"], digest(listed.encode()), listed
 

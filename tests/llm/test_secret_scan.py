@@ -6,6 +6,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from basketkin.llm.queries import secret_findings
 from basketkin.llm.secret_scan import BASE_RULES, Rule, redact_secrets, scan_secrets
 from tests.llm import naive
 from tests.llm.support import AWKWARD, documents, ordered, prose, with_clashes
@@ -31,6 +32,15 @@ def test_findings_match_the_plain_patterns(spark, nothing):
     assert rows_of(scan_secrets(nothing)) == []
 
 
+def test_a_report_spans_the_whole_assignment_and_measures_only_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f'é Token = "{HEX}"'), (2, "password=short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [
+        (key, found, 0, found, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for key, found, spans in [(1, 1, "assign:2:35,hex:11:35"), (2, 0, "")]
+    ]
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     ledger, word = str(tmp_path / "ledger"), Rule("word", "open sesame")
 
