@@ -14,6 +14,7 @@ from tests.support import rows_of, spark_settings
 PARTS = 8
 JOBS = [
     "customer_profiles",
+    "outsized_customers",
 ]
 TABLES = {
     "store_sales": (
