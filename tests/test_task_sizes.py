@@ -15,6 +15,7 @@ PARTS = 8
 JOBS = [
     "customer_profiles",
     "outsized_customers",
+    "pair_customer_counts",
 ]
 TABLES = {
     "store_sales": (
