@@ -16,7 +16,9 @@ from basketkin.operators.scoring import MEASURES, score_model, score_pairs
 from basketkin.plans.count_run import CountRun
 from basketkin.plans.inputs import Retailer
 from basketkin.plans.run import ModelRun, store_scores
+from basketkin.session import sized_session
 from basketkin.settings import Limits, LineColumns, ModelSettings, ModelTag, SalesColumns
+from basketkin.sources import files
 from basketkin.sources.models import load_counts, load_scores, register_counts, save_counts
 from basketkin.sources.outputs import OutputFolder
 from basketkin.sources.scratch import scratch_scope
@@ -148,12 +150,13 @@ def score_purchase_lines(
     `scores` are plain Parquet tables that a rerun replaces.
     """
     output = Retailer(spark, data_dir).output(output)
+    session = sized_session(spark, files.size(spark, str(data_dir)))
     with scratch_scope():
         if format == "text":
-            _count_extracts(read_raw_lines(spark, data_dir), output, tag, delimiter)
+            _count_extracts(read_raw_lines(session, data_dir), output, tag, delimiter)
         else:
             keys = [F.coalesce(key, F.raise_error(f"Null in {key}")) for key in astuple(columns)]
-            lines = spark.read.load(str(data_dir), format).select(keys).toDF(*LINE_COLUMNS)
+            lines = session.read.load(str(data_dir), format).select(keys).toDF(*LINE_COLUMNS)
             save_counts(tag_model(count_model(lines), tag), output, shared=False)
     store_scores(Retailer(spark, output).stored_counts(), output, limits, shared=False)
     return load_scores(spark, output)

@@ -77,3 +77,9 @@ def test_a_sized_session_keeps_finer_settings_and_leaves_the_callers_alone(spark
     assert [*map(large.conf.get, names)] == [str(2 << 20), "2560", "on"]
     assert [*map(caller.conf.get, names)] == ["2MB", "100", "on"]
     assert session.sized_session(caller, session.TASK_BYTES) is caller
+
+
+def test_tasks_follow_the_size_of_the_text_files(tmp_path, assert_is_split):
+    lines = (f"{n % 3}\t{n * n % 23}\t{n // 12}\t{n // 3}\t{n // 300}\n" for n in range(900))
+    (tmp_path / "lines.tab").write_text("".join(["header\n", *lines]))
+    assert_is_split("score_purchase_lines", str(tmp_path), str(tmp_path))
