@@ -68,10 +68,10 @@ def merge_late_sales(
     """
     retailer = Retailer(spark, data_dir)
     calendar = retailer.table("date_dim")
-    sales = attach_load_delay(retailer.table("store_sales"), calendar)
+    sales = attach_load_delay(retailer.sales(), calendar)
     dated = attach_week(scan_sales(sales, keep=["delay_days"]), calendar)
     is_late = F.col("delay_days") > late_after_days
-    store = LineStore(spark, retailer.output(output))
+    store = LineStore(retailer.session, retailer.output(output))
     store.load(dated.where(~is_late))
     return store.merge(dated.where(is_late), batch="late sales")
 

@@ -16,6 +16,7 @@ JOBS = [
     "customer_profiles",
     "outsized_customers",
     "pair_customer_counts",
+    "merge_late_sales",
 ]
 TABLES = {
     "store_sales": (
