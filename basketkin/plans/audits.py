@@ -20,7 +20,7 @@ def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_drop_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for every till line, kept or dropped; the dropped ones are stored as `quarantine`."""
     retailer = Retailer(spark, data_dir)
-    labelled = quality.label_outcomes(retailer.table("store_sales"), retailer.table("date_dim"))
+    labelled = quality.label_outcomes(retailer.sales(), retailer.table("date_dim"))
     dropped = labelled.where(F.col("outcome") != "kept")
     OutputFolder(spark, retailer.output(output)).save("quarantine", dropped)
     return quality.outcome_funnel(labelled)

@@ -17,6 +17,7 @@ JOBS = [
     "outsized_customers",
     "pair_customer_counts",
     "merge_late_sales",
+    "sales_drop_funnel",
 ]
 TABLES = {
     "store_sales": (
