@@ -19,6 +19,7 @@ JOBS = [
     "merge_late_sales",
     "sales_drop_funnel",
     "approx_pair_table_size",
+    "total_counts",
 ]
 TABLES = {
     "store_sales": (
