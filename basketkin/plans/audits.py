@@ -13,8 +13,8 @@ from basketkin.sources.outputs import OutputFolder
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw till lines and baskets that break each of the model's input rules."""
-    tables = ("store_sales", "date_dim", "product_dim", "store_dim")
-    return quality.check_sales(*map(Retailer(spark, data_dir).table, tables))
+    retailer, dimensions = Retailer(spark, data_dir), ("date_dim", "product_dim", "store_dim")
+    return quality.check_sales(retailer.sales(), *map(retailer.table, dimensions))
 
 
 def sales_drop_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

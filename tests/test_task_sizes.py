@@ -20,6 +20,7 @@ JOBS = [
     "sales_drop_funnel",
     "approx_pair_table_size",
     "total_counts",
+    "validate_sales",
 ]
 TABLES = {
     "store_sales": (
