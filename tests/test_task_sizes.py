@@ -21,6 +21,7 @@ JOBS = [
     "approx_pair_table_size",
     "total_counts",
     "validate_sales",
+    "fill_basket_store",
 ]
 TABLES = {
     "store_sales": (
