@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -122,6 +123,16 @@ def test_a_popular_product_with_many_partners_does_not_multiply_rows(spark, find
     assert 1000 == len(found.collect()) <= most_rows(found) <= len(lines)
 
 
+def test_a_small_basket_does_not_go_through_all_partners_of_a_popular_product(spark):
+    keys = spark.range(1, 400_001)
+    lines = keys.selectExpr("id customer_id", "id basket_id", "explode(array(0, id)) product_id")
+    pairs = keys.where("id % 4 > 0").selectExpr("0 AS product_a", "INT(id) AS product_b")
+    started = time.monotonic()
+    found = evidence.basket_pairs(lines, pairs)
+    right = found.selectExpr("count(*)", "count_if(product_b = basket_id AND product_b % 4 > 0)")
+    assert rows_of(right) == [(300_000, 300_000)] and time.monotonic() - started < 60
+
+
 def test_absent_pairs_need_strictly_more_expected_customers_than_the_limit(spark):
     # Products 1 and 2 have ten buyers each and none in common: five of twenty were expected.
     lines = table(spark, [(1, 1 + c // 10, c, c, 1) for c in range(20)], LINE_SCHEMA)
