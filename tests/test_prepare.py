@@ -61,6 +61,15 @@ def test_gathered_baskets_give_the_same_purchases_and_counts(sales, calendar):
     assert [*map(rows_of, found.values())] == [*map(rows_of, expected.values())]
 
 
+def test_only_baskets_of_several_weeks_are_cut_item_by_item(spark):
+    weeks = {1: (5, 5), 2: (9, 9), 3: (5, 9), 4: (1, 9), 5: (5, None)}
+    lines = [(1, n, 1, basket, week) for basket in weeks for n, week in enumerate(weeks[basket])]
+    gathered = gather_baskets(table(spark, lines, LINE_SCHEMA))
+    assert rows_of(gathered.baskets.dropna(), "basket_id", "only_week") == [(1, 5), (2, 9)]
+    kept = basket_lines(gathered.within(WeekWindow(4, 6)))
+    assert rows_of(kept) == sorted(line for line in lines if line[4] == 5)
+
+
 def test_the_window_can_be_chosen(sales, calendar):
     assert week_window(attach_week(scan_sales(sales), calendar)) == WeekWindow(101, 152)
     assert rows_of(prepare_lines(sales, calendar, skip=0, weeks=1)) == [(1, 1, 1, 10, 100)]
