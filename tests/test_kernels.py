@@ -165,3 +165,18 @@ def test_kernels_load_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps((DenseTile, SparseTile, cut, spanning_forest, ward_levels))
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('basketkin' in sys.modules)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_a_tile_visits_its_counters_row_by_row():
+    visited = []
+
+    class Watched(DenseTile):
+        def _slots_of(self, cells: np.ndarray) -> np.ndarray:
+            visited.extend((cells // self._stride).tolist())
+            return cells
+
+    tile = Watched([Tally("both", "basket")], diagonal=True)
+    for _, _, pieces in cut(pa.record_batch({"products": [[1, 2], [3, 1], [2, 1]]}), 1):
+        tile.add("basket", pieces)
+    assert len(visited) == 12 and visited == sorted(visited)
+    assert [cells["both"].to_pylist() for cells in tile.cells(1)] == [[2, 1]]
