@@ -69,7 +69,7 @@ def add_lines(lines: DataFrame, update: Update, batch: int) -> None:
     """Add to all tables what a numbered batch of lines, new or repeated, changes."""
     folder = update.folder
     grown = _grown_baskets(folder, basket_items(lines))
-    # As in `customer_profile`, a null product stands for the basket itself.
+    # For `gather_profiles`, a null product stands for the basket itself.
     entries = F.when(F.isnull("before"), F.concat("gained", F.array(F.lit(None))))
     gains = grown.select("customer_id", F.explode(entries.otherwise(F.col("gained"))))
     gains = gains.groupBy(gains.columns).count().toDF(*_TALLIES.key, "n_baskets")
