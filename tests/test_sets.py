@@ -8,7 +8,7 @@ import pytest
 
 from basketkin.operators import counts
 from basketkin.operators.sets import unite_products
-from tests.support import most_rows, rows_of, table
+from tests.support import LINE_SCHEMA, most_rows, plan_of, rows_of, table
 
 
 @pytest.mark.parametrize("slab_bytes", [64, 1 << 20])
@@ -34,3 +34,10 @@ def test_profiles_need_no_row_per_product_of_a_basket(spark):
     assert sorted(profiles.collect()) == [(n, 20, sorted(bought[n].items())) for n in range(3)]
     assert profiles.dtypes[-1] == ("products", "array<struct<product_id:bigint,n_baskets:bigint>>")
     assert most_rows(profiles) <= len(rows)
+
+
+def test_the_products_of_a_week_are_gathered_in_one_shuffle(spark):
+    lines = table(spark, [(1, key % 6, key, key, key % 2) for key in range(40)], LINE_SCHEMA)
+    weeks = counts.product_sets(lines, ["week_id"], "week")
+    assert plan_of(weeks, "simple").count("Exchange") == 1
+    assert rows_of(weeks) == [(0, [0, 2, 4], "week"), (1, [1, 3, 5], "week")]
