@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
+from basketkin.kernels.votes import whole_customers
 from basketkin.operators import recommend
 from basketkin.sources.warehouse import SCHEMAS
-from tests.support import LINE_SCHEMA, SCORE_SCHEMA, both_directions, rows_of, table
+from tests.support import LINE_SCHEMA, SCORE_SCHEMA, both_directions, most_rows, rows_of, table
 
 
 def scores_of(spark, pairs):
@@ -81,3 +83,27 @@ def test_a_replacement_must_be_on_the_shelf_at_that_moment(spark):
         (120, 1, 2),
         (200, 0, None),
     ]
+
+
+def test_votes_are_added_up_exactly_without_a_row_each(spark):
+    entries = [(a, (a + n * n) % 101, 101 + a * n % 3) for a in range(90) for n in range(1, 11)]
+    owned = {key: {key * n % 101 for n in range(key % 30 + 1)} for key in range(120)}
+    expected = []
+    for key, held in owned.items():
+        votes = {}
+        for a, b, role in entries:
+            if a in held and b not in held:
+                votes.setdefault(b, []).append(role)
+        best = sorted(votes, key=lambda b: (-sum(votes[b]), b))[:5]
+        expected += [(key, b, n, sum(votes[b]), len(votes[b])) for n, b in enumerate(best, 1)]
+    lists = table(spark, entries, "product_a long, product_b long, role_index long")
+    found = recommend.recommend_products(baskets_of(spark, owned), lists)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert most_rows(found) <= sum(map(len, owned.values()))
+    assert rows_of(recommend.recommend_products(baskets_of(spark, owned), lists.limit(0))) == []
+
+
+def test_a_customer_who_spans_batches_is_kept_together():
+    batches = [pa.record_batch({"customer_id": ids}) for ids in ([None, 1], [1, 1], [1, 2, 3], [3])]
+    found = [rows["customer_id"].to_pylist() for rows in whole_customers(batches)]
+    assert found == [[None], [1, 1, 1, 1, 2], [3, 3]]
