@@ -41,3 +41,12 @@ def test_the_products_of_a_week_are_gathered_in_one_shuffle(spark):
     weeks = counts.product_sets(lines, ["week_id"], "week")
     assert plan_of(weeks, "simple").count("Exchange") == 1
     assert rows_of(weeks) == [(0, [0, 2, 4], "week"), (1, [1, 3, 5], "week")]
+
+
+def test_customers_are_gathered_without_a_table_of_all_keys_of_a_task(spark):
+    sales = [(5, 1, 1), (5, 1, 1), (3, 1, 1), (5, 1, 2), (None, 1, 3), (None, 2, 1)]
+    lines = table(spark, [(1, *sale, 1) for sale in sales], LINE_SCHEMA)
+    holders = counts.purchase_holders(lines, kinds=["customer"])
+    assert "HashAggregate" not in plan_of(holders, "simple")
+    found = rows_of(holders, "customer_id", "weight", "products", "weights")
+    assert found == [(1, 3, [3, 5], [1, 2]), (2, 1, [], [])]
