@@ -8,7 +8,7 @@ import pytest
 
 from basketkin import session
 from basketkin.plans.catalog import all_jobs
-from basketkin.sources import files
+from basketkin.sources import files, outputs
 from tests.support import rows_of, spark_settings
 
 PARTS = 8
@@ -89,3 +89,23 @@ def test_tasks_follow_the_size_of_the_text_files(tmp_path, assert_is_split):
     lines = (f"{n % 3}\t{n * n % 23}\t{n // 12}\t{n // 3}\t{n // 300}\n" for n in range(900))
     (tmp_path / "lines.tab").write_text("".join(["header\n", *lines]))
     assert_is_split("score_purchase_lines", str(tmp_path), str(tmp_path))
+
+
+@pytest.fixture
+def open_files(spark, warehouse, monkeypatch):
+    """For each table written by bucket, the files a task may keep open before it has to sort."""
+    limits, place = [], outputs._with_bucket
+
+    def recorded(rows, rule):
+        limits.append(int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return place(rows, rule)
+
+    size = files.size(spark, f"{warehouse}/store_sales.parquet")
+    monkeypatch.setattr(session, "TASK_BYTES", size // 2)
+    monkeypatch.setattr(outputs, "_with_bucket", recorded)
+    return limits
+
+
+def test_many_lines_are_stored_without_a_sort_by_bucket(spark, warehouse, open_files):
+    assert rows_of(all_jobs()["merge_late_sales"](spark, warehouse))
+    assert min(open_files) > 16
