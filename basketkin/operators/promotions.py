@@ -158,7 +158,9 @@ def role_outside_links(
     """
     by = ["linked"]
     links = materialize(linked_pairs(promotions, window))
-    links = materialize(pairs.select(*PAIR, "role_index").join(links, list(PAIR)))
+    # Spark moves a semi join below the scoring, so that pairs without a link are never scored.
+    roles = pairs.join(links, list(PAIR), "left_semi").select(*PAIR, "role_index")
+    links = materialize(roles.join(links, list(PAIR)))
     members = links.select(*by, F.explode(F.array(*PAIR)).alias("product_id")).distinct()
     own_lines = lines.join(materialize(members), "product_id")
     remaining = materialize(own_lines.where(_is_unlinked(F.col("week_id"))))

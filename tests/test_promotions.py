@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketkin import Limits, WeekWindow, count_model, score_pairs
+from basketkin import Limits, WeekWindow, count_model, materialize, score_pairs
 from basketkin.operators import prices, promotions
 from basketkin.sources.warehouse import SCHEMAS
 from tests import naive
@@ -88,3 +88,13 @@ def test_a_price_cut_in_the_second_year_lifts_its_complement_and_hurts_its_subst
     weekly = [(1, 99, 500), (1, 100, 450), (2, 97, 999), (2, 101, 80), (3, 98, 70), (3, 100, 60)]
     net = promotions.price_cut_revenue(table(spark, weekly, REVENUE), window, scores, cut)
     assert rows_of(net) == [(1, 100, 101, 1, 1, -50, -10, 80, 20)]
+
+
+def test_only_linked_pairs_have_their_role_worked_out(spark):
+    lines = table(spark, [(1, item, 1, 1, 1) for item in (1, 2, 3)], LINE_SCHEMA)
+    offered = table(spark, [(1, item, "link_save", 1, 1) for item in (1, 2)], SCHEMAS["promotions"])
+    pairs = materialize(table(spark, [(1, 2), (1, 3), (2, 3)], "product_a long, product_b long"))
+    role = "IF(product_b = 2, 150L, raise_error('scored without a link'))"
+    scored = pairs.selectExpr("*", f"explode_outer(array({role})) AS role_index")
+    found = promotions.role_outside_links(lines, WeekWindow(1, 9), scored, offered)
+    assert rows_of(found) == [(1, 2, 1, 150, None)]
