@@ -14,6 +14,7 @@ from basketkin.operators.cooccurrence import cooccurrence
 from basketkin.operators.counts import CUSTOMERS_BOTH, PAIR, STORES_BOTH, holders_per_product
 from basketkin.operators.grains import entity_numbers
 from basketkin.operators.relational import join_both_sides, union_all
+from basketkin.operators.sets import unite_products
 from basketkin.operators.tiling import Workload
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -103,7 +104,8 @@ def pair_workload(
     its widest buyer has other entities.
     """
     grains = {"product": "product_id", **levels}
-    purchases = materialize(lines.select("customer_id", "product_id").distinct())
+    owned = unite_products(lines, ["customer_id"])
+    purchases = materialize(owned.select("customer_id", F.explode("products").alias("product_id")))
     sold = purchases.select("product_id").distinct().join(catalog, "product_id", "left")
     histories = (
         purchases.join(materialize(entity_numbers(sold, grains)), "product_id")

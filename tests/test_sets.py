@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from basketkin.operators import counts
+from basketkin.operators import counts, estimates
 from basketkin.operators.sets import unite_products
 from tests.support import LINE_SCHEMA, most_rows, plan_of, rows_of, table
 
@@ -50,3 +50,17 @@ def test_customers_are_gathered_without_a_table_of_all_keys_of_a_task(spark):
     assert "HashAggregate" not in plan_of(holders, "simple")
     found = rows_of(holders, "customer_id", "weight", "products", "weights")
     assert found == [(1, 3, [3, 5], [1, 2]), (2, 1, [], [])]
+
+
+def test_sizing_a_run_keeps_no_table_of_all_purchases_of_a_task(spark, monkeypatch):
+    plans, store = [], estimates.materialize
+
+    def recorded(rows):
+        plans.append(plan_of(rows, "simple"))
+        return store(rows)
+
+    monkeypatch.setattr(estimates, "materialize", recorded)
+    lines = table(spark, [(1, key % 3, key % 2, key, 1) for key in range(12)], LINE_SCHEMA)
+    found = estimates.pair_workload(lines, table(spark, [(0,)], "product_id long"), {})
+    assert rows_of(found) == [("product", 3, 6, 3)]
+    assert "HashAggregate" not in plans[0]
