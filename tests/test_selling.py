@@ -8,7 +8,15 @@ import pytest
 from basketkin.kernels.votes import whole_customers
 from basketkin.operators import recommend
 from basketkin.sources.warehouse import SCHEMAS
-from tests.support import LINE_SCHEMA, SCORE_SCHEMA, both_directions, most_rows, rows_of, table
+from tests.support import (
+    LINE_SCHEMA,
+    SCORE_SCHEMA,
+    both_directions,
+    most_rows,
+    plan_of,
+    rows_of,
+    table,
+)
 
 
 def scores_of(spark, pairs):
@@ -107,3 +115,10 @@ def test_a_customer_who_spans_batches_is_kept_together():
     batches = [pa.record_batch({"customer_id": ids}) for ids in ([None, 1], [1, 1], [1, 2, 3], [3])]
     found = [rows["customer_id"].to_pylist() for rows in whole_customers(batches)]
     assert found == [[None], [1, 1, 1, 1, 2], [3, 3]]
+
+
+def test_offers_are_found_without_an_interpreted_pass_over_every_entry(spark, lists):
+    baskets = table(spark, [(1, [1, None, 2, 3])], "basket_id long, products array<long>")
+    offers = recommend.best_offers(baskets, lists)
+    assert "lambdafunction" not in plan_of(offers)
+    assert rows_of(offers) == [(1, 4, 1, 300)]
