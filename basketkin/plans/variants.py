@@ -50,7 +50,9 @@ def score_models_by_region(
     retailer = Retailer(spark, data_dir, settings)
     output, stores = retailer.output(output), retailer.table("store_dim")
     names = stores.select("region_name").dropna().distinct()
-    regions = materialize(rank_rows(names, (), [F.asc("region_name")], "model_id"))
+    numbered = rank_rows(names, (), [F.asc("region_name")], "model_id")
+    # Every stored table is joined to the regions, and so is written in their session.
+    regions = materialize(numbered, retailer.session)
     scopes = materialize(stores.join(regions, "region_name"))
     lines = with_scope(retailer.purchase_lines, scopes, "store_id", "model_id")
 
@@ -59,7 +61,7 @@ def score_models_by_region(
 
     with scratch_scope():
         save_counts(count_model(lines, BY_MODEL).transform(named, BY_MODEL), output)
-    scores = score_model(load_counts(spark, output), settings.limits)
+    scores = score_model(load_counts(retailer.session, output), settings.limits)
     save_scores(named(scores, "region_name"), output)
     return load_scores(spark, output).select("region_name", *PAIR, *MEASURES)
 

@@ -64,3 +64,11 @@ def test_sizing_a_run_keeps_no_table_of_all_purchases_of_a_task(spark, monkeypat
     found = estimates.pair_workload(lines, table(spark, [(0,)], "product_id long"), {})
     assert rows_of(found) == [("product", 3, 6, 3)]
     assert "HashAggregate" not in plans[0]
+
+
+def test_stored_visits_are_united_without_turning_them_back_into_lines(spark):
+    rows = [(key % 3, key * key % 11, key % 4, key % 8, key % 5) for key in range(200)]
+    lines = table(spark, rows, LINE_SCHEMA).selectExpr("*", "store_id % 2 AS model_id")
+    holders = counts.gather_holders(lines, counts.BY_MODEL)
+    assert "Generate" not in plan_of(holders, "simple")
+    assert rows_of(holders) == rows_of(counts.purchase_holders(lines, counts.BY_MODEL))

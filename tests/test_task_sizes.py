@@ -35,7 +35,7 @@ TABLES = {
     ),
     "date_dim": (21, "id d_date_sk", "date '2024-01-01' + INT(id) d_date", "id div 7 d_week_seq"),
     "product_dim": (15, "id AS product_id", "STRING(id % 4) AS brand_name"),
-    "store_dim": (4, "id AS store_id"),
+    "store_dim": (4, "id AS store_id", "STRING(id % 2) AS region_name"),
 }
 
 
@@ -109,3 +109,8 @@ def open_files(spark, warehouse, monkeypatch):
 def test_many_lines_are_stored_without_a_sort_by_bucket(spark, warehouse, open_files):
     assert rows_of(all_jobs()["merge_late_sales"](spark, warehouse))
     assert min(open_files) > 16
+
+
+def test_large_regional_models_are_stored_without_a_sort_by_bucket(spark, warehouse, open_files):
+    assert rows_of(all_jobs()["score_models_by_region"](spark, warehouse))
+    assert len(open_files) == 4 and min(open_files) > 16
