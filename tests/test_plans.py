@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketkin import materialize
-from basketkin.operators import relational
+from basketkin.operators import relational, sensitivity
 from basketkin.operators.counts import basket_items
 from basketkin.operators.prepare import LINE_COLUMNS, settle_sales, sort_lines
 from basketkin.plans import reports, selling, steps
 from basketkin.plans.inputs import Retailer
-from tests.support import plan_of, spark_settings
+from tests.support import SCORE_SCHEMA, plan_of, rows_of, spark_settings, table
 
 # The JVM interprets methods with more bytes than this instead of compiling them.
 HUGE_METHOD = 8000
@@ -86,3 +86,14 @@ def test_a_mass_of_equal_lines_is_sorted_by_several_tasks(spark, one_huge_basket
         placed = sort_lines(materialize(one_huge_basket)).select(F.spark_partition_id())
         assert placed.toPandas().value_counts().max() < 15_000
         assert sort_lines(one_huge_basket, max_partitions=3).rdd.getNumPartitions() == 3
+
+
+def test_two_models_meet_on_one_key_and_pairs_that_share_it_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda a, b: a + b)
+    pairs = table(spark, [(1, 1, 6, 90, 80), (1, 2, 5, 70, 60), (1, 3, 4, 50, -1)], SCORE_SCHEMA)
+    other = table(spark, [(1, 1, 6, 90, 80), (1, 2, 5, 70, 61)], SCORE_SCHEMA)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = sensitivity.index_changes(pairs, other, "without")
+        sorts = re.findall(r"Sort \[(.*?)\]", plan_of(changes, "simple"))
+        assert [keys.count("ASC") for keys in sorts] == [1, 1]
+        assert rows_of(changes) == [(2, 5, 70, 60, 70, 61), (3, 4, 50, -1, None, None)]
