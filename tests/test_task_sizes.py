@@ -7,9 +7,10 @@ import uuid
 import pytest
 
 from basketkin import session
+from basketkin.operators.prepare import fill_from_baskets
 from basketkin.plans.catalog import all_jobs
 from basketkin.sources import files, outputs
-from tests.support import rows_of, spark_settings
+from tests.support import plan_of, rows_of, spark_settings
 
 PARTS = 8
 JOBS = [
@@ -114,3 +115,14 @@ def test_many_lines_are_stored_without_a_sort_by_bucket(spark, warehouse, open_f
 def test_large_regional_models_are_stored_without_a_sort_by_bucket(spark, warehouse, open_files):
     assert rows_of(all_jobs()["score_models_by_region"](spark, warehouse))
     assert len(open_files) == 4 and min(open_files) > 16
+
+
+def test_a_basket_larger_than_a_task_is_filled_by_several(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 20_000)
+    caller = session.side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = session.sized_session(caller, 160_000).range(60_000, numPartitions=8)
+    lines = keys.selectExpr("IF(id % 2 = 0, 0, id) AS basket_id", "xxhash64(id) AS product_id")
+    baskets = keys.selectExpr("id AS basket_id", "id % 5 AS store_id")
+    filled = fill_from_baskets(lines, baskets, ["store_id"])
+    assert len(filled.collect()) == 60_000
+    assert "skew=true" in plan_of(filled, "simple")
