@@ -17,7 +17,13 @@ from basketkin.operators.prepare import (
     scan_sales,
     settle_baskets,
 )
-from basketkin.operators.relational import join_both_sides, labels_table, splittable, union_all
+from basketkin.operators.relational import (
+    as_lookup,
+    join_both_sides,
+    labels_table,
+    splittable,
+    union_all,
+)
 from basketkin.settings import WEEKS_PER_YEAR, SalesColumns, WeekWindow
 from basketkin.sources.scratch import materialize, materialize_measured
 
@@ -96,7 +102,9 @@ def label_outcomes(
         settle_baskets(rows.withColumns(if_dated)),
         start=F.min("first_week"),
         largest=F.max("n_lines"),
+        baskets=F.count("*"),
     )
+    baskets = as_lookup(baskets, span["baskets"])
     window = WeekWindow(span["start"], span["start"]).opening(skip, weeks)
     settled = baskets.select("basket_id", *[F.col(key).alias(f"_{key}") for key in SETTLED_KEYS])
     outcome = (
