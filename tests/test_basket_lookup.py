@@ -45,3 +45,10 @@ def test_few_keys_are_broadcast_and_too_many_for_the_partitions_are_sorted(spark
     lookups = (as_lookup(baskets, rows) for rows in (MAX_LOOKUP_ROWS, most, most + 1))
     found = [basket_joins(lines.join(lookup, "basket_id")) for lookup in lookups]
     assert found == [["BroadcastHashJoin"], ["ShuffledHashJoin"], ["SortMergeJoin"]]
+
+
+def test_many_baskets_fill_their_stores_without_a_broadcast_or_a_sort(spark, warehouse):
+    filled = steps.fill_basket_store(spark, warehouse)
+    assert basket_joins(filled) == ["ShuffledHashJoin"]
+    is_right = filled.selectExpr("store_id = basket_id % 5 AS is_right").groupBy("is_right")
+    assert rows_of(is_right.count()) == [(True, 2 * BASKETS)]
