@@ -90,14 +90,19 @@ def correction_effects(model: CountModel, limits: Limits = Limits()) -> DataFram
 
 def index_changes(pairs: DataFrame, other: DataFrame, label: str) -> DataFrame:
     """The pairs of one model that another scores differently or lacks, with both results."""
-    names = [f"similarity_{label}", f"role_{label}"]
+    names, other_pair = [f"similarity_{label}", f"role_{label}"], ("other_a", "other_b")
+    others = other.select(*PAIR, *INDEXES).toDF(*other_pair, *names)
+    types = [pairs.schema[name].dataType for name in PAIR]
+
+    def key(ids: tuple[str, str]) -> Column:
+        """Worked out where it is needed: as a column, a hash would not compress in the shuffle."""
+        return F.xxhash64(*[F.col(name).try_cast(each) for name, each in zip(ids, types)])
+
     # Spark sorts a single whole-number key by radix, which is much faster than comparing two. The
     # ids are still checked, but as ranges, because an equality would make them keys again.
-    key = F.xxhash64(*[F.col(name).try_cast(pairs.schema[name].dataType) for name in PAIR])
-    own = pairs.select(key.alias("key"), *PAIR, *INDEXES)
-    others = other.select(key, *PAIR, *INDEXES).toDF("other_key", "other_a", "other_b", *names)
     same_ids = [f"product_{side} BETWEEN other_{side} AND other_{side}" for side in "ab"]
-    compared = own.join(others, F.expr(" AND ".join(["key = other_key", *same_ids])), "left")
+    same_pair = (key(PAIR) == key(other_pair)) & F.expr(" AND ".join(same_ids))
+    compared = pairs.select(*PAIR, *INDEXES).join(others, same_pair, "left")
     return compared.select(*PAIR, *INDEXES, *names).where(F.array(*INDEXES) != F.array(*names))
 
 
