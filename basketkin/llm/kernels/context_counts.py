@@ -7,9 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, ByteCode
+from basketkin.llm.kernels.context_mixing import LOG_ODDS_STEP, MULTIPLIER, ByteCode, pick, slabs
 from basketkin.llm.kernels.parcels import range_slices
-from basketkin.llm.kernels.text import bounds_of, ranges
 
 _PRIOR_COUNT = 0.2
 
@@ -22,10 +21,9 @@ class ContextOdds:
         cells, bits, owners = self._decisions(keys)
         counts = counts[owners]
         cells, totals, ones = add_up(cells, counts, counts * bits)
-        steps = np.log((ones + _PRIOR_COUNT) / (totals - ones + _PRIOR_COUNT)) / LOG_ODDS_STEP
         # A last cell with even odds gives every search a place to end.
         self._cells = np.append(cells, ~np.uint64(0))
-        self._log_odds = np.append(steps.round().clip(-127, 127), 0).astype(np.int8)
+        self._log_odds = np.append(log_odds_of(ones, totals - ones), np.int8(0))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The log odds of the keys' decisions, end to end; even for what was never counted."""
@@ -40,58 +38,74 @@ class ContextOdds:
         return (keys >> 8 << 8)[owners] | outcomes >> 1, outcomes & 1, owners
 
 
+def log_odds_of(ones: np.ndarray, zeros: np.ndarray | int) -> np.ndarray:
+    """The log odds of a one after so many ones and zeros, in steps of `LOG_ODDS_STEP`."""
+    steps = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / LOG_ODDS_STEP
+    return steps.round().clip(-127, 127).astype(np.int8)
+
+
 def add_up(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, and their sums of each of the `counts`."""
     order = keys.argsort(kind="stable")
-    keys, is_first = keys[order], np.ones(len(keys), bool)
-    is_first[1:] = keys[1:] != keys[:-1]
-    starts = np.flatnonzero(is_first)
+    keys = keys[order]
+    starts = np.flatnonzero(starts_run(keys))
     return keys[starts], *(np.add.reduceat(each[order], starts) for each in counts)
 
 
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return is_first
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each value's number among them.
+
+    Each value is written to a cell of a hash table. Only those that stay there and those that were
+    displaced are sorted, which pays where most are repeats.
+    """
+    bits = max(len(values) // 3, 1).bit_length()
+    table, is_used = np.empty(1 << bits, np.uint64), np.zeros(1 << bits, bool)
+    cells, is_displaced = np.empty(len(values), np.int32), np.empty(len(values), bool)
+    for part in slabs(len(values)):
+        cells[part] = own = (values[part] * MULTIPLIER >> 64 - bits).view(np.int64)
+        table[own], is_used[own] = values[part], True
+    for part in slabs(len(values)):
+        is_displaced[part] = pick(table, cells[part]) != values[part]
+    used, displaced = np.flatnonzero(is_used), np.flatnonzero(is_displaced)
+    distinct, ranks = np.unique(np.append(table[used], values[displaced]), return_inverse=True)
+    of_cells = np.empty(len(table), np.int32)
+    of_cells[used] = ranks[: len(used)]
+    numbers = pick(of_cells, cells)
+    numbers[displaced] = ranks[len(used) :]
+    return distinct, numbers
+
+
 def bucket_slices(keys: np.ndarray, buckets: int, span: int) -> Iterator[tuple[int, slice]]:
     """Cut ascending keys into ranges of `span` buckets, which share out the hashes equally."""
     return range_slices((keys >> 32) * buckets >> 32, span)
 
 
-def count_parcels(keys: np.ndarray, counts: np.ndarray, buckets: int, span: int) -> list[tuple]:
-    """The first bucket, the packed keys and the packed counts of each range of buckets."""
-    parts = bucket_slices(keys, buckets, span)
-    return [(first, pack_keys(keys[part]), pack(counts[part])) for first, part in parts]
-
-
-def request_parcels(keys: np.ndarray, buckets: int, span: int) -> list[tuple]:
-    """The first bucket and the packed distinct keys of each range of buckets."""
-    keys = _distinct(keys)
-    return [(first, pack_keys(keys[part])) for first, part in bucket_slices(keys, buckets, span)]
-
-
-def share_answers(requests: pa.Table, answers: pa.Table, code: ByteCode) -> Iterator[tuple[bytes]]:
-    """The packed log odds of each request, from those of all their distinct keys."""
-    asked, log_odds = read_keys(requests), read_log_odds(answers)
-    keys = _distinct(np.concatenate(asked))
-    lengths = code.lengths[keys.astype(np.uint16)]
-    starts = bounds_of(lengths)
-    for places in map(keys.searchsorted, asked):
-        yield (pack(log_odds[ranges(starts[places], lengths[places])]),)
-
-
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys, axis=None)
-    return keys[np.append(True, keys[1:] != keys[:-1])]
-
-
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers. Most are small, so their bytes are first sorted by significance."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    used = np.bitwise_or.reduce(values.view(f"u{values.itemsize}"), initial=1)
+    width = (int(used).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width].ravel()
+    header = bytes([width]) + len(planes).to_bytes(7, "little")
+    return header + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     """The inverse of `pack`."""
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[1:8], "little"), "zstd")
+    planes, size = np.frombuffer(planes, np.uint8).reshape(packed[0], -1), np.dtype(dtype).itemsize
+    if size == 1:
+        return planes.view(dtype).ravel()
+    values = np.zeros((planes.shape[1], size), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view(dtype).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -112,12 +126,6 @@ def read_keys(rows: pa.Table) -> list[np.ndarray]:
     return [unpack_keys(packed) for packed in rows["keys"].to_pylist()]
 
 
-def read_log_odds(answers: pa.Table) -> np.ndarray:
-    """The `log_odds` of the answers to one sender, in the order of their keys."""
-    packed = answers.sort_by("bucket")["log_odds"].to_pylist()
-    return np.concatenate([unpack(part, np.int8) for part in packed])
-
-
 def read_counts(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts on some pages of a model's `contexts`."""
     keys = read_keys(pages)

@@ -21,9 +21,14 @@ from basketkin.llm.kernels.text import bounds_of, bytes_of, portions, ranges
 SPACE, END = b" \n"
 # Log odds travel as signed bytes in steps of this size.
 LOG_ODDS_STEP = np.float32(1 / 12)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# So many decisions from the start of a word are kept together, as the bits of one number.
+PATH_BITS = 40
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _GATES = 4
 _REFINER_CELLS = 17
+# Arrays of so many values, or for one block of so many texts, stay in the processor's cache.
+_SLAB_VALUES = 1 << 15
+_SLAB_TEXTS = 256 // _GATES
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class ByteCode:
     """Huffman codes from the frequencies of all 65,536 `ByteStream.pairs`.
 
     The decisions of pair `p` are `starts[p]:starts[p] + lengths[p]` in `outcomes`, each as twice
-    its node plus its bit.
+    its node plus its bit. `paths[p]` has their bits, from the highest of `PATH_BITS` down.
     """
 
     def __init__(self, frequencies: np.ndarray) -> None:
@@ -52,12 +57,18 @@ class ByteCode:
         self.lengths = lengths.reshape(-1, 256)[tree_of].ravel()
         self.starts = bounds_of(lengths)[:-1].reshape(-1, 256)[tree_of].ravel()
         self.outcomes = np.fromiter(chain.from_iterable(paths), np.uint16)
+        depths = ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
+        bits = (self.outcomes & 1).astype(np.uint64) << PATH_BITS - 1 >> depths
+        spelt = np.add.reduceat(bits, bounds_of(lengths)[:-1])
+        self.paths = spelt.reshape(-1, 256)[tree_of].ravel()
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the pairs' decisions, the pair that each belongs to, and their bounds."""
-        lengths = _pick(self.lengths, pairs)
-        bounds, owners = bounds_of(lengths), np.repeat(np.arange(len(pairs)), lengths)
-        places = _pick(_pick(self.starts, pairs) - bounds[:-1], owners)
+        bounds = bounds_of(pick(self.lengths, pairs))
+        owners = np.zeros(bounds[-1], np.intp)
+        owners[bounds[1:-1]] = 1
+        owners = owners.cumsum()
+        places = pick(pick(self.starts, pairs) - bounds[:-1], owners)
         places += np.arange(len(places))
         return places, owners, bounds
 
@@ -112,16 +123,17 @@ class ByteStream:
     def over(cls, data: np.ndarray, bounds: np.ndarray, history: History) -> ByteStream:
         ends_word = (data == SPACE) | (data == END)
         ends_word[-1:] = True
-        words = np.zeros(len(data), np.intp)
-        np.cumsum(ends_word[:-1], out=words[1:])
         word_bounds = np.append(0, np.flatnonzero(ends_word) + 1)
-        depths = np.arange(len(data)) - _pick(np.append(-history.depth, word_bounds[1:]), words)
-        return cls(data, bounds, word_bounds, words, depths.astype(np.uint32), history)
+        words = np.zeros(len(data), np.int32)
+        np.cumsum(ends_word[:-1].astype(np.int32), dtype=np.int32, out=words[1:])
+        starts = np.append(-history.depth, word_bounds[1:]).astype(np.uint32)
+        depths = np.arange(len(data), dtype=np.uint32) - pick(starts, words)
+        return cls(data, bounds, word_bounds, words, depths, history)
 
     def history_after(self, reach: int) -> History:
         """The history of the next window, as far back as `reach` bytes and words."""
         data = (*self.data[::-1][:reach].tolist(), *self.history.data)
-        words = (*self._word_hashes()[1][::-1][: reach + 1].tolist(), *self.history.words)
+        words = (*self.word_hashes([])[1][::-1][: reach + 1].tolist(), *self.history.words)
         if data[0] == SPACE:
             return History(data[:reach], words[:reach])
         return History(data[:reach], words[1 : reach + 1], words[0], int(self.depths[-1]) + 1)
@@ -134,41 +146,87 @@ class ByteStream:
 
     def keys(self, predictors: Sequence[Predictor]) -> np.ndarray:
         """For each predictor and byte, a 48-bit hash of the context followed by the byte's pair."""
-        spelled, pairs = self._word_hashes(), self.pairs()
+        (prefixes, words), pairs = self.word_hashes(slice(None)), self.pairs()
         keys = np.empty((len(predictors), len(pairs)), np.uint64)
-        salts = _scramble(np.arange(len(predictors), dtype=np.uint64) + _MULTIPLIER)
-        for row, each, salt in zip(keys, predictors, salts):
+        for row, each, salt in zip(keys, predictors, salts_of(predictors)):
             if each.unit == "word":
-                context = self._after_words(*spelled, each.order)
+                context = prefixes + pick(self.roots(words, each.order, salt), self.words)
             else:
-                context = self._after_bytes(each.order)
-            row[:] = _scramble(context + salt) >> 16 << 16 | pairs
+                context = self.after_bytes(each.order) + salt
+            row[:] = keys_of(context, pairs)
         return keys
 
-    def _after_bytes(self, order: int) -> np.ndarray:
+    def after_bytes(self, order: int) -> np.ndarray:
+        """A hash of the `order` bytes before each byte."""
         context, earlier = np.zeros(len(self.data), np.uint64), self.data
         for back in range(order):
             earlier = np.roll(earlier, 1)
             earlier[self.bounds[:-1]] = _recalled(self.history.data, back, END)
             context += earlier
-            context *= _MULTIPLIER
+            context *= MULTIPLIER
         return context
 
-    def _word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of the bytes before each byte within its word, and one of each whole word."""
+    def grams(self, order: int) -> np.ndarray:
+        """Each byte and the `order` (7 at most) before it as one number, the latest highest."""
+        before = np.uint8([_recalled(self.history.data, back, END) for back in range(6, -1, -1)])
+        padded = np.concatenate([before, self.data])
+        grams = np.ndarray(len(self.data), "<u8", padded, strides=1) >> 8 * (7 - order)
+        for depth in range(order):
+            early = (self.bounds[1:-1] + depth)[np.diff(self.bounds[1:]) > depth]
+            missing = order - depth
+            ends = int.from_bytes(bytes([END]) * missing)
+            grams[early] = grams[early] >> 8 * missing << 8 * missing | ends
+        return grams
+
+    def word_hashes(self, positions: np.ndarray | list | slice) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the bytes before each position within its word, and one of each whole word."""
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_scramble(self.depths.astype(np.uint64) + 1 << 8 | self.data), out=sums[1:])
+        for part in slabs(len(self.data)):
+            hashes = byte_hashes(self.depths[part], self.data[part])
+            hashes[:1] += sums[part.start]
+            hashes.cumsum(out=sums[1:][part])
         at_bounds = sums[self.word_bounds]
         at_bounds[:1] -= np.uint64(self.history.prefix)
-        return sums[:-1] - _pick(at_bounds, self.words), np.diff(at_bounds)
+        return sums[:-1][positions] - pick(at_bounds, self.words[positions]), np.diff(at_bounds)
 
-    def _after_words(self, prefixes: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
-        context, first_words = np.zeros_like(words), self.word_bounds.searchsorted(self.bounds[:-1])
-        for back in range(order - 1):
+    def earlier_words(self, words: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+        """The hash of the word before each word, then of the one before that; 0 before a text."""
+        first_words = self.word_bounds.searchsorted(self.bounds[:-1])
+        for back in range(reach):
             words = np.roll(words, 1)
             words[first_words] = _recalled(self.history.words, back, 0)
-            context = _scramble(context + words)
-        return prefixes + _pick(context, self.words)
+            yield words
+
+    def roots(self, words: np.ndarray, order: int, salt: np.uint64) -> np.ndarray:
+        """A word predictor's context at the start of each word, as a hash in the top 48 bits."""
+        context = np.zeros(1, np.uint64)
+        for earlier in self.earlier_words(words, order - 1):
+            context = _scramble(context + earlier)
+        return np.broadcast_to(keys_of(context + salt, 0), len(words))
+
+
+def salts_of(predictors: Sequence[Predictor]) -> np.ndarray:
+    """For each predictor, a number that sets its contexts apart from those of the others."""
+    return _scramble(np.arange(len(predictors), dtype=np.uint64) + MULTIPLIER)
+
+
+def keys_of(contexts: np.ndarray, pairs: np.ndarray | int) -> np.ndarray:
+    """A 48-bit hash of each context, followed by its pair."""
+    return _scramble(contexts) >> 16 << 16 | pairs
+
+
+def gram_keys(grams: np.ndarray, order: int, salt: np.uint64) -> np.ndarray:
+    """A byte predictor's keys, from the `ByteStream.grams` of its order."""
+    byte, *earlier = (grams >> 8 * place & 0xFF for place in range(order, -1, -1))
+    context = np.zeros_like(grams)
+    for each in earlier:
+        context = (context + each) * MULTIPLIER
+    return keys_of(context + salt, np.where(earlier[0] == END, SPACE, earlier[0]) << 8 | byte)
+
+
+def byte_hashes(depths: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """What bytes at these depths add to the hash of their word."""
+    return _scramble(depths.astype(np.uint64) + 1 << 8 | data)
 
 
 def windows(
@@ -181,7 +239,8 @@ def windows(
     """
     step = max(limit // 4 // block_bytes, 1) * block_bytes
     sizes = pc.binary_length(texts).to_numpy()
-    short, reach = np.flatnonzero(sizes <= step), max(each.order for each in predictors)
+    short = np.flatnonzero(sizes <= step)
+    reach = max(PATH_BITS, *(each.order for each in predictors))
     for part in portions(sizes[short] + 1, limit):
         yield short[part], ByteStream.of(texts.take(short[part]))
     for number in np.flatnonzero(sizes > step):
@@ -207,15 +266,29 @@ def _recalled(latest: tuple[int, ...], back: int, at_start: int) -> int:
     return latest[back] if back < len(latest) else at_start
 
 
+def slabs(size: int) -> Iterator[slice]:
+    """Cut so many values into parts that stay in the processor's cache."""
+    return (slice(start, start + _SLAB_VALUES) for start in range(0, size, _SLAB_VALUES))
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
-    for _ in range(3):
-        values = (values ^ values >> 31) * _MULTIPLIER
+    values = values.copy()
+    for part in (values[each] for each in slabs(len(values))):
+        for _ in range(3):
+            part ^= part >> 31
+            part *= MULTIPLIER
     return values
 
 
-def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+def pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """`table[places]` for places known to be valid, at half the cost."""
-    return table.take(places, mode="clip")
+    if places.dtype == np.intp or len(places) <= _SLAB_VALUES:
+        return table.take(places, mode="clip")
+    # NumPy would first copy all the places to widen them.
+    picked = np.empty(places.shape, table.dtype)
+    for part in slabs(len(places)):
+        table.take(places[part], mode="clip", out=picked[part])
+    return picked
 
 
 class Adaptation:
@@ -233,49 +306,59 @@ def code_lengths(
     update_bytes: int,
     learning_rate: float,
     learnt: Adaptation | None = None,
+    slots: Sequence[np.ndarray] | None = None,
 ) -> np.ndarray:
     """The bits that each text costs, given the `log_odds` of the stream's distinct keys in order.
 
     All texts advance together, block by block. Each has its own mixer and refiner, which learn from
     a block only after they have predicted it. Every block has `update_bytes`, so a change of
     language or style is followed as quickly at the end of a long text as at its start. The windows
-    of one text share what is `learnt`.
+    of one text share what is `learnt`. For `log_odds` in another order, `slots` tell where those of
+    each predictor and byte start.
     """
-    sizes, slots = np.diff(stream.bounds), _odds_starts(stream.keys(predictors), code)
+    sizes = np.diff(stream.bounds)
+    slots = slots or odds_starts(stream.keys(predictors), code)
     learnt = learnt or Adaptation(predictors, len(sizes))
     mixer, refiner = learnt.mixer, learnt.refiner
-    # With the bytes in the order of their gates, those of one weight set and block form a run.
     gates = np.minimum(stream.depths, _GATES - 1).astype(np.uint8)
-    gated = np.flatnonzero(gates == np.arange(_GATES, dtype=gates.dtype)[:, None])
-    gate_starts = np.arange(_GATES)[:, None] * len(gates)
-    pairs, nats, done = stream.pairs(), np.zeros(len(sizes)), 0
-    rate = learning_rate / update_bytes
-    while len(live := np.flatnonzero(sizes > done)):
-        reached = (done, np.minimum(sizes[live], done + update_bytes))
-        first, last = (gated.searchsorted(gate_starts + stream.bounds[live] + n) for n in reached)
-        gate, text = filled = np.nonzero(last > first)
-        text, run_bytes = live[text], (last - first)[filled]
-        positions = _pick(gated, ranges(first[filled], run_bytes))
-        positions -= np.repeat(gate * len(gates), run_bytes)
-
-        places, owners, bounds = code.decisions(_pick(pairs, positions))
-        bits = (_pick(code.outcomes, places) & 1).astype(np.float32)
-        steps = np.arange(len(owners)) - _pick(bounds, owners)
-        cells = (_pick(_pick(starts, positions), owners) + steps for starts in slots)
-        inputs = [_pick(log_odds, each) * LOG_ODDS_STEP for each in cells]
-        runs = bounds[bounds_of(run_bytes)]
+    pairs, nats, rate = stream.pairs(), np.zeros(len(sizes)), learning_rate / update_bytes
+    for done, live in _blocks(sizes, update_bytes):
+        block_bytes = np.minimum(sizes[live] - done, update_bytes)
+        positions = ranges(stream.bounds[live] + done, block_bytes)
+        # With the bytes in the order of their weight sets, those of one set and block form a run.
+        sets = np.repeat(np.arange(len(live), dtype=np.uint8) * _GATES, block_bytes)
+        sets += pick(gates, positions)
+        positions, set_bytes = pick(positions, sets.argsort(kind="stable")), np.bincount(sets)
+        filled = np.flatnonzero(set_bytes)
+        text, gate = live[filled // _GATES], filled % _GATES
+
+        places, owners, bounds = code.decisions(pick(pairs, positions).astype(np.intp))
+        bits = (pick(code.outcomes, places) & 1).astype(np.float32)
+        steps, inputs = np.arange(len(owners)), []
+        for starts in slots:
+            cells = pick(pick(starts, positions) - bounds[:-1], owners)
+            cells += steps
+            inputs.append(pick(log_odds, cells) * LOG_ODDS_STEP)
+        runs, blocks = bounds[bounds_of(set_bytes[filled])], bounds[bounds_of(block_bytes)]
         mixed, errors = mixer.step(inputs, bits, text * _GATES + gate, runs, rate)
-        against = refiner.step(mixed, errors, text, runs) * (1 - 2 * bits)
+        against = refiner.step(mixed, errors, live, blocks) * (1 - 2 * bits)
         np.add.at(nats, text, np.add.reduceat(np.log1p(np.exp(against)), runs[:-1], dtype=float))
-        done += update_bytes
     return nats / np.log(2)
 
 
-def _odds_starts(keys: np.ndarray, code: ByteCode) -> np.ndarray:
+def _blocks(sizes: np.ndarray, block_bytes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The start of each block, with the texts that reach it, a few at a time."""
+    for done in range(0, sizes.max(initial=0), block_bytes):
+        live = np.flatnonzero(sizes > done)
+        for start in range(0, len(live), _SLAB_TEXTS):
+            yield done, live[start : start + _SLAB_TEXTS]
+
+
+def odds_starts(keys: np.ndarray, code: ByteCode) -> np.ndarray:
     """Where each key's decisions start among those of the distinct keys in ascending order."""
     distinct, numbers = np.unique(keys, return_inverse=True)
-    starts = bounds_of(_pick(code.lengths, distinct.astype(np.uint16)))
-    return _pick(starts, numbers).reshape(keys.shape)
+    starts = bounds_of(pick(code.lengths, distinct.astype(np.uint16)))
+    return pick(starts, numbers).reshape(keys.shape)
 
 
 class _Mixer:
@@ -302,18 +385,20 @@ class _Refiner:
 
     def __init__(self, texts: int) -> None:
         centres = np.arange(_REFINER_CELLS) - _REFINER_CELLS // 2
-        self._variances = np.tile(0.25 / np.cosh(centres / 2) ** 2, texts)
-        self._errors = np.zeros(texts * _REFINER_CELLS)
+        self._variances = 0.25 / np.cosh(centres / 2) ** 2
+        self._errors = np.zeros((texts, _REFINER_CELLS))
         # The evidence that a cell starts with; it keeps the first few errors from moving it far.
-        self._evidence = np.full(texts * _REFINER_CELLS, 200.0)
+        self._evidence = np.full((texts, _REFINER_CELLS), 200.0)
 
     def step(
-        self, mixed: np.ndarray, errors: np.ndarray, texts: np.ndarray, runs: np.ndarray
+        self, mixed: np.ndarray, errors: np.ndarray, texts: np.ndarray, blocks: np.ndarray
     ) -> np.ndarray:
-        """The refined log odds; then the errors are added to their cells."""
-        levels = (mixed + _REFINER_CELLS / 2).clip(0, _REFINER_CELLS - 1).astype(np.int64)
-        cells = np.repeat(texts * _REFINER_CELLS, np.diff(runs)) + levels
-        shifts = (self._errors / self._evidence).clip(-4, 4).astype(np.float32)
-        self._errors += np.bincount(cells, errors, len(shifts))
-        self._evidence += np.bincount(cells, minlength=len(shifts)) * self._variances
-        return mixed + _pick(shifts, cells)
+        """The refined log odds of each text's block; then the errors are added to their cells."""
+        cells = (mixed + _REFINER_CELLS / 2).clip(0, _REFINER_CELLS - 1).astype(np.int16)
+        cells += np.repeat(np.arange(len(texts), dtype=np.int16) * _REFINER_CELLS, np.diff(blocks))
+        cells = cells.astype(np.intp)
+        shifts = (self._errors[texts] / self._evidence[texts]).clip(-4, 4).astype(np.float32)
+        visits = np.bincount(cells, minlength=shifts.size).reshape(shifts.shape)
+        self._errors[texts] += np.bincount(cells, errors, shifts.size).reshape(shifts.shape)
+        self._evidence[texts] += visits * self._variances
+        return mixed + pick(shifts.ravel(), cells)

@@ -81,3 +81,16 @@ def chunks(
 def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     """Some rows, or none, as a table."""
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """Some rows as one compressed value."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: bytes) -> pa.RecordBatch:
+    """The inverse of `pack_rows`."""
+    return pa.ipc.open_stream(packed).read_next_batch()

@@ -7,6 +7,9 @@ while its own gated mixer and probability map adapt to it.
 
 Counts and requests travel through relays, so their rows grow in proportion to the corpus. A long
 text is counted and coded window by window, with its contexts and its mixer carried across.
+
+To spare the disk, the contexts within a word travel as one path, the batches are scored in a few
+waves, and each step's shuffle files are deleted when it ends. None of this changes a score.
 """
 
 from __future__ import annotations
@@ -19,24 +22,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketkin.llm.frames import arrow_schema_of, whole_text
-from basketkin.llm.kernels.context_counts import (
-    ContextOdds,
-    add_up,
-    count_parcels,
-    pack,
-    pack_keys,
-    read_counts,
-    read_keys,
-    read_log_odds,
-    request_parcels,
-    share_answers,
-)
 from basketkin.llm.kernels.context_mixing import (
     SPACE,
     Adaptation,
@@ -45,6 +37,14 @@ from basketkin.llm.kernels.context_mixing import (
     code_lengths,
     windows,
 )
+from basketkin.llm.kernels.context_scheme import ContextScheme
+from basketkin.llm.kernels.context_tallies import (
+    Tally,
+    answer_requests,
+    forward_requests,
+    read_answers,
+    share_answers,
+)
 from basketkin.llm.kernels.parcels import first_span
 from basketkin.llm.kernels.text import (
     bounds_of,
@@ -52,24 +52,37 @@ from basketkin.llm.kernels.text import (
     chunks,
     item_sums,
     lists_of,
+    pack_rows,
     table_of,
+    unpack_rows,
     words_of,
 )
+from basketkin.llm.kernels.word_paths import Splits
 from basketkin.llm.routing import ADDRESS, ADDRESS_COLUMNS, FAN_OUT, Exchange, sender_group
 from basketkin.operators.relational import shuffle_partitions
-from basketkin.sources.scratch import materialize, materialize_measured
+from basketkin.session import FREE_SHUFFLE_FILES, in_session, side_session
+from basketkin.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
-_PAGE_KEYS = 1 << 12
-# A task holds the contexts of about so much text, as a batch of texts or as a bucket of counts.
-_MODEL_CHUNK_BYTES = 2 << 20
+_PAGE_KEYS = 1 << 17
+# A bucket holds the counts of about so much text; a batch of texts is a part of that size.
+_MODEL_CHUNK_BYTES = 12 << 20
+_BATCHES_PER_BUCKET = 3
+# The words after one context are spread over buckets once they exceed this share of that size.
+_CROWDED_SHARE = 1 / 256
 _WORD_CHUNK_BYTES = 8 << 20
-_ROW_BYTES = 64
-_PAGES = "bucket long, keys binary, counts binary"
-_COUNTS = f"{ADDRESS_COLUMNS}, keys binary, counts binary"
-_REQUESTS = f"{ADDRESS_COLUMNS}, keys binary"
-_ANSWERS = f"{ADDRESS_COLUMNS}, log_odds binary"
+# Every wave reads the whole model, so there are few, and none with fewer buckets' worth of text.
+_MOST_WAVES = 6
+_WAVE_BUCKETS = 3
+# A packed row can have megabytes, so Parquet has to measure its row groups after every few.
+_PACKED_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+_CONTEXTS = "keys binary, roots binary, sizes binary, paths binary"
+_PAGES = f"bucket long, {_CONTEXTS}, counts binary, path_counts binary"
+_COUNTS = f"{ADDRESS_COLUMNS}, {_CONTEXTS}, counts binary, path_counts binary"
+_REQUESTS = f"{ADDRESS_COLUMNS}, {_CONTEXTS}"
+_ANSWERS = f"{ADDRESS_COLUMNS}, log_odds binary, path_odds binary"
+_BATCHES = "number long, size long, rows binary"
 
 
 @dataclass(frozen=True)
@@ -92,37 +105,65 @@ class MixingSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its `contexts` and its vocabulary (`token`, `count`) stay in Spark.
+    """A trained model. Its `pages` and its vocabulary (`token`, `count`) stay in Spark.
 
-    `contexts` holds pages of packed `keys` and `counts`, each in one `bucket` of `buckets`. None is
-    dropped; two contexts are confused only if a 48-bit hash and their last byte both agree.
+    Each page is a packed `Tally` in one `bucket` of `buckets`. No context is dropped; two are
+    confused only if a 48-bit hash and their last byte both agree.
     """
 
     settings: MixingSettings
-    code: ByteCode
-    contexts: DataFrame
+    scheme: ContextScheme
+    pages: DataFrame
     buckets: int
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
 
+    @property
+    def code(self) -> ByteCode:
+        """The decisions that make up each byte."""
+        return self.scheme.code
+
+    @property
+    def contexts(self) -> DataFrame:
+        """The counts byte by byte, as packed `keys` and `counts`; far larger than the `pages`."""
+        scheme = self.scheme
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+            pages = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+            return (scheme.spell_out(Tally.read(page)) for page in pages)
+
+        pages = _added_up(self.pages, spell_out, self.buckets, self.settings.fan_out)
+        return pages.select("bucket", "keys", "counts")
+
 
 def train_language_model(
     docs: DataFrame, settings: MixingSettings = MixingSettings()
 ) -> LanguageModel:
     """Learn from the `text` of every row. Without rows, every bit is even odds."""
-    texts = docs.select(whole_text())
+    spark, texts = docs.sparkSession, _in_own_session(docs.select(whole_text()))
     vocabulary, totals = materialize_measured(
         _token_counts(texts),
         tokens=F.sum("count"),
         distinct=F.count("*"),
         size=F.sum(F.col("count") * (F.octet_length("token") + 1)),
     )
-    code, buckets = ByteCode(_pair_frequencies(vocabulary)), _parts(texts, totals["size"])
-    contexts = materialize(_context_counts(texts, settings, buckets))
-    return LanguageModel(
-        settings, code, contexts, buckets, vocabulary, totals["tokens"] or 0, totals["distinct"]
-    )
+    tokens, crowded = totals["tokens"] or 0, _MODEL_CHUNK_BYTES * _CROWDED_SHARE
+    frequent = _commonest(vocabulary.where(F.col("count") > crowded), 1 << 16).toArrow()
+    code, splits = ByteCode(_pair_frequencies(vocabulary)), Splits(frequent, tokens, crowded)
+    scheme, windows_of = ContextScheme(code, settings.predictors, splits), _windows_of(settings)
+    buckets = max(math.ceil((totals["size"] or 0) / _MODEL_CHUNK_BYTES), shuffle_partitions(texts))
+    batch_bytes = _batch_bytes()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for chunk in chunks(batches, "text", batch_bytes):
+            yield from (scheme.count(stream) for _, stream in windows_of(chunk["text"]))
+
+    path = scratch_folder(spark)
+    with scratch_scope():
+        _added_up(texts, count, buckets, settings.fan_out).write.mode("append").parquet(path)
+    pages, vocabulary = spark.read.schema(_PAGES).parquet(path), in_session(vocabulary, spark)
+    return LanguageModel(settings, scheme, pages, buckets, vocabulary, tokens, totals["distinct"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 << 18) -> DataFrame:
@@ -137,14 +178,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     number affects only the cost.
     """
     common = _commonest(model.vocabulary, common_tokens).toArrow().combine_chunks()
-    # The texts are written, so that a batch is the same when it asks and when it is answered.
-    texts, totals = materialize_measured(
-        docs.select("doc_id", whole_text(), F.monotonically_increasing_id().alias("row")),
-        size=F.sum(F.octet_length("text") + _ROW_BYTES),
-    )
-    batches = _parts(texts, totals["size"])
-    texts = texts.withColumn("batch", F.pmod(F.xxhash64("row"), batches))
-    scored = materialize(_score_batches(texts, _look_up(texts, batches, model), model, common))
+    texts = docs.select("doc_id", whole_text(), F.monotonically_increasing_id().alias("row"))
+    scored = _score_in_waves(texts, model, common)
     # The frequent words never reach this join, so it has no hot key to speak of.
     rare = scored.select("row", F.explode("rare").alias("token"))
     rare_sums = (
@@ -209,94 +244,133 @@ def _pair_frequencies(vocabulary: DataFrame) -> np.ndarray:
     return np.array([found.get(pair, 0) for pair in range(1 << 16)])
 
 
-def _parts(texts: DataFrame, size: int | None) -> int:
-    """Into how many batches or buckets to cut `size` bytes of text."""
-    return max(math.ceil((size or 0) / _MODEL_CHUNK_BYTES), shuffle_partitions(texts))
+def _in_own_session(rows: DataFrame) -> DataFrame:
+    """The rows in a session that deletes the shuffle files of each step when it ends."""
+    return in_session(rows, side_session(rows.sparkSession, FREE_SHUFFLE_FILES | _PACKED_ROWS))
+
+
+def _batch_bytes() -> int:
+    return _MODEL_CHUNK_BYTES // _BATCHES_PER_BUCKET
 
 
 def _windows_of(settings: MixingSettings) -> Callable[[pa.Array], Iterator]:
     """Cuts texts into windows a little larger than a batch, so that most batches stay whole."""
-    limit, block = _MODEL_CHUNK_BYTES * 5 // 4, settings.update_bytes
+    limit, block = _batch_bytes() * 5 // 4, settings.update_bytes
     return partial(windows, predictors=settings.predictors, limit=limit, block_bytes=block)
 
 
-def _context_counts(texts: DataFrame, settings: MixingSettings, buckets: int) -> DataFrame:
-    """How often each byte follows each context of each predictor."""
-    predictors, windows_of = settings.predictors, _windows_of(settings)
+def _added_up(rows: DataFrame, count: Callable, buckets: int, fan_out: int) -> DataFrame:
+    """The pages of the sum of all tallies that `count` makes of the rows' Arrow batches."""
     count_schema, page_schema = arrow_schema_of(_COUNTS), arrow_schema_of(_PAGES)
-    span = first_span(buckets, settings.fan_out)
+    span = first_span(buckets, fan_out)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = chunks(batches, "text", _MODEL_CHUNK_BYTES)
-        streams = (stream for chunk in parts for _, stream in windows_of(chunk["text"]))
-        for sender, stream in enumerate(streams):
-            counted = np.unique(stream.keys(predictors), return_counts=True)
-            rows = [(sender, 0, span, *each) for each in count_parcels(*counted, buckets, span)]
-            yield from table_of(rows, count_schema).to_batches()
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sender, tally in enumerate(count(batches)):
+            parcels = [(sender, 0, span, *each) for each in tally.parcels(buckets, span)]
+            yield from table_of(parcels, count_schema).to_batches()
 
     def forward(parcels: pa.Table, span: int) -> list[tuple]:
-        return count_parcels(*add_up(*read_counts(parcels)), buckets, span)
+        return Tally.read(parcels).merged().parcels(buckets, span)
 
     def merge(parcels: pa.Table) -> pa.Table:
-        bucket, (keys, counts) = parcels["bucket"][0].as_py(), add_up(*read_counts(parcels))
-        parts = (slice(start, start + _PAGE_KEYS) for start in range(0, len(keys), _PAGE_KEYS))
-        pages = [(bucket, pack_keys(keys[part]), pack(counts[part])) for part in parts]
-        return table_of(pages, page_schema)
+        bucket, tally = parcels["bucket"][0].as_py(), Tally.read(parcels).merged()
+        return table_of([(bucket, *page) for page in tally.pages(_PAGE_KEYS)], page_schema)
 
-    parcels = texts.mapInArrow(count, _COUNTS)
+    parcels = rows.mapInArrow(send, _COUNTS)
     parcels = parcels.withColumn("sender", F.xxhash64(F.spark_partition_id(), "sender"))
-    delivered = Exchange(parcels, forward, buckets, settings.fan_out).delivered
+    delivered = Exchange(parcels, forward, buckets, fan_out).delivered
     return delivered.select(page_schema.names).groupBy("bucket").applyInArrow(merge, _PAGES)
 
 
-def _look_up(texts: DataFrame, batches: int, model: LanguageModel) -> DataFrame:
-    """The log odds of the distinct keys of each `window` of each `batch`, range by range."""
-    code, predictors, buckets = model.code, model.settings.predictors, model.buckets
+def _score_in_waves(texts: DataFrame, model: LanguageModel, common: pa.Table) -> DataFrame:
+    """`_score_batches` for all texts. Only one wave's requests and answers are on disk at once."""
+    spark = texts.sparkSession
+    path, shared = scratch_folder(spark), spark.sparkContext.broadcast(common)
+    with scratch_scope():
+        batches, numbers, size = _stored_batches(_in_own_session(texts))
+        waves = min(max(size // (_WAVE_BUCKETS * _MODEL_CHUNK_BYTES), 1), _MOST_WAVES)
+        # With far more text to score than was learnt from, copies of a bucket share its requests.
+        copies = max(size // (waves * model.buckets * _batch_bytes()), 1)
+        for wave in range(waves):
+            with scratch_scope():
+                due = batches.where(F.col("turn") % waves == wave).select("batch", "rows")
+                answers = _look_up(due, numbers, model, copies)
+                scored = _score_batches(due, answers, model, shared, texts.drop("text").schema)
+                scored.write.mode("append").parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
+
+
+def _stored_batches(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each `batch` with its `turn` and packed `rows`; a bound on `batch`; and the bytes of all.
+
+    They are written, so that a batch is the same when it asks and when it is answered.
+    """
+    schema, batch_bytes = arrow_schema_of(_BATCHES), _batch_bytes()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in enumerate(chunks(batches, "text", batch_bytes)):
+            yield from table_of([(number, chunk.nbytes, pack_rows(chunk))], schema).to_batches()
+
+    batches, totals = materialize_measured(
+        texts.mapInArrow(pack, _BATCHES).withColumn("part", F.spark_partition_id()),
+        parts=F.max("part") + 1,
+        numbers=F.max("number") + 1,
+        size=F.sum("size"),
+    )
+    parts, numbers, size = (totals[name] or 1 for name in ("parts", "numbers", "size"))
+    columns = f"number * {parts} + part AS batch", "number + part AS turn", "rows"
+    return batches.selectExpr(*columns), parts * numbers, size
+
+
+def _look_up(batches: DataFrame, numbers: int, model: LanguageModel, copies: int) -> DataFrame:
+    """The log odds of the distinct contexts of each `window` of each `batch`, range by range."""
+    scheme, code, buckets = model.scheme, model.code, model.buckets
     request_schema, answer_schema = arrow_schema_of(_REQUESTS), arrow_schema_of(_ANSWERS)
     windows_of, span = _windows_of(model.settings), first_span(buckets, model.settings.fan_out)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        rows, batch, requests = rows.sort_by("row"), rows["batch"][0].as_py(), []
-        for window, (_, stream) in enumerate(windows_of(rows["text"].combine_chunks())):
-            address = window * batches + batch, 0, span
-            parcels = request_parcels(stream.keys(predictors), buckets, span)
-            requests.append(table_of([(*address, *each) for each in parcels], request_schema))
-        return pa.concat_tables(requests)
+    def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows in (row for each in stored for row in zip(each["batch"], each["rows"])):
+            for window, (_, stream) in enumerate(windows_of(unpack_rows(rows.as_py())["text"])):
+                address = window * numbers + batch.as_py(), 0, span
+                parcels = scheme.count(stream).requests(buckets, span)
+                requests = table_of([(*address, *each) for each in parcels], request_schema)
+                yield from requests.to_batches()
 
     def forward(requests: pa.Table, span: int) -> list[tuple]:
-        return request_parcels(np.concatenate(read_keys(requests)), buckets, span)
+        return forward_requests(requests, buckets, span)
 
     def answer(requests: pa.Table, pages: pa.Table) -> pa.Table:
-        odds = ContextOdds(*read_counts(pages), code)
-        log_odds = [pack(odds.look_up(keys)) for keys in read_keys(requests)]
-        return pa.table([*requests.select(ADDRESS).columns, log_odds], schema=answer_schema)
+        addresses = zip(*requests.select(ADDRESS).to_pydict().values())
+        replies = zip(addresses, answer_requests(requests, pages, code))
+        return table_of([(*to, *reply) for to, reply in replies], answer_schema)
 
-    # With far more text to score than was learnt from, copies of a bucket share its requests.
-    copies = max(batches // buckets, 1)
-    requests = texts.select("batch", "row", "text").groupBy("batch").applyInArrow(ask, _REQUESTS)
+    requests = batches.mapInArrow(ask, _REQUESTS)
     exchange = Exchange(requests, forward, buckets, model.settings.fan_out, copies=copies)
     requests = exchange.delivered.withColumn("copy", sender_group(copies).cast("int"))
-    pages = model.contexts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    pages = model.pages.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     paired = requests.groupBy("bucket", "copy").cogroup(pages.groupBy("bucket", "copy"))
     answers = paired.applyInArrow(answer, _ANSWERS)
-    return exchange.returned(answers, partial(share_answers, code=code)).selectExpr(
-        f"sender % {batches} AS batch", f"sender DIV {batches} AS window", "bucket", "log_odds"
-    )
+    answers = exchange.returned(answers, partial(share_answers, code=code))
+    askers = f"sender % {numbers} AS batch", f"sender DIV {numbers} AS window"
+    return answers.selectExpr(*askers, "bucket", "log_odds", "path_odds")
 
 
 def _score_batches(
-    texts: DataFrame, answers: DataFrame, model: LanguageModel, common: pa.Table
+    batches: DataFrame,
+    answers: DataFrame,
+    model: LanguageModel,
+    shared: Broadcast,
+    kept: StructType,
 ) -> DataFrame:
     """All that a batch's answers and the common words say about its texts, and its `rare` words."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-    code, predictors = model.code, model.settings.predictors
+    scheme, code, predictors = model.scheme, model.code, model.settings.predictors
     rates = model.settings.update_bytes, model.settings.learning_rate
     windows_of = _windows_of(model.settings)
     added = StructType.fromDDL(
         "n_tokens long, common_known long, common_logs double, rare array<string>, "
         "n_bytes long, bits double"
     )
-    schema = StructType([*texts.select("doc_id", "row").schema, *added])
+    schema = StructType([*kept, *added])
     arrow_schema = to_arrow_schema(schema)
 
     def sizes_and_bits(texts: pa.Array, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -304,15 +378,15 @@ def _score_batches(
         for window, (numbers, stream) in enumerate(windows_of(texts)):
             if not stream.history.data:
                 learnt = Adaptation(predictors, len(numbers))
-            log_odds = read_log_odds(answers.filter(pc.equal(answers["window"], window)))
+            own = answers.filter(pc.equal(answers["window"], window))
+            log_odds, slots = scheme.locate(stream, *read_answers(own))
             sizes[numbers] += np.diff(stream.bounds)
-            bits[numbers] += code_lengths(stream, code, predictors, log_odds, *rates, learnt)
+            bits[numbers] += code_lengths(stream, code, predictors, log_odds, *rates, learnt, slots)
         return sizes, bits
 
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        # In the order in which they asked, the texts fall into the same windows.
-        rows = rows.sort_by("row")
-        texts, common = rows["text"].combine_chunks(), shared.value
+    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = unpack_rows(batch["rows"][0].as_py())
+        texts, common = rows["text"], shared.value
         tokens, logs = common["token"], np.log10(np.append(common["count"].to_numpy(), 0) + 1)
         words, bounds = words_of(pc.ascii_lower(texts))
         places = pc.index_in(words, tokens.cast(words.type)).fill_null(-1).to_numpy()
@@ -327,4 +401,4 @@ def _score_batches(
         ]
         return pa.table([rows["doc_id"], rows["row"], *columns], schema=arrow_schema)
 
-    return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
+    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
